@@ -5,6 +5,10 @@ class Refused(Exception):
     """A job declined to run, and wrote nothing, because a precondition does not hold."""
 
 
+class NothingToDo(Refused):
+    """A job was asked to process whatever is eligible, and nothing is."""
+
+
 class SchemaMismatch(Refused):
     """An input table lacks a declared column or holds it with another type."""
 

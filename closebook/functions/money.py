@@ -47,23 +47,19 @@ def exceeds_share(amount: str, base: str, share: Decimal) -> Column:
 
 
 def round_by_method(amount: str, method: str, decimals: str) -> Column:
-    """Round with a method and a number of decimals that vary by row.
+    """Round to a stored amount with a method and a number of decimals, 0 to 4, that vary by row.
 
-    UP is the ceiling, DOWN the floor and anything else half away from zero. Spark takes only a
-    literal scale, hence one branch for each scale that an amount can have.
+    UP is the ceiling, DOWN the floor and anything else half away from zero. Spark rounds only to a
+    literal scale, so the amount is counted in its smallest unit and rounded to a whole number.
     """
 
-    def rounded(function: str) -> str:
-        branches = " ".join(
-            f"WHEN {scale} THEN CAST({function}({amount}, {scale}) AS DECIMAL(19, 4))"
-            for scale in range(AMOUNT_DECIMALS + 1)
-        )
-        return f"CASE least(greatest({decimals}, 0), {AMOUNT_DECIMALS}) {branches} END"
-
-    return F.expr(
-        f"CASE {method} WHEN 'UP' THEN {rounded('ceil')} WHEN 'DOWN' THEN {rounded('floor')}"
-        f" ELSE {rounded('round')} END"
-    )
+    def per_scale(step: Decimal) -> str:
+        branches = " ".join(f"WHEN {decimals} <= {scale} THEN {step**scale:f}BD" for scale in range(AMOUNT_DECIMALS))
+        return f"CASE {branches} ELSE {step**AMOUNT_DECIMALS:f}BD END"
+
+    units = f"CAST({amount} AS DECIMAL(32, 14)) * {per_scale(Decimal(10))}"
+    whole = f"CASE {method} WHEN 'UP' THEN ceil({units}) WHEN 'DOWN' THEN floor({units}) ELSE round({units}) END"
+    return F.expr(f"CAST({whole} * {per_scale(Decimal('0.1'))} AS DECIMAL(19, 4))")
 
 
 def format_amount(amount: str) -> Column:

@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from decimal import Decimal
+from functools import partial
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
@@ -118,20 +119,17 @@ class _Close:
     def perform(self) -> CloseReport:
         if not self.steps:
             is_blocked = any(finding["blocks_close"] for finding in self.findings)
-            self._record("VALIDATE", _Step("FAILED" if is_blocked else "COMPLETED", len(self.findings)))
-            if is_blocked:
-                return self._report("VALIDATION_FAILED")
-        sequence = {
-            "SNAPSHOT": self._snapshot,
-            "CONSOLIDATE": lambda: self._attempt(self.settings.consolidate, self._consolidate),
-            "ALLOCATE": lambda: self._attempt(self.settings.allocate, self._allocate),
-            "RECONCILE": lambda: self._attempt(self.settings.reconcile, self._reconcile),
-            "LOCK": self._lock,
-        }
-        for name, perform_step in list(sequence.items())[len(self.steps) - 1 :]:
-            if self._outcome() is None:
-                self._publish(name, perform_step())
-        return self._report(self._outcome())
+            self.steps = self._with_step("VALIDATE", _Step("FAILED" if is_blocked else "COMPLETED", len(self.findings)))
+        sequence = [
+            partial(self._require, "SNAPSHOT", self._snapshot),
+            partial(self._attempt, "CONSOLIDATE", self._consolidate, self.settings.consolidate),
+            partial(self._attempt, "ALLOCATE", self._allocate, self.settings.allocate),
+            partial(self._attempt, "RECONCILE", self._reconcile, self.settings.reconcile),
+            partial(self._require, "LOCK", self._lock),
+        ]
+        while (report := self._report(self.steps)) is None:
+            sequence[len(self.steps) - 1]()
+        return report
 
     def _findings(self) -> list[dict]:
         wanted = self.store.spark.range(1).selectExpr(f"{self.period_id:d}L AS {PERIOD}")
@@ -207,17 +205,26 @@ class _Close:
         worked_on = [step[BUDGET] for step in self.steps if step[BUDGET] is not None]
         return worked_on[0] if worked_on else self._active_budget_id()
 
-    def _attempt(self, is_wanted: bool, perform_step: Callable[[], _Step]) -> _Step:
+    def _attempt(self, name: str, perform_step: Callable[[], _Step], is_wanted: bool) -> None:
         """Run an optional step. An error in the data fails the step, while a lost cluster stops the close."""
-        if not is_wanted:
-            return _Step("SKIPPED", message="Switched off")
         try:
-            return perform_step()
+            self._publish(name, perform_step() if is_wanted else _Step("SKIPPED", message="Switched off"))
         except (Refused, PySparkException) as error:
-            _log.exception("A step of the close of period %d failed", self.period_id)
-            return _Step("FAILED", message=str(error))
+            _log.exception("Step %s of the close of period %d failed", name, self.period_id)
+            self._publish(name, _Step("FAILED", message=str(error)))
+
+    def _require(self, name: str, perform_step: Callable[[], _Step]) -> None:
+        self._publish(name, perform_step())
 
-    def _record(self, name: str, step: _Step) -> None:
+    def _publish(self, name: str, step: _Step) -> None:
+        steps, changes = self._with_step(name, step), list(step.changes)
+        if (report := self._report(steps)) is not None:
+            document = asdict(report) | {"steps_by_status": Counter(entry["step_status"] for entry in steps)}
+            changes.append(Append(REPORT, single_row(self.store.spark, document, _REPORT_SCHEMA), "json"))
+        self.store.commit(*changes, progress={self.job: {"findings": self.findings, "steps": steps}})
+        self.steps = steps
+
+    def _with_step(self, name: str, step: _Step) -> list[dict]:
         entry = {
             "step_number": len(self.steps) + 1,
             "step_name": name,
@@ -227,27 +234,21 @@ class _Close:
             BUDGET: step.budget_id,
             "message": step.message,
         }
-        self.steps = [*self.steps, entry]
-
-    def _publish(self, name: str, step: _Step) -> None:
-        self._record(name, step)
-        changes = list(step.changes)
-        if (outcome := self._outcome()) is not None:
-            by_status = Counter(entry["step_status"] for entry in self.steps)
-            report = asdict(self._report(outcome)) | {"steps_by_status": by_status}
-            changes.append(Append(REPORT, single_row(self.store.spark, report, _REPORT_SCHEMA), "json"))
-        self.store.commit(*changes, progress={self.job: {"findings": self.findings, "steps": self.steps}})
-
-    def _outcome(self) -> str | None:
-        """How the close ended, or None while there are steps to go."""
-        last = self.steps[-1]
-        if self.is_final and last["step_status"] == "FAILED":
-            return "FAILED"
-        return "COMPLETED" if last["step_name"] == "LOCK" else None
-
-    def _report(self, outcome: str) -> CloseReport:
+        return [*self.steps, entry]
+
+    def _report(self, steps: list[dict]) -> CloseReport | None:
+        """The report of a close that ends with these steps, or None while there are steps to go."""
+        last = steps[-1]
+        if steps[0]["step_status"] == "FAILED":
+            outcome = "VALIDATION_FAILED"
+        elif self.is_final and last["step_status"] == "FAILED":
+            outcome = "FAILED"
+        elif last["step_name"] == "LOCK":
+            outcome = "COMPLETED"
+        else:
+            return None
         run, close_type = self.run, str(self.settings.close_type)
-        return CloseReport(run.run_id, self.period_id, close_type, run.user_id, outcome, self.findings, self.steps)
+        return CloseReport(run.run_id, self.period_id, close_type, run.user_id, outcome, self.findings, steps)
 
 
 def _count_and_sum(rows: DataFrame, amount: str) -> tuple[int, Decimal]:

@@ -13,11 +13,11 @@ from closebook.operators.allocation.targets import RULE
 from closebook.plans.chains import chain_ends
 from closebook.plans.joins import lookup, match_patterns
 from closebook.plans.staging import concurrently, stage
-from closebook.schemas import ACCOUNT, BUDGET, CENTER, PERIOD
+from closebook.schemas import ACCOUNT, BUDGET, CENTER, PERIOD, RULES
 
-NO_TARGET_WARNING = "No allocation targets resolved for rule"
+RESULT_COLUMNS = [RULE, "source_line_id", "target_position", TARGET, "share", "allocated_amount"]
 
-_DEFAULT_DECIMALS = 2
+_WARNING_TEXT = f"concat('Rule ', {RULE}, ': No allocation targets resolved for rule')"
 
 
 @dataclass(frozen=True)
@@ -39,21 +39,21 @@ def allocate(ledger: Ledger, running_rules: DataFrame) -> Allocation:
     """
     queue, totals, (active_targets, exclusions) = concurrently(
         running_rules.sparkSession,
-        lambda: rules.queue(ledger, running_rules),
+        lambda: stage(rules.queue(ledger, running_rules)),
         lambda: factors.financial_totals(ledger),
         lambda: _targets_and_exclusions(ledger, running_rules),
     )
     pairs = lookup(queue.withColumnRenamed(CENTER, SOURCE), active_targets, [RULE])
     pairs = lookup(pairs, exclusions, ["exclude_pattern", ACCOUNT], "left_anti")
-    amount = round_by_method("source_amount * share", "rounding_method", f"ifnull(rounding_precision, {_DEFAULT_DECIMALS})")
+    # A filter cannot pass a generator. Without one, Spark copies the whole computation into the filter
+    # on the minimum, and the generated method grows too large for the JVM to compile.
+    amount = F.explode(F.array(round_by_method("source_amount * share", "rounding_method", "decimals")))
     results = (
         factors.with_factors(pairs, ledger.centers, totals)
         .selectExpr("*", "CAST(ifnull(target_share, factor) AS DECIMAL(18, 10)) AS share")
         .withColumn("allocated_amount", amount)
         .where("minimum_amount IS NULL OR abs(allocated_amount) >= minimum_amount")
-        .select(
-            RULE, "source_line_id", "target_position", TARGET, "share", "allocated_amount", BUDGET, ACCOUNT, SOURCE, PERIOD
-        )
+        .select(*RESULT_COLUMNS, BUDGET, ACCOUNT, SOURCE, PERIOD)
     )
     return Allocation(running_rules, active_targets, queue, results)
 
@@ -68,10 +68,10 @@ def rule_totals(results: DataFrame) -> DataFrame:
 def warnings(allocation: Allocation) -> DataFrame:
     """The rules that select lines but have no active target, with the number of lines affected."""
     return (
-        lookup(allocation.queue, _rules_without_target(allocation), [RULE], "left_semi")
-        .groupBy(RULE)
+        allocation.queue.groupBy(RULE)
         .agg(F.expr("count(*) AS warning_count"))
-        .selectExpr("*", f"{_warning_text()} AS warning_text")
+        .join(_rules_without_target(allocation), RULE)
+        .selectExpr("*", f"{_WARNING_TEXT} AS warning_text")
     )
 
 
@@ -91,7 +91,7 @@ def rule_report(allocation: Allocation) -> DataFrame:
             RULE,
             *figures,
             "IF(lacks_target, queued_lines, 0) AS warning_count",
-            f"IF(lacks_target AND queued_lines > 0, {_warning_text()}, NULL) AS warning_text",
+            f"IF(lacks_target AND queued_lines > 0, {_WARNING_TEXT}, NULL) AS warning_text",
         )
     )
 
@@ -141,10 +141,19 @@ def lineage(lines: DataFrame) -> DataFrame:
 
 def _targets_and_exclusions(ledger: Ledger, running_rules: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each active target with its rule's settings, and the accounts behind every exclude pattern."""
-    settings = running_rules.select(RULE, BASIS, "rounding_method", "rounding_precision", "minimum_amount")
     resolved = targets.resolved_targets(running_rules, ledger.centers).where("target_is_active")
     active = stage(
-        lookup(resolved.select(RULE, "target_position", TARGET, "target_share", "exclude_pattern"), settings, [RULE])
+        lookup(resolved, running_rules, [RULE]).selectExpr(
+            RULE,
+            "target_position",
+            TARGET,
+            "target_share",
+            f"IF(target_share IS NULL, {BASIS}, NULL) AS {BASIS}",
+            "exclude_pattern",
+            "rounding_method",
+            f"ifnull(rounding_precision, {RULES.defaults['rounding_precision']}) AS decimals",
+            "minimum_amount",
+        )
     )
     numbers = ledger.accounts.select(ACCOUNT, "account_number")
     return active, stage(match_patterns(active, "exclude_pattern", numbers, "account_number"))
@@ -152,7 +161,3 @@ def _targets_and_exclusions(ledger: Ledger, running_rules: DataFrame) -> tuple[D
 
 def _rules_without_target(allocation: Allocation) -> DataFrame:
     return allocation.rules.select(RULE).join(allocation.active_targets.select(RULE).distinct(), RULE, "left_anti")
-
-
-def _warning_text() -> str:
-    return f"concat('Rule ', {RULE}, ': {NO_TARGET_WARNING}')"

@@ -78,18 +78,27 @@ def financial_totals(ledger: Ledger, per_budget: bool = True) -> DataFrame:
 def with_factors(pairs: DataFrame, centers: DataFrame, totals: DataFrame) -> DataFrame:
     """Add the ``factor`` for any source, target, basis and period, and budget if ``totals`` has one.
 
-    ``totals`` is ``financial_totals``. The measures are computed once and joined, not per pair.
+    ``totals`` is ``financial_totals``. The measures are computed once, and each pair takes only the
+    joins that its basis needs. ``pairs`` is read three times for that, so it should be cheap.
     """
     scope = [name for name in (BUDGET, PERIOD, BASIS) if name in totals.columns]
-    measured = lookup(pairs, _active_children(centers), [SOURCE], "left")
-    measured = lookup(measured, _target_weights(centers), [TARGET], "left")
-    measured = lookup(measured, _as_sources(totals, scope), [*scope, SOURCE], "left")
-    measured = lookup(measured, _as_targets(totals, scope), [*scope, TARGET], "left")
-    factor = _factor(
-        f"CASE {BASIS} WHEN 'HEADCOUNT' THEN target_weight WHEN 'EQUAL' THEN 1 ELSE own_total END",
-        f"CASE {BASIS} WHEN 'HEADCOUNT' THEN child_weight WHEN 'EQUAL' THEN child_count ELSE family_total END",
+    is_structural = f"{BASIS} IN ('HEADCOUNT', 'EQUAL')"
+    is_financial = f"{BASIS} IN ('REVENUE', 'EXPENSE')"
+
+    structural = lookup(pairs.where(is_structural), _active_children(centers), [SOURCE], "left")
+    structural = lookup(structural, _target_weights(centers), [TARGET], "left").selectExpr(
+        *pairs.columns,
+        f"IF({BASIS} = 'EQUAL', 1, target_weight) AS measure",
+        f"IF({BASIS} = 'EQUAL', child_count, child_weight) AS whole",
+    )
+    financial = lookup(pairs.where(is_financial), _as_sources(totals, scope), [*scope, SOURCE], "left")
+    financial = lookup(financial, _as_targets(totals, scope), [*scope, TARGET], "left")
+    unmeasured = pairs.where(f"({is_structural} OR {is_financial}) IS NOT TRUE")
+    return (
+        structural.union(financial.select(*pairs.columns, "own_total", "family_total"))
+        .unionByName(unmeasured, allowMissingColumns=True)
+        .select(*pairs.columns, _factor("measure", "whole").alias("factor"))
     )
-    return measured.select(*pairs.columns, factor.alias("factor"))
 
 
 def _factor(measure: str, whole: str) -> Column:

@@ -91,7 +91,7 @@ def _cost_pools(lines: DataFrame) -> DataFrame:
 
 def _charge_shares(results: DataFrame, pools: DataFrame) -> DataFrame:
     """The part of its pool that a center charges to each other center, scaled down if rules overlap."""
-    charges = (
+    charges = stage(
         results.where(f"{SOURCE} != {TARGET} AND share > 0 AND allocated_amount != 0")
         .groupBy(BUDGET, PERIOD, F.col(SOURCE).alias(CENTER), TARGET)
         .agg(total("abs(allocated_amount)").alias("charge"))

@@ -58,27 +58,36 @@ def queue(ledger: Ledger, rules: DataFrame) -> DataFrame:
     on the center where a rule restricts it, and on the account where it does not.
     """
     selectors = rules.selectExpr(
-        RULE, f"source_cost_center_id AS {CENTER}", _CENTER_PATTERN, f"ifnull({_ACCOUNT_PATTERN}, '%') AS {_ACCOUNT_PATTERN}"
+        RULE,
+        f"source_cost_center_id AS {CENTER}",
+        _CENTER_PATTERN,
+        f"ifnull({_ACCOUNT_PATTERN}, '%') AS {_ACCOUNT_PATTERN}",
     )
-    numbers = ledger.accounts.select(ACCOUNT, "account_number")
-    rule_centers, pattern_accounts = concurrently(
+    rule_centers, (pattern_accounts, group_wide_accounts) = concurrently(
         rules.sparkSession,
         lambda: stage(_selected_centers(selectors, ledger.centers)),
-        lambda: stage(match_patterns(selectors, _ACCOUNT_PATTERN, numbers, "account_number").drop("account_number")),
+        lambda: _selected_accounts(selectors, ledger.accounts),
     )
-    open_lines = lookup(
-        ledger.lines.where("final_amount != 0 AND NOT is_allocated"), ledger.budgets.select(BUDGET), [BUDGET], "left_semi"
-    ).selectExpr("budget_line_item_id AS source_line_id", "final_amount AS source_amount", *CELL)
+    open_lines = ledger.lines.where("final_amount != 0 AND NOT is_allocated").selectExpr(
+        "budget_line_item_id AS source_line_id", "final_amount AS source_amount", *CELL
+    )
+    open_lines = lookup(open_lines, ledger.budgets.select(BUDGET), [BUDGET], "left_semi")
 
     by_center = lookup(open_lines, rule_centers, [CENTER])
     by_center = lookup(by_center, pattern_accounts, [_ACCOUNT_PATTERN, ACCOUNT], "left_semi")
-
-    group_wide = selectors.where(f"{CENTER} IS NULL AND {_CENTER_PATTERN} IS NULL").select(RULE, _ACCOUNT_PATTERN)
-    by_account = lookup(lookup(open_lines, pattern_accounts, [ACCOUNT]), group_wide, [_ACCOUNT_PATTERN])
+    by_account = lookup(open_lines, group_wide_accounts, [ACCOUNT])
     by_account = lookup(by_account, ledger.centers.select(CENTER), [CENTER], "left_semi")
     return by_center.unionByName(by_account).select(RULE, *open_lines.columns)
 
 
+def _selected_accounts(selectors: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accounts behind each account pattern, and behind each rule that applies to all centers."""
+    matches = match_patterns(selectors, _ACCOUNT_PATTERN, accounts.select(ACCOUNT, "account_number"), "account_number")
+    by_pattern = stage(matches.drop("account_number"))
+    group_wide = selectors.where(f"{CENTER} IS NULL AND {_CENTER_PATTERN} IS NULL").select(RULE, _ACCOUNT_PATTERN)
+    return by_pattern, stage(lookup(group_wide, by_pattern, [_ACCOUNT_PATTERN]))
+
+
 def _selected_centers(selectors: DataFrame, centers: DataFrame) -> DataFrame:
     """The existing centers that each rule names by id, by pattern or by both."""
     matches = match_patterns(selectors, _CENTER_PATTERN, centers.select(CENTER, "cost_center_code"), "cost_center_code")

@@ -21,6 +21,12 @@ from closebook.schemas import ACCOUNT, BUDGET, CELL, CENTER, PERIOD, SERIES
 IS_APPROVED = "ifnull(status_code IN ('APPROVED', 'LOCKED'), false)"
 IS_CONSOLIDATION = "budget_type = 'CONSOLIDATED'"
 
+CELL_SCHEMA = (
+    "budget_header_id BIGINT, gl_account_id BIGINT, cost_center_id BIGINT, fiscal_period_id BIGINT,"
+    " consolidated_amount DECIMAL(38, 4), elimination_amount DECIMAL(38, 4), final_amount DECIMAL(38, 4),"
+    " source_count BIGINT"
+)
+
 # What a consolidated budget is called, in terms of its source's header.
 NEW_HEADER = {
     "budget_code": "concat(budget_code, '_CONSOL')",

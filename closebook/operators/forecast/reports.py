@@ -57,22 +57,7 @@ def by_quarter(forecast: DataFrame, ledger: Ledger) -> DataFrame:
 
 
 def metrics(budgets: DataFrame, baselines: DataFrame, forecast: DataFrame, settings: ForecastSettings) -> DataFrame:
-    """Per budget, how much history its forecast rests on and how far that history scatters.
-
-    The history is not read again: its variance is the variance within the series plus that between them.
-    """
-    means = baselines.groupBy(BUDGET).agg(F.expr("sum(total_amount) / sum(last_position) AS budget_mean"))
-    within = "(last_position - 1) * power(ifnull(std_dev, 0), 2)"
-    between = "last_position * power(total_amount / last_position - budget_mean, 2)"
-    history = (
-        lookup(baselines, means, [BUDGET])
-        .groupBy(BUDGET)
-        .agg(
-            F.expr("sum(last_position) AS history_points"),
-            ratio("sum(total_residual)", "sum(last_position)").alias("mean_absolute_residual"),
-            F.expr(f"sqrt(try_divide(sum({within} + {between}), sum(last_position) - 1)) AS history_std_dev"),
-        )
-    )
+    """Per budget, how much history its forecast rests on and how far that history scatters."""
     projected = forecast.groupBy(BUDGET).agg(
         F.expr("count(*) AS forecast_points"), F.expr(f"count_if({STORED_AMOUNT} IS NULL) AS unstored_points")
     )
@@ -84,13 +69,39 @@ def metrics(budgets: DataFrame, baselines: DataFrame, forecast: DataFrame, setti
         *figures,
         "unstored_points",
     ]
+    document = f"to_json(struct({', '.join(described)}), map('ignoreNullFields', 'false'))"
     return (
         budgets.select(BUDGET)
-        .join(history, BUDGET, "left")
+        .join(_scatter(baselines), BUDGET, "left")
         .join(projected, BUDGET, "left")
         .fillna(0, ["history_points", "forecast_points", "unstored_points"])
-        .selectExpr(
-            BUDGET, *figures, f"to_json(struct({', '.join(described)}), map('ignoreNullFields', 'false')) AS metrics_json"
+        .selectExpr(BUDGET, *figures, f"{document} AS metrics_json")
+    )
+
+
+def _scatter(baselines: DataFrame) -> DataFrame:
+    """The size and scatter of each budget's history, without reading it again.
+
+    Its squared deviations are those within each series, plus those among the series of one length,
+    plus those among the lengths.
+    """
+    series_mean = "CAST(total_amount AS DECIMAL(26, 4)) / last_position"
+    within = "sum((last_position - 1) * power(ifnull(std_dev, 0), 2))"
+    by_length = baselines.groupBy(BUDGET, "last_position").agg(
+        F.expr("sum(last_position) AS points"),
+        F.expr("sum(total_residual) AS residuals"),
+        F.expr(f"double(avg({series_mean})) AS mean"),
+        F.expr(f"{within} + sum(last_position) * var_pop({series_mean}) AS squares"),
+    )
+    budget = f"OVER (PARTITION BY {BUDGET})"
+    return (
+        by_length.selectExpr("*", f"mean - min(mean) {budget} AS excess")
+        .selectExpr("*", f"excess - sum(points * excess) {budget} / sum(points) {budget} AS apart")
+        .groupBy(BUDGET)
+        .agg(
+            F.expr("sum(points) AS history_points"),
+            ratio("sum(residuals)", "sum(points)").alias("mean_absolute_residual"),
+            F.expr("sqrt(try_divide(sum(squares + points * apart * apart), sum(points) - 1)) AS history_std_dev"),
         )
     )
 

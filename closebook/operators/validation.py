@@ -46,6 +46,7 @@ RULES = {
 _UNSTORABLE = ["MISSING_ACCOUNT", "MISSING_COSTCENTER", "MISSING_PERIOD", "INVALID_AMOUNT"]
 _NEEDING_OTHER_ROWS = ["DUPLICATE_IN_BATCH", "ALREADY_EXISTS"]
 _MESSAGES = "map({})".format(", ".join(f"'{code}', '{message}'" for code, (message, _) in RULES.items()))
+_CODES = "split(finding_codes, '; ')"
 _MASTER_FLAGS = ["is_budgetable", "is_active", "is_closed"]
 
 
@@ -103,19 +104,19 @@ def resolve_keys(rows: DataFrame, ledger: Ledger) -> DataFrame:
 def screen(rows: DataFrame, ledger: Ledger, policy: ImportPolicy) -> DataFrame:
     """Resolve rows and apply the rules that look at one row alone. ``rows`` may be a stream.
 
-    Adds ``findings``, the codes of the broken rules in order, and ``is_rejected``.
+    Adds ``finding_codes``, which lists the broken rules in order, and ``is_rejected``.
     """
     checked = [code for code in policy.checked if code not in _NEEDING_OTHER_ROWS]
     is_rejected = " OR ".join(RULES[code][1] for code in checked if code in policy.rejecting)
     return (
         resolve_keys(rows, ledger)
-        .selectExpr("*", f"{_broken(checked)} AS findings", f"{is_rejected} AS is_rejected")
+        .selectExpr("*", f"{_joined(_broken(checked))} AS finding_codes", f"{is_rejected} AS is_rejected")
         .drop(*_MASTER_FLAGS)
     )
 
 
 def judge(rows: DataFrame, ledger: Ledger, policy: ImportPolicy) -> DataFrame:
-    """Give every row its ``findings`` and an ``outcome``: REJECTED, SKIPPED or IMPORTED.
+    """Give every row its ``finding_codes`` and an ``outcome``: REJECTED, SKIPPED or IMPORTED.
 
     One row per cell is imported. Under UPDATE it is the last acceptable one. Otherwise it is the
     first, and only if the cell is still empty. ``is_stored`` tells whether the budget holds the cell.
@@ -131,12 +132,12 @@ def judge(rows: DataFrame, ledger: Ledger, policy: ImportPolicy) -> DataFrame:
     stored = stored_cells(ledger.lines, submitted).selectExpr("*", "true AS is_stored")
     cells = submitted.join(stored, CELL, "left")
 
-    findings = _broken([code for code in policy.checked if code in _NEEDING_OTHER_ROWS])
+    codes = ["finding_codes", *_broken([code for code in policy.checked if code in _NEEDING_OTHER_ROWS])]
     is_rejected = "is_rejected OR is_stored" if "ALREADY_EXISTS" in policy.rejecting else "is_rejected"
     has_room = "true" if policy.duplicates == Duplicates.UPDATE else "is_stored IS NULL"
     return lookup(screened, cells, CELL, "left").selectExpr(
         *rows.columns,
-        f"concat(findings, {findings}) AS findings",
+        f"{_joined(codes)} AS finding_codes",
         "is_stored IS TRUE AS is_stored",
         f"CASE WHEN {is_rejected} THEN 'REJECTED' WHEN row_id = winning_row_id AND {has_room} THEN 'IMPORTED'"
         " ELSE 'SKIPPED' END AS outcome",
@@ -152,8 +153,10 @@ def stored_cells(lines: DataFrame, cells: DataFrame) -> DataFrame:
 def list_findings(verdicts: DataFrame, policy: ImportPolicy) -> DataFrame:
     """One row per judged row and broken rule."""
     errors = ", ".join(f"'{code}'" for code in policy.errors)
-    return verdicts.selectExpr("row_id", "explode(findings) AS error_code", BUDGET).selectExpr(
-        "*", f"IF(error_code IN ({errors}), 'ERROR', 'WARNING') AS severity", f"{_MESSAGES}[error_code] AS error_message"
+    return verdicts.selectExpr("row_id", f"explode({_CODES}) AS error_code", BUDGET).selectExpr(
+        "*",
+        f"IF(error_code IN ({errors}), 'ERROR', 'WARNING') AS severity",
+        f"{_MESSAGES}[error_code] AS error_message",
     )
 
 
@@ -180,7 +183,7 @@ def outcome_counts(verdicts: DataFrame) -> DataFrame:
 
 def with_messages(rows: DataFrame) -> DataFrame:
     """Add ``validation_errors``, which spells out all of a row's findings for the person who sent it."""
-    messages = f"transform(findings, code -> concat(code, ': ', {_MESSAGES}[code]))"
+    messages = f"transform({_CODES}, code -> concat(code, ': ', {_MESSAGES}[code]))"
     return rows.selectExpr("*", f"array_join({messages}, '; ') AS validation_errors")
 
 
@@ -213,6 +216,9 @@ def import_report(verdicts: DataFrame, policy: ImportPolicy) -> DataFrame:
     )
 
 
-def _broken(codes: list[str]) -> str:
-    tests = ", ".join(f"IF({RULES[code][1]}, '{code}', NULL)" for code in codes)
-    return f"CAST(array_compact(array({tests})) AS ARRAY<STRING>)"
+def _broken(codes: list[str]) -> list[str]:
+    return [f"IF({RULES[code][1]}, '{code}', NULL)" for code in codes]
+
+
+def _joined(codes: list[str]) -> str:
+    return f"nullif(concat_ws('; ', {', '.join(codes)}), '')"

@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 
 from closebook.functions.text import like_pattern, literal_runs
 
+MAX_LISTED_VALUES = 1000
+
 _MAX_RANGE_BUCKETS = 1024
 _GRID_STRIPES = 64
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, which may crowd on a few keys, to ``table``. Null keys equal each other.
+    """Join ``rows``, which may crowd on a few keys, to ``table``.
+
+    The keys must have the same types on both sides, and null keys equal each other.
 
     Adaptive execution splits a hot partition only in a join that has its two shuffles to itself.
     It gives up when a side is aggregated on the join keys, or when the next step reuses the join's
@@ -26,6 +30,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner
     return rows.join(keyed, F.expr(f"{packed} = lookup_key"), how).drop("lookup_key")
 
 
+def few_values(rows: DataFrame, column: str) -> list[int] | None:
+    """The distinct ids in a column, or None if there are too many to write into a filter."""
+    found = rows.select(column).dropna().distinct().take(MAX_LISTED_VALUES + 1)
+    return sorted(row[0] for row in found) if len(found) <= MAX_LISTED_VALUES else None
+
+
+def where_named(rows: DataFrame, naming: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose id in ``column`` occurs in ``naming``.
+
+    A few ids become a filter, which prunes partitions and needs no shuffle. More take a semi-join.
+    """
+    listed = few_values(naming, column)
+    if listed is None:
+        return lookup(rows, naming.select(column).distinct(), [column], "left_semi")
+    return rows.where(F.col(column).isin(listed))
+
+
 def find_master_row(rows: DataFrame, master: DataFrame, id_column: str, codes: list[str], name: str) -> DataFrame:
     """Add the master row that each row names, as the struct ``name``, or null if there is none.
 

@@ -64,7 +64,7 @@ def number_within(rows: DataFrame, name: str, group: list[str], order: Order) ->
 
 def restart_per_group(numbered: DataFrame, number: str, group: list[str], name: str) -> DataFrame:
     """From a gap-free ``number`` that runs through one group after another, derive one that starts at 1 in each."""
-    firsts = numbered.groupBy(*group).agg(F.expr(f"min({number}) AS group_first"))
+    firsts = stage(numbered.groupBy(*group).agg(F.expr(f"min({number}) AS group_first")))
     return lookup(numbered, firsts, group).selectExpr(*numbered.columns, f"int({number} - group_first + 1) AS {name}")
 
 

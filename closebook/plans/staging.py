@@ -6,8 +6,10 @@ on disk, from which Spark decides whether it is small enough to broadcast.
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any
 
@@ -15,13 +17,15 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from closebook.errors import Refused
-from closebook.sources.folders import Folder
+from closebook.sources.folders import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # Readers learn of a folder only after its write has returned, so nobody waits for a marker file.
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+_scope: ContextVar[str | None] = ContextVar("staging_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -39,17 +43,32 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def stage(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` now and read them back from the shared folder, optionally in another session."""
+    """Compute ``rows`` now and read them back from the shared folder, optionally in another session.
+
+    The files stay until the enclosing ``staging_scope`` ends, or else the application.
+    """
     spark = session or rows.sparkSession
-    path = f"{_scratch_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    path = f"{_scope.get() or _application_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
     rows.write.options(**WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove whatever is staged inside the block when it ends, so that a long-lived application does not pile it up."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that one's stragglers do not idle the cluster."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
 
@@ -59,8 +78,5 @@ def _single_machine_folder() -> str:
 
 
 @cache
-def _scratch_folder(spark: SparkSession, parent: str) -> str:
-    """A folder of this application's own, which goes when the application ends."""
-    path = f"{parent}/scratch-{uuid.uuid4().hex}"
-    Folder(spark, path).create_temporary()
-    return path
+def _application_folder(spark: SparkSession, parent: str) -> str:
+    return TemporaryFolder(spark, parent).path

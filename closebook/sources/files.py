@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from closebook.functions.text import parse_number
 from closebook.plans.joins import lookup
 from closebook.plans.ordering import number_rows, restart_per_group
+from closebook.plans.staging import stage
 from closebook.schemas import BUDGET
 
 DEFAULT_MAX_MALFORMED = 1000
@@ -42,7 +43,7 @@ class Delimited:
     separator: str
     columns: Sequence[str] = FIELDS
 
-    def split(self, line: Column) -> Column:
+    def split(self, line: str) -> Column:
         """The line's fields, or null if there are too few or too many."""
         fields = F.split(line, rf"\Q{self.separator}\E")
         return F.when(F.size(fields) == len(self.columns), fields)
@@ -59,7 +60,7 @@ class FixedWidth:
         if len(self.columns) != len(self.widths) + 1:
             raise ValueError("Every column but the last needs a width")
 
-    def split(self, line: Column) -> Column:
+    def split(self, line: str) -> Column:
         """The line's fields without their padding, or null if the line ends before the last one starts."""
         *starts, rest = accumulate(self.widths, initial=1)
         fields = [F.substring(line, start, width) for start, width in zip(starts, self.widths, strict=True)]
@@ -125,18 +126,20 @@ def parse_lines(lines: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS) -> Da
     A line is malformed if its ``file_layout`` cannot split it or a number is unreadable. An empty
     field is null. Spark's CSV reader is not used because it drops blank lines and guesses at numbers.
     """
-    by_layout = [
-        F.when(F.col("file_layout") == name, _named(layout.split(F.col("line_text")), layout.columns))
-        for name, layout in layouts.items()
-    ]
-    texts = {name: f"nullif(texts['{name}'], '')" for name in FIELDS}
-    values = {name: parse_number(text, *_NUMBERS[name]) if name in _NUMBERS else F.expr(text) for name, text in texts.items()}
-    unreadable = " OR ".join(f"({name} IS NULL AND {texts[name]} IS NOT NULL)" for name in _NUMBERS)
+    by_layout = [F.when(F.col("file_layout") == name, layout.split("line_text")) for name, layout in layouts.items()]
+    texts = {name: F.nullif(F.get("texts", _place_of(name, layouts)), F.lit("")) for name in FIELDS}
+    numbers = {f"parsed_{name}": parse_number(name, *form) for name, form in _NUMBERS.items()}
+    unreadable = " OR ".join(f"({name} IS NOT NULL AND parsed_{name} IS NULL)" for name in _NUMBERS)
     return (
         lines.where("line_number != 1")
         .withColumn("texts", F.coalesce(*by_layout))
-        .withColumns(values)
-        .selectExpr(*lines.columns, *FIELDS, f"texts IS NULL OR {unreadable} AS is_malformed")
+        .withColumns(texts)
+        .withColumns(numbers)
+        .selectExpr(
+            *lines.columns,
+            *(f"parsed_{name} AS {name}" if name in _NUMBERS else name for name in FIELDS),
+            f"texts IS NULL OR {unreadable} AS is_malformed",
+        )
     )
 
 
@@ -149,18 +152,24 @@ def load_lines(
     readable lines fail. Only loaded lines keep their fields.
     """
     parsed = parse_lines(lines, layouts)
-    failed_files = (
+    failed_files = stage(
         parsed.groupBy("file_name")
         .agg(F.expr("count_if(is_malformed) AS malformed_lines"))
         .where(f"malformed_lines > {max_malformed:d}")
     )
     status = "CASE WHEN is_malformed THEN 'MALFORMED' WHEN malformed_lines IS NULL THEN 'LOADED' ELSE 'FILE_FAILED' END"
+    kept_fields = [f"IF(load_status = 'LOADED', {name}, NULL) AS {name}" for name in FIELDS]
     return (
         lookup(parsed, failed_files, ["file_name"], "left")
         .selectExpr("*", f"{status} AS load_status")
-        .selectExpr(*lines.columns, "load_status", *(f"IF(load_status = 'LOADED', {name}, NULL) AS {name}" for name in FIELDS))
+        .selectExpr(*lines.columns, "load_status", *kept_fields)
     )
 
 
-def _named(fields: Column, columns: Sequence[str]) -> Column:
-    return F.map_from_arrays(F.lit(list(columns)), fields)
+def _place_of(field: str, layouts: Mapping[str, Layout]) -> Column:
+    """The index of a field in each line's layout, null where the layout lacks it."""
+    place = F.lit(None).cast("int")
+    for name, layout in layouts.items():
+        if field in layout.columns:
+            place = F.when(F.col("file_layout") == name, layout.columns.index(field)).otherwise(place)
+    return place

@@ -9,17 +9,11 @@ class Folder:
     """A folder reached through Hadoop's file system API."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._path_of = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_of(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._file_system.exists(self._path):
-            raise FileExistsError(self._path.toString())
-        self._file_system.mkdirs(self._path)
-        self._file_system.deleteOnExit(self._path)
-
     def last_name(self, pattern: str) -> str | None:
         """The greatest file name that matches a glob pattern."""
         matches = self._file_system.globStatus(self._child(pattern))
@@ -46,3 +40,17 @@ class Folder:
 
     def _child(self, name: str) -> object:
         return self._path_of(self._path, name)
+
+
+class TemporaryFolder(Folder):
+    """A new folder below ``parent``, which goes when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder and all that was written to it."""
+        self._file_system.cancelDeleteOnExit(self._path)
+        self._file_system.delete(self._path, True)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from closebook.errors import ConcurrentWrite
 from closebook.ledger import Ledger
-from closebook.plans.joins import lookup
+from closebook.plans.joins import few_values, lookup
 from closebook.plans.ordering import Numbered, Order, number_rows
 from closebook.plans.staging import WRITE_OPTIONS, concurrently
 from closebook.schemas import BUDGET, LEDGER_TABLES, LINES, Table
@@ -28,7 +28,6 @@ from closebook.sources.folders import Folder
 from closebook.sources.tables import table_path
 
 _PARTITIONED_BY_BUDGET = (LINES.name, "budget_summary")
-_MAX_LISTED_BUDGETS = 10_000
 _MAX_STACKED_UPSERTS = 8
 
 
@@ -166,6 +165,9 @@ class LedgerStore:
         tables = {**self._tables, **dict(zip(names, written, strict=True))}
         if verify is not None:
             verify({name: self._read(tables[name]) for name in names})
+        for change in changes:
+            if isinstance(change, Overwrite):
+                self._last_ids.pop(change.table, None)
         manifest = {
             "version": self.version + 1,
             "tables": {name: [asdict(part) for part in parts] for name, parts in tables.items()},
@@ -195,10 +197,9 @@ class LedgerStore:
                 return self._upsert(change, parts)
 
     def _overwrite_budgets(self, change: OverwriteBudgets, parts: list[_Part]) -> list[_Part]:
-        budgets = change.budgets.select(BUDGET).distinct()
-        listed = [row[BUDGET] for row in budgets.take(_MAX_LISTED_BUDGETS + 1)]
-        if parts and len(listed) > _MAX_LISTED_BUDGETS:
-            kept = lookup(self._read(parts), budgets, [BUDGET], "left_anti")
+        listed = few_values(change.budgets, BUDGET) if parts else []
+        if listed is None:
+            kept = lookup(self._read(parts), change.budgets.select(BUDGET).distinct(), [BUDGET], "left_anti")
             return [self._write(change.table, kept.unionByName(change.rows, allowMissingColumns=True))]
         kept_parts = [replace(part, dropped_budgets=sorted({*part.dropped_budgets, *listed})) for part in parts]
         return [*kept_parts, self._write(change.table, change.rows)]

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from closebook.plans.staging import stage
+from closebook.plans.staging import stage, staging_scope
 from closebook.sources.store import Change, LedgerStore
 
 # The keyword arguments of DataStreamWriter.trigger, such as {"availableNow": True}.
@@ -27,12 +27,13 @@ def publish_batches(
     job = f"stream/{name}"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Staging runs the batch exactly once, which a replay needs too in order to rebuild the state.
-        # It also moves the rows to the store's session, where adaptive execution is available.
-        rows = stage(batch, store.spark)
-        published = store.progress(job)
-        if published is None or batch_id > published:
-            store.commit(*changes_for(rows), progress={job: batch_id})
+        with staging_scope(store.spark):
+            # Staging runs the batch exactly once, which a replay needs too in order to rebuild the state.
+            # It also moves the rows to the store's session, where adaptive execution is available.
+            rows = stage(batch, store.spark)
+            published = store.progress(job)
+            if published is None or batch_id > published:
+                store.commit(*changes_for(rows), progress={job: batch_id})
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
     if trigger:

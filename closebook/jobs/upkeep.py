@@ -1,12 +1,13 @@
 """Routine jobs that keep master data, journals and the stored summary current."""
 
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.times import instant
-from closebook.operators import history, journals, reporting
+from closebook.operators import audit, history, journals, reporting
 from closebook.operators.journals import JOURNAL
 from closebook.plans.staging import stage
 from closebook.run import Run
@@ -16,6 +17,11 @@ from closebook.sources.store import Append, LedgerStore, Overwrite, OverwriteBud
 CENTER_HISTORY = "cost_center_history"
 DISPLACED_CENTERS = "cost_center_displaced"
 BUDGET_SUMMARY = "budget_summary"
+AUDITS = {
+    "audit_duplicate_key": audit.duplicate_keys,
+    "audit_dangling_reference": audit.dangling_references,
+    "audit_failed_check": audit.failed_checks,
+}
 
 
 def rebuild_center_history(store: LedgerStore, changes: DataFrame) -> DataFrame:
@@ -77,3 +83,11 @@ def purge_journals(store: LedgerStore, status: str = "REJECTED") -> None:
         Overwrite(JOURNALS.name, ledger.journals.where(~is_doomed)),
         Overwrite(JOURNAL_LINES.name, ledger.journal_lines.join(doomed, JOURNAL, "left_anti")),
     )
+
+
+def audit_ledger(store: LedgerStore) -> DataFrame:
+    """Store the findings of all ``AUDITS`` in place of the last ones. Returns their number per audit and table."""
+    ledger = store.ledger
+    store.commit(*(Overwrite(name, find(ledger)) for name, find in AUDITS.items()))
+    findings = (store.table(name).select(F.lit(name).alias("audit"), "table_name") for name in AUDITS)
+    return reduce(DataFrame.union, findings).groupBy("audit", "table_name").count()

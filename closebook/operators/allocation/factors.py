@@ -39,10 +39,10 @@ def structural_factors(centers: DataFrame) -> DataFrame:
     )
 
 
-def financial_factors(ledger: Ledger) -> DataFrame:
+def financial_factors(ledger: Ledger, per_budget: bool = True) -> DataFrame:
     """The REVENUE and EXPENSE factor from each center to each child that has such lines."""
-    scope = [BUDGET, PERIOD, BASIS]
-    totals = financial_totals(ledger)
+    totals = financial_totals(ledger, per_budget)
+    scope = _scope_of(totals)
     children = lookup(_as_targets(totals, scope), _parent_links(ledger.centers), [TARGET])
     return lookup(children, _as_sources(totals, scope), [*scope, SOURCE]).select(
         *scope,
@@ -81,7 +81,7 @@ def with_factors(pairs: DataFrame, centers: DataFrame, totals: DataFrame) -> Dat
     ``totals`` is ``financial_totals``. The measures are computed once, and each pair takes only the
     joins that its basis needs. ``pairs`` is read three times for that, so it should be cheap.
     """
-    scope = [name for name in (BUDGET, PERIOD, BASIS) if name in totals.columns]
+    scope = _scope_of(totals)
     is_structural = f"{BASIS} IN ('HEADCOUNT', 'EQUAL')"
     is_financial = f"{BASIS} IN ('REVENUE', 'EXPENSE')"
 
@@ -122,6 +122,10 @@ def _target_weights(centers: DataFrame) -> DataFrame:
     return centers.where("is_active").selectExpr(f"{CENTER} AS {TARGET}", "allocation_weight AS target_weight")
 
 
+def _scope_of(totals: DataFrame) -> list[str]:
+    return [name for name in (BUDGET, PERIOD, BASIS) if name in totals.columns]
+
+
 def _as_sources(totals: DataFrame, scope: list[str]) -> DataFrame:
     return totals.selectExpr(*scope, f"{CENTER} AS {SOURCE}", "family_total")
 

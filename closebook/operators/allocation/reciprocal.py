@@ -35,7 +35,7 @@ def settle(ledger: Ledger, rules: DataFrame, tolerance: float = 0.005, max_itera
 
     - RECEIVER: the center charges nobody.
     - SETTLED: less than ``tolerance`` arrived in the last iteration.
-    - CLOSED_LOOP: whatever it charges comes back for ever, so it keeps its costs.
+    - CLOSED_LOOP: its charges would circle for ever among centers that keep nothing, so it makes none.
     - UNCONVERGED: costs were still arriving after ``max_iterations``.
     """
     services = rules.where("source_cost_center_id IS NOT NULL")
@@ -103,10 +103,12 @@ def _charge_shares(results: DataFrame, pools: DataFrame) -> DataFrame:
 
 
 def _closed_loops(shares: DataFrame) -> DataFrame:
-    """The largest set of centers that charge all of their costs to members of the set."""
+    """The largest set of centers that charge all their costs to members of the set, and are charged by one."""
     inside, size = shares, None
     while True:
-        members = stage(inside.groupBy(*_NODE).agg(F.sum("share").alias("kept")).where(f"kept >= {_WHOLE}").drop("kept"))
+        charging_all = inside.groupBy(*_NODE).agg(F.sum("share").alias("share")).where(f"share >= {_WHOLE}")
+        charged = inside.selectExpr(BUDGET, PERIOD, f"{TARGET} AS {CENTER}").distinct()
+        members = stage(charging_all.select(*_NODE).join(charged, _NODE, "left_semi"))
         previous_size, size = size, members.count()
         if size in (0, previous_size):
             return members

@@ -211,10 +211,18 @@ def planning_coverage(lines: DataFrame) -> DataFrame:
         F.hll_sketch_agg(CENTER, _COVERAGE_LOG_REGISTERS).alias("centers"),
         F.hll_sketch_agg(F.xxhash64(ACCOUNT, CENTER), _COVERAGE_LOG_REGISTERS).alias("series"),
     )
-    return sketches.groupingSets([[BUDGET, PERIOD], [BUDGET]], BUDGET, PERIOD).agg(
+    merged = sketches.groupingSets([[BUDGET, PERIOD], [BUDGET]], BUDGET, PERIOD).agg(
         F.expr("sum(line_count) AS line_count"),
-        F.expr("hll_sketch_estimate(hll_union_agg(centers)) AS center_estimate"),
-        F.expr("hll_sketch_estimate(hll_union_agg(series)) AS series_estimate"),
+        F.expr("hll_union_agg(centers) AS centers"),
+        F.expr("hll_union_agg(series) AS series"),
+    )
+    # A sketch that was never merged estimates from the order of its input. Merging it with itself ends that.
+    return merged.selectExpr(
+        BUDGET,
+        PERIOD,
+        "line_count",
+        "hll_sketch_estimate(hll_union(centers, centers)) AS center_estimate",
+        "hll_sketch_estimate(hll_union(series, series)) AS series_estimate",
     )
 
 

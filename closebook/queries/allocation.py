@@ -27,8 +27,7 @@ def allocate_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def allocate_costs_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each rule would allocate from each line to each target."""
-    results = _allocation(spark, data_dir).results
-    return results.select(RULE, "source_line_id", "target_position", factors.TARGET, "share", "allocated_amount")
+    return _allocation(spark, data_dir).results.select(*amounts.RESULT_COLUMNS)
 
 
 def allocate_costs_step_down(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +97,11 @@ def allocation_factors_financial(spark: SparkSession, data_dir: str) -> DataFram
     return factors.financial_factors(Ledger.from_parquet(spark, data_dir))
 
 
+def allocation_factors_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue and expense factors over all budgets together, for a budget that has no lines of its own yet."""
+    return factors.financial_factors(Ledger.from_parquet(spark, data_dir), per_budget=False)
+
+
 def _live(all_rules: DataFrame) -> DataFrame:
     return rules.live_rules(all_rules, REPORTING_DATE)
 

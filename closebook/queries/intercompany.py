@@ -56,6 +56,11 @@ def intercompany_line_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.closest_matches(*_lines_and_pairs(spark, data_dir))
 
 
+def intercompany_account_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closest offsetting line anywhere on the partner account, to find bookings in the wrong period or entity."""
+    return matching.closest_matches(*_lines_and_pairs(spark, data_dir), whole_account=True)
+
+
 def intercompany_pair_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair graded by how all its lines match, with a fingerprint."""
     return matching.grade_pairs(*_lines_and_pairs(spark, data_dir)).select(

@@ -1,10 +1 @@
-WITH closest AS (
-    SELECT *, list_transform([a, b, a + b], lambda amount: format('{:,.2f}', round(amount, 2)::DOUBLE)) AS texts
-    FROM {line_combinations}
-    QUALIFY row_number() OVER (PARTITION BY source_line_id, entity2_code ORDER BY abs(a + b), target_line_id) = 1
-)
-SELECT source_line_id, entity2_code, target_line_id, match_type, (a + b)::DECIMAL(38, 4) AS difference_amount,
-    CASE WHEN match_type = 'EXACT' THEN 1 WHEN a = 0 THEN 0 ELSE (abs(a) - abs(a + b))::DOUBLE / abs(a)::DOUBLE END
-        AS match_score,
-    'Source: ' || texts[1] || ' | Target: ' || texts[2] || ' | Diff: ' || texts[3] AS match_details
-FROM closest
+WITH combinations AS (FROM {line_combinations}) FROM {closest_of_combinations}

@@ -1,8 +1,7 @@
 -- Every source line of every pair with each of its candidates.
 WITH lines AS (FROM {intercompany_lines})
 SELECT p.*, s.line_id AS source_line_id, t.line_id AS target_line_id, s.amount AS a, coalesce(t.amount, 0) AS b,
-    CASE WHEN t.line_id IS NULL THEN 'UNMATCHED_SOURCE' WHEN a + b = 0 THEN 'EXACT'
-        WHEN abs(a + b) <= 0.01 THEN 'TOLERANCE' ELSE 'PARTIAL' END AS match_type
+    {match_type} AS match_type
 FROM {intercompany_pairs} p
 JOIN lines s ON s.budget_header_id = p.budget_header_id AND s.entity_code = p.entity1_code
     AND s.gl_account_id = p.gl_account_id

@@ -96,24 +96,24 @@ def read_landing_folder(spark: SparkSession, folder: str, budget_id: int | None
     several parts. Large files are read and numbered by many tasks.
     """
 
+    def unescaped(text: str) -> str:
+        return f"url_decode(replace({text}, '+', '%2B'))"
+
     def folder_value(name: str) -> str:
-        # The value is escaped once as a folder name, and once more because the path is a URI.
-        value = f"nullif(regexp_extract(path, '/{name}=([^/]+)/', 1), '')"
-        return f"url_decode(replace(url_decode(replace({value}, '+', '%2B')), '+', '%2B'))"
+        return unescaped(f"nullif(regexp_extract(path, '/{name}=([^/]+)/', 1), '')")
 
     raw = spark.read.schema("line_text STRING").text(folder, recursiveFileLookup=True)
     placed = raw.selectExpr(
-        "_metadata.file_path AS path",
+        f"{unescaped('_metadata.file_path')} AS path",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS read_order",
         "line_text",
     )
-    no_budget = F.expr("raise_error(concat('No target budget for ', path))")
     lines = number_rows(placed, "line_id", ["path", "block", "read_order"]).rows.select(
         "line_id",
         F.expr(f"ifnull({folder_value('file_name')}, substring_index(path, '/', -1)) AS file_name"),
         F.coalesce(F.expr(folder_value("file_layout")), F.lit(layout)).alias("file_layout"),
-        F.coalesce(F.expr(f"bigint({folder_value(BUDGET)})"), F.lit(budget_id), no_budget).alias(BUDGET),
+        F.coalesce(F.expr(f"bigint({folder_value(BUDGET)})"), F.lit(budget_id)).alias(BUDGET),
         F.expr("regexp_replace(path, '(/file_name=[^/]+)/.*', '$1') AS file_path"),
         "line_text",
     )

@@ -5,16 +5,14 @@ import math
 import duckdb
 from pyspark.sql import DataFrame
 
-from closebook import schemas
 from closebook.sources.tables import table_path
-
-TABLES = [*schemas.LEDGER_TABLES.values(), schemas.CENTER_CHANGES, schemas.IMPORT_ROWS, schemas.FILE_LINES]
+from tests.rows import TABLES
 
 
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in TABLES.values():
             connection.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{table_path(data_dir, table)}')")
         result = connection.sql(statement)
         return list(result.columns), result.fetchall()

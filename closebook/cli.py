@@ -175,6 +175,7 @@ def _add_reconciliation_options(options: ArgumentParser) -> None:
     options.add_argument("--tolerance-amount", dest="amount", type=Decimal)
     options.add_argument("--tolerance-share", dest="share", type=Decimal)
     options.add_argument("--adjust", action="store_true", help="draft adjustment journals")
+    options.add_argument("--trust-line-matches", action="store_true", help="accept pairs whose lines match in part")
     options.add_argument("--posting-date", type=date.fromisoformat)
     options.add_argument("--report", action="store_true", help="also write the XML report of line matches")
 
@@ -184,9 +185,9 @@ def _reconcile(store: LedgerStore, args: Namespace, run: Run) -> DataFrame:
     tolerance = _settings(Tolerance, args)
     if args.report:
         reconciliation.write_report(store, args.budgets, args.entities, tolerance, run)
-    return reconciliation.reconcile(
-        store, args.budgets, args.posting_date, args.entities, tolerance, args.adjust, run
-    ).summary
+    switches = {"adjust": args.adjust, "trust_line_matches": args.trust_line_matches}
+    scope = (args.budgets, args.posting_date, args.entities)
+    return reconciliation.reconcile(store, *scope, tolerance, **switches, run=run).summary
 
 
 def _add_close_options(options: ArgumentParser) -> None:

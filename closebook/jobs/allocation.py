@@ -15,7 +15,7 @@ from closebook.operators.allocation.amounts import Allocation
 from closebook.operators.allocation.factors import TARGET
 from closebook.operators.allocation.targets import RULE
 from closebook.plans.joins import lookup
-from closebook.plans.staging import concurrently, stage
+from closebook.plans.staging import stage
 from closebook.run import Run
 from closebook.schemas import LINES, PERIOD
 from closebook.sources.store import Append, Change, LedgerStore, OverwriteBudgets
@@ -84,10 +84,8 @@ def prepare(
     run: Run,
 ) -> Allocation:
     """Compute an allocation and give its results line ids, without publishing it."""
-    allocation, _ = concurrently(
-        store.spark, lambda: _allocate(store.ledger, budget_ids, rule_ids, period_id, run), lambda: store.last_id(LINES)
-    )
-    return replace(allocation, results=store.assign_ids(LINES, allocation.results).rows)
+    allocation = _allocate(store.ledger, budget_ids, rule_ids, period_id, run)
+    return replace(allocation, results=store.assign_ids(LINES, allocation.results))
 
 
 def changes(ledger: Ledger, allocation: Allocation, run: Run) -> list[Change]:

@@ -21,7 +21,7 @@ from closebook.jobs.consolidation import ConsolidationSettings, Mode
 from closebook.operators import closing
 from closebook.operators.closing import CloseType
 from closebook.operators.consolidation import IS_CONSOLIDATION
-from closebook.operators.intercompany.balances import Tolerance
+from closebook.operators.intercompany import balances
 from closebook.plans.staging import stage
 from closebook.run import Run
 from closebook.schemas import BUDGET, BUDGETS, CENTER, PERIOD, PERIODS
@@ -178,9 +178,11 @@ class _Close:
         budget_id = self._working_budget_id()
         if budget_id is None:
             return _Step(amount=Decimal(0))
-        reconciled = reconciliation.prepare(
-            self.store, [budget_id], self.run.day, None, Tolerance(), adjust=not self.is_final, run=self.run
-        )
+        ledger = self.store.ledger.for_budgets([budget_id])
+        entities = balances.entity_centers(ledger.centers)
+        reconciled = reconciliation.summarize(ledger, balances.ledger_pairs(ledger, entities))
+        if not self.is_final:
+            reconciled = reconciliation.with_adjustments(self.store, reconciled, entities, self.run.day, self.run)
         count, variance = _count_and_sum(reconciled.pairs.where("pair_status = 'UNRECONCILED'"), "abs(variance_amount)")
         status = "COMPLETED" if count == 0 else "FAILED" if self.is_final else "WARNING"
         return _Step(status, count, variance, budget_id, changes=reconciled.changes(self.run))

@@ -61,9 +61,7 @@ def rolling_forecast(
     """
     run, output = run or Run(), Output(output)
     ledger = store.ledger.for_budgets(budget_ids)
-    forecast, *_ = concurrently(
-        store.spark, lambda: compute(ledger, settings), lambda: store.last_id(BUDGETS), lambda: store.last_id(LINES)
-    )
+    forecast = compute(ledger, settings)
     store.commit(*_as_budgets(store, forecast, settings, run), Append(METRICS, run.tag(forecast.metrics), "json"))
     if output == Output.PIVOT:
         return reports.by_period_name(forecast.rows, forecast.future, ledger)
@@ -101,8 +99,8 @@ def _as_budgets(store: LedgerStore, forecast: Forecast, settings: ForecastSettin
     amounts = forecast.rows.selectExpr(*CELL, f"{reports.STORED_AMOUNT} AS original_amount").dropna()
     numbered_headers, numbered_amounts = concurrently(
         store.spark,
-        lambda: store.assign_ids(BUDGETS, headers, order=["base_budget_header_id"]).rows,
-        lambda: store.assign_ids(LINES, amounts).rows,
+        lambda: store.assign_ids(BUDGETS, headers, order=["base_budget_header_id"]),
+        lambda: store.assign_ids(LINES, amounts),
     )
     lines = posting.new_lines(
         posting.move_to_derived_budgets(numbered_amounts, numbered_headers),

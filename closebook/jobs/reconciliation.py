@@ -1,7 +1,7 @@
 """Reconciling intercompany balances, drafting adjustments and writing the detailed report."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from closebook.functions.money import total
 from closebook.functions.text import split_list
 from closebook.ledger import Ledger
-from closebook.operators.calendar import with_period_of_date
+from closebook.operators import posting
 from closebook.operators.intercompany import balances, matching
 from closebook.operators.intercompany.balances import Tolerance
-from closebook.plans.joins import lookup
 from closebook.plans.staging import concurrently, stage
 from closebook.run import Run
-from closebook.schemas import BUDGET, JOURNAL_LINES, JOURNALS, PERIOD
+from closebook.schemas import BUDGET, JOURNAL_LINES, JOURNALS
 from closebook.sources.store import Append, Change, LedgerStore, Overwrite
 
 SUMMARY = "reconciliation_summary"
@@ -49,42 +48,50 @@ def reconcile(
     posting_date: date | None = None,
     entities: Entities = None,
     tolerance: Tolerance = Tolerance(),
+    *,
     adjust: bool = False,
+    trust_line_matches: bool = False,
     run: Run | None = None,
 ) -> Reconciliation:
     """Reconcile the listed budgets, or all, and publish a summary. An unknown budget is refused.
 
-    With ``adjust``, each budget that has unreconciled pairs gets one DRAFT elimination journal.
+    With ``adjust``, each budget that has unreconciled pairs gets one DRAFT elimination journal. With
+    ``trust_line_matches``, a pair whose lines match at least in part does not count as unreconciled.
     """
     run = run or Run()
-    reconciliation = prepare(store, budget_ids, posting_date or run.day, entities, tolerance, adjust, run)
+    ledger = store.ledger.for_budgets(budget_ids)
+    mapping = _entity_mapping(ledger, entities)
+    pairs = balances.ledger_pairs(ledger, mapping, tolerance)
+    if trust_line_matches:
+        graded = matching.grade_pairs(stage(balances.intercompany_lines(ledger, mapping)), pairs, tolerance)
+        pairs = graded.withColumn("pair_status", F.col("detail_status")).select(*pairs.columns)
+    reconciliation = summarize(ledger, pairs)
+    if adjust:
+        reconciliation = with_adjustments(store, reconciliation, mapping, posting_date or run.day, run)
     store.commit(*reconciliation.changes(run))
     return reconciliation
 
 
-def prepare(
-    store: LedgerStore,
-    budget_ids: Collection[int] | None,
-    posting_date: date,
-    entities: Entities,
-    tolerance: Tolerance,
-    adjust: bool,
-    run: Run,
+def summarize(ledger: Ledger, pairs: DataFrame) -> Reconciliation:
+    """Compute the pairs of a ledger's budgets and their summary, without publishing them."""
+    pairs = stage(pairs)
+    return Reconciliation(pairs, balances.summary(ledger.budgets, pairs))
+
+
+def with_adjustments(
+    store: LedgerStore, reconciliation: Reconciliation, entities: DataFrame, posting_date: date, run: Run
 ) -> Reconciliation:
-    """Compute a reconciliation and its journals, without publishing them."""
-    ledger = store.ledger.for_budgets(budget_ids)
-    mapping = _entity_mapping(ledger, entities)
-    pairs = stage(balances.ledger_pairs(ledger, mapping, tolerance))
-    summary = balances.summary(ledger.budgets, pairs)
-    if not adjust:
-        return Reconciliation(pairs, summary)
-    adjustments, *_ = concurrently(
-        store.spark,
-        lambda: balances.adjustment_lines(pairs, mapping),
-        lambda: store.last_id(JOURNALS),
-        lambda: store.last_id(JOURNAL_LINES),
+    """Add the journals that a reconciliation calls for and give them ids, without publishing them."""
+    adjustments = balances.adjustment_lines(reconciliation.pairs, entities)
+    totals = adjustments.groupBy(BUDGET).agg(
+        total("debit_amount").alias("total_debits"), total("credit_amount").alias("total_credits")
     )
-    return Reconciliation(pairs, summary, *_draft_journals(store, adjustments, posting_date, run))
+    numbered_totals, numbered_adjustments = concurrently(
+        store.spark, lambda: store.assign_ids(JOURNALS, totals), lambda: store.assign_ids(JOURNAL_LINES, adjustments)
+    )
+    journals = posting.elimination_journals(numbered_totals, store.ledger.periods, posting_date, run)
+    journal_lines = posting.lines_of_journals(numbered_adjustments, numbered_totals, run)
+    return replace(reconciliation, journals=journals, journal_lines=journal_lines)
 
 
 def write_report(
@@ -110,7 +117,7 @@ def write_report(
     )
     tags = {"rootTag": "IntercompanyReconciliation", "rowTag": "Pair"}
     store.commit(
-        Overwrite(DOCUMENTS, matching.report_documents(ranked, lines, matches), "xml", tags),
+        Overwrite(DOCUMENTS, matching.report_documents(ranked, matches), "xml", tags),
         Append(SUMMARY, run.tag(balances.summary(ledger.budgets, pairs)), "json"),
         Append(EXPOSURE, run.tag(balances.exposure(balances.budget_entities(ledger, mapping), pairs)), "json"),
     )
@@ -126,35 +133,3 @@ def _entity_mapping(ledger: Ledger, entities: Entities) -> DataFrame:
     if isinstance(entities, DataFrame):
         return entities
     return balances.entity_centers(ledger.centers, split_list(entities) if isinstance(entities, str) else entities)
-
-
-def _draft_journals(
-    store: LedgerStore, adjustments: DataFrame, posting_date: date, run: Run
-) -> tuple[DataFrame, DataFrame]:
-    totals = (
-        adjustments.groupBy(BUDGET)
-        .agg(total("debit_amount").alias("total_debits"), total("credit_amount").alias("total_credits"))
-        .withColumn("posting_date", F.lit(posting_date))
-    )
-    dated = with_period_of_date(totals, "posting_date", store.ledger.periods)
-    numbered_journals, numbered_lines = concurrently(
-        store.spark,
-        lambda: store.assign_ids(JOURNALS, dated).rows,
-        lambda: store.assign_ids(JOURNAL_LINES, adjustments).rows,
-    )
-    # The journal's id in base 36 makes its number unique.
-    suffix = "right(lpad(conv(journal_id, 10, 36), 13, '0'), 8)"
-    journals = numbered_journals.selectExpr(
-        "*",
-        f"concat('ICR-{posting_date:%Y%m%d}-', {suffix}) AS journal_number",
-        "'ELIMINATION' AS journal_type",
-        f"dated_period_id AS {PERIOD}",
-        "'Intercompany reconciliation adjustment' AS description",
-        "'DRAFT' AS status_code",
-        "false AS is_auto_reverse",
-        "false AS is_reversed",
-    ).withColumns({"prepared_by_user_id": F.lit(run.user_id), "prepared_date_time": run.timestamp})
-    lines = lookup(numbered_lines, journals.select(BUDGET, "journal_id"), [BUDGET]).withColumns(
-        {"local_currency_code": F.lit("USD"), "created_date_time": run.timestamp}
-    )
-    return JOURNALS.conform(journals), JOURNAL_LINES.conform(lines)

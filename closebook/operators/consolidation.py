@@ -121,7 +121,7 @@ def offsetting_lines(lines: DataFrame, accounts: DataFrame) -> DataFrame:
         intercompany.selectExpr(*CELL, "budget_line_item_id AS line_id", "final_amount AS amount"),
         [*group, CENTER, PERIOD, "line_id"],
     )
-    numbered = number_slices(in_order, "position").rows
+    numbered, _ = number_slices(in_order, "position")
     linked = stage(
         with_neighbours(numbered, group, "struct(line_id, amount)", before="previous").selectExpr(
             "*", "ifnull(amount != 0 AND amount = -previous.amount, false) AS cancels_previous"

@@ -50,7 +50,8 @@ def train_and_predict(points: DataFrame) -> LearnedForecast:
     examples = stage(_examples(_with_season(described, profile)))
     features = array_to_vector(F.expr(f"array({', '.join(FEATURES.values())})")).alias("features")
 
-    training = examples.where(f"step_ahead <= 0 AND abs(label - season) <= {_MAX_LOG_SURPRISE}").select(features, "label")
+    is_ordinary = f"abs(label - season) <= {_MAX_LOG_SURPRISE}"
+    training = examples.where(f"step_ahead <= 0 AND {is_ordinary}").select(features, "label")
     # One example of no change keeps the fit defined when no series is long enough.
     neutral = points.sparkSession.range(1).select(array_to_vector(F.lit([0.0] * len(FEATURES))), F.lit(0.0))
     regression = LinearRegression(solver="normal", fitIntercept=False, regParam=_RIDGE).fit(training.union(neutral))

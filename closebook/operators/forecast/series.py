@@ -44,7 +44,8 @@ def history(ledger: Ledger) -> DataFrame:
     return (
         lookup(dated, ledger.budgets.selectExpr(BUDGET, "fiscal_year - 1L AS first_year"), [BUDGET])
         .where("fiscal_year >= first_year")
-        .selectExpr(*CELL, "fiscal_year", "fiscal_month", f"row_number() OVER ({IN_ORDER}) AS series_position", "amount")
+        .selectExpr("*", f"row_number() OVER ({IN_ORDER}) AS series_position")
+        .select(*CELL, "fiscal_year", "fiscal_month", "series_position", "amount")
     )
 
 
@@ -100,11 +101,10 @@ def baselines(points: DataFrame) -> DataFrame:
         f"power({DECAY}D, count(*) OVER ({WHOLE_SERIES}) - series_position) AS weight",
         f"CAST(amount - min(amount) OVER ({WHOLE_SERIES}) AS DOUBLE) AS above_lowest",
     )
+    weighted_mean = "sum(amount * weight) / sum(weight)"
     return weighted.groupBy(*SERIES).agg(
         F.expr("max(series_position) AS last_position"),
-        F.expr(
-            "IF(max(above_lowest) = 0, CAST(min(amount) AS DOUBLE), sum(amount * weight) / sum(weight)) AS weighted_mean"
-        ),
+        F.expr(f"IF(max(above_lowest) = 0, double(min(amount)), {weighted_mean}) AS weighted_mean"),
         ratio("sum(trend_component)", "count(*)").alias("mean_trend"),
         F.expr("stddev_samp(above_lowest) AS std_dev"),
         F.coalesce(ratio(*_SLOPE), F.lit(0.0)).alias("slope"),
@@ -131,7 +131,8 @@ def percentile_bands(points: DataFrame, confidence: float = DEFAULT_CONFIDENCE)
     return (
         points.groupBy(*SERIES)
         .agg(F.expr("count(*) AS point_count"), F.percentile(F.expr("double(amount)"), percentiles).alias("bands"))
-        .selectExpr(*SERIES, "point_count", "bands[0] AS lower_band", "bands[1] AS median_amount", "bands[2] AS upper_band")
+        .selectExpr("*", "bands[0] AS lower_band", "bands[1] AS median_amount", "bands[2] AS upper_band")
+        .drop("bands")
     )
 
 
@@ -147,9 +148,10 @@ def seasonal_factors(points: DataFrame) -> DataFrame:
     pooled = complete_years.groupBy(ACCOUNT).agg(
         F.expr("count(*) AS series_years"), *(F.expr(f"sum({name}) AS {name}") for name in monthly)
     )
-    return pooled.selectExpr(
-        ACCOUNT, "series_years", f"{' + '.join(monthly)} AS yearly", f"posexplode(array({', '.join(monthly)})) AS (index, monthly)"
-    ).select(
+    by_month = pooled.selectExpr(
+        "*", f"{' + '.join(monthly)} AS yearly", f"posexplode(array({', '.join(monthly)})) AS (index, monthly)"
+    )
+    return by_month.select(
         ACCOUNT,
         F.expr("index + 1 AS fiscal_month"),
         F.coalesce(ratio(f"{MONTHS_PER_YEAR} * monthly", "yearly"), F.lit(1.0)).alias("seasonal_factor"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.times import epoch_micros, instant
 from closebook.plans.joins import join_ranges
-from closebook.plans.ordering import cut_into_slices, with_neighbours
+from closebook.plans.ordering import SLICE_COLUMNS, cut_into_slices, with_neighbours
 from closebook.schemas import CENTER, CENTERS, PERIOD
 
 TRACKED = ["cost_center_code", "cost_center_name", "parent_cost_center_id", "allocation_weight", "is_active"]
@@ -35,7 +35,7 @@ def timeline(changes: DataFrame) -> DataFrame:
         .select("change.*")
     )
     in_order = cut_into_slices(standing, [CENTER, "changed_date_time"])
-    return with_neighbours(in_order, [CENTER], "changed_date_time", after="valid_to").drop("slice", "place")
+    return with_neighbours(in_order, [CENTER], "changed_date_time", after="valid_to").drop(*SLICE_COLUMNS)
 
 
 def versions(center_timeline: DataFrame) -> DataFrame:
@@ -71,10 +71,11 @@ def snapshots_at_close(center_versions: DataFrame, periods: DataFrame) -> DataFr
 
 def merge_changes(centers: DataFrame, changes: DataFrame) -> MergedCenters:
     """Apply each center's last change, unless the master row is already as recent."""
+    is_newer = "ifnull(modified_date_time < change.changed_date_time, true)"
     paired = (
         centers.selectExpr("*", "true AS in_master")
         .join(_last_changes(changes), CENTER, "full")
-        .selectExpr("*", "change IS NOT NULL AND ifnull(modified_date_time < change.changed_date_time, true) AS applies")
+        .selectExpr("*", f"change IS NOT NULL AND {is_newer} AS applies")
     )
     updates = {
         **{name: f"IF(applies, change.{name}, {name})" for name in TRACKED},

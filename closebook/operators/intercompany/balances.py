@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from closebook.functions.money import exceeds_share, or_zero, ratio, total
 from closebook.functions.text import entity_of
 from closebook.ledger import Ledger
-from closebook.plans.joins import lookup
+from closebook.plans.joins import in_stripes, lookup
 from closebook.plans.ordering import number_within
 from closebook.schemas import ACCOUNT, BUDGET, CENTER, PERIOD
 
@@ -50,7 +50,9 @@ def intercompany_lines(ledger: Ledger, entities: DataFrame | None = None) -> Dat
 
 def entity_balances(lines: DataFrame) -> DataFrame:
     """``intercompany_lines`` summed per budget, entity and account, over all periods."""
-    return lines.groupBy(*BALANCE, PARTNER).agg(total("amount").alias("balance_amount"), F.expr("count(*) AS line_count"))
+    return lines.groupBy(*BALANCE, PARTNER).agg(
+        total("amount").alias("balance_amount"), F.expr("count(*) AS line_count")
+    )
 
 
 def pair_balances(balances: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -59,12 +61,16 @@ def pair_balances(balances: DataFrame, tolerance: Tolerance = Tolerance()) -> Da
     A balance that nobody mirrors stays, with a null ``entity2_code``. Mutual partners appear in both
     directions, and pairs of two zeros are dropped.
     """
-    own = balances.selectExpr(BUDGET, f"{ENTITY} AS entity1_code", ACCOUNT, PARTNER, "balance_amount AS own")
-    other = balances.selectExpr(
-        f"{BUDGET} AS other_budget_id", f"{ENTITY} AS entity2_code", f"{ACCOUNT} AS other_account_id", "balance_amount AS other"
+    own, other = in_stripes(balances, ENTITY, balances)
+    own = own.selectExpr("*", f"{ENTITY} AS entity1_code", "balance_amount AS own")
+    other = other.selectExpr(
+        f"struct({BUDGET}, {ACCOUNT} AS {PARTNER}, stripe) AS mirrored",
+        f"{ENTITY} AS entity2_code",
+        "balance_amount AS other",
     )
-    mirrors = f"{BUDGET} = other_budget_id AND {PARTNER} = other_account_id AND entity1_code != entity2_code"
-    is_off = F.expr(f"abs(variance_amount) > {tolerance.amount:f}BD") & exceeds_share("variance_amount", "own", tolerance.share)
+    mirrors = f"struct({BUDGET}, {PARTNER}, stripe) = mirrored AND entity1_code != entity2_code"
+    exceeds_amount = F.expr(f"abs(variance_amount) > {tolerance.amount:f}BD")
+    is_off = exceeds_amount & exceeds_share("variance_amount", "own", tolerance.share)
     return (
         own.join(other, F.expr(mirrors), "left")
         .where("own != 0 OR other != 0")
@@ -91,7 +97,7 @@ def summary(budgets: DataFrame, pairs: DataFrame) -> DataFrame:
     is_off = "pair_status = 'UNRECONCILED'"
     figures = pairs.groupBy(BUDGET).agg(
         F.expr("count(*) AS total_pairs"),
-        F.expr(f"count_if(NOT {is_off}) AS reconciled_pairs"),
+        F.expr("count_if(pair_status = 'RECONCILED') AS reconciled_pairs"),
         F.expr(f"count_if({is_off}) AS unreconciled_pairs"),
         total("abs(variance_amount)").alias("total_variance"),
         total(f"IF({is_off}, abs(variance_amount), NULL)").alias("unreconciled_variance"),

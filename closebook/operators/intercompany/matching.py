@@ -38,7 +38,7 @@ def closest_matches(
         .agg(F.expr("struct(amount, min(line_id) AS line_id) AS candidate"))
     )
     sources = lookup(lines.withColumnRenamed(ENTITY, "entity1_code"), pairs.select(*PAIR), _OWN_SIDE)
-    wanted = sources.selectExpr(BUDGET, PARTNER, "entity2_code", PERIOD, "-amount AS amount", "line_id AS source_line_id")
+    wanted = sources.selectExpr(*PAIR, PARTNER, PERIOD, "-amount AS amount", "line_id AS source_line_id")
     in_order = cut_into_slices(
         wanted.unionByName(candidates, allowMissingColumns=True), [*pool, "amount", "source_line_id"]
     )
@@ -49,7 +49,7 @@ def closest_matches(
     matched = (
         with_neighbours(in_order, pool, "candidate", before="below", after="above")
         .where("source_line_id IS NOT NULL")
-        .selectExpr("source_line_id", "entity2_code", "-amount AS own", f"least({', '.join(offers)}) AS best")
+        .selectExpr(*PAIR, "source_line_id", "-amount AS own", f"least({', '.join(offers)}) AS best")
         .withColumn("difference_amount", or_zero("own + ifnull(best.amount, 0)"))
     )
     match_type = (
@@ -59,8 +59,8 @@ def closest_matches(
     closeness = F.coalesce(ratio("abs(own) - abs(difference_amount)", "abs(own)"), F.expr("IF(best.gap = 0, 1D, 0D)"))
     amounts = map(format_amount, ("own", "ifnull(best.amount, 0)", "difference_amount"))
     return matched.select(
+        *PAIR,
         "source_line_id",
-        "entity2_code",
         F.expr("best.line_id AS target_line_id"),
         F.expr(f"{match_type} AS match_type"),
         "difference_amount",
@@ -77,7 +77,7 @@ def grade_pairs(lines: DataFrame, pairs: DataFrame, tolerance: Tolerance = Toler
     """
     amounts = lines.groupBy(*BALANCE, PARTNER, PERIOD, "amount").agg(F.expr("count(*) AS lines"))
     periods = amounts.groupBy(*BALANCE, PARTNER, PERIOD).agg(F.expr("sum(lines) AS lines"))
-    sizes = periods.groupBy(BUDGET, F.col(ENTITY).alias("entity1_code"), ACCOUNT).agg(F.expr("sum(lines) AS source_lines"))
+    sizes = periods.groupBy(*BALANCE).agg(F.sum("lines")).toDF(*_OWN_SIDE, "source_lines")
 
     every = _facing(periods, periods, [PERIOD]).agg(
         F.expr("sum(lines * other.lines) AS combinations"), F.expr("sum(lines) AS matched_lines")
@@ -86,13 +86,14 @@ def grade_pairs(lines: DataFrame, pairs: DataFrame, tolerance: Tolerance = Toler
     def band(amount: str, shift: int) -> str:
         return f"floor({amount} / {max(tolerance.amount, _SMALLEST_AMOUNT):f}BD) + {shift}"
 
+    is_close = f"abs(amount + other.amount) <= {tolerance.amount:f}BD"
     close = _facing(
         amounts.selectExpr("*", f"explode(array({', '.join(band('-amount', shift) for shift in (-1, 0, 1))})) AS band"),
         amounts.selectExpr("*", f"{band('amount', 0)} AS band"),
         [PERIOD, "band"],
     ).agg(
         F.expr("sum(IF(amount + other.amount = 0, lines * other.lines, 0)) AS exact_matches"),
-        F.expr(f"sum(IF(abs(amount + other.amount) <= {tolerance.amount:f}BD, lines * other.lines, 0)) AS close_matches"),
+        F.expr(f"sum(IF({is_close}, lines * other.lines, 0)) AS close_matches"),
     )
     whole_amount = "CAST(round(abs(entity1_amount), 0) AS DECIMAL(38, 4))"
     counted = lookup(lookup(lookup(pairs, sizes, _OWN_SIDE), every, PAIR, "left"), close, PAIR, "left")
@@ -122,12 +123,11 @@ def rank_by_urgency(graded: DataFrame, accounts: DataFrame) -> DataFrame:
     return number_within(labelled, "report_rank", [BUDGET], order)
 
 
-def report_documents(ranked: DataFrame, lines: DataFrame, matches: DataFrame) -> DataFrame:
+def report_documents(ranked: DataFrame, matches: DataFrame) -> DataFrame:
     """Pairs with their matches nested, shaped for Spark's XML writer, where ``_`` marks an attribute.
 
     A pair with many lines is dealt out over several documents of about ``MATCHES_PER_DOCUMENT`` each.
     """
-    owners = lines.selectExpr("line_id AS source_line_id", BUDGET, f"{ENTITY} AS entity1_code", ACCOUNT)
     parts = f"ceil(source_lines / {MATCHES_PER_DOCUMENT})"
     texts = {"Entity1": "entity1_code", "Entity2": "entity2_code", "Account": "account_number"}
     heading = [
@@ -146,7 +146,7 @@ def report_documents(ranked: DataFrame, lines: DataFrame, matches: DataFrame) ->
         " match_score AS _Score, match_details AS _VALUE)"
     )
     return (
-        lookup(matches.join(owners, "source_line_id"), ranked, PAIR)
+        lookup(matches, ranked, PAIR)
         .groupBy(*map(F.expr, heading))
         .agg(F.expr(f"sort_array(collect_list({match})) AS Match"))
         .orderBy("_BudgetID", "_Rank", "_Part")
@@ -155,6 +155,8 @@ def report_documents(ranked: DataFrame, lines: DataFrame, matches: DataFrame) ->
 
 def _facing(own: DataFrame, other: DataFrame, shared: list[str]) -> GroupedData:
     """Tallies joined to the other entities' tallies on the partner account, grouped by pair."""
-    mirrored = other.selectExpr(BUDGET, f"{ACCOUNT} AS {PARTNER}", *shared, f"{ENTITY} AS entity2_code", "struct(*) AS other")
+    mirrored = other.selectExpr(
+        BUDGET, f"{ACCOUNT} AS {PARTNER}", *shared, f"{ENTITY} AS entity2_code", "struct(*) AS other"
+    )
     facing = lookup(own.withColumnRenamed(ENTITY, "entity1_code"), mirrored, [BUDGET, PARTNER, *shared])
     return facing.where("entity1_code != entity2_code").groupBy(*PAIR)

@@ -1,13 +1,17 @@
-"""Shaping results as the budget headers and budget lines that store them."""
+"""Shaping results as the budgets, lines and journals that store them."""
+
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook.operators.calendar import with_period_of_date
 from closebook.plans.joins import lookup
 from closebook.run import Run
-from closebook.schemas import BUDGET, BUDGETS, CELL, LINES
+from closebook.schemas import BUDGET, BUDGETS, CELL, JOURNAL_LINES, JOURNALS, LINES
 
 IMPORT_SOURCE = "BULK_IMPORT"
+GROUP_CURRENCY = "USD"
 
 _INHERITED = ["budget_code", "budget_name", "scenario_type", "fiscal_year", "start_period_id", "end_period_id"]
 
@@ -78,7 +82,38 @@ def flag_allocated(lines: DataFrame, line_ids: DataFrame, run: Run) -> DataFrame
     """``lines`` with those marked as allocated whose id is in the single column of ``line_ids``."""
     sources = line_ids.toDF(LINES.id_column).distinct().selectExpr("*", "true AS is_source")
     matched = lines.join(sources, LINES.id_column, "left")
-    return update_where(matched, F.col("is_source"), {"is_allocated": F.lit(True)} | _modified_by(run)).drop("is_source")
+    values = {"is_allocated": F.lit(True)} | _modified_by(run)
+    return update_where(matched, F.col("is_source"), values).drop("is_source")
+
+
+def elimination_journals(totals: DataFrame, periods: DataFrame, posting_date: date, run: Run) -> DataFrame:
+    """DRAFT journal headers from a ``journal_id`` and the two totals per budget.
+
+    A journal's number ends in its id written in base 36, which makes it unique.
+    """
+    stamps = {
+        "posting_date": F.lit(posting_date),
+        "prepared_by_user_id": F.lit(run.user_id),
+        "prepared_date_time": run.timestamp,
+    }
+    journals = with_period_of_date(totals.withColumns(stamps), "posting_date", periods).selectExpr(
+        "*",
+        f"concat('ICR-{posting_date:%Y%m%d}-', right(lpad(conv(journal_id, 10, 36), 13, '0'), 8)) AS journal_number",
+        "'ELIMINATION' AS journal_type",
+        "dated_period_id AS fiscal_period_id",
+        "'Intercompany reconciliation adjustment' AS description",
+        "'DRAFT' AS status_code",
+        "false AS is_auto_reverse",
+        "false AS is_reversed",
+    )
+    return JOURNALS.conform(journals)
+
+
+def lines_of_journals(entries: DataFrame, journals: DataFrame, run: Run) -> DataFrame:
+    """Journal lines from debits and credits, each in the one journal that ``journals`` has for its budget."""
+    placed = lookup(entries, journals.select(BUDGET, JOURNALS.id_column), [BUDGET])
+    stamps = {"local_currency_code": F.lit(GROUP_CURRENCY), "created_date_time": run.timestamp}
+    return JOURNAL_LINES.conform(placed.withColumns(stamps))
 
 
 def update_where(rows: DataFrame, condition: Column, values: dict[str, Column]) -> DataFrame:

@@ -127,7 +127,7 @@ def judge(rows: DataFrame, ledger: Ledger, policy: ImportPolicy) -> DataFrame:
     submitted = (
         screened.dropna(subset=CELL)
         .groupBy(*CELL)
-        .agg(F.expr("min(row_id) AS first_row_id"), F.expr(f"{winner}(IF(is_rejected, NULL, row_id)) AS winning_row_id"))
+        .agg(F.expr("min(row_id) AS first_row_id"), F.expr(f"{winner}(IF(is_rejected, NULL, row_id)) AS winner_id"))
     )
     stored = stored_cells(ledger.lines, submitted).selectExpr("*", "true AS is_stored")
     cells = submitted.join(stored, CELL, "left")
@@ -139,7 +139,7 @@ def judge(rows: DataFrame, ledger: Ledger, policy: ImportPolicy) -> DataFrame:
         *rows.columns,
         f"{_joined(codes)} AS finding_codes",
         "is_stored IS TRUE AS is_stored",
-        f"CASE WHEN {is_rejected} THEN 'REJECTED' WHEN row_id = winning_row_id AND {has_room} THEN 'IMPORTED'"
+        f"CASE WHEN {is_rejected} THEN 'REJECTED' WHEN row_id = winner_id AND {has_room} THEN 'IMPORTED'"
         " ELSE 'SKIPPED' END AS outcome",
     )
 

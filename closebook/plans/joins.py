@@ -12,7 +12,7 @@ from closebook.functions.text import like_pattern, literal_runs
 MAX_LISTED_VALUES = 1000
 
 _MAX_RANGE_BUCKETS = 1024
-_GRID_STRIPES = 64
+_STRIPES = 32
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -120,12 +120,18 @@ def match_patterns(patterns: DataFrame, pattern: str, texts: DataFrame, text: st
     return candidates.where(f"{text} LIKE like_form").select(pattern, *texts.columns)
 
 
-def report_grid(rows: DataFrame, row_id: str, headings: DataFrame) -> DataFrame:
-    """Every row under every heading, for a report that must show its empty cells too.
+def in_stripes(rows: DataFrame, by: str, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Salt a join whose result is much larger than its sides. Add ``stripe`` to the join's keys.
 
-    The rows are dealt into stripes and the headings repeated per stripe, so that neither side has
-    to fit in one task.
+    ``rows`` are dealt into stripes by a column and ``others`` are repeated for every stripe, so that
+    the result for one key is shared among many tasks.
     """
-    striped = rows.selectExpr("*", f"CAST(pmod(xxhash64({row_id}), {_GRID_STRIPES}) AS INT) AS stripe")
-    repeated = headings.selectExpr("*", f"explode(sequence(0, {_GRID_STRIPES - 1})) AS stripe")
-    return lookup(striped, repeated, ["stripe"]).drop("stripe")
+    return (
+        rows.selectExpr("*", f"int(pmod(xxhash64({by}), {_STRIPES})) AS stripe"),
+        others.selectExpr("*", f"explode(sequence(0, {_STRIPES - 1})) AS stripe"),
+    )
+
+
+def report_grid(rows: DataFrame, row_id: str, headings: DataFrame) -> DataFrame:
+    """Every row under every heading, for a report that must show its empty cells too."""
+    return lookup(*in_stripes(rows, row_id, headings), ["stripe"]).drop("stripe")

@@ -6,7 +6,6 @@ slice crosses to the others.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,20 +14,14 @@ from pyspark.sql import functions as F
 from closebook.plans.joins import lookup
 from closebook.plans.staging import stage
 
+SLICE_COLUMNS = ["slice", "place"]
+
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 _PLACE_MASK = (1 << 33) - 1
 
 Order = Sequence[str | Column]
 
 
-@dataclass(frozen=True)
-class Numbered:
-    """Staged rows with their numbers, and how many there are."""
-
-    rows: DataFrame
-    count: int
-
-
 def cut_into_slices(rows: DataFrame, order: Order = ()) -> DataFrame:
     """Stage ``rows`` with a ``slice`` and a ``place`` in it that together follow ``order``.
 
@@ -42,23 +35,23 @@ def cut_into_slices(rows: DataFrame, order: Order = ()) -> DataFrame:
     )
 
 
-def number_slices(sliced: DataFrame, name: str, after: int = 0) -> Numbered:
-    """Number the result of ``cut_into_slices`` without gaps, from ``after + 1``."""
+def number_slices(sliced: DataFrame, name: str, after: int = 0) -> tuple[DataFrame, int]:
+    """Number the result of ``cut_into_slices`` without gaps, from ``after + 1``. Also returns the row count."""
     sizes = dict(sliced.groupBy("slice").count().collect())  # One row per task of the staging write.
     starts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1))
     start = f"array({', '.join(f'{first}L' for first in starts)})[slice]"
-    return Numbered(sliced.withColumn(name, F.expr(f"{start} + place")), sum(sizes.values()))
+    return sliced.withColumn(name, F.expr(f"{start} + place")), sum(sizes.values())
 
 
-def number_rows(rows: DataFrame, name: str, order: Order = (), after: int = 0) -> Numbered:
+def number_rows(rows: DataFrame, name: str, order: Order = (), after: int = 0) -> DataFrame:
     """Number rows without gaps, from ``after + 1``. Without an ``order`` this needs no shuffle."""
-    numbered = number_slices(cut_into_slices(rows, order), name, after)
-    return Numbered(numbered.rows.drop("slice", "place"), numbered.count)
+    numbered, _ = number_slices(cut_into_slices(rows, order), name, after)
+    return numbered.drop(*SLICE_COLUMNS)
 
 
 def number_within(rows: DataFrame, name: str, group: list[str], order: Order) -> DataFrame:
     """Number the rows of each group from 1, like ``row_number`` over a window."""
-    numbered = number_rows(rows, "overall", [*group, *order]).rows
+    numbered = number_rows(rows, "overall", [*group, *order])
     return restart_per_group(numbered, "overall", group, name).drop("overall")
 
 
@@ -73,22 +66,30 @@ def with_neighbours(
 ) -> DataFrame:
     """Add the nearest non-null ``value`` among a group's earlier and among its later rows.
 
-    ``sliced`` comes from ``cut_into_slices``. ``before`` and ``after`` name the columns to add. For
-    a value that is never null they are ``lag`` and ``lead``.
+    ``sliced`` comes from ``cut_into_slices``, ordered by the group first. ``before`` and ``after``
+    name the columns to add. For a value that is never null they are ``lag`` and ``lead``.
     """
-    ways = {name: way for name, way in ((before, (F.asc, "max_by")), (after, (F.desc, "min_by"))) if name}
+    directions = {name: direction for name, direction in ((before, "ASC"), (after, "DESC")) if name}
     piece = [*group, "slice"]
 
-    def nearest(name: str, of: str, partition: list[str], position: str) -> Column:
-        passed = Window.partitionBy(*partition).orderBy(ways[name][0](position))
-        return F.last(F.expr(of), ignorenulls=True).over(passed.rowsBetween(Window.unboundedPreceding, -1))
+    def nearest(of: str, partition: list[str], order: str) -> str:
+        passed = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        return f"last({of}, true) OVER (PARTITION BY {', '.join(partition)} ORDER BY {order} {passed})"
+
+    def edge(direction: str) -> str:
+        return f"{'max_by' if direction == 'ASC' else 'min_by'}({value}, IF(({value}) IS NULL, NULL, place))"
 
-    edges = sliced.groupBy(*piece).agg(
-        *(F.expr(f"{edge}({value}, IF(({value}) IS NULL, NULL, place)) AS {name}") for name, (_, edge) in ways.items())
+    # Only a group that crosses a slice's border inherits anything, so this has at most two rows per slice.
+    inherited = stage(
+        sliced.groupBy(*piece)
+        .agg(*(F.expr(f"{edge(direction)} AS {name}") for name, direction in directions.items()))
+        .selectExpr(*piece, *(f"{nearest(name, group, f'slice {way}')} AS {name}" for name, way in directions.items()))
+        .dropna("all", subset=list(directions))
     )
-    inherited = edges.select(*piece, *(nearest(name, name, group, "slice").alias(name) for name in ways))
-    return sliced.join(inherited.dropna("all", subset=list(ways)), piece, "left").withColumns(
-        {name: F.coalesce(nearest(name, value, piece, "place"), name) for name in ways}
+    one_task_per_slice = lookup(sliced, inherited, piece, "left").repartitionById(len(sliced.inputFiles()), "slice")
+    return one_task_per_slice.selectExpr(
+        *sliced.columns,
+        *(f"coalesce({nearest(value, piece, f'place {way}')}, {name}) AS {name}" for name, way in directions.items()),
     )
 
 

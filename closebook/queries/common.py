@@ -25,5 +25,6 @@ def new_store(spark: SparkSession, data_dir: str, purpose: str) -> LedgerStore:
 
 def under_source_ids(budgets: DataFrame, earlier_budgets: DataFrame) -> DataFrame:
     """Mark the headers that a job added with ``is_new``, and list each under the id of its source."""
-    marked = budgets.join(earlier_budgets.selectExpr(BUDGET, "false AS is_new"), BUDGET, "left").fillna(True, ["is_new"])
+    earlier = earlier_budgets.selectExpr(BUDGET, "false AS is_new")
+    marked = budgets.join(earlier, BUDGET, "left").fillna(True, ["is_new"])
     return marked.withColumn(BUDGET, F.expr(f"IF(is_new, base_budget_header_id, {BUDGET})"))

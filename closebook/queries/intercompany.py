@@ -17,6 +17,16 @@ from closebook.schemas import ACCOUNT, BUDGET, CENTER, PERIOD
 
 SUBGROUP = "ARV, BOK,,CYL ,ARV"
 
+_MATCH = [
+    "source_line_id",
+    "entity2_code",
+    "target_line_id",
+    "match_type",
+    "difference_amount",
+    "match_score",
+    "match_details",
+]
+
 
 def reconcile_intercompany(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft an adjustment journal for each budget that does not reconcile, and show the journals' lines."""
@@ -53,12 +63,12 @@ def intercompany_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intercompany_line_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each intercompany line, the counterparty's line that comes closest to offsetting it."""
-    return matching.closest_matches(*_lines_and_pairs(spark, data_dir))
+    return matching.closest_matches(*_lines_and_pairs(spark, data_dir)).select(*_MATCH)
 
 
 def intercompany_account_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest offsetting line anywhere on the partner account, to find bookings in the wrong period or entity."""
-    return matching.closest_matches(*_lines_and_pairs(spark, data_dir), whole_account=True)
+    return matching.closest_matches(*_lines_and_pairs(spark, data_dir), whole_account=True).select(*_MATCH)
 
 
 def intercompany_pair_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,4 +98,4 @@ def reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _lines_and_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     lines = stage(balances.intercompany_lines(Ledger.from_parquet(spark, data_dir)))
-    return lines, balances.pair_balances(balances.entity_balances(lines))
+    return lines, stage(balances.pair_balances(balances.entity_balances(lines)))

@@ -4,8 +4,9 @@ SELECT allocation_rule_id, coalesce(q.n, 0) AS queued_lines, coalesce(q.amount,
     if(warning_count > 0, 'Rule ' || allocation_rule_id || ': No allocation targets resolved for rule', NULL)
         AS warning_text
 FROM {live_rules}
-LEFT JOIN (SELECT allocation_rule_id, count(*) AS n, sum(source_amount) AS amount FROM {allocation_queue} GROUP BY ALL) q
-    USING (allocation_rule_id)
+LEFT JOIN (
+    SELECT allocation_rule_id, count(*) AS n, sum(source_amount) AS amount FROM {allocation_queue} GROUP BY ALL
+) q USING (allocation_rule_id)
 LEFT JOIN (
     SELECT allocation_rule_id, count(*) AS n, sum(allocated_amount) AS amount FROM {allocate_costs_dry_run} GROUP BY ALL
 ) r USING (allocation_rule_id)

@@ -8,7 +8,8 @@ SELECT budget_header_id,
     if(verdict = 'ELIGIBLE', version_number + 1, NULL) AS new_version_number
 FROM (
     SELECT *,
-        budget_header_id IN (SELECT base_budget_header_id FROM budget_header WHERE budget_type = 'CONSOLIDATED') AS is_base
+        budget_header_id IN (SELECT base_budget_header_id FROM budget_header WHERE budget_type = 'CONSOLIDATED')
+            AS is_base
     FROM budget_header
 )
 FULL JOIN (SELECT budget_header_id, count(*) AS lines FROM budget_line_item GROUP BY ALL) USING (budget_header_id)

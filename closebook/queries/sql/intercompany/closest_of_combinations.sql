@@ -6,8 +6,9 @@ WITH closest AS (
 ),
 spelled AS (
     SELECT *,
-        list_transform(cents, lambda c: if(c < 0, '-', '') || format('{:,}', trunc(abs(c))::BIGINT) || (c::VARCHAR)[-3:])
-            AS texts
+        list_transform(
+            cents, lambda c: if(c < 0, '-', '') || format('{:,}', trunc(abs(c))::BIGINT) || (c::VARCHAR)[-3:]
+        ) AS texts
     FROM closest
 )
 SELECT source_line_id, entity2_code, target_line_id, {match_type} AS match_type,

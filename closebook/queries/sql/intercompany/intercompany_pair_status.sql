@@ -7,4 +7,5 @@ SELECT budget_header_id, entity1_code, entity2_code, gl_account_id,
         WHEN partial_matches > 0 THEN 'PARTIAL_MATCH' ELSE 'UNRECONCILED' END AS detail_status,
     sha256(concat(entity1_code, '|', entity2_code, '|', gl_account_id, '|', round(abs(entity1_amount)), '.0000'))
         AS pair_hash
-FROM {line_combinations} GROUP BY budget_header_id, entity1_code, entity2_code, gl_account_id, entity1_amount, pair_status
+FROM {line_combinations}
+GROUP BY budget_header_id, entity1_code, entity2_code, gl_account_id, entity1_amount, pair_status

@@ -9,10 +9,11 @@ tried AS (
     SELECT fiscal_period_id,
         (SELECT count(*) FROM closed_lines l WHERE l.budget_header_id = c.fiscal_period_id AND NOT is_new)
             AS consolidated_lines,
-        (SELECT count(*) FROM closed_lines l WHERE l.budget_header_id = c.fiscal_period_id AND is_new) AS allocated_lines,
+        (SELECT count(*) FROM closed_lines l WHERE l.budget_header_id = c.fiscal_period_id AND is_new)
+            AS allocated_lines,
         (SELECT count(*) FROM unreconciled u WHERE u.budget_header_id = c.fiscal_period_id) AS unreconciled_pairs,
-        (SELECT coalesce(sum(abs(variance_amount)), 0) FROM unreconciled u WHERE u.budget_header_id = c.fiscal_period_id)
-            AS unreconciled_variance
+        (SELECT coalesce(sum(abs(variance_amount)), 0) FROM unreconciled u
+            WHERE u.budget_header_id = c.fiscal_period_id) AS unreconciled_variance
     FROM closing c
 )
 SELECT fiscal_period_id,

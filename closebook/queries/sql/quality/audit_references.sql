@@ -10,7 +10,9 @@ WITH pointers (table_name, row_id, column_name, referred_table, missing_id) AS (
     FROM budget_header
     UNION ALL
     SELECT 'budget_line_item', budget_line_item_id,
-        unnest(['budget_header_id', 'gl_account_id', 'cost_center_id', 'fiscal_period_id', 'allocation_source_line_id']),
+        unnest([
+            'budget_header_id', 'gl_account_id', 'cost_center_id', 'fiscal_period_id', 'allocation_source_line_id'
+        ]),
         unnest(['budget_header', 'gl_account', 'cost_center', 'fiscal_period', 'budget_line_item']),
         unnest([budget_header_id, gl_account_id, cost_center_id, fiscal_period_id, allocation_source_line_id])
     FROM budget_line_item

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Passes of an iteration and batches of a stream generate the same classes again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # Streaming totals keep one entry per cell or journal, which must not have to fit on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

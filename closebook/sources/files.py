@@ -88,7 +88,9 @@ LAYOUTS: Mapping[str, Layout] = {
 }
 
 
-def read_landing_folder(spark: SparkSession, folder: str, budget_id: int | None = None, layout: str = "CSV") -> DataFrame:
+def read_landing_folder(
+    spark: SparkSession, folder: str, budget_id: int | None = None, layout: str = "CSV"
+) -> DataFrame:
     """The lines of all UTF-8 files below ``folder``, numbered in order of path and of line.
 
     Subfolders named ``budget_header_id=<id>`` and ``file_layout=<name>`` say what their files are
@@ -109,7 +111,7 @@ def read_landing_folder(spark: SparkSession, folder: str, budget_id: int | None
         "monotonically_increasing_id() AS read_order",
         "line_text",
     )
-    lines = number_rows(placed, "line_id", ["path", "block", "read_order"]).rows.select(
+    lines = number_rows(placed, "line_id", ["path", "block", "read_order"]).select(
         "line_id",
         F.expr(f"ifnull({folder_value('file_name')}, substring_index(path, '/', -1)) AS file_name"),
         F.coalesce(F.expr(folder_value("file_layout")), F.lit(layout)).alias("file_layout"),

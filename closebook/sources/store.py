@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from closebook.errors import ConcurrentWrite
 from closebook.ledger import Ledger
 from closebook.plans.joins import few_values, lookup
-from closebook.plans.ordering import Numbered, Order, number_rows
+from closebook.plans.ordering import SLICE_COLUMNS, Order, cut_into_slices, number_slices
 from closebook.plans.staging import WRITE_OPTIONS, concurrently
 from closebook.schemas import BUDGET, LEDGER_TABLES, LINES, Table
 from closebook.sources.folders import Folder
@@ -125,28 +125,12 @@ class LedgerStore:
         """What a job last recorded about itself, or None."""
         return self._progress.get(job)
 
-    def last_id(self, table: Table) -> int:
-        """The greatest id of a table that is stored, handed out or pointed at.
-
-        Dangling references count, so that a new budget or journal never adopts orphaned lines.
-        """
-        if table.name not in self._last_ids:
-            ledger = self.ledger
-            used = [ledger.table(table).select(table.id_column)] + [
-                ledger.table(other).select(column)
-                for other in LEDGER_TABLES.values()
-                for column, referred in other.references.items()
-                if referred == table.name
-            ]
-            greatest = reduce(DataFrame.union, used).selectExpr(f"greatest(max({table.id_column}), 0)")
-            self._last_ids[table.name] = greatest.first()[0]
-        return self._last_ids[table.name]
-
-    def assign_ids(self, table: Table, rows: DataFrame, order: Order = ()) -> Numbered:
-        """Stage ``rows`` with unused ids in the table's id column. All new rows get their ids here."""
-        numbered = number_rows(rows, table.id_column, order, after=self.last_id(table))
-        self._last_ids[table.name] += numbered.count
-        return numbered
+    def assign_ids(self, table: Table, rows: DataFrame, order: Order = ()) -> DataFrame:
+        """Stage ``rows`` with consecutive unused ids in the table's id column. All new rows get their ids here."""
+        sliced, last_id = concurrently(self.spark, lambda: cut_into_slices(rows, order), lambda: self._last_id(table))
+        numbered, count = number_slices(sliced, table.id_column, after=last_id)
+        self._last_ids[table.name] = last_id + count
+        return numbered.drop(*SLICE_COLUMNS)
 
     def commit(
         self,
@@ -182,6 +166,22 @@ class LedgerStore:
         """Rewrite a table that many commits have added to as a single folder, which reads faster."""
         self.commit(Overwrite(name, self.table(name)))
 
+    def _last_id(self, table: Table) -> int:
+        """The greatest id of a table that is stored, handed out or pointed at.
+
+        Dangling references count, so that a new budget or journal never adopts orphaned lines.
+        """
+        if table.name in self._last_ids:
+            return self._last_ids[table.name]
+        ledger = self.ledger
+        used = [ledger.table(table).select(table.id_column)] + [
+            ledger.table(other).select(column)
+            for other in LEDGER_TABLES.values()
+            for column, referred in other.references.items()
+            if referred == table.name
+        ]
+        return reduce(DataFrame.union, used).selectExpr(f"greatest(max({table.id_column}), 0)").first()[0]
+
     def _apply(self, change: Change) -> list[_Part]:
         """Write a change and return the parts that its table then has."""
         name, rows = change.table, change.rows

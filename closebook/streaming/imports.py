@@ -29,7 +29,8 @@ def screen_files(
     trigger: Trigger = None,
 ) -> StreamingQuery:
     """Judge each arriving file line alone. Good lines go to a staging table and the rest to quarantine."""
-    parsed = files.parse_lines(lines, layouts).selectExpr("*", *(f"bigint(NULL) AS {name}" for name in (ACCOUNT, CENTER, PERIOD)))
+    no_ids = [f"bigint(NULL) AS {name}" for name in (ACCOUNT, CENTER, PERIOD)]
+    parsed = files.parse_lines(lines, layouts).selectExpr("*", *no_ids)
     screened = validation.screen(parsed, store.ledger, ImportPolicy(strictness))
 
     def changes_for(batch: DataFrame) -> list[Change]:
@@ -71,8 +72,8 @@ def merge_rows(
 
     def changes_for(batch: DataFrame) -> list[Change]:
         run = Run()
-        lines = store.ledger.lines
-        winners = store.assign_ids(LINES, _new_winners(batch.where("NOT is_rejected"), store)).rows
+        lines = store.ledger.lines_of(batch)
+        winners = store.assign_ids(LINES, _new_winners(batch.where("NOT is_rejected"), lines, store))
         overwritten = posting.overwrite_cells(lines, winners.where("is_stored"), run).where("is_overwritten")
         inserted = posting.imported_lines(winners.where("NOT is_stored"), run)
         return [
@@ -92,14 +93,14 @@ def merged_cells(store: LedgerStore) -> DataFrame:
     return store.table(MERGED_CELLS).join(stored, CELL).select(*CELL, "row_id", *values, "was_stored")
 
 
-def _new_winners(accepted: DataFrame, store: LedgerStore) -> DataFrame:
+def _new_winners(accepted: DataFrame, lines: DataFrame, store: LedgerStore) -> DataFrame:
     """The last accepted row of each cell, unless an earlier batch brought a later one."""
     latest = (
         accepted.groupBy(*CELL)
         .agg(F.expr("max(struct(row_id, original_amount, adjusted_amount, spread_method_code)) AS latest"))
         .select(*CELL, "latest.*")
     )
-    stored = validation.stored_cells(store.ledger.lines, latest).selectExpr("*", "true AS is_stored")
+    stored = validation.stored_cells(lines, latest).selectExpr("*", "true AS is_stored")
     winners = latest.join(stored, CELL, "left").fillna(False, ["is_stored"])
     if not store.has_table(MERGED_CELLS):
         return winners.selectExpr("*", "is_stored AS was_stored")

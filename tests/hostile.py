@@ -10,7 +10,7 @@ from xml.sax.saxutils import quoteattr
 
 from tests import rows
 
-_AMOUNTS = [0, 50, -50, 50, -50, "50.0100", "-49.9900", "0.0049", "-0.005", "100.1250", 1250, "-1249.5", "98765432.1055"]
+_AMOUNTS = [0, 50, -50, 50, -50, "50.01", "-49.99", "0.0049", "-0.005", "100.1250", 1250, "-1249.5", "98765432.1055"]
 _FLAGS = [True, True, True, True, True, False, None]
 _ENTITIES = ["ARV", "BOK", "CYL", "ARV2", "arv", "Ünï", "𝒳", ""]
 _CENTER_PATTERNS = ["ARV-%", "%-1", "%\\_%", "___-_", "%R%", "BOK\\-1", "ARV\\", "%", "", "𝒳-_"]
@@ -39,7 +39,8 @@ class _Source(random.Random):
         return self.sample(items, len(items))
 
     def moment(self) -> datetime:
-        return datetime(2025, 1, 1) + timedelta(days=self.pick(-400, -1, 0, 0, 30, 515, 516), microseconds=self.pick(0, 1))
+        offset = timedelta(days=self.pick(-400, -1, 0, 0, 30, 515, 516), microseconds=self.pick(0, 1))
+        return datetime(2025, 1, 1) + offset
 
     def day(self) -> date:
         return self.pick(date(2020, 1, 1), date(2026, 6, 29), date(2026, 6, 30), date(2026, 7, 1), date(2025, 12, 31))

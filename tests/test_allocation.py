@@ -74,7 +74,8 @@ def test_scope_and_refusals(make_store):
 
 def test_a_share_too_large_for_its_column_is_stored_as_null(make_store):
     lines = [line(1, 5000, 110, 1, 1), line(1, 5000, 120, 1, 500)]
-    store = make_store(**small_company(lines=lines, rules=[rule(1, 110, shares({120: None}), allocation_basis="EXPENSE")]))
+    by_expense = rule(1, 110, shares({120: None}), allocation_basis="EXPENSE")
+    store = make_store(**small_company(lines=lines, rules=[by_expense]))
     allocate_costs(store)
     posted = store.ledger.lines.where("allocation_source_line_id = 1")
     assert values(posted, "final_amount", "allocation_percentage") == [(500, None)]
@@ -114,7 +115,7 @@ def test_only_valid_json_gives_targets(make_ledger):
     # Made-up documents, most of them broken on purpose.
     documents = [
         '[{"CostCenterID": null, "@CostCenterID": "7", "AllocationPercentage": 25e-2, "priority": 1}, 5, null]',
-        '{"AllocationTargets": [{"CostCenterID": "", "@CostCenterID": "7", "CostCenterCode": " A ", "Priority": 1e99}]}',
+        '{"AllocationTargets": [{"CostCenterID": "", "@CostCenterID": 7, "CostCenterCode": " A ", "Priority": 1e99}]}',
         '[{"CostCenterID": 1}] trailing',
         '[{"CostCenterID": 1}]}',
         "[{'CostCenterID': 1}]",
@@ -171,4 +172,5 @@ def test_reciprocal_keeps_every_total_of_the_sample(spark, sample_data):
 def test_rule_report_lists_rules_without_results(make_ledger):
     ledger = make_ledger(**small_company(rules=[SIXTY_FORTY, rule(2, 999, "")]))
     report = amounts.rule_report(amounts.allocate(ledger, ledger.rules))
-    assert values(report, RULE, "queued_amount", "allocated_amount", "warning_text") == [(1, 150, 150, None), (2, 0, 0, None)]
+    shown = values(report, RULE, "queued_amount", "allocated_amount", "warning_text")
+    assert shown == [(1, 150, 150, None), (2, 0, 0, None)]

@@ -57,7 +57,8 @@ def test_the_next_close_continues_in_the_same_consolidation(make_store):
 def test_a_closed_period_is_closed_again_only_by_force(make_store):
     store = make_store(**BOOKS)
     refused = close_period(store, 1, CloseSettings(**ONLY_LOCK))
-    assert (refused.outcome, refused.findings[0]["error_code"], store.version) == ("VALIDATION_FAILED", "ALREADY_CLOSED", 0)
+    assert (refused.outcome, refused.findings[0]["error_code"]) == ("VALIDATION_FAILED", "ALREADY_CLOSED")
+    assert store.version == 0
     forced = close_period(store, 1, CloseSettings(force=True, **ONLY_LOCK))
     assert (forced.outcome, steps_of(forced)[2:5]) == ("COMPLETED", [("SKIPPED", 0)] * 3)
 

@@ -49,7 +49,8 @@ def test_unfit_sources_are_refused(make_store, mode, budget_id, reason):
 
 def test_netting_is_taken_off_the_net_sum(make_store):
     store = make_store(**intercompany({110: 100, 120: -80}))
-    assert values(consolidate(store).cells, CENTER, *AMOUNTS) == [(100, 20, 80, -60), (110, 100, 0, 100), (120, -80, 0, -80)]
+    cells = values(consolidate(store).cells, CENTER, *AMOUNTS)
+    assert cells == [(100, 20, 80, -60), (110, 100, 0, 100), (120, -80, 0, -80)]
     assert values(store.ledger.lines.where(f"{CENTER} = 100"), "original_amount", "final_amount") == [(20, -60)]
 
 

@@ -85,7 +85,8 @@ def test_amounts_too_large_to_store_get_no_line(make_store):
 
 def test_the_wide_forecast_is_headed_by_period_names(make_store):
     names = ["Jan", "Mar", "Feb.", "Mar", "mar"]
-    store = make_store(**planned(10) | {"periods": [period(n, period_name=name) for n, name in enumerate(names, start=1)]})
+    periods = [period(month, period_name=name) for month, name in enumerate(names, start=1)]
+    store = make_store(**planned(10) | {"periods": periods})
     settings = ForecastSettings(Method.LEVEL)
     forecasting.write_wide_forecast(store, forecasting.compute(store.ledger, settings))
     returned = forecasting.rolling_forecast(store, [1], settings, Output.PIVOT)

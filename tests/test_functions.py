@@ -36,7 +36,8 @@ def test_exact_ratio_rounds_once(spark, digits, decimals):
 
 
 def test_exact_ratio_is_null_where_undefined_or_too_large(spark):
-    pairs = [(Decimal(1), Decimal(0)), (Decimal(10**8), Decimal(1)), (None, Decimal(1)), (Decimal(10**8 - 1), Decimal(1))]
+    one = Decimal(1)
+    pairs = [(one, Decimal(0)), (Decimal(10**8), one), (None, one), (Decimal(10**8 - 1), one)]
     assert evaluate(spark, pairs, AMOUNTS, exact_ratio("a", "b", 18, 10)) == [None, None, None, 10**8 - 1]
 
 

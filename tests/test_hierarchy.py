@@ -80,7 +80,8 @@ def test_defects_name_the_place_to_repair(make_ledger):
 
 def test_versions_are_half_open_in_any_session_zone(spark, make_folder, make_ledger, configure):
     configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
-    feed = [change(1, 7, "I", JANUARY), change(2, 7, "U", JANUARY), change(3, 7, "D", FEBRUARY), change(4, 7, "I", MARCH)]
+    events = [("I", JANUARY), ("U", JANUARY), ("D", FEBRUARY), ("I", MARCH)]
+    feed = [change(change_id, 7, *event) for change_id, event in enumerate(events, start=1)]
     changes = read_table(spark, make_folder(changes=feed * 2), CENTER_CHANGES)
     versions = history.versions(history.timeline(changes))
     assert values(versions, "change_id", "valid_from", "valid_to") == [(2, JANUARY, FEBRUARY), (4, MARCH, None)]

@@ -80,8 +80,8 @@ def test_an_import_stores_lines_rejections_and_a_report(make_store, submit):
 
 def test_merging_is_all_or_nothing_and_repeatable(make_store, submit):
     def merge(store):
-        run = new_run()
-        imports.import_rows(store, submit(ONE_ROW_PER_RULE[-2:]), policy=ImportPolicy(duplicates=Duplicates.UPDATE), run=run)
+        run, policy = new_run(), ImportPolicy(duplicates=Duplicates.UPDATE)
+        imports.import_rows(store, submit(ONE_ROW_PER_RULE[-2:]), policy=policy, run=run)
         return run
 
     store = stop_after(0, make_store(**MASTERS), merge)

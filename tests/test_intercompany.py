@@ -59,8 +59,10 @@ def test_arguments_of_a_reconciliation(spark, make_store):
 
     assert pairs(tolerance=Tolerance(amount=Decimal(100))) == [("U&K", "RECONCILED"), ("US", "RECONCILED")]
     assert pairs(tolerance=Tolerance(share=Decimal("0.1"))) == [("U&K", "RECONCILED"), ("US", "UNRECONCILED")]
+    assert pairs(trust_line_matches=True, adjust=True) == [("U&K", "PARTIAL_MATCH"), ("US", "PARTIAL_MATCH")]
     assert pairs(entities=" US,, U") == [(None, "UNRECONCILED")]
-    assert pairs(entities=spark.range(4).selectExpr(f"id AS {CENTER}", "'ALL' AS entity_code")) == [(None, "UNRECONCILED")] * 2
+    one_entity = spark.range(4).selectExpr(f"id AS {CENTER}", "'ALL' AS entity_code")
+    assert pairs(entities=one_entity) == [(None, "UNRECONCILED")] * 2
     assert store.ledger.journals.count() == 1
 
     outside_calendar = reconciliation.reconcile(store, [2], posting_date=date(2030, 1, 1), adjust=True)
@@ -71,14 +73,17 @@ def test_arguments_of_a_reconciliation(spark, make_store):
 
 def test_the_report_is_well_formed_and_splits_long_pairs(make_store, monkeypatch):
     monkeypatch.setattr(matching, "MATCHES_PER_DOCUMENT", 10)
-    store = make_store(**GROUP | {"lines": [line(1, 2, 3, 6, -20), *(line(1, 1, 2, 6, amount) for amount in range(40))]})
+    lines = [line(1, 2, 3, 6, -20), *(line(1, 1, 2, 6, amount) for amount in range(40))]
+    store = make_store(**GROUP | {"lines": lines})
     ranked = reconciliation.write_report(store)
-    assert values(ranked, "entity1_code", "detail_status", "match_count") == [("U&K", "MATCHED", 1), ("US", "MATCHED", 40)]
+    listed = values(ranked, "entity1_code", "detail_status", "match_count")
+    assert listed == [("U&K", "MATCHED", 1), ("US", "MATCHED", 40)]
 
     paths = [path.removeprefix("file:") for path in store.table(reconciliation.DOCUMENTS).inputFiles()]
     documents = [pair for path in paths for pair in ElementTree.parse(path).getroot()]
     assert sorted(pair.get("Entity1") for pair in documents) == ["U&K", "US", "US", "US", "US"]
-    assert "Source: 20.00 | Target: -20.00 | Diff: 0.00" in [match.text for pair in documents for match in pair.iter("Match")]
+    details = [match.text for pair in documents for match in pair.iter("Match")]
+    assert "Source: 20.00 | Target: -20.00 | Diff: 0.00" in details
     assert values(store.table(reconciliation.EXPOSURE), "entity_code", "pair_count") == [("U&K", 2), ("US", 2)]
 
 

@@ -69,11 +69,9 @@ def test_a_large_group_is_cut_into_even_slices(lopsided):
 
 
 def test_number_rows_leaves_no_gaps(lopsided):
-    unordered = number_rows(lopsided, "n", after=10)
-    assert unordered.count == 600
-    assert values(unordered.rows, "n") == list(range(11, 611))
-    assert values(number_rows(lopsided, "n", [F.desc("id")]).rows, "id + n") == [600] * 600
-    assert number_rows(lopsided.where("id < 0"), "n", ["id"]).rows.count() == 0
+    assert values(number_rows(lopsided, "n", after=10), "n") == list(range(11, 611))
+    assert values(number_rows(lopsided, "n", [F.desc("id")]), "id + n") == [600] * 600
+    assert number_rows(lopsided.where("id < 0"), "n", ["id"]).count() == 0
 
 
 def test_number_within_equals_a_window(lopsided):
@@ -133,7 +131,8 @@ def test_match_patterns_equals_trying_every_pair(spark):
     def matches(pattern: str, text: str) -> bool:
         special = {"%": ".*", "_": ".", "\\": "(?!)"}
         tokens = re.findall(r"\\.|.", pattern, re.DOTALL)
-        return bool(re.fullmatch("".join(special.get(token, re.escape(token[-1])) for token in tokens), text, re.DOTALL))
+        expression = "".join(special.get(token, re.escape(token[-1])) for token in tokens)
+        return bool(re.fullmatch(expression, text, re.DOTALL))
 
     def words(letters: str, longest: int) -> list[str]:
         return ["".join(word) for length in range(longest + 1) for word in product(letters, repeat=length)]

@@ -2,6 +2,8 @@ import random
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
+
 from closebook.jobs import upkeep
 from closebook.operators import reporting
 from closebook.schemas import ACCOUNT, BUDGET, BUDGETS, CENTER, PERIOD
@@ -21,7 +23,8 @@ def test_variance_between_two_budgets(make_ledger):
     ledger = make_ledger(**small_company(accounts=accounts, lines=lines))
 
     compared = reporting.variance_between(ledger, 1, 2, threshold_percent=Decimal(60))
-    assert values(compared, ACCOUNT, "variance_amount", "variance_percentage", "variance_status", "exceeds_threshold") == [
+    shown = [ACCOUNT, "variance_amount", "variance_percentage", "variance_status", "exceeds_threshold"]
+    assert values(compared, *shown) == [
         (1, 30, 30, "FAVORABLE", 0),
         (2, -100, -100, "UNFAVORABLE", 1),
         (3, 40, None, "FAVORABLE", 0),
@@ -77,6 +80,6 @@ def test_coverage_is_within_five_percent_and_ignores_repeats(spark):
     estimated = values(reporting.planning_coverage(lines))
     for estimate, truth in zip(estimated, values(exact), strict=True):
         assert estimate[:3] == truth[:3]
-        assert all(abs(guess - count) <= max(2, count / 20) for guess, count in zip(estimate[3:], truth[3:], strict=True))
+        assert estimate[3:] == pytest.approx(truth[3:], rel=0.05, abs=2)
     repeated = values(reporting.planning_coverage(lines.union(lines).orderBy(ACCOUNT).coalesce(1)))
     assert [row[3:] for row in repeated] == [row[3:] for row in estimated]

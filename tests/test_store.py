@@ -61,6 +61,6 @@ def test_upserts_keep_the_latest_row_per_key_through_folding_and_compaction(spar
 
 def test_new_ids_avoid_dangling_references_and_each_other(spark, make_store):
     store = make_store(journals=[journal(1)], journal_lines=[journal_line(70, 1, 0)])
-    assert values(store.assign_ids(JOURNALS, spark.range(2)).rows, "journal_id") == [71, 72]
+    assert values(store.assign_ids(JOURNALS, spark.range(2)), "journal_id") == [71, 72]
     store.commit()
-    assert values(LedgerStore(spark, store.folder).assign_ids(JOURNALS, spark.range(1)).rows, "journal_id") == [73]
+    assert values(LedgerStore(spark, store.folder).assign_ids(JOURNALS, spark.range(1)), "journal_id") == [73]

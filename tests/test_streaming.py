@@ -10,7 +10,18 @@ from closebook import LedgerStore
 from closebook.schemas import CENTER
 from closebook.sources.tables import stream_table, table_path
 from closebook.streaming import history, imports, totals
-from tests.rows import TABLES, account, change, file_line, import_row, journal, journal_line, line, small_company, values
+from tests.rows import (
+    TABLES,
+    account,
+    change,
+    file_line,
+    import_row,
+    journal,
+    journal_line,
+    line,
+    small_company,
+    values,
+)
 
 
 @pytest.fixture

@@ -51,7 +51,8 @@ def test_refreshed_journal_totals_are_stored(make_store):
     lines = [journal_line(1, 5, 0), journal_line(1, 0, 4)]
     store = make_store(journals=[journal(1), journal(2, total_debits=3)], journal_lines=lines)
     assert values(upkeep.refresh_journal_totals(store), "was_stale") == [True, True]
-    assert values(store.table(JOURNALS.name), "total_debits", "total_credits", "is_balanced") == [(0, 0, True), (5, 4, False)]
+    stored = values(store.table(JOURNALS.name), "total_debits", "total_credits", "is_balanced")
+    assert stored == [(0, 0, True), (5, 4, False)]
     assert values(upkeep.refresh_journal_totals(store), "journal_id", "was_stale") == [(1, False)]
 
 

@@ -68,7 +68,7 @@ def overwrite_cells(lines: DataFrame, rows: DataFrame, run: Run) -> DataFrame:
     values = {
         "original_amount": F.expr("incoming.original_amount"),
         "adjusted_amount": F.expr("incoming.adjusted_amount"),
-        "final_amount": F.expr("CAST(incoming.original_amount + incoming.adjusted_amount AS DECIMAL(19, 4))"),
+        "final_amount": F.expr("try_cast(incoming.original_amount + incoming.adjusted_amount AS DECIMAL(19, 4))"),
         "spread_method_code": F.expr("incoming.spread_method_code"),
         "source_reference": F.lit(run.run_id),
     }

@@ -5,7 +5,7 @@ pass, so their reach multiplies and a chain of length n takes O(log n) passes. L
 point at rows that do not exist.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -26,6 +26,7 @@ def trace_chains(nodes: DataFrame, min_reach: int | None = None) -> DataFrame:
     With ``min_reach``, chains longer than that may be left unfinished.
     """
     carried = [name for name in nodes.columns if name not in ("id", "link")]
+    arrays = ["ids", *carried]
     start = nodes.selectExpr(
         "id",
         "link",
@@ -33,13 +34,18 @@ def trace_chains(nodes: DataFrame, min_reach: int | None = None) -> DataFrame:
         "array(id) AS ids",
         *(f"array({name}) AS {name}" for name in carried),
     )
-    joined_ids = "array_union(ids, next.ids)"
-    extension = {
-        "is_open": f"next.is_open AND NOT array_contains({joined_ids}, next.link)",
-        "ids": joined_ids,
-        **{name: f"slice(concat({name}, next.{name}), 1, size({joined_ids}))" for name in carried},
-    }
-    passes = _passes(start, extension)
+
+    def cut_loops(chains: DataFrame) -> DataFrame:
+        """Finish the chains that point back into themselves, and keep only their first lap."""
+        lap = "IF(array_contains(ids, link), size(array_distinct(ids)), NULL)"
+        return chains.selectExpr("*", f"{lap} AS lap").selectExpr(
+            "id",
+            "link",
+            "is_open AND lap IS NULL AS is_open",
+            *(f"IF(lap IS NULL, {name}, slice({name}, 1, lap)) AS {name}" for name in arrays),
+        )
+
+    passes = _passes(start, {name: f"concat({name}, next.{name})" for name in arrays}, cut_loops)
     reach = 1
     while True:
         advanced, everything = next(passes)
@@ -54,8 +60,7 @@ def chain_ends(links: DataFrame) -> DataFrame:
     ``links`` has a unique ``id`` and a non-null ``link``. The result has ``id``, ``end_id`` (the
     first link that is nobody's id) and ``hop_count``. Both are null where the links never end.
     """
-    start = links.selectExpr("id", "link", "true AS is_open", "1L AS hops")
-    passes = _passes(start, {"is_open": "next.is_open", "hops": "hops + next.hops"})
+    passes = _passes(links.selectExpr("id", "link", "true AS is_open", "1L AS hops"), {"hops": "hops + next.hops"})
     while True:
         advanced, everything = next(passes)
         # While any open chain has an end, each pass finishes at least the shortest of them.
@@ -65,10 +70,13 @@ def chain_ends(links: DataFrame) -> DataFrame:
             )
 
 
-def _passes(start: DataFrame, extension: dict[str, str]) -> Iterator[tuple[DataFrame, DataFrame]]:
+def _passes(
+    start: DataFrame, extension: dict[str, str], tidy: Callable[[DataFrame], DataFrame] = lambda chains: chains
+) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Yield, pass after pass, the rows that were advanced and the state of all rows.
 
     ``extension`` says how each column absorbs ``next``, the row that the chain currently points at.
+    ``tidy`` is applied at the end of a pass.
     """
     finished: list[DataFrame] = []
     pending = everything = start
@@ -76,7 +84,7 @@ def _passes(start: DataFrame, extension: dict[str, str]) -> Iterator[tuple[DataF
         ahead = everything.selectExpr("id AS next_id", "struct(*) AS next")
         for _ in range(_JUMPS_PER_PASS):
             pending = _jump(pending, ahead, extension)
-        advanced = stage(pending)
+        advanced = stage(tidy(pending))
         everything = reduce(DataFrame.unionByName, finished, advanced)
         yield advanced, everything
         finished.append(advanced.where("NOT is_open"))
@@ -86,10 +94,10 @@ def _passes(start: DataFrame, extension: dict[str, str]) -> Iterator[tuple[DataF
 def _jump(chains: DataFrame, ahead: DataFrame, extension: dict[str, str]) -> DataFrame:
     # Finished chains join on their own id. Their null links would all meet in one partition.
     joined = chains.join(ahead, F.expr("IF(is_open, link, id) = next_id"), "left")
+    moves = "is_open AND next_id IS NOT NULL"
     return joined.selectExpr(
         "id",
-        *(
-            f"IF(is_open AND next_id IS NOT NULL, {extended}, {'false' if name == 'is_open' else name}) AS {name}"
-            for name, extended in {"link": "next.link", **extension}.items()
-        ),
+        f"IF({moves}, next.link, link) AS link",
+        f"{moves} AND next.is_open AS is_open",
+        *(f"IF({moves}, {extended}, {name}) AS {name}" for name, extended in extension.items()),
     )

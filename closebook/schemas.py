@@ -68,10 +68,10 @@ class Table:
         )
 
     def with_defaults(self, rows: DataFrame) -> DataFrame:
-        """Fill nulls with the declared defaults. Stored values stay."""
+        """Fill nulls with the declared defaults. Stored values stay, and so does a null whose default is too large."""
         return rows.selectExpr(
             *(
-                f"coalesce({name}, CAST({self.defaults[name]} AS {self.schema[name].dataType.simpleString()}))"
+                f"coalesce({name}, try_cast({self.defaults[name]} AS {self.schema[name].dataType.simpleString()}))"
                 f" AS {name}"
                 if name in self.defaults
                 else name

@@ -18,13 +18,15 @@ _STRIPES = 32
 def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may crowd on a few keys, to ``table``.
 
-    The keys must have the same types on both sides, and null keys equal each other.
-
     Adaptive execution splits a hot partition only in a join that has its two shuffles to itself.
     It gives up when a side is aggregated on the join keys, or when the next step reuses the join's
-    partitioning. Packing the keys into one struct rules out both.
+    partitioning. Joining on a function of the keys rules out both.
+
+    A single id is complemented, which keeps Spark's fast hash table for numbers. Other keys are
+    packed into a struct, in which types must agree and nulls equal each other.
     """
-    packed = f"struct({', '.join(keys)})"
+    is_single_id = len(keys) == 1 and keys[0].endswith("_id")
+    packed = f"~{keys[0]}" if is_single_id else f"struct({', '.join(keys)})"
     others = [f"`{name}`" for name in table.columns if name not in keys]
     keyed = table.selectExpr(f"{packed} AS lookup_key", *others)
     return rows.join(keyed, F.expr(f"{packed} = lookup_key"), how).drop("lookup_key")

@@ -91,7 +91,8 @@ def test_neighbours_are_found_across_slices_without_any_value(lopsided):
     assert values(found, "id", "below", "above") == sorted(expected)
 
 
-def test_lookup_lets_spark_split_a_hot_key_next_to_aggregates(spark, configure):
+@pytest.mark.parametrize("key", ["hot_id", "hot_code"])
+def test_lookup_lets_spark_split_a_hot_key_next_to_aggregates(spark, configure, key):
     configure(
         {
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
@@ -99,8 +100,8 @@ def test_lookup_lets_spark_split_a_hot_key_next_to_aggregates(spark, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1kb",
         }
     )
-    rows = spark.range(50_000, numPartitions=8).selectExpr("id", "IF(id % 10 < 8, 0, id) AS key")
-    result = joins.lookup(rows, rows.groupBy("key").count(), ["key"]).groupBy("key", "id").agg(F.max("count"))
+    rows = spark.range(50_000, numPartitions=8).selectExpr("id", f"IF(id % 10 < 8, 0, id) AS {key}")
+    result = joins.lookup(rows, rows.groupBy(key).count(), [key]).groupBy(key, "id").agg(F.max("count"))
     assert len(result.collect()) == 50_000
     assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
 

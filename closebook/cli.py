@@ -20,22 +20,37 @@ from closebook.operators.forecast.methods import ForecastSettings, Method
 from closebook.operators.intercompany.balances import Tolerance
 from closebook.operators.validation import Duplicates, ImportPolicy, Validation
 from closebook.run import Run
-from closebook.schemas import BUDGET, CENTER_CHANGES
+from closebook.schemas import BUDGET, CENTER_CHANGES, FILE_LINES, IMPORT_ROWS, JOURNAL_LINES, JOURNALS, LINES
 from closebook.session import build_session
 from closebook.sources import files, submissions
 from closebook.sources.store import LedgerStore
+from closebook.sources.tables import stream_table
+from closebook.streaming.history import maintain_center_history
+from closebook.streaming.imports import merge_rows, screen_files
+from closebook.streaming.totals import maintain_intercompany_balances, maintain_summary, watch_pending_journals
 from closebook.views import register_views
 
 _Settings = TypeVar("_Settings")
 _Job = Callable[[LedgerStore, Namespace, Run], DataFrame | None]
 
+_STREAMS = {
+    "screen-files": (screen_files, [FILE_LINES]),
+    "merge-rows": (merge_rows, [IMPORT_ROWS]),
+    "summary": (maintain_summary, [LINES]),
+    "intercompany-balances": (maintain_intercompany_balances, [LINES]),
+    "center-history": (maintain_center_history, [CENTER_CHANGES]),
+    "pending-journals": (watch_pending_journals, [JOURNALS, JOURNAL_LINES]),
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one job and print the start of its result. The exit code is 1 if the job was refused or failed."""
     args = _parser().parse_args(argv)
     store = LedgerStore(spark or build_session(), args.store, args.seed)
+    run = _settings(Run, args)
+    print(f"Run {run.run_id}", file=sys.stderr)
     try:
-        result = args.job(store, args, _settings(Run, args))
+        result = args.job(store, args, run)
     except Refused as refusal:
         print(refusal, file=sys.stderr)
         return 1
@@ -76,6 +91,7 @@ def _parser() -> ArgumentParser:
     command("tidy-journals", _tidy_journals)
     command("audit", _audit)
     command("sql", _sql).add_argument("statement")
+    _add_stream_options(command("stream", _stream))
     return parser
 
 
@@ -102,17 +118,18 @@ def _add_import_options(options: ArgumentParser) -> None:
     source.add_argument("--jdbc", nargs=2, metavar=("URL", "QUERY"), help="a query on another database")
     options.add_argument("--budget", type=int, help="target budget (default: the one each row names)")
     options.add_argument("--layout", choices=list(files.LAYOUTS), default="CSV")
-    options.add_argument("--installments", type=int, default=1, help="publish in this many resumable steps")
+    options.add_argument("--installments", dest="count", type=int, help="publish in this many resumable steps")
+    options.add_argument("--pause-after", type=int, help="stop after this many installments")
     _add_choice(options, "--validation", Validation)
     _add_choice(options, "--duplicates", Duplicates)
 
 
 def _import(store: LedgerStore, args: Namespace, run: Run) -> DataFrame:
     """Validate submitted rows and store them as budget lines."""
-    spark, policy = store.spark, _settings(ImportPolicy, args)
+    spark, policy, installments = store.spark, _settings(ImportPolicy, args), _settings(imports.Installments, args)
     if args.landing:
         lines = files.read_landing_folder(spark, args.landing, args.budget, args.layout)
-        outcomes = imports.import_files(store, lines, policy=policy, installments=args.installments, run=run)
+        outcomes = imports.import_files(store, lines, policy=policy, installments=installments, run=run)
     else:
         if args.jdbc:
             rows = submissions.from_database(spark, *args.jdbc)
@@ -120,7 +137,7 @@ def _import(store: LedgerStore, args: Namespace, run: Run) -> DataFrame:
             rows = submissions.from_table(spark, args.table)
         else:
             rows = submissions.from_frame(spark.read.parquet(args.parquet))
-        outcomes = imports.import_rows(store, rows, args.budget, policy, installments=args.installments, run=run)
+        outcomes = imports.import_rows(store, rows, args.budget, policy, installments=installments, run=run)
     return outcomes.groupBy(BUDGET, "outcome").count().orderBy(BUDGET, "outcome")
 
 
@@ -193,6 +210,7 @@ def _reconcile(store: LedgerStore, args: Namespace, run: Run) -> DataFrame:
 def _add_close_options(options: ArgumentParser) -> None:
     options.add_argument("period", type=int, help="id of the period to close")
     _add_choice(options, "--close-type", CloseType)
+    _add_choice(options, "--pause-after", close.Step)
     options.add_argument("--force", action="store_true", help="close a closed period again")
     for step in ("consolidate", "allocate", "reconcile"):
         options.add_argument(f"--{step}", action=BooleanOptionalAction)
@@ -200,9 +218,9 @@ def _add_close_options(options: ArgumentParser) -> None:
 
 def _close(store: LedgerStore, args: Namespace, run: Run) -> None:
     """Close a period."""
-    report = close.close_period(store, args.period, _settings(close.CloseSettings, args), run)
+    report = close.close_period(store, args.period, _settings(close.CloseSettings, args), run, args.pause_after)
     print(json.dumps(asdict(report), indent=2))
-    if report.outcome != "COMPLETED":
+    if report.outcome not in ("COMPLETED", "PAUSED"):
         raise Refused(f"Period {args.period} was not closed: {report.outcome}")
 
 
@@ -238,3 +256,19 @@ def _sql(store: LedgerStore, args: Namespace, run: Run) -> DataFrame:
     """Query the ledger's tables and report views."""
     register_views(store.ledger, run.day)
     return store.spark.sql(args.statement)
+
+
+def _add_stream_options(options: ArgumentParser) -> None:
+    options.add_argument("stream", choices=list(_STREAMS))
+    options.add_argument("inbox", help="folder in which Parquet files arrive, in one subfolder per table")
+    options.add_argument("--once", action="store_true", help="process what has arrived and stop")
+    options.add_argument("--max-files-per-batch", type=int)
+
+
+def _stream(store: LedgerStore, args: Namespace, _run: Run) -> None:
+    """Keep tables of the store current from arriving files."""
+    start, tables = _STREAMS[args.stream]
+    inputs = [
+        stream_table(store.spark, f"{args.inbox}/{table.name}", table, args.max_files_per_batch) for table in tables
+    ]
+    start(*inputs, store, trigger={"availableNow": True} if args.once else None).awaitTermination()

@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from decimal import Decimal
+from enum import StrEnum
 from functools import partial
 
 from pyspark.errors import PySparkException
@@ -45,6 +46,17 @@ _REPORT_SCHEMA = (
 _log = logging.getLogger(__name__)
 
 
+class Step(StrEnum):
+    """The steps of a close, in order."""
+
+    VALIDATE = "VALIDATE"
+    SNAPSHOT = "SNAPSHOT"
+    CONSOLIDATE = "CONSOLIDATE"
+    ALLOCATE = "ALLOCATE"
+    RECONCILE = "RECONCILE"
+    LOCK = "LOCK"
+
+
 @dataclass(frozen=True)
 class CloseSettings:
     """The kind of close, whether a closed period may be closed again, and which steps to run."""
@@ -58,7 +70,7 @@ class CloseSettings:
 
 @dataclass(frozen=True)
 class CloseReport:
-    """How a close went. ``outcome`` is COMPLETED, VALIDATION_FAILED or FAILED."""
+    """How a close went. ``outcome`` is COMPLETED, VALIDATION_FAILED, FAILED or PAUSED."""
 
     run_id: str
     fiscal_period_id: int
@@ -70,7 +82,7 @@ class CloseReport:
 
 
 @dataclass(frozen=True)
-class _Step:
+class _Result:
     """What a step did, and what it wants published."""
 
     status: str = "COMPLETED"
@@ -82,15 +94,20 @@ class _Step:
 
 
 def close_period(
-    store: LedgerStore, period_id: int, settings: CloseSettings = CloseSettings(), run: Run | None = None
+    store: LedgerStore,
+    period_id: int,
+    settings: CloseSettings = CloseSettings(),
+    run: Run | None = None,
+    pause_after: Step | None = None,
 ) -> CloseReport:
     """Close a period on behalf of the run's user, or resume the close that has the run's id.
 
     A blocking finding ends the close before anything is written. SOFT and HARD closes draft
     adjustments and carry on past a failed step. A FINAL close drafts none, and leaves the period
-    open if a step fails or a pair is unreconciled.
+    open if a step fails or a pair is unreconciled. ``pause_after`` stops at a step, so that a
+    controller can look at what it posted before the period is locked.
     """
-    return _Close(store, period_id, settings, run or Run()).perform()
+    return _Close(store, period_id, settings, run or Run()).perform(pause_after)
 
 
 def try_final_closes(store: LedgerStore, run: Run | None = None) -> DataFrame:
@@ -116,27 +133,27 @@ class _Close:
         self.findings: list[dict] = earlier["findings"]
         self.steps: list[dict] = earlier["steps"]
 
-    def perform(self) -> CloseReport:
+    def perform(self, pause_after: Step | None) -> CloseReport:
         if not self.steps:
-            is_blocked = any(finding["blocks_close"] for finding in self.findings)
-            self.steps = self._with_step("VALIDATE", _Step("FAILED" if is_blocked else "COMPLETED", len(self.findings)))
+            status = "FAILED" if any(finding["blocks_close"] for finding in self.findings) else "COMPLETED"
+            self.steps = self._with_step(Step.VALIDATE, _Result(status, len(self.findings)))
         sequence = [
-            partial(self._require, "SNAPSHOT", self._snapshot),
-            partial(self._attempt, "CONSOLIDATE", self._consolidate, self.settings.consolidate),
-            partial(self._attempt, "ALLOCATE", self._allocate, self.settings.allocate),
-            partial(self._attempt, "RECONCILE", self._reconcile, self.settings.reconcile),
-            partial(self._require, "LOCK", self._lock),
+            partial(self._require, Step.SNAPSHOT, self._snapshot),
+            partial(self._attempt, Step.CONSOLIDATE, self._consolidate, self.settings.consolidate),
+            partial(self._attempt, Step.ALLOCATE, self._allocate, self.settings.allocate),
+            partial(self._attempt, Step.RECONCILE, self._reconcile, self.settings.reconcile),
+            partial(self._require, Step.LOCK, self._lock),
         ]
-        while (report := self._report(self.steps)) is None:
+        while self._report(self.steps).outcome == "PAUSED" and self.steps[-1]["step_name"] != pause_after:
             sequence[len(self.steps) - 1]()
-        return report
+        return self._report(self.steps)
 
     def _findings(self) -> list[dict]:
         wanted = self.store.spark.range(1).selectExpr(f"{self.period_id:d}L AS {PERIOD}")
         found = closing.findings(self.store.ledger, wanted, [self.settings.close_type], self.settings.force)
         return [row.asDict() for row in found.drop(PERIOD, "close_type").collect()]  # One row per check at most.
 
-    def _snapshot(self) -> _Step:
+    def _snapshot(self) -> _Result:
         active = self.store.ledger.centers.where("is_active").selectExpr(
             f"{self.period_id:d}L AS {PERIOD}",
             CENTER,
@@ -145,14 +162,14 @@ class _Close:
             "parent_cost_center_id",
             "allocation_weight",
         )
-        return _Step(row_count=active.count(), changes=[Append(SNAPSHOT, self.run.tag(active))])
+        return _Result(row_count=active.count(), changes=[Append(SNAPSHOT, self.run.tag(active))])
 
-    def _consolidate(self) -> _Step:
+    def _consolidate(self) -> _Result:
         """Consolidate directly, since the parent rows of a rollup would be allocated a second time."""
         ledger = self.store.ledger
         source_id = self._active_budget_id()
         if source_id is None:
-            return _Step("SKIPPED", amount=Decimal(0), message="No approved budget spans the period")
+            return _Result("SKIPPED", amount=Decimal(0), message="No approved budget spans the period")
         is_reusable = (
             f"{IS_CONSOLIDATION} AND base_budget_header_id = {source_id:d}"
             f" AND get_json_object(extended_properties, '$.mode') = '{Mode.DIRECT}'"
@@ -160,24 +177,24 @@ class _Close:
         earlier_id = ledger.budgets.where(is_reusable).selectExpr(f"max({BUDGET})").first()[0]
         if earlier_id is not None:
             figures = _count_and_sum(ledger.lines.where(F.col(BUDGET) == earlier_id), "final_amount")
-            return _Step("COMPLETED", *figures, earlier_id, "Continued in the consolidation of an earlier close")
+            return _Result("COMPLETED", *figures, earlier_id, "Continued in the consolidation of an earlier close")
         source = ledger.budgets.where(F.col(BUDGET) == source_id)
         made = consolidation.prepare(self.store, source, ConsolidationSettings(Mode.DIRECT), self.run)
         figures = _count_and_sum(made.cells, "final_amount")
-        return _Step("COMPLETED", *figures, made.headers.first()[BUDGET], changes=made.changes)
+        return _Result("COMPLETED", *figures, made.headers.first()[BUDGET], changes=made.changes)
 
-    def _allocate(self) -> _Step:
+    def _allocate(self) -> _Result:
         budget_id = self._working_budget_id()
         if budget_id is None:
-            return _Step(amount=Decimal(0))
+            return _Result(amount=Decimal(0))
         allocated = allocation.prepare(self.store, [budget_id], None, self.period_id, self.run)
         changes = allocation.changes(self.store.ledger, allocated, self.run)
-        return _Step("COMPLETED", *_count_and_sum(allocated.results, "allocated_amount"), budget_id, changes=changes)
+        return _Result("COMPLETED", *_count_and_sum(allocated.results, "allocated_amount"), budget_id, changes=changes)
 
-    def _reconcile(self) -> _Step:
+    def _reconcile(self) -> _Result:
         budget_id = self._working_budget_id()
         if budget_id is None:
-            return _Step(amount=Decimal(0))
+            return _Result(amount=Decimal(0))
         ledger = self.store.ledger.for_budgets([budget_id])
         entities = balances.entity_centers(ledger.centers)
         reconciled = reconciliation.summarize(ledger, balances.ledger_pairs(ledger, entities))
@@ -185,11 +202,11 @@ class _Close:
             reconciled = reconciliation.with_adjustments(self.store, reconciled, entities, self.run.day, self.run)
         count, variance = _count_and_sum(reconciled.pairs.where("pair_status = 'UNRECONCILED'"), "abs(variance_amount)")
         status = "COMPLETED" if count == 0 else "FAILED" if self.is_final else "WARNING"
-        return _Step(status, count, variance, budget_id, changes=reconciled.changes(self.run))
+        return _Result(status, count, variance, budget_id, changes=reconciled.changes(self.run))
 
-    def _lock(self) -> _Step:
+    def _lock(self) -> _Result:
         ledger = self.store.ledger
-        return _Step(
+        return _Result(
             row_count=ledger.budgets.where(closing.is_locked_by_close(self.period_id)).count(),
             changes=[
                 Overwrite(PERIODS.name, closing.mark_closed(ledger.periods, self.period_id, self.run)),
@@ -207,48 +224,45 @@ class _Close:
         worked_on = [step[BUDGET] for step in self.steps if step[BUDGET] is not None]
         return worked_on[0] if worked_on else self._active_budget_id()
 
-    def _attempt(self, name: str, perform_step: Callable[[], _Step], is_wanted: bool) -> None:
+    def _attempt(self, step: Step, perform: Callable[[], _Result], is_wanted: bool) -> None:
         """Run an optional step. An error in the data fails the step, while a lost cluster stops the close."""
         try:
-            self._publish(name, perform_step() if is_wanted else _Step("SKIPPED", message="Switched off"))
+            self._publish(step, perform() if is_wanted else _Result("SKIPPED", message="Switched off"))
         except (Refused, PySparkException) as error:
-            _log.exception("Step %s of the close of period %d failed", name, self.period_id)
-            self._publish(name, _Step("FAILED", message=str(error)))
+            _log.exception("Step %s of the close of period %d failed", step, self.period_id)
+            self._publish(step, _Result("FAILED", message=str(error)))
 
-    def _require(self, name: str, perform_step: Callable[[], _Step]) -> None:
-        self._publish(name, perform_step())
+    def _require(self, step: Step, perform: Callable[[], _Result]) -> None:
+        self._publish(step, perform())
 
-    def _publish(self, name: str, step: _Step) -> None:
-        steps, changes = self._with_step(name, step), list(step.changes)
-        if (report := self._report(steps)) is not None:
+    def _publish(self, step: Step, result: _Result) -> None:
+        steps, changes = self._with_step(step, result), list(result.changes)
+        if (report := self._report(steps)).outcome != "PAUSED":
             document = asdict(report) | {"steps_by_status": Counter(entry["step_status"] for entry in steps)}
             changes.append(Append(REPORT, single_row(self.store.spark, document, _REPORT_SCHEMA), "json"))
         self.store.commit(*changes, progress={self.job: {"findings": self.findings, "steps": steps}})
         self.steps = steps
 
-    def _with_step(self, name: str, step: _Step) -> list[dict]:
+    def _with_step(self, step: Step, result: _Result) -> list[dict]:
         entry = {
             "step_number": len(self.steps) + 1,
-            "step_name": name,
-            "step_status": step.status,
-            "row_count": step.row_count,
-            "amount": None if step.amount is None else f"{step.amount:.4f}",
-            BUDGET: step.budget_id,
-            "message": step.message,
+            "step_name": str(step),
+            "step_status": result.status,
+            "row_count": result.row_count,
+            "amount": None if result.amount is None else f"{result.amount:.4f}",
+            BUDGET: result.budget_id,
+            "message": result.message,
         }
         return [*self.steps, entry]
 
-    def _report(self, steps: list[dict]) -> CloseReport | None:
-        """The report of a close that ends with these steps, or None while there are steps to go."""
-        last = steps[-1]
+    def _report(self, steps: list[dict]) -> CloseReport:
+        """The report of a close that has got as far as these steps."""
         if steps[0]["step_status"] == "FAILED":
             outcome = "VALIDATION_FAILED"
-        elif self.is_final and last["step_status"] == "FAILED":
+        elif self.is_final and steps[-1]["step_status"] == "FAILED":
             outcome = "FAILED"
-        elif last["step_name"] == "LOCK":
-            outcome = "COMPLETED"
         else:
-            return None
+            outcome = "COMPLETED" if len(steps) == len(Step) else "PAUSED"
         run, close_type = self.run, str(self.settings.close_type)
         return CloseReport(run.run_id, self.period_id, close_type, run.user_id, outcome, self.findings, steps)
 

@@ -10,6 +10,9 @@ from closebook.schemas import CENTER
 
 RULE = "allocation_rule_id"
 
+# What a document may say about a target without any effect on the allocation.
+DESCRIPTIVE_COLUMNS = ["target_priority", "account_filter", "has_conditions", "conditions_xml"]
+
 _WHOLE_NUMBER = "[+-]?[0-9]+"
 _FRACTION = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
@@ -59,6 +62,7 @@ def resolved_targets(rules: DataFrame, centers: DataFrame) -> DataFrame:
         "exclude_pattern",
         "center IS NOT NULL AS is_resolved",
         "center.is_active AS target_is_active",
+        *DESCRIPTIVE_COLUMNS,
     )
 
 

@@ -18,6 +18,7 @@ from closebook.schemas import BUDGET, CENTER
 PATH_DELIMITER = " > "
 DEFAULT_MAX_DEPTH = 10
 DEFAULT_MAX_NAMES = 20
+OWN_COLUMNS = ["cost_center_code", "cost_center_name", "parent_cost_center_id"]
 
 _NODE = ("cost_center_id AS id", "parent_cost_center_id AS link")
 
@@ -95,10 +96,12 @@ def live_tree(
     children = centers if include_inactive else centers.where("is_active")
     parents = children.selectExpr("parent_cost_center_id AS id", "true AS has_children").distinct()
     return (
-        chains.join(live_children, "id", "left")
+        chains.join(centers.selectExpr("cost_center_id AS id", *OWN_COLUMNS), "id")
+        .join(live_children, "id", "left")
         .join(parents, "id", "left")
         .selectExpr(
             "id AS cost_center_id",
+            *OWN_COLUMNS,
             "size(ids) - 1 AS hierarchy_level",
             f"array_join(reverse(names), '{PATH_DELIMITER}') AS hierarchy_path",
             "array_join(transform(reverse(ids), node -> format_string('%010d', node)), '/') AS sort_path",

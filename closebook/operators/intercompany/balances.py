@@ -12,6 +12,7 @@ from closebook.functions.text import entity_of
 from closebook.ledger import Ledger
 from closebook.plans.joins import in_stripes, lookup
 from closebook.plans.ordering import number_within
+from closebook.plans.staging import stage
 from closebook.schemas import ACCOUNT, BUDGET, CENTER, PERIOD
 
 ENTITY = "entity_code"
@@ -88,8 +89,8 @@ def pair_balances(balances: DataFrame, tolerance: Tolerance = Tolerance()) -> Da
 
 
 def ledger_pairs(ledger: Ledger, entities: DataFrame | None = None, tolerance: Tolerance = Tolerance()) -> DataFrame:
-    """``pair_balances`` for all budgets of a ledger."""
-    return pair_balances(entity_balances(intercompany_lines(ledger, entities)), tolerance)
+    """``pair_balances`` for all budgets of a ledger. The lines are read once."""
+    return pair_balances(stage(entity_balances(intercompany_lines(ledger, entities))), tolerance)
 
 
 def summary(budgets: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -79,7 +79,8 @@ def rule_targets_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_targets_resolved(spark: SparkSession, data_dir: str) -> DataFrame:
     """All targets with the center behind each, if there is one."""
-    return targets.resolved_targets(read_table(spark, data_dir, RULES), read_table(spark, data_dir, CENTERS))
+    ledger = Ledger.from_parquet(spark, data_dir)
+    return targets.resolved_targets(ledger.rules, ledger.centers).drop(*targets.DESCRIPTIVE_COLUMNS)
 
 
 def rule_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:

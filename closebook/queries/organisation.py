@@ -22,7 +22,7 @@ def hierarchy_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hierarchy_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live tree on the reporting date, ten levels deep, with paths, child counts and weights."""
-    return hierarchy.live_tree(read_table(spark, data_dir, CENTERS), REPORTING_DATE)
+    return hierarchy.live_tree(read_table(spark, data_dir, CENTERS), REPORTING_DATE).drop(*hierarchy.OWN_COLUMNS)
 
 
 def hierarchy_upward_paths(spark: SparkSession, data_dir: str) -> DataFrame:

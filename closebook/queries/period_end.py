@@ -1,12 +1,14 @@
 """Journals and the period close."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closebook.jobs import close, upkeep
 from closebook.ledger import Ledger
-from closebook.operators import calendar, closing, journals
-from closebook.queries.common import new_store, reporting_run
-from closebook.schemas import PERIOD
+from closebook.operators import calendar, closing, journals, reporting
+from closebook.queries.common import new_store, reporting_run, under_source_ids
+from closebook.schemas import BUDGET, PERIOD
+from closebook.sources.store import LedgerStore
 
 
 def journal_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +58,25 @@ def close_period_soft(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.select("step_number", "step_status", "row_count", "amount")
 
 
+def close_period_hard_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop a hard close after its allocations, resume it from the store's folder alone, and total the ledger."""
+    store, run = new_store(spark, data_dir, "close"), reporting_run()
+    before = store.ledger
+    period_id = calendar.earliest_open_period(before.periods)
+    if period_id is not None:
+        settings = close.CloseSettings(closing.CloseType.HARD)
+        close.close_period(store, period_id, settings, run, pause_after=close.Step.ALLOCATE)
+        store = LedgerStore(spark, store.folder)
+        close.close_period(store, period_id, settings, run)
+
+    after = store.ledger
+    journal_counts = after.journals.groupBy(BUDGET).agg(F.expr("count(*) AS journal_count"))
+    totals = reporting.with_budget_totals(after.budgets, after.lines).join(journal_counts, BUDGET, "left")
+    return under_source_ids(totals.fillna(0, ["journal_count"]), before.budgets).select(
+        BUDGET, "is_new", "status_code", "line_count", "allocated_lines", "journal_count", "total_amount"
+    )
+
+
 def close_periods_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which periods a final close could sign off, and what blocks the others."""
     return close.try_final_closes(new_store(spark, data_dir, "close"), reporting_run())

@@ -24,7 +24,7 @@ def register_views(ledger: Ledger, as_of: date) -> list[str]:
         "budget_variance": reporting.variance(ledger),
         "allocation_target": rule_settings.join(targets.resolved_targets(ledger.rules, ledger.centers), targets.RULE),
         "structural_factor": factors.structural_factors(ledger.centers),
-        "intercompany_pair": balances.ledger_pairs(ledger),
+        "intercompany_pair": balances.pair_balances(balances.entity_balances(balances.intercompany_lines(ledger))),
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

@@ -2,6 +2,7 @@ from closebook import LedgerStore
 from closebook.cli import main
 from closebook.schemas import CENTER_CHANGES
 from closebook.sources.tables import table_path
+from closebook.streaming.history import center_versions
 from tests.rows import NOW, change, period, small_company, values
 
 
@@ -10,6 +11,7 @@ def test_a_month_end_from_the_command_line(spark, make_folder, tmp_path, capsys)
     landing = tmp_path / "landing"
     landing.mkdir()
     (landing / "february.csv").write_text("heading\n4000,CC110,2026,2,210,,,\n")
+    spark.read.parquet(table_path(source, CENTER_CHANGES)).write.parquet(str(tmp_path / "inbox" / CENTER_CHANGES.name))
 
     def run(command: str, *more: str) -> int:
         return main(["--store", str(tmp_path / "store"), "--at", NOW.isoformat(), *command.split(), *more], spark)
@@ -25,10 +27,13 @@ def test_a_month_end_from_the_command_line(spark, make_folder, tmp_path, capsys)
         "tidy-journals",
         "refresh-summary",
         "audit",
+        f"stream center-history {tmp_path / 'inbox'} --once",
         "close 1 --close-type HARD --no-consolidate --no-allocate --no-reconcile",
     ]:
         assert run(command) == 0, command
-    codes = values(LedgerStore(spark, tmp_path / "store").ledger.budgets, "budget_code", "status_code")
+    store = LedgerStore(spark, tmp_path / "store")
+    assert values(center_versions(store), "cost_center_id") == [140]
+    codes = values(store.ledger.budgets, "budget_code", "status_code")
     assert codes == [("B1", "LOCKED"), ("B1_CONSOL", "DRAFT"), ("B1_FORECAST_20260630", "DRAFT")]
 
     assert run("close 1") == 1

@@ -47,6 +47,13 @@ def test_a_close_that_stops_after_every_step_does_each_once(make_store):
     assert values(store.table(close.REPORT), "outcome", "steps_by_status['WARNING']") == [("COMPLETED", 1)]
 
 
+def test_a_paused_close_leaves_the_period_open(make_store):
+    store = make_store(**BOOKS)
+    report = close_period(store, 2, pause_after=close.Step.SNAPSHOT)
+    assert (report.outcome, len(report.steps), closed_periods(store)) == ("PAUSED", 2, [1])
+    assert not store.has_table(close.REPORT)
+
+
 def test_the_next_close_continues_in_the_same_consolidation(make_store):
     store = make_store(**BOOKS)
     for period_id in (2, 3):

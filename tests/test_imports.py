@@ -101,7 +101,8 @@ def test_a_stopped_import_resumes_without_loss_or_repeats(make_store, submit, co
     rows, run = submit([import_row(1, 1, month, month) for month in range(1, 10)]), new_run()
 
     def job(store):
-        return imports.import_rows(store, rows, 5, ImportPolicy(duplicates=duplicates), installments=3, run=run)
+        policy = ImportPolicy(duplicates=duplicates)
+        return imports.import_rows(store, rows, 5, policy, installments=imports.Installments(3), run=run)
 
     store = stop_after(commits, make_store(**MASTERS), job)
     assert 0 < store.ledger.lines.where(f"{BUDGET} = 5").count() < 9
@@ -112,6 +113,21 @@ def test_a_stopped_import_resumes_without_loss_or_repeats(make_store, submit, co
     assert values(store.table(imports.REPORT), "imported_rows") == [9]
 
 
+def test_a_paused_import_has_stored_some_lines_and_no_report(make_store, submit):
+    store = make_store(**MASTERS)
+    rows = submit([import_row(1, 1, month, month) for month in range(1, 5)])
+    verdicts = imports.import_rows(store, rows, 5, installments=imports.Installments(2, pause_after=1))
+    assert values(store.ledger.lines.where(f"{BUDGET} = 5"), PERIOD) == [1, 2]
+    assert values(verdicts.where("budget_line_item_id IS NOT NULL"), PERIOD) == [1, 2]
+    assert not store.has_table(imports.REPORT)
+
+
+def test_a_sum_too_large_to_store_leaves_only_the_final_amount_empty(make_store, submit):
+    store = make_store(**MASTERS)
+    imports.import_rows(store, submit([import_row(1, 1, 1, 9 * 10**14, adjusted_amount=10**14)]), 5)
+    assert values(store.ledger.lines.where(f"{BUDGET} = 5"), "original_amount", "final_amount") == [(9 * 10**14, None)]
+
+
 def test_files_are_imported_from_a_landing_folder(spark, make_store, tmp_path):
     # Made-up files, with lines that are broken on purpose.
     landing = tmp_path / "landing"

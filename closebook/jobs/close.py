@@ -149,7 +149,7 @@ class _Close:
         return self._report(self.steps)
 
     def _findings(self) -> list[dict]:
-        wanted = self.store.spark.range(1).selectExpr(f"{self.period_id:d}L AS {PERIOD}")
+        wanted = self.store.spark.range(self.period_id, self.period_id + 1, numPartitions=1).toDF(PERIOD)
         found = closing.findings(self.store.ledger, wanted, [self.settings.close_type], self.settings.force)
         return [row.asDict() for row in found.drop(PERIOD, "close_type").collect()]  # One row per check at most.
 

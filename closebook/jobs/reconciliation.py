@@ -84,12 +84,14 @@ def with_adjustments(
     """Add the journals that a reconciliation calls for and give them ids, without publishing them."""
     adjustments = balances.adjustment_lines(reconciliation.pairs, entities)
     totals = adjustments.groupBy(BUDGET).agg(
-        total("debit_amount").alias("total_debits"), total("credit_amount").alias("total_credits")
+        total("debit_amount").alias("total_debits"),
+        total("credit_amount").alias("total_credits"),
+        F.lit(posting_date).alias("posting_date"),
     )
     numbered_totals, numbered_adjustments = concurrently(
         store.spark, lambda: store.assign_ids(JOURNALS, totals), lambda: store.assign_ids(JOURNAL_LINES, adjustments)
     )
-    journals = posting.elimination_journals(numbered_totals, store.ledger.periods, posting_date, run)
+    journals = posting.elimination_journals(numbered_totals, store.ledger.periods, run)
     journal_lines = posting.lines_of_journals(numbered_adjustments, numbered_totals, run)
     return replace(reconciliation, journals=journals, journal_lines=journal_lines)
 

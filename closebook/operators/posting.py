@@ -86,19 +86,16 @@ def flag_allocated(lines: DataFrame, line_ids: DataFrame, run: Run) -> DataFrame
     return update_where(matched, F.col("is_source"), values).drop("is_source")
 
 
-def elimination_journals(totals: DataFrame, periods: DataFrame, posting_date: date, run: Run) -> DataFrame:
-    """DRAFT journal headers from a ``journal_id`` and the two totals per budget.
+def elimination_journals(totals: DataFrame, periods: DataFrame, run: Run) -> DataFrame:
+    """DRAFT journal headers from a ``journal_id``, a ``posting_date`` and the two totals per budget.
 
     A journal's number ends in its id written in base 36, which makes it unique.
     """
-    stamps = {
-        "posting_date": F.lit(posting_date),
-        "prepared_by_user_id": F.lit(run.user_id),
-        "prepared_date_time": run.timestamp,
-    }
+    stamps = {"prepared_by_user_id": F.lit(run.user_id), "prepared_date_time": run.timestamp}
+    suffix = "right(lpad(conv(journal_id, 10, 36), 13, '0'), 8)"
     journals = with_period_of_date(totals.withColumns(stamps), "posting_date", periods).selectExpr(
         "*",
-        f"concat('ICR-{posting_date:%Y%m%d}-', right(lpad(conv(journal_id, 10, 36), 13, '0'), 8)) AS journal_number",
+        f"concat_ws('-', 'ICR', date_format(posting_date, 'yyyyMMdd'), {suffix}) AS journal_number",
         "'ELIMINATION' AS journal_type",
         "dated_period_id AS fiscal_period_id",
         "'Intercompany reconciliation adjustment' AS description",

@@ -86,7 +86,9 @@ def with_neighbours(
         .selectExpr(*piece, *(f"{nearest(name, group, f'slice {way}')} AS {name}" for name, way in directions.items()))
         .dropna("all", subset=list(directions))
     )
-    one_task_per_slice = lookup(sliced, inherited, piece, "left").repartitionById(len(sliced.inputFiles()), "slice")
+    # Hashing would put several slices into one task. Each slice was written as one file.
+    tasks = len(sliced.inputFiles()) + 1
+    one_task_per_slice = lookup(sliced, inherited, piece, "left").repartitionById(tasks, "slice")
     return one_task_per_slice.selectExpr(
         *sliced.columns,
         *(f"coalesce({nearest(value, piece, f'place {way}')}, {name}) AS {name}" for name, way in directions.items()),

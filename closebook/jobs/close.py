@@ -7,7 +7,7 @@ again with the same run id skips the recorded steps, so nothing is posted twice.
 import logging
 from collections import Counter
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from decimal import Decimal
 from enum import StrEnum
 from functools import partial
@@ -21,7 +21,6 @@ from closebook.jobs import allocation, consolidation, reconciliation
 from closebook.jobs.consolidation import ConsolidationSettings, Mode
 from closebook.operators import closing
 from closebook.operators.closing import CloseType
-from closebook.operators.consolidation import IS_CONSOLIDATION
 from closebook.operators.intercompany import balances
 from closebook.plans.staging import stage
 from closebook.run import Run
@@ -43,6 +42,9 @@ _REPORT_SCHEMA = (
     f" steps ARRAY<STRUCT<{STEP_SCHEMA}>>, steps_by_status MAP<STRING, INT>"
 )
 
+# The note by which later closes of a budget find the consolidation that its first close made.
+_MADE_BY_CLOSE = "Made by a period close"
+
 _log = logging.getLogger(__name__)
 
 
@@ -170,16 +172,14 @@ class _Close:
         source_id = self._active_budget_id()
         if source_id is None:
             return _Result("SKIPPED", amount=Decimal(0), message="No approved budget spans the period")
-        is_reusable = (
-            f"{IS_CONSOLIDATION} AND base_budget_header_id = {source_id:d}"
-            f" AND get_json_object(extended_properties, '$.mode') = '{Mode.DIRECT}'"
-        )
+        is_reusable = f"base_budget_header_id = {source_id:d} AND notes = '{_MADE_BY_CLOSE}'"
         earlier_id = ledger.budgets.where(is_reusable).selectExpr(f"max({BUDGET})").first()[0]
         if earlier_id is not None:
             figures = _count_and_sum(ledger.lines.where(F.col(BUDGET) == earlier_id), "final_amount")
             return _Result("COMPLETED", *figures, earlier_id, "Continued in the consolidation of an earlier close")
         source = ledger.budgets.where(F.col(BUDGET) == source_id)
         made = consolidation.prepare(self.store, source, ConsolidationSettings(Mode.DIRECT), self.run)
+        made = replace(made, headers=made.headers.withColumn("notes", F.lit(_MADE_BY_CLOSE)))
         figures = _count_and_sum(made.cells, "final_amount")
         return _Result("COMPLETED", *figures, made.headers.first()[BUDGET], changes=made.changes)
 

@@ -1,7 +1,5 @@
 """Shaping results as the budgets, lines and journals that store them."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

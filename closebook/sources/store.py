@@ -28,7 +28,7 @@ from closebook.sources.folders import Folder
 from closebook.sources.tables import table_path
 
 _PARTITIONED_BY_BUDGET = (LINES.name, "budget_summary")
-_MAX_STACKED_UPSERTS = 8
+_PARTS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ class OverwriteBudgets:
 
 @dataclass(frozen=True)
 class Upsert:
-    """Add rows that supersede the stored rows with the same key. Only the new rows are written."""
+    """Add rows that supersede those with the same key, without rewriting any. A table has one such key."""
 
     table: str
     rows: DataFrame
@@ -82,6 +82,7 @@ class _Part:
     options: Mapping[str, str] = field(default_factory=dict)
     key: Sequence[str] = ()
     dropped_budgets: Sequence[int] = ()
+    merges: int = 0
 
 
 class LedgerStore:
@@ -152,20 +153,37 @@ class LedgerStore:
         for change in changes:
             if isinstance(change, Overwrite):
                 self._last_ids.pop(change.table, None)
-        manifest = {
-            "version": self.version + 1,
-            "tables": {name: [asdict(part) for part in parts] for name, parts in tables.items()},
-            "progress": {**self._progress, **(progress or {})},
-            "last_ids": self._last_ids,
-        }
-        if not self._manifests.publish(f"{manifest['version']:012d}.json", json.dumps(manifest)):
-            raise ConcurrentWrite(f"Version {manifest['version']} of {self.folder} was published by another job")
-        self.version, self._tables, self._progress = manifest["version"], tables, manifest["progress"]
+        self._publish(tables, {**self._progress, **(progress or {})})
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many commits have added to as a single folder, which reads faster."""
         self.commit(Overwrite(name, self.table(name)))
 
+    def merge_recent(self, name: str) -> None:
+        """Merge a table's newest folders once enough have gathered that were merged equally often.
+
+        A stream calls this after every batch. After n batches the table then has O(log n) folders,
+        and each row has been rewritten O(log n) times.
+        """
+        parts = self._tables[name]
+        older, recent = parts[:-_PARTS_PER_MERGE], parts[-_PARTS_PER_MERGE:]
+        if len(recent) == _PARTS_PER_MERGE and len({(part.merges, *part.key) for part in recent}) == 1:
+            merged = replace(self._write(name, self._read(recent)), key=recent[0].key, merges=recent[0].merges + 1)
+            self._publish({**self._tables, name: [*older, merged]}, self._progress)
+            self.merge_recent(name)
+
+    def _publish(self, tables: dict[str, list[_Part]], progress: dict[str, Any]) -> None:
+        version = self.version + 1
+        manifest = {
+            "version": version,
+            "tables": {name: [asdict(part) for part in parts] for name, parts in tables.items()},
+            "progress": progress,
+            "last_ids": self._last_ids,
+        }
+        if not self._manifests.publish(f"{version:012d}.json", json.dumps(manifest)):
+            raise ConcurrentWrite(f"Version {version} of {self.folder} was published by another job")
+        self.version, self._tables, self._progress = version, tables, progress
+
     def _last_id(self, table: Table) -> int:
         """The greatest id of a table that is stored, handed out or pointed at.
 
@@ -194,7 +212,7 @@ class LedgerStore:
             case OverwriteBudgets():
                 return self._overwrite_budgets(change, parts)
             case Upsert():
-                return self._upsert(change, parts)
+                return [*parts, replace(self._write(name, rows), key=change.key)]
 
     def _overwrite_budgets(self, change: OverwriteBudgets, parts: list[_Part]) -> list[_Part]:
         listed = few_values(change.budgets, BUDGET) if parts else []
@@ -204,15 +222,6 @@ class LedgerStore:
         kept_parts = [replace(part, dropped_budgets=sorted({*part.dropped_budgets, *listed})) for part in parts]
         return [*kept_parts, self._write(change.table, change.rows)]
 
-    def _upsert(self, change: Upsert, parts: list[_Part]) -> list[_Part]:
-        """Each stacked upsert costs readers a join, so a long stack is folded into one part."""
-        key = list(change.key)
-        parts = [*parts, replace(self._write(change.table, change.rows), key=key)]
-        older, stacked = parts[:-_MAX_STACKED_UPSERTS], parts[-_MAX_STACKED_UPSERTS:]
-        if sum(part.key == key for part in stacked) < _MAX_STACKED_UPSERTS:
-            return parts
-        return [*older, replace(self._write(change.table, self._read(stacked)), key=key)]
-
     def _write(
         self, name: str, rows: DataFrame, file_format: str = "parquet", options: Mapping[str, str] | None = None
     ) -> _Part:
@@ -225,16 +234,27 @@ class LedgerStore:
         return part
 
     def _read(self, parts: list[_Part]) -> DataFrame:
-        table = None
-        for part in parts:
-            schema = StructType.fromJson(part.schema)
-            rows = self.spark.read.load(part.path, part.file_format, schema, **part.options).to(schema.toNullable())
-            if table is not None and part.key:
-                table = lookup(table, rows.select(*part.key).distinct(), list(part.key), "left_anti")
-            if part.dropped_budgets:
-                rows = rows.where(f"{BUDGET} NOT IN ({', '.join(map(str, part.dropped_budgets))})")
-            table = rows if table is None else table.unionByName(rows, allowMissingColumns=True)
-        return table
+        frames = [self._read_part(part) for part in parts]
+        superseding = [number for number, part in enumerate(parts) if part.key and number > 0]
+        if not superseding:
+            return _union(frames)
+        key = list(parts[superseding[0]].key)
+        frames = [rows.selectExpr("*", f"{number} AS part_number") for number, rows in enumerate(frames)]
+        upserted = _union([frames[number] for number in superseding])
+        newest = upserted.groupBy(*key).max("part_number").toDF(*key, "newest")
+        standing = lookup(_union(frames), newest, key, "left").where("part_number >= ifnull(newest, 0)")
+        return standing.drop("part_number", "newest")
+
+    def _read_part(self, part: _Part) -> DataFrame:
+        schema = StructType.fromJson(part.schema)
+        rows = self.spark.read.load(part.path, part.file_format, schema, **part.options).to(schema.toNullable())
+        if part.dropped_budgets:
+            rows = rows.where(f"{BUDGET} NOT IN ({', '.join(map(str, part.dropped_budgets))})")
+        return rows
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
 def _first_manifest(seed: str | None) -> dict[str, Any]:

@@ -1,6 +1,6 @@
 """Publishing each micro-batch to a store exactly once."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +16,7 @@ def publish_batches(
     stream: DataFrame,
     store: LedgerStore,
     name: str,
-    changes_for: Callable[[DataFrame], Iterable[Change]],
+    changes_for: Callable[[DataFrame], list[Change]],
     trigger: Trigger = None,
 ) -> StreamingQuery:
     """Start a query that commits ``changes_for`` each batch of new or updated rows.
@@ -33,7 +33,10 @@ def publish_batches(
             rows = stage(batch, store.spark)
             published = store.progress(job)
             if published is None or batch_id > published:
-                store.commit(*changes_for(rows), progress={job: batch_id})
+                changes = changes_for(rows)
+                store.commit(*changes, progress={job: batch_id})
+                for change in changes:
+                    store.merge_recent(change.table)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
     if trigger:

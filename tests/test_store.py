@@ -46,17 +46,22 @@ def test_overwriting_budgets_leaves_the_others(spark, make_store, monkeypatch, m
     assert values(store.ledger.lines, BUDGET, "final_amount") == [(1, 10), (3, 5)]
 
 
-def test_upserts_keep_the_latest_row_per_key_through_folding_and_compaction(spark, make_store):
+def test_upserts_keep_the_latest_row_per_key_through_merging_and_compaction(spark, make_store, monkeypatch):
+    monkeypatch.setattr("closebook.sources.store._PARTS_PER_MERGE", 3)
     store = make_store()
     store.commit(Append("latest", spark.range(20, numPartitions=1).selectExpr("id", "-1 AS turn")))
     for turn in range(10):
         rows = spark.range(turn, turn + 2, numPartitions=1).selectExpr("id", f"{turn} AS turn")
         store.commit(Upsert("latest", rows, ["id"]))
+        store.merge_recent("latest")
+
+    def folders() -> int:
+        return len({path.rpartition("/")[0] for path in store.table("latest").inputFiles()})
+
     expected = [(key, min(key, 9) if key <= 10 else -1) for key in range(20)]
-    assert values(store.table("latest")) == expected
-    assert len({path.rpartition("/")[0] for path in store.table("latest").inputFiles()}) == 4
+    assert (values(store.table("latest")), folders()) == (expected, 3)
     store.compact("latest")
-    assert values(store.table("latest")) == expected
+    assert (values(store.table("latest")), folders()) == (expected, 1)
 
 
 def test_new_ids_avoid_dangling_references_and_each_other(spark, make_store):

@@ -1,8 +1,9 @@
 """Publishing each micro-batch to a store exactly once."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from closebook.plans.staging import stage, staging_scope
@@ -11,6 +12,13 @@ from closebook.sources.store import Change, LedgerStore
 # The keyword arguments of DataStreamWriter.trigger, such as {"availableNow": True}.
 Trigger = Mapping[str, object] | None
 
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def publish_batches(
     stream: DataFrame,
@@ -41,4 +49,21 @@ def publish_batches(
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start(checkpointLocation=f"{store.folder}/_checkpoints/{name}")
+    with _state_on_disk(stream.sparkSession):
+        return writer.start(checkpointLocation=f"{store.folder}/_checkpoints/{name}")
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Let a query that starts now keep its state in RocksDB, unless the session has chosen otherwise.
+
+    Running totals hold an entry per cell or journal for ever, which must not have to fit on the heap.
+    """
+    unset = {key: value for key, value in _ROCKSDB.items() if spark.conf.get(key, None) is None}
+    for key, value in unset.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

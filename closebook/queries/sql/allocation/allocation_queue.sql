@@ -1,18 +1,21 @@
 WITH patterns AS (FROM {like_patterns}),
-selectors AS (
-    SELECT r.*, c.expression AS center_expression, a.expression AS account_expression
-    FROM {live_rules} r
-    LEFT JOIN patterns c ON c.pattern = r.source_cost_center_pattern
-    LEFT JOIN patterns a ON a.pattern = r.source_account_pattern
+center_matches AS (
+    SELECT pattern, cost_center_id FROM patterns JOIN cost_center ON regexp_full_match(cost_center_code, expression)
+    UNION ALL SELECT NULL, cost_center_id FROM cost_center
 ),
-rule_centers AS (
-    SELECT allocation_rule_id, cost_center_id FROM selectors JOIN cost_center
-        ON coalesce(source_cost_center_id = cost_center_id, true)
-        AND coalesce(regexp_full_match(cost_center_code, center_expression), true)
+account_matches AS (
+    SELECT pattern, gl_account_id FROM patterns JOIN gl_account ON regexp_full_match(account_number, expression)
+    UNION ALL SELECT NULL, gl_account_id FROM gl_account
 ),
-rule_accounts AS (
+live AS (FROM {live_rules}),
+rule_centers AS MATERIALIZED (
+    SELECT allocation_rule_id, cost_center_id
+    FROM live JOIN center_matches ON pattern IS NOT DISTINCT FROM source_cost_center_pattern
+    WHERE coalesce(source_cost_center_id = cost_center_id, true)
+),
+rule_accounts AS MATERIALIZED (
     SELECT allocation_rule_id, gl_account_id
-    FROM selectors JOIN gl_account ON coalesce(regexp_full_match(account_number, account_expression), true)
+    FROM live JOIN account_matches ON pattern IS NOT DISTINCT FROM source_account_pattern
 )
 SELECT allocation_rule_id, budget_line_item_id AS source_line_id, final_amount AS source_amount
 FROM budget_line_item SEMI JOIN budget_header USING (budget_header_id)

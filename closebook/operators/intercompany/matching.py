@@ -50,23 +50,8 @@ def closest_matches(
         with_neighbours(in_order, pool, "candidate", before="below", after="above")
         .where("source_line_id IS NOT NULL")
         .selectExpr(*PAIR, "source_line_id", "-amount AS own", f"least({', '.join(offers)}) AS best")
-        .withColumn("difference_amount", or_zero("own + ifnull(best.amount, 0)"))
-    )
-    match_type = (
-        "CASE WHEN best IS NULL THEN 'UNMATCHED_SOURCE' WHEN best.gap = 0 THEN 'EXACT'"
-        f" WHEN best.gap <= {tolerance.amount:f}BD THEN 'TOLERANCE' ELSE 'PARTIAL' END"
-    )
-    closeness = F.coalesce(ratio("abs(own) - abs(difference_amount)", "abs(own)"), F.expr("IF(best.gap = 0, 1D, 0D)"))
-    amounts = map(format_amount, ("own", "ifnull(best.amount, 0)", "difference_amount"))
-    return matched.select(
-        *PAIR,
-        "source_line_id",
-        F.expr("best.line_id AS target_line_id"),
-        F.expr(f"{match_type} AS match_type"),
-        "difference_amount",
-        closeness.alias("match_score"),
-        F.format_string("Source: %s | Target: %s | Diff: %s", *amounts).alias("match_details"),
     )
+    return _describe_matches(matched, tolerance)
 
 
 def grade_pairs(lines: DataFrame, pairs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -78,25 +63,13 @@ def grade_pairs(lines: DataFrame, pairs: DataFrame, tolerance: Tolerance = Toler
     amounts = lines.groupBy(*BALANCE, PARTNER, PERIOD, "amount").agg(F.expr("count(*) AS lines"))
     periods = amounts.groupBy(*BALANCE, PARTNER, PERIOD).agg(F.expr("sum(lines) AS lines"))
     sizes = periods.groupBy(*BALANCE).agg(F.sum("lines")).toDF(*_OWN_SIDE, "source_lines")
-
     every = _facing(periods, periods, [PERIOD]).agg(
         F.expr("sum(lines * other.lines) AS combinations"), F.expr("sum(lines) AS matched_lines")
     )
-
-    def band(amount: str, shift: int) -> str:
-        return f"floor({amount} / {max(tolerance.amount, _SMALLEST_AMOUNT):f}BD) + {shift}"
-
-    is_close = f"abs(amount + other.amount) <= {tolerance.amount:f}BD"
-    close = _facing(
-        amounts.selectExpr("*", f"explode(array({', '.join(band('-amount', shift) for shift in (-1, 0, 1))})) AS band"),
-        amounts.selectExpr("*", f"{band('amount', 0)} AS band"),
-        [PERIOD, "band"],
-    ).agg(
-        F.expr("sum(IF(amount + other.amount = 0, lines * other.lines, 0)) AS exact_matches"),
-        F.expr(f"sum(IF({is_close}, lines * other.lines, 0)) AS close_matches"),
-    )
+    counted = lookup(pairs, sizes, _OWN_SIDE)
+    counted = lookup(counted, every, PAIR, "left")
+    counted = lookup(counted, _close_combinations(amounts, tolerance.amount), PAIR, "left")
     whole_amount = "CAST(round(abs(entity1_amount), 0) AS DECIMAL(38, 4))"
-    counted = lookup(lookup(lookup(pairs, sizes, _OWN_SIDE), every, PAIR, "left"), close, PAIR, "left")
     return counted.fillna(0, ["combinations", "matched_lines", "exact_matches", "close_matches"]).selectExpr(
         *pairs.columns,
         "source_lines",
@@ -153,6 +126,40 @@ def report_documents(ranked: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+def _describe_matches(matched: DataFrame, tolerance: Tolerance) -> DataFrame:
+    """Classify, score and spell out the match of each ``own`` amount with its ``best`` candidate."""
+    match_type = (
+        "CASE WHEN best IS NULL THEN 'UNMATCHED_SOURCE' WHEN best.gap = 0 THEN 'EXACT'"
+        f" WHEN best.gap <= {tolerance.amount:f}BD THEN 'TOLERANCE' ELSE 'PARTIAL' END"
+    )
+    score = F.coalesce(ratio("abs(own) - abs(difference_amount)", "abs(own)"), F.expr("IF(best.gap = 0, 1D, 0D)"))
+    amounts = map(format_amount, ("own", "ifnull(best.amount, 0)", "difference_amount"))
+    return matched.withColumn("difference_amount", or_zero("own + ifnull(best.amount, 0)")).select(
+        *PAIR,
+        "source_line_id",
+        F.expr("best.line_id AS target_line_id"),
+        F.expr(f"{match_type} AS match_type"),
+        "difference_amount",
+        score.alias("match_score"),
+        F.format_string("Source: %s | Target: %s | Diff: %s", *amounts).alias("match_details"),
+    )
+
+
+def _close_combinations(amounts: DataFrame, tolerance: Decimal) -> DataFrame:
+    """Per pair, how many combinations offset exactly and how many within the tolerance, exact ones included."""
+
+    def band(amount: str, shift: int) -> str:
+        return f"floor({amount} / {max(tolerance, _SMALLEST_AMOUNT):f}BD) + {shift}"
+
+    bands_in_reach = ", ".join(band("-amount", shift) for shift in (-1, 0, 1))
+    own = amounts.selectExpr("*", f"explode(array({bands_in_reach})) AS band")
+    other = amounts.selectExpr("*", f"{band('amount', 0)} AS band")
+    return _facing(own, other, [PERIOD, "band"]).agg(
+        F.expr("sum(IF(amount + other.amount = 0, lines * other.lines, 0)) AS exact_matches"),
+        F.expr(f"sum(IF(abs(amount + other.amount) <= {tolerance:f}BD, lines * other.lines, 0)) AS close_matches"),
+    )
+
+
 def _facing(own: DataFrame, other: DataFrame, shared: list[str]) -> GroupedData:
     """Tallies joined to the other entities' tallies on the partner account, grouped by pair."""
     mirrored = other.selectExpr(

@@ -12,6 +12,7 @@ from closebook.plans.joins import lookup
 from closebook.plans.ordering import number_rows, restart_per_group
 from closebook.plans.staging import stage
 from closebook.schemas import BUDGET
+from closebook.sources.folders import Folder
 
 DEFAULT_MAX_MALFORMED = 1000
 
@@ -95,7 +96,8 @@ def read_landing_folder(
 
     Subfolders named ``budget_header_id=<id>`` and ``file_layout=<name>`` say what their files are
     for, and the arguments apply elsewhere. A subfolder ``file_name=<name>`` holds one file in
-    several parts. Large files are read and numbered by many tasks.
+    several parts. Any other file is named by its path below ``folder``. Large files are read and
+    numbered by many tasks.
     """
 
     def unescaped(text: str) -> str:
@@ -111,9 +113,11 @@ def read_landing_folder(
         "monotonically_increasing_id() AS read_order",
         "line_text",
     )
+    prefix = f"{Folder(spark, folder).absolute_path.rstrip('/')}/"
+    path_below_folder = F.substr("path", F.instr("path", prefix) + len(prefix))
     lines = number_rows(placed, "line_id", ["path", "block", "read_order"]).select(
         "line_id",
-        F.expr(f"ifnull({folder_value('file_name')}, substring_index(path, '/', -1)) AS file_name"),
+        F.coalesce(F.expr(folder_value("file_name")), path_below_folder).alias("file_name"),
         F.coalesce(F.expr(folder_value("file_layout")), F.lit(layout)).alias("file_layout"),
         F.coalesce(F.expr(f"bigint({folder_value(BUDGET)})"), F.lit(budget_id)).alias(BUDGET),
         F.expr("regexp_replace(path, '(/file_name=[^/]+)/.*', '$1') AS file_path"),

@@ -14,6 +14,11 @@ class Folder:
         self._path = self._path_of(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def absolute_path(self) -> str:
+        """The folder's path from the root of its file system, without scheme and host."""
+        return self._file_system.makeQualified(self._path).toUri().getPath()
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest file name that matches a glob pattern."""
         matches = self._file_system.globStatus(self._child(pattern))

@@ -147,7 +147,7 @@ def test_files_are_imported_from_a_landing_folder(spark, make_store, tmp_path):
         ("bad.csv", 1, "MALFORMED", None),
         ("bad.csv", 1, "MALFORMED", None),
         ("bad.csv", 1, "FILE_FAILED", None),
-        ("c.txt", 3, "IMPORTED", -12),
+        ("budget_header_id=3/file_layout=SHORT/c.txt", 3, "IMPORTED", -12),
     ]
     errors = values(store.table(imports.MALFORMED_LINES), "file_name", "line_number", "line_text")
     assert errors == [("a plan.csv", 3, ""), ("bad.csv", 2, "1;2"), ("bad.csv", 3, "3;4")]

@@ -37,10 +37,9 @@ def allocate(ledger: Ledger, running_rules: DataFrame) -> Allocation:
     the rule says, and remainders are not redistributed. A result is dropped if the target excludes
     the account or the amount is below the rule's minimum.
     """
-    queue, totals, (active_targets, exclusions) = concurrently(
+    queue, (active_targets, exclusions) = concurrently(
         running_rules.sparkSession,
         lambda: stage(rules.queue(ledger, running_rules)),
-        lambda: factors.financial_totals(ledger),
         lambda: _targets_and_exclusions(ledger, running_rules),
     )
     pairs = lookup(queue.withColumnRenamed(CENTER, SOURCE), active_targets, [RULE])
@@ -49,7 +48,7 @@ def allocate(ledger: Ledger, running_rules: DataFrame) -> Allocation:
     # on the minimum, and the generated method grows too large for the JVM to compile.
     amount = F.explode(F.array(round_by_method("source_amount * share", "rounding_method", "decimals")))
     results = (
-        factors.with_factors(pairs, ledger.centers, totals)
+        factors.with_factors(pairs, ledger.centers, factors.financial_totals(ledger, pairs=pairs))
         .selectExpr("*", "CAST(ifnull(target_share, factor) AS DECIMAL(18, 10)) AS share")
         .withColumn("allocated_amount", amount)
         .where("minimum_amount IS NULL OR abs(allocated_amount) >= minimum_amount")

@@ -17,7 +17,7 @@ Anything missing gives 0. The target need not be a child, and factors are not sc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.money import exact_ratio, total
+from closebook.functions.money import exact_ratio, or_zero
 from closebook.ledger import Ledger
 from closebook.plans.joins import lookup
 from closebook.plans.staging import stage
@@ -27,6 +27,9 @@ SOURCE = "source_cost_center_id"
 TARGET = "target_cost_center_id"
 BASIS = "allocation_basis"
 
+_IS_STRUCTURAL = f"{BASIS} IN ('HEADCOUNT', 'EQUAL')"
+_IS_FINANCIAL = f"{BASIS} IN ('REVENUE', 'EXPENSE')"
+
 
 def structural_factors(centers: DataFrame) -> DataFrame:
     """The HEADCOUNT and EQUAL factor from each center to each of its children."""
@@ -48,30 +51,36 @@ def financial_factors(ledger: Ledger, per_budget: bool = True) -> DataFrame:
         *scope,
         TARGET,
         SOURCE,
-        F.expr("own_total AS target_amount"),
-        F.expr("family_total AS source_amount"),
+        or_zero("own_total").alias("target_amount"),
+        or_zero("family_total").alias("source_amount"),
         _factor("own_total", "family_total").alias("factor"),
     )
 
 
-def financial_totals(ledger: Ledger, per_budget: bool = True) -> DataFrame:
+def financial_totals(ledger: Ledger, per_budget: bool = True, pairs: DataFrame | None = None) -> DataFrame:
     """Staged revenue and expense per center and period, alone and together with the center's children.
 
-    ``own_total`` is null where only the children have lines. Unless ``per_budget``, all budgets are pooled.
+    ``own_total`` is null where only the children have lines. Unless ``per_budget``, all budgets are
+    pooled. With ``pairs``, only the totals that their factors need are computed.
     """
     scope = [BUDGET, PERIOD, BASIS] if per_budget else [PERIOD, BASIS]
     bases = ledger.accounts.where("account_type IN ('R', 'X')").selectExpr(
         ACCOUNT, f"IF(account_type = 'R', 'REVENUE', 'EXPENSE') AS {BASIS}"
     )
-    own = lookup(ledger.lines, bases, [ACCOUNT]).groupBy(*scope, CENTER).agg(total("final_amount").alias("amount"))
     families = ledger.centers.selectExpr(
-        CENTER, "array_compact(array(cost_center_id, nullif(parent_cost_center_id, cost_center_id))) AS credited"
-    )
+        CENTER, f"stack(2, {CENTER}, nullif(parent_cost_center_id, {CENTER})) AS credited_id"
+    ).where("credited_id IS NOT NULL")
+    if pairs is not None:
+        needed = pairs.where(_IS_FINANCIAL).selectExpr(f"stack(2, {SOURCE}, {TARGET}) AS credited_id").distinct()
+        families = stage(lookup(families, needed, ["credited_id"], "left_semi"))
     return stage(
-        lookup(own, families, [CENTER])
-        .selectExpr(*scope, f"posexplode(credited) AS (generation, {CENTER})", "amount")
-        .groupBy(*scope, CENTER)
-        .agg(F.expr("sum(IF(generation = 0, amount, NULL)) AS own_total"), F.expr("sum(amount) AS family_total"))
+        lookup(lookup(ledger.lines, bases, [ACCOUNT]), families, [CENTER])
+        .groupBy(*scope, "credited_id")
+        .agg(
+            F.expr(f"sum(IF({CENTER} = credited_id, ifnull(final_amount, 0), NULL)) AS own_total"),
+            F.expr("sum(ifnull(final_amount, 0)) AS family_total"),
+        )
+        .withColumnRenamed("credited_id", CENTER)
     )
 
 
@@ -79,21 +88,18 @@ def with_factors(pairs: DataFrame, centers: DataFrame, totals: DataFrame) -> Dat
     """Add the ``factor`` for any source, target, basis and period, and budget if ``totals`` has one.
 
     ``totals`` is ``financial_totals``. The measures are computed once, and each pair takes only the
-    joins that its basis needs. ``pairs`` is read three times for that, so it should be cheap.
+    joins that its basis needs. ``pairs`` is read several times for that, so it should be cheap.
     """
     scope = _scope_of(totals)
-    is_structural = f"{BASIS} IN ('HEADCOUNT', 'EQUAL')"
-    is_financial = f"{BASIS} IN ('REVENUE', 'EXPENSE')"
-
-    structural = lookup(pairs.where(is_structural), _active_children(centers), [SOURCE], "left")
+    structural = lookup(pairs.where(_IS_STRUCTURAL), _active_children(centers), [SOURCE], "left")
     structural = lookup(structural, _target_weights(centers), [TARGET], "left").selectExpr(
         *pairs.columns,
         f"IF({BASIS} = 'EQUAL', 1, target_weight) AS measure",
         f"IF({BASIS} = 'EQUAL', child_count, child_weight) AS whole",
     )
-    financial = lookup(pairs.where(is_financial), _as_sources(totals, scope), [*scope, SOURCE], "left")
+    financial = lookup(pairs.where(_IS_FINANCIAL), _as_sources(totals, scope), [*scope, SOURCE], "left")
     financial = lookup(financial, _as_targets(totals, scope), [*scope, TARGET], "left")
-    unmeasured = pairs.where(f"({is_structural} OR {is_financial}) IS NOT TRUE")
+    unmeasured = pairs.where(f"({_IS_STRUCTURAL} OR {_IS_FINANCIAL}) IS NOT TRUE")
     return (
         structural.union(financial.select(*pairs.columns, "own_total", "family_total"))
         .unionByName(unmeasured, allowMissingColumns=True)

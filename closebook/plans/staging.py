@@ -24,6 +24,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Readers learn of a folder only after its write has returned, so nobody waits for a marker file.
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope: ContextVar[str | None] = ContextVar("staging_scope", default=None)
 
 
@@ -65,6 +67,24 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, and free the disk of all that was staged or shuffled on the way."""
+    enclosing = copy_context()
+    with staging_scope(spark), prompt_shuffle_cleanup(spark):
+        return enclosing.run(stage, compute())
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each action in the block when it ends, not at some later collection."""
+    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps side by side, so that one's stragglers do not idle the cluster."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

@@ -32,12 +32,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish(self, name: str, text: str) -> bool:
+    def publish(self, name: str, content: str | bytes) -> bool:
         """Make a file appear whole or not at all. Returns false if the name is already taken."""
         draft = self._child(f".{name}.{uuid.uuid4().hex}")
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         target = self._child(name)

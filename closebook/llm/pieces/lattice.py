@@ -22,7 +22,10 @@ from closebook.llm.pieces.model import PieceModel
 from closebook.llm.words import Words, bytes_of
 
 _END = -1
-_NO_EDGES = np.empty(0, np.int32)
+_NO_EDGES = np.empty(0, np.int64)
+
+# Forks that hold less than e ** -100 of a branch between them could not win a draw in double precision.
+_HORIZON = 100.0
 
 
 class Sample(NamedTuple):
@@ -65,9 +68,10 @@ class Lattice:
         room = np.repeat(self._borders[1:], sizes) - np.arange(len(letters))
 
         self.first_edge, self.piece = _edges(model, letters, room)
-        source, length = owners_of(self.first_edge), model.lengths[self.piece]
-        self.target = np.where(length < room[source], source + length, _END)
-        weight = alpha * model.log_probs[self.piece]
+        source, length = owners_of(self.first_edge), model.lengths.take(self.piece)
+        self._is_last = length == room[source]
+        self.target = np.where(self._is_last, _END, source + length)
+        weight = (alpha * model.log_probs).take(self.piece)
         ahead = self._backward_sums(weight, sizes)
         self.log_chance = np.minimum(weight + ahead[self.target] - ahead[source], 0)
         self.chance = np.exp(self.log_chance)
@@ -85,9 +89,12 @@ class Lattice:
         degrees = np.diff(self.first_edge)
         nodes = self._borders[1:] - 1
         while len(nodes):
-            edges = ranges(self.first_edge[nodes], degrees[nodes])
+            counts = degrees[nodes]
+            edges, owners = ranges(self.first_edge[nodes], counts), np.repeat(np.arange(len(nodes)), counts)
             terms = weight[edges] + ahead[self.target[edges]]
-            ahead[nodes] = np.logaddexp.reduceat(terms, offsets_of(degrees[nodes])[:-1])
+            greatest = np.full(len(nodes), -np.inf)
+            np.maximum.at(greatest, owners, terms)
+            ahead[nodes] = greatest + np.log(np.bincount(owners, np.exp(terms - greatest[owners])))
             nodes, sizes = nodes[sizes > 1] - 1, sizes[sizes > 1] - 1
         return ahead
 
@@ -102,8 +109,8 @@ class Lattice:
             targets = self.target[edges]
             going = np.flatnonzero(targets != _END)
             nodes, positions = targets[going], (positions + targets - nodes)[going]
-        visited = taken >= 0
-        return _Walk(taken[visited], offsets_of(visited)[self._chunk_positions])
+        edges = taken[np.flatnonzero(taken >= 0)].astype(np.int64)
+        return _Walk(edges, np.append(0, np.flatnonzero(self._is_last[edges]) + 1))
 
     def _choose(self, nodes: np.ndarray, draws: np.ndarray) -> np.ndarray:
         """An edge of each node by its chance, trying the longest piece first."""
@@ -137,8 +144,8 @@ class Lattice:
             turns.append(choices[np.argmax(self.log_chance[choices] + generator.gumbel(size=len(choices)))])
             node = self.target[turns[-1]]
             choices = [] if node == _END else list(range(*self.first_edge[node : node + 2]))
-        head = np.concatenate([branch.prefix, np.array(turns, np.int32)])
-        chunks_done = np.count_nonzero(self.target[head] == _END)
+        head = np.concatenate([branch.prefix, np.array(turns, np.int64)])
+        chunks_done = np.count_nonzero(self._is_last[head])
         return np.concatenate([head, walk.edges[walk.offsets[chunks_done] : walk.offsets[-1]]])
 
     def _branches_off(
@@ -146,11 +153,12 @@ class Lattice:
     ) -> Iterator[_Branch]:
         """Split the rest of a branch by where its paths leave ``path``. Only the ``wanted`` best can still matter."""
         start = len(branch.prefix)
-        leaving = -np.expm1(steps[start:])
+        spent = np.cumsum(-steps[start:])
+        leaving = -np.expm1(steps[start : start + spent.searchsorted(_HORIZON) + 1])
         if branch.tried:
             leaving[0] = self.chance[self._untried((*branch.tried, path[start]))].sum()
         forks = np.flatnonzero(leaving)
-        reached = (np.cumsum(steps) - steps)[start + forks]
+        reached = steps[:start].sum() - spent[forks] - steps[start + forks]
         costs = np.log(generator.standard_exponential(len(forks)) / leaving[forks]) - reached
         for best in np.argpartition(costs, wanted)[:wanted] if len(costs) > wanted else range(len(costs)):
             fork = start + forks[best]

@@ -70,7 +70,7 @@ class PieceModel:
     def breaks(self, data: np.ndarray) -> np.ndarray:
         """Whether no piece holds a byte together with the one before it, so that every segmentation breaks there."""
         breaks = np.ones(len(data), bool)
-        breaks[1:] = self._never_together[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        breaks[1:] = self._never_together.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         return breaks
 
     def spell(self, piece_ids: pa.Array) -> pa.Array:

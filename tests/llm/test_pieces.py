@@ -79,7 +79,8 @@ def test_odd_rows_come_back_from_both_decoders(spark, model):
     library = SentencePieceProcessor(model_file=tokenizer_file(queries.PIECE_MODEL))
     assert {(row.doc_id, row.text) for row in decoded} == {(doc_id, text or "") for doc_id, text in rows}
     assert all(row.round_trips and library.decode(row.piece_ids) in (row.text, []) for row in decoded)
-    assert len(decoded) == sum(3 if text else 1 for _, text in rows)
+    # The blank text has only two segmentations: its two leading spaces are one piece or two.
+    assert len(decoded) == sum(1 if not text else 2 if text.isspace() else 3 for _, text in rows)
 
 
 def test_draws_follow_seed_and_id_but_not_partitioning(spark, model):

@@ -18,4 +18,4 @@ class ControlTotalMismatch(Exception):
 
 
 class ConcurrentWrite(Exception):
-    """Another job published to the store first. Reopen the store and run the job again."""
+    """Another job changed one of the same tables first. Nothing was published, so run the job again."""

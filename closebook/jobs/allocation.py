@@ -15,10 +15,11 @@ from closebook.operators.allocation.amounts import Allocation
 from closebook.operators.allocation.factors import TARGET
 from closebook.operators.allocation.targets import RULE
 from closebook.plans.joins import lookup
+from closebook.plans.partitions import Partitions
 from closebook.plans.staging import stage
 from closebook.run import Run
-from closebook.schemas import LINES, PERIOD
-from closebook.sources.store import Append, Change, LedgerStore, OverwriteBudgets
+from closebook.schemas import LINE_PARTITION, LINES, PERIOD
+from closebook.sources.store import Append, Change, LedgerStore, Replace
 
 WARNINGS = "allocation_warning"
 
@@ -89,7 +90,7 @@ def prepare(
 
 
 def changes(ledger: Ledger, allocation: Allocation, run: Run) -> list[Change]:
-    """What posting a prepared allocation changes: its budgets' lines, and the warnings."""
+    """What posting a prepared allocation changes: the lines of its budgets and periods, and the warnings."""
     results = allocation.results
     allocated = posting.new_lines(
         results,
@@ -102,9 +103,10 @@ def changes(ledger: Ledger, allocation: Allocation, run: Run) -> list[Change]:
         source_system=F.lit("COST_ALLOCATION"),
         source_reference=F.lit(run.run_id),
     )
-    flagged = posting.flag_allocated(ledger.lines_of(results), results.select("source_line_id"), run)
+    touched = Partitions.of(results, *LINE_PARTITION)
+    flagged = posting.flag_allocated(ledger.lines.where(touched.condition), results.select("source_line_id"), run)
     return [
-        OverwriteBudgets(LINES.name, flagged.unionByName(allocated), results),
+        Replace(LINES.name, flagged.unionByName(allocated), touched),
         Append(WARNINGS, run.tag(amounts.warnings(allocation)), "json"),
     ]
 

@@ -1,6 +1,6 @@
 """Routine jobs that keep master data, journals and the stored summary current."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from closebook.functions.times import instant
 from closebook.operators import audit, history, journals, reporting
 from closebook.operators.journals import JOURNAL
-from closebook.plans.staging import stage
+from closebook.plans.partitions import Partitions
 from closebook.run import Run
-from closebook.schemas import BUDGET, CENTERS, JOURNAL_LINES, JOURNALS
-from closebook.sources.store import Append, LedgerStore, Overwrite, OverwriteBudgets
+from closebook.schemas import ACCOUNTS, BUDGET, CENTERS, JOURNAL_LINES, JOURNALS
+from closebook.sources.store import Append, LedgerStore, Overwrite, Replace
 
 CENTER_HISTORY = "cost_center_history"
 DISPLACED_CENTERS = "cost_center_displaced"
@@ -40,26 +40,16 @@ def merge_center_changes(store: LedgerStore, changes: DataFrame) -> DataFrame:
 def refresh_summary(store: LedgerStore, cutoff: datetime | None = None, run: Run | None = None) -> DataFrame:
     """Rewrite the stored summary of the budgets that were changed or deleted since the last refresh.
 
-    Lines modified at or after ``cutoff`` are left for the next refresh. Each row carries the id of
-    the run that wrote it.
+    The store's commits tell which those are, so it does not matter how a line is dated. Lines modified at
+    or after ``cutoff`` are left for the next refresh. Each row carries the id of the run that wrote it.
     """
-    ledger = store.ledger
-    modified = F.col("last_modified_date_time")
+    ledger, progress = store.ledger, {"version": store.version, "cutoff": cutoff and cutoff.isoformat()}
+    stale = Partitions.of(_stale_budgets(store), BUDGET)
+    lines = ledger.lines.where(stale.condition)
     if cutoff is not None:
-        ledger = ledger.with_lines(ledger.lines.where(modified < instant(cutoff)))
-    elif (latest := ledger.lines.select(F.max(modified)).first()[0]) is not None:
-        cutoff = latest + timedelta(microseconds=1)
-
-    tag = (run or Run()).tag
-    if (last_cutoff := store.progress(BUDGET_SUMMARY)) is None:
-        change = Overwrite(BUDGET_SUMMARY, tag(reporting.budget_summary(ledger)))
-    else:
-        changed = ledger.lines.where(modified >= instant(datetime.fromisoformat(last_cutoff))).select(BUDGET)
-        deleted = store.table(BUDGET_SUMMARY).select(BUDGET).distinct().join(ledger.budgets, BUDGET, "left_anti")
-        stale = stage(changed.union(deleted).distinct())
-        fresh = reporting.budget_summary(ledger.with_lines(ledger.lines_of(stale)))
-        change = OverwriteBudgets(BUDGET_SUMMARY, tag(fresh), stale)
-    store.commit(change, progress={BUDGET_SUMMARY: cutoff and cutoff.isoformat()})
+        lines = lines.where(F.col("last_modified_date_time") < instant(cutoff))
+    fresh = (run or Run()).tag(reporting.budget_summary(ledger.with_lines(lines)))
+    store.commit(Replace(BUDGET_SUMMARY, fresh, stale), progress={BUDGET_SUMMARY: progress})
     return store.table(BUDGET_SUMMARY)
 
 
@@ -91,3 +81,18 @@ def audit_ledger(store: LedgerStore) -> DataFrame:
     store.commit(*(Overwrite(name, find(ledger)) for name, find in AUDITS.items()))
     findings = (store.table(name).select(F.lit(name).alias("audit"), "table_name") for name in AUDITS)
     return reduce(DataFrame.union, findings).groupBy("audit", "table_name").count()
+
+
+def _stale_budgets(store: LedgerStore) -> DataFrame:
+    """The budgets whose stored summary is missing or out of date. New accounts or centers concern them all."""
+    ledger, last = store.ledger, store.progress(BUDGET_SUMMARY)
+    stale = ledger.budgets.select(BUDGET)
+    if last is None:
+        return stale
+    changed = store.budgets_changed_since(last["version"])
+    if changed is not None and not store.changed_since(last["version"], [ACCOUNTS.name, CENTERS.name]):
+        stale = stale.where(F.col(BUDGET).isin(changed))
+    if last["cutoff"] is not None:
+        was_left = F.col("last_modified_date_time") >= instant(datetime.fromisoformat(last["cutoff"]))
+        stale = stale.union(ledger.lines.where(was_left).select(BUDGET))
+    return stale.union(store.table(BUDGET_SUMMARY).select(BUDGET).distinct().join(ledger.budgets, BUDGET, "left_anti"))

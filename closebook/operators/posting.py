@@ -56,7 +56,7 @@ def imported_lines(rows: DataFrame, run: Run) -> DataFrame:
 
 
 def overwrite_cells(lines: DataFrame, rows: DataFrame, run: Run) -> DataFrame:
-    """``lines`` with every planned line in a cell of ``rows`` overwritten, marked ``is_overwritten``.
+    """``lines`` with every planned line in a cell of ``rows`` overwritten.
 
     ``rows`` has at most one accepted import row per cell. Allocation results are left alone.
     """
@@ -70,10 +70,9 @@ def overwrite_cells(lines: DataFrame, rows: DataFrame, run: Run) -> DataFrame:
         "spread_method_code": F.expr("incoming.spread_method_code"),
         "source_reference": F.lit(run.run_id),
     }
-    matched = lookup(lines, incoming, CELL, "left").selectExpr(
-        "*", f"incoming IS NOT NULL AND {LINES.business_key_scope} AS is_overwritten"
-    )
-    return update_where(matched, F.col("is_overwritten"), values | _modified_by(run)).drop("incoming")
+    is_overwritten = F.expr(f"incoming IS NOT NULL AND {LINES.business_key_scope}")
+    matched = lookup(lines, incoming, CELL, "left")
+    return update_where(matched, is_overwritten, values | _modified_by(run)).drop("incoming")
 
 
 def flag_allocated(lines: DataFrame, line_ids: DataFrame, run: Run) -> DataFrame:
@@ -85,15 +84,10 @@ def flag_allocated(lines: DataFrame, line_ids: DataFrame, run: Run) -> DataFrame
 
 
 def elimination_journals(totals: DataFrame, periods: DataFrame, run: Run) -> DataFrame:
-    """DRAFT journal headers from a ``journal_id``, a ``posting_date`` and the two totals per budget.
-
-    A journal's number ends in its id written in base 36, which makes it unique.
-    """
-    stamps = {"prepared_by_user_id": F.lit(run.user_id), "prepared_date_time": run.timestamp}
-    suffix = "right(lpad(conv(journal_id, 10, 36), 13, '0'), 8)"
-    journals = with_period_of_date(totals.withColumns(stamps), "posting_date", periods).selectExpr(
+    """DRAFT journal headers from a ``journal_id``, a ``posting_date`` and the two totals per budget."""
+    journals = with_period_of_date(totals.withColumns(_prepared_by(run)), "posting_date", periods).selectExpr(
         "*",
-        f"concat_ws('-', 'ICR', date_format(posting_date, 'yyyyMMdd'), {suffix}) AS journal_number",
+        _journal_number("ICR"),
         "'ELIMINATION' AS journal_type",
         "dated_period_id AS fiscal_period_id",
         "'Intercompany reconciliation adjustment' AS description",
@@ -111,6 +105,41 @@ def lines_of_journals(entries: DataFrame, journals: DataFrame, run: Run) -> Data
     return JOURNAL_LINES.conform(placed.withColumns(stamps))
 
 
+def reversal_journals(originals: DataFrame, run: Run) -> DataFrame:
+    """DRAFT headers that cancel ``originals``, which come with their new id, ``reversal_date`` and line totals."""
+    dated = originals.withColumns({"posting_date": F.col("reversal_date"), **_prepared_by(run)})
+    journals = dated.selectExpr(
+        JOURNALS.id_column,
+        _journal_number("REV"),
+        "journal_type",
+        BUDGET,
+        "reversal_period_id AS fiscal_period_id",
+        "posting_date",
+        "concat('Reversal of journal ', reversed_from_journal_id) AS description",
+        "'DRAFT' AS status_code",
+        "source_entity_code",
+        "target_entity_code",
+        "false AS is_auto_reverse",
+        "reversed_from_journal_id",
+        "false AS is_reversed",
+        "ifnull(try_cast(line_credits AS DECIMAL(19, 4)), 0) AS total_debits",
+        "ifnull(try_cast(line_debits AS DECIMAL(19, 4)), 0) AS total_credits",
+        *_prepared_by(run),
+    )
+    return JOURNALS.conform(journals)
+
+
+def reversal_lines(lines: DataFrame, run: Run) -> DataFrame:
+    """Copies of journal lines in the journal that their ``reversal_id`` names, with debit and credit swapped."""
+    values = {
+        JOURNALS.id_column: F.col("reversal_id"),
+        "debit_amount": F.col("credit_amount"),
+        "credit_amount": F.col("debit_amount"),
+        "created_date_time": run.timestamp,
+    }
+    return JOURNAL_LINES.conform(lines.withColumns(values))
+
+
 def update_where(rows: DataFrame, condition: Column, values: dict[str, Column]) -> DataFrame:
     """Set columns in the rows that meet a condition, like SQL's ``UPDATE``."""
     return rows.withColumns({name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()})
@@ -118,3 +147,13 @@ def update_where(rows: DataFrame, condition: Column, values: dict[str, Column])
 
 def _modified_by(run: Run) -> dict[str, Column]:
     return {"last_modified_by_user_id": F.lit(run.user_id), "last_modified_date_time": run.timestamp}
+
+
+def _prepared_by(run: Run) -> dict[str, Column]:
+    return {"prepared_by_user_id": F.lit(run.user_id), "prepared_date_time": run.timestamp}
+
+
+def _journal_number(prefix: str) -> str:
+    """A journal's number ends in its id written in base 36, which makes it unique."""
+    suffix = "right(lpad(conv(journal_id, 10, 36), 13, '0'), 8)"
+    return f"concat_ws('-', '{prefix}', date_format(posting_date, 'yyyyMMdd'), {suffix}) AS journal_number"

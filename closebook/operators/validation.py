@@ -129,7 +129,7 @@ def judge(rows: DataFrame, ledger: Ledger, policy: ImportPolicy) -> DataFrame:
         .groupBy(*CELL)
         .agg(F.expr("min(row_id) AS first_row_id"), F.expr(f"{winner}(IF(is_rejected, NULL, row_id)) AS winner_id"))
     )
-    stored = stored_cells(ledger.lines, submitted).selectExpr("*", "true AS is_stored")
+    stored = stored_cells(ledger.lines_of(screened), submitted).selectExpr("*", "true AS is_stored")
     cells = submitted.join(stored, CELL, "left")
 
     codes = ["finding_codes", *_broken([code for code in policy.checked if code in _NEEDING_OTHER_ROWS])]

@@ -9,10 +9,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.text import like_pattern, literal_runs
 
-MAX_LISTED_VALUES = 1000
-
 _MAX_RANGE_BUCKETS = 1024
-_STRIPES = 32
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -32,23 +29,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner
     return rows.join(keyed, F.expr(f"{packed} = lookup_key"), how).drop("lookup_key")
 
 
-def few_values(rows: DataFrame, column: str) -> list[int] | None:
-    """The distinct ids in a column, or None if there are too many to write into a filter."""
-    found = rows.select(column).dropna().distinct().take(MAX_LISTED_VALUES + 1)
-    return sorted(row[0] for row in found) if len(found) <= MAX_LISTED_VALUES else None
-
-
-def where_named(rows: DataFrame, naming: DataFrame, column: str) -> DataFrame:
-    """The ``rows`` whose id in ``column`` occurs in ``naming``.
-
-    A few ids become a filter, which prunes partitions and needs no shuffle. More take a semi-join.
-    """
-    listed = few_values(naming, column)
-    if listed is None:
-        return lookup(rows, naming.select(column).distinct(), [column], "left_semi")
-    return rows.where(F.col(column).isin(listed))
-
-
 def find_master_row(rows: DataFrame, master: DataFrame, id_column: str, codes: list[str], name: str) -> DataFrame:
     """Add the master row that each row names, as the struct ``name``, or null if there is none.
 
@@ -125,15 +105,28 @@ def match_patterns(patterns: DataFrame, pattern: str, texts: DataFrame, text: st
 def in_stripes(rows: DataFrame, by: str, others: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Salt a join whose result is much larger than its sides. Add ``stripe`` to the join's keys.
 
-    ``rows`` are dealt into stripes by a column and ``others`` are repeated for every stripe, so that
-    the result for one key is shared among many tasks.
+    ``rows`` are dealt into one stripe per core by a column and ``others`` are repeated for every stripe,
+    so that the result for one key is shared among many tasks.
     """
+    stripes = rows.sparkSession.sparkContext.defaultParallelism
     return (
-        rows.selectExpr("*", f"int(pmod(xxhash64({by}), {_STRIPES})) AS stripe"),
-        others.selectExpr("*", f"explode(sequence(0, {_STRIPES - 1})) AS stripe"),
+        rows.selectExpr("*", f"int(pmod(xxhash64({by}), {stripes})) AS stripe"),
+        others.selectExpr("*", f"explode(sequence(0, {stripes - 1})) AS stripe"),
     )
 
 
+def striped_join(rows: DataFrame, by: str, others: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join ``in_stripes`` of sides that may be large too: ``others`` go only to the stripes that need them.
+
+    The number of tasks is fixed, since Spark would merge small partitions without regard to their result.
+    """
+    striped, _ = in_stripes(rows, by, others)
+    repeated = lookup(others, striped.select(*keys, "stripe").distinct(), keys)
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    spread = [side.repartition(tasks, *keys, "stripe") for side in (striped, repeated)]
+    return DataFrame.join(*spread, [*keys, "stripe"]).drop("stripe")
+
+
 def report_grid(rows: DataFrame, row_id: str, headings: DataFrame) -> DataFrame:
     """Every row under every heading, for a report that must show its empty cells too."""
     return lookup(*in_stripes(rows, row_id, headings), ["stripe"]).drop("stripe")

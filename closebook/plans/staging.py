@@ -4,6 +4,7 @@ A staged result outlives any executor, cuts the lineage of an iterative plan and
 on disk, from which Spark decides whether it is small enough to broadcast.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -34,13 +35,13 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise Refused(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return _single_machine_folder()
+    return _single_machine_folder().name
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, for output that should outlive the application."""
+    """An unused path in the shared folder, for output that stays as long as that folder does."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -93,8 +94,9 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 
 @cache
-def _single_machine_folder() -> str:
-    return tempfile.mkdtemp(prefix="closebook-")
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """A new folder, which goes with all that is in it when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="closebook-", ignore_cleanup_errors=True)
 
 
 @cache

@@ -5,7 +5,7 @@ operators rely only on the id column being unique and the required columns being
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -32,6 +32,9 @@ PERIOD = "fiscal_period_id"
 SERIES = [BUDGET, ACCOUNT, CENTER]
 CELL = [*SERIES, PERIOD]
 
+# Stored lines are partitioned by these columns.
+LINE_PARTITION = (BUDGET, PERIOD)
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -429,3 +432,6 @@ FILE_LINES = Table(
 LEDGER_TABLES = {
     table.name: table for table in (PERIODS, ACCOUNTS, CENTERS, BUDGETS, LINES, RULES, JOURNALS, JOURNAL_LINES)
 }
+
+# Further rules, by which service centers charge each other. They are kept apart from those that jobs post.
+RECIPROCAL_RULES = replace(RULES, name="reciprocal_rule")

@@ -15,6 +15,8 @@ _AT_START = {
 _UNLESS_CONFIGURED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A job with a task per folder lists a few hundred partitions far more slowly than one process does.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
 

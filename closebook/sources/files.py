@@ -97,7 +97,7 @@ def read_landing_folder(
     Subfolders named ``budget_header_id=<id>`` and ``file_layout=<name>`` say what their files are
     for, and the arguments apply elsewhere. A subfolder ``file_name=<name>`` holds one file in
     several parts. Any other file is named by its path below ``folder``. Large files are read and
-    numbered by many tasks.
+    numbered by many tasks. A line ends at LF or CR LF, so a lone CR is part of its line.
     """
 
     def unescaped(text: str) -> str:
@@ -106,12 +106,12 @@ def read_landing_folder(
     def folder_value(name: str) -> str:
         return unescaped(f"nullif(regexp_extract(path, '/{name}=([^/]+)/', 1), '')")
 
-    raw = spark.read.schema("line_text STRING").text(folder, recursiveFileLookup=True)
+    raw = spark.read.schema("line_text STRING").text(folder, lineSep="\n", recursiveFileLookup=True)
     placed = raw.selectExpr(
         f"{unescaped('_metadata.file_path')} AS path",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS read_order",
-        "line_text",
+        r"IF(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text) AS line_text",
     )
     prefix = f"{Folder(spark, folder).absolute_path.rstrip('/')}/"
     path_below_folder = F.substr("path", F.instr("path", prefix) + len(prefix))

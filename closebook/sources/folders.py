@@ -1,5 +1,6 @@
 """Small control files on whatever file system Spark is configured for."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,6 +11,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
+        self._jvm = spark._jvm
         self._path_of = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_of(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -24,6 +26,15 @@ class Folder:
         matches = self._file_system.globStatus(self._child(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def partition_ids(self, columns: list[str]) -> list[list[int]]:
+        """The ids in the names of the subfolders that a write partitioned by ``columns`` has made."""
+        found = self._file_system.globStatus(self._child("/".join(f"{column}=*" for column in columns)))
+        # As one text, since fetching the paths one by one takes several calls to the JVM each.
+        apache = self._jvm.org.apache
+        listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(found))
+        pattern = "".join(rf"/{column}=(-?\d+)" for column in columns) + "(?=[,}])"
+        return [list(map(int, match.groups())) for match in re.finditer(pattern, listing)]
+
     def read(self, name: str) -> str:
         """The text of a file."""
         stream = self._file_system.open(self._child(name))

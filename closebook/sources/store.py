@@ -3,14 +3,15 @@
 Spark's file sinks cannot change two tables at once, yet a budget header must never be seen without
 its lines. So every write goes to a new folder, and one small manifest, published last, lists the
 folders that make up each table. A stopped job leaves only folders that nobody reads. No file is
-ever changed or removed.
+ever changed or removed, and reading a table is a plain scan of its folders.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
 from typing import Any
@@ -20,15 +21,15 @@ from pyspark.sql.types import StructType
 
 from closebook.errors import ConcurrentWrite
 from closebook.ledger import Ledger
-from closebook.plans.joins import few_values, lookup
 from closebook.plans.ordering import SLICE_COLUMNS, Order, cut_into_slices, number_slices
+from closebook.plans.partitions import Partitions
 from closebook.plans.staging import WRITE_OPTIONS, concurrently
-from closebook.schemas import BUDGET, LEDGER_TABLES, LINES, Table
+from closebook.schemas import LEDGER_TABLES, LINE_PARTITION, LINES, Table
 from closebook.sources.folders import Folder
 from closebook.sources.tables import table_path
 
-_PARTITIONED_BY_BUDGET = (LINES.name, "budget_summary")
-_PARTS_PER_MERGE = 8
+# Each write is a folder named like a partition, so that the folders of many writes can be read as one table.
+_WRITE = "write_id"
 
 
 @dataclass(frozen=True)
@@ -52,55 +53,92 @@ class Overwrite:
 
 
 @dataclass(frozen=True)
-class OverwriteBudgets:
-    """Drop the stored rows of ``budgets`` and add ``rows``. Other budgets are not rewritten."""
+class Replace:
+    """Drop the stored rows of some ``partitions`` and add ``rows``. No other partition is rewritten.
 
-    table: str
-    rows: DataFrame
-    budgets: DataFrame
-
-
-@dataclass(frozen=True)
-class Upsert:
-    """Add rows that supersede those with the same key, without rewriting any. A table has one such key."""
+    Budget lines are partitioned by budget and period, and may be replaced by budget alone. Any other
+    table is partitioned by the columns that it is replaced by.
+    """
 
     table: str
     rows: DataFrame
-    key: Sequence[str]
+    partitions: Partitions
 
 
-Change = Append | Overwrite | OverwriteBudgets | Upsert
+Change = Append | Overwrite | Replace
 
 
 @dataclass(frozen=True)
 class _Part:
-    """One written folder of a table."""
+    """One written folder of a table, and which of its ``partitions`` are still in use.
+
+    A table of the seed has no folders to leave out, so the partitions that it has lost are ``masked``.
+    """
 
     path: str
-    schema: dict
+    schema: str
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
-    key: Sequence[str] = ()
-    dropped_budgets: Sequence[int] = ()
-    merges: int = 0
+    partitioned_by: Sequence[str] = ()
+    partitions: Sequence[Sequence[int]] = ()
+    masked: Sequence[Sequence[int]] = ()
+
+    @property
+    def folders(self) -> list[str]:
+        """The paths to read."""
+        if not self.partitioned_by:
+            return [self.path]
+        return ["/".join([self.path, *map("{}={}".format, self.partitioned_by, ids)]) for ids in self.partitions]
+
+    def without(self, dropped: Partitions) -> _Part:
+        """This part after some partitions were replaced."""
+        if not self.partitioned_by:
+            return replace(self, masked=sorted({*map(tuple, self.masked), *dropped.values}))
+        width = len(dropped.columns)
+        return replace(self, partitions=[ids for ids in self.partitions if tuple(ids[:width]) not in dropped.values])
+
+
+@dataclass(frozen=True)
+class _Stored:
+    """A table's ``parts`` and history: the versions that last ``changed`` it and that last ``rewrote`` all of it.
+
+    ``touched`` has the version that last changed each value of its first partition column.
+    """
+
+    parts: Sequence[_Part] = ()
+    changed: int = 0
+    rewrote: int = 0
+    touched: Mapping[str, int] = field(default_factory=dict)
+
+    def after(self, change: Change, written: _Part, version: int) -> _Stored:
+        """The table once a change, whose rows are ``written``, is published as ``version``."""
+        if isinstance(change, Overwrite):
+            return _Stored([written], version, version)
+        parts, affected = self.parts, list(written.partitions)
+        if isinstance(change, Replace):
+            parts = [part.without(change.partitions) for part in parts]
+            affected += change.partitions.values
+        touched = {**self.touched, **{str(ids[0]): version for ids in affected}}
+        return _Stored([*(part for part in parts if part.folders), written], version, self.rewrote, touched)
 
 
 class LedgerStore:
-    """The ledger and the jobs' reports in a shared folder, for one writer at a time.
+    """The ledger and the jobs' reports in a shared folder, as one job or stream sees them.
 
     A new store starts from the Parquet tables in ``seed``, which it reads in place and never changes.
+    Jobs that run side by side each open the folder. Their commits succeed as long as they change different tables.
     """
 
     def __init__(self, spark: SparkSession, folder: str, seed: str | None = None) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.version = 0
+        seeded = LEDGER_TABLES.values() if seed is not None else ()
+        self._tables = {table.name: _Stored([_Part(table_path(seed, table), table.schema.json())]) for table in seeded}
+        self._progress: dict[str, Any] = {}
+        self._last_ids: dict[str, int] = {}
         self._manifests = Folder(spark, f"{self.folder}/_manifests")
-        latest = self._manifests.last_name("[0-9]*.json")
-        manifest = json.loads(self._manifests.read(latest)) if latest else _first_manifest(seed)
-        self.version: int = manifest["version"]
-        self._tables = {name: [_Part(**part) for part in parts] for name, parts in manifest["tables"].items()}
-        self._progress: dict[str, Any] = manifest["progress"]
-        self._last_ids: dict[str, int] = manifest["last_ids"]
+        self.catch_up()
 
     @property
     def ledger(self) -> Ledger:
@@ -110,7 +148,7 @@ class LedgerStore:
         def load(table: Table) -> DataFrame:
             if table.name not in tables:
                 return table.conform(self.spark.range(0))
-            return self._read([replace(part, schema=table.schema.jsonValue()) for part in tables[table.name]])
+            return self._read([replace(part, schema=table.schema.json()) for part in tables[table.name].parts])
 
         return Ledger(load)
 
@@ -120,19 +158,39 @@ class LedgerStore:
 
     def table(self, name: str) -> DataFrame:
         """A published table with all its stored columns."""
-        return self._read(self._tables[name])
+        return self._read(self._tables[name].parts)
 
     def progress(self, job: str) -> Any:
         """What a job last recorded about itself, or None."""
         return self._progress.get(job)
 
+    def changed_since(self, version: int, names: Collection[str]) -> bool:
+        """Whether a commit after ``version`` changed any of the named tables."""
+        return any(self._tables.get(name, _Stored()).changed > version for name in names)
+
+    def budgets_changed_since(self, version: int) -> set[int] | None:
+        """The budgets that gained, lost or changed lines after ``version``, or None if all lines were rewritten."""
+        lines = self._tables.get(LINES.name, _Stored())
+        return None if lines.rewrote > version else {int(key) for key, last in lines.touched.items() if last > version}
+
+    def catch_up(self) -> None:
+        """See what other jobs have published in the meantime."""
+        if latest := self._manifests.last_name("[0-9]*.json"):
+            self._adopt(json.loads(self._manifests.read(latest)))
+
     def assign_ids(self, table: Table, rows: DataFrame, order: Order = ()) -> DataFrame:
-        """Stage ``rows`` with consecutive unused ids in the table's id column. All new rows get their ids here."""
+        """Stage ``rows`` with consecutive unused ids in the table's id column."""
         sliced, last_id = concurrently(self.spark, lambda: cut_into_slices(rows, order), lambda: self._last_id(table))
         numbered, count = number_slices(sliced, table.id_column, after=last_id)
         self._last_ids[table.name] = last_id + count
         return numbered.drop(*SLICE_COLUMNS)
 
+    def reserve_ids(self, table: Table, count: int) -> int:
+        """The first of ``count`` consecutive unused ids, for rows that can work out their own without being staged."""
+        last_id = self._last_id(table)
+        self._last_ids[table.name] = last_id + count
+        return last_id + 1
+
     def commit(
         self,
         *changes: Change,
@@ -141,48 +199,49 @@ class LedgerStore:
     ) -> None:
         """Write the changes, one per table, and publish them together with the jobs' ``progress``.
 
-        ``verify`` sees the changed tables as written, and can raise to keep them unpublished.
+        ``verify`` sees the changed tables as written, and can raise to keep them unpublished. If another
+        job has changed one of the tables since this store last looked, ``ConcurrentWrite`` is raised.
         """
-        names = [change.table for change in changes]
+        names, seen = [change.table for change in changes], self.version
         if len(set(names)) < len(names):
             raise ValueError(f"A commit takes one change per table, not {names}")
-        written = concurrently(self.spark, *(partial(self._apply, change) for change in changes))
-        tables = {**self._tables, **dict(zip(names, written, strict=True))}
-        if verify is not None:
-            verify({name: self._read(tables[name]) for name in names})
-        for change in changes:
-            if isinstance(change, Overwrite):
-                self._last_ids.pop(change.table, None)
-        self._publish(tables, {**self._progress, **(progress or {})})
-
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many commits have added to as a single folder, which reads faster."""
-        self.commit(Overwrite(name, self.table(name)))
-
-    def merge_recent(self, name: str) -> None:
-        """Merge a table's newest folders once enough have gathered that were merged equally often.
-
-        A stream calls this after every batch. After n batches the table then has O(log n) folders,
-        and each row has been rewritten O(log n) times.
-        """
-        parts = self._tables[name]
-        older, recent = parts[:-_PARTS_PER_MERGE], parts[-_PARTS_PER_MERGE:]
-        if len(recent) == _PARTS_PER_MERGE and len({(part.merges, *part.key) for part in recent}) == 1:
-            merged = replace(self._write(name, self._read(recent)), key=recent[0].key, merges=recent[0].merges + 1)
-            self._publish({**self._tables, name: [*older, merged]}, self._progress)
-            self.merge_recent(name)
-
-    def _publish(self, tables: dict[str, list[_Part]], progress: dict[str, Any]) -> None:
-        version = self.version + 1
+        written = concurrently(self.spark, *(partial(self._write, change) for change in changes))
+        while not self.changed_since(seen, names):
+            tables = dict(self._tables)
+            for change, part in zip(changes, written, strict=True):
+                tables[change.table] = tables.get(change.table, _Stored()).after(change, part, self.version + 1)
+            if verify is not None:
+                verify({name: self._read(tables[name].parts) for name in names})
+            if self._publish(tables, {**self._progress, **(progress or {})}):
+                return
+        raise ConcurrentWrite(f"Another job has changed one of {names} in {self.folder}")
+
+    def _publish(self, tables: dict[str, _Stored], progress: dict[str, Any]) -> bool:
+        """Publish the next version. If another job has been quicker, adopt its version instead and return false."""
+        name = f"{self.version + 1:012d}.json"
         manifest = {
-            "version": version,
-            "tables": {name: [asdict(part) for part in parts] for name, parts in tables.items()},
+            "version": self.version + 1,
+            "tables": {table: asdict(stored) for table, stored in tables.items()},
             "progress": progress,
-            "last_ids": self._last_ids,
+            "last_ids": {table: last for table, last in self._last_ids.items() if not self._is_new(tables.get(table))},
+        }
+        is_published = self._manifests.publish(name, json.dumps(manifest))
+        self._adopt(manifest if is_published else json.loads(self._manifests.read(name)))
+        return is_published
+
+    def _adopt(self, manifest: dict[str, Any]) -> None:
+        tables = {
+            name: _Stored(**stored | {"parts": [_Part(**part) for part in stored["parts"]]})
+            for name, stored in manifest["tables"].items()
         }
-        if not self._manifests.publish(f"{version:012d}.json", json.dumps(manifest)):
-            raise ConcurrentWrite(f"Version {version} of {self.folder} was published by another job")
-        self.version, self._tables, self._progress = version, tables, progress
+        last_ids = {name: last for name, last in self._last_ids.items() if not self._is_new(tables.get(name))}
+        last_ids |= {name: max(last, last_ids.get(name, 0)) for name, last in manifest["last_ids"].items()}
+        self.version, self._progress = manifest["version"], manifest["progress"]
+        self._tables, self._last_ids = tables, last_ids
+
+    def _is_new(self, stored: _Stored | None) -> bool:
+        """Whether a table was rewritten after this store's version, so that it may hold any ids."""
+        return stored is not None and stored.rewrote > self.version
 
     def _last_id(self, table: Table) -> int:
         """The greatest id of a table that is stored, handed out or pointed at.
@@ -200,64 +259,37 @@ class LedgerStore:
         ]
         return reduce(DataFrame.union, used).selectExpr(f"greatest(max({table.id_column}), 0)").first()[0]
 
-    def _apply(self, change: Change) -> list[_Part]:
-        """Write a change and return the parts that its table then has."""
-        name, rows = change.table, change.rows
-        parts = self._tables.get(name, [])
-        match change:
-            case Append():
-                return [*parts, self._write(name, rows, change.file_format, change.options)]
-            case Overwrite():
-                return [self._write(name, rows, change.file_format, change.options)]
-            case OverwriteBudgets():
-                return self._overwrite_budgets(change, parts)
-            case Upsert():
-                return [*parts, replace(self._write(name, rows), key=change.key)]
-
-    def _overwrite_budgets(self, change: OverwriteBudgets, parts: list[_Part]) -> list[_Part]:
-        listed = few_values(change.budgets, BUDGET) if parts else []
-        if listed is None:
-            kept = lookup(self._read(parts), change.budgets.select(BUDGET).distinct(), [BUDGET], "left_anti")
-            return [self._write(change.table, kept.unionByName(change.rows, allowMissingColumns=True))]
-        kept_parts = [replace(part, dropped_budgets=sorted({*part.dropped_budgets, *listed})) for part in parts]
-        return [*kept_parts, self._write(change.table, change.rows)]
-
-    def _write(
-        self, name: str, rows: DataFrame, file_format: str = "parquet", options: Mapping[str, str] | None = None
-    ) -> _Part:
-        if table := LEDGER_TABLES.get(name):
+    def _write(self, change: Change) -> _Part:
+        rows, path = change.rows, f"{self.folder}/{change.table}/{_WRITE}={self.version + 1:06d}-{uuid.uuid4().hex}"
+        if table := LEDGER_TABLES.get(change.table):
             rows = table.with_derived(table.conform(rows))
-        path = f"{self.folder}/{name}/{self.version + 1:06d}-{uuid.uuid4().hex}"
-        part = _Part(path, rows.schema.jsonValue(), file_format, dict(options or {}))
-        partition_by = [BUDGET] if name in _PARTITIONED_BY_BUDGET else None
-        rows.write.save(path, file_format, partitionBy=partition_by, **WRITE_OPTIONS, **part.options)
-        return part
-
-    def _read(self, parts: list[_Part]) -> DataFrame:
-        frames = [self._read_part(part) for part in parts]
-        superseding = [number for number, part in enumerate(parts) if part.key and number > 0]
-        if not superseding:
-            return _union(frames)
-        key = list(parts[superseding[0]].key)
-        frames = [rows.selectExpr("*", f"{number} AS part_number") for number, rows in enumerate(frames)]
-        upserted = _union([frames[number] for number in superseding])
-        newest = upserted.groupBy(*key).max("part_number").toDF(*key, "newest")
-        standing = lookup(_union(frames), newest, key, "left").where("part_number >= ifnull(newest, 0)")
-        return standing.drop("part_number", "newest")
-
-    def _read_part(self, part: _Part) -> DataFrame:
-        schema = StructType.fromJson(part.schema)
-        rows = self.spark.read.load(part.path, part.file_format, schema, **part.options).to(schema.toNullable())
-        if part.dropped_budgets:
-            rows = rows.where(f"{BUDGET} NOT IN ({', '.join(map(str, part.dropped_budgets))})")
+        if isinstance(change, Replace):
+            part = _Part(path, rows.schema.json(), partitioned_by=change.partitions.columns)
+        else:
+            part = _Part(path, rows.schema.json(), change.file_format, dict(change.options))
+        columns = list(LINE_PARTITION if table is LINES else part.partitioned_by)
+        if not columns:
+            rows.write.save(path, part.file_format, **WRITE_OPTIONS, **part.options)
+            return part
+        # Rebalancing gives each partition few files, and still shares a very large one among tasks.
+        rows.hint("rebalance", *columns).write.save(path, part.file_format, partitionBy=columns, **WRITE_OPTIONS)
+        return replace(part, partitioned_by=columns, partitions=Folder(self.spark, path).partition_ids(columns))
+
+    def _read(self, parts: Sequence[_Part]) -> DataFrame:
+        """One scan for all parts that were written alike."""
+        alike = defaultdict(list)
+        for part in parts:
+            alike[part.path.rpartition("/")[0], part.schema, part.file_format, json.dumps(part.options)].append(part)
+        scans = [self._scan(base, group) for (base, *_), group in alike.items()]
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), scans)
+
+    def _scan(self, base: str, parts: list[_Part]) -> DataFrame:
+        first = parts[0]
+        schema = StructType.fromJson(json.loads(first.schema))
+        options = {"basePath": base} if first.partitioned_by else first.options
+        folders = [folder for part in parts for folder in part.folders]
+        rows = self.spark.read.load(folders, first.file_format, schema, **options).to(schema.toNullable())
+        for width in sorted({len(ids) for ids in first.masked}):
+            lost = frozenset(tuple(ids) for ids in first.masked if len(ids) == width)
+            rows = rows.where(~Partitions(LINE_PARTITION[:width], lost).condition)
         return rows
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
-
-
-def _first_manifest(seed: str | None) -> dict[str, Any]:
-    seeded = LEDGER_TABLES.values() if seed is not None else ()
-    tables = {table.name: [{"path": table_path(seed, table), "schema": table.schema.jsonValue()}] for table in seeded}
-    return {"version": 0, "tables": tables, "progress": {}, "last_ids": {}}

@@ -5,30 +5,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from closebook.operators import history
 from closebook.operators.history import CHANGE_COLUMNS
-from closebook.plans.joins import lookup
+from closebook.plans.partitions import Partitions
 from closebook.schemas import CENTER
-from closebook.sources.store import Change, LedgerStore, Upsert
+from closebook.sources.store import Change, LedgerStore, Replace
 from closebook.streaming.sink import Trigger, publish_batches
 
 TIMELINE = "cost_center_timeline"
 
+_BUCKET = f"pmod({CENTER}, 64) AS bucket"
+
 
 def maintain_center_history(changes: DataFrame, store: LedgerStore, trigger: Trigger = None) -> StreamingQuery:
     """Keep the versions of every center while its changes arrive late, repeated and out of order.
 
-    A batch rebuilds the timelines of just the centers it mentions, from what is stored and what is
-    new. Deletes stay in the stored timeline, as a late change may have to end at one.
+    A batch rebuilds the timelines of just the buckets of centers that it mentions, from what is stored
+    and what is new. Deletes stay in the stored timeline, as a late change may have to end at one.
     """
 
     def changes_for(arrived: DataFrame) -> list[Change]:
+        touched = Partitions.of(arrived.selectExpr(_BUCKET), "bucket")
         if store.has_table(TIMELINE):
-            known = lookup(store.table(TIMELINE), arrived.select(CENTER).distinct(), [CENTER], "left_semi")
-            arrived = arrived.unionByName(known.select(*CHANGE_COLUMNS))
-        return [Upsert(TIMELINE, history.timeline(arrived), [CENTER])]
+            arrived = arrived.unionByName(store.table(TIMELINE).where(touched.condition).select(*CHANGE_COLUMNS))
+        return [Replace(TIMELINE, history.timeline(arrived).selectExpr("*", _BUCKET), touched)]
 
     return publish_batches(changes.select(*CHANGE_COLUMNS), store, TIMELINE, changes_for, trigger)
 
 
 def center_versions(store: LedgerStore) -> DataFrame:
     """The versions that ``maintain_center_history`` has stored so far."""
-    return history.versions(store.table(TIMELINE))
+    return history.versions(store.table(TIMELINE).drop("bucket"))

@@ -9,11 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from closebook.functions.money import total
 from closebook.operators import posting, validation
 from closebook.operators.validation import Duplicates, ImportPolicy, Validation
+from closebook.plans.partitions import Partitions
 from closebook.run import Run
-from closebook.schemas import ACCOUNT, CELL, CENTER, LINES, PERIOD
+from closebook.schemas import ACCOUNT, CELL, CENTER, LINE_PARTITION, LINES, PERIOD
 from closebook.sources import files
-from closebook.sources.store import Append, Change, LedgerStore, Upsert
-from closebook.streaming.sink import Trigger, publish_batches
+from closebook.sources.store import Append, Change, LedgerStore, Replace
+from closebook.streaming.sink import Trigger, merged_into, publish_batches
 
 ACCEPTED_LINES = "import_accepted_line"
 QUARANTINED_LINES = "import_quarantined_line"
@@ -67,18 +68,19 @@ def merge_rows(
     """Merge arriving import rows into the budget lines, so that the highest ``row_id`` per cell wins.
 
     The winner of each cell is kept in ``MERGED_CELLS``, which is how a row that arrives after its
-    successor is recognised. A batch writes only the lines that it changes.
+    successor is recognised. A batch reads and rewrites only the partitions that it touches.
     """
 
     def changes_for(batch: DataFrame) -> list[Change]:
         run = Run()
-        lines = store.ledger.lines_of(batch)
-        winners = store.assign_ids(LINES, _new_winners(batch.where("NOT is_rejected"), lines, store))
-        overwritten = posting.overwrite_cells(lines, winners.where("is_stored"), run).where("is_overwritten")
+        winners = store.assign_ids(LINES, _new_winners(batch.where("NOT is_rejected"), store))
+        updates = winners.where("is_stored")
+        touched = Partitions.of(updates, *LINE_PARTITION)
+        merged = posting.overwrite_cells(store.ledger.lines.where(touched.condition), updates, run)
         inserted = posting.imported_lines(winners.where("NOT is_stored"), run)
         return [
-            Upsert(LINES.name, overwritten.drop("is_overwritten").unionByName(inserted), [LINES.id_column]),
-            Upsert(MERGED_CELLS, winners.select(*CELL, "row_id", "was_stored"), CELL),
+            Replace(LINES.name, merged.unionByName(inserted), touched),
+            merged_into(store, MERGED_CELLS, winners.select(*CELL, "row_id", "was_stored"), CELL, LINE_PARTITION),
             Append(QUARANTINED_ROWS, validation.with_messages(batch.where("is_rejected")).drop("is_rejected")),
         ]
 
@@ -93,19 +95,21 @@ def merged_cells(store: LedgerStore) -> DataFrame:
     return store.table(MERGED_CELLS).join(stored, CELL).select(*CELL, "row_id", *values, "was_stored")
 
 
-def _new_winners(accepted: DataFrame, lines: DataFrame, store: LedgerStore) -> DataFrame:
+def _new_winners(accepted: DataFrame, store: LedgerStore) -> DataFrame:
     """The last accepted row of each cell, unless an earlier batch brought a later one."""
     latest = (
         accepted.groupBy(*CELL)
         .agg(F.expr("max(struct(row_id, original_amount, adjusted_amount, spread_method_code)) AS latest"))
         .select(*CELL, "latest.*")
     )
-    stored = validation.stored_cells(lines, latest).selectExpr("*", "true AS is_stored")
+    in_reach = Partitions.of(accepted, *LINE_PARTITION).condition
+    stored = validation.stored_cells(store.ledger.lines.where(in_reach), latest).selectExpr("*", "true AS is_stored")
     winners = latest.join(stored, CELL, "left").fillna(False, ["is_stored"])
     if not store.has_table(MERGED_CELLS):
         return winners.selectExpr("*", "is_stored AS was_stored")
+    earlier = store.table(MERGED_CELLS).where(in_reach).withColumnRenamed("row_id", "merged_row_id")
     return (
-        winners.join(store.table(MERGED_CELLS).withColumnRenamed("row_id", "merged_row_id"), CELL, "left")
+        winners.join(earlier, CELL, "left")
         .where("merged_row_id IS NULL OR merged_row_id < row_id")
         .selectExpr(*winners.columns, "ifnull(was_stored, is_stored) AS was_stored")
     )

@@ -1,13 +1,15 @@
 """Publishing each micro-batch to a store exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from closebook.errors import ConcurrentWrite
+from closebook.plans.partitions import Partitions
 from closebook.plans.staging import stage, staging_scope
-from closebook.sources.store import Change, LedgerStore
+from closebook.sources.store import Change, LedgerStore, Replace
 
 # The keyword arguments of DataStreamWriter.trigger, such as {"availableNow": True}.
 Trigger = Mapping[str, object] | None
@@ -31,6 +33,7 @@ def publish_batches(
 
     The batch's number is published with its changes, so a batch that Spark replays after a restart
     changes nothing. The query's checkpoint lies in the store, because the two only make sense together.
+    Each batch sees what other jobs have published, and is worked out again if one gets in its way.
     """
     job = f"stream/{name}"
 
@@ -39,12 +42,10 @@ def publish_batches(
             # Staging runs the batch exactly once, which a replay needs too in order to rebuild the state.
             # It also moves the rows to the store's session, where adaptive execution is available.
             rows = stage(batch, store.spark)
-            published = store.progress(job)
-            if published is None or batch_id > published:
-                changes = changes_for(rows)
-                store.commit(*changes, progress={job: batch_id})
-                for change in changes:
-                    store.merge_recent(change.table)
+            store.catch_up()
+            while store.progress(job) is None or store.progress(job) < batch_id:
+                with suppress(ConcurrentWrite):
+                    store.commit(*changes_for(rows), progress={job: batch_id})
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
     if trigger:
@@ -53,6 +54,14 @@ def publish_batches(
         return writer.start(checkpointLocation=f"{store.folder}/_checkpoints/{name}")
 
 
+def merged_into(store: LedgerStore, table: str, rows: DataFrame, key: list[str], partition: Sequence[str]) -> Replace:
+    """The change by which ``rows`` supersede those with the same key. Only their partitions are read and rewritten."""
+    touched = Partitions.of(rows, *partition)
+    if store.has_table(table):
+        rows = rows.unionByName(store.table(table).where(touched.condition).join(rows, key, "left_anti"))
+    return Replace(table, rows, touched)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Let a query that starts now keep its state in RocksDB, unless the session has chosen otherwise.

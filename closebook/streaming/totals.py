@@ -8,9 +8,9 @@ from closebook.functions.money import total
 from closebook.operators import reporting
 from closebook.operators.intercompany import balances
 from closebook.operators.journals import IS_PENDING, JOURNAL
-from closebook.schemas import CELL, PERIOD
-from closebook.sources.store import Change, LedgerStore, Overwrite, Upsert
-from closebook.streaming.sink import Trigger, publish_batches
+from closebook.schemas import BUDGET, CELL, LINE_PARTITION, PERIOD
+from closebook.sources.store import Change, LedgerStore, Overwrite
+from closebook.streaming.sink import Trigger, merged_into, publish_batches
 
 LIVE_SUMMARY = "live_budget_summary"
 INTERCOMPANY_BALANCES = "intercompany_balance"
@@ -19,10 +19,10 @@ PENDING_BY_PERIOD = "pending_journals_by_period"
 
 
 def maintain_summary(lines: DataFrame, store: LedgerStore, trigger: Trigger = None) -> StreamingQuery:
-    """Keep the labelled summary of a stream of new lines. A batch writes only the cells that it touches."""
+    """Keep the labelled summary of a stream of new lines. A batch rewrites only the partitions that it touches."""
 
     def changes_for(cells: DataFrame) -> list[Change]:
-        return [Upsert(LIVE_SUMMARY, reporting.with_labels(cells, store.ledger), CELL)]
+        return [merged_into(store, LIVE_SUMMARY, reporting.with_labels(cells, store.ledger), CELL, LINE_PARTITION)]
 
     return publish_batches(reporting.cell_totals(lines), store, LIVE_SUMMARY, changes_for, trigger)
 
@@ -32,7 +32,7 @@ def maintain_intercompany_balances(lines: DataFrame, store: LedgerStore, trigger
     running = balances.entity_balances(balances.intercompany_lines(store.ledger.with_lines(lines)))
 
     def changes_for(updated: DataFrame) -> list[Change]:
-        return [Upsert(INTERCOMPANY_BALANCES, updated, balances.BALANCE)]
+        return [merged_into(store, INTERCOMPANY_BALANCES, updated, balances.BALANCE, [BUDGET])]
 
     return publish_batches(running, store, INTERCOMPANY_BALANCES, changes_for, trigger)
 
@@ -56,15 +56,15 @@ def watch_pending_journals(
     )
 
     def changes_for(updated: DataFrame) -> list[Change]:
-        pending = touched = updated.where(f"{PERIOD} IS NOT NULL")
-        if store.has_table(PENDING_JOURNALS):
-            pending = store.table(PENDING_JOURNALS).join(touched, JOURNAL, "left_anti").unionByName(touched)
-        by_period = pending.groupBy(PERIOD).agg(
+        pending = merged_into(store, PENDING_JOURNALS, updated.where(f"{PERIOD} IS NOT NULL"), [JOURNAL], [PERIOD])
+        by_period = pending.rows.groupBy(PERIOD).agg(
             F.expr("count(*) AS pending_journals"),
             F.expr("sum(line_count) AS pending_lines"),
             total("debits").alias("pending_debits"),
             F.expr("count_if(debits != credits) AS unbalanced_journals"),
         )
-        return [Upsert(PENDING_JOURNALS, touched, [JOURNAL]), Overwrite(PENDING_BY_PERIOD, by_period)]
+        if store.has_table(PENDING_BY_PERIOD):
+            by_period = by_period.unionByName(store.table(PENDING_BY_PERIOD).where(~pending.partitions.condition))
+        return [pending, Overwrite(PENDING_BY_PERIOD, by_period)]
 
     return publish_batches(per_journal, store, PENDING_JOURNALS, changes_for, trigger)

@@ -1,6 +1,8 @@
 """Comparing a Spark result with its SQL definition, row for row."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -28,6 +30,13 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
         assert got == wanted or all(map(_agree, got, wanted)), f"{got} should be {wanted}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    """What ``explain("formatted")`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def _exact_part(row: tuple) -> list[tuple]:
     return [() if value is None or isinstance(value, float) else (value,) for value in row]
 

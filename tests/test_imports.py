@@ -1,3 +1,4 @@
+import re
 import uuid
 from decimal import Decimal
 
@@ -7,9 +8,11 @@ from closebook import Refused
 from closebook.jobs import imports
 from closebook.operators import validation
 from closebook.operators.validation import Duplicates, ImportPolicy, Validation
-from closebook.schemas import BUDGET, CELL, CENTER, FILE_LINES, IMPORT_ROWS, PERIOD
+from closebook.schemas import BUDGET, CELL, CENTER, FILE_LINES, IMPORT_ROWS, LINES, PERIOD
 from closebook.sources import files, submissions
+from closebook.sources.store import Overwrite
 from closebook.sources.tables import read_table
+from tests.comparing import plan_of
 from tests.rows import LONG_AGO, NOW, account, center, file_line, import_row, line, new_run, period, values
 from tests.stopping import stop_after
 
@@ -113,6 +116,47 @@ def test_a_stopped_import_resumes_without_loss_or_repeats(make_store, submit, co
     assert values(store.table(imports.REPORT), "imported_rows") == [9]
 
 
+def test_a_resumed_import_keeps_the_files_that_it_began_with(spark, make_store, tmp_path):
+    store, run = make_store(**MASTERS), new_run()
+    (landing := tmp_path / "landing").mkdir()
+
+    def land_and_import(name, months, installments):
+        (landing / name).write_text("heading\n" + "".join(f"1,CC1,2026,{month},{month},,,\n" for month in months))
+        lines = files.read_landing_folder(spark, str(landing), 5)
+        return imports.import_files(store, lines, installments=installments, run=run)
+
+    land_and_import("b.csv", [1, 2, 3, 4], imports.Installments(2, pause_after=1))
+    outcomes = land_and_import("a.csv", [5, 6], imports.Installments())
+    assert values(outcomes, "file_name", "outcome") == [("b.csv", "IMPORTED")] * 4
+    assert values(store.ledger.lines.where(f"{BUDGET} = 5"), "final_amount") == [1, 2, 3, 4]
+
+
+def test_a_resumed_import_does_not_mind_that_its_source_was_reordered(make_store, submit):
+    store, run, rows = make_store(**MASTERS), new_run(), [import_row(1, 1, month, month) for month in range(1, 5)]
+    imports.import_rows(store, submit(rows), 5, installments=imports.Installments(2, pause_after=1), run=run)
+    imports.import_rows(store, submit(rows[::-1]), 5, run=run)
+    assert values(store.ledger.lines.where(f"{BUDGET} = 5"), "final_amount") == [1, 2, 3, 4]
+
+
+def test_merging_one_row_reads_one_budget_and_rewrites_one_partition(make_store, submit):
+    lines = [line(budget_id, 1, 1, month, 5) for budget_id in (1, 2) for month in (1, 2)]
+    store, policy = make_store(**MASTERS | {"lines": lines}), ImportPolicy(duplicates=Duplicates.UPDATE)
+    store.commit(Overwrite(LINES.name, store.ledger.lines))
+    rows, before = submit([import_row(1, 1, 2, 9)]), set(store.ledger.lines.inputFiles())
+    plan = plan_of(validation.judge(rows, store.ledger, policy))
+    assert re.search(rf"PartitionFilters: .*\({BUDGET}#\d+L = 1\)", plan)
+    imports.import_rows(store, rows, policy=policy)
+    [rewritten] = before - set(store.ledger.lines.inputFiles())
+    assert f"/{BUDGET}=1/{PERIOD}=2/" in rewritten
+    assert values(store.ledger.lines, "final_amount") == [5, 5, 5, 9]
+
+
+def test_a_lone_carriage_return_ends_no_line(spark, tmp_path):
+    (tmp_path / "plan.csv").write_bytes(b"heading\r\none\rnote\nlast\r\n")
+    lines = values(files.read_landing_folder(spark, str(tmp_path)), "line_number", "line_text")
+    assert lines == [(1, "heading"), (2, "one\rnote"), (3, "last")]
+
+
 def test_a_paused_import_has_stored_some_lines_and_no_report(make_store, submit):
     store = make_store(**MASTERS)
     rows = submit([import_row(1, 1, month, month) for month in range(1, 5)])
@@ -184,8 +228,10 @@ def test_a_database_query_is_taken_by_position(spark):
     assert rows.selectExpr("spark_partition_id()").distinct().count() == 4
     first = values(rows, "row_id", *submissions.REMOTE_COLUMNS[:7])[0]
     assert first == (80, "007", " 予算", 2026, 20, Decimal("1.2345"), None, None)
-    unnumbered = submissions.from_database(spark, url, "SELECT A, B, C, D, E, F, G FROM PLANNED")
-    assert values(unnumbered, "row_id") == list(range(1, 21))
+    for split, tasks in [({}, 1), ({"partition_column": "D"}, 4), ({"predicates": ["D < 9", "D >= 9"]}, 2)]:
+        unnumbered = submissions.from_database(spark, url, "SELECT A, B, C, D, E, F, G FROM PLANNED", None, 4, **split)
+        assert values(unnumbered, "row_id") == values(unnumbered, "fiscal_month") == list(range(1, 21))
+        assert len(unnumbered.inputFiles()) == tasks
     for arguments in [(None, "SELECT * FROM PLANNED"), (url, " "), (url, "SELECT A FROM PLANNED")]:
         with pytest.raises(Refused):
             submissions.from_database(spark, *arguments)

@@ -13,7 +13,8 @@ from closebook import Refused
 from closebook.plans import joins
 from closebook.plans.chains import chain_ends, trace_chains
 from closebook.plans.ordering import cut_into_slices, number_rows, number_within, with_neighbours
-from closebook.plans.staging import concurrently, shared_folder, stage, staging_scope
+from closebook.plans.partitions import Partitions
+from closebook.plans.staging import concurrently, shared_folder, stage, stage_result, staging_scope
 from tests.rows import values
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -106,9 +107,19 @@ def test_lookup_lets_spark_split_a_hot_key_next_to_aggregates(spark, configure,
     assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("named", [3, joins.MAX_LISTED_VALUES + 1])
-def test_where_named_keeps_the_same_rows_with_few_ids_and_with_many(spark, named):
-    assert values(joins.where_named(spark.range(-5, 2000), spark.range(named), "id"), "id") == list(range(named))
+@pytest.mark.parametrize("named", [0, 3, 1001])
+def test_partitions_select_their_rows_however_many_they_are(spark, named):
+    rows = spark.range(-5, 2000).selectExpr("id", "id DIV 3 AS a", "id % 3 AS b")
+    chosen = Partitions.of(rows.where(f"id BETWEEN -1 AND {named - 2}"), "a", "b")
+    assert values(rows.where(chosen.condition), "id") == list(range(-1, named - 1))
+
+
+def test_a_striped_join_shares_the_result_of_one_key_among_tasks(spark):
+    entities = spark.range(2000, numPartitions=1).selectExpr("1 AS key", "id")
+    pairs = joins.striped_join(entities, "id", entities.toDF("key", "other"), ["key"])
+    shares = values(pairs.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(shares) == 2000**2
+    assert len(shares) >= spark.sparkContext.defaultParallelism // 2
 
 
 def test_join_ranges_equals_a_nested_loop(spark):
@@ -170,3 +181,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(Refused, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_staged_result_outlives_what_was_staged_on_the_way(spark):
+    on_the_way = []
+
+    def compute():
+        on_the_way.append(stage(spark.range(3)))
+        return on_the_way[0].selectExpr("id + 1 AS id")
+
+    assert values(stage_result(spark, compute), "id") == [1, 2, 3]
+    assert not any(Path(file.removeprefix("file://")).exists() for file in on_the_way[0].inputFiles())

@@ -6,8 +6,9 @@ import pytest
 
 from closebook.jobs import upkeep
 from closebook.operators import reporting
-from closebook.schemas import ACCOUNT, BUDGET, BUDGETS, CENTER, PERIOD
-from closebook.sources.store import Overwrite
+from closebook.plans.partitions import Partitions
+from closebook.schemas import ACCOUNT, BUDGET, BUDGETS, CENTER, LINES, PERIOD
+from closebook.sources.store import Append, Overwrite, Replace
 from tests.rows import account, budget, line, new_run, small_company, values
 
 
@@ -35,6 +36,17 @@ def test_variance_between_two_budgets(make_ledger):
     assert reporting.variance_between(ledger, 1, 2, fiscal_year=2025).count() == 0
 
 
+def test_refreshing_follows_commits_however_their_lines_are_dated(spark, make_store):
+    lines = [line(1, 4000, 100, 1, 1), line(2, 4000, 100, 1, 2, last_modified_date_time=datetime(2030, 1, 1))]
+    store = make_store(**small_company(budgets=[budget(1), budget(2)], lines=lines))
+    upkeep.refresh_summary(store)
+    store.commit(Append(LINES.name, store.ledger.lines.where(f"{BUDGET} = 1")))
+    assert values(upkeep.refresh_summary(store), BUDGET, "total_final_amount") == [(1, 2), (2, 2)]
+    store.commit(Replace(LINES.name, store.ledger.lines.limit(0), Partitions((BUDGET,), frozenset({(2,)}))))
+    assert values(upkeep.refresh_summary(store).drop("run_id")) == values(reporting.budget_summary(store.ledger))
+    assert values(store.table(upkeep.BUDGET_SUMMARY), BUDGET) == [1]
+
+
 def test_refreshing_rewrites_only_changed_and_deleted_budgets(make_store):
     june = datetime(2026, 6, 1)
     lines = [line(budget_id, 4000, 100, 1, 1) for budget_id in (1, 2, 3)]

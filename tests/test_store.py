@@ -2,9 +2,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from closebook import ConcurrentWrite, LedgerStore
-from closebook.plans import joins
-from closebook.schemas import BUDGET, BUDGETS, JOURNALS, LINES
-from closebook.sources.store import Append, Overwrite, OverwriteBudgets, Upsert
+from closebook.plans.partitions import Partitions
+from closebook.schemas import BUDGET, BUDGETS, JOURNALS, LINE_PARTITION, LINES, PERIOD
+from closebook.sources.store import Append, Overwrite, Replace
+from tests.comparing import plan_of
 from tests.rows import budget, journal, journal_line, line, values
 
 
@@ -30,6 +31,17 @@ def test_the_second_of_two_writers_is_turned_away(spark, make_store):
     assert LedgerStore(spark, first.folder).table("numbers").count() == 1
 
 
+def test_writers_of_different_tables_both_succeed(spark, make_store):
+    first = make_store()
+    second = LedgerStore(spark, first.folder)
+    for turn in range(2):
+        first.commit(Append("numbers", spark.range(1)), progress={"first": turn})
+    second.commit(Append("others", spark.range(5)), progress={"second": 7})
+    both = LedgerStore(spark, first.folder)
+    assert (both.table("numbers").count(), both.table("others").count()) == (2, 5)
+    assert (both.progress("first"), both.progress("second")) == (1, 7)
+
+
 def test_a_ledger_does_not_change_under_its_reader(make_store):
     store = make_store(budgets=[budget(1), budget(2)])
     before = store.ledger
@@ -37,31 +49,31 @@ def test_a_ledger_does_not_change_under_its_reader(make_store):
     assert (before.budgets.count(), store.ledger.budgets.count()) == (2, 1)
 
 
-@pytest.mark.parametrize("max_listed", [1, 1000])
-def test_overwriting_budgets_leaves_the_others(spark, make_store, monkeypatch, max_listed):
-    monkeypatch.setattr(joins, "MAX_LISTED_VALUES", max_listed)
-    store = make_store(lines=[line(budget_id, 1, 1, 1, 5) for budget_id in (1, 2, 3)])
+@pytest.mark.parametrize("is_written", [False, True])
+@pytest.mark.parametrize("replaced", [2, 1001])
+def test_replacing_any_number_of_budgets_leaves_the_files_of_the_others(spark, make_store, replaced, is_written):
+    store = make_store(lines=[line(budget_id, 1, 1, 1, 5) for budget_id in (1, 2, 5000)])
+    if is_written:
+        store.commit(Overwrite(LINES.name, store.ledger.lines))
+    [untouched] = values(store.ledger.lines.where(f"{BUDGET} = 5000"), "input_file_name()")
     doubled = store.ledger.lines.where(f"{BUDGET} = 1").replace(5, 10, "final_amount")
-    store.commit(OverwriteBudgets(LINES.name, doubled, spark.range(1, 3).toDF(BUDGET)))
-    assert values(store.ledger.lines, BUDGET, "final_amount") == [(1, 10), (3, 5)]
-
-
-def test_upserts_keep_the_latest_row_per_key_through_merging_and_compaction(spark, make_store, monkeypatch):
-    monkeypatch.setattr("closebook.sources.store._PARTS_PER_MERGE", 3)
-    store = make_store()
-    store.commit(Append("latest", spark.range(20, numPartitions=1).selectExpr("id", "-1 AS turn")))
-    for turn in range(10):
-        rows = spark.range(turn, turn + 2, numPartitions=1).selectExpr("id", f"{turn} AS turn")
-        store.commit(Upsert("latest", rows, ["id"]))
-        store.merge_recent("latest")
-
-    def folders() -> int:
-        return len({path.rpartition("/")[0] for path in store.table("latest").inputFiles()})
-
-    expected = [(key, min(key, 9) if key <= 10 else -1) for key in range(20)]
-    assert (values(store.table("latest")), folders()) == (expected, 3)
-    store.compact("latest")
-    assert (values(store.table("latest")), folders()) == (expected, 1)
+    store.commit(Replace(LINES.name, doubled, Partitions.of(spark.range(1, replaced + 1).toDF(BUDGET), BUDGET)))
+    assert values(store.ledger.lines, BUDGET, "final_amount") == [(1, 10), (5000, 5)]
+    assert untouched in store.ledger.lines.inputFiles()
+
+
+def test_a_table_that_is_replaced_piece_by_piece_stays_one_pruned_scan(spark, make_store):
+    store = make_store(lines=[line(1, 1, 1, period_id, 0) for period_id in (-1, 2, 3)])
+    store.commit(Overwrite(LINES.name, store.ledger.lines))
+    for period_id in (-1, 2, -1):
+        raised = store.ledger.lines.where(f"{PERIOD} = {period_id}").replace({0: 1, 1: 2}, subset="final_amount")
+        store.commit(Replace(LINES.name, raised, Partitions.of(raised, *LINE_PARTITION)))
+    lines = LedgerStore(spark, store.folder).ledger.lines
+    assert values(lines, PERIOD, "final_amount") == [(-1, 2), (2, 1), (3, 0)]
+    assert len(lines.inputFiles()) == 3
+    plan = plan_of(lines.where(f"{PERIOD} = 2"))
+    assert plan.count("PartitionFilters: [isnotnull(fiscal_period_id") == 1
+    assert "Join" not in plan and "Union" not in plan
 
 
 def test_new_ids_avoid_dangling_references_and_each_other(spark, make_store):

@@ -7,9 +7,11 @@ from pathlib import Path
 import pytest
 
 from closebook import LedgerStore
-from closebook.schemas import CENTER
+from closebook.jobs import upkeep
+from closebook.schemas import CENTER, LINES
 from closebook.sources.tables import stream_table, table_path
 from closebook.streaming import history, imports, totals
+from tests.comparing import plan_of
 from tests.rows import (
     TABLES,
     account,
@@ -53,6 +55,23 @@ def test_summary_adds_up_across_batches(make_store, deliver):
     store = deliver(store, totals.maintain_summary, lines=[line(1, 4000, 100, 1, 7), line(1, 4000, 999, 1, 1)])
     summary = values(store.table(totals.LIVE_SUMMARY), "cost_center_name", "total_final_amount", "line_item_count")
     assert summary == [("Corporate", 12, 2), ("Finance", 1, 1)]
+    assert "Join" not in plan_of(store.table(totals.LIVE_SUMMARY))
+
+
+def test_a_stream_outlives_the_commits_of_other_jobs(spark, make_store, make_folder, tmp_path):
+    store = make_store(**small_company(journals=[journal(1, "REJECTED"), journal(2)]))
+    (inbox := tmp_path / "inbox").mkdir()
+    query = totals.maintain_summary(stream_table(spark, str(inbox), LINES), store)
+    try:
+        for amount in (5, 7):
+            Path(table_path(make_folder(lines=[line(1, 4000, 100, 1, amount)]), LINES)).rename(inbox / str(amount))
+            query.processAllAvailable()
+            upkeep.purge_journals(LedgerStore(spark, store.folder))
+    finally:
+        query.stop()
+    after = LedgerStore(spark, store.folder)
+    assert values(after.table(totals.LIVE_SUMMARY), "total_final_amount") == [12]
+    assert values(after.ledger.journals, "journal_id") == [2]
 
 
 def test_intercompany_balances_keep_zeros(make_store, deliver):

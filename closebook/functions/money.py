@@ -33,12 +33,17 @@ def exact_ratio(numerator: str, denominator: str, digits: int, decimals: int) ->
     Rounding Spark's own quotient again would be wrong next to a tie, so the numerator is shifted
     until the place where Spark rounds is the wanted one.
     """
+    return F.expr(exact_ratio_sql(numerator, denominator, digits, decimals))
+
+
+def exact_ratio_sql(numerator: str, denominator: str, digits: int, decimals: int) -> str:
+    """``exact_ratio`` as SQL text."""
     shift = Decimal(10) ** (decimals - _QUOTIENT_DECIMALS)
     shifted = f"CAST(CAST({numerator} AS DECIMAL(38, 4)) * {shift:f}BD AS DECIMAL(38, 6))"
     quotient = f"try_divide({shifted}, CAST({denominator} AS DECIMAL(38, 4)))"
     # Shifting back adds digits, and Spark would make room for them by dropping decimals.
     narrowed = f"try_cast({quotient} AS DECIMAL({min(digits, 30)}, {_QUOTIENT_DECIMALS}))"
-    return F.expr(f"CAST({narrowed} * {1 / shift:f}BD AS DECIMAL({digits}, {decimals}))")
+    return f"CAST({narrowed} * {1 / shift:f}BD AS DECIMAL({digits}, {decimals}))"
 
 
 def exceeds_share(amount: str, base: str, share: Decimal) -> Column:

@@ -9,6 +9,7 @@ from closebook.functions.money import or_zero, round_by_method, total
 from closebook.ledger import Ledger
 from closebook.operators.allocation import factors, rules, targets
 from closebook.operators.allocation.factors import BASIS, SOURCE, TARGET
+from closebook.operators.allocation.rules import Selection
 from closebook.operators.allocation.targets import RULE
 from closebook.plans.chains import chain_ends
 from closebook.plans.joins import lookup, match_patterns
@@ -25,7 +26,9 @@ class Allocation:
     """One pass of some rules over some lines. Nothing is posted."""
 
     rules: DataFrame
+    selection: Selection
     active_targets: DataFrame
+    exclusions: DataFrame
     queue: DataFrame
     results: DataFrame
 
@@ -37,13 +40,15 @@ def allocate(ledger: Ledger, running_rules: DataFrame) -> Allocation:
     the rule says, and remainders are not redistributed. A result is dropped if the target excludes
     the account or the amount is below the rule's minimum.
     """
-    queue, (active_targets, exclusions) = concurrently(
-        running_rules.sparkSession,
-        lambda: stage(rules.queue(ledger, running_rules)),
-        lambda: _targets_and_exclusions(ledger, running_rules),
+
+    def select_lines() -> tuple[Selection, DataFrame]:
+        selection = Selection.of(ledger, running_rules)
+        return selection, stage(selection.apply(rules.open_lines(ledger)))
+
+    (selection, queue), (active_targets, exclusions) = concurrently(
+        running_rules.sparkSession, select_lines, lambda: _targets_and_exclusions(ledger, running_rules)
     )
-    pairs = lookup(queue.withColumnRenamed(CENTER, SOURCE), active_targets, [RULE])
-    pairs = lookup(pairs, exclusions, ["exclude_pattern", ACCOUNT], "left_anti")
+    pairs = with_targets(queue, active_targets, exclusions)
     # A filter cannot pass a generator. Without one, Spark copies the whole computation into the filter
     # on the minimum, and the generated method grows too large for the JVM to compile.
     amount = F.explode(F.array(round_by_method("source_amount * share", "rounding_method", "decimals")))
@@ -54,7 +59,13 @@ def allocate(ledger: Ledger, running_rules: DataFrame) -> Allocation:
         .where("minimum_amount IS NULL OR abs(allocated_amount) >= minimum_amount")
         .select(*RESULT_COLUMNS, BUDGET, ACCOUNT, SOURCE, PERIOD)
     )
-    return Allocation(running_rules, active_targets, queue, results)
+    return Allocation(running_rules, selection, active_targets, exclusions, queue, results)
+
+
+def with_targets(selected: DataFrame, active_targets: DataFrame, exclusions: DataFrame) -> DataFrame:
+    """Pair rows that a rule has selected with each of its active targets that does not exclude their account."""
+    pairs = lookup(selected.withColumnRenamed(CENTER, SOURCE), active_targets, [RULE])
+    return lookup(pairs, exclusions, ["exclude_pattern", ACCOUNT], "left_anti")
 
 
 def rule_totals(results: DataFrame) -> DataFrame:

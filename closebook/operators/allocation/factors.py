@@ -33,8 +33,8 @@ _IS_FINANCIAL = f"{BASIS} IN ('REVENUE', 'EXPENSE')"
 
 def structural_factors(centers: DataFrame) -> DataFrame:
     """The HEADCOUNT and EQUAL factor from each center to each of its children."""
-    children = _parent_links(centers).join(_target_weights(centers), TARGET, "left")
-    return lookup(children, _active_children(centers), [SOURCE], "left").select(
+    children = _parent_links(centers).join(target_weights(centers), TARGET, "left")
+    return lookup(children, active_children(centers), [SOURCE], "left").select(
         TARGET,
         SOURCE,
         _factor("target_weight", "child_weight").alias("headcount_factor"),
@@ -64,17 +64,12 @@ def financial_totals(ledger: Ledger, per_budget: bool = True, pairs: DataFrame |
     pooled. With ``pairs``, only the totals that their factors need are computed.
     """
     scope = [BUDGET, PERIOD, BASIS] if per_budget else [PERIOD, BASIS]
-    bases = ledger.accounts.where("account_type IN ('R', 'X')").selectExpr(
-        ACCOUNT, f"IF(account_type = 'R', 'REVENUE', 'EXPENSE') AS {BASIS}"
-    )
-    families = ledger.centers.selectExpr(
-        CENTER, f"stack(2, {CENTER}, nullif(parent_cost_center_id, {CENTER})) AS credited_id"
-    ).where("credited_id IS NOT NULL")
+    credited = families(ledger.centers)
     if pairs is not None:
         needed = pairs.where(_IS_FINANCIAL).selectExpr(f"stack(2, {SOURCE}, {TARGET}) AS credited_id").distinct()
-        families = stage(lookup(families, needed, ["credited_id"], "left_semi"))
+        credited = stage(lookup(credited, needed, ["credited_id"], "left_semi"))
     return stage(
-        lookup(lookup(ledger.lines, bases, [ACCOUNT]), families, [CENTER])
+        lookup(_financial_lines(ledger), credited, [CENTER])
         .groupBy(*scope, "credited_id")
         .agg(
             F.expr(f"sum(IF({CENTER} = credited_id, ifnull(final_amount, 0), NULL)) AS own_total"),
@@ -91,8 +86,8 @@ def with_factors(pairs: DataFrame, centers: DataFrame, totals: DataFrame) -> Dat
     joins that its basis needs. ``pairs`` is read several times for that, so it should be cheap.
     """
     scope = _scope_of(totals)
-    structural = lookup(pairs.where(_IS_STRUCTURAL), _active_children(centers), [SOURCE], "left")
-    structural = lookup(structural, _target_weights(centers), [TARGET], "left").selectExpr(
+    structural = lookup(pairs.where(_IS_STRUCTURAL), active_children(centers), [SOURCE], "left")
+    structural = lookup(structural, target_weights(centers), [TARGET], "left").selectExpr(
         *pairs.columns,
         f"IF({BASIS} = 'EQUAL', 1, target_weight) AS measure",
         f"IF({BASIS} = 'EQUAL', child_count, child_weight) AS whole",
@@ -107,16 +102,20 @@ def with_factors(pairs: DataFrame, centers: DataFrame, totals: DataFrame) -> Dat
     )
 
 
-def _factor(measure: str, whole: str) -> Column:
-    return F.coalesce(exact_ratio(measure, whole, digits=18, decimals=10), F.expr("0BD"))
+def financial_amounts(ledger: Ledger) -> DataFrame:
+    """The ``amount`` of each revenue and expense line twice: under its budget, and under a null one for all budgets."""
+    under_both = f"explode(array({BUDGET}, NULL)) AS {BUDGET}"
+    return _financial_lines(ledger).selectExpr(under_both, PERIOD, BASIS, CENTER, "final_amount AS amount")
 
 
-def _parent_links(centers: DataFrame) -> DataFrame:
-    links = centers.selectExpr(f"{CENTER} AS {TARGET}", f"parent_cost_center_id AS {SOURCE}")
-    return lookup(links, centers.selectExpr(f"{CENTER} AS {SOURCE}"), [SOURCE], "left_semi")
+def families(centers: DataFrame) -> DataFrame:
+    """Each center with the sources whose total it counts in, as ``credited_id``: itself and its parent."""
+    both = f"stack(2, {CENTER}, nullif(parent_cost_center_id, {CENTER})) AS credited_id"
+    return centers.selectExpr(CENTER, both).where("credited_id IS NOT NULL")
 
 
-def _active_children(centers: DataFrame) -> DataFrame:
+def active_children(centers: DataFrame) -> DataFrame:
+    """The ``child_weight`` and ``child_count`` of each source that has active children."""
     return (
         centers.where("is_active AND parent_cost_center_id IS NOT NULL")
         .groupBy(F.expr(f"parent_cost_center_id AS {SOURCE}"))
@@ -124,10 +123,27 @@ def _active_children(centers: DataFrame) -> DataFrame:
     )
 
 
-def _target_weights(centers: DataFrame) -> DataFrame:
+def target_weights(centers: DataFrame) -> DataFrame:
+    """The ``target_weight`` of each active center."""
     return centers.where("is_active").selectExpr(f"{CENTER} AS {TARGET}", "allocation_weight AS target_weight")
 
 
+def _factor(measure: str, whole: str) -> Column:
+    return F.coalesce(exact_ratio(measure, whole, digits=18, decimals=10), F.expr("0BD"))
+
+
+def _parent_links(centers: DataFrame) -> DataFrame:
+    links = centers.selectExpr(f"{CENTER} AS {TARGET}", f"parent_cost_center_id AS {SOURCE}")
+    return lookup(links, centers.selectExpr(f"{CENTER} AS {SOURCE}"), [SOURCE], "left_semi")
+
+
+def _financial_lines(ledger: Ledger) -> DataFrame:
+    bases = ledger.accounts.where("account_type IN ('R', 'X')").selectExpr(
+        ACCOUNT, f"IF(account_type = 'R', 'REVENUE', 'EXPENSE') AS {BASIS}"
+    )
+    return lookup(ledger.lines, bases, [ACCOUNT])
+
+
 def _scope_of(totals: DataFrame) -> list[str]:
     return [name for name in (BUDGET, PERIOD, BASIS) if name in totals.columns]
 

@@ -1,151 +1,143 @@
 """The reciprocal method, for service centers that charge each other.
 
-A service center is one that a rule names as its source. In each budget and period it passes on what
-it receives in the same proportions as its own costs, so its gross cost G solves
+Every center first charges its own lines exactly as a plain allocation does. What a center receives on an account it
+then passes on by the shares of the rules that select that center and account. In each budget, period and account,
+the amounts R that the centers receive in all therefore solve
 
-    G[i] = direct[i] + sum over j of share[j -> i] * G[j].
+    R[i] = first[i] + sum over j of share[j -> i] * R[j].
 
-The solution is reached by passing on again and again whatever has newly arrived. Only amounts that
-still move take part in a pass, so the work shrinks as the balances converge.
+The series first * (1 + S + S^2 + ...) is summed by repeated squaring, so each pass doubles the number of allocations
+that it accounts for, and a circle that keeps only a millionth still settles in some twenty-five passes.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.money import or_zero, total
 from closebook.ledger import Ledger
-from closebook.operators.allocation.amounts import allocate
-from closebook.operators.allocation.factors import SOURCE, TARGET
+from closebook.operators.allocation import amounts, factors
+from closebook.operators.allocation.amounts import Allocation
+from closebook.operators.allocation.factors import BASIS, SOURCE, TARGET
 from closebook.plans.joins import lookup
-from closebook.plans.staging import concurrently, stage
-from closebook.schemas import BUDGET, CENTER, PERIOD
+from closebook.plans.staging import stage
+from closebook.schemas import ACCOUNT, BUDGET, CELL, CENTER, PERIOD
 
-_NODE = [BUDGET, PERIOD, CENTER]
-_HOPS_PER_PASS = 4
-_WHOLE = 1 - 1e-6
+_SCOPE = [BUDGET, ACCOUNT, PERIOD]
+_SENDER = [*_SCOPE, SOURCE]
+_RECEIVER = [*_SCOPE, TARGET]
 
+# Shares have ten decimals, so only rounding can bring their sum this close to 1.
+_WHOLE = 1 - 1e-11
+# A share below this cannot move even the largest amount by half its last decimal.
+_NEGLIGIBLE = 1e-20
 
-def settle(ledger: Ledger, rules: DataFrame, tolerance: float = 0.005, max_iterations: int = 100) -> DataFrame:
-    """The balance of every charging or charged center per budget and period, once charges have settled.
 
-    ``settled_amount`` is direct plus received minus charged, and adds up to the direct amounts
-    exactly. ``settlement_status`` is one of:
+def settle(ledger: Ledger, rules: DataFrame) -> DataFrame:
+    """The balance of every cell that charges or is charged, once the charges have settled.
+
+    ``settled_amount`` is direct plus received minus charged, and adds up to the direct amounts exactly.
+    What a center charges to itself it keeps. Where rules overlap, their shares of what was received are
+    scaled down to add up to 1. ``settlement_status`` is one of:
 
     - RECEIVER: the center charges nobody.
-    - SETTLED: less than ``tolerance`` arrived in the last iteration.
-    - CLOSED_LOOP: its charges would circle for ever among centers that keep nothing, so it makes none.
-    - UNCONVERGED: costs were still arriving after ``max_iterations``.
+    - SETTLED: it has charged its own lines and passed on what it received.
+    - CLOSED_LOOP: what it receives would circle for ever among centers that keep nothing, so it stays here.
     """
-    services = rules.where("source_cost_center_id IS NOT NULL")
-    pools, allocation = concurrently(
-        rules.sparkSession, lambda: stage(_cost_pools(ledger.lines)), lambda: allocate(ledger, services)
+    allocation = amounts.allocate(ledger, rules)
+    first = allocation.results.where(f"{SOURCE} != {TARGET}").groupBy(*_SENDER, TARGET)
+    first = stage(first.agg(total("allocated_amount").alias("charge")))
+    shares = stage(_onward_shares(ledger, _onward_routes(allocation, first)))
+    trapped = _closed_loops(shares)
+    open_shares = stage(lookup(shares, trapped, _SENDER, "left_anti"))
+    onward = lookup(open_shares, _received(first, open_shares), _SENDER).select(
+        *_SENDER, TARGET, or_zero("received * share").alias("charge")
     )
-    return solve(pools, stage(_charge_shares(allocation.results, pools)), tolerance, max_iterations)
+    return _balances(ledger.lines, first.unionByName(onward), trapped)
 
 
-def solve(pools: DataFrame, shares: DataFrame, tolerance: float, max_iterations: int) -> DataFrame:
-    """``settle`` for given ``direct_amount`` per center and given ``share`` per center and target."""
-    trapped = _closed_loops(shares)
-    open_shares = lookup(shares, trapped, _NODE, "left_anti")
-    chargers = stage(lookup(pools, open_shares.select(*_NODE).distinct(), _NODE, "left_semi"))
-    gross, restless = _gross_costs(chargers, open_shares, tolerance, max_iterations)
+def _onward_routes(allocation: Allocation, first: DataFrame) -> DataFrame:
+    """The rules' targets for every cell that a charge can reach, whether or not it has lines of its own."""
+    visited, routes = [stage(_receivers(first))], []
+    while True:
+        selected = allocation.selection.apply(visited[-1].withColumnRenamed(SOURCE, CENTER))
+        targeted = amounts.with_targets(selected, allocation.active_targets, allocation.exclusions)
+        routes.append(stage(targeted.where(f"{SOURCE} != {TARGET}").select(*_SENDER, TARGET, "target_share", BASIS)))
+        visited.append(stage(_receivers(routes[-1]).join(reduce(DataFrame.union, visited), _SENDER, "left_anti")))
+        if visited[-1].isEmpty():
+            return stage(reduce(DataFrame.union, routes))
+
+
+def _onward_shares(ledger: Ledger, routes: DataFrame) -> DataFrame:
+    """The ``share`` of what it receives that each cell passes to each target."""
+    shares = (
+        factors.with_factors(routes, ledger.centers, factors.financial_totals(ledger, pairs=routes))
+        .groupBy(*_SENDER, TARGET)
+        .agg(F.expr("double(sum(ifnull(target_share, factor))) AS share"))
+        .where("share != 0")
+    )
+    wholes = shares.groupBy(*_SENDER).agg(F.expr("greatest(sum(abs(share)), 1) AS whole"))
+    return lookup(shares, wholes, _SENDER).selectExpr(*_SENDER, TARGET, "share / whole AS share")
+
+
+def _closed_loops(shares: DataFrame) -> DataFrame:
+    """The largest set of cells that pass everything to members of the set, and are charged by one."""
+    inside, size = shares, None
+    while True:
+        charging_all = inside.groupBy(*_SENDER).agg(F.expr("sum(abs(share)) AS share")).where(f"share >= {_WHOLE}")
+        members = stage(charging_all.select(*_SENDER).join(_receivers(inside), _SENDER, "left_semi"))
+        previous_size, size = size, members.count()
+        if size in (0, previous_size):
+            return members
+        inside = _into(lookup(shares, members, _SENDER, "left_semi"), members)
+
+
+def _received(first: DataFrame, shares: DataFrame) -> DataFrame:
+    """All that each cell with ``shares`` has ``received`` in the end.
+
+    After k passes, the rows with a source hold the shares of 2 ** k allocations in a row, and those without
+    one hold what has arrived in fewer than that. One join extends both.
+    """
+    relays = shares.select(*_SENDER).distinct()
+    arrivals = first.selectExpr(*_SCOPE, f"bigint(NULL) AS {SOURCE}", TARGET, "double(charge) AS share")
+    terms = _into(shares.unionByName(arrivals), relays)
+    while True:
+        state = terms.groupBy(*_SENDER, TARGET).agg(F.sum("share").alias("share"))
+        state = stage(state.where(F.abs("share") >= _NEGLIGIBLE))
+        paths, arrived = state.where(f"{SOURCE} IS NOT NULL"), state.where(f"{SOURCE} IS NULL")
+        if paths.isEmpty():
+            return arrived.selectExpr(*_SCOPE, f"{TARGET} AS {SOURCE}", "share AS received")
+        ahead = paths.selectExpr(*_SCOPE, f"{SOURCE} AS {TARGET}", f"{TARGET} AS end_id", "share AS further")
+        terms = arrived.union(lookup(state, ahead, _RECEIVER).selectExpr(*_SENDER, "end_id", "share * further"))
+
 
-    charges = lookup(open_shares, gross, _NODE).selectExpr("*", "CAST(gross * share AS DECIMAL(28, 4)) AS charge")
+def _balances(lines: DataFrame, charges: DataFrame, trapped: DataFrame) -> DataFrame:
+    both_sides = f"stack(2, {SOURCE}, charge, NULL, {TARGET}, NULL, charge) AS ({CENTER}, charged, received)"
     entries = [
-        charges.selectExpr(
-            BUDGET,
-            PERIOD,
-            f"stack(2, {CENTER}, charge, NULL, {TARGET}, NULL, charge) AS ({CENTER}, charged, received)",
-        ),
-        trapped.selectExpr(*_NODE, "'CLOSED_LOOP' AS trouble"),
-        restless.selectExpr(*_NODE, "'UNCONVERGED' AS trouble"),
+        charges.selectExpr(*_SCOPE, both_sides),
+        lines.where("NOT is_allocated").select(*CELL, "final_amount"),
+        trapped.selectExpr(*_SCOPE, f"{SOURCE} AS {CENTER}", "true AS is_trapped"),
     ]
-    balances = (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), entries)
-        .groupBy(*_NODE)
+    status = "CASE WHEN bool_or(is_trapped) THEN 'CLOSED_LOOP' WHEN count(charged) > 0 THEN 'SETTLED'"
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
+        .groupBy(*CELL)
         .agg(
+            total("final_amount").alias("direct_amount"),
             total("received").alias("received_amount"),
             total("charged").alias("charged_amount"),
-            F.expr("ifnull(max(trouble), IF(count(charged) > 0, 'SETTLED', 'RECEIVER')) AS settlement_status"),
+            total("coalesce(final_amount, received, -charged)").alias("settled_amount"),
+            F.expr(f"{status} WHEN count(received) > 0 THEN 'RECEIVER' END AS settlement_status"),
         )
-    )
-    return balances.join(pools, _NODE, "left").select(
-        *_NODE,
-        or_zero("direct_amount").alias("direct_amount"),
-        "received_amount",
-        "charged_amount",
-        or_zero("ifnull(direct_amount, 0) + received_amount - charged_amount").alias("settled_amount"),
-        "settlement_status",
+        .where("settlement_status IS NOT NULL")
     )
 
 
-def _cost_pools(lines: DataFrame) -> DataFrame:
-    return (
-        lines.where("NOT is_allocated")
-        .groupBy(*_NODE)
-        .agg(total("final_amount").alias("direct_amount"), total("abs(final_amount)").alias("volume"))
-    )
-
+def _receivers(charges: DataFrame) -> DataFrame:
+    """The cells that are charged, as senders in their turn."""
+    return charges.selectExpr(*_SCOPE, f"{TARGET} AS {SOURCE}").distinct()
 
-def _charge_shares(results: DataFrame, pools: DataFrame) -> DataFrame:
-    """The part of its pool that a center charges to each other center, scaled down if rules overlap."""
-    charges = stage(
-        results.where(f"{SOURCE} != {TARGET} AND share > 0 AND allocated_amount != 0")
-        .groupBy(BUDGET, PERIOD, F.col(SOURCE).alias(CENTER), TARGET)
-        .agg(total("abs(allocated_amount)").alias("charge"))
-    )
-    wholes = charges.groupBy(*_NODE).agg(total("charge").alias("all_charges")).join(pools, _NODE)
-    return lookup(charges, wholes, _NODE).selectExpr(
-        *_NODE, TARGET, "CAST(charge AS DOUBLE) / CAST(greatest(all_charges, volume) AS DOUBLE) AS share"
-    )
 
-
-def _closed_loops(shares: DataFrame) -> DataFrame:
-    """The largest set of centers that charge all their costs to members of the set, and are charged by one."""
-    inside, size = shares, None
-    while True:
-        charging_all = inside.groupBy(*_NODE).agg(F.sum("share").alias("share")).where(f"share >= {_WHOLE}")
-        charged = inside.selectExpr(BUDGET, PERIOD, f"{TARGET} AS {CENTER}").distinct()
-        members = stage(charging_all.select(*_NODE).join(charged, _NODE, "left_semi"))
-        previous_size, size = size, members.count()
-        if size in (0, previous_size):
-            return members
-        inside = _into(lookup(shares, members, _NODE, "left_semi"), members)
-
-
-def _gross_costs(
-    chargers: DataFrame, shares: DataFrame, tolerance: float, max_iterations: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each charging center's gross cost, and the centers at which costs were still arriving at the end."""
-    # A link from each center to itself carries its running total, so that one join does a whole hop.
-    links = stage(
-        _into(shares, chargers)
-        .select(*_NODE, TARGET, "share")
-        .union(chargers.selectExpr(*_NODE, f"{CENTER} AS {TARGET}", "0D AS share"))
-    )
-    moving = chargers.selectExpr(*_NODE, "CAST(direct_amount AS DOUBLE) AS arriving")
-    arrivals = [moving.selectExpr(*_NODE, "arriving AS arrived")]
-    for done in range(0, max_iterations, _HOPS_PER_PASS):
-        state = moving.selectExpr(*_NODE, "arriving", "0D AS arrived")
-        for _ in range(min(_HOPS_PER_PASS, max_iterations - done)):
-            state = (
-                lookup(state, links, _NODE)
-                .groupBy(BUDGET, PERIOD, F.col(TARGET).alias(CENTER))
-                .agg(
-                    F.expr("sum(arriving * share) AS arriving"),
-                    F.expr(f"sum(IF({CENTER} = {TARGET}, arrived, arriving * share)) AS arrived"),
-                )
-            )
-        state = stage(state)
-        arrivals.append(state.select(*_NODE, "arrived"))
-        moving = state.where(F.abs("arriving") >= tolerance)
-        if moving.isEmpty():
-            break
-    return reduce(DataFrame.union, arrivals).groupBy(*_NODE).agg(F.expr("sum(arrived) AS gross")), moving
-
-
-def _into(shares: DataFrame, centers: DataFrame) -> DataFrame:
-    targets = centers.selectExpr(BUDGET, PERIOD, f"{CENTER} AS {TARGET}")
-    return lookup(shares, targets, [BUDGET, PERIOD, TARGET], "left_semi")
+def _into(charges: DataFrame, senders: DataFrame) -> DataFrame:
+    return lookup(charges, senders.withColumnRenamed(SOURCE, TARGET), _RECEIVER, "left_semi")

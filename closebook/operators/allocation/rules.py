@@ -1,6 +1,9 @@
 """Which rules run, in what order, and on which lines."""
 
+from __future__ import annotations
+
 from collections.abc import Collection
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -52,32 +55,54 @@ def waves(rules: DataFrame, productive: DataFrame) -> DataFrame:
 
 
 def queue(ledger: Ledger, rules: DataFrame) -> DataFrame:
-    """Every rule with each unallocated, non-zero line that it selects, at the line's full amount.
+    """Every rule with each unallocated, non-zero line that it selects, at the line's full amount."""
+    return Selection.of(ledger, rules).apply(open_lines(ledger))
 
-    Patterns are matched against the master tables only. The lines then meet the rules in equi-joins:
-    on the center where a rule restricts it, and on the account where it does not.
-    """
-    selectors = rules.selectExpr(
-        RULE,
-        f"source_cost_center_id AS {CENTER}",
-        _CENTER_PATTERN,
-        f"ifnull({_ACCOUNT_PATTERN}, '%') AS {_ACCOUNT_PATTERN}",
-    )
-    rule_centers, (pattern_accounts, group_wide_accounts) = concurrently(
-        rules.sparkSession,
-        lambda: stage(_selected_centers(selectors, ledger.centers)),
-        lambda: _selected_accounts(selectors, ledger.accounts),
-    )
-    open_lines = ledger.lines.where("final_amount != 0 AND NOT is_allocated").selectExpr(
+
+def open_lines(ledger: Ledger) -> DataFrame:
+    """The lines that are left to allocate."""
+    lines = ledger.lines.where("final_amount != 0 AND NOT is_allocated").selectExpr(
         "budget_line_item_id AS source_line_id", "final_amount AS source_amount", *CELL
     )
-    open_lines = lookup(open_lines, ledger.budgets.select(BUDGET), [BUDGET], "left_semi")
+    return lookup(lines, ledger.budgets.select(BUDGET), [BUDGET], "left_semi")
+
+
+@dataclass(frozen=True)
+class Selection:
+    """The centers and accounts that some rules select.
+
+    Patterns are matched against the master tables only. Rows then meet the rules in equi-joins:
+    on the center where a rule restricts it, and on the account where it does not.
+    """
 
-    by_center = lookup(open_lines, rule_centers, [CENTER])
-    by_center = lookup(by_center, pattern_accounts, [_ACCOUNT_PATTERN, ACCOUNT], "left_semi")
-    by_account = lookup(open_lines, group_wide_accounts, [ACCOUNT])
-    by_account = lookup(by_account, ledger.centers.select(CENTER), [CENTER], "left_semi")
-    return by_center.unionByName(by_account).select(RULE, *open_lines.columns)
+    all_centers: DataFrame
+    rule_centers: DataFrame
+    pattern_accounts: DataFrame
+    group_wide_accounts: DataFrame
+
+    @classmethod
+    def of(cls, ledger: Ledger, rules: DataFrame) -> Selection:
+        """Match the rules' ids and patterns against a ledger's master tables."""
+        selectors = rules.selectExpr(
+            RULE,
+            f"source_cost_center_id AS {CENTER}",
+            _CENTER_PATTERN,
+            f"ifnull({_ACCOUNT_PATTERN}, '%') AS {_ACCOUNT_PATTERN}",
+        )
+        rule_centers, accounts = concurrently(
+            rules.sparkSession,
+            lambda: stage(_selected_centers(selectors, ledger.centers)),
+            lambda: _selected_accounts(selectors, ledger.accounts),
+        )
+        return cls(ledger.centers.select(CENTER), rule_centers, *accounts)
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Every rule with each of the ``rows`` whose center and account it selects."""
+        by_center = lookup(rows, self.rule_centers, [CENTER])
+        by_center = lookup(by_center, self.pattern_accounts, [_ACCOUNT_PATTERN, ACCOUNT], "left_semi")
+        by_account = lookup(rows, self.group_wide_accounts, [ACCOUNT])
+        by_account = lookup(by_account, self.all_centers, [CENTER], "left_semi")
+        return by_center.unionByName(by_account).select(RULE, *rows.columns)
 
 
 def _selected_accounts(selectors: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -1,4 +1,4 @@
-"""Reading XML target documents, the one place where rows pass through Python.
+"""Reading XML target documents, the one place where rows of the ledger pass through Python.
 
 Spark's ``from_xml`` accepts any root element and trailing text, ignores the case of names and
 returns nested markup unescaped. Its ``xpath`` functions fail the job on a malformed document.
@@ -7,16 +7,18 @@ returns nested markup unescaped. Its ``xpath`` functions fail the job on a malfo
 import sys
 from xml.etree import ElementTree
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 ROOT = "AllocationTargets"
 ATTRIBUTES = ["CostCenterID", "CostCenterCode", "AllocationPercentage", "Priority"]
 CHILDREN = ["AccountFilter", "ExcludePattern"]
 
-_TEXT_FIELDS = ", ".join(f"{name}: string" for name in [*ATTRIBUTES, *CHILDREN, "Conditions"])
-_TARGETS_TYPE = f"array<struct<{_TEXT_FIELDS}, has_conditions: boolean>>"
+_TEXT_FIELDS = dict.fromkeys([*ATTRIBUTES, *CHILDREN, "Conditions"], pa.string())
+_TARGETS_TYPE = pa.list_(pa.struct(_TEXT_FIELDS | {"has_conditions": pa.bool_()}))
 
 # The parser travels with its tasks, so executors need no copy of this library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -24,7 +26,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def parse_targets(document: Column) -> Column:
     """The targets of a document with their values as text, or null if it is not a target document."""
-    return F.udf(_parse, _TARGETS_TYPE, useArrow=True)(document)
+    return F.arrow_udf(_parse_batch, from_arrow_type(_TARGETS_TYPE))(document)
+
+
+def _parse_batch(documents: pa.Array) -> pa.Array:
+    return pa.array(map(_parse, documents.to_pylist()), _TARGETS_TYPE)
 
 
 def _parse(document: str | None) -> list[dict] | None:

@@ -13,13 +13,16 @@ RULE = "allocation_rule_id"
 # What a document may say about a target without any effect on the allocation.
 DESCRIPTIVE_COLUMNS = ["target_priority", "account_filter", "has_conditions", "conditions_xml"]
 
+_MAY_BE_XML = f"contains(target_specification, '<{ROOT}')"
+_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _WHOLE_NUMBER = "[+-]?[0-9]+"
 _FRACTION = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
 def xml_targets(rules: DataFrame) -> DataFrame:
     """One row per target of the well-formed XML documents. An unreadable value is null."""
-    targets = rules.select(RULE, F.posexplode_outer(_parsed_xml()).alias("index", "target")).where("index IS NOT NULL")
+    elements = F.posexplode_outer(parse_targets(F.col("target_specification"))).alias("index", "target")
+    targets = rules.where(_MAY_BE_XML).select(RULE, elements).where("index IS NOT NULL")
     return targets.select(
         *_typed_fields({name: f"target.{name}" for name in ATTRIBUTES + CHILDREN}),
         "target.has_conditions",
@@ -32,17 +35,23 @@ def json_targets(rules: DataFrame) -> DataFrame:
 
     Documents converted from XML mark attributes with a leading ``@``, so both spellings are read.
     """
-    # Spark stops reading after the first JSON value. Only a document without trailing text lets it reach the marker.
-    marked = "try_parse_json(concat('{\"document\":', target_specification, ',\"complete\":true}'))"
-    arrays = [f"try_variant_get(marked, '{path}', 'array<variant>')" for path in ("$.document", f"$.document.{ROOT}")]
+    # Spark stops reading after the first JSON value. So the document is put in a list before its own hash, which it
+    # cannot forge: only a single whole value leaves the hash in second place.
+    seal = "sha2(target_specification, 256)"
+    sealed = f"""concat('[', target_specification, ',"', {seal}, '"]')"""
+    is_valid = f"get(from_json({sealed}, 'array<string>', {_STRICT_JSON}), 1) = {seal}"
+    # Elements are read as text first. A string that spells out an object is marked, or it would then pass for one.
+    document = r"""regexp_replace(target_specification, r'([\[,]\s*")(?=\s*\{)', '$1_')"""
+    arrays = f"from_json(document, 'array<string>'), from_json(document, '{ROOT} array<string>').{ROOT}"
+    keys = ", ".join(f"`{key}` string" for key in [*ATTRIBUTES, *(f"@{name}" for name in ATTRIBUTES), *CHILDREN])
     targets = (
-        rules.selectExpr(RULE, f"{marked} AS marked")
-        .where("try_variant_get(marked, '$.complete', 'boolean')")
-        .selectExpr(RULE, f"posexplode(coalesce({', '.join(arrays)})) AS (index, element)")
-        .selectExpr(RULE, "index", "try_variant_get(element, '$', 'map<string, string>') AS target")
+        rules.where(is_valid)
+        .selectExpr(RULE, f"{document} AS document")
+        .selectExpr(RULE, f"posexplode(coalesce({arrays})) AS (index, element)")
+        .selectExpr(RULE, "index", f"from_json(element, '{keys}') AS target")
     )
-    texts = {name: f"ifnull(target['{name}'], target['@{name}'])" for name in ATTRIBUTES}
-    return targets.select(*_typed_fields(texts | {name: f"target['{name}']" for name in CHILDREN}))
+    texts = {name: f"ifnull(target.{name}, target.`@{name}`)" for name in ATTRIBUTES}
+    return targets.select(*_typed_fields(texts | {name: f"target.{name}" for name in CHILDREN}))
 
 
 def resolved_targets(rules: DataFrame, centers: DataFrame) -> DataFrame:
@@ -77,7 +86,7 @@ def with_json_documents(rules: DataFrame) -> DataFrame:
 
 
 def _parsed_xml() -> Column:
-    return parse_targets(F.expr(f"IF(contains(target_specification, '<{ROOT}'), target_specification, NULL)"))
+    return parse_targets(F.expr(f"IF({_MAY_BE_XML}, target_specification, NULL)"))
 
 
 def _typed_fields(texts: dict[str, str]) -> list[Column]:

@@ -25,6 +25,18 @@ _NODE = ("cost_center_id AS id", "parent_cost_center_id AS link")
 # Where in its own chain a center's walk starts to repeat, counted from 1. Null if it never does.
 _LOOP_START = "CAST(nullif(array_position(ids, element_at(parents, -1)), 0) AS INT)"
 
+# What a center's chain up to a root, with its names and weights, says about the way down.
+_DESCENT = [
+    "size(ids) - 1 AS hierarchy_level",
+    f"array_join(reverse(names), '{PATH_DELIMITER}') AS hierarchy_path",
+    "array_join(transform(reverse(ids), node -> format_string('%010d', node)), '/') AS sort_path",
+    """aggregate(
+        reverse(weights),
+        CAST(1 AS DECIMAL(18, 10)),
+        (product, weight) -> try_cast(product * ifnull(weight, 1BD) AS DECIMAL(18, 10))
+    ) AS cumulative_weight""",
+]
+
 
 def ancestry(centers: DataFrame) -> DataFrame:
     """Each center with ``ancestor_ids``: itself, its parent and so on, every ancestor once."""
@@ -86,7 +98,7 @@ def live_tree(
     """The tree of active centers in effect on a day, with paths, child counts and cumulative weights.
 
     An excluded center hides its subtree. Without ``root_id`` the walk starts at every center that
-    has no parent, live or not. A cumulative weight too large for its column is null.
+    has no parent, live or not. A cumulative weight too large for its column is null, and so are all below it.
     """
     nodes = _live_nodes(centers, as_of, root_id, include_inactive)
     chains = _within_depth(nodes, max_depth)
@@ -102,20 +114,46 @@ def live_tree(
         .selectExpr(
             "id AS cost_center_id",
             *OWN_COLUMNS,
-            "size(ids) - 1 AS hierarchy_level",
-            f"array_join(reverse(names), '{PATH_DELIMITER}') AS hierarchy_path",
-            "array_join(transform(reverse(ids), node -> format_string('%010d', node)), '/') AS sort_path",
-            """try_cast(aggregate(
-                reverse(weights),
-                CAST(1 AS DECIMAL(28, 10)),
-                (product, weight) -> try_cast(product * ifnull(weight, 1BD) AS DECIMAL(28, 10))
-            ) AS DECIMAL(18, 10)) AS cumulative_weight""",
+            *_DESCENT,
             f"IF(size(ids) > {max_depth:d}, 0, ifnull(live_children, 0)) AS child_count",
             "has_children IS NULL AS is_leaf",
         )
     )
 
 
+def branches(centers: DataFrame) -> DataFrame:
+    """Every center under each of its ancestors and itself as ``root_cost_center_id``, with the paths from there.
+
+    ``all_active``, ``live_from`` and ``live_to`` hold for all centers on the way, so that any depth, day and choice
+    about inactive centers is a filter on these rows. ``has_active_child`` is null for a center without children.
+    """
+    along = {
+        "names": "cost_center_name",
+        "weights": "allocation_weight",
+        "flags": "is_active IS TRUE",
+        "starts": "effective_from_date",
+        "ends": "effective_to_date",
+    }
+    chains = trace_chains(centers.selectExpr(*_NODE, *(f"{value} AS {name}" for name, value in along.items())))
+    parents = centers.groupBy(F.expr("parent_cost_center_id AS id"))
+    return (
+        chains.join(centers.selectExpr("cost_center_id AS id", *OWN_COLUMNS), "id")
+        .join(parents.agg(F.expr("bool_or(is_active IS TRUE) AS has_active_child")), "id", "left")
+        .selectExpr("*", "posexplode(ids) AS (distance, root_cost_center_id)")
+        .withColumns({name: F.expr(f"slice({name}, 1, distance + 1)") for name in ["ids", *along]})
+        .selectExpr(
+            "root_cost_center_id",
+            "id AS cost_center_id",
+            *OWN_COLUMNS,
+            *_DESCENT,
+            "array_min(flags) AS all_active",
+            "array_max(starts) AS live_from",
+            "array_min(ends) AS live_to",
+            "has_active_child",
+        )
+    )
+
+
 def upward_paths(
     centers: DataFrame, wanted: DataFrame, max_names: int | None = DEFAULT_MAX_NAMES, delimiter: str = PATH_DELIMITER
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from closebook.plans.ordering import first_per_group
 from closebook.schemas import ACCOUNT, BUDGET, CELL, CENTER, PERIOD, SERIES
 
 DEFAULT_THRESHOLD_PERCENT = Decimal(100)
+VARIANCE_STATUS = "CASE sign(variance_amount) WHEN 1 THEN 'FAVORABLE' WHEN -1 THEN 'UNFAVORABLE' ELSE 'ON_TARGET' END"
 
 _BUDGET_LABELS = ["budget_code", "budget_name", "budget_type", "scenario_type", "fiscal_year"]
 _ACCOUNT_LABELS = ["account_number", "account_name", "account_type"]
@@ -112,10 +113,7 @@ def variance(
         "comparison_amount",
         "variance_amount",
         ratio("variance_amount * 100", "budget_amount").alias("variance_percentage"),
-        F.expr(
-            "CASE WHEN variance_amount > 0 THEN 'FAVORABLE' WHEN variance_amount < 0 THEN 'UNFAVORABLE'"
-            " ELSE 'ON_TARGET' END AS variance_status"
-        ),
+        F.expr(f"{VARIANCE_STATUS} AS variance_status"),
         (F.expr("budget_amount != 0") & is_large).cast("int").alias("exceeds_threshold"),
     )
 

@@ -6,11 +6,17 @@ from pyspark.sql import functions as F
 from closebook.functions.money import total
 from closebook.jobs import allocation as jobs
 from closebook.ledger import Ledger
+from closebook.operators import closing
 from closebook.operators.allocation import amounts, factors, reciprocal, rules, targets
+from closebook.operators.allocation.factors import SOURCE, TARGET
 from closebook.operators.allocation.targets import RULE
+from closebook.plans.joins import report_grid
+from closebook.plans.ordering import number_rows
+from closebook.plans.staging import stage
 from closebook.queries.common import REPORTING_DATE, new_store, reporting_run
-from closebook.schemas import CELL, CENTERS, LINES, RULES
+from closebook.schemas import BUDGET, CELL, CENTERS, LINES, PERIOD, RECIPROCAL_RULES, RULES
 from closebook.sources.tables import read_table
+from closebook.sql_functions import register_allocation_factor
 
 
 def allocate_costs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +47,13 @@ def allocate_costs_reciprocal(spark: SparkSession, data_dir: str) -> DataFrame:
     return reciprocal.settle(ledger, _live(ledger.rules))
 
 
+def settle_service_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The settled balances when the further rules by which service centers charge each other run with the others."""
+    ledger = Ledger.from_parquet(spark, data_dir)
+    both = _live(ledger.rules.unionByName(read_table(spark, data_dir, RECIPROCAL_RULES)))
+    return reciprocal.settle(ledger, number_rows(both, RULE))  # The two tables may use the same ids.
+
+
 def allocation_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per rule, what it selects and allocates, with a warning if it has no active target."""
     return amounts.rule_report(_allocation(spark, data_dir))
@@ -103,6 +116,20 @@ def allocation_factors_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.financial_factors(Ledger.from_parquet(spark, data_dir), per_budget=False)
 
 
+def sql_allocation_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From SQL, all four factors between each rule's source and targets, in every period that has a budget in force."""
+    ledger = Ledger.from_parquet(spark, data_dir)
+    register_allocation_factor(ledger)
+    named = targets.resolved_targets(ledger.rules, ledger.centers).join(ledger.rules.select(RULE, SOURCE), RULE)
+    in_force = closing.active_budgets(ledger.periods, ledger.budgets).select(PERIOD, BUDGET)
+    asked = stage(report_grid(named.select(SOURCE, TARGET).dropna().distinct(), TARGET, in_force))
+    calls = [
+        f"allocation_factor({SOURCE}, {TARGET}, '{basis}', {PERIOD}, {BUDGET}) AS {basis.lower()}_factor"
+        for basis in ("HEADCOUNT", "EQUAL", "REVENUE", "EXPENSE")
+    ]
+    return asked.selectExpr("*", *calls)
+
+
 def _live(all_rules: DataFrame) -> DataFrame:
     return rules.live_rules(all_rules, REPORTING_DATE)
 

@@ -11,6 +11,7 @@ from closebook.plans.staging import stage
 from closebook.queries.common import REPORTING_DATE, new_store
 from closebook.schemas import CENTER, CENTER_CHANGES, CENTERS, PERIODS
 from closebook.sources.tables import read_table
+from closebook.sql_functions import register_expand_branch
 
 BEFORE_REORGANISATION = datetime(2025, 1, 1)
 
@@ -25,6 +26,12 @@ def hierarchy_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy.live_tree(read_table(spark, data_dir, CENTERS), REPORTING_DATE).drop(*hierarchy.OWN_COLUMNS)
 
 
+def sql_expand_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From SQL, the tree below every center in turn, with inactive centers, also where it is cut off or loops."""
+    register_expand_branch(Ledger.from_parquet(spark, data_dir), REPORTING_DATE)
+    return spark.sql("SELECT * FROM expand_branch(NULL, include_inactive => true)")
+
+
 def hierarchy_upward_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """A label of up to 20 ancestor names for every center in use, also where the tree is broken."""
     ledger = Ledger.from_parquet(spark, data_dir)

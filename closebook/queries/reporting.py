@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from closebook.jobs import upkeep
 from closebook.ledger import Ledger
-from closebook.operators import reporting
-from closebook.queries.common import new_store, reporting_run
-from closebook.schemas import CELL, LINES
+from closebook.operators import closing, reporting
+from closebook.queries.common import REPORTING_DATE, new_store, reporting_run
+from closebook.schemas import BUDGET, CELL, LINES, PERIOD
 from closebook.sources.tables import read_table
+from closebook.sql_functions import register_compare_budgets
 
 START_OF_MONTH = datetime(2026, 6, 1)
 
@@ -33,6 +34,21 @@ def budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.variance(Ledger.from_parquet(spark, data_dir))
 
 
+def sql_compare_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From SQL, this year's expenses in the budget in force against each other budget that spans the reporting date."""
+    ledger = Ledger.from_parquet(spark, data_dir)
+    register_compare_budgets(ledger)
+    is_current = F.lit(REPORTING_DATE).between(F.col("period_start_date"), F.col("period_end_date"))
+    in_force = closing.active_budgets(ledger.periods.where(is_current).orderBy(PERIOD).limit(1), ledger.budgets).first()
+    call = f"SELECT * FROM compare_budgets({{}}, {{}}, {REPORTING_DATE.year}, NULL, 'X', 10)".format
+    calls = []
+    if in_force is not None:
+        is_rival = f"{in_force[PERIOD]} BETWEEN start_period_id AND end_period_id AND {BUDGET} != {in_force[BUDGET]}"
+        rivals = ledger.budgets.where(is_rival).select(BUDGET).collect()  # The versions of one plan, so a handful.
+        calls = [call(in_force[BUDGET], rival[BUDGET]) for rival in rivals]
+    return spark.sql(" UNION ALL ".join(calls) or call("NULL", "NULL"))
+
+
 def variance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The variances rolled up the tree, so that each manager sees their whole area."""
     ledger = Ledger.from_parquet(spark, data_dir)

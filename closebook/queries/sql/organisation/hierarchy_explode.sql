@@ -6,7 +6,7 @@ WITH RECURSIVE tree AS (
     UNION ALL
     SELECT c.cost_center_id, c.parent_cost_center_id, t.hierarchy_level + 1,
         t.hierarchy_path || ' > ' || c.cost_center_name, t.sort_path || printf('/%010d', c.cost_center_id),
-        round(t.cumulative_weight::DECIMAL(28, 10) * coalesce(c.allocation_weight, 1), 10)
+        try_cast(round(t.cumulative_weight::DECIMAL(28, 10) * coalesce(c.allocation_weight, 1), 10) AS DECIMAL(18, 10))
     FROM tree t JOIN cost_center c ON c.parent_cost_center_id = t.cost_center_id
     WHERE t.hierarchy_level < 10 AND c.is_active
         AND coalesce(c.effective_from_date <= DATE '2026-06-30', true)

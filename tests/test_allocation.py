@@ -10,8 +10,8 @@ from closebook.jobs.allocation import WARNINGS, allocate_costs, allocate_in_wave
 from closebook.operators.allocation import amounts, factors, reciprocal, targets
 from closebook.operators.allocation.factors import BASIS, SOURCE, TARGET
 from closebook.operators.allocation.targets import RULE
-from closebook.queries.allocation import allocate_costs_reciprocal
-from closebook.schemas import BUDGET, CENTER, PERIOD
+from closebook.queries.allocation import allocate_costs_reciprocal, settle_service_circles
+from closebook.schemas import ACCOUNT, BUDGET, CENTER, PERIOD
 from tests.rows import center, line, new_run, rule, small_company, values
 
 
@@ -121,6 +121,10 @@ def test_only_valid_json_gives_targets(make_ledger):
         "[{'CostCenterID': 1}]",
         '{"allocationtargets": [{}]}',
         '{"AllocationTargets": {"CostCenterID": 1}}',
+        '[{"CostCenterID": 1}],"x":1',
+        '[{"CostCenterID": 1}],"x"]',
+        '[{"CostCenterID": NaN}]',
+        '[{"CostCenterID": 3, "note": 1, "note": 2}, "{\\"CostCenterID\\": 4}"]',
     ]
     rules = make_ledger(rules=[rule(number, 1, text) for number, text in enumerate(documents)]).rules
     assert [row[:6] for row in values(targets.json_targets(rules))] == [
@@ -128,45 +132,63 @@ def test_only_valid_json_gives_targets(make_ledger):
         (0, 2, None, None, None, None),
         (0, 3, None, None, None, None),
         (1, 1, None, " A ", None, None),
+        (10, 1, 3, None, None, None),
+        (10, 2, None, None, None, None),
     ]
 
 
-def settle(make_ledger, direct: dict[int, int], charges: dict[int, dict[int, float]], **arguments) -> dict:
+def settle(make_ledger, direct: dict[int, dict[int, int]], charges: dict[int, dict[int, float]]) -> dict:
+    """Settle amounts per account and center. Every second rule picks its source by pattern."""
     ledger = make_ledger(
         **small_company(
             centers=[center(center_id) for center_id in range(10)],
-            lines=[line(1, 5000, center_id, 1, amount) for center_id, amount in direct.items()],
-            rules=[rule(source, source, shares(by_center)) for source, by_center in charges.items()],
+            lines=[line(1, number, at, 1, amount) for number, own in direct.items() for at, amount in own.items()],
+            rules=[
+                rule(source, source if source % 2 else None, shares(to), source_cost_center_pattern=f"_C{source}")
+                for source, to in charges.items()
+            ],
         )
     )
-    return {row[CENTER]: row for row in reciprocal.settle(ledger, ledger.rules, **arguments).collect()}
+    return {(row[ACCOUNT], row[CENTER]): row for row in reciprocal.settle(ledger, ledger.rules).collect()}
 
 
-def test_reciprocal_charges_solve_the_linear_system(make_ledger):
-    direct = {0: 600_000, 1: 116_000, 2: -5_000, 3: 400_000}
+def test_one_hop_of_the_reciprocal_method_is_the_dry_run(make_ledger):
+    lines = [line(1, 5000, 100, 1, 100), line(1, 4000, 100, 1, -300)]
+    rules = [rule(1, 100, shares({110: 1}), source_account_pattern="5%"), rule(2, 100, shares({120: 0.33333}))]
+    ledger = make_ledger(**small_company(lines=lines, rules=rules))
+    received = reciprocal.settle(ledger, ledger.rules).where("settlement_status = 'RECEIVER'")
+    dry_run = values(amounts.allocate(ledger, ledger.rules).results, ACCOUNT, TARGET, "allocated_amount")
+    assert values(received, ACCOUNT, CENTER, "received_amount") == dry_run
+    assert dry_run == [(4000, 120, -100), (5000, 110, 100), (5000, 120, Decimal("33.33"))]
+
+
+def test_reciprocal_charges_solve_the_linear_system_of_each_account(make_ledger):
+    direct = {5000: {0: 600_000, 1: 116_000, 2: -5_000, 3: 400_000}, 4000: {0: -900_000}}
     charges = {0: {1: 0.2, 3: 0.3, 4: 0.5}, 1: {0: 0.1, 2: 0.4, 4: 0.5}, 2: {0: 0.5, 1: 0.25}}
     settled = settle(make_ledger, direct, charges)
 
     matrix = np.array([[charges.get(source, {}).get(target, 0) for target in range(5)] for source in range(5)])
-    gross = np.linalg.solve(np.eye(5) - matrix.T, [direct.get(center_id, 0) for center_id in range(5)])
-    kept = gross * (1 - matrix.sum(axis=1))
-    assert [float(settled[center_id].settled_amount) for center_id in range(5)] == pytest.approx(kept, abs=0.01)
-    assert sum(row.settled_amount for row in settled.values()) == sum(direct.values())
-    assert [settled[center_id].settlement_status for center_id in range(5)] == ["SETTLED"] * 3 + ["RECEIVER"] * 2
+    for account_id, own in direct.items():
+        gross = np.linalg.solve(np.eye(5) - matrix.T, [own.get(center_id, 0) for center_id in range(5)])
+        rows = [settled[account_id, center_id] for center_id in range(5)]
+        assert [float(row.settled_amount) for row in rows] == pytest.approx(gross * (1 - matrix.sum(axis=1)), abs=0.001)
+        assert sum(row.settled_amount for row in rows) == sum(own.values())
+        assert [row.settlement_status for row in rows] == ["SETTLED"] * 3 + ["RECEIVER"] * 2
 
 
-def test_reciprocal_reports_loops_that_cannot_or_do_not_settle(make_ledger):
+def test_reciprocal_settles_a_slow_loop_and_reports_one_that_cannot_settle(make_ledger):
     charges = {0: {1: 1}, 1: {0: 1}, 2: {3: 0.99, 4: 0.01}, 3: {2: 1}, 5: {0: 1}}
-    settled = settle(make_ledger, dict.fromkeys(charges, 100), charges, max_iterations=6)
-    statuses = [settled[center_id].settlement_status for center_id in range(6)]
-    assert statuses == ["CLOSED_LOOP", "CLOSED_LOOP", "UNCONVERGED", "UNCONVERGED", "RECEIVER", "SETTLED"]
-    assert sum(row.settled_amount for row in settled.values()) == 500
+    settled = settle(make_ledger, {5000: dict.fromkeys(charges, 100)}, charges)
+    statuses = ["CLOSED_LOOP", "CLOSED_LOOP", "SETTLED", "SETTLED", "RECEIVER", "SETTLED"]
+    assert [settled[5000, center_id].settlement_status for center_id in range(6)] == statuses
+    assert [settled[5000, center_id].settled_amount for center_id in range(6)] == [200, 100, 0, 0, 200, 0]
 
 
-def test_reciprocal_keeps_every_total_of_the_sample(spark, sample_data):
-    totals = allocate_costs_reciprocal(spark, str(sample_data / "sf0.01")).groupBy(BUDGET, PERIOD).sum()
-    assert set(values(totals, "`sum(settled_amount)` = `sum(direct_amount)`")) == {True}
-    assert max(values(totals, "`sum(charged_amount)`")) > 0
+@pytest.mark.parametrize("query", [allocate_costs_reciprocal, settle_service_circles])
+def test_reciprocal_keeps_every_total_of_the_sample(spark, sample_data, query):
+    totals = query(spark, str(sample_data / "sf0.01")).groupBy(BUDGET, ACCOUNT, PERIOD).sum().collect()
+    assert all(row["sum(settled_amount)"] == row["sum(direct_amount)"] for row in totals)
+    assert max(row["sum(charged_amount)"] for row in totals) > 0
 
 
 def test_rule_report_lists_rules_without_results(make_ledger):

@@ -106,3 +106,9 @@ def test_merging_the_feed_keeps_other_columns_and_is_repeatable(spark, make_fold
         displaced = values(store.table(upkeep.DISPLACED_CENTERS), "cost_center_name", "displaced_by", "valid_to")
         assert displaced == [("C1", "REPLACED", FEBRUARY), ("C2", "REMOVED", FEBRUARY)]
     assert values(actions, "merge_action") == ["KEPT"] * 3
+
+
+def test_a_weight_that_overflows_is_null_all_the_way_down(make_ledger):
+    ledger = make_ledger(centers=[center(1, weight=99999), center(2, 1, weight=99999), center(3, 2, weight="0.0001")])
+    weights = values(hierarchy.live_tree(ledger.centers, TODAY), CENTER, "cumulative_weight")
+    assert weights == [(1, 99999), (2, None), (3, None)]

@@ -15,12 +15,28 @@ from closebook.operators.intercompany import balances, matching
 from closebook.operators.intercompany.balances import Tolerance
 from closebook.plans.staging import concurrently, stage
 from closebook.run import Run
-from closebook.schemas import BUDGET, JOURNAL_LINES, JOURNALS
+from closebook.schemas import BUDGET, JOURNAL_LINES, JOURNALS, MONEY
 from closebook.sources.store import Append, Change, LedgerStore, Overwrite
 
 SUMMARY = "reconciliation_summary"
 EXPOSURE = "reconciliation_exposure"
 DOCUMENTS = "reconciliation_report"
+HEADERS = "reconciliation_report_header"
+
+# The columns of a report's header and their names in XML, where "_" marks an attribute.
+_HEADER_NAMES = {
+    BUDGET: "_BudgetID",
+    "reconciliation_id": "_ReconciliationID",
+    "reconciliation_date": "_Date",
+    "tolerance_amount": "_ToleranceAmount",
+    "tolerance_percent": "_TolerancePercent",
+    "total_pairs": "TotalPairs",
+    "reconciled_pairs": "ReconciledPairs",
+    "unreconciled_pairs": "UnreconciledPairs",
+    "total_variance": "TotalVariance",
+    "out_of_tolerance_variance": "OutOfToleranceVariance",
+    "unreconciled_variance": "UnreconciledVariance",
+}
 
 # A list of entity codes, the same as comma-separated text, or a mapping of centers to entities.
 Entities = Collection[str] | str | DataFrame | None
@@ -102,9 +118,11 @@ def write_report(
     entities: Entities = None,
     tolerance: Tolerance = Tolerance(),
     run: Run | None = None,
+    report_date: date | None = None,
 ) -> DataFrame:
     """Publish the pairs with their line matches as XML, beside the summary and the exposure per entity.
 
+    Each budget gets a header with the run's id, the date (by default the run's), the tolerances and its statistics.
     Returns the graded pairs in order of urgency, each with the ``match_count`` found in the written documents.
     """
     run = run or Run()
@@ -117,8 +135,16 @@ def write_report(
         lambda: matching.rank_by_urgency(matching.grade_pairs(lines, pairs, tolerance), ledger.accounts),
         lambda: matching.closest_matches(lines, pairs, tolerance),
     )
+    particulars = {
+        "reconciliation_id": F.lit(run.run_id),
+        "reconciliation_date": F.lit(str(report_date or run.day)),  # Spark would write a date attribute as a number.
+        "tolerance_amount": F.lit(tolerance.amount).cast(MONEY),
+        "tolerance_percent": F.lit(tolerance.share).try_cast("decimal(5, 4)"),
+    }
+    headers = matching.report_statistics(ledger.budgets, ranked).withColumns(particulars).select(*_HEADER_NAMES)
     tags = {"rootTag": "IntercompanyReconciliation", "rowTag": "Pair"}
     store.commit(
+        Overwrite(HEADERS, headers.toDF(*_HEADER_NAMES.values()), "xml", tags | {"rowTag": "Header"}),
         Overwrite(DOCUMENTS, matching.report_documents(ranked, matches), "xml", tags),
         Append(SUMMARY, run.tag(balances.summary(ledger.budgets, pairs)), "json"),
         Append(EXPOSURE, run.tag(balances.exposure(balances.budget_entities(ledger, mapping), pairs)), "json"),
@@ -131,6 +157,12 @@ def write_report(
     return ranked.join(written, [BUDGET, "report_rank"], "left")
 
 
+def report_headers(store: LedgerStore) -> DataFrame:
+    """The headers of the last written report, one row per budget."""
+    headers = store.table(HEADERS).toDF(*_HEADER_NAMES)
+    return headers.withColumn("reconciliation_date", F.to_date("reconciliation_date"))
+
+
 def _entity_mapping(ledger: Ledger, entities: Entities) -> DataFrame:
     if isinstance(entities, DataFrame):
         return entities

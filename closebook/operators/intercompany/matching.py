@@ -6,13 +6,13 @@ side can be huge, so no operator here forms the combinations of lines.
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from closebook.functions.money import format_amount, or_zero, ratio
 from closebook.operators.intercompany.balances import BALANCE, ENTITY, PAIR, PARTNER, Tolerance
-from closebook.plans.joins import lookup
-from closebook.plans.ordering import cut_into_slices, number_within, with_neighbours
+from closebook.plans.joins import lookup, striped_join
+from closebook.plans.ordering import cut_into_slices, first_per_group, number_within, with_neighbours
 from closebook.schemas import ACCOUNT, BUDGET, PERIOD
 
 MATCHES_PER_DOCUMENT = 1000
@@ -22,16 +22,13 @@ _SMALLEST_AMOUNT = Decimal("0.0001")
 _NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
 
-def closest_matches(
-    lines: DataFrame, pairs: DataFrame, tolerance: Tolerance = Tolerance(), whole_account: bool = False
-) -> DataFrame:
+def closest_matches(lines: DataFrame, pairs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """For each pair and line of its first entity, the candidate that comes closest to offsetting the line.
 
     Candidates and wanted amounts are sorted together, so the closest candidate is the nearest one
-    below or above. Ties go to the lowest id. With ``whole_account`` every line of the budget on the
-    partner account is a candidate, whatever its entity and period.
+    below or above. Ties go to the lowest id.
     """
-    pool = [BUDGET, PARTNER] if whole_account else [BUDGET, PARTNER, "entity2_code", PERIOD]
+    pool = [BUDGET, PARTNER, "entity2_code", PERIOD]
     candidates = (
         lines.selectExpr(BUDGET, f"{ACCOUNT} AS {PARTNER}", f"{ENTITY} AS entity2_code", PERIOD, "amount", "line_id")
         .groupBy(*pool, "amount")
@@ -51,7 +48,46 @@ def closest_matches(
         .where("source_line_id IS NOT NULL")
         .selectExpr(*PAIR, "source_line_id", "-amount AS own", f"least({', '.join(offers)}) AS best")
     )
-    return _describe_matches(matched, tolerance)
+    return _describe_matches(matched, tolerance, *PAIR)
+
+
+def closest_on_partner_account(lines: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
+    """For each line, the other line anywhere on its partner account that comes closest to offsetting it.
+
+    The entity and period of both lines show a booking that went astray. Among equally close lines the lowest id wins.
+    """
+    pool = [BUDGET, PARTNER]
+    this = f"struct(line_id, amount, {ENTITY}, {PERIOD}) AS line"
+    offered = lines.selectExpr(BUDGET, f"{ACCOUNT} AS {PARTNER}", "amount", this)
+    # Two lines of each amount are enough, since at most one of them is the line that asks.
+    candidates = (
+        first_per_group(offered, "rank", [*pool, "amount"], ["line.line_id"], 2)
+        .groupBy(*pool, "amount")
+        .agg(F.collect_list("line").alias("offers"), F.lit(0).alias("side"))
+    )
+    # On an account that is its own partner, a line may be its own nearest. It also looks to both sides of itself.
+    places = f"IF({ACCOUNT} = {PARTNER}, 3, 1)"
+    spots = f"inline(slice(array((0 - amount, 1), (amount + 0, -1), (amount + 0, 1)), 1, {places})) AS (amount, side)"
+    probes = lines.selectExpr(*pool, this, spots)
+    in_order = cut_into_slices(
+        probes.unionByName(candidates, allowMissingColumns=True), [*pool, "amount", "side", "line.line_id"]
+    )
+    best = """array_min(transform(
+        filter(flatten(array_compact(array(below, above))), offer -> offer.line_id != line.line_id),
+        offer -> struct(abs(offer.amount + line.amount) AS gap, offer.line_id, offer.amount, offer AS offer)))"""
+    matched = (
+        with_neighbours(in_order, pool, "offers", before="below", after="above")
+        .where("line IS NOT NULL")
+        .groupBy(BUDGET, "line")
+        .agg(F.expr(f"min({best}) AS best"))
+        .selectExpr("*", "line.line_id AS source_line_id", "line.amount AS own")
+    )
+    whereabouts = [
+        F.expr(f"{line}.{column} AS {side}_{name}")
+        for side, line in (("source", "line"), ("target", "best.offer"))
+        for column, name in ((ENTITY, ENTITY), (PERIOD, "period_id"))
+    ]
+    return _describe_matches(matched, tolerance, BUDGET, *whereabouts)
 
 
 def grade_pairs(lines: DataFrame, pairs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
@@ -96,6 +132,25 @@ def rank_by_urgency(graded: DataFrame, accounts: DataFrame) -> DataFrame:
     return number_within(labelled, "report_rank", [BUDGET], order)
 
 
+def report_statistics(budgets: DataFrame, graded: DataFrame) -> DataFrame:
+    """Per budget, its ``grade_pairs`` counted and their absolute variances summed. A sum over no pairs is null."""
+    counted = {
+        "total_pairs": "true",
+        "reconciled_pairs": "detail_status = 'RECONCILED'",
+        "unreconciled_pairs": "detail_status = 'UNRECONCILED'",
+    }
+    summed = {
+        "total_variance": "true",
+        "out_of_tolerance_variance": "detail_status != 'RECONCILED'",
+        "unreconciled_variance": "detail_status = 'UNRECONCILED'",
+    }
+    figures = graded.groupBy(BUDGET).agg(
+        *(F.expr(f"count_if({test}) AS {name}") for name, test in counted.items()),
+        *(F.expr(f"sum(abs(variance_amount)) FILTER (WHERE {test}) AS {name}") for name, test in summed.items()),
+    )
+    return budgets.select(BUDGET).join(figures, BUDGET, "left").fillna(0, list(counted))
+
+
 def report_documents(ranked: DataFrame, matches: DataFrame) -> DataFrame:
     """Pairs with their matches nested, shaped for Spark's XML writer, where ``_`` marks an attribute.
 
@@ -126,7 +181,7 @@ def report_documents(ranked: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def _describe_matches(matched: DataFrame, tolerance: Tolerance) -> DataFrame:
+def _describe_matches(matched: DataFrame, tolerance: Tolerance, *leading: str | Column) -> DataFrame:
     """Classify, score and spell out the match of each ``own`` amount with its ``best`` candidate."""
     match_type = (
         "CASE WHEN best IS NULL THEN 'UNMATCHED_SOURCE' WHEN best.gap = 0 THEN 'EXACT'"
@@ -135,7 +190,7 @@ def _describe_matches(matched: DataFrame, tolerance: Tolerance) -> DataFrame:
     score = F.coalesce(ratio("abs(own) - abs(difference_amount)", "abs(own)"), F.expr("IF(best.gap = 0, 1D, 0D)"))
     amounts = map(format_amount, ("own", "ifnull(best.amount, 0)", "difference_amount"))
     return matched.withColumn("difference_amount", or_zero("own + ifnull(best.amount, 0)")).select(
-        *PAIR,
+        *leading,
         "source_line_id",
         F.expr("best.line_id AS target_line_id"),
         F.expr(f"{match_type} AS match_type"),
@@ -165,5 +220,5 @@ def _facing(own: DataFrame, other: DataFrame, shared: list[str]) -> GroupedData:
     mirrored = other.selectExpr(
         BUDGET, f"{ACCOUNT} AS {PARTNER}", *shared, f"{ENTITY} AS entity2_code", "struct(*) AS other"
     )
-    facing = lookup(own.withColumnRenamed(ENTITY, "entity1_code"), mirrored, [BUDGET, PARTNER, *shared])
+    facing = striped_join(own, ENTITY, mirrored, [BUDGET, PARTNER, *shared]).withColumnRenamed(ENTITY, "entity1_code")
     return facing.where("entity1_code != entity2_code").groupBy(*PAIR)

@@ -68,7 +68,7 @@ def intercompany_line_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intercompany_account_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closest offsetting line anywhere on the partner account, to find bookings in the wrong period or entity."""
-    return matching.closest_matches(*_lines_and_pairs(spark, data_dir), whole_account=True).select(*_MATCH)
+    return matching.closest_on_partner_account(stage(balances.intercompany_lines(Ledger.from_parquet(spark, data_dir))))
 
 
 def intercompany_pair_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +96,13 @@ def reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select(*PAIR, "report_rank", "account_number", "detail_status", "variance_amount", "match_count")
 
 
+def reconciliation_report_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report, and read back each budget's header: run, date, tolerances and statistics."""
+    store = new_store(spark, data_dir, "reconciliation")
+    reconciliation.write_report(store, run=reporting_run())
+    return reconciliation.report_headers(store)
+
+
 def _lines_and_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     lines = stage(balances.intercompany_lines(Ledger.from_parquet(spark, data_dir)))
     return lines, stage(balances.pair_balances(balances.entity_balances(lines)))

@@ -101,3 +101,23 @@ def test_large_sides_are_matched_without_forming_their_combinations(spark, make_
     inputs = balances.intercompany_lines(ledger), balances.ledger_pairs(ledger)
     assert values(matching.grade_pairs(*inputs), "exact_matches", "partial_matches") == [(size, size * size - size)] * 2
     assert values(matching.closest_matches(*inputs).groupBy("match_type").count()) == [("EXACT", 2 * size)]
+
+
+def test_a_stray_booking_is_found_in_any_period_or_entity_but_no_line_matches_itself(make_ledger):
+    wrong_period = [line(1, 1, 1, 6, 10), line(1, 2, 3, 7, -10)]
+    wrong_entity = [line(1, 1, 1, 6, 70), line(1, 2, 2, 6, -70)]
+    own_partner = [line(1, 3, 1, 6, 0), line(1, 3, 3, 6, 5), line(1, 3, 3, 7, 5), line(2, 3, 1, 6, 0)]
+    accounts = [*GROUP["accounts"], account(3, partner=3)]
+    ledger = make_ledger(**GROUP | {"accounts": accounts, "lines": [*wrong_period, *wrong_entity, *own_partner]})
+    found = matching.closest_on_partner_account(balances.intercompany_lines(ledger))
+    sides = [f"{side}_{name}" for side in ("source", "target") for name in ("line_id", "entity_code", "period_id")]
+    assert values(found, *sides, "match_type") == [
+        (1, "US", 6, 2, "U&K", 7, "EXACT"),
+        (2, "U&K", 7, 1, "US", 6, "EXACT"),
+        (3, "US", 6, 4, "US", 6, "EXACT"),
+        (4, "US", 6, 3, "US", 6, "EXACT"),
+        (5, "US", 6, 6, "U&K", 6, "PARTIAL"),
+        (6, "U&K", 6, 5, "US", 6, "PARTIAL"),
+        (7, "U&K", 7, 5, "US", 6, "PARTIAL"),
+        (8, "US", 6, None, None, None, "UNMATCHED_SOURCE"),
+    ]

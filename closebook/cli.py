@@ -25,6 +25,7 @@ from closebook.session import build_session
 from closebook.sources import files, submissions
 from closebook.sources.store import LedgerStore
 from closebook.sources.tables import stream_table
+from closebook.sql_functions import register_functions
 from closebook.streaming.history import maintain_center_history
 from closebook.streaming.imports import merge_rows, screen_files
 from closebook.streaming.totals import maintain_intercompany_balances, maintain_summary, watch_pending_journals
@@ -116,6 +117,7 @@ def _add_import_options(options: ArgumentParser) -> None:
     source.add_argument("--parquet", help="path of submitted rows")
     source.add_argument("--table", help="name of a staging table")
     source.add_argument("--jdbc", nargs=2, metavar=("URL", "QUERY"), help="a query on another database")
+    options.add_argument("--partition-column", help="numeric column by which the JDBC query is read in parallel")
     options.add_argument("--budget", type=int, help="target budget (default: the one each row names)")
     options.add_argument("--layout", choices=list(files.LAYOUTS), default="CSV")
     options.add_argument("--installments", dest="count", type=int, help="publish in this many resumable steps")
@@ -132,7 +134,7 @@ def _import(store: LedgerStore, args: Namespace, run: Run) -> DataFrame:
         outcomes = imports.import_files(store, lines, policy=policy, installments=installments, run=run)
     else:
         if args.jdbc:
-            rows = submissions.from_database(spark, *args.jdbc)
+            rows = submissions.from_database(spark, *args.jdbc, partition_column=args.partition_column)
         elif args.table:
             rows = submissions.from_table(spark, args.table)
         else:
@@ -146,13 +148,21 @@ def _add_consolidation_options(options: ArgumentParser) -> None:
     options.add_argument("--eliminate", action=BooleanOptionalAction)
     options.add_argument("--decimals", type=int, help="round the final amounts")
     options.add_argument("--keep-zeros", action=BooleanOptionalAction)
-    options.add_argument("--replace", action="store_true", help="delete earlier consolidations first")
+    way = options.add_mutually_exclusive_group()
+    way.add_argument("--replace", action="store_true", help="delete earlier consolidations first")
+    way.add_argument("--into", type=int, help="id of a CONSOLIDATED draft of the one budget given, to fill anew")
 
 
 def _consolidate(store: LedgerStore, args: Namespace, run: Run) -> DataFrame:
-    """Consolidate approved budgets into new ones."""
-    job = consolidation.reconsolidate if args.replace else consolidation.consolidate
-    consolidated = job(store, args.budgets, _settings(consolidation.ConsolidationSettings, args), run)
+    """Consolidate approved budgets into new ones, or one into its existing draft."""
+    settings = _settings(consolidation.ConsolidationSettings, args)
+    if args.into is None:
+        job = consolidation.reconsolidate if args.replace else consolidation.consolidate
+        consolidated = job(store, args.budgets, settings, run)
+    elif len(args.budgets or ()) == 1:
+        consolidated = consolidation.consolidate_into(store, args.budgets[0], args.into, settings, run)
+    else:
+        raise Refused("--into takes exactly one source in --budgets")
     return consolidated.headers.select(BUDGET, "base_budget_header_id", "budget_code")
 
 
@@ -177,14 +187,15 @@ def _add_forecast_options(options: ArgumentParser) -> None:
     options.add_argument("--horizon", type=int, help="number of periods ahead")
     options.add_argument("--history-periods", type=int)
     options.add_argument("--seasonality", type=float, nargs="+", help="factors from month 1 onward")
-    options.add_argument("--growth", type=float, help="growth as a fraction")
+    options.add_argument("--growth", type=float, help="growth as a fraction, which the default method needs")
     options.add_argument("--fitted-trend", action="store_true", help="use the least-squares slope as the trend")
 
 
 def _forecast(store: LedgerStore, args: Namespace, run: Run) -> DataFrame:
     """Store a rolling forecast of budgets."""
     output = args.output or forecasting.Output.SUMMARY
-    return forecasting.rolling_forecast(store, args.budgets, _settings(ForecastSettings, args), output, run)
+    stored = forecasting.rolling_forecast(store, args.budgets, _settings(ForecastSettings, args), output, run)
+    return stored.budgets.join(stored.rows, BUDGET)
 
 
 def _add_reconciliation_options(options: ArgumentParser) -> None:
@@ -201,7 +212,7 @@ def _reconcile(store: LedgerStore, args: Namespace, run: Run) -> DataFrame:
     """Reconcile intercompany balances."""
     tolerance = _settings(Tolerance, args)
     if args.report:
-        reconciliation.write_report(store, args.budgets, args.entities, tolerance, run)
+        reconciliation.write_report(store, args.budgets, args.entities, tolerance, run, args.posting_date)
     switches = {"adjust": args.adjust, "trust_line_matches": args.trust_line_matches}
     scope = (args.budgets, args.posting_date, args.entities)
     return reconciliation.reconcile(store, *scope, tolerance, **switches, run=run).summary
@@ -253,7 +264,8 @@ def _audit(store: LedgerStore, _args: Namespace, _run: Run) -> DataFrame:
 
 
 def _sql(store: LedgerStore, args: Namespace, run: Run) -> DataFrame:
-    """Query the ledger's tables and report views."""
+    """Query the ledger's tables and views, or call compare_budgets, expand_branch and allocation_factor."""
+    register_functions(store.ledger, run.day)
     register_views(store.ledger, run.day)
     return store.spark.sql(args.statement)
 

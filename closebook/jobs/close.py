@@ -7,7 +7,7 @@ again with the same run id skips the recorded steps, so nothing is posted twice.
 import logging
 from collections import Counter
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from decimal import Decimal
 from enum import StrEnum
 from functools import partial
@@ -22,7 +22,7 @@ from closebook.jobs.consolidation import ConsolidationSettings, Mode
 from closebook.operators import closing
 from closebook.operators.closing import CloseType
 from closebook.operators.intercompany import balances
-from closebook.plans.staging import stage
+from closebook.plans.staging import concurrently, stage
 from closebook.run import Run
 from closebook.schemas import BUDGET, BUDGETS, CENTER, PERIOD, PERIODS
 from closebook.sources.store import Append, Change, LedgerStore, Overwrite
@@ -32,18 +32,19 @@ SNAPSHOT = "close_cost_center_snapshot"
 REPORT = "close_report"
 TRIAL_REPORT = "close_trial_report"
 
-STEP_SCHEMA = (
+_STEP_SCHEMA = (
     "step_number INT, step_name STRING, step_status STRING, row_count BIGINT, amount DECIMAL(38, 4),"
     " budget_header_id BIGINT, message STRING"
 )
-_REPORT_SCHEMA = (
-    "run_id STRING, fiscal_period_id BIGINT, close_type STRING, closed_by_user_id BIGINT, outcome STRING,"
+REPORT_SCHEMA = (
+    "run_id STRING, fiscal_period_id BIGINT, active_budget_id BIGINT, close_type STRING, closed_by_user_id BIGINT,"
+    " outcome STRING,"
     " findings ARRAY<STRUCT<error_code STRING, severity STRING, blocks_close BOOLEAN, pending_journals BIGINT>>,"
-    f" steps ARRAY<STRUCT<{STEP_SCHEMA}>>, steps_by_status MAP<STRING, INT>"
+    f" steps ARRAY<STRUCT<{_STEP_SCHEMA}>>, steps_by_status MAP<STRING, INT>"
 )
 
-# The note by which later closes of a budget find the consolidation that its first close made.
-_MADE_BY_CLOSE = "Made by a period close"
+# The class of SQLSTATE codes for bad data, such as an amount that overflows its column.
+_DATA_EXCEPTION = "22"
 
 _log = logging.getLogger(__name__)
 
@@ -76,6 +77,7 @@ class CloseReport:
 
     run_id: str
     fiscal_period_id: int
+    active_budget_id: int | None
     close_type: str
     closed_by_user_id: int | None
     outcome: str
@@ -131,8 +133,9 @@ class _Close:
         self.store, self.period_id, self.settings, self.run = store, period_id, settings, run
         self.is_final = CloseType(settings.close_type) == CloseType.FINAL
         self.job = f"close/{period_id}/{run.run_id}"
-        earlier = store.progress(self.job) or {"findings": self._findings(), "steps": []}
+        earlier = store.progress(self.job) or self._opening()
         self.findings: list[dict] = earlier["findings"]
+        self.active_budget_id: int | None = earlier["active_budget_id"]
         self.steps: list[dict] = earlier["steps"]
 
     def perform(self, pause_after: Step | None) -> CloseReport:
@@ -150,6 +153,10 @@ class _Close:
             sequence[len(self.steps) - 1]()
         return self._report(self.steps)
 
+    def _opening(self) -> dict:
+        findings, budget_id = concurrently(self.store.spark, self._findings, self._budget_in_force)
+        return {"findings": findings, "active_budget_id": budget_id, "steps": []}
+
     def _findings(self) -> list[dict]:
         wanted = self.store.spark.range(self.period_id, self.period_id + 1, numPartitions=1).toDF(PERIOD)
         found = closing.findings(self.store.ledger, wanted, [self.settings.close_type], self.settings.force)
@@ -167,29 +174,29 @@ class _Close:
         return _Result(row_count=active.count(), changes=[Append(SNAPSHOT, self.run.tag(active))])
 
     def _consolidate(self) -> _Result:
-        """Consolidate directly, since the parent rows of a rollup would be allocated a second time."""
+        """Consolidate afresh and directly, since the parent rows of a rollup would be allocated a second time."""
         ledger = self.store.ledger
-        source_id = self._active_budget_id()
+        source_id = self.active_budget_id
         if source_id is None:
             return _Result("SKIPPED", amount=Decimal(0), message="No approved budget spans the period")
-        is_reusable = f"base_budget_header_id = {source_id:d} AND notes = '{_MADE_BY_CLOSE}'"
-        earlier_id = ledger.budgets.where(is_reusable).selectExpr(f"max({BUDGET})").first()[0]
-        if earlier_id is not None:
-            figures = _count_and_sum(ledger.lines.where(F.col(BUDGET) == earlier_id), "final_amount")
-            return _Result("COMPLETED", *figures, earlier_id, "Continued in the consolidation of an earlier close")
         source = ledger.budgets.where(F.col(BUDGET) == source_id)
         made = consolidation.prepare(self.store, source, ConsolidationSettings(Mode.DIRECT), self.run)
-        made = replace(made, headers=made.headers.withColumn("notes", F.lit(_MADE_BY_CLOSE)))
-        figures = _count_and_sum(made.cells, "final_amount")
-        return _Result("COMPLETED", *figures, made.headers.first()[BUDGET], changes=made.changes)
+        figures, header = concurrently(
+            self.store.spark, lambda: _count_and_sum(made.cells, "final_amount"), made.headers.first
+        )
+        return _Result("COMPLETED", *figures, header[BUDGET], changes=made.changes)
 
     def _allocate(self) -> _Result:
         budget_id = self._working_budget_id()
         if budget_id is None:
             return _Result(amount=Decimal(0))
         allocated = allocation.prepare(self.store, [budget_id], None, self.period_id, self.run)
-        changes = allocation.changes(self.store.ledger, allocated, self.run)
-        return _Result("COMPLETED", *_count_and_sum(allocated.results, "allocated_amount"), budget_id, changes=changes)
+        figures, changes = concurrently(
+            self.store.spark,
+            lambda: _count_and_sum(allocated.results, "allocated_amount"),
+            lambda: allocation.changes(self.store.ledger, allocated, self.run),
+        )
+        return _Result("COMPLETED", *figures, budget_id, changes=changes)
 
     def _reconcile(self) -> _Result:
         budget_id = self._working_budget_id()
@@ -214,7 +221,7 @@ class _Close:
             ],
         )
 
-    def _active_budget_id(self) -> int | None:
+    def _budget_in_force(self) -> int | None:
         ledger = self.store.ledger
         active = closing.active_budgets(ledger.periods.where(F.col(PERIOD) == self.period_id), ledger.budgets).first()
         return None if active is None else active[BUDGET]
@@ -222,13 +229,15 @@ class _Close:
     def _working_budget_id(self) -> int | None:
         """The consolidated budget if this close has one, else the budget in force."""
         worked_on = [step[BUDGET] for step in self.steps if step[BUDGET] is not None]
-        return worked_on[0] if worked_on else self._active_budget_id()
+        return worked_on[0] if worked_on else self.active_budget_id
 
     def _attempt(self, step: Step, perform: Callable[[], _Result], is_wanted: bool) -> None:
-        """Run an optional step. An error in the data fails the step, while a lost cluster stops the close."""
+        """Run an optional step. A refusal or an error in the data fails it, and any other stops the close."""
         try:
             self._publish(step, perform() if is_wanted else _Result("SKIPPED", message="Switched off"))
         except (Refused, PySparkException) as error:
+            if isinstance(error, PySparkException) and not (error.getSqlState() or "").startswith(_DATA_EXCEPTION):
+                raise
             _log.exception("Step %s of the close of period %d failed", step, self.period_id)
             self._publish(step, _Result("FAILED", message=str(error)))
 
@@ -239,8 +248,8 @@ class _Close:
         steps, changes = self._with_step(step, result), list(result.changes)
         if (report := self._report(steps)).outcome != "PAUSED":
             document = asdict(report) | {"steps_by_status": Counter(entry["step_status"] for entry in steps)}
-            changes.append(Append(REPORT, single_row(self.store.spark, document, _REPORT_SCHEMA), "json"))
-        self.store.commit(*changes, progress={self.job: {"findings": self.findings, "steps": steps}})
+            changes.append(Append(REPORT, single_row(self.store.spark, document, REPORT_SCHEMA), "json"))
+        self.store.commit(*changes, progress={self.job: asdict(report)})
         self.steps = steps
 
     def _with_step(self, step: Step, result: _Result) -> list[dict]:
@@ -263,8 +272,8 @@ class _Close:
             outcome = "FAILED"
         else:
             outcome = "COMPLETED" if len(steps) == len(Step) else "PAUSED"
-        run, close_type = self.run, str(self.settings.close_type)
-        return CloseReport(run.run_id, self.period_id, close_type, run.user_id, outcome, self.findings, steps)
+        subject = (self.run.run_id, self.period_id, self.active_budget_id, str(self.settings.close_type))
+        return CloseReport(*subject, self.run.user_id, outcome, self.findings, steps)
 
 
 def _count_and_sum(rows: DataFrame, amount: str) -> tuple[int, Decimal]:

@@ -7,14 +7,16 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.errors import Refused
 from closebook.ledger import Ledger
 from closebook.operators import posting
 from closebook.operators.forecast import learned, methods, reports, series
-from closebook.operators.forecast.methods import ForecastSettings
+from closebook.operators.forecast.methods import ForecastSettings, Method
+from closebook.plans.ordering import cut_into_slices, number_slices
 from closebook.plans.staging import concurrently, stage
 from closebook.run import Run
-from closebook.schemas import BUDGET, BUDGETS, CELL, LINES, PERIOD
-from closebook.sources.store import Append, Change, LedgerStore, Overwrite
+from closebook.schemas import BUDGET, BUDGETS, LINES, PERIOD
+from closebook.sources.store import Append, LedgerStore, Overwrite
 
 METRICS = "forecast_metrics"
 WIDE_FORECAST = "forecast_by_period_name"
@@ -32,40 +34,66 @@ class Output(StrEnum):
 
 @dataclass(frozen=True)
 class Forecast:
-    """A forecast's ``rows``, the ``future`` periods of each budget, and its ``metrics`` per budget."""
+    """A forecast's ``rows``, their series' ``baselines``, and each budget's ``future`` periods and ``metrics``."""
 
     rows: DataFrame
+    baselines: DataFrame
     future: DataFrame
     metrics: DataFrame
 
 
+@dataclass(frozen=True)
+class StoredForecast:
+    """A forecast's ``rows`` in the shape asked for, and the ``forecast_budget_id`` of each base in ``budgets``."""
+
+    rows: DataFrame
+    budgets: DataFrame
+
+
 def compute(ledger: Ledger, settings: ForecastSettings) -> Forecast:
     """Forecast every budget of a ledger without storing anything. The lines are read once."""
-    baselines = stage(series.baselines(series.history(ledger)).select(*settings.baseline_columns))
+    baselines = cut_into_slices(series.baselines(series.history(ledger)).select(*settings.baseline_columns))
     future = stage(methods.future_periods(baselines, ledger.periods, settings.horizon))
     rows = methods.project(baselines, future, settings)
-    return Forecast(rows, future, reports.metrics(ledger.budgets, baselines, rows, settings))
+    return Forecast(rows, baselines, future, reports.metrics(ledger.budgets, baselines, rows, settings))
 
 
 def rolling_forecast(
     store: LedgerStore,
-    budget_ids: Collection[int] | None = None,
-    settings: ForecastSettings = ForecastSettings(),
+    budget_ids: Collection[int] | None,
+    settings: ForecastSettings,
     output: Output = Output.DETAIL,
     run: Run | None = None,
-) -> DataFrame:
+) -> StoredForecast:
     """Forecast the listed budgets, or all, and store each forecast as a DRAFT budget linked to its base.
 
-    An unknown budget is refused. A forecast that is null or too large for an amount gets no line,
-    and is counted in the metrics.
+    Every forecast that is not null becomes a line. The job is refused if one is too large for an amount, if
+    a budget is unknown, or if the weighted method has no growth rate, without which it explodes.
     """
     run, output = run or Run(), Output(output)
     ledger = store.ledger.for_budgets(budget_ids)
+    if settings.method == Method.WEIGHTED_AVERAGE and settings.growth is None:
+        raise Refused("The weighted method needs a growth rate")
     forecast = compute(ledger, settings)
-    store.commit(*_as_budgets(store, forecast, settings, run), Append(METRICS, run.tag(forecast.metrics), "json"))
-    if output == Output.PIVOT:
-        return reports.by_period_name(forecast.rows, forecast.future, ledger)
-    return reports.by_quarter(forecast.rows, ledger) if output == Output.SUMMARY else forecast.rows
+    too_large, headers, amounts = concurrently(
+        store.spark,
+        forecast.rows.where(f"forecast_amount IS NOT NULL AND {reports.STORED_AMOUNT} IS NULL").first,
+        lambda: store.assign_ids(BUDGETS, _headers(ledger, forecast, settings, run), order=["base_budget_header_id"]),
+        lambda: _numbered_amounts(store, forecast, settings),
+    )
+    if too_large is not None:
+        raise Refused(f"A forecast is too large to store: {too_large}")
+    lines = posting.new_lines(
+        posting.move_to_derived_budgets(amounts, headers),
+        run,
+        spread_method_code=F.lit(str(settings.method)),
+        source_system=F.lit("ROLLING_FORECAST"),
+        source_reference=F.lit(run.run_id),
+    )
+    metrics = Append(METRICS, run.tag(forecast.metrics), "json")
+    store.commit(Append(BUDGETS.name, headers), Append(LINES.name, lines), metrics)
+    budgets = headers.selectExpr(f"base_budget_header_id AS {BUDGET}", f"{BUDGET} AS forecast_budget_id")
+    return StoredForecast(_shaped(forecast, output, ledger), budgets)
 
 
 def write_wide_forecast(store: LedgerStore, forecast: Forecast) -> None:
@@ -84,10 +112,16 @@ def train_model(store: LedgerStore, run: Run | None = None) -> DataFrame:
     return model.predictions
 
 
-def _as_budgets(store: LedgerStore, forecast: Forecast, settings: ForecastSettings, run: Run) -> list[Change]:
+def _shaped(forecast: Forecast, output: Output, ledger: Ledger) -> DataFrame:
+    if output == Output.PIVOT:
+        return reports.by_period_name(forecast.rows, forecast.future, ledger)
+    return reports.by_quarter(forecast.rows, ledger) if output == Output.SUMMARY else forecast.rows
+
+
+def _headers(ledger: Ledger, forecast: Forecast, settings: ForecastSettings, run: Run) -> DataFrame:
     last_periods = forecast.future.groupBy(BUDGET).agg(F.expr(f"max({PERIOD}) AS last_period_id"))
-    headers = posting.derived_headers(
-        store.ledger.budgets.join(last_periods, BUDGET),
+    return posting.derived_headers(
+        ledger.budgets.join(last_periods, BUDGET),
         run,
         budget_code=F.expr(f"concat(budget_code, '_FORECAST_{run.day:%Y%m%d}')"),
         budget_name=F.expr("concat(budget_name, ' - Rolling Forecast')"),
@@ -96,17 +130,12 @@ def _as_budgets(store: LedgerStore, forecast: Forecast, settings: ForecastSettin
         end_period_id=F.col("last_period_id"),
         notes=F.lit(f"{settings.method} forecast of run {run.run_id}"),
     )
-    amounts = forecast.rows.selectExpr(*CELL, f"{reports.STORED_AMOUNT} AS original_amount").dropna()
-    numbered_headers, numbered_amounts = concurrently(
-        store.spark,
-        lambda: store.assign_ids(BUDGETS, headers, order=["base_budget_header_id"]),
-        lambda: store.assign_ids(LINES, amounts),
-    )
-    lines = posting.new_lines(
-        posting.move_to_derived_budgets(numbered_amounts, numbered_headers),
-        run,
-        spread_method_code=F.lit(str(settings.method)),
-        source_system=F.lit("ROLLING_FORECAST"),
-        source_reference=F.lit(run.run_id),
-    )
-    return [Append(BUDGETS.name, numbered_headers), Append(LINES.name, lines)]
+
+
+def _numbered_amounts(store: LedgerStore, forecast: Forecast, settings: ForecastSettings) -> DataFrame:
+    """The amounts to store, with line ids that follow from their series and step, so that they need no staging."""
+    numbered, count = number_slices(forecast.baselines, "series_number", after=-1)
+    first_id = store.reserve_ids(LINES, count * settings.horizon)
+    line_id = f"{first_id}L + series_number * {settings.horizon:d} + step_ahead - 1 AS {LINES.id_column}"
+    rows = methods.project(numbered, forecast.future, settings, line_id)
+    return rows.where("forecast_amount IS NOT NULL").withColumn("original_amount", F.expr(reports.STORED_AMOUNT))

@@ -93,8 +93,8 @@ def future_periods(baselines: DataFrame, periods: DataFrame, horizon: int) -> Da
     return calendar.open_periods_after(last, periods, horizon)
 
 
-def project(baselines: DataFrame, future: DataFrame, settings: ForecastSettings) -> DataFrame:
-    """One unrounded forecast with bounds per series and future period of its budget."""
+def project(baselines: DataFrame, future: DataFrame, settings: ForecastSettings, *carried: str) -> DataFrame:
+    """One unrounded forecast with bounds per series and future period of its budget, then the ``carried`` columns."""
     lower, upper = settings.bounds
     return lookup(baselines, future, [BUDGET]).selectExpr(
         *CELL,
@@ -102,6 +102,7 @@ def project(baselines: DataFrame, future: DataFrame, settings: ForecastSettings)
         f"{settings.formula} AS forecast_amount",
         f"{lower} AS lower_bound",
         f"{upper} AS upper_bound",
+        *carried,
     )
 
 

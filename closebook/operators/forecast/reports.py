@@ -5,15 +5,12 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.errors import Refused
 from closebook.functions.money import ratio
 from closebook.ledger import Ledger
 from closebook.operators.forecast.methods import ForecastSettings
 from closebook.plans.joins import lookup
 from closebook.schemas import ACCOUNT, BUDGET, CENTER, PERIOD, SERIES
 
-MAX_PERIOD_COLUMNS = 1000
-
 STORED_AMOUNT = "try_cast(forecast_amount AS DECIMAL(19, 4))"
 
 _LABELS = ["account_number", "cost_center_code"]
@@ -32,11 +29,8 @@ def by_position(forecast: DataFrame, future: DataFrame, ledger: Ledger, width: i
 
 
 def by_period_name(forecast: DataFrame, future: DataFrame, ledger: Ledger) -> DataFrame:
-    """One row per series and one column per period name, in alphabetical order."""
-    distinct_names = future.select("period_name").distinct().take(MAX_PERIOD_COLUMNS + 1)
-    if len(distinct_names) > MAX_PERIOD_COLUMNS:
-        raise Refused(f"A wide forecast has at most {MAX_PERIOD_COLUMNS} period columns. Ask for the detail instead.")
-    names = sorted(row.period_name for row in distinct_names)
+    """One row per series and one column per period name, in alphabetical order. The calendar bounds the names."""
+    names = sorted(row.period_name for row in future.select("period_name").distinct().collect())
     slot = F.array_position(F.lit(names).cast("array<string>"), F.col("period_name"))
     slots = future.select(BUDGET, PERIOD, slot.alias("slot"))
     return _spread(lookup(forecast, slots, [BUDGET, PERIOD]), ledger, [], _unambiguous(names))

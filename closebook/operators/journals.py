@@ -56,14 +56,34 @@ def posting_periods(journals: DataFrame, periods: DataFrame) -> DataFrame:
     )
 
 
+def due_reversals(journals: DataFrame, periods: DataFrame) -> DataFrame:
+    """The posted auto-reversing journals that are not reversed yet, with their ``reversal_date`` and ``outcome``.
+
+    The outcome is NO_PERIOD if the reversal period is null or unknown, PERIOD_CLOSED if it is closed, else REVERSED.
+    """
+    reversed_before = journals.selectExpr(f"reversed_from_journal_id AS {JOURNAL}").dropna().distinct()
+    due = journals.where("status_code = 'POSTED' AND is_auto_reverse AND NOT is_reversed").drop("attachment_data")
+    targets = periods.selectExpr(f"{PERIOD} AS reversal_period_id", "period_start_date AS reversal_date", "is_closed")
+    return lookup(due.join(reversed_before, JOURNAL, "left_anti"), targets, ["reversal_period_id"], "left").selectExpr(
+        "* EXCEPT (is_closed)",
+        "CASE WHEN reversal_date IS NULL THEN 'NO_PERIOD' WHEN is_closed THEN 'PERIOD_CLOSED' ELSE 'REVERSED' END"
+        " AS outcome",
+    )
+
+
+def planned_and_posted(ledger: Ledger) -> DataFrame:
+    """A cell with a ``budget_amount`` for each line, and with a ``journal_amount`` for each posted journal line."""
+    posted = ledger.journals.where("status_code = 'POSTED'").select(JOURNAL, BUDGET, PERIOD)
+    booked = ledger.journal_lines.selectExpr(JOURNAL, ACCOUNT, CENTER, "debit_amount - credit_amount AS journal_amount")
+    planned = ledger.lines.selectExpr(*CELL, "final_amount AS budget_amount")
+    return planned.unionByName(lookup(booked, posted, [JOURNAL]).drop(JOURNAL), allowMissingColumns=True)
+
+
 def adjusted_balances(ledger: Ledger) -> DataFrame:
     """Each cell's planned amount with the posted journals laid over it."""
-    posted = ledger.journals.where("status_code = 'POSTED'").select(JOURNAL, BUDGET, PERIOD)
-    movements = ledger.journal_lines.selectExpr(JOURNAL, ACCOUNT, CENTER, "debit_amount - credit_amount AS booked")
     return (
-        ledger.lines.select(*CELL, "final_amount")
-        .unionByName(lookup(movements, posted, [JOURNAL]), allowMissingColumns=True)
+        planned_and_posted(ledger)
         .groupBy(*CELL)
-        .agg(total("final_amount").alias("budget_amount"), total("booked").alias("journal_amount"))
+        .agg(*(total(name).alias(name) for name in ("budget_amount", "journal_amount")))
         .withColumn("adjusted_balance", or_zero("budget_amount + journal_amount"))
     )

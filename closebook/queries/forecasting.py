@@ -8,35 +8,42 @@ from closebook.ledger import Ledger
 from closebook.operators.forecast import methods, reports, series
 from closebook.operators.forecast.methods import ForecastSettings, Method
 from closebook.queries.common import new_store, reporting_run
-from closebook.schemas import CELL, SERIES
+from closebook.schemas import BUDGET, CELL, SERIES
 
 # The planning assumption for January to December: a weak first quarter and a strong last one.
 SEASONALITY = (0.9, 0.9, 0.9, 1.0, 1.0, 1.0, 0.95, 0.95, 0.95, 1.15, 1.15, 1.15)
 
 WEIGHTED = ForecastSettings(Method.WEIGHTED_AVERAGE, seasonality=SEASONALITY, growth=0.005)
 LINEAR = ForecastSettings(Method.LINEAR_TREND)
+FITTED = ForecastSettings(Method.LINEAR_TREND, fitted_trend=True)
 EXPONENTIAL = ForecastSettings(Method.EXPONENTIAL)
 SEASONAL = ForecastSettings(Method.SEASONAL, seasonality=SEASONALITY, growth=0.06)
 
 
 def rolling_forecast_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a forecast from decay-weighted means, with seasonality, growth and bounds."""
-    return _store_forecast(spark, data_dir, WEIGHTED)
+    return _store_forecast(spark, data_dir, WEIGHTED).rows
 
 
 def rolling_forecast_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a forecast along each series' mean trend."""
-    return _store_forecast(spark, data_dir, LINEAR)
+    return _store_forecast(spark, data_dir, LINEAR).rows
+
+
+def rolling_forecast_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a forecast along each series' least-squares slope, and name the new budget that holds each row."""
+    stored = _store_forecast(spark, data_dir, FITTED)
+    return stored.rows.join(stored.budgets, BUDGET)
 
 
 def rolling_forecast_exponential(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a forecast with compound growth."""
-    return _store_forecast(spark, data_dir, EXPONENTIAL)
+    return _store_forecast(spark, data_dir, EXPONENTIAL).rows
 
 
 def rolling_forecast_seasonal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a forecast by monthly seasonal factors."""
-    return _store_forecast(spark, data_dir, SEASONAL)
+    return _store_forecast(spark, data_dir, SEASONAL).rows
 
 
 def forecast_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,5 +114,5 @@ def _history(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.history(Ledger.from_parquet(spark, data_dir))
 
 
-def _store_forecast(spark: SparkSession, data_dir: str, settings: ForecastSettings) -> DataFrame:
-    return jobs.rolling_forecast(new_store(spark, data_dir, "forecast"), settings=settings, run=reporting_run())
+def _store_forecast(spark: SparkSession, data_dir: str, settings: ForecastSettings) -> jobs.StoredForecast:
+    return jobs.rolling_forecast(new_store(spark, data_dir, "forecast"), None, settings, run=reporting_run())

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.jobs import close, upkeep
+from closebook.jobs import close, imports, reversals, upkeep
 from closebook.ledger import Ledger
-from closebook.operators import calendar, closing, journals, reporting
+from closebook.operators import calendar, closing, journals, reporting, statements
 from closebook.queries.common import new_store, reporting_run, under_source_ids
-from closebook.schemas import BUDGET, PERIOD
+from closebook.schemas import BUDGET, IMPORT_ROWS, PERIOD
 from closebook.sources.store import LedgerStore
+from closebook.sources.tables import read_checked_table
+
+_STEP_FIGURES = ["step_status", "row_count", "amount"]
 
 
 def journal_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +33,16 @@ def purge_rejected_journals(spark: SparkSession, data_dir: str) -> DataFrame:
     return journals.inventory(ledger.journals, ledger.journal_lines)
 
 
+def reverse_due_journals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draft the reversal of every posted auto-reversing journal, and report those that cannot be reversed."""
+    return reversals.reverse_due_journals(new_store(spark, data_dir, "journals"), reporting_run())
+
+
+def entity_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each entity's budget and posted journals rolled up the chart of accounts, per period and year to date."""
+    return statements.entity_statements(Ledger.from_parquet(spark, data_dir))
+
+
 def budget_with_posted_journals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The budgets with the posted journals laid over them."""
     return journals.adjusted_balances(Ledger.from_parquet(spark, data_dir))
@@ -48,14 +61,15 @@ def active_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def close_period_soft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close the earliest open period softly, and show the steps of the written report."""
+    return _close_next(new_store(spark, data_dir, "close")).select("step_number", *_STEP_FIGURES)
+
+
+def close_two_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close two months in a row with an import of the staged rows between them, and show the steps of both."""
     store = new_store(spark, data_dir, "close")
-    period_id = calendar.earliest_open_period(store.ledger.periods)
-    if period_id is None:
-        steps = spark.createDataFrame([], close.STEP_SCHEMA)
-    else:
-        close.close_period(store, period_id, run=reporting_run())
-        steps = store.table(close.REPORT).selectExpr("inline(steps)")
-    return steps.select("step_number", "step_status", "row_count", "amount")
+    first = _close_next(store).selectExpr("1 AS close_number", "*")
+    imports.import_rows(store, read_checked_table(spark, data_dir, IMPORT_ROWS), run=reporting_run())
+    return first.union(_close_next(store).selectExpr("2", "*"))
 
 
 def close_period_hard_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +94,21 @@ def close_period_hard_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def close_periods_final(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which periods a final close could sign off, and what blocks the others."""
     return close.try_final_closes(new_store(spark, data_dir, "close"), reporting_run())
+
+
+def _close_next(store: LedgerStore) -> DataFrame:
+    """Close the earliest open period softly, if there is one, and read its steps from the written report."""
+    ledger, run = store.ledger, reporting_run()
+    period_id = calendar.earliest_open_period(ledger.periods)
+    if period_id is None:
+        report = store.spark.createDataFrame([], close.REPORT_SCHEMA)
+    else:
+        close.close_period(store, period_id, run=run)
+        report = store.table(close.REPORT).where(F.col("run_id") == run.run_id)
+    return report.selectExpr("*", "inline(steps)").selectExpr(
+        "step_number",
+        PERIOD,
+        f"active_budget_id AS {BUDGET}",
+        *_STEP_FIGURES,
+        "IF(step_number = 1, ifnull(array_max(findings.pending_journals), 0), NULL) AS pending_journals",
+    )

@@ -21,6 +21,7 @@ def test_a_month_end_from_the_command_line(spark, make_folder, tmp_path, capsys)
         f"merge-centers {table_path(source, CENTER_CHANGES)}",
         f"import --landing {landing} --budget 1 --duplicates SKIP",
         "consolidate --budgets 1 --decimals 2 --no-keep-zeros",
+        "consolidate --budgets 1 --into 2",
         "allocate --budgets 1 --dry-run",
         "forecast --budgets 1 --method EXPONENTIAL --horizon 1",
         "reconcile --budgets 1 --tolerance-amount 5",
@@ -36,7 +37,9 @@ def test_a_month_end_from_the_command_line(spark, make_folder, tmp_path, capsys)
     codes = values(store.ledger.budgets, "budget_code", "status_code")
     assert codes == [("B1", "LOCKED"), ("B1_CONSOL", "DRAFT"), ("B1_FORECAST_20260630", "DRAFT")]
 
+    assert run("sql", "SELECT *, allocation_factor(100, cost_center_id, 'EQUAL', 1) FROM expand_branch(100)") == 0
     assert run("close 1") == 1
+    assert run("consolidate --budgets 1 --into 3") == 1
     assert run("consolidate --budgets 1") == 1
     assert "ALREADY_CONSOLIDATED" in capsys.readouterr().err
 

@@ -1,11 +1,13 @@
 import pytest
+from pyspark.errors import AnalysisException
 
 from closebook.jobs import close
 from closebook.jobs.close import CloseSettings, close_period
 from closebook.operators import closing
 from closebook.operators.closing import CloseType
+from closebook.queries.period_end import close_two_periods
 from closebook.schemas import BUDGET, PERIOD
-from tests.rows import NOW, account, budget, center, journal, line, new_run, period, rule, values
+from tests.rows import NOW, account, budget, center, import_row, journal, line, new_run, period, rule, values
 from tests.stopping import stop_after
 
 BOOKS = {
@@ -54,11 +56,25 @@ def test_a_paused_close_leaves_the_period_open(make_store):
     assert not store.has_table(close.REPORT)
 
 
-def test_the_next_close_continues_in_the_same_consolidation(make_store):
+def test_the_next_close_consolidates_afresh_and_agrees_with_the_trial(spark, make_folder, make_store):
+    submitted = [import_row(1, 2, 3, 1000), import_row(1, 2, 2, 5)]  # The second is for the period that was closed.
+    steps = close_two_periods(spark, make_folder(**BOOKS, import_rows=submitted, journals=[journal(1, "DRAFT", 3)]))
+    assert set(values(steps, "close_number", PERIOD, BUDGET)) == {(1, 2, 1), (2, 3, 1)}
+    figures = values(steps, "close_number", "step_number", "row_count", "amount", "pending_journals")
+    assert [row[2:] for row in figures] == [
+        *[(0, None, 0), (2, None, None), (4, 210, None), (1, 50, None), (2, 20, None), (1, None, None)],
+        *[(1, None, 1), (2, None, None), (5, 1210, None), (1, 50, None), (2, 20, None), (1, None, None)],
+    ]
+    imported = make_store(**BOOKS | {"lines": [*BOOKS["lines"], line(1, 1, 2, 3, 1000)], "periods": [period(3)]})
+    assert values(close.try_final_closes(imported, new_run())) == [(3, "FAILED", 5, 1, 2, 20)]
+
+
+def test_an_error_that_is_not_in_the_data_stops_the_close(spark, make_store, monkeypatch):
+    monkeypatch.setattr(close.consolidation, "prepare", lambda *_: spark.sql("SELECT no_such_column"))
     store = make_store(**BOOKS)
-    for period_id in (2, 3):
-        assert close_period(store, period_id, CloseSettings(reconcile=False)).outcome == "COMPLETED"
-    assert values(store.ledger.lines.where("allocation_source_line_id IS NOT NULL"), BUDGET, PERIOD) == [(3, 2), (3, 3)]
+    with pytest.raises(AnalysisException):
+        close_period(store, 2)
+    assert closed_periods(store) == [1]
 
 
 def test_a_closed_period_is_closed_again_only_by_force(make_store):

@@ -57,12 +57,13 @@ def test_first_step_of_each_method(make_ledger):
 
 def test_a_forecast_is_stored_as_a_linked_draft(make_store):
     store = make_store(**planned(100, 110, 120))
-    rows = forecasting.rolling_forecast(store, [1], ForecastSettings(Method.SEASONAL), run=new_run())
-    assert values(rows.where("forecast_amount IS NULL"), PERIOD) == [13]
+    forecast = forecasting.rolling_forecast(store, [1], ForecastSettings(Method.SEASONAL), run=new_run())
+    assert values(forecast.rows.where("forecast_amount IS NULL"), PERIOD) == [13]
 
     header = store.ledger.budgets.where("base_budget_header_id = 1").first()
     assert (header.budget_code, header.status_code, header.end_period_id) == ("B1_FORECAST_20260630", "DRAFT", 13)
     assert (header.budget_type, header.scenario_type) == ("ROLLING", "FORECAST")
+    assert values(forecast.budgets) == [(1, header[BUDGET])]
     lines = store.ledger.lines.where(f"{BUDGET} = {header[BUDGET]}")
     assert values(lines, PERIOD) == [4, *range(6, 13)]
     stored = set(values(lines, "final_amount", "source_system", "spread_method_code"))
@@ -73,14 +74,18 @@ def test_a_forecast_is_stored_as_a_linked_draft(make_store):
     assert metrics.items() >= {"history_points": 3, "forecast_points": 9, "unstored_points": 1}.items()
     assert (metrics["mean_absolute_residual"], metrics["history_std_dev"]) == (5, 10)
     with pytest.raises(Refused):
-        forecasting.rolling_forecast(store, [99])
+        forecasting.rolling_forecast(store, [99], ForecastSettings(Method.LEVEL))
 
 
-def test_amounts_too_large_to_store_get_no_line(make_store):
+def test_a_forecast_is_stored_whole_or_not_at_all(make_store):
     store = make_store(**planned(10**6, 2 * 10**6))
-    quarters = forecasting.rolling_forecast(store, settings=ForecastSettings(horizon=3), output=Output.SUMMARY)
-    assert values(quarters, "fiscal_quarter") == [1, 2]
-    assert values(store.ledger.lines.where(f"{BUDGET} != 1"), PERIOD) == [3]
+    for growth, reason in ((None, "growth rate"), (10**4, "too large")):
+        with pytest.raises(Refused, match=reason):
+            forecasting.rolling_forecast(store, None, ForecastSettings(horizon=3, growth=growth))
+    assert store.version == 0
+    quarters = forecasting.rolling_forecast(store, None, ForecastSettings(horizon=3, growth=1), Output.SUMMARY)
+    assert values(quarters.rows, "fiscal_quarter") == [1, 2]
+    assert values(store.ledger.lines.where(f"{BUDGET} != 1"), PERIOD) == [3, 4, 6]
 
 
 def test_the_wide_forecast_is_headed_by_period_names(make_store):
@@ -89,7 +94,7 @@ def test_the_wide_forecast_is_headed_by_period_names(make_store):
     store = make_store(**planned(10) | {"periods": periods})
     settings = ForecastSettings(Method.LEVEL)
     forecasting.write_wide_forecast(store, forecasting.compute(store.ledger, settings))
-    returned = forecasting.rolling_forecast(store, [1], settings, Output.PIVOT)
+    returned = forecasting.rolling_forecast(store, [1], settings, Output.PIVOT).rows
     for wide in (store.table(forecasting.WIDE_FORECAST), returned):
         assert list(wide.first().asDict().items())[-3:] == [("Feb.", 10), ("Mar", 20), ("mar (2)", 10)]
 

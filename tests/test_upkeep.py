@@ -5,12 +5,12 @@ import pytest
 
 from closebook import Ledger, LedgerStore
 from closebook.errors import ControlTotalMismatch, SchemaMismatch
-from closebook.jobs import migration, upkeep
+from closebook.jobs import migration, reversals, upkeep
 from closebook.operators import audit
 from closebook.operators.allocation import targets
 from closebook.schemas import CENTERS, JOURNALS
 from closebook.sources.tables import table_path
-from tests.rows import center, journal, journal_line, rule, small_company, values
+from tests.rows import center, journal, journal_line, period, rule, small_company, values
 from tests.stopping import stop_after
 
 
@@ -68,3 +68,21 @@ def test_headers_and_lines_are_purged_together(make_store):
     for _ in range(2):
         upkeep.purge_journals(store)
         assert left() == ([2], [2, 3])
+
+
+def test_a_due_journal_is_reversed_once_and_all_at_once(make_store):
+    due = [journal(number, is_auto_reverse=True, reversal_period_id=number) for number in (1, 2, 3)]
+    lines = [journal_line(2, 5, 0), journal_line(2, 0, 4, gl_account_id=2), journal_line(1, 9, 0)]
+    store = make_store(periods=[period(1, is_closed=True), period(2)], journals=due, journal_lines=lines)
+    store = stop_after(0, store, reversals.reverse_due_journals)
+    assert (store.ledger.journals.count(), store.ledger.journal_lines.count()) == (3, 3)
+
+    outcomes = values(reversals.reverse_due_journals(store), "journal_id", "outcome", "reversal_journal_id")
+    assert outcomes == [(1, "PERIOD_CLOSED", None), (2, "REVERSED", 4), (3, "NO_PERIOD", None)]
+    assert values(reversals.reverse_due_journals(store), "journal_id") == [1, 3]
+    ledger = store.ledger
+    assert values(ledger.journals.where("is_reversed"), "journal_id") == [2]
+    draft = ledger.journals.where("reversed_from_journal_id = 2")
+    assert values(draft, "status_code", "fiscal_period_id", "is_auto_reverse", "total_debits") == [("DRAFT", 2, False, 4)]
+    drafted = ledger.journal_lines.where("journal_id = 4 AND journal_line_id > 3")
+    assert values(drafted, "gl_account_id", "debit_amount", "credit_amount") == [(1, 0, 5), (2, 4, 0)]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook.errors import Refused
 from closebook.jobs import allocation, close, consolidation, forecasting, imports, migration, reconciliation, upkeep
+from closebook.jobs.reversals import reverse_due_journals
 from closebook.operators.allocation.amounts import rule_report
 from closebook.operators.closing import CloseType
 from closebook.operators.forecast.methods import ForecastSettings, Method
@@ -90,6 +91,7 @@ def _parser() -> ArgumentParser:
     command("merge-centers", _merge_centers).add_argument("changes", help="Parquet path of the change feed")
     command("refresh-summary", _refresh_summary)
     command("tidy-journals", _tidy_journals)
+    command("reverse-journals", _reverse_journals)
     command("audit", _audit)
     command("sql", _sql).add_argument("statement")
     _add_stream_options(command("stream", _stream))
@@ -258,6 +260,11 @@ def _tidy_journals(store: LedgerStore, _args: Namespace, _run: Run) -> DataFrame
     return upkeep.refresh_journal_totals(store)
 
 
+def _reverse_journals(store: LedgerStore, _args: Namespace, run: Run) -> DataFrame:
+    """Draft the reversals of posted auto-reversing journals."""
+    return reverse_due_journals(store, run)
+
+
 def _audit(store: LedgerStore, _args: Namespace, _run: Run) -> DataFrame:
     """Store the rows that break a key, a reference or a check."""
     return upkeep.audit_ledger(store)

@@ -26,7 +26,8 @@ def reverse_due_journals(store: LedgerStore, run: Run | None = None) -> DataFram
     reversible = journals.with_line_totals(due.where("outcome = 'REVERSED'"), ledger.journal_lines)
     numbered = store.assign_ids(JOURNALS, reversible.withColumn(_ORIGINAL, F.col(JOURNAL)))
     new_ids = numbered.selectExpr(f"{_ORIGINAL} AS {JOURNAL}", f"{JOURNAL} AS reversal_id")
-    lines = store.assign_ids(JOURNAL_LINES, posting.reversal_lines(lookup(ledger.journal_lines, new_ids, [JOURNAL]), run))
+    copies = posting.reversal_lines(lookup(ledger.journal_lines, new_ids, [JOURNAL]), run)
+    lines = store.assign_ids(JOURNAL_LINES, copies)
     flagged = ledger.journals.join(new_ids, JOURNAL, "left")
     flagged = posting.update_where(flagged, F.col("reversal_id").isNotNull(), {"is_reversed": F.lit(True)})
     store.commit(

@@ -8,4 +8,5 @@ combinations AS (
 )
 SELECT s.budget_header_id, s.entity_code AS source_entity_code, s.fiscal_period_id AS source_period_id,
     t.entity_code AS target_entity_code, t.fiscal_period_id AS target_period_id, m.* EXCLUDE (entity2_code)
-FROM {closest_of_combinations} m JOIN lines s ON s.line_id = source_line_id LEFT JOIN lines t ON t.line_id = target_line_id
+FROM {closest_of_combinations} m JOIN lines s ON s.line_id = source_line_id
+LEFT JOIN lines t ON t.line_id = target_line_id

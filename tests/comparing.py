@@ -3,6 +3,7 @@
 import math
 from contextlib import redirect_stdout
 from io import StringIO
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -30,6 +31,16 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
         assert got == wanted or all(map(_agree, got, wanted)), f"{got} should be {wanted}"
 
 
+def declared_columns(folder: Path) -> dict[str, str]:
+    """The names and types of the columns that each query returns, as listed in a folder's ``result_columns.txt``."""
+    return dict(line.split(": ") for line in (folder / "result_columns.txt").read_text().splitlines())
+
+
+def columns_of(rows: DataFrame) -> str:
+    """The names and types of the columns, in the form of ``declared_columns``."""
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+
+
 def plan_of(rows: DataFrame) -> str:
     """What ``explain("formatted")`` prints."""
     with redirect_stdout(StringIO()) as printed:

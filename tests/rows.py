@@ -24,6 +24,7 @@ TABLES = {
     "budgets": schemas.BUDGETS,
     "lines": schemas.LINES,
     "rules": schemas.RULES,
+    "reciprocal_rules": schemas.RECIPROCAL_RULES,
     "journals": schemas.JOURNALS,
     "journal_lines": schemas.JOURNAL_LINES,
     "changes": schemas.CENTER_CHANGES,

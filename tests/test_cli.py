@@ -26,6 +26,7 @@ def test_a_month_end_from_the_command_line(spark, make_folder, tmp_path, capsys)
         "forecast --budgets 1 --method EXPONENTIAL --horizon 1",
         "reconcile --budgets 1 --tolerance-amount 5",
         "tidy-journals",
+        "reverse-journals",
         "refresh-summary",
         "audit",
         f"stream center-history {tmp_path / 'inbox'} --once",

@@ -13,7 +13,8 @@ from tests.rows import TODAY, center, line, small_company, values
 
 def test_comparing_two_budgets(spark, make_ledger):
     company = small_company()
-    ledger = make_ledger(**company | {"lines": [*company["lines"], line(2, 4000, 100, 1, 130), line(2, 5000, 110, 1, 1)]})
+    lines = [*company["lines"], line(2, 4000, 100, 1, 130), line(2, 5000, 110, 1, 1)]
+    ledger = make_ledger(**company | {"lines": lines})
     sql_functions.register_compare_budgets(ledger)
     assert values(spark.sql("SELECT * FROM compare_budgets(1, 2)")) == values(reporting.variance_between(ledger, 1, 2))
     narrowed = spark.sql("SELECT * FROM compare_budgets(1, 2, at_center => 100, of_type => 'R', threshold => 29.9)")

@@ -8,7 +8,7 @@ from closebook.errors import ControlTotalMismatch, SchemaMismatch
 from closebook.jobs import migration, reversals, upkeep
 from closebook.operators import audit
 from closebook.operators.allocation import targets
-from closebook.schemas import CENTERS, JOURNALS
+from closebook.schemas import CENTERS, JOURNALS, PERIOD
 from closebook.sources.tables import table_path
 from tests.rows import center, journal, journal_line, period, rule, small_company, values
 from tests.stopping import stop_after
@@ -83,6 +83,6 @@ def test_a_due_journal_is_reversed_once_and_all_at_once(make_store):
     ledger = store.ledger
     assert values(ledger.journals.where("is_reversed"), "journal_id") == [2]
     draft = ledger.journals.where("reversed_from_journal_id = 2")
-    assert values(draft, "status_code", "fiscal_period_id", "is_auto_reverse", "total_debits") == [("DRAFT", 2, False, 4)]
+    assert values(draft, "status_code", PERIOD, "is_auto_reverse", "total_debits") == [("DRAFT", 2, False, 4)]
     drafted = ledger.journal_lines.where("journal_id = 4 AND journal_line_id > 3")
     assert values(drafted, "gl_account_id", "debit_amount", "credit_amount") == [(1, 0, 5), (2, 4, 0)]

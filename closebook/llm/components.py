@@ -16,7 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     split, so no task holds all the neighbours of a node.
     """
     spark = links.sparkSession
-    edges = stage_result(spark, links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct)
+    edges = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+    edges = stage_result(spark, edges.distinct)
     while not _are_stars(edges):
         edges = stage_result(spark, partial(_flatten, edges))
     return edges.toDF("node", "root")

@@ -139,9 +139,9 @@ def _train(docs: DataFrame, learned: Column, folder: str, layout: Layout) -> tup
 
 def _score(blocks: DataFrame, model: NgramModel) -> DataFrame:
     shared = blocks.sparkSession.sparkContext.broadcast(model)
-    questions = map_stream(blocks, partial(_ask, shared), "shard int, block_id bigint, grams array<binary>, docs binary")
+    asked = map_stream(blocks, partial(_ask, shared), "shard int, block_id bigint, grams array<binary>, docs binary")
     # Any task can open any shard, so Spark is free to split one that is asked very often.
-    by_shard = questions.hint("rebalance", "shard").sortWithinPartitions("shard")
+    by_shard = asked.hint("rebalance", "shard").sortWithinPartitions("shard")
     answers = map_stream(by_shard, partial(_answer, shared), "block_id bigint, docs binary, sums binary")
     by_block = stage(answers).repartition("block_id").sortWithinPartitions("block_id")
     scores = map_stream(by_block, _add_up, "block_id bigint, doc int, score double")

@@ -22,7 +22,9 @@ _ENCODED = (
 )
 
 
-def encode(docs: DataFrame, model: PieceModel, samples: int = SAMPLES, alpha: float = ALPHA, seed: int = 0) -> DataFrame:
+def encode(
+    docs: DataFrame, model: PieceModel, samples: int = SAMPLES, alpha: float = ALPHA, seed: int = 0
+) -> DataFrame:
     """Draw ``samples`` distinct segmentations of every whole text, without replacement and without a shuffle.
 
     Returns a row for each: ``doc_id``, ``sample`` (from 0, in the order drawn), ``piece_ids``, ``n_pieces``,

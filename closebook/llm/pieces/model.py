@@ -20,7 +20,7 @@ SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 @dataclass
 class PieceModel:
-    """What each id spells and scores. ``ordinary_ids`` match text, and ``byte_ids`` stand in where none of them does."""
+    """What each id spells and scores. ``ordinary_ids`` match text, and ``byte_ids`` stand in where none does."""
 
     spellings: list[bytes]
     log_probs: np.ndarray
@@ -90,7 +90,7 @@ class PieceModel:
 
     @cached_property
     def _never_together(self) -> np.ndarray:
-        pairs = [first << 8 | second for piece in self.ordinary_ids for first, second in pairwise(self.spellings[piece])]
+        pairs = [a << 8 | b for piece in self.ordinary_ids for a, b in pairwise(self.spellings[piece])]
         return ~np.isin(np.arange(1 << 16), pairs)
 
     @cached_property

@@ -21,7 +21,9 @@ MAX_DISTANCE = 3
 _HASH_SEED = 42
 
 
-def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def find_near_copies(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that links lead to, for every row.
 
     Only distinct fingerprints are joined, so copies cost no comparisons. Texts without words, null ones included,
@@ -32,7 +34,9 @@ def find_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_di
     return groups.selectExpr("identity.doc_id", "fingerprint", "leader.doc_id AS component_id")
 
 
-def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """Of each component of ``find_near_copies``, one row with the smallest id, with all its columns."""
     return keep_once(docs, _groups(docs, shingle_words, max_distance).where("identity = leader"))
 

@@ -21,13 +21,15 @@ ARTICLE = f"A quiet day\n{FIRST}\nShort.\n{SECOND}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 CHATTER = "<p>" + "What a long comment this reader has written here. " * 30 + "</p>"
 
+MARKUP = "<p> </p> <div> </div> <li> <nav> <article> <a href=x> <![ <!-- <svg> < &# ; x".split()
 COLUMNS = {"page_id": pa.int64(), "url": pa.string(), "html": pa.string(), "text": pa.string()}
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article><header><h1>A quiet day</h1></header>"
-    f"<div>{BODY}</div><footer>Filed under boats</footer></article><aside>{CHATTER}</aside></main><footer>Legal</footer>",
+    f"<div>{BODY}</div><footer>Filed here</footer></article><aside>{CHATTER}</aside></main><footer>Legal</footer>",
     "named": f'<div id="header">Site</div><div class="cookieNotice">{CHATTER}</div><div class="with-sidebar"><div>'
-    f'<h1>A quiet day</h1><div>{BODY}</div></div><div class="sidebar">{CHATTER}</div></div><div id="comments">{CHATTER}',
+    f'<h1>A quiet day</h1><div>{BODY}</div></div><div class="sidebar">{CHATTER}</div></div>'
+    f'<div id="comments">{CHATTER}',
     "unnamed": f"<div>{LINKS}</div><div><h2>A quiet day</h2>{BODY}</div><div>{LINKS}</div><div>All rights kept</div>",
     "table": f"<table><tr><td>{LINKS}<td><h1>A quiet day</h1>{BODY}<tr><td>{LINKS}<td>Imprint</table>",
     "form around all": f"<form><div>{LINKS}</div><div><h1>A quiet day</h1>{BODY}</div></form><form>Sign up</form>",
@@ -57,7 +59,7 @@ def test_density_follows_the_published_formula():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <nav> <article> <a href=x> <![ <!-- <svg> < &# ; x".split())))
+@given(st.lists(st.sampled_from(MARKUP)))
 def test_any_markup_gives_trimmed_lines(fragments):
     text = main_text(" ".join(fragments))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

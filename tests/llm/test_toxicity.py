@@ -66,7 +66,8 @@ def test_insults_are_learned_but_not_the_words_of_a_much_copied_document(spark):
 
 def test_held_out_accuracy(spark, sample_data):
     folder = str(sample_data / "sf0.1")
-    judged = queries.toxicity_scores(spark, folder).where("held_out").join(queries.read(spark, folder, "labels"), "doc_id")
+    held_out = queries.toxicity_scores(spark, folder).where("held_out")
+    judged = held_out.join(queries.read(spark, folder, "labels"), "doc_id")
     found, flagged, toxic = judged.selectExpr("sum(predicted * toxic)", "sum(predicted)", "sum(toxic)").first()
     assert found / flagged > 0.95
     assert found / toxic > 0.9

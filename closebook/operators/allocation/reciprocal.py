@@ -5,9 +5,6 @@ then passes on by the shares of the rules that select that center and account. I
 the amounts R that the centers receive in all therefore solve
 
     R[i] = first[i] + sum over j of share[j -> i] * R[j].
-
-The series first * (1 + S + S^2 + ...) is summed by repeated squaring, so each pass doubles the number of allocations
-that it accounts for, and a circle that keeps only a millionth still settles in some twenty-five passes.
 """
 
 from functools import partial, reduce
@@ -19,19 +16,14 @@ from closebook.functions.money import or_zero, total
 from closebook.ledger import Ledger
 from closebook.operators.allocation import amounts, factors
 from closebook.operators.allocation.amounts import Allocation
+from closebook.operators.allocation.circulation import RECEIVER, SCOPE, SENDER, circulate
 from closebook.operators.allocation.factors import BASIS, SOURCE, TARGET
 from closebook.plans.joins import lookup
 from closebook.plans.staging import stage
-from closebook.schemas import ACCOUNT, BUDGET, CELL, CENTER, PERIOD
-
-_SCOPE = [BUDGET, ACCOUNT, PERIOD]
-_SENDER = [*_SCOPE, SOURCE]
-_RECEIVER = [*_SCOPE, TARGET]
+from closebook.schemas import CELL, CENTER
 
-# Shares have ten decimals, so only rounding can bring their sum this close to 1.
-_WHOLE = 1 - 1e-11
-# A share below this cannot move even the largest amount by half its last decimal.
-_NEGLIGIBLE = 1e-20
+# Shares that add up to this much, as three of 0.3333 do, are meant to pass on everything.
+_WHOLE = 0.9999 - 1e-12
 
 
 def settle(ledger: Ledger, rules: DataFrame) -> DataFrame:
@@ -46,14 +38,12 @@ def settle(ledger: Ledger, rules: DataFrame) -> DataFrame:
     - CLOSED_LOOP: what it receives would circle for ever among centers that keep nothing, so it stays here.
     """
     allocation = amounts.allocate(ledger, rules)
-    first = allocation.results.where(f"{SOURCE} != {TARGET}").groupBy(*_SENDER, TARGET)
+    first = allocation.results.where(f"{SOURCE} != {TARGET}").groupBy(*SENDER, TARGET)
     first = stage(first.agg(total("allocated_amount").alias("charge")))
     shares = stage(_onward_shares(ledger, _onward_routes(allocation, first)))
     trapped = _closed_loops(shares)
-    open_shares = stage(lookup(shares, trapped, _SENDER, "left_anti"))
-    onward = lookup(open_shares, _received(first, open_shares), _SENDER).select(
-        *_SENDER, TARGET, or_zero("received * share").alias("charge")
-    )
+    open_shares = stage(lookup(shares, trapped, SENDER, "left_anti"))
+    onward = circulate(first, open_shares).withColumn("charge", or_zero("charge"))
     return _balances(ledger.lines, first.unionByName(onward), trapped)
 
 
@@ -63,8 +53,8 @@ def _onward_routes(allocation: Allocation, first: DataFrame) -> DataFrame:
     while True:
         selected = allocation.selection.apply(visited[-1].withColumnRenamed(SOURCE, CENTER))
         targeted = amounts.with_targets(selected, allocation.active_targets, allocation.exclusions)
-        routes.append(stage(targeted.where(f"{SOURCE} != {TARGET}").select(*_SENDER, TARGET, "target_share", BASIS)))
-        visited.append(stage(_receivers(routes[-1]).join(reduce(DataFrame.union, visited), _SENDER, "left_anti")))
+        routes.append(stage(targeted.where(f"{SOURCE} != {TARGET}").select(*SENDER, TARGET, "target_share", BASIS)))
+        visited.append(stage(_receivers(routes[-1]).join(reduce(DataFrame.union, visited), SENDER, "left_anti")))
         if visited[-1].isEmpty():
             return stage(reduce(DataFrame.union, routes))
 
@@ -73,51 +63,32 @@ def _onward_shares(ledger: Ledger, routes: DataFrame) -> DataFrame:
     """The ``share`` of what it receives that each cell passes to each target."""
     shares = (
         factors.with_factors(routes, ledger.centers, factors.financial_totals(ledger, pairs=routes))
-        .groupBy(*_SENDER, TARGET)
+        .groupBy(*SENDER, TARGET)
         .agg(F.expr("double(sum(ifnull(target_share, factor))) AS share"))
         .where("share != 0")
     )
-    wholes = shares.groupBy(*_SENDER).agg(F.expr("greatest(sum(abs(share)), 1) AS whole"))
-    return lookup(shares, wholes, _SENDER).selectExpr(*_SENDER, TARGET, "share / whole AS share")
+    wholes = shares.groupBy(*SENDER).agg(F.expr("greatest(sum(abs(share)), 1) AS whole"))
+    return lookup(shares, wholes, SENDER).selectExpr(*SENDER, TARGET, "share / whole AS share")
 
 
 def _closed_loops(shares: DataFrame) -> DataFrame:
     """The largest set of cells that pass everything to members of the set, and are charged by one."""
     inside, size = shares, None
     while True:
-        charging_all = inside.groupBy(*_SENDER).agg(F.expr("sum(abs(share)) AS share")).where(f"share >= {_WHOLE}")
-        members = stage(charging_all.select(*_SENDER).join(_receivers(inside), _SENDER, "left_semi"))
+        charging_all = inside.groupBy(*SENDER).agg(F.expr("sum(abs(share)) AS share")).where(f"share >= {_WHOLE}")
+        members = stage(charging_all.select(*SENDER).join(_receivers(inside), SENDER, "left_semi"))
         previous_size, size = size, members.count()
         if size in (0, previous_size):
             return members
-        inside = _into(lookup(shares, members, _SENDER, "left_semi"), members)
-
-
-def _received(first: DataFrame, shares: DataFrame) -> DataFrame:
-    """All that each cell with ``shares`` has ``received`` in the end.
-
-    After k passes, the rows with a source hold the shares of 2 ** k allocations in a row, and those without
-    one hold what has arrived in fewer than that. One join extends both.
-    """
-    relays = shares.select(*_SENDER).distinct()
-    arrivals = first.selectExpr(*_SCOPE, f"bigint(NULL) AS {SOURCE}", TARGET, "double(charge) AS share")
-    terms = _into(shares.unionByName(arrivals), relays)
-    while True:
-        state = terms.groupBy(*_SENDER, TARGET).agg(F.sum("share").alias("share"))
-        state = stage(state.where(F.abs("share") >= _NEGLIGIBLE))
-        paths, arrived = state.where(f"{SOURCE} IS NOT NULL"), state.where(f"{SOURCE} IS NULL")
-        if paths.isEmpty():
-            return arrived.selectExpr(*_SCOPE, f"{TARGET} AS {SOURCE}", "share AS received")
-        ahead = paths.selectExpr(*_SCOPE, f"{SOURCE} AS {TARGET}", f"{TARGET} AS end_id", "share AS further")
-        terms = arrived.union(lookup(state, ahead, _RECEIVER).selectExpr(*_SENDER, "end_id", "share * further"))
+        inside = _into(lookup(shares, members, SENDER, "left_semi"), members)
 
 
 def _balances(lines: DataFrame, charges: DataFrame, trapped: DataFrame) -> DataFrame:
     both_sides = f"stack(2, {SOURCE}, charge, NULL, {TARGET}, NULL, charge) AS ({CENTER}, charged, received)"
     entries = [
-        charges.selectExpr(*_SCOPE, both_sides),
+        charges.selectExpr(*SCOPE, both_sides),
         lines.where("NOT is_allocated").select(*CELL, "final_amount"),
-        trapped.selectExpr(*_SCOPE, f"{SOURCE} AS {CENTER}", "true AS is_trapped"),
+        trapped.selectExpr(*SCOPE, f"{SOURCE} AS {CENTER}", "true AS is_trapped"),
     ]
     status = "CASE WHEN bool_or(is_trapped) THEN 'CLOSED_LOOP' WHEN count(charged) > 0 THEN 'SETTLED'"
     return (
@@ -136,8 +107,8 @@ def _balances(lines: DataFrame, charges: DataFrame, trapped: DataFrame) -> DataF
 
 def _receivers(charges: DataFrame) -> DataFrame:
     """The cells that are charged, as senders in their turn."""
-    return charges.selectExpr(*_SCOPE, f"{TARGET} AS {SOURCE}").distinct()
+    return charges.selectExpr(*SCOPE, f"{TARGET} AS {SOURCE}").distinct()
 
 
 def _into(charges: DataFrame, senders: DataFrame) -> DataFrame:
-    return lookup(charges, senders.withColumnRenamed(SOURCE, TARGET), _RECEIVER, "left_semi")
+    return lookup(charges, senders.withColumnRenamed(SOURCE, TARGET), RECEIVER, "left_semi")

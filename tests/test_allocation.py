@@ -8,6 +8,7 @@ import pytest
 from closebook import Refused
 from closebook.jobs.allocation import WARNINGS, allocate_costs, allocate_in_waves
 from closebook.operators.allocation import amounts, factors, reciprocal, targets
+from closebook.operators.allocation.circulation import SCOPE, circulate
 from closebook.operators.allocation.factors import BASIS, SOURCE, TARGET
 from closebook.operators.allocation.targets import RULE
 from closebook.queries.allocation import allocate_costs_reciprocal, settle_service_circles
@@ -184,6 +185,16 @@ def test_reciprocal_settles_a_slow_loop_and_reports_one_that_cannot_settle(make_
     assert [settled[5000, center_id].settled_amount for center_id in range(6)] == [200, 100, 0, 0, 200, 0]
 
 
+def test_a_system_that_is_cut_into_blocks_circulates_like_a_whole_one(spark):
+    scope = [f"1L AS {name}" for name in SCOPE]
+    ring = spark.range(6).selectExpr(*scope, f"id AS {SOURCE}", f"(id + 1) % 6 AS {TARGET}")
+    first = ring.where(f"{TARGET} = 0").selectExpr("*", "-1000D AS charge")
+    links = ring.selectExpr("*", "0.01D AS share")
+    expected = [pytest.approx((source, -10 * 0.01**source / (1 - 0.01**6)), abs=1e-8) for source in range(6)]
+    for block_links in (2, 100):
+        assert values(circulate(first, links, block_links), SOURCE, "charge") == expected
+
+
 @pytest.mark.parametrize("query", [allocate_costs_reciprocal, settle_service_circles])
 def test_reciprocal_keeps_every_total_of_the_sample(spark, sample_data, query):
     totals = query(spark, str(sample_data / "sf0.01")).groupBy(BUDGET, ACCOUNT, PERIOD).sum().collect()

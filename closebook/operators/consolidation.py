@@ -14,10 +14,12 @@ from closebook.functions.money import or_zero, total
 from closebook.ledger import Ledger
 from closebook.operators import hierarchy
 from closebook.plans.joins import lookup
-from closebook.plans.ordering import cut_into_slices, number_slices, with_neighbours
+from closebook.plans.ordering import cut_into_slices, one_task_per_slice
 from closebook.plans.staging import concurrently, stage
 from closebook.schemas import ACCOUNT, BUDGET, CELL, CENTER, PERIOD, SERIES
 
+_CANCELS_PREVIOUS = "amount != 0 AND amount = -previous.amount"
+
 IS_APPROVED = "ifnull(status_code IN ('APPROVED', 'LOCKED'), false)"
 IS_CONSOLIDATION = "budget_type = 'CONSOLIDATED'"
 
@@ -121,15 +123,17 @@ def offsetting_lines(lines: DataFrame, accounts: DataFrame) -> DataFrame:
         intercompany.selectExpr(*CELL, "budget_line_item_id AS line_id", "final_amount AS amount"),
         [*group, CENTER, PERIOD, "line_id"],
     )
-    numbered, _ = number_slices(in_order, "position")
+    piece = [*group, "slice"]
+    along = f"OVER (PARTITION BY {', '.join(piece)} ORDER BY place)"
     linked = stage(
-        with_neighbours(numbered, group, "struct(line_id, amount)", before="previous").selectExpr(
-            "*", "ifnull(amount != 0 AND amount = -previous.amount, false) AS cancels_previous"
-        )
+        one_task_per_slice(in_order, in_order)
+        .selectExpr("*", f"lag(struct(line_id, amount)) {along} AS previous", f"row_number() {along} AS position")
+        .selectExpr("*", f"max(IF(position = 1 OR {_CANCELS_PREVIOUS}, NULL, position)) {along} AS run_start")
     )
     return (
-        with_neighbours(linked, group, "IF(cancels_previous, NULL, position)", before="run_start")
-        .where("cancels_previous AND (position - run_start) & 1 = 1")
+        lookup(linked, _runs_across_slices(linked, group), piece)
+        .withColumn("previous", F.coalesce("previous", "line_before"))
+        .where("(position - ifnull(run_start, first_run_start)) & 1 = 1")
         .selectExpr(
             "previous.line_id AS first_line_id",
             "line_id AS second_line_id",
@@ -167,3 +171,24 @@ def _amounts(consolidated: str, elimination: str) -> list[Column]:
         or_zero(elimination).alias("elimination_amount"),
         or_zero(f"ifnull({consolidated}, 0) - ifnull({elimination}, 0)").alias("final_amount"),
     ]
+
+
+def _runs_across_slices(linked: DataFrame, group: list[str]) -> DataFrame:
+    """For a group's lines in each slice, the ``line_before`` them and the position at which their first run starts.
+
+    That position is below 1 if the run began in an earlier slice.
+    """
+    earlier = f"OVER (PARTITION BY {', '.join(group)} ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    pieces = linked.groupBy(*group, "slice").agg(
+        F.expr("count(*) AS size"),
+        F.expr("max(run_start) AS last_start"),
+        F.expr("min_by(amount, position) AS amount"),
+        F.expr("max_by(struct(line_id, amount), position) AS last_line"),
+    )
+    inherited_start = f"max(passed + ifnull(last_start, own_start)) {earlier} - passed"
+    return (
+        pieces.selectExpr("*", f"last(last_line) {earlier} AS previous", f"ifnull(sum(size) {earlier}, 0) AS passed")
+        .selectExpr("*", f"IF({_CANCELS_PREVIOUS}, NULL, 1) AS own_start")
+        .withColumn("first_run_start", F.expr(f"ifnull(own_start, {inherited_start})"))
+        .selectExpr(*group, "slice", "previous AS line_before", "first_run_start")
+    )

@@ -86,15 +86,18 @@ def with_neighbours(
         .selectExpr(*piece, *(f"{nearest(name, group, f'slice {way}')} AS {name}" for name, way in directions.items()))
         .dropna("all", subset=list(directions))
     )
-    # Hashing would put several slices into one task. Each slice was written as one file.
-    tasks = len(sliced.inputFiles()) + 1
-    one_task_per_slice = lookup(sliced, inherited, piece, "left").repartitionById(tasks, "slice")
-    return one_task_per_slice.selectExpr(
+    return one_task_per_slice(lookup(sliced, inherited, piece, "left"), sliced).selectExpr(
         *sliced.columns,
         *(f"coalesce({nearest(value, piece, f'place {way}')}, {name}) AS {name}" for name, way in directions.items()),
     )
 
 
+def one_task_per_slice(rows: DataFrame, sliced: DataFrame) -> DataFrame:
+    """Partition ``rows``, which derive from ``sliced``, for windows within each slice."""
+    # Hashing would put several slices into one task. Each slice was written as one file.
+    return rows.repartitionById(len(sliced.inputFiles()) + 1, "slice")
+
+
 def first_per_group(rows: DataFrame, name: str, group: list[str], order: Order, limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, ranked in ``name``.
 

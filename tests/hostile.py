@@ -185,6 +185,9 @@ class _Source(random.Random):
             for rule_id in range(40)
         ]
 
+    def reciprocal_rules(self) -> list[dict]:
+        return self.rules()
+
     def journals(self) -> list[dict]:
         return [
             rows.journal(

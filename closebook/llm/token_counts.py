@@ -9,9 +9,8 @@ from __future__ import annotations
 import json
 import re
 import string
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from dataclasses import dataclass, field
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 from pathlib import Path
@@ -25,12 +24,11 @@ from tokenizers.pre_tokenizers import ByteLevel
 from closebook.llm.arrays import offsets_of
 from closebook.llm.corpus import texts
 from closebook.llm.tasks import Columns, map_texts
-from closebook.llm.words import Words, bytes_of
+from closebook.llm.words import WordMemo, Words, bytes_of
 
 Ranks = dict[tuple[str, str], int]
 
-_REMEMBERED_CHUNKS = 1 << 19
-_REMEMBERED_BYTES = 64
+_REMEMBERED_CHUNKS = 1 << 20
 
 _BYTES = np.arange(256)
 _IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
@@ -86,6 +84,7 @@ class TokenCounter:
 
     ranks: Ranks
     specials: list[str]
+    _memo: WordMemo = field(default_factory=lambda: WordMemo(_REMEMBERED_CHUNKS))
 
     @classmethod
     def from_file(cls, path: str) -> TokenCounter:
@@ -115,21 +114,12 @@ class TokenCounter:
 
     def _count_ordinary(self, batch: pa.Array) -> np.ndarray:
         chunks = _chunks(batch)
-        remembered, afresh = self._remembered, self._count_chunk
-        counts = [
-            remembered(chunk) if len(chunk) <= _REMEMBERED_BYTES else afresh(chunk)
-            for chunk in chunks.distinct.to_numpy(zero_copy_only=False)
-        ]
-        return chunks.totals(np.array(counts, np.int64))
+        return chunks.totals(np.array(self._memo.apply(self._count_chunk, chunks), np.int64))
 
     def _count_chunk(self, chunk: bytes) -> int:
         words = self._splitter.pre_tokenize_str(chunk.decode())
         return len(chunk) - sum([count_merges(word, self.ranks) for word, _ in words])
 
-    @cached_property
-    def _remembered(self) -> Callable[[bytes], int]:
-        return lru_cache(_REMEMBERED_CHUNKS)(self._count_chunk)
-
     @cached_property
     def _splitter(self) -> ByteLevel:
         return ByteLevel(add_prefix_space=False)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +13,8 @@ from xxhash import xxh3_64_intdigest
 
 from closebook.llm.arrays import offsets_of
 
+_LONGEST_REMEMBERED = 64
+
 
 @dataclass(frozen=True)
 class Words:
@@ -63,6 +67,26 @@ class Words:
         return pa.LargeListArray.from_arrays(self.offsets, self.distinct.take(self.codes))
 
 
+@dataclass
+class WordMemo:
+    """What was worked out for the short words of earlier batches. It starts afresh beyond ``capacity`` words."""
+
+    capacity: int
+    _known: dict = field(default_factory=dict)
+
+    def apply(self, work: Callable[[Any], Any], words: Words) -> list:
+        """The result of ``work``, which is never None, for each distinct word."""
+        if len(self._known) > self.capacity:
+            self._known.clear()
+        spellings = words.distinct.to_numpy(zero_copy_only=False)
+        results = list(map(self._known.get, spellings))
+        for place in [place for place, result in enumerate(results) if result is None]:
+            results[place] = work(spellings[place])
+            if len(spellings[place]) <= _LONGEST_REMEMBERED:
+                self._known[spellings[place]] = results[place]
+        return results
+
+
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, and the offsets of the texts in them."""
     texts = texts.cast(pa.large_binary())

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cached_property, lru_cache
+from dataclasses import dataclass, field
+from functools import cached_property
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 
 from closebook.llm.arrays import portions
 from closebook.llm.toxicity import grammar
-from closebook.llm.words import Words
+from closebook.llm.words import WordMemo, Words
 from closebook.plans.joins import lookup
 from closebook.plans.staging import stage
 
@@ -41,9 +40,8 @@ _VOTES_PER_CLEAN_USE = 0.1
 
 _WORD = r"[\p{L}\p{M}\p{N}]+(?:'\p{L}+)?"
 _PART = regex.compile(rf"""({_WORD})|(^["“„«](?=.))|(["”»])|[.!?;]+""")
-_PORTION_BYTES = 8 << 20
+_PORTION_BYTES = 2 << 20
 _REMEMBERED_TOKENS = 1 << 18
-_REMEMBERED_LENGTH = 64
 
 
 @dataclass
@@ -51,6 +49,7 @@ class Lexicon:
     """The seed words together with learned ``cues``, which count as insults."""
 
     cues: frozenset[str] = frozenset()
+    _memo: WordMemo = field(default_factory=lambda: WordMemo(_REMEMBERED_TOKENS))
 
     def read(self, texts: pa.Array) -> pa.Array:
         """Each text as a string of the grammar's symbols. A line break ends a clause."""
@@ -59,12 +58,8 @@ class Lexicon:
 
     def _read(self, texts: pa.Array) -> pa.Array:
         tokens = Words.split(pc.replace_substring(texts, "\n", f" {grammar.CLAUSE_END} "))
-        remembered, afresh = self._remembered, self._symbols
-        symbols = [
-            remembered(token) if len(token) <= _REMEMBERED_LENGTH else afresh(token)
-            for token in tokens.distinct.to_numpy(zero_copy_only=False)
-        ]
-        return pc.binary_join(tokens.respelled(pa.array(symbols, pa.string())).lists(), "")
+        symbols = pa.array(self._memo.apply(self._symbols, tokens), pa.string())
+        return pc.binary_join(tokens.respelled(symbols).lists(), "")
 
     def _symbols(self, token: str) -> str:
         token = token.lower()
@@ -91,10 +86,6 @@ class Lexicon:
             stems[head] = (*stems.get(head, ()), stem)
         return stems
 
-    @cached_property
-    def _remembered(self) -> Callable[[str], str]:
-        return lru_cache(_REMEMBERED_TOKENS)(self._symbols)
-
 
 def learn_cues(examples: DataFrame, max_cues: int) -> frozenset[str]:
     """The words and stems that best explain why ``examples`` (doc_id, text, toxic) are toxic.

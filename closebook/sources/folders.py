@@ -21,6 +21,11 @@ class Folder:
         """The folder's path from the root of its file system, without scheme and host."""
         return self._file_system.makeQualified(self._path).toUri().getPath()
 
+    @property
+    def location(self) -> str:
+        """The folder's path with its scheme and host, which means the same folder on any machine."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest file name that matches a glob pattern."""
         matches = self._file_system.globStatus(self._child(pattern))

@@ -39,6 +39,8 @@ _FURNITURE_WORDS = frozenset(
 _PAGE_HEADERS = frozenset("header page-header site-header top-bar topbar".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A name such as "has-comments" says what an element has or is about, not what it is.
+_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|no|category|tag)-\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -73,6 +75,8 @@ def parse(html: str) -> list[Node]:
     builder.close()
     for node in reversed(builder.nodes):
         _add_up(node)
+    for node in builder.nodes[1:]:
+        node.is_furniture |= node.parent.is_furniture
     return builder.nodes
 
 
@@ -107,6 +111,7 @@ class _TreeBuilder(HTMLParser):
             self._skipped_depth += tag == self._skipped_tag
             return
         declared, hinted = _marks(attrs)
+        hinted &= not self._open["pre"]  # Highlighted code has "comment" spans.
         if tag in _BLOCKS:
             is_header = tag == "header" or any(value in _PAGE_HEADERS for _, value in attrs)
             heads_page = is_header and not (self._open["article"] or self._open["main"])
@@ -184,7 +189,8 @@ def _marks(attrs: list[tuple[str, str | None]]) -> tuple[bool, bool]:
     for name, value in attrs:
         match name:
             case "class" | "id":
-                hinted |= any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(value or ""))
+                words = _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", value or ""))
+                hinted |= any(word.lower() in _FURNITURE_WORDS for word in words)
             case "role":
                 declared |= value in _FURNITURE_ROLES
             case "style":

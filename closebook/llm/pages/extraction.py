@@ -62,8 +62,7 @@ class _Page:
         for node in reversed(nodes):
             is_container = node.tag not in PARAGRAPHS and not node.is_furniture
             self.density_sum[node] = sum(self.density[child] for child in node.children) if is_container else 0.0
-            below = [] if node.is_furniture else [self.peak[child] for child in node.children]
-            self.peak[node] = max([node, *below], key=self.density_sum.get)
+            self.peak[node] = max([node, *map(self.peak.get, node.children)], key=self.density_sum.get)
 
     def lines(self) -> Iterator[str]:
         """The text of the selected subtrees."""
@@ -82,18 +81,19 @@ class _Page:
                     yield node.text
                 index += 1
 
+    def _height(self, node: Node) -> float:
+        return self.density_sum[self.peak[node]]
+
     def _scope(self) -> Node:
-        """Where to search: the ``article`` or else ``main`` element with the highest peak, or else the body."""
+        """Where to search: the ``article`` or else ``main`` element with the highest peak, or else the body.
+
+        One that has no title and is slight beside the rest of the page is only a teaser.
+        """
+        least = _LEAST_SHARE * self._height(self.body)
         for tag in ("article", "main"):
-            declared = [
-                node
-                for node in self.nodes
-                if node.tag == tag
-                and self.density_sum[self.peak[node]]
-                and not any(above.is_furniture for above in _path(node))
-            ]
-            if declared:
-                return max(declared, key=lambda node: self.density_sum[self.peak[node]])
+            declared = (node for node in self.nodes if node.tag == tag)
+            if fit := [node for node in declared if self._height(node) > (0 if node.holds_article else least)]:
+                return max(fit, key=self._height)
         return self.body
 
     def _parts(self, scope: Node, best: Node, threshold: float) -> Iterator[Node]:
@@ -103,7 +103,7 @@ class _Page:
         pending = [scope]
         while pending:
             node = pending.pop()
-            if self.density_sum[self.peak[node]] >= least_sum:
+            if self._height(node) >= least_sum:
                 yield self.peak[node]
             pending += [child for child in node.children if self.density[child] >= threshold and not child.is_furniture]
             if node in path:

@@ -38,6 +38,8 @@ LAYOUTS = {
     "cluttered inside": f'<article><h1>A quiet day</h1><p>{FIRST}<span class="ad">Buy</span></p>{LINKS}<p hidden>No</p>'
     f'<script>let a = "</p>"</script><form><p>Mail us</p></form><p>Short.</p><p>{SECOND}</p>'
     f'<section class="comments"><article>{CHATTER}</article></section></article>',
+    "teasers": f'<div class="post has-comments"><h2>A quiet day</h2>{BODY}</div>'
+    f"<div><article><p>More from the coast</p></article>{LINKS}</div>",
     "line breaks": f"<div>{LINKS}</div><div><b>A quiet day</b><br>{FIRST}<br><br>Short.<br/>{SECOND}</div>",
 }
 

@@ -1,8 +1,10 @@
 """Files that tasks write to and read from a shared folder, which may be mounted, on HDFS or in an object store."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -34,4 +36,5 @@ def mapped(location: str) -> pa.Buffer:
 
 
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(location)
+    """The file system and path of a location as Hadoop writes it."""
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", location), safe=":/@"))

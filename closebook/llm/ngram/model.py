@@ -61,8 +61,9 @@ class NgramModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NgramModel:
         """The model that ``train`` left in a folder."""
-        description = json.loads(Folder(spark, folder).read(_DESCRIPTION))
-        return cls(folder, Layout(**description["layout"]), Frequencies(**description["frequencies"]))
+        stored = Folder(spark, folder)
+        description = json.loads(stored.read(_DESCRIPTION))
+        return cls(stored.location, Layout(**description["layout"]), Frequencies(**description["frequencies"]))
 
     @property
     def shard_count(self) -> int:
@@ -124,7 +125,8 @@ def _train(docs: DataFrame, learned: Column, folder: str, layout: Layout) -> tup
         return with_word_ids(blocks, vocabulary, vocabulary.count())
 
     blocks = stage_result(spark, numbered)
-    model = NgramModel(folder, layout, Frequencies.of(spark.read.parquet(f"{folder}/vocabulary")))
+    stored = Folder(spark, folder)
+    model = NgramModel(stored.location, layout, Frequencies.of(spark.read.parquet(f"{folder}/vocabulary")))
     shared = spark.sparkContext.broadcast(model)
     packets = map_stream(blocks, partial(_send_counts, shared), "shard int, grams array<binary>, counts binary")
     # An empty packet for every shard sees to it that each gets its file.
@@ -133,7 +135,7 @@ def _train(docs: DataFrame, learned: Column, folder: str, layout: Layout) -> tup
     by_shard = packets.repartition("shard").sortWithinPartitions("shard")
     with prompt_shuffle_cleanup(spark):
         map_stream(by_shard, partial(_estimate, shared), "shard int, n_grams bigint").write.parquet(f"{folder}/sizes")
-    Folder(spark, folder).publish(_DESCRIPTION, json.dumps(asdict(model)))
+    stored.publish(_DESCRIPTION, json.dumps(asdict(model)))
     return model, blocks
 
 

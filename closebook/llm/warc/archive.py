@@ -25,6 +25,7 @@ from closebook.llm.warc.index import BLOCK_LINES, look_up, write_index
 from closebook.llm.warc.urls import target_uri, url_key
 from closebook.plans.joins import lookup
 from closebook.plans.staging import prompt_shuffle_cleanup, stage, staging_scope
+from closebook.sources.folders import Folder
 
 FILE_BYTES = 1 << 30
 PAGE_ID_FIELD = "WARC-Page-ID"
@@ -51,12 +52,13 @@ def write_archive(
 ) -> None:
     """Write a record for every row of ``pages`` (page_id, url, html) to a new ``folder``, and index them.
 
-    The folder is an absolute path or a URI that all executors reach. Of pages with equal payloads of at least
-    ``min_revisit_bytes``, the one with the greatest id is a response and the others are revisits of it. A null
+    All executors must reach the folder. Of pages with equal payloads of at least ``min_revisit_bytes``,
+    the one with the greatest id is a response and the others are revisits of it. A null
     payload is empty, a null URL is ``about:blank`` and a null id is the least. Repeated rows each get a record of
     the same type. An empty table gives an empty archive.
     """
     spark = pages.sparkSession
+    folder = Folder(spark, folder).location
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = pages.select(
         F.struct(F.col("page_id").cast("long").alias("page_id"), target_uri("url").alias("url")).alias("page"),
@@ -87,6 +89,7 @@ def fetch(urls: DataFrame, folder: str) -> DataFrame:
     ``payload`` with its ``payload_bytes`` and base32 SHA-1 ``payload_digest``. A capture is returned once, and
     an unknown URL gives nothing. A payload that does not have its record's digest fails the job.
     """
+    folder = Folder(urls.sparkSession, folder).location
     keys = urls.select(target_uri("url").alias("url")).select(url_key(F.col("url")).alias("key"))
     found = look_up(keys, f"{folder}/index")
     entries = found.select(F.from_json("entry", _ENTRY).alias("entry")).select("entry.record", "entry.original")

@@ -15,8 +15,6 @@ _AT_START = {
 _UNLESS_CONFIGURED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
-    # A job with a task per folder lists a few hundred partitions far more slowly than one process does.
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
 
@@ -24,7 +22,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without ``master`` the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("closebook").config(map={**_AT_START, **(settings or {})})
     spark = (builder if master is None else builder.master(master)).getOrCreate()
-    for key, value in _UNLESS_CONFIGURED.items():
+    _set_unless_configured(spark, _UNLESS_CONFIGURED)
+    return spark
+
+
+def configure_listing(spark: SparkSession) -> None:
+    """Have a few hundred folders listed directly, which is far quicker than a job with a task for each."""
+    _set_unless_configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"})
+
+
+def _set_unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    return spark

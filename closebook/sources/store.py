@@ -25,6 +25,7 @@ from closebook.plans.ordering import SLICE_COLUMNS, Order, cut_into_slices, numb
 from closebook.plans.partitions import Partitions
 from closebook.plans.staging import WRITE_OPTIONS, concurrently
 from closebook.schemas import LEDGER_TABLES, LINE_PARTITION, LINES, Table
+from closebook.session import configure_listing
 from closebook.sources.folders import Folder
 from closebook.sources.tables import table_path
 
@@ -70,10 +71,7 @@ Change = Append | Overwrite | Replace
 
 @dataclass(frozen=True)
 class _Part:
-    """One written folder of a table, and which of its ``partitions`` are still in use.
-
-    A table of the seed has no folders to leave out, so the partitions that it has lost are ``masked``.
-    """
+    """One written folder of a table, with its ``partitions`` that are still in use and those that it has ``lost``."""
 
     path: str
     schema: str
@@ -81,21 +79,24 @@ class _Part:
     options: Mapping[str, str] = field(default_factory=dict)
     partitioned_by: Sequence[str] = ()
     partitions: Sequence[Sequence[int]] = ()
-    masked: Sequence[Sequence[int]] = ()
+    lost: Sequence[Sequence[int]] = ()
 
     @property
     def folders(self) -> list[str]:
-        """The paths to read."""
+        """The fewest paths that hold just the partitions in use."""
         if not self.partitioned_by:
             return [self.path]
-        return ["/".join([self.path, *map("{}={}".format, self.partitioned_by, ids)]) for ids in self.partitions]
+        broken = {tuple(ids[:depth]) for ids in self.lost for depth in range(len(ids))}
+        whole = set()
+        for ids in map(tuple, self.partitions):
+            whole.add(next(ids[:depth] for depth in range(len(ids) + 1) if ids[:depth] not in broken))
+        return ["/".join([self.path, *map("{}={}".format, self.partitioned_by, ids)]) for ids in sorted(whole)]
 
     def without(self, dropped: Partitions) -> _Part:
         """This part after some partitions were replaced."""
-        if not self.partitioned_by:
-            return replace(self, masked=sorted({*map(tuple, self.masked), *dropped.values}))
-        width = len(dropped.columns)
-        return replace(self, partitions=[ids for ids in self.partitions if tuple(ids[:width]) not in dropped.values])
+        held = set(map(tuple, self.partitions if self.partitioned_by else dropped.values))
+        gone = {ids for ids in held if ids[: len(dropped.columns)] in dropped.values}
+        return replace(self, partitions=sorted(held - gone), lost=sorted({*map(tuple, self.lost), *gone}))
 
 
 @dataclass(frozen=True)
@@ -138,6 +139,7 @@ class LedgerStore:
         self._progress: dict[str, Any] = {}
         self._last_ids: dict[str, int] = {}
         self._manifests = Folder(spark, f"{self.folder}/_manifests")
+        configure_listing(spark)
         self.catch_up()
 
     @property
@@ -289,7 +291,10 @@ class LedgerStore:
         options = {"basePath": base} if first.partitioned_by else first.options
         folders = [folder for part in parts for folder in part.folders]
         rows = self.spark.read.load(folders, first.file_format, schema, **options).to(schema.toNullable())
-        for width in sorted({len(ids) for ids in first.masked}):
-            lost = frozenset(tuple(ids) for ids in first.masked if len(ids) == width)
+        if first.partitioned_by:
+            return rows
+        # The lines of the seed have no folders to leave out, so their lost partitions are filtered.
+        for width in sorted({len(ids) for ids in first.lost}):
+            lost = frozenset(tuple(ids) for ids in first.lost if len(ids) == width)
             rows = rows.where(~Partitions(LINE_PARTITION[:width], lost).condition)
         return rows

@@ -13,7 +13,6 @@ with the items' signatures, and each candidate is verified on the shingles thems
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np

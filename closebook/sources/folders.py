@@ -2,9 +2,13 @@
 
 import re
 import uuid
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+# A mounted file system lets a rename replace a file, so the threads of one application take turns.
+_PUBLISHING = Lock()
+
 
 class Folder:
     """A folder reached through Hadoop's file system API."""
@@ -57,7 +61,8 @@ class Folder:
         finally:
             stream.close()
         target = self._child(name)
-        return not self._file_system.exists(target) and self._file_system.rename(draft, target)
+        with _PUBLISHING:
+            return not self._file_system.exists(target) and self._file_system.rename(draft, target)
 
     def _child(self, name: str) -> object:
         return self._path_of(self._path, name)

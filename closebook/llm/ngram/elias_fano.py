@@ -13,6 +13,9 @@ from closebook.llm.arrays import offsets_of
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 _SELECT_IN_BYTE = np.argsort(1 - _BITS, axis=1, kind="stable").astype(np.uint8).ravel()
 
+# One read of eight bytes gives at least this many bits from any position. Both buffers are padded for it.
+_READ_BITS = 56
+
 
 @dataclass
 class EliasFano:
@@ -33,7 +36,7 @@ class EliasFano:
         octets = values.astype("<i8").view(np.uint8).reshape(-1, 8)
         lows = np.packbits(np.unpackbits(octets, axis=1, count=width, bitorder="little"), bitorder="little")
         ones = (values >> width) + np.arange(len(values))
-        highs = np.zeros((ones[-1] + 1) // 64 * 64 + 64, bool)
+        highs = np.zeros((ones[-1] + 2) // 64 * 64 + 128, bool)
         highs[ones] = True
         return cls(width, np.append(lows, np.zeros(8, np.uint8)), np.packbits(highs, bitorder="little"))
 
@@ -46,29 +49,31 @@ class EliasFano:
     def successor(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each value, the position of the first element that is not smaller, and whether it is equal."""
         values = np.minimum(values, self._beyond)
-        buckets, wanted = values >> self.width, values & (1 << self.width) - 1
-        first, stop = self._elements_below(buckets), self._elements_below(buckets + 1)
-        equal = np.zeros(len(values), bool)
-        pending = np.flatnonzero(first < stop)
+        wanted = values & (1 << self.width) - 1
+        first, sizes = self._bucket(values >> self.width)
+        pending = np.flatnonzero(sizes > 1)
+        lowest, left, sought = first[pending], sizes[pending], wanted[pending]
         while len(pending):
-            middle = first[pending] + stop[pending] >> 1
-            excess = self._low(middle) - wanted[pending]
-            below = excess < 0
-            first[pending[below]] = middle[below] + 1
-            stop[pending[~below]] = middle[~below]
-            equal[pending[excess == 0]] = True
-            pending = pending[first[pending] < stop[pending]]
-        return first, equal
-
-    def _elements_below(self, buckets: np.ndarray) -> np.ndarray:
-        """How many elements have smaller high bits. The k-th zero of ``highs`` ends the k-th bucket."""
-        zeros = np.clip(buckets - 1, 0, self._zeros_before[-1] - 1)
-        return np.where(buckets > 0, _select(self._words, self._zeros_before, zeros, inverted=True) - zeros, 0)
+            half = left >> 1
+            lowest += half * (self._low(lowest + half - 1) < sought)
+            left -= half
+            first[pending] = lowest
+            undecided = np.flatnonzero(left > 1)
+            pending, lowest, left, sought = (state[undecided] for state in (pending, lowest, left, sought))
+        excess = np.where(sizes > 0, self._low(first) - wanted, 1)
+        return first + (excess < 0), excess == 0
+
+    def _bucket(self, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the elements with the given high bits start, and how many they are: the ones up to the next zero."""
+        starts = (_select(self._words, self._zeros_before, np.maximum(highs - 1, 0), inverted=True) + 1) * (highs > 0)
+        ahead = _bits_from(self.highs, starts)
+        sizes = np.bitwise_count(ahead & ~(ahead + 1) & (1 << _READ_BITS) - 1).astype(np.int64)
+        long = np.flatnonzero(sizes == _READ_BITS)
+        sizes[long] = _select(self._words, self._zeros_before, highs[long], inverted=True) - starts[long]
+        return starts - highs, sizes
 
     def _low(self, positions: np.ndarray) -> np.ndarray:
-        bits = positions * self.width
-        overlapping = np.ndarray(len(self.lows) - 7, "<i8", self.lows, strides=1)
-        return overlapping[bits >> 3] >> (bits & 7) & (1 << self.width) - 1
+        return _bits_from(self.lows, positions * self.width) & (1 << self.width) - 1
 
     @cached_property
     def _words(self) -> np.ndarray:
@@ -87,6 +92,11 @@ class EliasFano:
         return int(self[np.array([len(self) - 1])][0]) + 1
 
 
+def _bits_from(packed: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Numbers whose lowest ``_READ_BITS`` bits are those from each start on."""
+    return np.ndarray(len(packed) - 7, "<i8", packed, strides=1)[starts >> 3] >> (starts & 7)
+
+
 def _select(words: np.ndarray, before: np.ndarray, ranks: np.ndarray, inverted: bool = False) -> np.ndarray:
     """The position of the one, or if ``inverted`` the zero, of each rank, given how many lie ``before`` each word."""
     index = np.searchsorted(before, ranks, "right") - 1

@@ -15,12 +15,14 @@ import numpy as np
 import pyarrow as pa
 
 from closebook.llm import files
-from closebook.llm.arrays import offsets_of, run_offsets
+from closebook.llm.arrays import offsets_of, owners_of, run_offsets
 from closebook.llm.ngram.elias_fano import EliasFano
 
-_WORD_BITS = 34
 _CODES = 256
 
+# So many searches keep their working arrays in the processor's cache.
+_SEARCHES_AT_ONCE = 1 << 14
+
 # Bounds on the share of a count that is discounted, which keep the estimates of a small sample sensible.
 _LEAST_DISCOUNT, _GREATEST_DISCOUNT = 0.1, 0.98
 
@@ -55,16 +57,23 @@ class Level:
     def find(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The node of each word under its parent, or -1."""
         parents, words, asked = _distinct(parents, words)
-        bounds = run_offsets(parents)
-        families, sizes = parents[bounds[:-1]], np.diff(bounds)
-        before = np.repeat(self.words[self.pointers[families]], sizes)
-        positions, equal = self.words.successor(before + words + 1)
-        return np.where(equal & (positions <= np.repeat(self.pointers[families + 1], sizes)), positions - 1, -1)[asked]
+        nodes = np.empty(len(words), np.int64)
+        for start in range(0, len(words), _SEARCHES_AT_ONCE):
+            part = slice(start, start + _SEARCHES_AT_ONCE)
+            nodes[part] = self._search(parents[part], words[part])
+        return nodes[asked]
 
     def values(self, nodes: np.ndarray) -> np.ndarray:
         """The quantised value of each node."""
         return self.codebook[self.codes[nodes]]
 
+    def _search(self, parents: np.ndarray, words: np.ndarray) -> np.ndarray:
+        bounds = run_offsets(parents)
+        families, sizes = parents[bounds[:-1]], np.diff(bounds)
+        before = np.repeat(self.words[self.pointers[families]], sizes)
+        positions, equal = self.words.successor(before + words + 1)
+        return np.where(equal & (positions <= np.repeat(self.pointers[families + 1], sizes)), positions - 1, -1)
+
 
 @dataclass
 class Trie:
@@ -130,8 +139,17 @@ class Trie:
 
 def _distinct(parents: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of parent and word in ascending order, and which of them each given pair is."""
-    keys, inverse = np.unique(parents << _WORD_BITS | words, return_inverse=True)
-    return keys >> _WORD_BITS, keys & (1 << _WORD_BITS) - 1, inverse
+    word_bits, place_bits = int(words.max(initial=0)).bit_length(), len(words).bit_length()
+    keys = parents << word_bits | words
+    if int(keys.max(initial=0)).bit_length() + place_bits > 63:
+        keys, inverse = np.unique(keys, return_inverse=True)
+    else:
+        # The same, but sorting keys that carry their own place is several times faster than sorting the places.
+        ordered = np.sort(keys << place_bits | np.arange(len(keys)))
+        bounds, inverse = run_offsets(ordered >> place_bits), np.empty_like(keys)
+        inverse[ordered & (1 << place_bits) - 1] = owners_of(bounds)
+        keys = ordered[bounds[:-1]] >> place_bits
+    return keys >> word_bits, keys & (1 << word_bits) - 1, inverse
 
 
 def _discounts(counts: np.ndarray) -> np.ndarray:

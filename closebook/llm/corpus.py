@@ -10,6 +10,8 @@ the id together with a hash of the text, so rows that share an id or have none a
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+IDENTITY_TYPE = "struct<unnamed: boolean, doc_id: bigint, variant: bigint>"
+
 
 def readable(column: str) -> Column:
     """A text column without nulls or broken UTF-8."""
@@ -43,8 +45,8 @@ def in_fold(fold: int, folds: int) -> Column:
 
 def _identity() -> Column:
     doc_id = F.col("doc_id").cast("long")
-    parts = [doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), F.xxhash64(readable("text")).alias("variant")]
-    return F.struct(*parts).alias("identity")
+    # With the very type that comes back from Parquet, a join needs no cast and the next step can reuse its shuffle.
+    return F.struct(doc_id.isNull(), doc_id, F.xxhash64(readable("text"))).cast(IDENTITY_TYPE).alias("identity")
 
 
 def _packed(docs: DataFrame) -> DataFrame:

@@ -16,10 +16,11 @@ from pyspark.sql.types import StructType
 
 import closebook
 from closebook.llm.arrays import portions
+from closebook.llm.corpus import IDENTITY_TYPE
 from closebook.plans.staging import shared_folder
 from closebook.sources.folders import TemporaryFolder
 
-IDENTITY = "identity struct<unnamed: boolean, doc_id: bigint, variant: bigint>"
+IDENTITY = f"identity {IDENTITY_TYPE}"
 
 # Working arrays are up to a hundred times the size of their text.
 _PORTION_BYTES = 2 << 20

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook.llm import exact_copies, queries
+from tests.comparing import plan_of
 from tests.llm.samples import ascii_words, awkward_documents, documents, plain_sql, rows_of
 
 
@@ -46,10 +47,11 @@ def test_each_round_is_one_exchange_of_sorted_runs(spark, runs, fan_in, rounds):
     assert (plan.count("Exchange"), plan.count("SortAggregate")) == (rounds, 2 * rounds)
 
 
-def test_dropping_keeps_one_row_per_text_with_its_columns(spark):
+def test_dropping_keeps_one_row_per_text_with_its_columns(spark, like_a_cluster):
     docs = documents(spark, awkward_documents())
     kept = exact_copies.drop_copies(docs)
     assert kept.columns == docs.columns
+    assert plan_of(kept).count("hashpartitioning") == 2  # The rows once, and the verdicts.
     assert kept.count() == sum(row[3] for row in brute_force(awkward_documents()))
 
 

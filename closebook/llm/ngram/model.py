@@ -14,7 +14,7 @@ import json
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -173,21 +173,23 @@ class _Block:
 
     def by_shard(self, model: NgramModel, tokens: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each shard, those of the ``tokens`` that belong to it, and the n-grams that end in them."""
-        history = [self.codes.astype(np.int32)]
+        history = [self.codes]
         for _ in range(model.layout.order - 1):
             history.append(np.roll(history[-1], 1))
             history[-1][self.offsets[:-1]] = len(self.word_ids) - 1  # The boundary is a block's last word.
         size = model.layout.shard_tokens
-        first = model.frequencies.tokens_before(self.word_ids) // size
-        spread = np.maximum(-(-model.frequencies.count(self.word_ids) // size), 1)
-        salts = (scramble(self.word_ids.view(np.uint64)) >> 33).view(np.int64)
-        context, earlier = history[1][tokens], history[min(2, len(history) - 1)][tokens]
-        shards = (first[context] + salts[earlier] % spread[context]).astype(np.min_scalar_type(model.shard_count))
+        first = (model.frequencies.tokens_before(self.word_ids) // size).astype(np.uint32)
+        spread = np.maximum(-(-model.frequencies.count(self.word_ids) // size), 1).astype(np.uint32)
+        salts = scramble(self.word_ids.view(np.uint64)).astype(np.uint32)
+        context, earlier = history[1], history[min(2, len(history) - 1)]
+        shards = first[context] + salts[earlier] % spread[context]
+        shards = shards.astype(np.min_scalar_type(model.shard_count))[tokens]
+        # With an n-gram's words side by side, picking one out touches memory once.
+        grams = np.column_stack([self.word_ids[codes] for codes in history])
         order = np.argsort(shards, kind="stable")
-        bounds = run_offsets(shards[order])
-        for start, stop in zip(bounds, bounds[1:], strict=False):
+        for start, stop in pairwise(run_offsets(shards[order])):
             chosen = tokens[order[start:stop]]
-            yield int(shards[order[start]]), chosen, self.word_ids[np.stack([codes[chosen] for codes in history])]
+            yield int(shards[order[start]]), chosen, np.ascontiguousarray(grams.take(chosen, axis=0).T)
 
 
 def _send_counts(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -1,5 +1,7 @@
 """Arrays of whole numbers as compact binary values, which is how tokens travel through shuffles."""
 
+from functools import cache
+
 import numpy as np
 import zstandard
 
@@ -7,17 +9,29 @@ import zstandard
 def pack(values: np.ndarray) -> bytes:
     """Compress non-negative numbers, one byte of all of them after another, as far as any of them has bytes."""
     width = max((int(values.max(initial=0)).bit_length() + 7) // 8, 1)
-    planes = np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8)[:, :width].T
-    # Each plane gets its own entropy code. Only long matches pay off in such data.
-    settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=7)
-    stream = zstandard.ZstdCompressor(compression_params=settings).compressobj(planes.size)
-    blocks = [stream.compress(plane.tobytes()) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+    planes = [(values >> 8 * byte).astype(np.uint8) for byte in range(width)]
+    stream = _compressor().compressobj(width * len(values))
+    # Ending a block after each plane gives the plane its own entropy code.
+    blocks = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
     return b"".join([bytes([width]), *blocks, stream.flush()])
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The numbers that were packed."""
-    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
-    octets = np.zeros((planes.shape[1], 8), np.uint8)
-    octets[:, : len(planes)] = planes.T
-    return octets.view("<i8").ravel()
+    *lower, highest = np.frombuffer(_decompressor().decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    values = highest.astype(np.int64)
+    for plane in reversed(lower):
+        values <<= 8
+        values |= plane
+    return values
+
+
+@cache
+def _compressor() -> zstandard.ZstdCompressor:
+    """Only long matches pay off in such data."""
+    return zstandard.ZstdCompressor(compression_params=zstandard.ZstdCompressionParameters.from_level(1, min_match=7))
+
+
+@cache
+def _decompressor() -> zstandard.ZstdDecompressor:
+    return zstandard.ZstdDecompressor()

@@ -112,7 +112,7 @@ class Trie:
 
     def log_probabilities(self, grams: np.ndarray, unigram: Unigram) -> np.ndarray:
         """For each n-gram, the value of its longest stored ending plus the back-off weights of longer contexts."""
-        scores = np.log10(unigram(grams[0]))
+        scores, is_unseen = np.zeros(grams.shape[1]), np.ones(grams.shape[1], bool)
         pending = np.arange(grams.shape[1])
         nodes = np.zeros(len(pending), np.int64)
         for older, contexts, successors in zip(grams[1:], self.contexts, self.successors, strict=True):
@@ -120,7 +120,9 @@ class Trie:
             pending, nodes = pending[nodes >= 0], nodes[nodes >= 0]
             scores[pending] += contexts.values(nodes)
             found = successors.find(nodes, grams[0][pending])
-            scores[pending[found >= 0]] = successors.values(found[found >= 0])
+            seen = pending[found >= 0]
+            scores[seen], is_unseen[seen] = successors.values(found[found >= 0]), False
+        scores[is_unseen] += np.log10(unigram(grams[0][is_unseen]))
         return scores
 
     def save(self, location: str) -> None:

@@ -6,8 +6,11 @@ to them by position, so only those lists are joined with the vocabulary, not eve
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.arrays import offsets_of
+from closebook.llm.arrays import offsets_of, run_offsets
 from closebook.llm.corpus import readable
-from closebook.llm.ngram.packing import pack
-from closebook.llm.tasks import Columns, map_texts
+from closebook.llm.ngram.packing import pack, unpack
+from closebook.llm.tasks import Columns, map_stream, map_texts, stream_rows
 from closebook.llm.words import Words
 from closebook.plans.ordering import number_rows
 from closebook.plans.staging import stage
@@ -28,7 +31,6 @@ BLOCK_BYTES = 8 << 20
 # The token that ends a text, and stands before its first word. No word can be spelled like it.
 BOUNDARY = "\n"
 
-_ID_BITS = 34
 _BLOCK = (
     "doc_ids array<bigint>, learned array<boolean>, sizes binary, codes binary, "
     "words array<string>, counts array<bigint>"
@@ -102,21 +104,45 @@ def number_words(blocks: DataFrame) -> DataFrame:
     """``word``, ``count`` and ``word_id`` of every token that was learned, with ids from 0 by falling count."""
     uses = blocks.selectExpr("inline(arrays_zip(words, counts)) AS (word, count)").where("count > 0")
     counts = uses.groupBy("word").agg(F.sum("count").alias("count"))
-    return number_rows(stage(counts), "word_id", [F.desc("count"), "word"], after=-1)
+    # Most words tie on their count. Breaking the ties within the first key spares Spark nearly all string comparisons.
+    rank = F.expr("pmod(xxhash64(word), 65536) - 65536 * count")
+    return number_rows(stage(counts), "word_id", [rank, "word"], after=-1)
 
 
 def with_word_ids(blocks: DataFrame, vocabulary: DataFrame, unknown_id: int) -> DataFrame:
     """Replace the blocks' ``words`` and ``counts`` by their ``word_ids``."""
     uses = blocks.selectExpr("block_id", "posexplode(words) AS (slot, word)")
-    # Slot and id share a number, which Spark sorts far faster than a struct.
-    numbered = uses.join(vocabulary, "word", "left").selectExpr(
-        "block_id", f"shiftleft(bigint(slot), {_ID_BITS}) | ifnull(word_id, {unknown_id}L) AS placed"
+    # A partition of the vocabulary is a small part of what it is joined with, and hashing it spares sorting both.
+    numbered = uses.join(vocabulary.hint("shuffle_hash"), "word", "left").selectExpr(
+        "block_id", "slot", f"ifnull(word_id, {unknown_id}L) AS word_id"
     )
-    in_order = f"transform(sort_array(collect_list(placed)), placed -> placed & {(1 << _ID_BITS) - 1}L) AS word_ids"
-    word_ids = stage(numbered.repartition("block_id").groupBy("block_id").agg(F.expr(in_order)))
+    parcels = map_stream(numbered, _parcels, "block_id bigint, slots binary, word_ids binary")
+    by_block = parcels.repartition("block_id").sortWithinPartitions("block_id")
+    word_ids = stage(map_stream(by_block, _in_slot_order, "block_id bigint, word_ids array<bigint>"))
     return blocks.drop("words", "counts").join(word_ids, "block_id")
 
 
+def _parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The ids on their way back to each block, packed into a few rows."""
+    for batch in batches:
+        blocks, slots, word_ids = (column.to_numpy() for column in batch.columns)
+        order = np.argsort(blocks, kind="stable")
+        parts = [order[start:stop] for start, stop in pairwise(run_offsets(blocks[order]))]
+        yield {
+            "block_id": [blocks[part[0]] for part in parts],
+            "slots": [pack(slots[part]) for part in parts],
+            "word_ids": [pack(word_ids[part]) for part in parts],
+        }
+
+
+def _in_slot_order(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for block_id, parcels in groupby(stream_rows(batches), itemgetter("block_id")):
+        slots, word_ids = np.hstack([(unpack(parcel["slots"]), unpack(parcel["word_ids"])) for parcel in parcels])
+        ordered = np.empty_like(word_ids)
+        ordered[slots] = word_ids
+        yield {"block_id": [block_id], "word_ids": [ordered]}
+
+
 def _block(batch: pa.RecordBatch) -> Columns:
     words = Words.split(pc.ascii_lower(batch["text"]))
     distinct = pa.concat_arrays([words.distinct, pa.array([BOUNDARY], words.distinct.type)])

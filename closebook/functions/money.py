@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 AMOUNT_DECIMALS = 4
+SMALLEST_AMOUNT = Decimal(10) ** -AMOUNT_DECIMALS
 
 # Spark divides two 38-digit decimals to this many places, correctly rounded half away from zero.
 _QUOTIENT_DECIMALS = 6

@@ -13,6 +13,7 @@ from closebook.ledger import Ledger
 from closebook.operators import posting
 from closebook.operators.intercompany import balances, matching
 from closebook.operators.intercompany.balances import Tolerance
+from closebook.operators.intercompany.totals import exposure
 from closebook.plans.staging import concurrently, stage
 from closebook.run import Run
 from closebook.schemas import BUDGET, JOURNAL_LINES, JOURNALS, MONEY
@@ -130,10 +131,11 @@ def write_report(
     mapping = _entity_mapping(ledger, entities)
     lines = stage(balances.intercompany_lines(ledger, mapping))
     pairs = stage(balances.pair_balances(balances.entity_balances(lines), tolerance))
-    ranked, matches = concurrently(
+    ranked, matches, exposed = concurrently(
         store.spark,
         lambda: matching.rank_by_urgency(matching.grade_pairs(lines, pairs, tolerance), ledger.accounts),
         lambda: matching.closest_matches(lines, pairs, tolerance),
+        lambda: exposure(balances.budget_entities(ledger, mapping), balances.entity_balances(lines)),
     )
     particulars = {
         "reconciliation_id": F.lit(run.run_id),
@@ -147,7 +149,7 @@ def write_report(
         Overwrite(HEADERS, headers.toDF(*_HEADER_NAMES.values()), "xml", tags | {"rowTag": "Header"}),
         Overwrite(DOCUMENTS, matching.report_documents(ranked, matches), "xml", tags),
         Append(SUMMARY, run.tag(balances.summary(ledger.budgets, pairs)), "json"),
-        Append(EXPOSURE, run.tag(balances.exposure(balances.budget_entities(ledger, mapping), pairs)), "json"),
+        Append(EXPOSURE, run.tag(exposed), "json"),
     )
     written = (
         store.table(DOCUMENTS)

@@ -12,7 +12,7 @@ from closebook.functions.money import total
 from closebook.ledger import Ledger
 from closebook.operators import consolidation
 from closebook.operators.allocation import amounts, rules
-from closebook.operators.intercompany import balances
+from closebook.operators.intercompany import balances, totals
 from closebook.operators.journals import IS_PENDING
 from closebook.operators.posting import update_where
 from closebook.plans.joins import join_ranges, lookup
@@ -157,8 +157,7 @@ def _reconcile_trials(ledger: Ledger, trials: DataFrame, consolidated: DataFrame
     """The reconciliation summary of each trial. The period takes the budget's place as what keeps pairs apart."""
     as_budget = f"{PERIOD} AS {BUDGET}"
     key = [as_budget, balances.ENTITY, ACCOUNT, balances.PARTNER]
-    before = balances.entity_balances(balances.intercompany_lines(ledger.with_lines(consolidated)))
+    before = balances.ledger_balances(ledger.with_lines(consolidated))
     moved = balances.intercompany_lines(ledger.with_lines(allocated)).selectExpr(*key, "amount")
     after = balances.entity_balances(moved.union(lookup(before, trials, [BUDGET]).selectExpr(*key, "balance_amount")))
-    summary = balances.summary(trials.selectExpr(as_budget), balances.pair_balances(stage(after)))
-    return summary.withColumnRenamed(BUDGET, PERIOD)
+    return totals.summary(trials.selectExpr(as_budget), after).withColumnRenamed(BUDGET, PERIOD)

@@ -2,12 +2,12 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from decimal import Decimal
+from decimal import ROUND_FLOOR, Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from closebook.functions.money import exceeds_share, or_zero, ratio, total
+from closebook.functions.money import AMOUNT_DECIMALS, SMALLEST_AMOUNT, or_zero, ratio, total
 from closebook.functions.text import entity_of
 from closebook.ledger import Ledger
 from closebook.plans.joins import in_stripes, lookup
@@ -28,6 +28,20 @@ class Tolerance:
     amount: Decimal = Decimal("0.01")
     share: Decimal = Decimal("0.001")
 
+    def __post_init__(self) -> None:
+        if self.amount < 0 or self.share < 0:
+            raise ValueError("A tolerance cannot be negative")
+
+    @property
+    def greatest_difference(self) -> Decimal:
+        """``amount`` cut to the decimals that amounts have. In a comparison, Spark would round it instead."""
+        return self.amount.quantize(SMALLEST_AMOUNT, ROUND_FLOOR)
+
+    def allowance(self, balance: str) -> str:
+        """SQL for the greatest variance that is accepted on a balance."""
+        share = f"floor(CAST(abs({balance}) AS DECIMAL(28, 4)) * {self.share:f}BD, {AMOUNT_DECIMALS})"
+        return f"greatest({self.greatest_difference:f}BD, {share})"
+
 
 def entity_centers(centers: DataFrame, listed: Collection[str] | None = None) -> DataFrame:
     """Each center with the entity that its code names, optionally for the listed entities only.
@@ -70,8 +84,7 @@ def pair_balances(balances: DataFrame, tolerance: Tolerance = Tolerance()) -> Da
         "balance_amount AS other",
     )
     mirrors = f"struct({BUDGET}, {PARTNER}, stripe) = mirrored AND entity1_code != entity2_code"
-    exceeds_amount = F.expr(f"abs(variance_amount) > {tolerance.amount:f}BD")
-    is_off = exceeds_amount & exceeds_share("variance_amount", "own", tolerance.share)
+    is_off = F.expr(f"abs(variance_amount) > {tolerance.allowance('own')}")
     return (
         own.join(other, F.expr(mirrors), "left")
         .where("own != 0 OR other != 0")
@@ -88,13 +101,18 @@ def pair_balances(balances: DataFrame, tolerance: Tolerance = Tolerance()) -> Da
     )
 
 
+def ledger_balances(ledger: Ledger, entities: DataFrame | None = None) -> DataFrame:
+    """``entity_balances`` for all budgets of a ledger."""
+    return entity_balances(intercompany_lines(ledger, entities))
+
+
 def ledger_pairs(ledger: Ledger, entities: DataFrame | None = None, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """``pair_balances`` for all budgets of a ledger. The lines are read once."""
-    return pair_balances(stage(entity_balances(intercompany_lines(ledger, entities))), tolerance)
+    return pair_balances(stage(ledger_balances(ledger, entities)), tolerance)
 
 
 def summary(budgets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per budget, how many pairs reconcile and how large the variances are."""
+    """Per budget, how many pairs reconcile and how large the variances are. ``totals.summary`` needs no pairs."""
     is_off = "pair_status = 'UNRECONCILED'"
     figures = pairs.groupBy(BUDGET).agg(
         F.expr("count(*) AS total_pairs"),
@@ -113,16 +131,6 @@ def budget_entities(ledger: Ledger, entities: DataFrame | None = None) -> DataFr
     return placed.select(BUDGET, ENTITY).distinct()
 
 
-def exposure(entities_by_budget: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per budget and entity, the number and the absolute variance of the pairs it is on either side of."""
-    involved = (
-        pairs.selectExpr(BUDGET, f"explode(array(entity1_code, entity2_code)) AS {ENTITY}", "variance_amount")
-        .groupBy(BUDGET, ENTITY)
-        .agg(F.expr("count(*) AS pair_count"), total("abs(variance_amount)").alias("total_variance"))
-    )
-    return entities_by_budget.join(involved, [BUDGET, ENTITY], "left").fillna(0, ["pair_count"])
-
-
 def adjustment_lines(pairs: DataFrame, entities: DataFrame) -> DataFrame:
     """One journal line per unreconciled pair, booked to the first entity's lowest center.
 

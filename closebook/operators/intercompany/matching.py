@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from closebook.functions.money import format_amount, or_zero, ratio
+from closebook.functions.money import SMALLEST_AMOUNT, format_amount, or_zero, ratio
 from closebook.operators.intercompany.balances import BALANCE, ENTITY, PAIR, PARTNER, Tolerance
 from closebook.plans.joins import lookup, striped_join
 from closebook.plans.ordering import cut_into_slices, first_per_group, number_within, with_neighbours
@@ -18,7 +18,6 @@ from closebook.schemas import ACCOUNT, BUDGET, PERIOD
 MATCHES_PER_DOCUMENT = 1000
 
 _OWN_SIDE = [BUDGET, "entity1_code", ACCOUNT]
-_SMALLEST_AMOUNT = Decimal("0.0001")
 _NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
 
@@ -104,7 +103,7 @@ def grade_pairs(lines: DataFrame, pairs: DataFrame, tolerance: Tolerance = Toler
     )
     counted = lookup(pairs, sizes, _OWN_SIDE)
     counted = lookup(counted, every, PAIR, "left")
-    counted = lookup(counted, _close_combinations(amounts, tolerance.amount), PAIR, "left")
+    counted = lookup(counted, _close_combinations(amounts, tolerance.greatest_difference), PAIR, "left")
     whole_amount = "CAST(round(abs(entity1_amount), 0) AS DECIMAL(38, 4))"
     return counted.fillna(0, ["combinations", "matched_lines", "exact_matches", "close_matches"]).selectExpr(
         *pairs.columns,
@@ -185,7 +184,7 @@ def _describe_matches(matched: DataFrame, tolerance: Tolerance, *leading: str |
     """Classify, score and spell out the match of each ``own`` amount with its ``best`` candidate."""
     match_type = (
         "CASE WHEN best IS NULL THEN 'UNMATCHED_SOURCE' WHEN best.gap = 0 THEN 'EXACT'"
-        f" WHEN best.gap <= {tolerance.amount:f}BD THEN 'TOLERANCE' ELSE 'PARTIAL' END"
+        f" WHEN best.gap <= {tolerance.greatest_difference:f}BD THEN 'TOLERANCE' ELSE 'PARTIAL' END"
     )
     score = F.coalesce(ratio("abs(own) - abs(difference_amount)", "abs(own)"), F.expr("IF(best.gap = 0, 1D, 0D)"))
     amounts = map(format_amount, ("own", "ifnull(best.amount, 0)", "difference_amount"))
@@ -204,7 +203,7 @@ def _close_combinations(amounts: DataFrame, tolerance: Decimal) -> DataFrame:
     """Per pair, how many combinations offset exactly and how many within the tolerance, exact ones included."""
 
     def band(amount: str, shift: int) -> str:
-        return f"floor({amount} / {max(tolerance, _SMALLEST_AMOUNT):f}BD) + {shift}"
+        return f"floor({amount} / {max(tolerance, SMALLEST_AMOUNT):f}BD) + {shift}"
 
     bands_in_reach = ", ".join(band("-amount", shift) for shift in (-1, 0, 1))
     own = amounts.selectExpr("*", f"explode(array({bands_in_reach})) AS band")

@@ -73,8 +73,7 @@ def with_neighbours(
     piece = [*group, "slice"]
 
     def nearest(of: str, partition: list[str], order: str) -> str:
-        passed = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return f"last({of}, true) OVER (PARTITION BY {', '.join(partition)} ORDER BY {order} {passed})"
+        return f"last({of}, true) {_over_earlier(partition, order)}"
 
     def edge(direction: str) -> str:
         return f"{'max_by' if direction == 'ASC' else 'min_by'}({value}, IF(({value}) IS NULL, NULL, place))"
@@ -92,6 +91,25 @@ def with_neighbours(
     )
 
 
+def with_earlier_totals(sliced: DataFrame, group: list[str], **values: str) -> DataFrame:
+    """Add, under each keyword, the sum of its value over a group's earlier rows. Nulls count as 0.
+
+    ``sliced`` comes from ``cut_into_slices``, ordered by the group first.
+    """
+    piece = [*group, "slice"]
+    inherited = stage(
+        sliced.groupBy(*piece)
+        .agg(*(F.expr(f"sum({value}) AS {name}") for name, value in values.items()))
+        .selectExpr(*piece, *(f"sum({name}) {_over_earlier(group, 'slice')} AS {name}" for name in values))
+        .dropna("all", subset=list(values))
+    )
+    in_slice = _over_earlier(piece, "place")
+    return one_task_per_slice(lookup(sliced, inherited, piece, "left"), sliced).selectExpr(
+        *sliced.columns,
+        *(f"ifnull(sum({value}) {in_slice}, 0) + ifnull({name}, 0) AS {name}" for name, value in values.items()),
+    )
+
+
 def one_task_per_slice(rows: DataFrame, sliced: DataFrame) -> DataFrame:
     """Partition ``rows``, which derive from ``sliced``, for windows within each slice."""
     # Hashing would put several slices into one task. Each slice was written as one file.
@@ -106,3 +124,8 @@ def first_per_group(rows: DataFrame, name: str, group: list[str], order: Order,
     """
     ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     return ranked.where(f"{name} <= {limit:d}")
+
+
+def _over_earlier(partition: list[str], order: str) -> str:
+    passed = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    return f"OVER (PARTITION BY {', '.join(partition)} ORDER BY {order} {passed})"

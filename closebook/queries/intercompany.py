@@ -7,7 +7,7 @@ from closebook.functions.money import or_zero
 from closebook.functions.text import split_list
 from closebook.jobs import reconciliation
 from closebook.ledger import Ledger
-from closebook.operators.intercompany import balances, matching
+from closebook.operators.intercompany import balances, matching, totals
 from closebook.operators.intercompany.balances import PAIR
 from closebook.operators.journals import JOURNAL
 from closebook.plans.joins import lookup
@@ -53,7 +53,7 @@ def reconcile_listed_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entity_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity's balance on every intercompany account, as sent to its partners for confirmation."""
-    return balances.entity_balances(balances.intercompany_lines(Ledger.from_parquet(spark, data_dir)))
+    return balances.ledger_balances(Ledger.from_parquet(spark, data_dir))
 
 
 def intercompany_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,13 +81,13 @@ def intercompany_pair_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconciled and unreconciled pairs per budget, with their variances."""
     ledger = Ledger.from_parquet(spark, data_dir)
-    return balances.summary(ledger.budgets, balances.ledger_pairs(ledger))
+    return totals.summary(ledger.budgets, balances.ledger_balances(ledger))
 
 
 def entity_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per budget, how many pairs each entity is involved in, and their variance."""
     ledger = Ledger.from_parquet(spark, data_dir)
-    return balances.exposure(balances.budget_entities(ledger), balances.ledger_pairs(ledger))
+    return totals.exposure(balances.budget_entities(ledger), balances.ledger_balances(ledger))
 
 
 def reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:

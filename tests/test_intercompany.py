@@ -1,3 +1,4 @@
+import random
 import re
 from datetime import date
 from decimal import Decimal
@@ -7,9 +8,9 @@ import pytest
 
 from closebook import Refused
 from closebook.jobs import reconciliation
-from closebook.operators.intercompany import balances, matching
+from closebook.operators.intercompany import balances, matching, totals
 from closebook.operators.intercompany.balances import Tolerance
-from closebook.schemas import BUDGET, CENTER, PERIOD
+from closebook.schemas import ACCOUNT, BUDGET, CENTER, PERIOD
 from tests.rows import account, budget, center, journal, journal_line, line, new_run, period, values
 
 GROUP = {
@@ -121,3 +122,50 @@ def test_a_stray_booking_is_found_in_any_period_or_entity_but_no_line_matches_it
         (7, "U&K", 7, 5, "US", 6, "PARTIAL"),
         (8, "US", 6, None, None, None, "UNMATCHED_SOURCE"),
     ]
+
+
+@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(Decimal("0.00015"), Decimal("0.5"))])
+def test_totals_equal_those_of_the_pairs(make_ledger, like_a_cluster, tolerance):
+    draw = random.Random(5)
+    amounts = [0, 0, "0.0001", "0.0002", "0.01", "0.0101", 500, 999, "998.9999", 1000, 1001, 1500]
+    partners = {1: 2, 2: 1, 3: 3, 4: 1, 5: 9}
+    entities_of_budget = {1: 30, 2: 2, 3: 1}
+    ledger = make_ledger(
+        budgets=[budget(budget_id) for budget_id in (*entities_of_budget, 4)],
+        accounts=[account(account_id, partner=partner) for account_id, partner in partners.items()],
+        centers=[center(number, code=f"E{number}") for number in range(30)],
+        lines=[
+            line(budget_id, account_id, center_id, 6, draw.choice([1, -1]) * Decimal(draw.choice(amounts)))
+            for budget_id, count in entities_of_budget.items()
+            for center_id in range(count)
+            for account_id in draw.sample(sorted(partners), 4)
+        ],
+    )
+    held, pairs = balances.ledger_balances(ledger), balances.ledger_pairs(ledger, tolerance=tolerance)
+    assert values(totals.summary(ledger.budgets, held, tolerance)) == values(balances.summary(ledger.budgets, pairs))
+
+    variances = {entity: [] for entity in values(balances.budget_entities(ledger))}
+    for pair in pairs.collect():
+        for entity in filter(None, (pair.entity1_code, pair.entity2_code)):
+            variances[pair[BUDGET], entity].append(abs(pair.variance_amount))
+    expected = [(*entity, len(found), sum(found) if found else None) for entity, found in variances.items()]
+    assert values(totals.exposure(balances.budget_entities(ledger), held)) == expected
+
+
+def test_ten_billion_pairs_are_totalled_without_being_formed(spark):
+    size = 100_000
+    held = spark.range(size).selectExpr(
+        f"1L AS {BUDGET}",
+        f"string(id) AS {balances.ENTITY}",
+        f"3L AS {ACCOUNT}",
+        f"3L AS {balances.PARTNER}",
+        "CAST(IF(id % 2 = 0, 5, -5) AS DECIMAL(38, 4)) AS balance_amount",
+    )
+    same_sign = size * (size // 2 - 1)
+    expected = (1, size * (size - 1), size * size // 2, same_sign, 10 * same_sign, 10 * same_sign)
+    assert values(totals.summary(spark.range(1, 2).toDF(BUDGET), held)) == [expected]
+
+
+def test_a_negative_tolerance_is_refused():
+    with pytest.raises(ValueError, match="negative"):
+        Tolerance(amount=Decimal(-1))

@@ -13,6 +13,7 @@ with the items' signatures, and each candidate is verified on the shingles thems
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,11 +25,13 @@ from pyspark.sql import functions as F
 from closebook.llm.arrays import offsets_of, owners_of, ranges, run_offsets, scramble, window_names
 from closebook.llm.bloom import BloomFilter
 from closebook.llm.corpus import drop_all, identified_texts, readable
-from closebook.llm.tasks import IDENTITY, Columns, map_texts
+from closebook.llm.tasks import IDENTITY, Columns, map_stream, map_texts
 from closebook.llm.words import Words
 from closebook.plans.joins import lookup
 from closebook.plans.staging import stage, stage_result
 
+_BUNCH_ITEMS = 1024
+
 
 @dataclass(frozen=True)
 class Search:
@@ -91,18 +94,46 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
         suspects = stage(_suspects(docs, search, windows, BloomFilter.of(signatures, "minimum")))
         probes = suspects.select("identity", F.explode("minima").alias("minimum"))
         candidates = lookup(probes, signatures, ["minimum"]).select("identity", "entry_id").distinct()
-
-        width = search.shingle_words
-        starts = f"sequence(1, greatest(size(words) - {width - 1}, 1))"
-        shingles = f"transform({starts}, start -> array_join(slice(words, start, {width}), ' '))"
-        wanted = items.selectExpr("entry_id", "item_id", f"array_distinct({shingles}) AS wanted")
-        pairs = lookup(lookup(candidates, wanted, ["entry_id"]), suspects.select("identity", "words"), ["identity"])
-        containment = F.expr(f"max(size(array_intersect({shingles}, wanted)) / size(wanted)) AS containment")
-        return pairs.groupBy("identity", "item_id").agg(containment).where(F.col("containment") >= search.threshold)
+        measured = _containments(candidates, items, suspects, search.shingle_words)
+        leaks = measured.where(F.col("containment") >= search.threshold)
+        return leaks.groupBy("identity", "item_id").agg(F.max("containment").alias("containment"))
 
     return stage_result(docs.sparkSession, verified)
 
 
+def _containments(candidates: DataFrame, items: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
+    """The exact ``containment`` of every candidate.
+
+    A page may hold a whole benchmark. Its candidates come to it in bunches, so that it is not shingled for each.
+    """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            shares = []
+            for words, bunch in zip(batch["words"], batch["bunch"], strict=True):
+                present = _shingle_set(words, width)
+                wanted = (_shingle_set(item["words"], width) for item in bunch.values)
+                shares += [len(shingles & present) / len(shingles) for shingles in wanted]
+            yield {
+                "identity": batch["identity"].take(pc.list_parent_indices(batch["bunch"])),
+                "item_id": batch["bunch"].flatten().field("item_id"),
+                "containment": shares,
+            }
+
+    bunches = (
+        lookup(candidates, items.select("entry_id", "item_id", "words"), ["entry_id"])
+        .groupBy("identity", F.expr(f"entry_id DIV {_BUNCH_ITEMS} AS part"))
+        .agg(F.expr("collect_list(struct(item_id, words)) AS bunch"))
+    )
+    paired = lookup(bunches.drop("part"), suspects.select("identity", "words"), ["identity"])
+    return map_stream(paired, measure, f"{IDENTITY}, item_id bigint, containment double")
+
+
+def _shingle_set(words: pa.ListScalar, width: int) -> set[tuple[str, ...]]:
+    spelled = words.values.to_numpy(zero_copy_only=False).tolist()
+    return set(zip(*(spelled[start:] for start in range(min(width, len(spelled)))), strict=False))
+
+
 def _signed_items(benchmark: DataFrame, search: Search) -> DataFrame:
     """Each item that has ``words``, with the ``window`` of its partition and its signature in ``minima``."""
 

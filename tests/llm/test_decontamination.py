@@ -70,3 +70,11 @@ def test_a_bloom_filter_passes_its_members_and_few_strangers(spark):
     passed = members.positions_of_members(hashes.toArrow()["hash"].to_numpy().view(np.uint64))
     assert passed[:1000].tolist() == list(range(1000))
     assert len(passed) < 1005
+
+
+def test_a_page_that_holds_a_whole_benchmark(spark, like_a_cluster):
+    rng = random.Random(2)
+    texts = [prose(rng, 40) for _ in range(5000)]
+    items = benchmark(spark, list(enumerate(texts)))
+    docs = documents(spark, [(1, "\n".join(texts)), (2, prose(rng, 500))])
+    assert rows_of(find_leaks(docs, items)) == rows_of((1, number, 1.0) for number in range(len(texts)))

@@ -13,7 +13,7 @@ from closebook.operators.allocation.targets import RULE
 from closebook.plans.joins import report_grid
 from closebook.plans.ordering import number_rows
 from closebook.plans.staging import stage
-from closebook.queries.common import REPORTING_DATE, new_store, reporting_run
+from closebook.queries.common import REPORTING_DATE, new_function_name, new_store, reporting_run
 from closebook.schemas import BUDGET, CELL, CENTERS, LINES, PERIOD, RECIPROCAL_RULES, RULES
 from closebook.sources.tables import read_table
 from closebook.sql_functions import register_allocation_factor
@@ -119,12 +119,13 @@ def allocation_factors_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_allocation_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """From SQL, all four factors between each rule's source and targets, in every period that has a budget in force."""
     ledger = Ledger.from_parquet(spark, data_dir)
-    register_allocation_factor(ledger)
+    function = new_function_name("allocation_factor")
+    register_allocation_factor(ledger, function)
     named = targets.resolved_targets(ledger.rules, ledger.centers).join(ledger.rules.select(RULE, SOURCE), RULE)
     in_force = closing.active_budgets(ledger.periods, ledger.budgets).select(PERIOD, BUDGET)
     asked = stage(report_grid(named.select(SOURCE, TARGET).dropna().distinct(), TARGET, in_force))
     calls = [
-        f"allocation_factor({SOURCE}, {TARGET}, '{basis}', {PERIOD}, {BUDGET}) AS {basis.lower()}_factor"
+        f"{function}({SOURCE}, {TARGET}, '{basis}', {PERIOD}, {BUDGET}) AS {basis.lower()}_factor"
         for basis in ("HEADCOUNT", "EQUAL", "REVENUE", "EXPENSE")
     ]
     return asked.selectExpr("*", *calls)

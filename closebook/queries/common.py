@@ -1,5 +1,6 @@
 """What the ready-made queries have in common."""
 
+import uuid
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,11 @@ def new_store(spark: SparkSession, data_dir: str, purpose: str) -> LedgerStore:
     return LedgerStore(spark, new_folder(spark, purpose), seed=data_dir)
 
 
+def new_function_name(purpose: str) -> str:
+    """A name of its own for one query's SQL function, so that it replaces no other in the session."""
+    return f"{purpose}_{uuid.uuid4().hex}"
+
+
 def under_source_ids(budgets: DataFrame, earlier_budgets: DataFrame) -> DataFrame:
     """Mark the headers that a job added with ``is_new``, and list each under the id of its source."""
     earlier = earlier_budgets.selectExpr(BUDGET, "false AS is_new")

@@ -8,7 +8,7 @@ from closebook.jobs import upkeep
 from closebook.ledger import Ledger
 from closebook.operators import hierarchy, history
 from closebook.plans.staging import stage
-from closebook.queries.common import REPORTING_DATE, new_store
+from closebook.queries.common import REPORTING_DATE, new_function_name, new_store
 from closebook.schemas import CENTER, CENTER_CHANGES, CENTERS, PERIODS
 from closebook.sources.tables import read_table
 from closebook.sql_functions import register_expand_branch
@@ -28,8 +28,9 @@ def hierarchy_explode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_expand_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """From SQL, the tree below every center in turn, with inactive centers, also where it is cut off or loops."""
-    register_expand_branch(Ledger.from_parquet(spark, data_dir), REPORTING_DATE)
-    return spark.sql("SELECT * FROM expand_branch(NULL, include_inactive => true)")
+    function = new_function_name("expand_branch")
+    register_expand_branch(Ledger.from_parquet(spark, data_dir), REPORTING_DATE, function)
+    return spark.sql(f"SELECT * FROM {function}(NULL, include_inactive => true)")
 
 
 def hierarchy_upward_paths(spark: SparkSession, data_dir: str) -> DataFrame:

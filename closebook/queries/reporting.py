@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from closebook.jobs import upkeep
 from closebook.ledger import Ledger
 from closebook.operators import closing, reporting
-from closebook.queries.common import REPORTING_DATE, new_store, reporting_run
+from closebook.queries.common import REPORTING_DATE, new_function_name, new_store, reporting_run
 from closebook.schemas import BUDGET, CELL, LINES, PERIOD
 from closebook.sources.tables import read_table
 from closebook.sql_functions import register_compare_budgets
@@ -37,10 +37,11 @@ def budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_compare_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
     """From SQL, this year's expenses in the budget in force against each other budget that spans the reporting date."""
     ledger = Ledger.from_parquet(spark, data_dir)
-    register_compare_budgets(ledger)
+    function = new_function_name("compare_budgets")
+    register_compare_budgets(ledger, function)
     is_current = F.lit(REPORTING_DATE).between(F.col("period_start_date"), F.col("period_end_date"))
     in_force = closing.active_budgets(ledger.periods.where(is_current).orderBy(PERIOD).limit(1), ledger.budgets).first()
-    call = f"SELECT * FROM compare_budgets({{}}, {{}}, {REPORTING_DATE.year}, NULL, 'X', 10)".format
+    call = f"SELECT * FROM {function}({{}}, {{}}, {REPORTING_DATE.year}, NULL, 'X', 10)".format
     calls = []
     if in_force is not None:
         is_rival = f"{in_force[PERIOD]} BETWEEN start_period_id AND end_period_id AND {BUDGET} != {in_force[BUDGET]}"

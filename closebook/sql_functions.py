@@ -4,7 +4,8 @@
     SELECT * FROM expand_branch(140, max_depth => 3, include_inactive => true, as_of => DATE '2026-01-01')
     SELECT allocation_factor(140, 141, 'REVENUE', 43, 5)
 
-Each ``register_`` function defines one of them for the session, over the given ledger.
+Each ``register_`` function defines one of them for the session, over the given ledger. It replaces any earlier one of
+the same ``name``, so ledgers that are used side by side each need their own.
 """
 
 from datetime import date
@@ -16,7 +17,7 @@ from closebook.ledger import Ledger
 from closebook.operators import hierarchy, reporting
 from closebook.operators.allocation import factors
 
-_COMPARE_BUDGETS = """compare_budgets(
+_COMPARE_BUDGETS = """(
     base BIGINT, comparison BIGINT, in_year INT DEFAULT NULL, at_center BIGINT DEFAULT NULL,
     of_type STRING DEFAULT NULL, threshold DECIMAL(9, 4) DEFAULT {threshold}
 ) RETURNS TABLE RETURN
@@ -49,7 +50,7 @@ WHERE (in_year IS NULL OR fiscal_year = in_year) AND (of_type IS NULL OR account
 _IS_REACHED = """(root IS NULL OR root_cost_center_id = root) AND hierarchy_level <= max_depth
     AND (include_inactive OR all_active) AND as_of BETWEEN ifnull(live_from, as_of) AND ifnull(live_to, as_of)"""
 
-_EXPAND_BRANCH = """expand_branch(
+_EXPAND_BRANCH = """(
     root BIGINT, max_depth INT DEFAULT {max_depth}, include_inactive BOOLEAN DEFAULT false,
     as_of DATE DEFAULT DATE '{as_of}'
 ) RETURNS TABLE RETURN
@@ -62,7 +63,7 @@ FROM {branches} LEFT JOIN (
 ) ON branch_id = root_cost_center_id AND parent_id = cost_center_id
 WHERE {is_reached}"""
 
-_ALLOCATION_FACTOR = """allocation_factor(
+_ALLOCATION_FACTOR = """(
     source BIGINT, target BIGINT, basis STRING, period BIGINT, budget BIGINT DEFAULT NULL
 ) RETURNS DECIMAL(18, 10) RETURN ifnull({quotient}, 0)"""
 
@@ -86,20 +87,20 @@ def register_functions(ledger: Ledger, as_of: date) -> None:
     register_allocation_factor(ledger)
 
 
-def register_compare_budgets(ledger: Ledger) -> None:
+def register_compare_budgets(ledger: Ledger, name: str = "compare_budgets") -> None:
     """``compare_budgets`` gives the rows of ``reporting.variance_between``. A null filter admits everything."""
     masters = {"accounts": ledger.accounts, "centers": ledger.centers, "periods": ledger.periods}
     constants = {"threshold": reporting.DEFAULT_THRESHOLD_PERCENT, "status": reporting.VARIANCE_STATUS}
-    _define(_COMPARE_BUDGETS, {"lines": ledger.lines, **masters}, **constants)
+    _define(name, _COMPARE_BUDGETS, {"lines": ledger.lines, **masters}, **constants)
 
 
-def register_expand_branch(ledger: Ledger, as_of: date) -> None:
+def register_expand_branch(ledger: Ledger, as_of: date, name: str = "expand_branch") -> None:
     """``expand_branch`` gives the live tree below a root, or for a null root that below every center in turn."""
     constants = {"max_depth": hierarchy.DEFAULT_MAX_DEPTH, "as_of": as_of.isoformat(), "is_reached": _IS_REACHED}
-    _define(_EXPAND_BRANCH, {"branches": hierarchy.branches(ledger.centers)}, **constants)
+    _define(name, _EXPAND_BRANCH, {"branches": hierarchy.branches(ledger.centers)}, **constants)
 
 
-def register_allocation_factor(ledger: Ledger) -> None:
+def register_allocation_factor(ledger: Ledger, name: str = "allocation_factor") -> None:
     """``allocation_factor`` takes any two centers. No budget means all budgets, and an unknown basis gives 0."""
     amounts = factors.financial_amounts(ledger)
     inputs = {
@@ -109,13 +110,13 @@ def register_allocation_factor(ledger: Ledger) -> None:
         "family_amounts": amounts.join(factors.families(ledger.centers), "cost_center_id"),
     }
     quotient = exact_ratio_sql(_MEASURE, _WHOLE, digits=18, decimals=10)
-    _define(_ALLOCATION_FACTOR.format(quotient=quotient), inputs, in_scope=_IN_SCOPE)
+    _define(name, _ALLOCATION_FACTOR.format(quotient=quotient), inputs, in_scope=_IN_SCOPE)
 
 
-def _define(definition: str, inputs: dict[str, DataFrame], **constants: object) -> None:
+def _define(name: str, definition: str, inputs: dict[str, DataFrame], **constants: object) -> None:
     """Create a temporary function, which reads its ``inputs`` through views that are named after it."""
-    views = {name: f"_{definition.partition('(')[0]}_{name}" for name in inputs}
-    for name, rows in inputs.items():
-        rows.createOrReplaceTempView(views[name])
+    views = {role: f"_{name}_{role}" for role in inputs}
+    for role, rows in inputs.items():
+        rows.createOrReplaceTempView(views[role])
     spark = next(iter(inputs.values())).sparkSession
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {definition.format(**views, **constants)}")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{definition.format(**views, **constants)}")

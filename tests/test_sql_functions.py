@@ -7,6 +7,7 @@ import pytest
 
 from closebook import sql_functions
 from closebook.operators import hierarchy, reporting
+from closebook.queries.reporting import sql_compare_budgets
 from tests.comparing import plan_of
 from tests.rows import TODAY, center, line, small_company, values
 
@@ -48,3 +49,10 @@ def test_factors_for_one_budget_for_all_and_for_an_unknown_basis(spark, make_led
     asked = spark.createDataFrame(list(expected), "a bigint, b bigint, basis string, period bigint, budget bigint")
     found = asked.selectExpr("struct(*)", "allocation_factor(a, b, basis, period, budget)").collect()
     assert dict(found) == {arguments: Decimal(factor) for arguments, factor in expected.items()}
+
+
+def test_a_report_on_another_ledger_leaves_the_registered_function_alone(spark, make_ledger, make_folder):
+    ledger = make_ledger(**small_company())
+    sql_functions.register_compare_budgets(ledger)
+    assert sql_compare_budgets(spark, make_folder()).isEmpty()
+    assert not spark.sql("SELECT * FROM compare_budgets(1, 2)").isEmpty()

@@ -1,11 +1,13 @@
 """Training an n-gram model on a corpus of any size, and scoring documents with it.
 
-The model is never in one place. Its n-grams are sharded by the word just before the predicted one, which keeps every
+The model is never in one place. Its n-grams are sharded by the word just before the predicted one, which keeps a
 back-off chain inside one shard. Each shard is estimated by one task and saved as a trie file. To score, blocks send
 their n-grams to the shards, whose tasks map the file into memory and send back one sum per document.
 
-A word that is more frequent than a shard is large is salted by the word before it. Its n-grams then spread over as
-many shards as it needs, each of which estimates what follows the word from its own part of them.
+A word that is more frequent than a shard is large is *split*. Its n-grams are salted by the word before it and spread
+over as many shards as it needs. The counts of its bigrams are merged from all of those in *bigram shards*, which are
+salted by the word after it. After a split word, a bigram shard scores the bigram, and the n-gram's shard adds what the
+longer context changes. Discounts come from the whole corpus, so shards affect a score only through quantisation.
 """
 
 from __future__ import annotations
@@ -13,8 +15,8 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
-from functools import partial, reduce
-from itertools import groupby, pairwise
+from functools import cached_property, partial, reduce
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -24,8 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.llm.arrays import offsets_of, owners_of, pair_names, run_offsets, scramble
-from closebook.llm.ngram.packing import pack, unpack
-from closebook.llm.ngram.trie import Trie
+from closebook.llm.ngram.packing import pack, pack_signed, unpack, unpack_signed
+from closebook.llm.ngram.smoothing import CENSUS_SIZE, Smoothing, census_of
+from closebook.llm.ngram.trie import Trie, level_counts, merge_bigrams
 from closebook.llm.ngram.vocabulary import BLOCK_BYTES, Frequencies, cut_into_blocks, number_words, with_word_ids
 from closebook.llm.tasks import Columns, map_stream, stream_rows
 from closebook.plans.staging import prompt_shuffle_cleanup, stage, stage_result, staging_scope
@@ -36,6 +39,9 @@ _DESCRIPTION = "model.json"
 # Scores are added up as whole multiples of this, so that the order of the shards' answers cannot change a sum.
 _STEP = -(2.0**-12)
 
+_PACKET = "shard int, grams array<binary>, counts binary"
+_CENSUSES = "censuses array<struct<place bigint, census array<bigint>>>"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -67,9 +73,34 @@ class NgramModel:
 
     @property
     def shard_count(self) -> int:
-        """How many trie files the model has."""
+        """How many shards hold whole n-grams. The bigram shards are numbered after them."""
         return self.frequencies.n_tokens // self.layout.shard_tokens + 1
 
+    @cached_property
+    def n_split(self) -> int:
+        """How many words are split. They have the smallest ids."""
+        classes = zip(self.frequencies.counts, self.frequencies.sizes, strict=True)
+        return sum(size for count, size in classes if count > self.layout.shard_tokens)
+
+    @property
+    def bigram_shard_count(self) -> int:
+        """How many bigram shards there are: one for each of the first shards, over which the split words spread."""
+        tokens = int(self.frequencies.tokens_before(np.array(self.n_split)))
+        return tokens // self.layout.shard_tokens + 1 if tokens else 0
+
+    def stretches(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first shard of each context word, and over how many it spreads."""
+        size = self.layout.shard_tokens
+        first = (self.frequencies.tokens_before(ids) // size).astype(np.uint32)
+        return first, np.maximum(-(-self.frequencies.count(ids) // size), 1).astype(np.uint32)
+
+    def bigram_shards(self, bigrams: np.ndarray) -> np.ndarray:
+        """The bigram shard of each bigram whose context is a split word."""
+        words, contexts = bigrams
+        first, spread = self.stretches(np.arange(self.n_split))
+        shards = self.shard_count + first[contexts] + scramble(words.view(np.uint64)) % spread[contexts]
+        return shards.astype(np.min_scalar_type(2 * self.shard_count))
+
     def shard_file(self, shard: int) -> str:
         """Where a shard's trie lies."""
         return f"{self.folder}/shards/{shard:08d}.arrow"
@@ -127,18 +158,50 @@ def _train(docs: DataFrame, learned: Column, folder: str, layout: Layout) -> tup
     blocks = stage_result(spark, numbered)
     stored = Folder(spark, folder)
     model = NgramModel(stored.location, layout, Frequencies.of(spark.read.parquet(f"{folder}/vocabulary")))
-    shared = spark.sparkContext.broadcast(model)
-    packets = map_stream(blocks, partial(_send_counts, shared), "shard int, grams array<binary>, counts binary")
-    # An empty packet for every shard sees to it that each gets its file.
-    everywhere = spark.range(model.shard_count).selectExpr("int(id) AS shard")
-    packets = packets.unionByName(everywhere, allowMissingColumns=True)
-    by_shard = packets.repartition("shard").sortWithinPartitions("shard")
-    with prompt_shuffle_cleanup(spark):
-        map_stream(by_shard, partial(_estimate, shared), "shard int, n_grams bigint").write.parquet(f"{folder}/sizes")
+    with staging_scope(spark), prompt_shuffle_cleanup(spark):
+        _write_shards(blocks, model).write.parquet(f"{folder}/sizes")
     stored.publish(_DESCRIPTION, json.dumps(asdict(model)))
     return model, blocks
 
 
+def _write_shards(blocks: DataFrame, model: NgramModel) -> DataFrame:
+    """Count in the shards and add up what they share. The tries are saved as the result, their sizes, is computed."""
+    spark = blocks.sparkSession
+    shared = spark.sparkContext.broadcast(model)
+
+    def dealt(packets: DataFrame) -> DataFrame:
+        return packets.repartition("shard").sortWithinPartitions("shard")
+
+    def to_all(packets: DataFrame, first: int, count: int) -> DataFrame:
+        # An empty packet for every shard sees to it that each gets its file.
+        everywhere = spark.range(first, first + count).selectExpr("int(id) AS shard")
+        return dealt(packets.unionByName(everywhere, allowMissingColumns=True))
+
+    packets = to_all(map_stream(blocks, partial(_send_counts, shared), _PACKET), 0, model.shard_count)
+    with_parts = f"{_PACKET}, {_CENSUSES}, parts array<struct<{_PACKET}>>"
+    counted = stage(map_stream(packets, partial(_count, shared), with_parts))
+    parts = to_all(counted.selectExpr("shard AS sender", "inline(parts)"), model.shard_count, model.bigram_shard_count)
+    merged = stage(map_stream(parts, _merge, f"{_PACKET}, {_CENSUSES}"))
+    smoothing = Smoothing.of(_total_censuses(counted, model.layout.order - 1), _total_censuses(merged, model.n_split))
+
+    own = counted.selectExpr("shard", "grams", "counts", "false AS is_merged")
+    replies = merged.selectExpr("shard", "grams", "counts", "true AS is_merged")
+    # Only the shards of split words have replies to meet. The others are estimated where they are read.
+    awaits = F.col("shard") < model.bigram_shard_count
+    estimate = partial(_estimate, shared, spark.sparkContext.broadcast(smoothing))
+    sides = (dealt(own.where(awaits).union(replies)), own.where(~awaits))
+    return reduce(DataFrame.union, (map_stream(side, estimate, "shard int, n_grams bigint") for side in sides))
+
+
+def _total_censuses(shards: DataFrame, places: int) -> np.ndarray:
+    """For each place, which is a level or a split word, the sum of all shards' censuses."""
+    figures = shards.selectExpr("inline(censuses)").selectExpr("place", "posexplode(census) AS (slot, figure)")
+    totals = np.zeros((places, CENSUS_SIZE), np.int64)
+    for place, slot, total in figures.groupBy("place", "slot").sum("figure").collect():
+        totals[place, slot] = total
+    return totals
+
+
 def _score(blocks: DataFrame, model: NgramModel) -> DataFrame:
     shared = blocks.sparkSession.sparkContext.broadcast(model)
     asked = map_stream(blocks, partial(_ask, shared), "shard int, block_id bigint, grams array<binary>, docs binary")
@@ -173,23 +236,33 @@ class _Block:
 
     def by_shard(self, model: NgramModel, tokens: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each shard, those of the ``tokens`` that belong to it, and the n-grams that end in them."""
-        history = [self.codes]
-        for _ in range(model.layout.order - 1):
-            history.append(np.roll(history[-1], 1))
-            history[-1][self.offsets[:-1]] = len(self.word_ids) - 1  # The boundary is a block's last word.
-        size = model.layout.shard_tokens
-        first = (model.frequencies.tokens_before(self.word_ids) // size).astype(np.uint32)
-        spread = np.maximum(-(-model.frequencies.count(self.word_ids) // size), 1).astype(np.uint32)
+        history = self._history(model.layout.order)
+        first, spread = model.stretches(self.word_ids)
         salts = scramble(self.word_ids.view(np.uint64)).astype(np.uint32)
         context, earlier = history[1], history[min(2, len(history) - 1)]
         shards = first[context] + salts[earlier] % spread[context]
         shards = shards.astype(np.min_scalar_type(model.shard_count))[tokens]
         # With an n-gram's words side by side, picking one out touches memory once.
         grams = np.column_stack([self.word_ids[codes] for codes in history])
-        order = np.argsort(shards, kind="stable")
-        for start, stop in pairwise(run_offsets(shards[order])):
-            chosen = tokens[order[start:stop]]
-            yield int(shards[order[start]]), chosen, np.ascontiguousarray(grams.take(chosen, axis=0).T)
+        for shard, places in _places(shards):
+            chosen = tokens[places]
+            yield shard, chosen, np.ascontiguousarray(grams.take(chosen, axis=0).T)
+
+    def by_bigram_shard(self, model: NgramModel) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each bigram shard, the tokens after split words that belong to it, and the bigrams that end in them."""
+        history = self._history(2)
+        tokens = np.flatnonzero((self.word_ids < model.n_split)[history[1]])
+        bigrams = np.stack([self.word_ids[codes[tokens]] for codes in history])
+        for shard, places in _places(model.bigram_shards(bigrams)):
+            yield shard, tokens[places], bigrams.take(places, axis=1)
+
+    def _history(self, length: int) -> list[np.ndarray]:
+        """The codes of all tokens, then those of the tokens one before them, and so on."""
+        history = [self.codes]
+        for _ in range(length - 1):
+            history.append(np.roll(history[-1], 1))
+            history[-1][self.offsets[:-1]] = len(self.word_ids) - 1  # The boundary is a block's last word.
+        return history
 
 
 def _send_counts(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -204,14 +277,57 @@ def _send_counts(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterat
         yield packets
 
 
-def _estimate(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _count(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each shard's n-grams, the censuses of the counts that are whole in it, and its parts of split words' bigrams.
+
+    Every word before a split word has one shard, so the shards' numbers of distinct extensions add up.
+    """
     model = shared.value
     for shard, packets in groupby(stream_rows(batches), itemgetter("shard")):
         grams, counts = np.empty((model.layout.order, 0), np.int64), np.empty(0, np.int64)
         for group, more in _gathered((packet for packet in packets if packet["grams"]), model.layout.shard_tokens):
             more_counts = [unpack(packet["counts"]) for packet in group]
             grams, counts = _tally(np.hstack([grams, more]), np.concatenate([counts, *more_counts]))
-        Trie.estimate(grams, counts, model.frequencies.probability).save(model.shard_file(shard))
+        bigrams, (tally, *longer) = level_counts(grams, counts)
+        split = np.searchsorted(bigrams[1], model.n_split)
+        censuses = list(enumerate(map(census_of, [tally[split:], *longer])))
+        receivers = _places(model.bigram_shards(bigrams[:, :split]))
+        parts = [_packet(receiver, bigrams[:, places], tally[places]) for receiver, places in receivers]
+        yield _one_row(**_packet(shard, grams, counts), censuses=censuses, parts=parts)
+
+
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each bigram shard's total counts with their censuses by context, and for each sender the totals of its part."""
+    for shard, packets in groupby(stream_rows(batches), itemgetter("shard")):
+        parts = [packet for packet in packets if packet["grams"]]
+        bigrams, counts, offsets = _unpacked(parts, 2)
+        bigrams, totals, inverse = merge_bigrams(bigrams, counts)
+        runs = pairwise(run_offsets(bigrams[1]))
+        censuses = [(bigrams[1, start], census_of(totals[start:stop])) for start, stop in runs]
+        yield _one_row(**_packet(shard, bigrams, totals), censuses=censuses)
+        yield {
+            "shard": [part["sender"] for part in parts],
+            "grams": [part["grams"] for part in parts],
+            "counts": [pack(totals[inverse[start:stop]]) for start, stop in pairwise(offsets)],
+            "censuses": [None] * len(parts),
+        }
+
+
+def _estimate(shared: Broadcast, corpus: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    model, smoothing = shared.value, corpus.value
+    unigram = model.frequencies.probability
+    for shard, rows in groupby(stream_rows(batches), itemgetter("shard")):
+        packets = list(rows)
+        grams, counts, _ = _unpacked([packet for packet in packets if packet["is_merged"]], 2)
+        grams, counts, _ = merge_bigrams(grams, counts)
+        probabilities, firsts = smoothing.probabilities(grams, counts, unigram), run_offsets(grams[1])[:-1]
+        if shard < model.shard_count:
+            # As in a pruned model, the weight covers the bigrams that lie elsewhere, so the trie sums to one.
+            back_off = (1 - np.add.reduceat(probabilities, firsts)) / (1 - np.add.reduceat(unigram(grams[0]), firsts))
+            grams, counts, _ = _unpacked([packet for packet in packets if not packet["is_merged"]], model.layout.order)
+        else:
+            back_off = smoothing.back_off[grams[1, firsts]]
+        Trie.estimate(grams, counts, unigram, smoothing.levels, (probabilities, back_off)).save(model.shard_file(shard))
         yield {"shard": [shard], "n_grams": [len(counts)]}
 
 
@@ -219,7 +335,8 @@ def _ask(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Colum
     for block in _Block.stream(batches):
         packets = {"shard": [], "grams": [], "docs": []}
         docs = owners_of(block.offsets)
-        for shard, tokens, grams in block.by_shard(shared.value, np.arange(len(docs))):
+        whole = block.by_shard(shared.value, np.arange(len(docs)))
+        for shard, tokens, grams in chain(whole, block.by_bigram_shard(shared.value)):
             packets["shard"].append(shard)
             packets["grams"].append([pack(words) for words in grams])
             packets["docs"].append(pack(np.diff(docs[tokens], prepend=0)))
@@ -232,12 +349,16 @@ def _answer(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Co
         trie = Trie.open(model.shard_file(shard))
         for group, grams in _gathered(packets, model.layout.shard_tokens):
             scores = trie.log_probabilities(grams, model.frequencies.probability)
+            if shard < model.bigram_shard_count:
+                # After a split word, the bigram's share of the score is a bigram shard's to give.
+                split = np.flatnonzero(grams[1] < model.n_split)
+                scores[split] -= trie.of_bigrams().log_probabilities(grams[:2, split], model.frequencies.probability)
             answers = {"block_id": [packet["block_id"] for packet in group], "docs": [], "sums": []}
             for packet in group:
                 steps = unpack(packet["docs"])
                 firsts = run_offsets(np.cumsum(steps))[:-1]
                 answers["docs"].append(pack(steps[firsts]))
-                answers["sums"].append(pack(np.add.reduceat(_in_steps(scores[: len(steps)]), firsts)))
+                answers["sums"].append(pack_signed(np.add.reduceat(_in_steps(scores[: len(steps)]), firsts)))
                 scores = scores[len(steps) :]
             yield answers
 
@@ -249,7 +370,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             docs = np.cumsum(unpack(answer["docs"]))
             if docs[-1] >= len(totals):
                 totals = np.pad(totals, (0, docs[-1] + 1 - len(totals)))
-            totals[docs] += unpack(answer["sums"])
+            totals[docs] += unpack_signed(answer["sums"])
         yield {"block_id": np.full(len(totals), block_id), "doc": np.arange(len(totals)), "score": totals * _STEP}
 
 
@@ -272,6 +393,28 @@ def _in_steps(scores: np.ndarray) -> np.ndarray:
     return (scores / _STEP).round().astype(np.int64)
 
 
+def _places(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that occurs, and its places in ascending order."""
+    order = np.argsort(shards, kind="stable")
+    for start, stop in pairwise(run_offsets(shards[order])):
+        yield int(shards[order[start]]), order[start:stop]
+
+
+def _one_row(**values: object) -> Columns:
+    return {name: [value] for name, value in values.items()}
+
+
+def _packet(shard: int, grams: np.ndarray, counts: np.ndarray) -> dict:
+    return {"shard": shard, "grams": [pack(words) for words in grams], "counts": pack(counts)}
+
+
+def _unpacked(packets: list[dict], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams and counts of any number of packets, and the offsets of the packets in them."""
+    tables = [np.stack([unpack(values) for values in (*packet["grams"], packet["counts"])]) for packet in packets]
+    joined = np.hstack([np.empty((order + 1, 0), np.int64), *tables])
+    return joined[:-1], joined[-1], offsets_of(np.array([table.shape[1] for table in tables], np.int64))
+
+
 def _gathered(packets: Iterable[dict], limit: int) -> Iterator[tuple[list[dict], np.ndarray]]:
     """Packets in groups of about twice ``limit`` n-grams at most, each with all its n-grams."""
     group, grams, size = [], [], 0

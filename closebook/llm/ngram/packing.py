@@ -26,6 +26,17 @@ def unpack(packed: bytes) -> np.ndarray:
     return values
 
 
+def pack_signed(values: np.ndarray) -> bytes:
+    """Like ``pack`` for numbers of either sign, which becomes their lowest bit."""
+    return pack(values << 1 ^ values >> 63)
+
+
+def unpack_signed(packed: bytes) -> np.ndarray:
+    """The numbers that were given to ``pack_signed``."""
+    values = unpack(packed)
+    return values >> 1 ^ -(values & 1)
+
+
 @cache
 def _compressor() -> zstandard.ZstdCompressor:
     """Only long matches pay off in such data."""

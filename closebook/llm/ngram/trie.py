@@ -8,7 +8,6 @@ interpolated probabilities. All values are base-10 logarithms.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -17,17 +16,13 @@ import pyarrow as pa
 from closebook.llm import files
 from closebook.llm.arrays import offsets_of, owners_of, run_offsets
 from closebook.llm.ngram.elias_fano import EliasFano
+from closebook.llm.ngram.smoothing import Unigram, census_of, discounts_of
 
 _CODES = 256
 
 # So many searches keep their working arrays in the processor's cache.
 _SEARCHES_AT_ONCE = 1 << 14
 
-# Bounds on the share of a count that is discounted, which keep the estimates of a small sample sensible.
-_LEAST_DISCOUNT, _GREATEST_DISCOUNT = 0.1, 0.98
-
-Unigram = Callable[[np.ndarray], np.ndarray]
-
 
 @dataclass
 class Level:
@@ -49,8 +44,8 @@ class Level:
         gaps = np.diff(words, prepend=0)
         eldest = run_offsets(parents)[:-1]
         gaps[eldest] = words[eldest] + 1
-        least = values.min(initial=0)
-        codes = ((values - least) * ((_CODES - 1) / max(-least, 1e-9))).round().astype(np.uint8)
+        least, greatest = values.min(initial=0), values.max(initial=0)
+        codes = ((values - least) * ((_CODES - 1) / max(greatest - least, 1e-9))).round().astype(np.uint8)
         codebook = np.bincount(codes, values, _CODES) / np.maximum(np.bincount(codes, minlength=_CODES), 1)
         return cls(EliasFano.encode(pointers), EliasFano.encode(offsets_of(gaps)), codes, codebook)
 
@@ -83,27 +78,31 @@ class Trie:
     successors: list[Level]
 
     @classmethod
-    def estimate(cls, grams: np.ndarray, counts: np.ndarray, unigram: Unigram) -> Trie:
-        """Interpolated modified Kneser-Ney (Chen and Goodman, 1998) over the probabilities of ``unigram``."""
-        shapes = []
-        context_of = np.zeros(len(counts), np.int64)
-        for older in grams[1:]:
-            *context_nodes, context_of = _distinct(context_of, older)
-            shapes.append((context_nodes, *_distinct(context_of, grams[0])))
-
-        # The successor without its oldest word. All but the longest count their distinct extensions.
-        shorter = []
-        for (*_, short_of), (_, _, words, long_of) in zip(shapes, shapes[1:], strict=False):
-            shorter.append(np.zeros(len(words), np.int64))
-            shorter[-1][long_of] = short_of
-        tallies = [*map(np.bincount, shorter), np.bincount(shapes[-1][-1], counts).astype(np.int64)]
+    def estimate(
+        cls,
+        grams: np.ndarray,
+        counts: np.ndarray,
+        unigram: Unigram,
+        censuses: np.ndarray | None = None,
+        settled: tuple[np.ndarray, np.ndarray] | None = None,
+    ) -> Trie:
+        """Interpolated modified Kneser-Ney (Chen and Goodman, 1998) over the probabilities of ``unigram``.
+
+        If the n-grams are part of a corpus, ``censuses`` are those of the corpus's levels, and ``settled`` has the
+        probabilities of the first bigrams and the back-off weights of their contexts, which the part cannot tell.
+        """
+        shapes, shorter, tallies = _levels(grams, counts)
+        if censuses is None:
+            censuses = np.stack([census_of(tally) for tally in tallies])
 
         trie = cls([], [])
         parent_count, lower = 1, unigram(shapes[0][2])
         for depth, ((context_nodes, owners, words, _), tally) in enumerate(zip(shapes, tallies, strict=True)):
-            discounts, totals = _discounts(tally), np.bincount(owners, tally)
+            discounts, totals = discounts_of(tally, censuses[depth]), np.bincount(owners, tally)
             back_off = np.bincount(owners, discounts) / totals
             probabilities = (tally - discounts) / totals[owners] + back_off[owners] * lower
+            if depth == 0 and settled:
+                probabilities[: len(settled[0])], back_off[: len(settled[1])] = settled
             trie.contexts.append(Level.build(*context_nodes, np.log10(back_off), parent_count))
             trie.successors.append(Level.build(owners, words, np.log10(probabilities), len(totals)))
             if depth < len(shorter):
@@ -125,6 +124,10 @@ class Trie:
         scores[is_unseen] += np.log10(unigram(grams[0][is_unseen]))
         return scores
 
+    def of_bigrams(self) -> Trie:
+        """This trie without its longer n-grams."""
+        return Trie(self.contexts[:1], self.successors[:1])
+
     def save(self, location: str) -> None:
         """Write an Arrow file with one row for each level."""
         table = pa.Table.from_pylist([asdict(level) for level in [*self.contexts, *self.successors]])
@@ -139,6 +142,35 @@ class Trie:
         return cls(levels[: len(levels) // 2], levels[len(levels) // 2 :])
 
 
+def level_counts(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct bigrams in the order of context and word, and the Kneser-Ney counts from their level on."""
+    shapes, _, tallies = _levels(grams, counts)
+    (_, contexts), owners, words, _ = shapes[0]
+    return np.stack([words, contexts[owners]]), tallies
+
+
+def merge_bigrams(bigrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct bigrams in the order of context and word, their total counts, and which each given one is."""
+    contexts, words, inverse = _distinct(bigrams[1], bigrams[0])
+    return np.stack([words, contexts]), np.bincount(inverse, counts).astype(np.int64), inverse
+
+
+def _levels(grams: np.ndarray, counts: np.ndarray) -> tuple[list[tuple], list[np.ndarray], list[np.ndarray]]:
+    """For each depth its contexts and successors, the links to them from the next depth, and the successors' counts."""
+    shapes = []
+    context_of = np.zeros(len(counts), np.int64)
+    for older in grams[1:]:
+        *context_nodes, context_of = _distinct(context_of, older)
+        shapes.append((context_nodes, *_distinct(context_of, grams[0])))
+
+    # The successor without its oldest word. All but the longest count their distinct extensions.
+    shorter = []
+    for (*_, short_of), (_, _, words, long_of) in zip(shapes, shapes[1:], strict=False):
+        shorter.append(np.zeros(len(words), np.int64))
+        shorter[-1][long_of] = short_of
+    return shapes, shorter, [*map(np.bincount, shorter), np.bincount(shapes[-1][-1], counts).astype(np.int64)]
+
+
 def _distinct(parents: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs of parent and word in ascending order, and which of them each given pair is."""
     word_bits, place_bits = int(words.max(initial=0)).bit_length(), len(words).bit_length()
@@ -154,15 +186,6 @@ def _distinct(parents: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.nd
     return keys >> word_bits, keys & (1 << word_bits) - 1, inverse
 
 
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """What to take off each count, estimated from how many are 1, 2, 3 and 4."""
-    classes = np.arange(1, 4)
-    seen = np.bincount(np.minimum(counts, 5), minlength=6) + 1
-    ratio = seen[1] / (seen[1] + 2 * seen[2])
-    discounts = classes - (classes + 1) * ratio * seen[classes + 1] / seen[classes]
-    return np.clip(discounts, _LEAST_DISCOUNT * classes, _GREATEST_DISCOUNT * classes)[np.minimum(counts, 3) - 1]
-
-
 def _from_row(row: pa.StructScalar) -> Level:
     """A level whose arrays are views of the row's buffers."""
     sequences = (

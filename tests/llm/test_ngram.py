@@ -116,6 +116,20 @@ def test_a_model_of_many_shards_spreads_a_hot_word_and_still_sums_to_one(spark,
     assert gain > 0
 
 
+@pytest.mark.parametrize(("order", "shard_tokens"), [(2, 150), (3, 150), (4, 150), (3, 1500)])
+def test_many_shards_score_like_the_textbook(spark, tmp_path, like_a_cluster, order, shard_tokens):
+    rng = random.Random(order)
+    learned = [prose(rng, rng.randrange(60), 40) for _ in range(200)]
+    scored = [*learned, *(prose(rng, 30, 60) for _ in range(60))]
+    layout = model.Layout(order, shard_tokens, block_bytes=2000)
+    trained = model.train(documents(spark, enumerate(learned)), f"{tmp_path}/model", layout)
+    assert trained.shard_count > 3
+    result = model.score(documents(spark, enumerate(scored)), model.NgramModel.load(spark, f"{tmp_path}/model"))
+    expected = kneser_ney(learned, order)
+    for (_, n_tokens, score), text in zip(rows_of(result["doc_id", "n_tokens", "score"]), scored, strict=True):
+        assert score == pytest.approx(expected(text), abs=0.012 * math.sqrt(n_tokens))
+
+
 def test_sample_matches_plain_sql_and_held_out_texts_beat_unigrams(spark, sample):
     result = queries.language_model_scores(spark, sample)
     for got, wanted in zip(rows_of(result.drop("score")), plain_sql("unigram_scores", sample), strict=True):

@@ -66,11 +66,10 @@ class _Page:
 
     def lines(self) -> Iterator[str]:
         """The text of the selected subtrees."""
-        scope = self._scope()
-        best = self.peak[scope]
+        best = self.peak[self.body]
         threshold = min(self.density[node] for node in _path(best))
         index = 0
-        for part in sorted(self._parts(scope, best, threshold), key=lambda node: node.index):
+        for part in sorted(self._parts(best, threshold), key=lambda node: node.index):
             index = max(index, part.index)
             while index < part.stop:
                 node = self.nodes[index]
@@ -84,35 +83,24 @@ class _Page:
     def _height(self, node: Node) -> float:
         return self.density_sum[self.peak[node]]
 
-    def _scope(self) -> Node:
-        """Where to search: the ``article`` or else ``main`` element with the highest peak, or else the body.
+    def _parts(self, best: Node, threshold: float) -> Iterator[Node]:
+        """The peaks under all nodes that reach the threshold, and the lines that stand beside the path to the best.
 
-        One that has no title and is slight beside the rest of the page is only a teaser.
+        A peak is widened to an ``article`` element that encloses it.
         """
-        least = _LEAST_SHARE * self._height(self.body)
-        for tag in ("article", "main"):
-            declared = (node for node in self.nodes if node.tag == tag)
-            if fit := [node for node in declared if self._height(node) > (0 if node.holds_article else least)]:
-                return max(fit, key=self._height)
-        return self.body
-
-    def _parts(self, scope: Node, best: Node, threshold: float) -> Iterator[Node]:
-        """The peaks under all nodes that reach the threshold, and the lines that stand beside the path to the best."""
         least_sum = _LEAST_SHARE * self.density_sum[best]
         path = set(_path(best))
-        pending = [scope]
+        pending = [self.body]
         while pending:
             node = pending.pop()
             if self._height(node) >= least_sum:
-                yield self.peak[node]
+                yield node if node.tag == "article" else self.peak[node]
             pending += [child for child in node.children if self.density[child] >= threshold and not child.is_furniture]
             if node in path:
-                yield from (child for child in node.children if self._belongs(child, scope, best))
+                yield from (child for child in node.children if self._belongs(child, best))
 
-    def _belongs(self, node: Node, scope: Node, best: Node) -> bool:
+    def _belongs(self, node: Node, best: Node) -> bool:
         """Whether a node beside the path is part of the article however short it is, like its title or lead."""
-        if scope.tag == "article":
-            return True
         is_title = node.tag in HEADINGS and node.index < best.index
         return node.parent is not self.body and (is_title or node.parent is best.parent and node.tag in PARAGRAPHS)
 

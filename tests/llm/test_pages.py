@@ -49,6 +49,18 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<html><head><title>Site</title><style>p{{}}</style></head><body>{LAYOUTS[layout]}") == ARTICLE
 
 
+@pytest.mark.parametrize("tag", ["main", "div"])
+def test_a_titled_teaser_does_not_displace_the_story(tag):
+    teaser = "<article><h1>Next story</h1><p>One line.</p></article>"
+    assert main_text(f"<{tag}><h1>A quiet day</h1>{BODY}</{tag}>{teaser}") == ARTICLE
+
+
+def test_sibling_articles_are_all_kept():
+    entries = "".join(f"<article><h2>{hour}</h2><div>{BODY}</div></article>" for hour in range(3))
+    expected = "\n".join(f"{hour}\n{FIRST}\nShort.\n{SECOND}" for hour in range(3))
+    assert main_text(f"<nav>{LINKS}</nav><main>{entries}</main>") == expected
+
+
 def test_references_inline_markup_and_white_space():
     page = '<p> Fish &amp;\n chips&#33; un<b>break</b>able <a href="/">a link</a> &lt;b&gt; <!-- no --></p><p> </p>'
     assert main_text(page) == "Fish & chips! unbreakable a link <b>"

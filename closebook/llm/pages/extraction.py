@@ -6,6 +6,7 @@ further parts of the article must reach, and below which a list of links inside
 """
 
 import math
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -16,8 +17,7 @@ from closebook.llm.corpus import readable
 from closebook.llm.pages.dom import HEADINGS, PARAGRAPHS, Node, parse
 from closebook.llm.tasks import Columns, map_texts
 
-# A further part of the article must have this share of the greatest density sum.
-_LEAST_SHARE = 0.2
+_RIGHTS_NOTICE = re.compile(r"(?:(?:©|copyright\b)[^.]*\. )?all rights \w+\.?", re.IGNORECASE)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -80,21 +80,18 @@ class _Page:
                     yield node.text
                 index += 1
 
-    def _height(self, node: Node) -> float:
-        return self.density_sum[self.peak[node]]
-
     def _parts(self, best: Node, threshold: float) -> Iterator[Node]:
         """The peaks under all nodes that reach the threshold, and the lines that stand beside the path to the best.
 
         A peak is widened to an ``article`` element that encloses it.
         """
-        least_sum = _LEAST_SHARE * self.density_sum[best]
         path = set(_path(best))
         pending = [self.body]
         while pending:
             node = pending.pop()
-            if self._height(node) >= least_sum:
-                yield node if node.tag == "article" else self.peak[node]
+            if node not in path and self._is_rights_notice(node):
+                continue
+            yield node if node.tag == "article" else self.peak[node]
             pending += [child for child in node.children if self.density[child] >= threshold and not child.is_furniture]
             if node in path:
                 yield from (child for child in node.children if self._belongs(child, best))
@@ -104,6 +101,11 @@ class _Page:
         is_title = node.tag in HEADINGS and node.index < best.index
         return node.parent is not self.body and (is_title or node.parent is best.parent and node.tag in PARAGRAPHS)
 
+    def _is_rights_notice(self, node: Node) -> bool:
+        """Whether a node holds nothing but a reservation of rights, which makes it a footer without the markup."""
+        last = self.nodes[node.stop - 1]
+        return last.chars == node.chars and bool(_RIGHTS_NOTICE.fullmatch(last.text))
+
     def _is_menu(self, node: Node, threshold: float) -> bool:
         is_container = node.tag and node.tag not in PARAGRAPHS
         return bool(is_container) and 2 * node.link_chars > node.chars and self.density[node] <= threshold / 2

@@ -61,6 +61,15 @@ def test_sibling_articles_are_all_kept():
     assert main_text(f"<nav>{LINKS}</nav><main>{entries}</main>") == expected
 
 
+@pytest.mark.parametrize("wrapper", ["<main>{}</main>", "{}"])
+@pytest.mark.parametrize("paragraphs", [20, 200])
+def test_sections_of_very_unequal_length_are_all_kept(wrapper, paragraphs):
+    sections = [[f"To begin. {FIRST}"], [FIRST] * paragraphs, [f"To end. {FIRST}"]]
+    markup = "".join("<section>" + "".join(f"<p>{line}</p>" for line in lines) + "</section>" for lines in sections)
+    expected = [line for lines in sections for line in lines]
+    assert main_text(f"<nav>{LINKS}</nav>{wrapper.format(markup)}").split("\n") == expected
+
+
 def test_references_inline_markup_and_white_space():
     page = '<p> Fish &amp;\n chips&#33; un<b>break</b>able <a href="/">a link</a> &lt;b&gt; <!-- no --></p><p> </p>'
     assert main_text(page) == "Fish & chips! unbreakable a link <b>"

@@ -55,8 +55,8 @@ class Search:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
     """``doc_id``, ``item_id`` and ``containment`` wherever an item of ``benchmark`` (item_id, text) is in a document.
 
-    Words are compared in lower case and without punctuation. A text with fewer words than a shingle is one shingle,
-    so such an item is found only in a document that has nothing else. Null and empty texts match nothing, repeated
+    Words are compared in lower case and without punctuation. An item with fewer words than a shingle is one shingle
+    of its own width, and is found wherever its words stand in a row. Null and empty texts match nothing, repeated
     rows give their pairs once, and null ids are reported as null. Either table may be empty.
     """
     return _leaks(docs, benchmark, search).select("identity.doc_id", "item_id", "containment")
@@ -90,7 +90,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     def verified() -> DataFrame:
         items = stage(_signed_items(benchmark, search).withColumn("entry_id", F.monotonically_increasing_id()))
         signatures = items.select("entry_id", F.explode("minima").alias("minimum"))
-        windows = [row.window for row in items.select("window").distinct().collect()]  # Powers of two, so few.
+        # Windows are powers of two, and narrower shingles have only the window 1, so the partitions are few.
+        windows = dict(items.groupBy("width").agg(F.collect_set("window")).collect())
         suspects = stage(_suspects(docs, search, windows, BloomFilter.of(signatures, "minimum")))
         probes = suspects.select("identity", F.explode("minima").alias("minimum"))
         candidates = lookup(probes, signatures, ["minimum"]).select("identity", "entry_id").distinct()
@@ -111,9 +112,11 @@ def _containments(candidates: DataFrame, items: DataFrame, suspects: DataFrame,
         for batch in batches:
             shares = []
             for words, bunch in zip(batch["words"], batch["bunch"], strict=True):
-                present = _shingle_set(words, width)
-                wanted = (_shingle_set(item["words"], width) for item in bunch.values)
-                shares += [len(shingles & present) / len(shingles) for shingles in wanted]
+                wanted = [(item["words"], min(width, len(item["words"]))) for item in bunch.values]
+                present = {own: _shingle_set(words, own) for own in {own for _, own in wanted}}
+                for item_words, own in wanted:
+                    shingles = _shingle_set(item_words, own)
+                    shares.append(len(shingles & present[own]) / len(shingles))
             yield {
                 "identity": batch["identity"].take(pc.list_parent_indices(batch["bunch"])),
                 "item_id": batch["bunch"].flatten().field("item_id"),
@@ -131,41 +134,46 @@ def _containments(candidates: DataFrame, items: DataFrame, suspects: DataFrame,
 
 def _shingle_set(words: pa.ListScalar, width: int) -> set[tuple[str, ...]]:
     spelled = words.values.to_numpy(zero_copy_only=False).tolist()
-    return set(zip(*(spelled[start:] for start in range(min(width, len(spelled)))), strict=False))
+    return set(zip(*(spelled[start:] for start in range(width)), strict=False))
 
 
 def _signed_items(benchmark: DataFrame, search: Search) -> DataFrame:
-    """Each item that has ``words``, with the ``window`` of its partition and its signature in ``minima``."""
+    """Each item that has ``words``, with its partition's shingle ``width`` and ``window`` and its own ``minima``."""
 
     def sign(batch: pa.RecordBatch) -> Columns:
         words = _plain_words(batch["text"])
-        shingles, offsets = _shingles(words, search.shingle_words)
+        widths = np.clip(words.sizes, 1, search.shingle_words).tolist()
+        shingled = {width: _shingles(words, width) for width in set(widths)}
         windows, signatures = [], []
-        for item in map(np.unique, np.split(shingles, offsets[1:-1])):
+        for row, width in enumerate(widths):
+            shingles, offsets = shingled[width]
+            item = np.unique(shingles[offsets[row] : offsets[row + 1]])
             window = 1 << len(item).bit_length() >> 1
             windows.append(window)
             signatures.append(np.outer(search.multipliers(window), item).min(axis=1).view(np.int64) if window else [])
-        return {"item_id": batch["item_id"], "words": words.lists(), "window": windows, "minima": signatures}
+        partitions = {"width": widths, "window": windows}
+        return {"item_id": batch["item_id"], "words": words.lists(), **partitions, "minima": signatures}
 
     items = benchmark.select(F.col("item_id").cast("long"), readable("text").alias("text"))
-    schema = "item_id bigint, words array<string>, window int, minima array<bigint>"
+    schema = "item_id bigint, words array<string>, width int, window int, minima array<bigint>"
     return map_texts(items, sign, schema).where("window > 0")
 
 
-def _suspects(docs: DataFrame, search: Search, windows: list[int], known: BloomFilter) -> DataFrame:
+def _suspects(docs: DataFrame, search: Search, windows: dict[int, list[int]], known: BloomFilter) -> DataFrame:
     """The documents with a window whose minimum may be an item's, with their ``words`` and those ``minima``."""
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def screen(batch: pa.RecordBatch) -> Columns:
         words = _plain_words(batch["text"])
-        shingles, offsets = _shingles(words, search.shingle_words)
         hits = [np.empty((0, 2), np.int64)]
-        for window in windows:
-            owners, columns = _windows(shingles, offsets, window, search.threshold)
-            for multiplier in search.multipliers(window):
-                minima = (columns * multiplier).min(axis=0)
-                found = shared.value.positions_of_members(minima)
-                hits.append(np.column_stack([owners[found], minima[found].view(np.int64)]))
+        for width in windows:
+            shingles, offsets = _shingles(words, width)
+            for window in windows[width]:
+                owners, columns = _windows(shingles, offsets, window, search.threshold)
+                for multiplier in search.multipliers(window):
+                    minima = (columns * multiplier).min(axis=0)
+                    found = shared.value.positions_of_members(minima)
+                    hits.append(np.column_stack([owners[found], minima[found].view(np.int64)]))
         rows, minima = np.unique(np.concatenate(hits), axis=0).T
         bounds = run_offsets(rows)
         rows = rows[bounds[:-1]]
@@ -188,7 +196,7 @@ def _shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     starts = offsets_of(words.sizes + width)
     padded = np.zeros(starts[-1], np.uint64)
     padded[ranges(starts[:-1], words.sizes)] = words.names()
-    counts = np.maximum(words.sizes - width + 1, words.sizes > 0)
+    counts = np.maximum(words.sizes - width + 1, 0)
     return window_names(padded, width)[ranges(starts[:-1], counts)], offsets_of(counts)
 
 

@@ -1,4 +1,5 @@
 import random
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +17,22 @@ def benchmark(spark, rows):
 
 
 def brute_force(docs, items):
-    def shingles(text):
-        words = ascii_words(regex.sub(r"[^\p{L}\p{M}\p{N} \t-\r]", "", (text or "").lower()))
-        return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words)))}
+    @cache
+    def words_of(text):
+        return ascii_words(regex.sub(r"[^\p{L}\p{M}\p{N} \t-\r]", "", (text or "").lower()))
 
-    wanted = [(item_id, of_item) for item_id, text in items if (of_item := shingles(text))]
+    @cache
+    def shingles(text, width):
+        words = words_of(text)
+        return {tuple(words[start : start + width]) for start in range(len(words) - width + 1)}
+
+    wanted = [(item_id, shingles(text, n), n) for item_id, text in items if (n := min(len(words_of(text)), 5))]
     return rows_of(
         {
             (doc_id, item_id, share)
-            for doc_id, present in ((doc_id, shingles(text)) for doc_id, text in docs)
-            for item_id, of_item in wanted
-            if (share := len(of_item & present) / len(of_item)) >= 0.8
+            for doc_id, text in docs
+            for item_id, of_item, width in wanted
+            if (share := len(of_item & shingles(text, width)) / len(of_item)) >= 0.8
         }
     )
 
@@ -49,6 +55,12 @@ def test_whole_cut_scattered_and_restyled_items_of_all_sizes_match_brute_force(s
     assert rows_of(find_leaks(documents(spark, docs), benchmark(spark, items))) == expected
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_documents(spark):
+    items = benchmark(spark, [(1, "g"), (2, "A, b!"), (3, "c d e"), (4, "d e f g"), (5, "b a"), (6, "g x")])
+    docs = documents(spark, [(1, "a b c d e f g"), (2, "x c d e"), (3, "c d")], partitions=1)
+    assert rows_of(find_leaks(docs, items)) == [(1, 1, 1.0), (1, 2, 1.0), (1, 3, 1.0), (1, 4, 1.0), (2, 3, 1.0)]
+
+
 def test_sample_matches_brute_force(spark, sample):
     docs = queries.read(spark, sample, "documents")["doc_id", "text"].collect()
     leaked = {doc_id for doc_id, _, _ in brute_force(docs, queries.read(spark, sample, "benchmark").collect())}

@@ -1,7 +1,7 @@
 """Ready-made runs of the corpus operators, each a function of a session and a folder of Parquet tables.
 
-The tables are ``documents`` (doc_id, text), ``pages`` (page_id, url, html), ``benchmark`` (item_id, text) and
-``labels`` (doc_id, toxic).
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``pages`` (page_id, url, html), ``benchmark``
+(item_id, text), ``labels`` (doc_id, toxic) and ``embeddings`` (vec_id, embedding).
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +14,24 @@ from closebook.llm.pages.extraction import extract_main_text
 from closebook.llm.pieces import codec
 from closebook.llm.pieces.model import PieceModel
 from closebook.llm.repeats.removal import remove_repeats
+from closebook.llm.sequences.placement import place_pieces
+from closebook.llm.sequences.planning import Packing
+from closebook.llm.sequences.tokens import cut_into_pieces
 from closebook.llm.token_counts import count_tokens
 from closebook.llm.toxicity import classifier
 from closebook.llm.vocabularies import tokenizer_file
 from closebook.llm.warc import archive
-from closebook.plans.staging import new_folder
+from closebook.llm.whitening import grid
+from closebook.llm.whitening import model as whitening
+from closebook.plans.staging import new_folder, stage
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_PAIR_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
+SEQUENCE_TOKENS = 2048
+END_OF_DOCUMENT = 0
+EMBEDDING_GRID = grid.Grid(steps_per_unit=64, origin=1_000_000)
+WHITENED_COMPONENTS = 16
 
 # The documents that each model does not learn from, as a fold and the number of folds.
 LANGUAGE_MODEL_FOLD = (2, 7)
@@ -107,3 +116,29 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     target = new_folder(spark, "archive")
     archive.write_archive(pages, target)
     return archive.fetch(pages, target).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in the training sequences, with a checksum of its ids."""
+    docs = read(spark, folder, "documents")
+    pieces = cut_into_pieces(docs, tokenizer_file(BYTE_PAIR_TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), Packing(SEQUENCE_TOKENS))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The leading whitened components of every embedding, fitted on a grid where each distinct point counts once."""
+    points = grid.snap(read(spark, folder, "embeddings").select("vec_id", "embedding"), "embedding", EMBEDDING_GRID)
+    distinct = stage(points.select("embedding").distinct())
+    fitted = whitening.fit(distinct, "embedding", WHITENED_COMPONENTS)
+    whitened = whitening.whiten(points, "embedding", fitted).select(
+        "vec_id", "whitened", grid.exact_deviation("embedding", fitted.count, fitted.sums).alias("deviation")
+    )
+    return whitened.selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)").select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(fitted.explained).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(whitening.identity_error(distinct, "embedding", fitted)).alias("identity_error"),
+    )

@@ -113,7 +113,7 @@ class TokenCounter:
         return np.add.reduceat(self._count_ordinary(parts.flatten()) + 1, firsts) - 1
 
     def _count_ordinary(self, batch: pa.Array) -> np.ndarray:
-        chunks = _chunks(batch)
+        chunks = independent_chunks(batch)
         return chunks.totals(np.array(self._memo.apply(self._count_chunk, chunks), np.int64))
 
     def _count_chunk(self, chunk: bytes) -> int:
@@ -125,7 +125,7 @@ class TokenCounter:
         return ByteLevel(add_prefix_space=False)
 
 
-def _chunks(batch: pa.Array) -> Words:
+def independent_chunks(batch: pa.Array) -> Words:
     """Cut texts where the tokenizer is sure to: after a run of letters, and before the space that leads a word."""
     data, offsets = bytes_of(batch)
     begins = np.zeros(len(data), bool)

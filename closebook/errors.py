@@ -18,4 +18,4 @@ class ControlTotalMismatch(Exception):
 
 
 class ConcurrentWrite(Exception):
-    """Another job changed one of the same tables first. Nothing was published, so run the job again."""
+    """Another job first changed a table that this one writes or relies on. Nothing was published, so run it again."""

@@ -54,6 +54,18 @@ def trace_chains(nodes: DataFrame, min_reach: int | None = None) -> DataFrame:
             return everything.drop("is_open")
 
 
+def follow_links(nodes: DataFrame, steps: int) -> DataFrame:
+    """Extend the array ``passed`` of each node by those of the nodes on its chain, until it has ``steps`` in all.
+
+    A loop is gone round again and again. Nothing is computed before the result is used, and the plan doubles with the
+    reach, so this is for a few dozen steps at most.
+    """
+    if steps <= 1:
+        return nodes
+    half = follow_links(nodes, steps // 2)
+    return reduce(_continued, [half, nodes][: 1 + steps % 2], half)
+
+
 def chain_ends(links: DataFrame) -> DataFrame:
     """Where each chain leaves the table, without holding the chain itself.
 
@@ -70,6 +82,15 @@ def chain_ends(links: DataFrame) -> DataFrame:
             )
 
 
+def _continued(chains: DataFrame, onward: DataFrame) -> DataFrame:
+    def opened(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", "link IS NOT NULL AS is_open")
+
+    ahead = opened(onward).selectExpr("id AS next_id", "struct(*) AS next")
+    jumped = _jump(opened(chains), ahead, {"passed": "concat(passed, next.passed)"})
+    return jumped.selectExpr("id", "IF(is_open, link, NULL) AS link", "passed")
+
+
 def _passes(
     start: DataFrame, extension: dict[str, str], tidy: Callable[[DataFrame], DataFrame] = lambda chains: chains
 ) -> Iterator[tuple[DataFrame, DataFrame]]:

@@ -4,7 +4,7 @@ Parquet enforces none of these. The audit operators report what breaks them, and
 operators rely only on the id column being unique and the required columns being filled.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
@@ -59,15 +59,16 @@ class Table:
         """The declared column names in order."""
         return self.schema.fieldNames()
 
-    def conform(self, rows: DataFrame) -> DataFrame:
-        """Give ``rows`` exactly the declared columns and types. Absent columns become null."""
+    def conform(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Give ``rows`` the declared columns and types, and no others but ``keep``. Absent columns become null."""
         present = set(rows.columns)
         return rows.selectExpr(
             *(
                 f"CAST({column.name if column.name in present else 'NULL'} AS {column.dataType.simpleString()})"
                 f" AS {column.name}"
                 for column in self.schema
-            )
+            ),
+            *keep,
         )
 
     def with_defaults(self, rows: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ class Table:
                 f" AS {name}"
                 if name in self.defaults
                 else name
-                for name in self.columns
+                for name in rows.columns
             )
         )
 

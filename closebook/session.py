@@ -31,6 +31,11 @@ def configure_listing(spark: SparkSession) -> None:
     _set_unless_configured(spark, {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"})
 
 
+def configure_recursion(spark: SparkSession) -> None:
+    """Let a recursive query return a tree of any size. By default Spark fails one beyond a million rows."""
+    _set_unless_configured(spark, {"spark.sql.cteRecursionRowLimit": "-1"})
+
+
 def _set_unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> None:
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:

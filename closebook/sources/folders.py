@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Sequence
 from threading import Lock
 
 from pyspark.sql import SparkSession
@@ -35,7 +36,7 @@ class Folder:
         matches = self._file_system.globStatus(self._child(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def partition_ids(self, columns: list[str]) -> list[list[int]]:
+    def partition_ids(self, columns: Sequence[str]) -> list[list[int]]:
         """The ids in the names of the subfolders that a write partitioned by ``columns`` has made."""
         found = self._file_system.globStatus(self._child("/".join(f"{column}=*" for column in columns)))
         # As one text, since fetching the paths one by one takes several calls to the JVM each.

@@ -12,15 +12,20 @@ import json
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
+from threading import RLock
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from closebook.errors import ConcurrentWrite
 from closebook.ledger import Ledger
+from closebook.plans.locating import Files
 from closebook.plans.ordering import SLICE_COLUMNS, Order, cut_into_slices, number_slices
 from closebook.plans.partitions import Partitions
 from closebook.plans.staging import WRITE_OPTIONS, concurrently
@@ -31,6 +36,7 @@ from closebook.sources.tables import table_path
 
 # Each write is a folder named like a partition, so that the folders of many writes can be read as one table.
 _WRITE = "write_id"
+_ATTEMPTS = 5
 
 
 @dataclass(frozen=True)
@@ -64,14 +70,56 @@ class Replace:
     table: str
     rows: DataFrame
     partitions: Partitions
+    file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
 
-Change = Append | Overwrite | Replace
+@dataclass(frozen=True)
+class Rewrite:
+    """Drop the chosen ``files`` of a table without partitions and add ``rows``. Its other files stay in use."""
+
+    table: str
+    rows: DataFrame
+    files: Files
+    file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class Written:
+    """A change whose files ``LedgerStore.write_ahead`` has made already, so that a commit only publishes them."""
+
+    table: str
+    change: Change
+    part: _Part
+
+
+Change = Append | Overwrite | Replace | Rewrite | Written
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """The ``ledger`` at one ``version``, and the ``tables`` that must not change for a decision on it to hold."""
+
+    version: int
+    ledger: Ledger
+    tables: Sequence[str]
+
+
+def retrying[Result](attempt: Callable[[], Result]) -> Result:
+    """Run a step that takes a snapshot and commits, and run it again a few times if another job gets in its way."""
+    for _ in range(_ATTEMPTS - 1):
+        with suppress(ConcurrentWrite):
+            return attempt()
+    return attempt()
 
 
 @dataclass(frozen=True)
 class _Part:
-    """One written folder of a table, with its ``partitions`` that are still in use and those that it has ``lost``."""
+    """One written folder of a table, with its ``partitions`` that are still in use and those that it has ``lost``.
+
+    Once some of its files have been rewritten, ``files`` has the others, as the ends of their paths.
+    """
 
     path: str
     schema: str
@@ -80,12 +128,13 @@ class _Part:
     partitioned_by: Sequence[str] = ()
     partitions: Sequence[Sequence[int]] = ()
     lost: Sequence[Sequence[int]] = ()
+    files: Sequence[str] | None = None
 
     @property
     def folders(self) -> list[str]:
         """The fewest paths that hold just the partitions in use."""
         if not self.partitioned_by:
-            return [self.path]
+            return [self.path] if self.files is None else [self.path + end for end in self.files]
         broken = {tuple(ids[:depth]) for ids in self.lost for depth in range(len(ids))}
         whole = set()
         for ids in map(tuple, self.partitions):
@@ -98,6 +147,16 @@ class _Part:
         gone = {ids for ids in held if ids[: len(dropped.columns)] in dropped.values}
         return replace(self, partitions=sorted(held - gone), lost=sorted({*map(tuple, self.lost), *gone}))
 
+    def without_files(self, files: Files) -> _Part:
+        """This part after the chosen files were rewritten."""
+        gone = self.own_files(files.chosen)
+        return replace(self, files=sorted(self.own_files(files.every) - gone)) if gone else self
+
+    def own_files(self, urls: Collection[str]) -> set[str]:
+        """The ends of the paths of those files that lie in this part."""
+        cuts = (unquote(url).rpartition(f"/{self.path.rpartition('/')[2]}") for url in urls)
+        return {end for _, found, end in cuts if found}
+
 
 @dataclass(frozen=True)
 class _Stored:
@@ -119,6 +178,8 @@ class _Stored:
         if isinstance(change, Replace):
             parts = [part.without(change.partitions) for part in parts]
             affected += change.partitions.values
+        elif isinstance(change, Rewrite):
+            parts = [part.without_files(change.files) for part in parts]
         touched = {**self.touched, **{str(ids[0]): version for ids in affected}}
         return _Stored([*(part for part in parts if part.folders), written], version, self.rewrote, touched)
 
@@ -127,7 +188,8 @@ class LedgerStore:
     """The ledger and the jobs' reports in a shared folder, as one job or stream sees them.
 
     A new store starts from the Parquet tables in ``seed``, which it reads in place and never changes.
-    Jobs that run side by side each open the folder. Their commits succeed as long as they change different tables.
+    Jobs that run side by side each open the folder. A commit succeeds unless another job has changed a table that it
+    writes, or one that its ``snapshot`` names.
     """
 
     def __init__(self, spark: SparkSession, folder: str, seed: str | None = None) -> None:
@@ -138,6 +200,7 @@ class LedgerStore:
         self._tables = {table.name: _Stored([_Part(table_path(seed, table), table.schema.json())]) for table in seeded}
         self._progress: dict[str, Any] = {}
         self._last_ids: dict[str, int] = {}
+        self._moving = RLock()
         self._manifests = Folder(spark, f"{self.folder}/_manifests")
         configure_listing(spark)
         self.catch_up()
@@ -154,6 +217,12 @@ class LedgerStore:
 
         return Ledger(load)
 
+    def snapshot(self, *relied_on: Table) -> Snapshot:
+        """Catch up, and hold the ledger for a decision that stands only while some tables stay as they are."""
+        with self._moving:
+            self.catch_up()
+            return Snapshot(self.version, self.ledger, [table.name for table in relied_on])
+
     def has_table(self, name: str) -> bool:
         """Whether anything was published under ``name``."""
         return name in self._tables
@@ -162,13 +231,21 @@ class LedgerStore:
         """A published table with all its stored columns."""
         return self._read(self._tables[name].parts)
 
+    def rows_in(self, name: str, files: Files) -> DataFrame:
+        """What the chosen files of a table hold."""
+        return self._read([replace(part, files=part.own_files(files.chosen)) for part in self._tables[name].parts])
+
     def progress(self, job: str) -> Any:
         """What a job last recorded about itself, or None."""
         return self._progress.get(job)
 
+    def last_change(self, name: str) -> int:
+        """The version that last changed a table, or 0."""
+        return self._tables.get(name, _Stored()).changed
+
     def changed_since(self, version: int, names: Collection[str]) -> bool:
         """Whether a commit after ``version`` changed any of the named tables."""
-        return any(self._tables.get(name, _Stored()).changed > version for name in names)
+        return any(self.last_change(name) > version for name in names)
 
     def budgets_changed_since(self, version: int) -> set[int] | None:
         """The budgets that gained, lost or changed lines after ``version``, or None if all lines were rewritten."""
@@ -177,50 +254,91 @@ class LedgerStore:
 
     def catch_up(self) -> None:
         """See what other jobs have published in the meantime."""
-        if latest := self._manifests.last_name("[0-9]*.json"):
-            self._adopt(json.loads(self._manifests.read(latest)))
+        with self._moving:
+            latest = self._manifests.last_name("[0-9]*.json")
+            if latest and latest != _manifest_name(self.version):
+                self._adopt(json.loads(self._manifests.read(latest)))
+
+    def last_id(self, table: Table) -> int:
+        """The greatest id of a table that is stored, handed out or pointed at.
+
+        Dangling references count, so that a new budget or journal never adopts orphaned lines.
+        """
+        if table.name in self._last_ids:
+            return self._last_ids[table.name]
+        ledger = self.ledger
+        used = [ledger.table(table).select(table.id_column)] + [
+            ledger.table(other).select(column)
+            for other in LEDGER_TABLES.values()
+            for column, referred in other.references.items()
+            if referred == table.name
+        ]
+        return reduce(DataFrame.union, used).selectExpr(f"greatest(max({table.id_column}), 0)").first()[0]
 
     def assign_ids(self, table: Table, rows: DataFrame, order: Order = ()) -> DataFrame:
         """Stage ``rows`` with consecutive unused ids in the table's id column."""
-        sliced, last_id = concurrently(self.spark, lambda: cut_into_slices(rows, order), lambda: self._last_id(table))
+        sliced, last_id = concurrently(self.spark, lambda: cut_into_slices(rows, order), lambda: self.last_id(table))
         numbered, count = number_slices(sliced, table.id_column, after=last_id)
         self._last_ids[table.name] = last_id + count
         return numbered.drop(*SLICE_COLUMNS)
 
     def reserve_ids(self, table: Table, count: int) -> int:
         """The first of ``count`` consecutive unused ids, for rows that can work out their own without being staged."""
-        last_id = self._last_id(table)
+        last_id = self.last_id(table)
         self._last_ids[table.name] = last_id + count
         return last_id + 1
 
+    def write_ahead(self, change: Change, after_id: int | None = None, keep: Sequence[str] = ()) -> Written:
+        """Write the rows of a change now, in the tasks and order that they have, for a later commit to publish.
+
+        Rows of a ledger table may ``keep`` further columns. If they were numbered on from ``after_id``, no id that is
+        written here will be handed out again.
+        """
+        if after_id is None:
+            return self._write(change, is_laid_out=True, keep=keep)
+        seen = Observation()
+        rows = change.rows.observe(seen, F.max(LEDGER_TABLES[change.table].id_column).alias("id"))
+        written = self._write(replace(change, rows=rows), is_laid_out=True, keep=keep)
+        self._last_ids[change.table] = max(seen.get["id"] or 0, after_id, self._last_ids.get(change.table, 0))
+        return written
+
+    def read_back(self, written: Written) -> DataFrame:
+        """The rows of a written change, whether or not it is published."""
+        return self._read([written.part])
+
     def commit(
         self,
         *changes: Change,
         progress: Mapping[str, Any] | None = None,
         verify: Callable[[dict[str, DataFrame]], None] | None = None,
-    ) -> None:
-        """Write the changes, one per table, and publish them together with the jobs' ``progress``.
+        judged_by: Snapshot | None = None,
+    ) -> int:
+        """Write the changes, one per table, publish them together with the jobs' ``progress``, and return the version.
 
-        ``verify`` sees the changed tables as written, and can raise to keep them unpublished. If another
-        job has changed one of the tables since this store last looked, ``ConcurrentWrite`` is raised.
+        ``verify`` sees the changed tables as written, and can raise to keep them unpublished. ``ConcurrentWrite``
+        is raised if another job has changed one of them, or one that ``judged_by`` names, since that snapshot was
+        taken or else since this store last looked.
         """
-        names, seen = [change.table for change in changes], self.version
+        names = [change.table for change in changes]
         if len(set(names)) < len(names):
             raise ValueError(f"A commit takes one change per table, not {names}")
-        written = concurrently(self.spark, *(partial(self._write, change) for change in changes))
-        while not self.changed_since(seen, names):
-            tables = dict(self._tables)
-            for change, part in zip(changes, written, strict=True):
-                tables[change.table] = tables.get(change.table, _Stored()).after(change, part, self.version + 1)
-            if verify is not None:
-                verify({name: self._read(tables[name].parts) for name in names})
-            if self._publish(tables, {**self._progress, **(progress or {})}):
-                return
-        raise ConcurrentWrite(f"Another job has changed one of {names} in {self.folder}")
+        seen, watched = (judged_by.version, [*names, *judged_by.tables]) if judged_by else (self.version, names)
+        writes = concurrently(self.spark, *(partial(self._write, change) for change in changes))
+        with self._moving:
+            while not self.changed_since(seen, watched):
+                tables = dict(self._tables)
+                for name, written in zip(names, writes, strict=True):
+                    tables[name] = tables.get(name, _Stored()).after(written.change, written.part, self.version + 1)
+                if verify is not None:
+                    verify({name: self._read(tables[name].parts) for name in names})
+                if self._publish(tables, {**self._progress, **(progress or {})}):
+                    return self.version
+        self.catch_up()
+        raise ConcurrentWrite(f"Another job has changed one of {watched} in {self.folder}")
 
     def _publish(self, tables: dict[str, _Stored], progress: dict[str, Any]) -> bool:
         """Publish the next version. If another job has been quicker, adopt its version instead and return false."""
-        name = f"{self.version + 1:012d}.json"
+        name = _manifest_name(self.version + 1)
         manifest = {
             "version": self.version + 1,
             "tables": {table: asdict(stored) for table, stored in tables.items()},
@@ -245,37 +363,21 @@ class LedgerStore:
         """Whether a table was rewritten after this store's version, so that it may hold any ids."""
         return stored is not None and stored.rewrote > self.version
 
-    def _last_id(self, table: Table) -> int:
-        """The greatest id of a table that is stored, handed out or pointed at.
-
-        Dangling references count, so that a new budget or journal never adopts orphaned lines.
-        """
-        if table.name in self._last_ids:
-            return self._last_ids[table.name]
-        ledger = self.ledger
-        used = [ledger.table(table).select(table.id_column)] + [
-            ledger.table(other).select(column)
-            for other in LEDGER_TABLES.values()
-            for column, referred in other.references.items()
-            if referred == table.name
-        ]
-        return reduce(DataFrame.union, used).selectExpr(f"greatest(max({table.id_column}), 0)").first()[0]
-
-    def _write(self, change: Change) -> _Part:
+    def _write(self, change: Change, is_laid_out: bool = False, keep: Sequence[str] = ()) -> Written:
+        if isinstance(change, Written):
+            return change
         rows, path = change.rows, f"{self.folder}/{change.table}/{_WRITE}={self.version + 1:06d}-{uuid.uuid4().hex}"
         if table := LEDGER_TABLES.get(change.table):
-            rows = table.with_derived(table.conform(rows))
-        if isinstance(change, Replace):
-            part = _Part(path, rows.schema.json(), partitioned_by=change.partitions.columns)
-        else:
-            part = _Part(path, rows.schema.json(), change.file_format, dict(change.options))
-        columns = list(LINE_PARTITION if table is LINES else part.partitioned_by)
-        if not columns:
-            rows.write.save(path, part.file_format, **WRITE_OPTIONS, **part.options)
-            return part
-        # Rebalancing gives each partition few files, and still shares a very large one among tasks.
-        rows.hint("rebalance", *columns).write.save(path, part.file_format, partitionBy=columns, **WRITE_OPTIONS)
-        return replace(part, partitioned_by=columns, partitions=Folder(self.spark, path).partition_ids(columns))
+            rows = table.with_derived(table.conform(rows, keep))
+        part = _Part(path, rows.schema.json(), change.file_format, dict(change.options))
+        columns = LINE_PARTITION if table is LINES else change.partitions.columns if isinstance(change, Replace) else ()
+        if columns and not is_laid_out:
+            # Rebalancing gives each partition few files, and still shares a very large one among tasks.
+            rows = rows.hint("rebalance", *columns)
+        rows.write.save(path, part.file_format, partitionBy=columns or None, **WRITE_OPTIONS, **part.options)
+        if columns:
+            part = replace(part, partitioned_by=columns, partitions=Folder(self.spark, path).partition_ids(columns))
+        return Written(change.table, change, part)
 
     def _read(self, parts: Sequence[_Part]) -> DataFrame:
         """One scan for all parts that were written alike."""
@@ -288,7 +390,9 @@ class LedgerStore:
     def _scan(self, base: str, parts: list[_Part]) -> DataFrame:
         first = parts[0]
         schema = StructType.fromJson(json.loads(first.schema))
-        options = {"basePath": base} if first.partitioned_by else first.options
+        options = {**first.options, "basePath": base} if first.partitioned_by else first.options
+        if len(parts) == 1 and any(first.files or ()):
+            options = {**options, "basePath": first.path}  # A seed may have columns in the names of its folders.
         folders = [folder for part in parts for folder in part.folders]
         rows = self.spark.read.load(folders, first.file_format, schema, **options).to(schema.toNullable())
         if first.partitioned_by:
@@ -298,3 +402,7 @@ class LedgerStore:
             lost = frozenset(tuple(ids) for ids in first.lost if len(ids) == width)
             rows = rows.where(~Partitions(LINE_PARTITION[:width], lost).condition)
         return rows
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:012d}.json"

@@ -2,7 +2,8 @@
 
 import random
 import re
-from itertools import groupby, product
+from collections import Counter
+from itertools import groupby, pairwise, product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,11 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from closebook import Refused
-from closebook.plans import joins
-from closebook.plans.chains import chain_ends, trace_chains
+from closebook.plans import joins, ranks, stripes
+from closebook.plans.chains import chain_ends, follow_links, trace_chains
+from closebook.plans.locating import Files, key_ranges, locate
 from closebook.plans.ordering import cut_into_slices, number_rows, number_within, with_neighbours
 from closebook.plans.partitions import Partitions
 from closebook.plans.staging import concurrently, shared_folder, stage, stage_result, staging_scope
+from tests.comparing import plan_of
 from tests.rows import values
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -192,3 +195,60 @@ def test_a_staged_result_outlives_what_was_staged_on_the_way(spark):
 
     assert values(stage_result(spark, compute), "id") == [1, 2, 3]
     assert not any(Path(file.removeprefix("file://")).exists() for file in on_the_way[0].inputFiles())
+
+
+def test_following_links_goes_round_loops_and_stops_at_ends(spark):
+    links = tangled_links()
+    nodes = spark.createDataFrame(list(links.items()), "id bigint, link bigint").selectExpr("*", "array(id) AS passed")
+
+    def walk(node: int | None, steps: int) -> list[int]:
+        return [node, *walk(links[node], steps - 1)] if steps and node in links else []
+
+    assert values(follow_links(stage(nodes), 7), "id", "passed") == sorted((node, walk(node, 7)) for node in links)
+
+
+def test_stripes_are_even_and_hand_out_the_same_ids_under_any_partitioning(spark, monkeypatch):
+    monkeypatch.setattr(stripes, "MOST_ROWS", 5000)
+    rows = spark.range(30_000).selectExpr("id", "IF(id < 20000, 0, id % 4) AS part")
+    layout = stripes.Stripes.of(rows.where("part < 3").groupBy("part").count())  # One partition comes unannounced.
+
+    def numbered(source) -> list[tuple]:
+        dealt = layout.deal(source, "id")
+        return values(layout.number(dealt, "new_id", layout.window("id"), after=70), "new_id", "id", "stripe")
+
+    found = numbered(rows)
+    assert found == numbered(rows.orderBy(F.desc("id")).repartition(3))
+    assert len({new_id for new_id, _, _ in found}) == 30_000 and 70 < found[0][0] < found[-1][0] < 45_000
+    assert max(Counter(stripe for *_, stripe in found).values()) < 6000
+
+
+def test_points_meet_the_intervals_that_hold_them(spark, monkeypatch):
+    monkeypatch.setattr(ranks, "BLOCK_POINTS", 4)
+    draw = random.Random(2)
+    points = [(draw.choice([0, 0, 1]), draw.randrange(20), number) for number in range(150)]
+    borders = [(g, curve, value) for g, curve in product(range(3), range(4)) for value in draw.sample(range(22), 5)]
+    ranked, sliced = ranks.rank_together(
+        spark.createDataFrame(points, "g int, value int, number int"),
+        spark.createDataFrame(borders, "g int, curve int, value int"),
+        ["g"],
+        "value",
+    )
+    spans = with_neighbours(sliced, ["g", "curve"], "rank", before="start")
+    met = ranks.join_spans(ranked, spans.selectExpr("g", "curve", "value AS high", "start", "rank AS stop"), ["g"])
+    assert values(met, "number", "curve", "high") == sorted(
+        (number, low[1], high[2])
+        for low, high in pairwise(sorted(borders))
+        for g, value, number in points
+        if low[:2] == high[:2] and g == low[0] and low[2] <= value < high[2]
+    )
+
+
+def test_keys_are_located_through_a_few_pushed_down_ranges(spark, tmp_path):
+    spark.range(10_000, numPartitions=10).toDF("parent_id").write.parquet(str(tmp_path / "children"))
+    table, keys = spark.read.parquet(str(tmp_path / "children")), spark.range(2500, 3500, 2).toDF("parent_id")
+    assert table.where(key_ranges(keys)).count() < 1000
+    located = locate(table, keys.union(keys))
+    assert "GreaterThanOrEqual(parent_id,2500)" in plan_of(located)
+    assert values(located, "parent_id") == values(keys, "parent_id")
+    files = Files.of(table, located)
+    assert len(files.chosen) == 2 and files.chosen < files.every

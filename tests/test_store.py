@@ -7,6 +7,7 @@ from closebook.schemas import BUDGET, BUDGETS, JOURNALS, LINE_PARTITION, LINES,
 from closebook.sources.store import Append, Overwrite, Replace
 from tests.comparing import plan_of
 from tests.rows import budget, journal, journal_line, line, values
+from tests.watching import beside
 
 
 def test_a_failed_commit_publishes_none_of_its_tables(spark, make_store):
@@ -42,6 +43,19 @@ def test_writers_of_different_tables_both_succeed(spark, make_store):
     assert (both.progress("first"), both.progress("second")) == (1, 7)
 
 
+@pytest.mark.parametrize("is_shared", [False, True])
+def test_a_commit_holds_only_while_the_tables_that_it_relies_on_stand(spark, make_store, is_shared):
+    store = make_store(budgets=[budget(1)])
+    other = store if is_shared else beside(store)
+    on_budgets, on_journals = store.snapshot(BUDGETS), store.snapshot(JOURNALS)
+    other.commit(Overwrite(BUDGETS.name, other.ledger.budgets.limit(0)))
+    with pytest.raises(ConcurrentWrite):
+        store.commit(Append("numbers", spark.range(5)), judged_by=on_budgets)
+    assert (on_budgets.ledger.budgets.count(), store.ledger.budgets.count()) == (1, 0)
+    assert store.commit(Append("numbers", spark.range(1)), judged_by=on_journals) == 2
+    assert store.table("numbers").count() == 1
+
+
 def test_a_ledger_does_not_change_under_its_reader(make_store):
     store = make_store(budgets=[budget(1), budget(2)])
     before = store.ledger

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.times import epoch_micros, instant
-from closebook.plans.joins import join_ranges
+from closebook.plans.joins import join_ranges, lookup
 from closebook.plans.ordering import SLICE_COLUMNS, cut_into_slices, with_neighbours
+from closebook.plans.staging import stage
 from closebook.schemas import CENTER, CENTERS, PERIOD
 
 TRACKED = ["cost_center_code", "cost_center_name", "parent_cost_center_id", "allocation_weight", "is_active"]
@@ -38,6 +39,19 @@ def timeline(changes: DataFrame) -> DataFrame:
     return with_neighbours(in_order, [CENTER], "changed_date_time", after="valid_to").drop(*SLICE_COLUMNS)
 
 
+def revisions(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """What further changes do to ``stored``, the timeline of their centers.
+
+    A row either ``is_outdated`` and comes from ``stored`` with all its columns, or is new. A change whose end has
+    moved gives one of each, and one that stands as it stood gives none.
+    """
+    fresh = stage(timeline(stored.select(*CHANGE_COLUMNS).unionByName(changes)))
+    identity = ["change_id", "valid_to"]
+    outdated = lookup(stored, fresh.select(*identity), identity, "left_anti").selectExpr("*", "true AS is_outdated")
+    added = lookup(fresh, stored.select(*identity), identity, "left_anti").selectExpr("*", "false AS is_outdated")
+    return outdated.unionByName(added, allowMissingColumns=True)
+
+
 def versions(center_timeline: DataFrame) -> DataFrame:
     """One row per version of a center, valid from ``valid_from`` up to but excluding ``valid_to``."""
     return center_timeline.where("change_type != 'D'").selectExpr(

@@ -52,13 +52,17 @@ def entity_centers(centers: DataFrame, listed: Collection[str] | None = None) ->
     return entities if listed is None else entities.where(F.col(ENTITY).isin(list(listed)))
 
 
-def intercompany_lines(ledger: Ledger, entities: DataFrame | None = None) -> DataFrame:
-    """The lines on intercompany accounts that have a partner, with their entity. The lines may be a stream."""
+def with_entity_and_partner(rows: DataFrame, ledger: Ledger, entities: DataFrame | None = None) -> DataFrame:
+    """The rows of known budgets and centers on intercompany accounts that have a partner, with both added."""
     partnered = ledger.accounts.where("intercompany_flag AND consolidation_account_id IS NOT NULL")
-    lines = lookup(ledger.lines, partnered.selectExpr(ACCOUNT, f"consolidation_account_id AS {PARTNER}"), [ACCOUNT])
-    lines = lookup(lines, ledger.budgets.select(BUDGET), [BUDGET], "left_semi")
-    lines = lookup(lines, entity_centers(ledger.centers) if entities is None else entities, [CENTER])
-    return lines.selectExpr(
+    rows = lookup(rows, partnered.selectExpr(ACCOUNT, f"consolidation_account_id AS {PARTNER}"), [ACCOUNT])
+    rows = lookup(rows, ledger.budgets.select(BUDGET), [BUDGET], "left_semi")
+    return lookup(rows, entity_centers(ledger.centers) if entities is None else entities, [CENTER])
+
+
+def intercompany_lines(ledger: Ledger, entities: DataFrame | None = None) -> DataFrame:
+    """The lines on intercompany accounts that have a partner, with their entity."""
+    return with_entity_and_partner(ledger.lines, ledger, entities).selectExpr(
         "budget_line_item_id AS line_id", *BALANCE, PARTNER, PERIOD, "ifnull(final_amount, 0) AS amount"
     )
 

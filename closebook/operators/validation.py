@@ -10,10 +10,13 @@ from closebook.ledger import Ledger
 from closebook.plans.joins import find_master_row, lookup
 from closebook.plans.ordering import first_per_group
 from closebook.plans.staging import stage
-from closebook.schemas import ACCOUNT, BUDGET, CELL, CENTER, LINES, PERIOD
+from closebook.schemas import ACCOUNT, ACCOUNTS, BUDGET, CELL, CENTER, CENTERS, LINES, PERIOD, PERIODS
 
 REJECTED_SAMPLE_SIZE = 100
 
+# The tables by which a row is resolved and judged.
+MASTERS = (ACCOUNTS, CENTERS, PERIODS)
+
 
 class Validation(StrEnum):
     """How strictly rows are checked. Rows that cannot be stored are rejected under all three."""
@@ -41,7 +44,7 @@ RULES = {
     "INACTIVE_CC": ("Cost Center is inactive", "is_active IS FALSE"),
     "CLOSED_PERIOD": ("Fiscal period is closed", "is_closed IS TRUE"),
     "DUPLICATE_IN_BATCH": ("Duplicate entry within import batch", "(row_id > first_row_id) IS TRUE"),
-    "ALREADY_EXISTS": ("Record already exists in target budget", "is_stored IS TRUE"),
+    "ALREADY_EXISTS": ("Record already exists in target budget", "was_stored IS TRUE"),
 }
 _UNSTORABLE = ["MISSING_ACCOUNT", "MISSING_COSTCENTER", "MISSING_PERIOD", "INVALID_AMOUNT"]
 _NEEDING_OTHER_ROWS = ["DUPLICATE_IN_BATCH", "ALREADY_EXISTS"]
@@ -115,12 +118,15 @@ def screen(rows: DataFrame, ledger: Ledger, policy: ImportPolicy) -> DataFrame:
     )
 
 
-def judge(rows: DataFrame, ledger: Ledger, policy: ImportPolicy) -> DataFrame:
+def judge(rows: DataFrame, ledger: Ledger, policy: ImportPolicy, earlier: DataFrame | None = None) -> DataFrame:
     """Give every row its ``finding_codes`` and an ``outcome``: REJECTED, SKIPPED or IMPORTED.
 
     One row per cell is imported. Under UPDATE it is the last acceptable one. Otherwise it is the
     first, and only if the cell is still empty. ``is_stored`` tells whether the budget holds the cell.
     Repeats are found by an aggregate per cell, so a cell sent a billion times costs no more than others.
+
+    ``earlier`` has the verdicts on the rows of the same import that come before these and are published already.
+    A row repeats one of them as it would one of its own, and a cell that they filled did not exist before the import.
     """
     screened = stage(screen(rows, ledger, policy))
     winner = "max" if policy.duplicates == Duplicates.UPDATE else "min"
@@ -130,10 +136,12 @@ def judge(rows: DataFrame, ledger: Ledger, policy: ImportPolicy) -> DataFrame:
         .agg(F.expr("min(row_id) AS first_row_id"), F.expr(f"{winner}(IF(is_rejected, NULL, row_id)) AS winner_id"))
     )
     stored = stored_cells(ledger.lines_of(screened), submitted).selectExpr("*", "true AS is_stored")
-    cells = submitted.join(stored, CELL, "left")
+    cells = submitted.join(stored, CELL, "left").withColumn("was_stored", F.col("is_stored"))
+    if earlier is not None:
+        cells = _following(cells, earlier)
 
     codes = ["finding_codes", *_broken([code for code in policy.checked if code in _NEEDING_OTHER_ROWS])]
-    is_rejected = "is_rejected OR is_stored" if "ALREADY_EXISTS" in policy.rejecting else "is_rejected"
+    is_rejected = "is_rejected OR was_stored" if "ALREADY_EXISTS" in policy.rejecting else "is_rejected"
     has_room = "true" if policy.duplicates == Duplicates.UPDATE else "is_stored IS NULL"
     return lookup(screened, cells, CELL, "left").selectExpr(
         *rows.columns,
@@ -187,6 +195,12 @@ def with_messages(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", f"array_join({messages}, '; ') AS validation_errors")
 
 
+def with_error_codes(rows: DataFrame, policy: ImportPolicy) -> DataFrame:
+    """Add ``error_codes``, which lists those of a row's findings that are errors."""
+    errors = ", ".join(f"'{code}'" for code in policy.errors)
+    return rows.selectExpr("*", f"{_joined([f'filter({_CODES}, code -> code IN ({errors}))'])} AS error_codes")
+
+
 def rejected_sample(verdicts: DataFrame, size: int = REJECTED_SAMPLE_SIZE) -> DataFrame:
     """Each budget's first rejected rows as they were submitted, with the reasons."""
     first = first_per_group(verdicts.where("outcome = 'REJECTED'"), "rank", [BUDGET], ["row_id"], size)
@@ -216,6 +230,18 @@ def import_report(verdicts: DataFrame, policy: ImportPolicy) -> DataFrame:
     )
 
 
+def _following(cells: DataFrame, earlier: DataFrame) -> DataFrame:
+    """What is known about each cell, corrected by the verdicts on the earlier rows of the import."""
+    before = earlier.groupBy(*CELL).agg(
+        F.expr("min(row_id) AS earlier_row_id"), F.expr("bool_or(outcome = 'IMPORTED' AND NOT is_stored) AS is_own")
+    )
+    return (
+        cells.join(before, CELL, "left")
+        .withColumn("first_row_id", F.least("first_row_id", "earlier_row_id"))
+        .withColumn("was_stored", F.expr("is_stored AND is_own IS NOT TRUE"))
+    )
+
+
 def _broken(codes: list[str]) -> list[str]:
     return [f"IF({RULES[code][1]}, '{code}', NULL)" for code in codes]
 

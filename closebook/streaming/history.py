@@ -3,34 +3,54 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from closebook.ledger import Ledger
 from closebook.operators import history
 from closebook.operators.history import CHANGE_COLUMNS
-from closebook.plans.partitions import Partitions
+from closebook.plans.locating import Files, locate
+from closebook.plans.staging import stage
 from closebook.schemas import CENTER
-from closebook.sources.store import Change, LedgerStore, Replace
+from closebook.sources.store import Append, Change, LedgerStore, Rewrite
 from closebook.streaming.sink import Trigger, publish_batches
 
 TIMELINE = "cost_center_timeline"
+ROWS_PER_FILE = 1024
 
-_BUCKET = f"pmod({CENTER}, 64) AS bucket"
 
-
-def maintain_center_history(changes: DataFrame, store: LedgerStore, trigger: Trigger = None) -> StreamingQuery:
+def maintain_center_history(
+    changes: DataFrame, store: LedgerStore, trigger: Trigger = None, rows_per_file: int = ROWS_PER_FILE
+) -> StreamingQuery:
     """Keep the versions of every center while its changes arrive late, repeated and out of order.
 
-    A batch rebuilds the timelines of just the buckets of centers that it mentions, from what is stored
-    and what is new. Deletes stay in the stored timeline, as a late change may have to end at one.
+    The stream's state lets each ``change_id`` through once. A batch looks up the timelines of its own centers, works
+    out which versions end earlier, go or are new, and rewrites just the files that hold an outdated one. So it writes
+    at most ``rows_per_file`` rows for each version that it changes, however long the history is, and nothing if it
+    changes none. Deletes stay in the stored timeline, as a late change may have to end at one.
     """
+    options = {"maxRecordsPerFile": str(rows_per_file)}
 
-    def changes_for(arrived: DataFrame) -> list[Change]:
-        touched = Partitions.of(arrived.selectExpr(_BUCKET), "bucket")
-        if store.has_table(TIMELINE):
-            arrived = arrived.unionByName(store.table(TIMELINE).where(touched.condition).select(*CHANGE_COLUMNS))
-        return [Replace(TIMELINE, history.timeline(arrived).selectExpr("*", _BUCKET), touched)]
+    def changes_for(arrived: DataFrame, _ledger: Ledger) -> list[Change]:
+        if not store.has_table(TIMELINE):
+            return [Append(TIMELINE, _in_files(stage(history.timeline(arrived))), options=options)]
+        stored = store.table(TIMELINE)
+        revised = stage(history.revisions(stage(locate(stored, arrived.select(CENTER))), arrived))
+        if revised.isEmpty():
+            return []
+        outdated, added = revised.where("is_outdated"), revised.where("NOT is_outdated").select(*stored.columns)
+        files = Files.of(stored, outdated)
+        kept = store.rows_in(TIMELINE, files).join(outdated, "change_id", "left_anti")
+        return [Rewrite(TIMELINE, _in_files(added.unionByName(kept)), files, options=options)]
 
-    return publish_batches(changes.select(*CHANGE_COLUMNS), store, TIMELINE, changes_for, trigger)
+    first_deliveries = changes.select(*CHANGE_COLUMNS).dropDuplicates(["change_id"])
+    return publish_batches(first_deliveries, store, TIMELINE, changes_for, trigger)
 
 
 def center_versions(store: LedgerStore) -> DataFrame:
     """The versions that ``maintain_center_history`` has stored so far."""
-    return history.versions(store.table(TIMELINE).drop("bucket"))
+    return history.versions(store.table(TIMELINE))
+
+
+def _in_files(rows: DataFrame) -> DataFrame:
+    """Ranges of centers, with the current versions apart from the ended ones, which only a late change touches."""
+    order = [CENTER, "changed_date_time"]
+    kinds = (rows.where("valid_to IS NULL"), rows.where("valid_to IS NOT NULL"))
+    return DataFrame.union(*(kind.repartitionByRange(*order).sortWithinPartitions(*order) for kind in kinds))

@@ -1,4 +1,8 @@
-"""Validating and merging budget submissions as they arrive."""
+"""Validating and merging budget submissions as they arrive.
+
+Each row is judged once, by the masters as they stand when its batch is published. So a stream can keep running while
+periods are closed and centers reorganised: no row enters a period after its close, not even from a batch under way.
+"""
 
 from collections.abc import Mapping
 
@@ -7,9 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from closebook.functions.money import total
+from closebook.ledger import Ledger
 from closebook.operators import posting, validation
 from closebook.operators.validation import Duplicates, ImportPolicy, Validation
+from closebook.plans.joins import lookup
 from closebook.plans.partitions import Partitions
+from closebook.plans.staging import stage
 from closebook.run import Run
 from closebook.schemas import ACCOUNT, CELL, CENTER, LINE_PARTITION, LINES, PERIOD
 from closebook.sources import files
@@ -18,6 +25,7 @@ from closebook.streaming.sink import Trigger, merged_into, publish_batches
 
 ACCEPTED_LINES = "import_accepted_line"
 QUARANTINED_LINES = "import_quarantined_line"
+ACCEPTED_ROWS = "import_accepted_row"
 QUARANTINED_ROWS = "import_quarantined_row"
 MERGED_CELLS = "import_merged_cell"
 
@@ -32,9 +40,10 @@ def screen_files(
     """Judge each arriving file line alone. Good lines go to a staging table and the rest to quarantine."""
     no_ids = [f"bigint(NULL) AS {name}" for name in (ACCOUNT, CENTER, PERIOD)]
     parsed = files.parse_lines(lines, layouts).selectExpr("*", *no_ids)
-    screened = validation.screen(parsed, store.ledger, ImportPolicy(strictness))
+    policy = ImportPolicy(strictness)
 
-    def changes_for(batch: DataFrame) -> list[Change]:
+    def changes_for(arrived: DataFrame, ledger: Ledger) -> list[Change]:
+        batch = validation.screen(arrived, ledger, policy)
         quarantined = validation.with_messages(batch.where("is_malformed OR is_rejected")).selectExpr(
             *lines.columns,
             "IF(is_malformed, 'MALFORMED', 'REJECTED') AS outcome",
@@ -43,7 +52,7 @@ def screen_files(
         accepted = batch.where("NOT is_malformed AND NOT is_rejected").drop("line_text", "is_malformed", "is_rejected")
         return [Append(ACCEPTED_LINES, accepted), Append(QUARANTINED_LINES, quarantined)]
 
-    return publish_batches(screened, store, "screen_files", changes_for, trigger)
+    return publish_batches(parsed, store, "screen_files", changes_for, trigger, validation.MASTERS)
 
 
 def screening_totals(store: LedgerStore) -> DataFrame:
@@ -70,29 +79,46 @@ def merge_rows(
     The winner of each cell is kept in ``MERGED_CELLS``, which is how a row that arrives after its
     successor is recognised. A batch reads and rewrites only the partitions that it touches.
     """
+    policy = ImportPolicy(strictness, Duplicates.UPDATE)
 
-    def changes_for(batch: DataFrame) -> list[Change]:
-        run = Run()
-        winners = store.assign_ids(LINES, _new_winners(batch.where("NOT is_rejected"), store))
+    def changes_for(arrived: DataFrame, ledger: Ledger) -> list[Change]:
+        run, batch = Run(), stage(validation.screen(arrived, ledger, policy))
+        accepted, rejected = batch.where("NOT is_rejected"), batch.where("is_rejected").drop("is_rejected")
+        winners = store.assign_ids(LINES, _new_winners(accepted, store))
         updates = winners.where("is_stored")
         touched = Partitions.of(updates, *LINE_PARTITION)
-        merged = posting.overwrite_cells(store.ledger.lines.where(touched.condition), updates, run)
+        merged = posting.overwrite_cells(ledger.lines.where(touched.condition), updates, run)
         inserted = posting.imported_lines(winners.where("NOT is_stored"), run)
         return [
             Replace(LINES.name, merged.unionByName(inserted), touched),
             merged_into(store, MERGED_CELLS, winners.select(*CELL, "row_id", "was_stored"), CELL, LINE_PARTITION),
-            Append(QUARANTINED_ROWS, validation.with_messages(batch.where("is_rejected")).drop("is_rejected")),
+            Append(ACCEPTED_ROWS, accepted.select("row_id", *CELL)),
+            Append(QUARANTINED_ROWS, validation.with_messages(validation.with_error_codes(rejected, policy))),
         ]
 
-    screened = validation.screen(rows, store.ledger, ImportPolicy(strictness, Duplicates.UPDATE))
-    return publish_batches(screened, store, "merge_rows", changes_for, trigger)
+    return publish_batches(rows, store, "merge_rows", changes_for, trigger, validation.MASTERS)
 
 
 def merged_cells(store: LedgerStore) -> DataFrame:
     """Each cell that ``merge_rows`` has filled: its winning row, its stored values and whether it existed before."""
     values = ["original_amount", "adjusted_amount", "spread_method_code"]
+    return _with_stored_values(store, values).select(*CELL, "row_id", *values, "was_stored")
+
+
+def row_outcomes(store: LedgerStore) -> DataFrame:
+    """What has become of each row that ``merge_rows`` has seen, as a receipt for its sender.
+
+    A row is REJECTED with its ``error_codes``, STORED with the ``final_amount`` of its cell, or SUPERSEDED.
+    """
+    winners = _with_stored_values(store, ["final_amount"]).selectExpr("row_id", "final_amount", "'STORED' AS outcome")
+    accepted = lookup(store.table(ACCEPTED_ROWS), winners, ["row_id"], "left").fillna("SUPERSEDED", ["outcome"])
+    rejected = store.table(QUARANTINED_ROWS).selectExpr("row_id", *CELL, "'REJECTED' AS outcome", "error_codes")
+    return rejected.unionByName(accepted, allowMissingColumns=True)
+
+
+def _with_stored_values(store: LedgerStore, values: list[str]) -> DataFrame:
     stored = store.ledger.lines.where(LINES.business_key_scope).select(*CELL, *values).distinct()
-    return store.table(MERGED_CELLS).join(stored, CELL).select(*CELL, "row_id", *values, "was_stored")
+    return store.table(MERGED_CELLS).join(stored, CELL)
 
 
 def _new_winners(accepted: DataFrame, store: LedgerStore) -> DataFrame:

@@ -1,14 +1,16 @@
 """Publishing each micro-batch to a store exactly once."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from closebook.errors import ConcurrentWrite
+from closebook.ledger import Ledger
 from closebook.plans.partitions import Partitions
 from closebook.plans.staging import stage, staging_scope
+from closebook.schemas import Table
 from closebook.sources.store import Change, LedgerStore, Replace
 
 # The keyword arguments of DataStreamWriter.trigger, such as {"availableNow": True}.
@@ -26,14 +28,16 @@ def publish_batches(
     stream: DataFrame,
     store: LedgerStore,
     name: str,
-    changes_for: Callable[[DataFrame], list[Change]],
+    changes_for: Callable[[DataFrame, Ledger], list[Change]],
     trigger: Trigger = None,
+    relies_on: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Start a query that commits ``changes_for`` each batch of new or updated rows.
 
     The batch's number is published with its changes, so a batch that Spark replays after a restart
     changes nothing. The query's checkpoint lies in the store, because the two only make sense together.
-    Each batch sees what other jobs have published, and is worked out again if one gets in its way.
+    Each batch gets the ledger as other jobs have left it. If one of them changes a table that the batch writes or
+    ``relies_on`` before it is committed, it is worked out again.
     """
     job = f"stream/{name}"
 
@@ -42,10 +46,12 @@ def publish_batches(
             # Staging runs the batch exactly once, which a replay needs too in order to rebuild the state.
             # It also moves the rows to the store's session, where adaptive execution is available.
             rows = stage(batch, store.spark)
-            store.catch_up()
+            snapshot = store.snapshot(*relies_on)
             while store.progress(job) is None or store.progress(job) < batch_id:
-                with suppress(ConcurrentWrite):
-                    store.commit(*changes_for(rows), progress={job: batch_id})
+                try:
+                    store.commit(*changes_for(rows, snapshot.ledger), progress={job: batch_id}, judged_by=snapshot)
+                except ConcurrentWrite:
+                    snapshot = store.snapshot(*relies_on)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(publish)
     if trigger:

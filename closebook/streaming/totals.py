@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from closebook.functions.money import total
+from closebook.ledger import Ledger
 from closebook.operators import reporting
 from closebook.operators.intercompany import balances
 from closebook.operators.journals import IS_PENDING, JOURNAL
-from closebook.schemas import BUDGET, CELL, LINE_PARTITION, PERIOD
-from closebook.sources.store import Change, LedgerStore, Overwrite
+from closebook.plans.partitions import Partitions
+from closebook.plans.staging import stage
+from closebook.schemas import ACCOUNTS, BUDGET, BUDGETS, CELL, CENTERS, LINE_PARTITION, PERIOD, SERIES
+from closebook.sources.store import Append, Change, LedgerStore, Overwrite, Replace
 from closebook.streaming.sink import Trigger, merged_into, publish_batches
 
 LIVE_SUMMARY = "live_budget_summary"
 INTERCOMPANY_BALANCES = "intercompany_balance"
+ARRIVED_TOTALS = "arrived_series_total"
 PENDING_JOURNALS = "pending_journal"
 PENDING_BY_PERIOD = "pending_journals_by_period"
 
@@ -21,20 +25,39 @@ PENDING_BY_PERIOD = "pending_journals_by_period"
 def maintain_summary(lines: DataFrame, store: LedgerStore, trigger: Trigger = None) -> StreamingQuery:
     """Keep the labelled summary of a stream of new lines. A batch rewrites only the partitions that it touches."""
 
-    def changes_for(cells: DataFrame) -> list[Change]:
-        return [merged_into(store, LIVE_SUMMARY, reporting.with_labels(cells, store.ledger), CELL, LINE_PARTITION)]
+    def changes_for(cells: DataFrame, ledger: Ledger) -> list[Change]:
+        return [merged_into(store, LIVE_SUMMARY, reporting.with_labels(cells, ledger), CELL, LINE_PARTITION)]
 
     return publish_batches(reporting.cell_totals(lines), store, LIVE_SUMMARY, changes_for, trigger)
 
 
 def maintain_intercompany_balances(lines: DataFrame, store: LedgerStore, trigger: Trigger = None) -> StreamingQuery:
-    """Keep each entity's intercompany balances over a stream of new lines, ready for ``pair_balances``."""
-    running = balances.entity_balances(balances.intercompany_lines(store.ledger.with_lines(lines)))
+    """Keep each entity's intercompany balances over a stream of new lines, ready for ``pair_balances``.
 
-    def changes_for(updated: DataFrame) -> list[Change]:
-        return [merged_into(store, INTERCOMPANY_BALANCES, updated, balances.BALANCE, [BUDGET])]
-
-    return publish_batches(running, store, INTERCOMPANY_BALANCES, changes_for, trigger)
+    A batch adds its own totals to the balances of its budgets. They are also kept per budget, account and center, known
+    or not, so the first batch after a change of those masters works all balances out again, and no line is lost that
+    came before its budget or center.
+    """
+    masters = (ACCOUNTS, BUDGETS, CENTERS)
+
+    def changes_for(arrived: DataFrame, ledger: Ledger) -> list[Change]:
+        series = stage(_summed(arrived, SERIES))
+        is_first = not store.has_table(INTERCOMPANY_BALANCES)
+        is_outdated = store.changed_since(store.last_change(INTERCOMPANY_BALANCES), [table.name for table in masters])
+        if is_outdated and not is_first:
+            entries = balances.with_entity_and_partner(series.unionByName(store.table(ARRIVED_TOTALS)), ledger)
+            touched = Partitions.of(store.table(INTERCOMPANY_BALANCES), BUDGET)
+        else:
+            entries = balances.with_entity_and_partner(series, ledger)
+            touched = Partitions.of(entries, BUDGET)
+            if not is_first:
+                earlier = store.table(INTERCOMPANY_BALANCES).where(touched.condition)
+                entries = entries.unionByName(earlier, allowMissingColumns=True)
+        updated = _summed(entries, [*balances.BALANCE, balances.PARTNER])
+        return [Append(ARRIVED_TOTALS, series), Replace(INTERCOMPANY_BALANCES, updated, touched)]
+
+    amounts = lines.selectExpr(*SERIES, "final_amount AS balance_amount", "1L AS line_count")
+    return publish_batches(amounts, store, INTERCOMPANY_BALANCES, changes_for, trigger, masters)
 
 
 def watch_pending_journals(
@@ -55,7 +78,7 @@ def watch_pending_journals(
         total("credit_amount").alias("credits"),
     )
 
-    def changes_for(updated: DataFrame) -> list[Change]:
+    def changes_for(updated: DataFrame, _ledger: Ledger) -> list[Change]:
         pending = merged_into(store, PENDING_JOURNALS, updated.where(f"{PERIOD} IS NOT NULL"), [JOURNAL], [PERIOD])
         by_period = pending.rows.groupBy(PERIOD).agg(
             F.expr("count(*) AS pending_journals"),
@@ -68,3 +91,8 @@ def watch_pending_journals(
         return [pending, Overwrite(PENDING_BY_PERIOD, by_period)]
 
     return publish_batches(per_journal, store, PENDING_JOURNALS, changes_for, trigger)
+
+
+def _summed(rows: DataFrame, key: list[str]) -> DataFrame:
+    amount, count = total("balance_amount").alias("balance_amount"), F.sum("line_count").alias("line_count")
+    return rows.groupBy(*key).agg(amount, count)

@@ -15,6 +15,7 @@ from closebook.sources.tables import read_table
 from tests.comparing import plan_of
 from tests.rows import LONG_AGO, NOW, account, center, file_line, import_row, line, new_run, period, values
 from tests.stopping import stop_after
+from tests.watching import beside, cut_in, lock_period
 
 MASTERS = {
     "accounts": [account(1), account(2, is_budgetable=False)],
@@ -116,6 +117,44 @@ def test_a_stopped_import_resumes_without_loss_or_repeats(make_store, submit, co
     assert values(store.table(imports.REPORT), "imported_rows") == [9]
 
 
+@pytest.mark.parametrize("duplicates", [Duplicates.REJECT, Duplicates.UPDATE])
+def test_a_paused_import_ends_with_the_verdicts_of_an_unbroken_one(make_store, submit, duplicates):
+    store, run, policy = make_store(**MASTERS), new_run(), ImportPolicy(duplicates=duplicates)
+    rows = submit([*ONE_ROW_PER_RULE, *(import_row(1, 1, month, 7) for month in (2, 3, 3, 1))])
+    shown = ["row_id", "outcome", "finding_codes"]
+    unbroken = values(validation.judge(rows, store.ledger, policy), *shown)
+    halfway = imports.Installments(2, pause_after=1)
+    paused = values(imports.import_rows(store, rows, None, policy, installments=halfway, run=run), *shown)
+    decided = [verdict for verdict in paused if verdict[1] != "PENDING"]
+    assert decided == unbroken[: len(decided)] and 0 < len(decided) < len(paused) == len(unbroken)
+    assert values(imports.import_rows(store, rows, None, policy, run=run), *shown) == unbroken
+
+
+def test_after_a_pause_and_a_close_the_report_agrees_with_the_stored_lines(make_store, submit):
+    store, run = make_store(**MASTERS), new_run()
+    rows = submit([import_row(account_id, 1, month, 5) for account_id in (1, 2) for month in (1, 2)])
+    imports.import_rows(store, rows, 5, installments=imports.Installments(2, pause_after=1), run=run)
+    for period_id in (1, 2):  # The second close comes when the import is complete, and changes no verdict.
+        lock_period(beside(store), period_id)
+        verdicts = imports.import_rows(store, rows, 5, run=run)
+        assert [outcome[0] for _, outcome in values(verdicts, "row_id", "outcome")] == list("IIRI")
+    shown = [*CELL, "budget_line_item_id"]
+    stored = values(store.ledger.lines.where(f"{BUDGET} = 5"), *shown)
+    assert stored == values(verdicts.where("outcome = 'IMPORTED'"), *shown)
+    assert values(store.table(imports.REPORT), "imported_rows", "rejected_rows") == [(len(stored), 1)]
+    assert values(store.table(imports.REJECTED_ROWS), "finding_codes") == ["NON_BUDGETABLE; CLOSED_PERIOD"]
+
+
+@pytest.mark.parametrize(("installments", "initials"), [(1, "RIRI"), (2, "IIRI")])
+def test_rows_that_were_judged_before_a_close_do_not_enter_after_it(make_store, submit, installments, initials):
+    store = make_store(**MASTERS)
+    rows = submit([import_row(account_id, 1, month, 5) for account_id in (1, 2) for month in (1, 2)])
+    cut_in(store, lambda other: lock_period(other, 1), before_commit=installments)
+    verdicts = imports.import_rows(store, rows, 5, installments=imports.Installments(installments))
+    assert [outcome[0] for _, outcome in values(verdicts, "row_id", "outcome")] == list(initials)
+    assert store.ledger.lines.where(f"{BUDGET} = 5").count() == initials.count("I")
+
+
 def test_a_resumed_import_keeps_the_files_that_it_began_with(spark, make_store, tmp_path):
     store, run = make_store(**MASTERS), new_run()
     (landing := tmp_path / "landing").mkdir()

@@ -1,6 +1,8 @@
 """Each stream is restarted for every delivery, and made to replay the batch that it published last."""
 
 import shutil
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -8,11 +10,13 @@ import pytest
 
 from closebook import LedgerStore
 from closebook.jobs import upkeep
-from closebook.schemas import CENTER, LINES
-from closebook.sources.tables import stream_table, table_path
+from closebook.schemas import BUDGET, BUDGETS, CENTER, CENTER_CHANGES, LINES, PERIOD
+from closebook.sources.store import Append
+from closebook.sources.tables import read_table, stream_table, table_path
 from closebook.streaming import history, imports, totals
 from tests.comparing import plan_of
 from tests.rows import (
+    NOW,
     TABLES,
     account,
     change,
@@ -21,9 +25,11 @@ from tests.rows import (
     journal,
     journal_line,
     line,
+    period,
     small_company,
     values,
 )
+from tests.watching import beside, cut_in, lock_period
 
 
 @pytest.fixture
@@ -41,6 +47,36 @@ def deliver(spark, make_folder, tmp_path):
     return run_once
 
 
+@pytest.fixture
+def running(spark, make_folder, tmp_path):
+    """Keeps a stream of one table running, and gives a function that sends it a batch."""
+
+    @contextmanager
+    def keep_running(store: LedgerStore, start, name: str, **options) -> Iterator[Callable[..., None]]:
+        (inbox := tmp_path / "inbox").mkdir()
+        query = start(stream_table(spark, str(inbox), TABLES[name]), store, **options)
+
+        def send(*rows: dict) -> None:
+            folder = make_folder(**{name: rows})
+            Path(table_path(folder, TABLES[name])).rename(inbox / Path(folder).name)
+            query.processAllAvailable()
+
+        try:
+            yield send
+        finally:
+            query.stop()
+
+    return keep_running
+
+
+@pytest.fixture
+def reorganise(spark, make_folder):
+    def merge(store: LedgerStore, *changes: dict) -> None:
+        upkeep.merge_center_changes(beside(store), read_table(spark, make_folder(changes=changes), CENTER_CHANGES))
+
+    return merge
+
+
 def forget_last_batch(store: LedgerStore) -> None:
     """Leave the checkpoint as it is after a stop between publishing a batch and Spark's note of it."""
     last = max(Path(store.folder).glob("_checkpoints/*/commits/[0-9]*"))
@@ -123,3 +159,65 @@ def test_bad_file_lines_are_quarantined_with_their_reason(make_store, deliver):
     assert values(imports.screening_totals(store)) == [("plan.csv", 1, 1, 1, 6)]
     reasons = values(store.table(imports.QUARANTINED_LINES), "line_number", "reason")
     assert reasons == [(3, "The line does not fit its layout"), (4, "INVALID_AMOUNT: Amount is NULL")]
+
+
+def test_a_running_merge_follows_closes_and_reorganisations(make_store, running, reorganise):
+    store = make_store(**small_company(periods=[period(1), period(2), period(3)], lines=[]))
+
+    def row(row_id: int, center_id: int, period_id: int) -> dict:
+        return import_row(4000, center_id, period_id, row_id, row_id=row_id)
+
+    with running(store, imports.merge_rows, "import_rows") as send:
+        send(row(1, 100, 1), row(2, 100, 2), row(3, 140, 3), row(4, 100, 3))
+        lock_period(store, 1)
+        reorganise(store, change(1, 140, "I", NOW), change(2, 110, "U", NOW, is_active=False))
+        cut_in(store, lambda other: lock_period(other, 2))
+        send(row(5, 100, 1), row(6, 100, 2), row(7, 120, 2), row(8, 140, 3), row(9, 110, 3), row(10, 100, 3))
+
+    assert values(store.ledger.lines, PERIOD, "final_amount") == [(1, 1), (2, 2), (3, 8), (3, 10)]
+    assert values(imports.row_outcomes(store), "row_id", "ifnull(error_codes, outcome)", "final_amount") == [
+        *[(1, "STORED", 1), (2, "STORED", 2), (3, "MISSING_COSTCENTER", None), (4, "SUPERSEDED", None)],
+        *[(row_id, "CLOSED_PERIOD", None) for row_id in (5, 6, 7)],
+        *[(8, "STORED", 8), (9, "INACTIVE_CC", None), (10, "STORED", 10)],
+    ]
+
+
+def test_file_lines_are_quarantined_once_their_period_closes_under_the_stream(make_store, running):
+    store = make_store(**small_company())
+    cut_in(store, lambda other: lock_period(other, 1), before_commit=2)
+    with running(store, imports.screen_files, "file_lines") as send:
+        for number in (2, 3):
+            send(file_line(number, "4000,CC100,2026,1,5,,,"))
+    assert values(store.table(imports.ACCEPTED_LINES), "line_number") == [2]
+    assert values(store.table(imports.QUARANTINED_LINES), "reason") == ["CLOSED_PERIOD: Fiscal period is closed"]
+
+
+def test_balances_take_in_lines_that_came_before_their_budget_and_follow_a_center(make_store, running, reorganise):
+    store = make_store(**small_company(accounts=[account(8, partner=9)]))
+    with running(store, totals.maintain_intercompany_balances, "lines") as send:
+        send(line(1, 8, 100, 1, 5), line(2, 8, 110, 1, 7))
+        beside(store).commit(Append(BUDGETS.name, store.ledger.budgets.replace(1, 2, BUDGET)))
+        reorganise(store, change(1, 100, "U", NOW, cost_center_code="NEW-1"))
+        send(line(2, 8, 110, 1, 1))
+        send(line(2, 8, 110, 1, None))
+    assert values(store.table(totals.INTERCOMPANY_BALANCES)) == [(1, "NEW", 8, 9, 5, 1), (2, "CC110", 8, 9, 8, 3)]
+
+
+@pytest.mark.parametrize("centers", [40, 400])
+def test_what_a_batch_of_changes_writes_does_not_follow_the_size_of_the_history(make_store, running, centers):
+    store = make_store()
+    past = [change(3 * n + day, n, "U", datetime(2026, 1, day + 1)) for n in range(centers) for day in range(3)]
+
+    def files_of_rows() -> list[str]:
+        return values(store.table(history.TIMELINE), "input_file_name()")
+
+    with running(store, history.maintain_center_history, "changes", rows_per_file=20) as send:
+        send(*past)
+        before = files_of_rows()
+        send(past[5], past[7] | {"change_id": -1})  # One comes again, and one was overruled at the same instant.
+        assert files_of_rows() == before
+        send(change(5000, 9, "U", NOW), change(5001, 30, "D", NOW))
+    rewritten = [name for name in files_of_rows() if name not in before]
+    assert len(rewritten) <= 2 * 20 + 2 and len(files_of_rows()) == len(past) + 2
+    ended = history.center_versions(store).where(f"valid_to = '{NOW}'")
+    assert values(ended, "change_id") == [29, 92]

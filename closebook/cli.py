@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from closebook.errors import Refused
 from closebook.jobs import allocation, close, consolidation, forecasting, imports, migration, reconciliation, upkeep
+from closebook.jobs.journal_posting import post_approved_journals
 from closebook.jobs.reversals import reverse_due_journals
 from closebook.operators.allocation.amounts import rule_report
 from closebook.operators.closing import CloseType
@@ -91,6 +92,7 @@ def _parser() -> ArgumentParser:
     command("merge-centers", _merge_centers).add_argument("changes", help="Parquet path of the change feed")
     command("refresh-summary", _refresh_summary)
     command("tidy-journals", _tidy_journals)
+    command("post-journals", _post_journals).add_argument("--period", type=int, help="period id (default: all)")
     command("reverse-journals", _reverse_journals)
     command("audit", _audit)
     command("sql", _sql).add_argument("statement")
@@ -260,6 +262,11 @@ def _tidy_journals(store: LedgerStore, _args: Namespace, _run: Run) -> DataFrame
     return upkeep.refresh_journal_totals(store)
 
 
+def _post_journals(store: LedgerStore, args: Namespace, run: Run) -> DataFrame:
+    """Post the approved journals, and hold back those that cannot be booked."""
+    return post_approved_journals(store, args.period, run)
+
+
 def _reverse_journals(store: LedgerStore, _args: Namespace, run: Run) -> DataFrame:
     """Draft the reversals of posted auto-reversing journals."""
     return reverse_due_journals(store, run)
@@ -271,7 +278,7 @@ def _audit(store: LedgerStore, _args: Namespace, _run: Run) -> DataFrame:
 
 
 def _sql(store: LedgerStore, args: Namespace, run: Run) -> DataFrame:
-    """Query the ledger's tables and views, or call compare_budgets, expand_branch and allocation_factor."""
+    """Query the tables and views, or call compare_budgets, expand_branch, hierarchy_path, allocation_factor."""
     register_functions(store.ledger, run.day)
     register_views(store.ledger, run.day)
     return store.spark.sql(args.statement)

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Collection
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +12,10 @@ from closebook.ledger import Ledger
 from closebook.operators import posting
 from closebook.operators.allocation import amounts, rules
 from closebook.operators.allocation.amounts import Allocation
-from closebook.operators.allocation.factors import TARGET
 from closebook.operators.allocation.targets import RULE
 from closebook.plans.joins import lookup
-from closebook.plans.partitions import Partitions
-from closebook.plans.staging import stage
+from closebook.plans.staging import concurrently, stage
+from closebook.plans.stripes import Stripes
 from closebook.run import Run
 from closebook.schemas import LINE_PARTITION, LINES, PERIOD
 from closebook.sources.store import Append, Change, LedgerStore, Replace
@@ -26,6 +25,14 @@ WARNINGS = "allocation_warning"
 _log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Posting:
+    """The new ``lines`` of an allocation as they are written, and the ``changes`` that publish it."""
+
+    lines: DataFrame
+    changes: list[Change]
+
+
 def allocate_costs(
     store: LedgerStore,
     budget_ids: Collection[int] | None = None,
@@ -40,10 +47,10 @@ def allocate_costs(
     but is never allocated again. An unknown budget, or a rule list without a live rule, is refused.
     """
     run = run or Run()
-    if dry_run:
-        return _allocate(store.ledger, budget_ids, rule_ids, period_id, run)
-    allocation = prepare(store, budget_ids, rule_ids, period_id, run)
-    store.commit(*changes(store.ledger, allocation, run))
+    ledger = _in_scope(store.ledger, budget_ids, period_id)
+    allocation = _allocate(ledger, rule_ids, run)
+    if not dry_run:
+        store.commit(*_write(store, ledger, allocation, run).changes)
     return allocation
 
 
@@ -62,14 +69,15 @@ def allocate_in_waves(
     with its ``wave``, null if it never ran, and what it posted.
     """
     run = run or Run()
-    allocation = prepare(store, budget_ids, rule_ids, period_id, run)
+    ledger = _in_scope(store.ledger, budget_ids, period_id)
+    allocation = _allocate(ledger, rule_ids, run)
     totals = stage(amounts.rule_totals(allocation.results))
     waves = rules.waves(allocation.rules, totals)
     if not waves.where(F.col("wave") >= max_waves).isEmpty():
         _log.warning("The limit of %d waves was reached. Rules that wait on the last wave did not run.", max_waves)
     ran = stage(waves.where(F.col("wave") <= max_waves))
     posted = replace(allocation, results=lookup(allocation.results, ran.select(RULE), [RULE], "left_semi"))
-    store.commit(*changes(store.ledger, posted, run))
+    store.commit(*_write(store, ledger, posted, run).changes)
     return (
         allocation.rules.select(RULE)
         .join(ran.join(totals, RULE, "left"), RULE, "left")
@@ -77,50 +85,37 @@ def allocate_in_waves(
     )
 
 
-def prepare(
-    store: LedgerStore,
-    budget_ids: Collection[int] | None,
-    rule_ids: Collection[int] | None,
-    period_id: int | None,
-    run: Run,
-) -> Allocation:
-    """Compute an allocation and give its results line ids, without publishing it."""
-    allocation = _allocate(store.ledger, budget_ids, rule_ids, period_id, run)
-    return replace(allocation, results=store.assign_ids(LINES, allocation.results))
-
-
-def changes(ledger: Ledger, allocation: Allocation, run: Run) -> list[Change]:
-    """What posting a prepared allocation changes: the lines of its budgets and periods, and the warnings."""
-    results = allocation.results
-    allocated = posting.new_lines(
-        results,
-        run,
-        cost_center_id=F.col(TARGET),
-        original_amount=F.col("allocated_amount"),
-        is_allocated=F.lit(True),
-        allocation_source_line_id=F.col("source_line_id"),
-        allocation_percentage=F.expr("try_cast(share AS DECIMAL(8, 6))"),
-        source_system=F.lit("COST_ALLOCATION"),
-        source_reference=F.lit(run.run_id),
-    )
-    touched = Partitions.of(results, *LINE_PARTITION)
-    flagged = posting.flag_allocated(ledger.lines.where(touched.condition), results.select("source_line_id"), run)
-    return [
-        Replace(LINES.name, flagged.unionByName(allocated), touched),
-        Append(WARNINGS, run.tag(amounts.warnings(allocation)), "json"),
-    ]
-
-
-def _allocate(
-    ledger: Ledger,
-    budget_ids: Collection[int] | None,
-    rule_ids: Collection[int] | None,
-    period_id: int | None,
-    run: Run,
-) -> Allocation:
+def prepare(store: LedgerStore, budget_ids: Collection[int] | None, period_id: int | None, run: Run) -> Posting:
+    """Run all live rules and write their results, without publishing them."""
+    ledger = _in_scope(store.ledger, budget_ids, period_id)
+    return _write(store, ledger, _allocate(ledger, None, run), run)
+
+
+def _write(store: LedgerStore, ledger: Ledger, allocation: Allocation, run: Run) -> Posting:
+    """Write the budgets and periods that get results. Their lines, old and new, are shuffled and written once."""
+    stripes, last_id = concurrently(store.spark, lambda: _stripes(ledger, allocation), lambda: store.last_id(LINES))
+    touched = stripes.partitions
+    lines = posting.with_allocations(ledger.lines.where(touched.condition), allocation.results, stripes, last_id, run)
+    written = store.write_ahead(Replace(LINES.name, lines, touched), last_id)
+    warnings = Append(WARNINGS, run.tag(amounts.warnings(allocation)), "json")
+    return Posting(store.read_back(written).where(F.col(LINES.id_column) > last_id), [written, warnings])
+
+
+def _stripes(ledger: Ledger, allocation: Allocation) -> Stripes:
+    """Room for the stored lines, and for a result per selected line and target, wherever there can be a result."""
+    expected = amounts.with_targets(allocation.queue, allocation.active_targets, allocation.exclusions)
+    stored = ledger.lines.selectExpr(*LINE_PARTITION, "false AS is_new")
+    marked = stored.union(expected.selectExpr(*LINE_PARTITION, "true"))
+    sizes = marked.groupBy(*LINE_PARTITION).agg(F.expr("count(*) AS count"), F.expr("bool_or(is_new) AS is_touched"))
+    return Stripes.of(sizes.where("is_touched").drop("is_touched"))
+
+
+def _in_scope(ledger: Ledger, budget_ids: Collection[int] | None, period_id: int | None) -> Ledger:
     ledger = ledger.for_budgets(budget_ids)
-    if period_id is not None:
-        ledger = ledger.with_lines(ledger.lines.where(F.col(PERIOD) == period_id))
+    return ledger if period_id is None else ledger.with_lines(ledger.lines.where(F.col(PERIOD) == period_id))
+
+
+def _allocate(ledger: Ledger, rule_ids: Collection[int] | None, run: Run) -> Allocation:
     live = rules.live_rules(ledger.rules, run.day, rule_ids)
     if rule_ids is not None and live.isEmpty():
         raise Refused(f"None of the rules {sorted(rule_ids)} is live on {run.day}")

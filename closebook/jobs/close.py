@@ -1,7 +1,8 @@
 """Closing a period: validate, snapshot, consolidate, allocate, reconcile, lock.
 
 Each step publishes its writes together with the record that it is done. A close that is started
-again with the same run id skips the recorded steps, so nothing is posted twice.
+again with the same run id skips the recorded steps, so nothing is posted twice. Streams and imports
+may run beside it: a step that one of them gets in the way of is worked out again.
 """
 
 import logging
@@ -25,7 +26,7 @@ from closebook.operators.intercompany import balances
 from closebook.plans.staging import concurrently, stage
 from closebook.run import Run
 from closebook.schemas import BUDGET, BUDGETS, CENTER, PERIOD, PERIODS
-from closebook.sources.store import Append, Change, LedgerStore, Overwrite
+from closebook.sources.store import Append, Change, LedgerStore, Overwrite, retrying
 from closebook.sources.tables import single_row
 
 SNAPSHOT = "close_cost_center_snapshot"
@@ -133,6 +134,7 @@ class _Close:
         self.store, self.period_id, self.settings, self.run = store, period_id, settings, run
         self.is_final = CloseType(settings.close_type) == CloseType.FINAL
         self.job = f"close/{period_id}/{run.run_id}"
+        store.catch_up()
         earlier = store.progress(self.job) or self._opening()
         self.findings: list[dict] = earlier["findings"]
         self.active_budget_id: int | None = earlier["active_budget_id"]
@@ -143,11 +145,11 @@ class _Close:
             status = "FAILED" if any(finding["blocks_close"] for finding in self.findings) else "COMPLETED"
             self.steps = self._with_step(Step.VALIDATE, _Result(status, len(self.findings)))
         sequence = [
-            partial(self._require, Step.SNAPSHOT, self._snapshot),
+            partial(self._publish, Step.SNAPSHOT, self._snapshot),
             partial(self._attempt, Step.CONSOLIDATE, self._consolidate, self.settings.consolidate),
             partial(self._attempt, Step.ALLOCATE, self._allocate, self.settings.allocate),
             partial(self._attempt, Step.RECONCILE, self._reconcile, self.settings.reconcile),
-            partial(self._require, Step.LOCK, self._lock),
+            partial(self._publish, Step.LOCK, self._lock),
         ]
         while self._report(self.steps).outcome == "PAUSED" and self.steps[-1]["step_name"] != pause_after:
             sequence[len(self.steps) - 1]()
@@ -190,13 +192,8 @@ class _Close:
         budget_id = self._working_budget_id()
         if budget_id is None:
             return _Result(amount=Decimal(0))
-        allocated = allocation.prepare(self.store, [budget_id], None, self.period_id, self.run)
-        figures, changes = concurrently(
-            self.store.spark,
-            lambda: _count_and_sum(allocated.results, "allocated_amount"),
-            lambda: allocation.changes(self.store.ledger, allocated, self.run),
-        )
-        return _Result("COMPLETED", *figures, budget_id, changes=changes)
+        posted = allocation.prepare(self.store, [budget_id], self.period_id, self.run)
+        return _Result("COMPLETED", *_count_and_sum(posted.lines, "final_amount"), budget_id, changes=posted.changes)
 
     def _reconcile(self) -> _Result:
         budget_id = self._working_budget_id()
@@ -234,22 +231,23 @@ class _Close:
     def _attempt(self, step: Step, perform: Callable[[], _Result], is_wanted: bool) -> None:
         """Run an optional step. A refusal or an error in the data fails it, and any other stops the close."""
         try:
-            self._publish(step, perform() if is_wanted else _Result("SKIPPED", message="Switched off"))
+            self._publish(step, perform if is_wanted else partial(_Result, "SKIPPED", message="Switched off"))
         except (Refused, PySparkException) as error:
             if isinstance(error, PySparkException) and not (error.getSqlState() or "").startswith(_DATA_EXCEPTION):
                 raise
             _log.exception("Step %s of the close of period %d failed", step, self.period_id)
-            self._publish(step, _Result("FAILED", message=str(error)))
+            self._publish(step, partial(_Result, "FAILED", message=str(error)))
 
-    def _require(self, step: Step, perform: Callable[[], _Result]) -> None:
-        self._publish(step, perform())
+    def _publish(self, step: Step, perform: Callable[[], _Result]) -> None:
+        retrying(partial(self._perform_and_commit, step, perform))
 
-    def _publish(self, step: Step, result: _Result) -> None:
+    def _perform_and_commit(self, step: Step, perform: Callable[[], _Result]) -> None:
+        snapshot, result = self.store.snapshot(), perform()
         steps, changes = self._with_step(step, result), list(result.changes)
         if (report := self._report(steps)).outcome != "PAUSED":
             document = asdict(report) | {"steps_by_status": Counter(entry["step_status"] for entry in steps)}
             changes.append(Append(REPORT, single_row(self.store.spark, document, REPORT_SCHEMA), "json"))
-        self.store.commit(*changes, progress={self.job: asdict(report)})
+        self.store.commit(*changes, progress={self.job: asdict(report)}, judged_by=snapshot)
         self.steps = steps
 
     def _with_step(self, step: Step, result: _Result) -> list[dict]:

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from closebook.operators import journals, posting
 from closebook.operators.journals import JOURNAL
 from closebook.plans.joins import lookup
+from closebook.plans.locating import key_ranges
 from closebook.plans.staging import stage
 from closebook.run import Run
-from closebook.schemas import JOURNAL_LINES, JOURNALS
-from closebook.sources.store import Append, LedgerStore, Overwrite
+from closebook.schemas import JOURNAL_LINES, JOURNALS, PERIODS
+from closebook.sources.editing import edit_files
+from closebook.sources.store import Append, Change, LedgerStore, retrying
 
 _ORIGINAL = "reversed_from_journal_id"
 
@@ -18,26 +20,21 @@ def reverse_due_journals(store: LedgerStore, run: Run | None = None) -> DataFram
     """Give every due journal whose reversal period is open a DRAFT journal there that cancels it.
 
     The drafts, their lines and the flags on the originals are published together, so a second run reverses nothing.
+    Only the files that hold an original are rewritten, and the job is refused if a total is too large to store.
     Returns each due journal with its ``outcome``, and with the id, date and figures of its reversal as stored.
     """
     run = run or Run()
-    ledger = store.ledger
-    due = stage(journals.due_reversals(ledger.journals, ledger.periods))
-    reversible = journals.with_line_totals(due.where("outcome = 'REVERSED'"), ledger.journal_lines)
-    numbered = store.assign_ids(JOURNALS, reversible.withColumn(_ORIGINAL, F.col(JOURNAL)))
-    new_ids = numbered.selectExpr(f"{_ORIGINAL} AS {JOURNAL}", f"{JOURNAL} AS reversal_id")
-    copies = posting.reversal_lines(lookup(ledger.journal_lines, new_ids, [JOURNAL]), run)
-    lines = store.assign_ids(JOURNAL_LINES, copies)
-    flagged = ledger.journals.join(new_ids, JOURNAL, "left")
-    flagged = posting.update_where(flagged, F.col("reversal_id").isNotNull(), {"is_reversed": F.lit(True)})
-    store.commit(
-        Overwrite(JOURNALS.name, flagged.drop("reversal_id").unionByName(posting.reversal_journals(numbered, run))),
-        Append(JOURNAL_LINES.name, lines),
-    )
 
-    stored = store.ledger
-    drafts = stored.journals.join(numbered.select(JOURNAL), JOURNAL, "left_semi")
-    figures = journals.with_line_totals(drafts, stored.journal_lines).selectExpr(
+    def attempt() -> DataFrame:
+        snapshot = store.snapshot(PERIODS)
+        due = stage(journals.due_reversals(snapshot.ledger.journals, snapshot.ledger.periods))
+        if not (reversible := due.where("outcome = 'REVERSED'")).isEmpty():
+            store.commit(*_changes(store, reversible, run), judged_by=snapshot)
+        return due
+
+    due, stored = retrying(attempt), store.ledger
+    drafts = stored.journals.join(due.selectExpr(f"{JOURNAL} AS {_ORIGINAL}"), _ORIGINAL, "left_semi")
+    figures = journals.with_line_totals(drafts, _lines_near(drafts, stored.journal_lines)).selectExpr(
         f"{_ORIGINAL} AS {JOURNAL}",
         f"{JOURNAL} AS reversal_journal_id",
         "posting_date",
@@ -46,3 +43,21 @@ def reverse_due_journals(store: LedgerStore, run: Run | None = None) -> DataFram
         "line_credits AS total_credits",
     )
     return due.select(JOURNAL, "reversal_period_id", "outcome").join(figures, JOURNAL, "left")
+
+
+def _changes(store: LedgerStore, reversible: DataFrame, run: Run) -> list[Change]:
+    lines, originals = _lines_near(reversible, store.ledger.journal_lines), reversible.select(JOURNAL)
+    totalled = journals.with_line_totals(reversible, lines).withColumn(_ORIGINAL, F.col(JOURNAL))
+    numbered = store.assign_ids(JOURNALS, totalled)
+    posting.require_storable_totals(numbered.withColumn(JOURNAL, F.col(_ORIGINAL)), "line_debits", "line_credits")
+    new_ids = numbered.selectExpr(f"{_ORIGINAL} AS {JOURNAL}", f"{JOURNAL} AS reversal_id")
+    copies = store.assign_ids(JOURNAL_LINES, posting.reversal_lines(lookup(lines, new_ids, [JOURNAL]), run))
+
+    def flag_and_draft(headers: DataFrame) -> DataFrame:
+        return posting.mark_reversed(headers, originals).unionByName(posting.reversal_journals(numbered, run))
+
+    return [*edit_files(store, JOURNALS, originals, flag_and_draft), Append(JOURNAL_LINES.name, copies)]
+
+
+def _lines_near(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    return lines.where(key_ranges(headers.select(JOURNAL)))

@@ -10,8 +10,10 @@ from closebook.functions.times import instant
 from closebook.operators import audit, history, journals, reporting
 from closebook.operators.journals import JOURNAL
 from closebook.plans.partitions import Partitions
+from closebook.plans.staging import stage
 from closebook.run import Run
 from closebook.schemas import ACCOUNTS, BUDGET, CENTERS, JOURNAL_LINES, JOURNALS
+from closebook.sources.editing import cascade_delete
 from closebook.sources.store import Append, LedgerStore, Overwrite, Replace
 
 CENTER_HISTORY = "cost_center_history"
@@ -65,14 +67,11 @@ def refresh_journal_totals(store: LedgerStore) -> DataFrame:
 
 
 def purge_journals(store: LedgerStore, status: str = "REJECTED") -> None:
-    """Delete the journals of a status together with their lines."""
-    ledger = store.ledger
-    is_doomed = F.col("status_code").eqNullSafe(status)
-    doomed = ledger.journals.where(is_doomed).select(JOURNAL)
-    store.commit(
-        Overwrite(JOURNALS.name, ledger.journals.where(~is_doomed)),
-        Overwrite(JOURNAL_LINES.name, ledger.journal_lines.join(doomed, JOURNAL, "left_anti")),
-    )
+    """Delete the journals of a status together with their lines. Only the files that hold any are rewritten."""
+    snapshot = store.snapshot(JOURNALS, JOURNAL_LINES)
+    doomed = stage(snapshot.ledger.journals.where(F.col("status_code") == status).select(JOURNAL))
+    if changes := cascade_delete(store, doomed, JOURNALS, JOURNAL_LINES):
+        store.commit(*changes, judged_by=snapshot)
 
 
 def audit_ledger(store: LedgerStore) -> DataFrame:

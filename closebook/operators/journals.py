@@ -7,11 +7,20 @@ from closebook.functions.money import or_zero, total
 from closebook.ledger import Ledger
 from closebook.operators.calendar import with_period_of_date
 from closebook.plans.joins import lookup
-from closebook.schemas import ACCOUNT, BUDGET, CELL, CENTER, PERIOD
+from closebook.schemas import ACCOUNT, BUDGET, CELL, CENTER, JOURNAL_LINES, PERIOD
 
 JOURNAL = "journal_id"
 IS_PENDING = "status_code IN ('DRAFT', 'SUBMITTED')"
 
+_OBSTACLES_TO_POSTING = {
+    "NO_BUDGET": "has_budget IS NULL",
+    "NO_PERIOD": "is_closed IS NULL",
+    "PERIOD_CLOSED": "is_closed",
+    "NO_LINES": "line_count = 0",
+    "BAD_LINES": "bad_lines > 0",
+    "UNBALANCED": "total_debits != total_credits",
+}
+
 
 def line_totals(journal_lines: DataFrame) -> DataFrame:
     """The line count, debits and credits of every journal that has lines."""
@@ -56,6 +65,33 @@ def posting_periods(journals: DataFrame, periods: DataFrame) -> DataFrame:
     )
 
 
+def posting_outcomes(approved: DataFrame, ledger: Ledger) -> DataFrame:
+    """Each journal with the figures of its lines, and as its ``outcome`` the first obstacle to posting it, or POSTED.
+
+    A line is bad if its account or center is unknown, its account is not postable, or it is negative or two-sided.
+    """
+    lines = lookup(ledger.journal_lines, approved.select(JOURNAL), [JOURNAL], "left_semi")
+    accounts = ledger.accounts.selectExpr(ACCOUNT, "is_postable IS NOT FALSE AS may_post")
+    lines = lookup(lines, accounts, [ACCOUNT], "left")
+    lines = lookup(lines, ledger.centers.selectExpr(CENTER, "true AS has_center"), [CENTER], "left")
+    is_sound = f"may_post AND has_center AND {JOURNAL_LINES.checks['DEBIT_CREDIT']}"
+    figures = lines.groupBy(JOURNAL).agg(
+        F.expr("count(*) AS line_count"),
+        F.expr(f"count_if(({is_sound}) IS NOT TRUE) AS bad_lines"),
+        total("debit_amount").alias("total_debits"),
+        total("credit_amount").alias("total_credits"),
+    )
+    headers = approved.select(JOURNAL, BUDGET, PERIOD)
+    headers = lookup(headers, ledger.budgets.selectExpr(BUDGET, "true AS has_budget"), [BUDGET], "left")
+    headers = lookup(headers, ledger.periods.selectExpr(PERIOD, "is_closed IS TRUE AS is_closed"), [PERIOD], "left")
+    obstacles = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in _OBSTACLES_TO_POSTING.items())
+    return (
+        headers.join(figures, JOURNAL, "left")
+        .fillna(0, figures.columns[1:])
+        .selectExpr(JOURNAL, PERIOD, f"CASE {obstacles} ELSE 'POSTED' END AS outcome", *figures.columns[1:])
+    )
+
+
 def due_reversals(journals: DataFrame, periods: DataFrame) -> DataFrame:
     """The posted auto-reversing journals that are not reversed yet, with their ``reversal_date`` and ``outcome``.
 

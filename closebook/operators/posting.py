@@ -1,15 +1,20 @@
 """Shaping results as the budgets, lines and journals that store them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook.errors import Refused
 from closebook.operators.calendar import with_period_of_date
 from closebook.plans.joins import lookup
+from closebook.plans.stripes import Stripes
 from closebook.run import Run
 from closebook.schemas import BUDGET, BUDGETS, CELL, JOURNAL_LINES, JOURNALS, LINES
 
 IMPORT_SOURCE = "BULK_IMPORT"
 GROUP_CURRENCY = "USD"
+POSTING_STAMPS = ["status_code", "posted_by_user_id", "posted_date_time"]
 
 _INHERITED = ["budget_code", "budget_name", "scenario_type", "fiscal_year", "start_period_id", "end_period_id"]
 
@@ -37,10 +42,10 @@ def move_to_derived_budgets(rows: DataFrame, headers: DataFrame) -> DataFrame:
     return lookup(sourced, headers.select("base_budget_header_id", BUDGET), ["base_budget_header_id"])
 
 
-def new_lines(rows: DataFrame, run: Run, **values: Column) -> DataFrame:
-    """Budget lines from ``rows``. Unless ``values`` say otherwise they are unadjusted and unallocated."""
+def new_lines(rows: DataFrame, run: Run, keep: Sequence[str] = (), **values: Column) -> DataFrame:
+    """Budget lines from ``rows``, which ``keep`` some further columns. They start unadjusted and unallocated."""
     defaults = {"adjusted_amount": F.lit(0), "is_allocated": F.lit(False)} | _modified_by(run)
-    return LINES.with_defaults(LINES.conform(rows.withColumns(defaults | values)))
+    return LINES.with_defaults(LINES.conform(rows.withColumns(defaults | values), keep))
 
 
 def imported_lines(rows: DataFrame, run: Run) -> DataFrame:
@@ -75,12 +80,31 @@ def overwrite_cells(lines: DataFrame, rows: DataFrame, run: Run) -> DataFrame:
     return update_where(matched, is_overwritten, values | _modified_by(run)).drop("incoming")
 
 
-def flag_allocated(lines: DataFrame, line_ids: DataFrame, run: Run) -> DataFrame:
-    """``lines`` with those marked as allocated whose id is in the single column of ``line_ids``."""
-    sources = line_ids.toDF(LINES.id_column).distinct().selectExpr("*", "true AS is_source")
-    matched = lines.join(sources, LINES.id_column, "left")
-    values = {"is_allocated": F.lit(True)} | _modified_by(run)
-    return update_where(matched, F.col("is_source"), values).drop("is_source")
+def with_allocations(lines: DataFrame, results: DataFrame, stripes: Stripes, after_id: int, run: Run) -> DataFrame:
+    """``lines`` with the sources of allocation ``results`` flagged, and a new line for each result.
+
+    A result has its source's budget and period, so one shuffle into ``stripes`` puts it right behind its source.
+    That serves the flags, the new ids and the write alike.
+    """
+    order = ["allocation_rule_id", "target_position"]
+    allocated = new_lines(
+        results,
+        run,
+        keep=["source_line_id", *order],
+        cost_center_id=F.col("target_cost_center_id"),
+        original_amount=F.col("allocated_amount"),
+        is_allocated=F.lit(True),
+        allocation_source_line_id=F.col("source_line_id"),
+        allocation_percentage=F.expr("try_cast(share AS DECIMAL(8, 6))"),
+        source_system=F.lit("COST_ALLOCATION"),
+        source_reference=F.lit(run.run_id),
+    )
+    both = lines.withColumn("source_line_id", F.col(LINES.id_column)).unionByName(allocated, allowMissingColumns=True)
+    window = stripes.window("source_line_id", *order)
+    dealt = stripes.deal(both, "source_line_id").withColumn("next_source_id", F.lead("source_line_id").over(window))
+    is_source = F.expr("allocation_rule_id IS NULL AND next_source_id = source_line_id")
+    numbered = stripes.number(dealt, LINES.id_column, window, after_id)
+    return update_where(numbered, is_source, {"is_allocated": F.lit(True)} | _modified_by(run)).select(*LINES.columns)
 
 
 def elimination_journals(totals: DataFrame, periods: DataFrame, run: Run) -> DataFrame:
@@ -122,8 +146,8 @@ def reversal_journals(originals: DataFrame, run: Run) -> DataFrame:
         "false AS is_auto_reverse",
         "reversed_from_journal_id",
         "false AS is_reversed",
-        "ifnull(try_cast(line_credits AS DECIMAL(19, 4)), 0) AS total_debits",
-        "ifnull(try_cast(line_debits AS DECIMAL(19, 4)), 0) AS total_credits",
+        "line_credits AS total_debits",
+        "line_debits AS total_credits",
         *_prepared_by(run),
     )
     return JOURNALS.conform(journals)
@@ -140,6 +164,28 @@ def reversal_lines(lines: DataFrame, run: Run) -> DataFrame:
     return JOURNAL_LINES.conform(lines.withColumns(values))
 
 
+def mark_reversed(journals: DataFrame, reversed_ids: DataFrame) -> DataFrame:
+    """``journals`` with those flagged whose id is among the distinct ``reversed_ids``."""
+    matched = journals.join(reversed_ids.selectExpr("*", "true AS is_due"), JOURNALS.id_column, "left")
+    return update_where(matched, F.col("is_due"), {"is_reversed": F.lit(True)}).drop("is_due")
+
+
+def mark_posted(journals: DataFrame, totals: DataFrame, run: Run) -> DataFrame:
+    """``journals`` with those that have ``totals`` posted by the run's user, at those totals."""
+    booked = totals.selectExpr(JOURNALS.id_column, "struct(total_debits, total_credits) AS booked")
+    values = dict(zip(POSTING_STAMPS, (F.lit("POSTED"), F.lit(run.user_id), run.timestamp), strict=True))
+    values |= {name: F.col("booked")[name] for name in ("total_debits", "total_credits")}
+    matched = journals.join(booked, JOURNALS.id_column, "left")
+    return update_where(matched, F.isnotnull("booked"), values).drop("booked")
+
+
+def require_storable_totals(journals: DataFrame, *totals: str) -> None:
+    """Refuse to go on if one of the journals has a total that is too large for its header."""
+    is_too_large = " OR ".join(f"try_cast({name} AS DECIMAL(19, 4)) IS NULL" for name in totals)
+    if oversized := journals.where(is_too_large).first():
+        raise Refused(f"A total of journal {oversized[JOURNALS.id_column]} is too large to store")
+
+
 def update_where(rows: DataFrame, condition: Column, values: dict[str, Column]) -> DataFrame:
     """Set columns in the rows that meet a condition, like SQL's ``UPDATE``."""
     return rows.withColumns({name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()})

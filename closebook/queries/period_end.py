@@ -1,16 +1,21 @@
 """Journals and the period close."""
 
+from datetime import datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closebook.jobs import close, imports, reversals, upkeep
+from closebook.jobs import close, imports, journal_posting, reversals, upkeep
 from closebook.ledger import Ledger
 from closebook.operators import calendar, closing, journals, reporting, statements
-from closebook.queries.common import new_store, reporting_run, under_source_ids
+from closebook.queries.common import REPORTING_DATE, new_store, reporting_run, under_source_ids
+from closebook.run import Run
 from closebook.schemas import BUDGET, IMPORT_ROWS, PERIOD
 from closebook.sources.store import LedgerStore
 from closebook.sources.tables import read_checked_table
 
+CONTROLLER_ID = 1
+
 _STEP_FIGURES = ["step_status", "row_count", "amount"]
 
 
@@ -33,6 +38,12 @@ def purge_rejected_journals(spark: SparkSession, data_dir: str) -> DataFrame:
     return journals.inventory(ledger.journals, ledger.journal_lines)
 
 
+def post_approved_journals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post the approved journals at the start of the reporting date, and say why the others are held back."""
+    run = Run(at=datetime.combine(REPORTING_DATE, time()), user_id=CONTROLLER_ID)
+    return journal_posting.post_approved_journals(new_store(spark, data_dir, "journals"), run=run)
+
+
 def reverse_due_journals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draft the reversal of every posted auto-reversing journal, and report those that cannot be reversed."""
     return reversals.reverse_due_journals(new_store(spark, data_dir, "journals"), reporting_run())

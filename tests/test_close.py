@@ -3,12 +3,15 @@ from pyspark.errors import AnalysisException
 
 from closebook.jobs import close
 from closebook.jobs.close import CloseSettings, close_period
+from closebook.jobs.imports import import_rows
 from closebook.operators import closing
 from closebook.operators.closing import CloseType
 from closebook.queries.period_end import close_two_periods
-from closebook.schemas import BUDGET, PERIOD
+from closebook.schemas import BUDGET, IMPORT_ROWS, PERIOD
+from closebook.sources.tables import read_table
 from tests.rows import NOW, account, budget, center, import_row, journal, line, new_run, period, rule, values
 from tests.stopping import stop_after
+from tests.watching import cut_in
 
 BOOKS = {
     "periods": [period(1, is_closed=True), period(2), period(3)],
@@ -49,6 +52,15 @@ def test_a_close_that_stops_after_every_step_does_each_once(make_store):
     assert values(store.table(close.REPORT), "outcome", "steps_by_status['WARNING']") == [("COMPLETED", 1)]
 
 
+def test_a_step_that_an_import_overtakes_is_worked_out_again(spark, make_store, make_folder):
+    store = make_store(**BOOKS)
+    submitted = read_table(spark, make_folder(import_rows=[import_row(1, 2, 2, 5)]), IMPORT_ROWS)
+    cut_in(store, lambda other: import_rows(other, submitted), before_commit=2)
+    report = close_period(store, 2, CloseSettings(allocate=False, reconcile=False))
+    assert (report.outcome, steps_of(report)[2]) == ("COMPLETED", ("COMPLETED", 5))
+    assert len(set(values(store.ledger.lines, "budget_line_item_id"))) == store.ledger.lines.count() == 10
+
+
 def test_a_paused_close_leaves_the_period_open(make_store):
     store = make_store(**BOOKS)
     report = close_period(store, 2, pause_after=close.Step.SNAPSHOT)

@@ -8,6 +8,7 @@ from closebook.operators.consolidation import offsetting_lines
 from closebook.schemas import BUDGET, CENTER
 from tests.rows import account, budget, line, new_run, small_company, values
 from tests.stopping import stop_after
+from tests.watching import recorded_writes
 
 AMOUNTS = ["consolidated_amount", "elimination_amount", "final_amount"]
 DIRECT = ConsolidationSettings(Mode.DIRECT)
@@ -47,6 +48,15 @@ def test_unfit_sources_are_refused(make_store, mode, budget_id, reason):
     assert store.version == 0
 
 
+@pytest.mark.parametrize("mode", Mode)
+def test_the_cells_are_written_once_and_read_back_from_the_stored_lines(spark, make_store, mode):
+    store = make_store(**small_company())
+    with recorded_writes(spark) as written:
+        cells = consolidate(store, settings=ConsolidationSettings(mode)).cells
+    assert sum("budget_line_item_id" in rows.columns or "source_count" in rows.columns for rows in written) == 1
+    assert set(cells.inputFiles()) < set(store.ledger.lines.inputFiles())
+
+
 def test_netting_is_taken_off_the_net_sum(make_store):
     store = make_store(**intercompany({110: 100, 120: -80}))
     cells = values(consolidate(store).cells, CENTER, *AMOUNTS)

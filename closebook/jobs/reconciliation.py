@@ -14,10 +14,11 @@ from closebook.operators import posting
 from closebook.operators.intercompany import balances, matching
 from closebook.operators.intercompany.balances import Tolerance
 from closebook.operators.intercompany.totals import exposure
+from closebook.plans.partitions import Partitions
 from closebook.plans.staging import concurrently, stage
 from closebook.run import Run
 from closebook.schemas import BUDGET, JOURNAL_LINES, JOURNALS, MONEY
-from closebook.sources.store import Append, Change, LedgerStore, Overwrite
+from closebook.sources.store import Append, Change, LedgerStore, Replace
 
 SUMMARY = "reconciliation_summary"
 EXPOSURE = "reconciliation_exposure"
@@ -124,6 +125,7 @@ def write_report(
     """Publish the pairs with their line matches as XML, beside the summary and the exposure per entity.
 
     Each budget gets a header with the run's id, the date (by default the run's), the tolerances and its statistics.
+    A report takes the place of the same budget's last one, and leaves those of other budgets as they are.
     Returns the graded pairs in order of urgency, each with the ``match_count`` found in the written documents.
     """
     run = run or Run()
@@ -145,23 +147,26 @@ def write_report(
     }
     headers = matching.report_statistics(ledger.budgets, ranked).withColumns(particulars).select(*_HEADER_NAMES)
     tags = {"rootTag": "IntercompanyReconciliation", "rowTag": "Pair"}
+    tagged_headers = headers.toDF(*_HEADER_NAMES.values()).withColumn(BUDGET, F.col("_BudgetID"))
+    budgets = Partitions.of(ledger.budgets, BUDGET)
+    documents = store.write_ahead(Replace(DOCUMENTS, matching.report_documents(ranked, matches), budgets, "xml", tags))
     store.commit(
-        Overwrite(HEADERS, headers.toDF(*_HEADER_NAMES.values()), "xml", tags | {"rowTag": "Header"}),
-        Overwrite(DOCUMENTS, matching.report_documents(ranked, matches), "xml", tags),
+        Replace(HEADERS, tagged_headers, budgets, "xml", tags | {"rowTag": "Header"}),
+        documents,
         Append(SUMMARY, run.tag(balances.summary(ledger.budgets, pairs)), "json"),
         Append(EXPOSURE, run.tag(exposed), "json"),
     )
     written = (
-        store.table(DOCUMENTS)
-        .groupBy(F.col("_BudgetID").alias(BUDGET), F.col("_Rank").alias("report_rank"))
+        store.read_back(documents)
+        .groupBy(BUDGET, F.col("_Rank").alias("report_rank"))
         .agg(F.expr("sum(array_size(Match)) AS match_count"))
     )
     return ranked.join(written, [BUDGET, "report_rank"], "left")
 
 
 def report_headers(store: LedgerStore) -> DataFrame:
-    """The headers of the last written report, one row per budget."""
-    headers = store.table(HEADERS).toDF(*_HEADER_NAMES)
+    """The header of each budget's latest report."""
+    headers = store.table(HEADERS).select(*_HEADER_NAMES.values()).toDF(*_HEADER_NAMES)
     return headers.withColumn("reconciliation_date", F.to_date("reconciliation_date"))
 
 

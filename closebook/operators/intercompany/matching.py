@@ -1,51 +1,67 @@
 """Matching the single lines behind intercompany pairs.
 
 A line's candidates are the other entity's lines on the partner account in the same period. Either
-side can be huge, so no operator here forms the combinations of lines.
+side can be huge, so no operator here forms the combinations of lines. Instead each entity's amounts
+cut the axis into intervals within which the answer is the same, and the lines find theirs by rank.
 """
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.money import SMALLEST_AMOUNT, format_amount, or_zero, ratio
 from closebook.operators.intercompany.balances import BALANCE, ENTITY, PAIR, PARTNER, Tolerance
 from closebook.plans.joins import lookup, striped_join
-from closebook.plans.ordering import cut_into_slices, first_per_group, number_within, with_neighbours
+from closebook.plans.ordering import (
+    cut_into_slices,
+    first_per_group,
+    number_within,
+    with_earlier_totals,
+    with_neighbours,
+)
+from closebook.plans.ranks import join_spans, rank_together
 from closebook.schemas import ACCOUNT, BUDGET, PERIOD
 
 MATCHES_PER_DOCUMENT = 1000
 
 _OWN_SIDE = [BUDGET, "entity1_code", ACCOUNT]
+# Where a line looks for its counterpart, and the part of that which one other entity holds.
+_MARKET = [BUDGET, PARTNER, PERIOD]
+_POOL = [*_MARKET, "entity2_code"]
+_AS_SOURCE = [*_MARKET, f"{ENTITY} AS entity1_code", ACCOUNT]
+_AS_COUNTERPART = [BUDGET, f"{ACCOUNT} AS {PARTNER}", PERIOD, f"{ENTITY} AS entity2_code"]
+_ABOVE_ALL_AMOUNTS = f"{10**20}BD"
 _NOT_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 
 
 def closest_matches(lines: DataFrame, pairs: DataFrame, tolerance: Tolerance = Tolerance()) -> DataFrame:
     """For each pair and line of its first entity, the candidate that comes closest to offsetting the line.
 
-    Candidates and wanted amounts are sorted together, so the closest candidate is the nearest one
-    below or above. Ties go to the lowest id.
+    The lines that want an amount between two neighbouring candidates of an entity take the nearer one, and on a tie
+    that with the lower id. Only the lines are sorted. They are repeated for the other entities once, at the very end.
     """
-    pool = [BUDGET, PARTNER, "entity2_code", PERIOD]
+    wanted = lines.selectExpr(*_AS_SOURCE, "-amount AS amount", "line_id AS source_line_id")
     candidates = (
-        lines.selectExpr(BUDGET, f"{ACCOUNT} AS {PARTNER}", f"{ENTITY} AS entity2_code", PERIOD, "amount", "line_id")
-        .groupBy(*pool, "amount")
-        .agg(F.expr("struct(amount, min(line_id) AS line_id) AS candidate"))
+        lines.selectExpr(*_AS_COUNTERPART, "amount", "line_id")
+        .groupBy(*_POOL, "amount")
+        .agg(F.expr("struct(amount, min(line_id) AS line_id) AS above"))
     )
-    sources = lookup(lines.withColumnRenamed(ENTITY, "entity1_code"), pairs.select(*PAIR), _OWN_SIDE)
-    wanted = sources.selectExpr(*PAIR, PARTNER, PERIOD, "-amount AS amount", "line_id AS source_line_id")
-    in_order = cut_into_slices(
-        wanted.unionByName(candidates, allowMissingColumns=True), [*pool, "amount", "source_line_id"]
+    # A last border closes every pool, also that of an entity without lines in the period.
+    counterparts = pairs.select(BUDGET, PARTNER, "entity2_code").distinct()
+    closing = lookup(counterparts, wanted.select(*_MARKET).distinct(), [BUDGET, PARTNER])
+    borders = candidates.unionByName(closing.withColumn("amount", F.expr(_ABOVE_ALL_AMOUNTS)), allowMissingColumns=True)
+
+    ranked, borders = rank_together(wanted, borders, _MARKET, "amount")
+    spans = with_neighbours(borders, _POOL, "struct(rank, above)", before="previous").selectExpr(
+        *_POOL, "ifnull(previous.rank, 0) AS start", "rank AS stop", "previous.above AS below", "above"
     )
     offers = [
         f"IF({side} IS NULL, NULL, struct(abs({side}.amount - amount) AS gap, {side}.line_id, {side}.amount))"
         for side in ("below", "above")
     ]
-    matched = (
-        with_neighbours(in_order, pool, "candidate", before="below", after="above")
-        .where("source_line_id IS NOT NULL")
-        .selectExpr(*PAIR, "source_line_id", "-amount AS own", f"least({', '.join(offers)}) AS best")
+    matched = lookup(join_spans(ranked, spans, _MARKET), pairs.select(*PAIR), PAIR, "left_semi").selectExpr(
+        *PAIR, "source_line_id", "-amount AS own", f"least({', '.join(offers)}) AS best"
     )
     return _describe_matches(matched, tolerance, *PAIR)
 
@@ -93,16 +109,13 @@ def grade_pairs(lines: DataFrame, pairs: DataFrame, tolerance: Tolerance = Toler
     """Add to each pair how all combinations of a line and a candidate match, a finer status and a fingerprint.
 
     The combinations are counted, not formed. Their total is a product of line counts per period, and
-    the close ones come from joining distinct amounts within bands as wide as the tolerance.
+    the close ones come from running counts over the sorted amounts, whatever the tolerance.
     """
     amounts = lines.groupBy(*BALANCE, PARTNER, PERIOD, "amount").agg(F.expr("count(*) AS lines"))
     periods = amounts.groupBy(*BALANCE, PARTNER, PERIOD).agg(F.expr("sum(lines) AS lines"))
     sizes = periods.groupBy(*BALANCE).agg(F.sum("lines")).toDF(*_OWN_SIDE, "source_lines")
-    every = _facing(periods, periods, [PERIOD]).agg(
-        F.expr("sum(lines * other.lines) AS combinations"), F.expr("sum(lines) AS matched_lines")
-    )
     counted = lookup(pairs, sizes, _OWN_SIDE)
-    counted = lookup(counted, every, PAIR, "left")
+    counted = lookup(counted, _all_combinations(periods), PAIR, "left")
     counted = lookup(counted, _close_combinations(amounts, tolerance.greatest_difference), PAIR, "left")
     whole_amount = "CAST(round(abs(entity1_amount), 0) AS DECIMAL(38, 4))"
     return counted.fillna(0, ["combinations", "matched_lines", "exact_matches", "close_matches"]).selectExpr(
@@ -176,7 +189,8 @@ def report_documents(ranked: DataFrame, matches: DataFrame) -> DataFrame:
         lookup(matches, ranked, PAIR)
         .groupBy(*map(F.expr, heading))
         .agg(F.expr(f"sort_array(collect_list({match})) AS Match"))
-        .orderBy("_BudgetID", "_Rank", "_Part")
+        .withColumn(BUDGET, F.col("_BudgetID"))
+        .orderBy(BUDGET, "_Rank", "_Part")
     )
 
 
@@ -199,25 +213,32 @@ def _describe_matches(matched: DataFrame, tolerance: Tolerance, *leading: str |
     )
 
 
-def _close_combinations(amounts: DataFrame, tolerance: Decimal) -> DataFrame:
-    """Per pair, how many combinations offset exactly and how many within the tolerance, exact ones included."""
-
-    def band(amount: str, shift: int) -> str:
-        return f"floor({amount} / {max(tolerance, SMALLEST_AMOUNT):f}BD) + {shift}"
-
-    bands_in_reach = ", ".join(band("-amount", shift) for shift in (-1, 0, 1))
-    own = amounts.selectExpr("*", f"explode(array({bands_in_reach})) AS band")
-    other = amounts.selectExpr("*", f"{band('amount', 0)} AS band")
-    return _facing(own, other, [PERIOD, "band"]).agg(
-        F.expr("sum(IF(amount + other.amount = 0, lines * other.lines, 0)) AS exact_matches"),
-        F.expr(f"sum(IF(abs(amount + other.amount) <= {tolerance:f}BD, lines * other.lines, 0)) AS close_matches"),
+def _all_combinations(periods: DataFrame) -> DataFrame:
+    """Per pair, how many combinations there are, and how many lines are in any."""
+    own, other = periods.selectExpr(*_AS_SOURCE, "lines"), periods.selectExpr(*_AS_COUNTERPART, "lines AS candidates")
+    return (
+        striped_join(own, "entity1_code", other, _MARKET)
+        .groupBy(*PAIR)
+        .agg(F.expr("sum(lines * candidates) AS combinations"), F.expr("sum(lines) AS matched_lines"))
     )
 
 
-def _facing(own: DataFrame, other: DataFrame, shared: list[str]) -> GroupedData:
-    """Tallies joined to the other entities' tallies on the partner account, grouped by pair."""
-    mirrored = other.selectExpr(
-        BUDGET, f"{ACCOUNT} AS {PARTNER}", *shared, f"{ENTITY} AS entity2_code", "struct(*) AS other"
+def _close_combinations(amounts: DataFrame, tolerance: Decimal) -> DataFrame:
+    """Per pair, how many combinations offset exactly and how many within the tolerance, exact ones included.
+
+    Going up the amounts, an entity's lines come into reach at one border and leave it at another. Between two
+    borders their number stays the same, and a stretch where it is 0 is never joined.
+    """
+    shifts = [(-tolerance, 1, 0), (0, 0, 1), (SMALLEST_AMOUNT, 0, -1), (tolerance + SMALLEST_AMOUNT, -1, 0)]
+    events = ", ".join(f"(amount + {shift}BD, lines * {close}, lines * {exact})" for shift, close, exact in shifts)
+    changes = f"inline(array({events})) AS (border, close_change, exact_change)"
+    borders = amounts.selectExpr(*_AS_COUNTERPART, changes).withColumnRenamed("border", "amount")
+    wanted = amounts.selectExpr(*_AS_SOURCE, "-amount AS amount", "lines")
+    ranked, borders = rank_together(wanted, borders, _MARKET, "amount")
+    counted = with_earlier_totals(borders, _POOL, close="close_change", exact="exact_change")
+    spans = with_neighbours(counted, _POOL, "rank", before="start").where("close > 0")
+    return (
+        join_spans(ranked, spans.selectExpr(*_POOL, "start", "rank AS stop", "close", "exact"), _MARKET)
+        .groupBy(*PAIR)
+        .agg(F.expr("sum(lines * exact) AS exact_matches"), F.expr("sum(lines * close) AS close_matches"))
     )
-    facing = striped_join(own, ENTITY, mirrored, [BUDGET, PARTNER, *shared]).withColumnRenamed(ENTITY, "entity1_code")
-    return facing.where("entity1_code != entity2_code").groupBy(*PAIR)

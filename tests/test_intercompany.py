@@ -5,13 +5,16 @@ from decimal import Decimal
 from xml.etree import ElementTree
 
 import pytest
+from pyspark.sql import functions as F
 
 from closebook import Refused
 from closebook.jobs import reconciliation
 from closebook.operators.intercompany import balances, matching, totals
 from closebook.operators.intercompany.balances import Tolerance
+from closebook.plans.staging import stage
 from closebook.schemas import ACCOUNT, BUDGET, CENTER, PERIOD
 from tests.rows import account, budget, center, journal, journal_line, line, new_run, period, values
+from tests.watching import recorded_writes
 
 GROUP = {
     "periods": [period(6), period(7)],
@@ -88,6 +91,48 @@ def test_the_report_is_well_formed_and_splits_long_pairs(make_store, monkeypatch
     assert values(store.table(reconciliation.EXPOSURE), "entity_code", "pair_count") == [("U&K", 2), ("US", 2)]
 
 
+def test_a_report_replaces_only_that_of_its_own_budget(make_store):
+    store, runs = make_store(**GROUP), [new_run(), new_run()]
+    for budget_ids, run in zip(([1, 2], [2]), runs, strict=True):
+        reconciliation.write_report(store, budget_ids, run=run)
+    headers = values(reconciliation.report_headers(store), BUDGET, "reconciliation_id")
+    assert headers == [(1, runs[0].run_id), (2, runs[1].run_id)]
+    assert values(store.table(reconciliation.DOCUMENTS), "_BudgetID", "_Rank") == [(1, 1), (1, 2), (2, 1), (2, 2)]
+
+
+def own_partner_lines(spark, count: int, entity: str, amount: str):
+    """Intercompany lines of one budget and period on an account that is its own partner, with their pairs."""
+    fixed = [f"1L AS {name}" for name in (BUDGET, ACCOUNT, balances.PARTNER, PERIOD)]
+    lines = spark.range(count).selectExpr(
+        "id AS line_id", *fixed, f"string({entity}) AS {balances.ENTITY}", f"CAST({amount} AS DECIMAL(19, 4)) AS amount"
+    )
+    return lines, stage(balances.pair_balances(balances.entity_balances(lines)))
+
+
+def test_one_large_balance_fans_out_once_and_over_all_tasks(spark):
+    size, others = 20_000, 30
+    lines, pairs = own_partner_lines(spark, size + others, f"least(id, {others})", "1 + id % 7")
+    with recorded_writes(spark) as written:
+        matches = matching.closest_matches(lines, pairs)
+    assert max(rows.count() for rows in written) < 2 * size
+    per_task = values(matches.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == (size + others) * others
+    assert max(per_task) < 2.5 * sum(per_task) / spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("tolerance", [0, 1000, 10**6])
+def test_any_tolerance_is_counted_from_a_few_rows_per_amount(spark, tolerance):
+    size = 30_000
+    lines, pairs = own_partner_lines(spark, 2 * size, "id % 2", "IF(id % 2 = 0, 1, -1) * (id DIV 2)")
+    with recorded_writes(spark) as written:
+        graded = matching.grade_pairs(lines, pairs, Tolerance(Decimal(tolerance)))
+    within = sum(2 * (size - gap) for gap in range(1, min(tolerance, size) + 1))
+    counts = values(graded, "exact_matches", "tolerance_matches", "partial_matches")
+    assert counts == [(size, within, size * size - size - within)] * 2
+    # An amount meets each of the two entities at most once.
+    assert written[-1].selectExpr("sum(stop - start)").first()[0] <= 2 * lines.count()
+
+
 def test_large_sides_are_matched_without_forming_their_combinations(spark, make_ledger):
     size = 100_000
     lines = spark.range(2 * size).selectExpr(

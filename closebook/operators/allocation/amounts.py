@@ -46,7 +46,7 @@ def allocate(ledger: Ledger, running_rules: DataFrame) -> Allocation:
         return selection, stage(selection.apply(rules.open_lines(ledger)))
 
     (selection, queue), (active_targets, exclusions) = concurrently(
-        running_rules.sparkSession, select_lines, lambda: _targets_and_exclusions(ledger, running_rules)
+        running_rules.sparkSession, select_lines, lambda: targets_and_exclusions(ledger, running_rules)
     )
     pairs = with_targets(queue, active_targets, exclusions)
     # A filter cannot pass a generator. Without one, Spark copies the whole computation into the filter
@@ -149,7 +149,7 @@ def lineage(lines: DataFrame) -> DataFrame:
     )
 
 
-def _targets_and_exclusions(ledger: Ledger, running_rules: DataFrame) -> tuple[DataFrame, DataFrame]:
+def targets_and_exclusions(ledger: Ledger, running_rules: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each active target with its rule's settings, and the accounts behind every exclude pattern."""
     resolved = targets.resolved_targets(running_rules, ledger.centers).where("target_is_active")
     active = stage(

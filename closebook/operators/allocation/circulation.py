@@ -3,9 +3,13 @@
 The links of each budget, account and period are a system of their own. Systems are gathered into blocks of bounded
 size, and a task repeats the allocations of a block in memory, so that thousands of them cost one shuffle. A system
 too large for one block is cut by sender, and what crosses between its blocks goes round again in a further pass.
+
+A loop that lets next to nothing out would need millions of repeats. What still moves after some thousands is settled
+at once, by eliminating its centers from the equations one by one.
 """
 
 import sys
+from collections import defaultdict
 from functools import reduce
 
 import numpy as np
@@ -27,6 +31,9 @@ BLOCK_LINKS = 1 << 20
 # Even ten thousand more allocations of so little could not change an amount's last decimal.
 _NEGLIGIBLE = 1e-9
 _HOPS_BETWEEN_CHECKS = 16
+_CHECKS_BEFORE_ELIMINATION = 128
+# Shares have ten decimals, so rounding recovers exactly what a sender keeps.
+_KEPT_DECIMALS = 12
 
 # The loop travels with its tasks, so executors need no copy of this library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -35,7 +42,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def circulate(first: DataFrame, shares: DataFrame, block_links: int = BLOCK_LINKS) -> DataFrame:
     """The total ``charge`` that the ``first`` charges set going along each link of ``shares``.
 
-    Both tables have a sender and a target. A sender's absolute shares must add up to 1 at most, and some part
+    A first charge needs only its target. A sender's shares must be positive and add up to 1 at most, and some part
     must leave every loop.
     """
     links = stage(_in_blocks(shares, block_links))
@@ -64,11 +71,44 @@ def _circulate_block(links: pd.DataFrame) -> pd.DataFrame:
     ends = cells.groupby(SENDER).ngroup().to_numpy().reshape(2, -1)
     system, share = links.groupby(SCOPE).ngroup().to_numpy(), links["share"].to_numpy()
     charge, live, flow = np.zeros(len(links)), np.arange(len(links)), share * links["arriving"].to_numpy()
-    while len(live):
+    for _ in range(_CHECKS_BEFORE_ELIMINATION):
         nodes, (sender, target) = np.unique(ends[:, live], return_inverse=True)
         for _ in range(_HOPS_BETWEEN_CHECKS):
             charge[live] += flow
             flow = share[live] * np.bincount(target, flow, len(nodes))[sender]
         moves = np.isin(system[live], system[live[np.abs(flow) >= _NEGLIGIBLE]])
         live, flow = live[moves], flow[moves]
+    charge[live] += flow + share[live] * _held_in_the_end(*ends[:, live].tolist(), share[live].tolist(), flow.tolist())
     return links[[*SENDER, TARGET]].assign(charge=charge, leaves_block=~np.isin(ends[1], ends[0]))[charge != 0]
+
+
+def _held_in_the_end(senders: list[int], targets: list[int], shares: list[float], flows: list[float]) -> list[float]:
+    """For each link, all that its sender will have held once the ``flows`` along the links have run their course.
+
+    A center is eliminated by passing what it would get straight on to its targets. What it does not get back is
+    summed rather than taken from 1, which keeps a tiny leak accurate (Grassmann, Taksar and Heyman, 1985).
+    """
+    onward, feeders, held = defaultdict(dict), defaultdict(set), defaultdict(float)
+    for sender, target, share, flow in zip(senders, targets, shares, flows, strict=True):
+        onward[sender][target] = share
+        feeders[target].add(sender)
+        held[target] += flow
+    kept = {node: round(1 - sum(parts.values()), _KEPT_DECIMALS) for node, parts in onward.items()}
+
+    eliminated = []
+    for node in sorted(onward, key=lambda node: len(onward[node]) * len(feeders[node])):
+        parts = onward.pop(node)
+        parts.pop(node, None)
+        escaping = kept[node] + sum(parts.values())
+        inflows = {feeder: onward[feeder].pop(node) / escaping for feeder in feeders[node] if feeder in onward}
+        held[node] /= escaping
+        for target, part in parts.items():
+            held[target] += part * held[node]
+            feeders[target].update(inflows)
+        for feeder, inflow in inflows.items():
+            kept[feeder] += inflow * kept[node]
+            onward[feeder] |= {target: onward[feeder].get(target, 0) + inflow * part for target, part in parts.items()}
+        eliminated.append((node, inflows))
+    for node, inflows in reversed(eliminated):
+        held[node] += sum(inflow * held[feeder] for feeder, inflow in inflows.items())
+    return [held[sender] for sender in senders]

@@ -1,13 +1,13 @@
 """The reciprocal method, for service centers that charge each other.
 
-Every center first charges its own lines exactly as a plain allocation does. What a center receives on an account it
-then passes on by the shares of the rules that select that center and account. In each budget, period and account,
-the amounts R that the centers receive in all therefore solve
+A center charges each target its share of all that it holds on an account: its own lines and what it receives. In each
+budget, period and account, the amounts H that the centers hold therefore solve
 
-    R[i] = first[i] + sum over j of share[j -> i] * R[j].
+    H[i] = direct[i] + sum over j of share[j -> i] * H[j].
 """
 
-from functools import partial, reduce
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,100 +15,120 @@ from pyspark.sql import functions as F
 from closebook.functions.money import or_zero, total
 from closebook.ledger import Ledger
 from closebook.operators.allocation import amounts, factors
-from closebook.operators.allocation.amounts import Allocation
 from closebook.operators.allocation.circulation import RECEIVER, SCOPE, SENDER, circulate
 from closebook.operators.allocation.factors import BASIS, SOURCE, TARGET
+from closebook.operators.allocation.rules import Selection, open_lines
 from closebook.plans.joins import lookup
-from closebook.plans.staging import stage
-from closebook.schemas import CELL, CENTER
-
-# Shares that add up to this much, as three of 0.3333 do, are meant to pass on everything.
-_WHOLE = 0.9999 - 1e-12
+from closebook.plans.staging import concurrently, stage
+from closebook.schemas import ACCOUNT, CELL, CENTER
 
 
 def settle(ledger: Ledger, rules: DataFrame) -> DataFrame:
-    """The balance of every cell that charges or is charged, once the charges have settled.
-
-    ``settled_amount`` is direct plus received minus charged, and adds up to the direct amounts exactly.
-    What a center charges to itself it keeps. Where rules overlap, their shares of what was received are
-    scaled down to add up to 1. ``settlement_status`` is one of:
+    """The balance, once the charges have settled, of every cell that has lines to allocate or is charged from one.
 
-    - RECEIVER: the center charges nobody.
-    - SETTLED: it has charged its own lines and passed on what it received.
-    - CLOSED_LOOP: what it receives would circle for ever among centers that keep nothing, so it stays here.
+    Rules select cells, targets and shares as in a plain allocation, but nothing is rounded or too small. Only positive
+    shares count, and those of a cell that add up to more than 1 are scaled down to 1. ``settled_amount`` is direct plus
+    received minus charged. ``settlement_status`` is CLOSED_CIRCLE for centers that pass everything to each other and
+    nothing to anyone else, which therefore keep what they hold, and otherwise SETTLED.
     """
-    allocation = amounts.allocate(ledger, rules)
-    first = allocation.results.where(f"{SOURCE} != {TARGET}").groupBy(*SENDER, TARGET)
-    first = stage(first.agg(total("allocated_amount").alias("charge")))
-    shares = stage(_onward_shares(ledger, _onward_routes(allocation, first)))
-    trapped = _closed_loops(shares)
-    open_shares = stage(lookup(shares, trapped, SENDER, "left_anti"))
-    onward = circulate(first, open_shares).withColumn("charge", or_zero("charge"))
-    return _balances(ledger.lines, first.unionByName(onward), trapped)
-
-
-def _onward_routes(allocation: Allocation, first: DataFrame) -> DataFrame:
-    """The rules' targets for every cell that a charge can reach, whether or not it has lines of its own."""
-    visited, routes = [stage(_receivers(first))], []
-    while True:
-        selected = allocation.selection.apply(visited[-1].withColumnRenamed(SOURCE, CENTER))
-        targeted = amounts.with_targets(selected, allocation.active_targets, allocation.exclusions)
-        routes.append(stage(targeted.where(f"{SOURCE} != {TARGET}").select(*SENDER, TARGET, "target_share", BASIS)))
-        visited.append(stage(_receivers(routes[-1]).join(reduce(DataFrame.union, visited), SENDER, "left_anti")))
-        if visited[-1].isEmpty():
-            return stage(reduce(DataFrame.union, routes))
+    direct = stage(_direct_amounts(ledger))
+    cells, shares = _explore(direct, _shares_of_cells(ledger, rules))
+    circles = stage(_closed_circles(shares))
+    open_shares = stage(lookup(shares, circles, SENDER, "left_anti"))
+    first = direct.selectExpr(*SCOPE, f"{SOURCE} AS {TARGET}", "direct_amount AS charge")
+    charges = circulate(first, open_shares.select(*SENDER, TARGET, "share"))
+    held = "(double(direct_amount) + received_amount)"
+    return (
+        cells.join(direct, SENDER, "left")
+        .join(charges.groupBy(*RECEIVER).agg(F.sum("charge")).toDF(*SENDER, "received_amount"), SENDER, "left")
+        .join(open_shares.select(*SENDER, "passed_on").distinct(), SENDER, "left")
+        .join(circles.selectExpr("*", "'CLOSED_CIRCLE' AS settlement_status"), SENDER, "left")
+        .fillna({"received_amount": 0, "passed_on": 0, "settlement_status": "SETTLED"})
+        .withColumns({CENTER: F.col(SOURCE), "direct_amount": or_zero("direct_amount")})
+        .selectExpr(
+            *CELL,
+            "direct_amount",
+            "received_amount",
+            f"double(passed_on) * {held} + 0D AS charged_amount",
+            f"double(1 - passed_on) * {held} + 0D AS settled_amount",
+            "settlement_status",
+        )
+    )
+
 
+def _direct_amounts(ledger: Ledger) -> DataFrame:
+    summed = open_lines(ledger).groupBy(*SCOPE, CENTER).agg(total("source_amount").alias("direct_amount"))
+    known = lookup(summed, ledger.accounts.select(ACCOUNT), [ACCOUNT], "left_semi")
+    return lookup(known, ledger.centers.select(CENTER), [CENTER], "left_semi").withColumnRenamed(CENTER, SOURCE)
 
-def _onward_shares(ledger: Ledger, routes: DataFrame) -> DataFrame:
-    """The ``share`` of what it receives that each cell passes to each target."""
-    shares = (
-        factors.with_factors(routes, ledger.centers, factors.financial_totals(ledger, pairs=routes))
-        .groupBy(*SENDER, TARGET)
-        .agg(F.expr("double(sum(ifnull(target_share, factor))) AS share"))
-        .where("share != 0")
+
+def _shares_of_cells(ledger: Ledger, rules: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function from cells to the ``share`` that each passes to each target, and all that is ``passed_on`` by it."""
+    selection, targets, totals = concurrently(
+        rules.sparkSession,
+        lambda: Selection.of(ledger, rules),
+        lambda: amounts.targets_and_exclusions(ledger, rules),
+        lambda: factors.financial_totals(ledger),
     )
-    wholes = shares.groupBy(*SENDER).agg(F.expr("greatest(sum(abs(share)), 1) AS whole"))
-    return lookup(shares, wholes, SENDER).selectExpr(*SENDER, TARGET, "share / whole AS share")
+
+    def shares_of(cells: DataFrame) -> DataFrame:
+        selected = selection.apply(cells.withColumnRenamed(SOURCE, CENTER))
+        routes = stage(amounts.with_targets(selected, *targets).select(*SENDER, TARGET, "target_share", BASIS))
+        parts = (
+            factors.with_factors(routes, ledger.centers, totals)
+            .groupBy(*SENDER, TARGET)
+            .agg(F.expr("sum(greatest(ifnull(target_share, factor), 0)) AS part"))
+            .where("part > 0")
+        )
+        wholes = parts.groupBy(*SENDER).agg(F.sum("part").alias("whole"))
+        return lookup(parts, wholes, SENDER).selectExpr(
+            *SENDER,
+            TARGET,
+            "double(part) / greatest(double(whole), 1) AS share",
+            "CAST(least(whole, 1BD) AS DECIMAL(11, 10)) AS passed_on",
+        )
+
+    return shares_of
 
 
-def _closed_loops(shares: DataFrame) -> DataFrame:
-    """The largest set of cells that pass everything to members of the set, and are charged by one."""
-    inside, size = shares, None
+def _explore(start: DataFrame, links_of: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The cells that can be reached from the distinct ones of ``start``, and all links that leave them."""
+    visited, links = [start.select(*SENDER)], []
     while True:
-        charging_all = inside.groupBy(*SENDER).agg(F.expr("sum(abs(share)) AS share")).where(f"share >= {_WHOLE}")
-        members = stage(charging_all.select(*SENDER).join(_receivers(inside), SENDER, "left_semi"))
-        previous_size, size = size, members.count()
-        if size in (0, previous_size):
-            return members
-        inside = _into(lookup(shares, members, SENDER, "left_semi"), members)
-
-
-def _balances(lines: DataFrame, charges: DataFrame, trapped: DataFrame) -> DataFrame:
-    both_sides = f"stack(2, {SOURCE}, charge, NULL, {TARGET}, NULL, charge) AS ({CENTER}, charged, received)"
-    entries = [
-        charges.selectExpr(*SCOPE, both_sides),
-        lines.where("NOT is_allocated").select(*CELL, "final_amount"),
-        trapped.selectExpr(*SCOPE, f"{SOURCE} AS {CENTER}", "true AS is_trapped"),
-    ]
-    status = "CASE WHEN bool_or(is_trapped) THEN 'CLOSED_LOOP' WHEN count(charged) > 0 THEN 'SETTLED'"
-    return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), entries)
-        .groupBy(*CELL)
-        .agg(
-            total("final_amount").alias("direct_amount"),
-            total("received").alias("received_amount"),
-            total("charged").alias("charged_amount"),
-            total("coalesce(final_amount, received, -charged)").alias("settled_amount"),
-            F.expr(f"{status} WHEN count(received) > 0 THEN 'RECEIVER' END AS settlement_status"),
-        )
-        .where("settlement_status IS NOT NULL")
-    )
+        links.append(stage(links_of(visited[-1])))
+        receivers = links[-1].select(*RECEIVER).distinct().toDF(*SENDER)
+        visited.append(stage(receivers.join(reduce(DataFrame.union, visited), SENDER, "left_anti")))
+        if visited[-1].isEmpty():
+            return reduce(DataFrame.union, visited), reduce(DataFrame.union, links)
+
 
+def _closed_circles(shares: DataFrame) -> DataFrame:
+    """The cells of the sets whose members pass everything on, reach each other and reach nobody else.
 
-def _receivers(charges: DataFrame) -> DataFrame:
-    """The cells that are charged, as senders in their turn."""
-    return charges.selectExpr(*SCOPE, f"{TARGET} AS {SOURCE}").distinct()
+    All members of such a circle have its lowest center as the least that they reach. So a cell that is its own least
+    heads a circle, unless something that it reaches has another.
+    """
+    links = stage(shares.where("passed_on = 1").select(*SENDER, TARGET))
+    least = _least_reached(links)
+    trapped = stage(lookup(_with_least_beyond(links, least), least.where("least.is_full"), SENDER))
+    inward = trapped.where("beyond = least")
+    heads = least.where(f"least.is_full AND least.id = {SOURCE}")
+    members, _ = _explore(heads, lambda cells: lookup(inward, cells, SENDER, "left_semi"))
+    leaking = lookup(trapped.where("beyond != least"), members, SENDER, "left_semi").select(*SCOPE, "least").distinct()
+    return lookup(members.join(least, SENDER), leaking, [*SCOPE, "least"], "left_anti").select(*SENDER)
+
+
+def _least_reached(links: DataFrame) -> DataFrame:
+    """Each sender with the ``least`` center that it reaches, where any that keeps something comes first."""
+    least = stage(links.selectExpr(*SENDER, f"struct(true AS is_full, {SOURCE} AS id) AS least").distinct())
+    while True:
+        ahead = _with_least_beyond(links, least).groupBy(*SENDER).agg(F.min("beyond").alias("beyond"))
+        lowered = stage(least.join(ahead, SENDER))
+        least = lowered.selectExpr(*SENDER, "least(least, beyond) AS least")
+        if lowered.where("least.is_full AND beyond < least").isEmpty():
+            return least
 
 
-def _into(charges: DataFrame, senders: DataFrame) -> DataFrame:
-    return lookup(charges, senders.withColumnRenamed(SOURCE, TARGET), RECEIVER, "left_semi")
+def _with_least_beyond(links: DataFrame, least: DataFrame) -> DataFrame:
+    of_targets = lookup(links, least.withColumnRenamed(SOURCE, TARGET), RECEIVER, "left")
+    return of_targets.selectExpr(*links.columns, f"ifnull(least, struct(false AS is_full, {TARGET} AS id)) AS beyond")

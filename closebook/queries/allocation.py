@@ -42,16 +42,16 @@ def allocate_costs_step_down(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def allocate_costs_reciprocal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The balances of service centers and their customers once mutual charges have settled."""
+    """Every center's balance once the allocation rules and the service centers' mutual charges have settled."""
     ledger = Ledger.from_parquet(spark, data_dir)
-    return reciprocal.settle(ledger, _live(ledger.rules))
+    both = _live(ledger.rules.unionByName(read_table(spark, data_dir, RECIPROCAL_RULES)))
+    return reciprocal.settle(ledger, number_rows(both, RULE))  # The two tables may use the same ids.
 
 
 def settle_service_circles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The settled balances when the further rules by which service centers charge each other run with the others."""
-    ledger = Ledger.from_parquet(spark, data_dir)
-    both = _live(ledger.rules.unionByName(read_table(spark, data_dir, RECIPROCAL_RULES)))
-    return reciprocal.settle(ledger, number_rows(both, RULE))  # The two tables may use the same ids.
+    """The settled balances of just the centers that charge, are charged or are caught in a closed circle."""
+    takes_part = "charged_amount != 0 OR received_amount != 0 OR settlement_status = 'CLOSED_CIRCLE'"
+    return allocate_costs_reciprocal(spark, data_dir).where(takes_part)
 
 
 def allocation_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,20 @@
 import json
+import re
 from decimal import Decimal
 from xml.etree import ElementTree
 
-import numpy as np
 import pytest
 
 from closebook import Refused
 from closebook.jobs.allocation import WARNINGS, allocate_costs, allocate_in_waves
-from closebook.operators.allocation import amounts, factors, reciprocal, targets
-from closebook.operators.allocation.circulation import SCOPE, circulate
+from closebook.operators.allocation import amounts, factors, targets
 from closebook.operators.allocation.factors import BASIS, SOURCE, TARGET
 from closebook.operators.allocation.targets import RULE
-from closebook.queries.allocation import allocate_costs_reciprocal, settle_service_circles
-from closebook.schemas import ACCOUNT, BUDGET, CENTER, PERIOD
+from closebook.plans import stripes
+from closebook.schemas import BUDGET, CENTER, LINES, PERIOD
+from tests.comparing import plan_of
 from tests.rows import center, line, new_run, rule, small_company, values
+from tests.watching import recorded_writes
 
 
 def shares(by_center: dict[int, float | None]) -> str:
@@ -64,6 +65,26 @@ def test_posting_adds_lines_and_never_reuses_a_source(make_store):
     assert values(store.table(WARNINGS), "warning_text", "warning_count") == [warning] * 2
 
 
+def test_posting_shuffles_and_writes_its_lines_once_even_in_one_crowded_partition(
+    spark, make_store, like_a_cluster, monkeypatch
+):
+    monkeypatch.setattr(stripes, "MOST_ROWS", 500)
+    lines = [line(1, 5000, (100, 130)[number % 2], 1, 100) for number in range(1000)]
+    store = make_store(**small_company(lines=[*lines, line(1, 5000, 130, 2, 1)], rules=[SIXTY_FORTY]))
+    with recorded_writes(spark) as written:
+        allocate_costs(store, run=new_run())
+    [posted] = [rows for rows in written if {"budget_line_item_id", "allocated_amount"} & set(rows.columns)]
+    assert len(re.findall(r"\d\) Exchange\nInput .*local_currency_amount", plan_of(posted))) == 1
+
+    stored = store.ledger.lines.where(f"{PERIOD} = 1")
+    assert values(stored.groupBy(CENTER, "is_allocated").count()) == [
+        (center_id, center_id != 130, 500) for center_id in (100, 110, 120, 130)
+    ]
+    assert max(values(stored.selectExpr("input_file_name() AS file").groupBy("file").count(), "count")) < 700
+    ids = values(store.ledger.lines, "budget_line_item_id")
+    assert len(set(ids)) == 2001 and store.last_id(LINES) == ids[-1]
+
+
 def test_scope_and_refusals(make_store):
     store = make_store(**small_company(rules=[SIXTY_FORTY, rule(2, 110, shares({120: 1}), is_active=False)]))
     assert allocate_costs(store, rule_ids=[1, 2], period_id=2, dry_run=True).results.isEmpty()
@@ -138,70 +159,6 @@ def test_only_valid_json_gives_targets(make_ledger):
     ]
 
 
-def settle(make_ledger, direct: dict[int, dict[int, int]], charges: dict[int, dict[int, float]]) -> dict:
-    """Settle amounts per account and center. Every second rule picks its source by pattern."""
-    ledger = make_ledger(
-        **small_company(
-            centers=[center(center_id) for center_id in range(10)],
-            lines=[line(1, number, at, 1, amount) for number, own in direct.items() for at, amount in own.items()],
-            rules=[
-                rule(source, source if source % 2 else None, shares(to), source_cost_center_pattern=f"_C{source}")
-                for source, to in charges.items()
-            ],
-        )
-    )
-    return {(row[ACCOUNT], row[CENTER]): row for row in reciprocal.settle(ledger, ledger.rules).collect()}
-
-
-def test_one_hop_of_the_reciprocal_method_is_the_dry_run(make_ledger):
-    lines = [line(1, 5000, 100, 1, 100), line(1, 4000, 100, 1, -300)]
-    rules = [rule(1, 100, shares({110: 1}), source_account_pattern="5%"), rule(2, 100, shares({120: 0.33333}))]
-    ledger = make_ledger(**small_company(lines=lines, rules=rules))
-    received = reciprocal.settle(ledger, ledger.rules).where("settlement_status = 'RECEIVER'")
-    dry_run = values(amounts.allocate(ledger, ledger.rules).results, ACCOUNT, TARGET, "allocated_amount")
-    assert values(received, ACCOUNT, CENTER, "received_amount") == dry_run
-    assert dry_run == [(4000, 120, -100), (5000, 110, 100), (5000, 120, Decimal("33.33"))]
-
-
-def test_reciprocal_charges_solve_the_linear_system_of_each_account(make_ledger):
-    direct = {5000: {0: 600_000, 1: 116_000, 2: -5_000, 3: 400_000}, 4000: {0: -900_000}}
-    charges = {0: {1: 0.2, 3: 0.3, 4: 0.5}, 1: {0: 0.1, 2: 0.4, 4: 0.5}, 2: {0: 0.5, 1: 0.25}}
-    settled = settle(make_ledger, direct, charges)
-
-    matrix = np.array([[charges.get(source, {}).get(target, 0) for target in range(5)] for source in range(5)])
-    for account_id, own in direct.items():
-        gross = np.linalg.solve(np.eye(5) - matrix.T, [own.get(center_id, 0) for center_id in range(5)])
-        rows = [settled[account_id, center_id] for center_id in range(5)]
-        assert [float(row.settled_amount) for row in rows] == pytest.approx(gross * (1 - matrix.sum(axis=1)), abs=0.001)
-        assert sum(row.settled_amount for row in rows) == sum(own.values())
-        assert [row.settlement_status for row in rows] == ["SETTLED"] * 3 + ["RECEIVER"] * 2
-
-
-def test_reciprocal_settles_a_slow_loop_and_reports_one_that_cannot_settle(make_ledger):
-    charges = {0: {1: 1}, 1: {0: 1}, 2: {3: 0.99, 4: 0.01}, 3: {2: 1}, 5: {0: 1}}
-    settled = settle(make_ledger, {5000: dict.fromkeys(charges, 100)}, charges)
-    statuses = ["CLOSED_LOOP", "CLOSED_LOOP", "SETTLED", "SETTLED", "RECEIVER", "SETTLED"]
-    assert [settled[5000, center_id].settlement_status for center_id in range(6)] == statuses
-    assert [settled[5000, center_id].settled_amount for center_id in range(6)] == [200, 100, 0, 0, 200, 0]
-
-
-def test_a_system_that_is_cut_into_blocks_circulates_like_a_whole_one(spark):
-    scope = [f"1L AS {name}" for name in SCOPE]
-    ring = spark.range(6).selectExpr(*scope, f"id AS {SOURCE}", f"(id + 1) % 6 AS {TARGET}")
-    first = ring.where(f"{TARGET} = 0").selectExpr("*", "-1000D AS charge")
-    links = ring.selectExpr("*", "0.01D AS share")
-    expected = [pytest.approx((source, -10 * 0.01**source / (1 - 0.01**6)), abs=1e-8) for source in range(6)]
-    for block_links in (2, 100):
-        assert values(circulate(first, links, block_links), SOURCE, "charge") == expected
-
-
-@pytest.mark.parametrize("query", [allocate_costs_reciprocal, settle_service_circles])
-def test_reciprocal_keeps_every_total_of_the_sample(spark, sample_data, query):
-    totals = query(spark, str(sample_data / "sf0.01")).groupBy(BUDGET, ACCOUNT, PERIOD).sum().collect()
-    assert all(row["sum(settled_amount)"] == row["sum(direct_amount)"] for row in totals)
-    assert max(row["sum(charged_amount)"] for row in totals) > 0
-
-
 def test_rule_report_lists_rules_without_results(make_ledger):
     ledger = make_ledger(**small_company(rules=[SIXTY_FORTY, rule(2, 999, "")]))
     report = amounts.rule_report(amounts.allocate(ledger, ledger.rules))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from closebook.functions.money import or_zero, total
 from closebook.functions.times import in_effect
-from closebook.plans.chains import trace_chains
+from closebook.plans.chains import follow_links, trace_chains
 from closebook.plans.joins import lookup, report_grid
 from closebook.plans.staging import concurrently
 from closebook.schemas import BUDGET, CENTER
@@ -121,37 +121,10 @@ def live_tree(
     )
 
 
-def branches(centers: DataFrame) -> DataFrame:
-    """Every center under each of its ancestors and itself as ``root_cost_center_id``, with the paths from there.
-
-    ``all_active``, ``live_from`` and ``live_to`` hold for all centers on the way, so that any depth, day and choice
-    about inactive centers is a filter on these rows. ``has_active_child`` is null for a center without children.
-    """
-    along = {
-        "names": "cost_center_name",
-        "weights": "allocation_weight",
-        "flags": "is_active IS TRUE",
-        "starts": "effective_from_date",
-        "ends": "effective_to_date",
-    }
-    chains = trace_chains(centers.selectExpr(*_NODE, *(f"{value} AS {name}" for name, value in along.items())))
-    parents = centers.groupBy(F.expr("parent_cost_center_id AS id"))
-    return (
-        chains.join(centers.selectExpr("cost_center_id AS id", *OWN_COLUMNS), "id")
-        .join(parents.agg(F.expr("bool_or(is_active IS TRUE) AS has_active_child")), "id", "left")
-        .selectExpr("*", "posexplode(ids) AS (distance, root_cost_center_id)")
-        .withColumns({name: F.expr(f"slice({name}, 1, distance + 1)") for name in ["ids", *along]})
-        .selectExpr(
-            "root_cost_center_id",
-            "id AS cost_center_id",
-            *OWN_COLUMNS,
-            *_DESCENT,
-            "array_min(flags) AS all_active",
-            "array_max(starts) AS live_from",
-            "array_min(ends) AS live_to",
-            "has_active_child",
-        )
-    )
+def nearest_names(centers: DataFrame, max_names: int = DEFAULT_MAX_NAMES) -> DataFrame:
+    """Each center with the ``names`` that ``upward_paths`` joins, as a plan that runs nothing until it is used."""
+    chains = follow_links(centers.selectExpr(*_NODE, "array(cost_center_name) AS passed"), max_names)
+    return chains.selectExpr("id AS cost_center_id", "reverse(passed) AS names")
 
 
 def upward_paths(

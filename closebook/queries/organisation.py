@@ -1,6 +1,6 @@
 """The cost-center tree and its history."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,11 +9,13 @@ from closebook.ledger import Ledger
 from closebook.operators import hierarchy, history
 from closebook.plans.staging import stage
 from closebook.queries.common import REPORTING_DATE, new_function_name, new_store
-from closebook.schemas import CENTER, CENTER_CHANGES, CENTERS, PERIODS
+from closebook.schemas import CENTER, CENTER_CHANGES, CENTERS, JOURNAL_LINES, PERIODS
 from closebook.sources.tables import read_table
-from closebook.sql_functions import register_expand_branch
+from closebook.sql_functions import register_expand_branch, register_hierarchy_path
 
 BEFORE_REORGANISATION = datetime(2025, 1, 1)
+YEAR_ENDS = (date(2025, 12, 31), date(2026, 12, 31))
+CHART_DEPTHS = (3, 20)
 
 
 def hierarchy_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +32,28 @@ def sql_expand_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """From SQL, the tree below every center in turn, with inactive centers, also where it is cut off or loops."""
     function = new_function_name("expand_branch")
     register_expand_branch(Ledger.from_parquet(spark, data_dir), REPORTING_DATE, function)
-    return spark.sql(f"SELECT * FROM {function}(NULL, include_inactive => true)")
+    return spark.sql(f"SELECT * FROM {function}(every_root => true, include_inactive => true)")
+
+
+def sql_expand_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From SQL, the whole live tree at two year ends, each as an overview and in full depth."""
+    function = new_function_name("expand_branch")
+    register_expand_branch(Ledger.from_parquet(spark, data_dir), REPORTING_DATE, function)
+    charts = (
+        f"SELECT DATE '{day}' AS as_of_date, {depth} AS max_depth, * EXCEPT (root_cost_center_id)"
+        f" FROM {function}(as_of => DATE '{day}', max_depth => {depth})"
+        for day in YEAR_ENDS
+        for depth in CHART_DEPTHS
+    )
+    return spark.sql(" UNION ALL ".join(charts))
+
+
+def sql_hierarchy_path(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From SQL, the name path of every journal line's center, once for reading and once for export."""
+    ledger, function = Ledger.from_parquet(spark, data_dir), new_function_name("hierarchy_path")
+    register_hierarchy_path(ledger, function)
+    paths = [f"{function}({CENTER}) AS hierarchy_path", f"{function}({CENTER}, '/') AS export_path"]
+    return ledger.journal_lines.selectExpr(JOURNAL_LINES.id_column, CENTER, *paths)
 
 
 def hierarchy_upward_paths(spark: SparkSession, data_dir: str) -> DataFrame:

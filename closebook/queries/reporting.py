@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from closebook.jobs import upkeep
 from closebook.ledger import Ledger
 from closebook.operators import closing, reporting
+from closebook.plans.staging import stage
 from closebook.queries.common import REPORTING_DATE, new_function_name, new_store, reporting_run
 from closebook.schemas import BUDGET, CELL, LINES, PERIOD
 from closebook.sources.tables import read_table
@@ -40,14 +41,14 @@ def sql_compare_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
     function = new_function_name("compare_budgets")
     register_compare_budgets(ledger, function)
     is_current = F.lit(REPORTING_DATE).between(F.col("period_start_date"), F.col("period_end_date"))
-    in_force = closing.active_budgets(ledger.periods.where(is_current).orderBy(PERIOD).limit(1), ledger.budgets).first()
-    call = f"SELECT * FROM {function}({{}}, {{}}, {REPORTING_DATE.year}, NULL, 'X', 10)".format
-    calls = []
-    if in_force is not None:
-        is_rival = f"{in_force[PERIOD]} BETWEEN start_period_id AND end_period_id AND {BUDGET} != {in_force[BUDGET]}"
-        rivals = ledger.budgets.where(is_rival).select(BUDGET).collect()  # The versions of one plan, so a handful.
-        calls = [call(in_force[BUDGET], rival[BUDGET]) for rival in rivals]
-    return spark.sql(" UNION ALL ".join(calls) or call("NULL", "NULL"))
+    in_force = closing.active_budgets(ledger.periods.where(is_current).orderBy(PERIOD).limit(1), ledger.budgets)
+    rivals = (
+        ledger.budgets.withColumn("base", in_force.select(F.struct(PERIOD, BUDGET)).scalar())
+        .where(f"base.{PERIOD} BETWEEN start_period_id AND end_period_id AND {BUDGET} != base.{BUDGET}")
+        .selectExpr(f"base.{BUDGET} AS base_id", f"{BUDGET} AS rival_id")
+    )
+    call = f"{function}(base_id, rival_id, in_year => {REPORTING_DATE.year}, of_type => 'X', threshold => 10)"
+    return spark.sql(f"SELECT compared.* FROM {{rivals}}, LATERAL {call} compared", rivals=stage(rivals))
 
 
 def variance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

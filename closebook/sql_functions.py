@@ -1,13 +1,17 @@
 """Functions with arguments for people who work in SQL. They are written in SQL, so Spark plans them with the query.
 
     SELECT * FROM compare_budgets(5, 6, in_year => 2026, of_type => 'X', threshold => 10)
+    SELECT v.* FROM budget_header b, LATERAL compare_budgets(b.base_budget_header_id, b.budget_header_id) v
+    SELECT * FROM expand_branch()
     SELECT * FROM expand_branch(140, max_depth => 3, include_inactive => true, as_of => DATE '2026-01-01')
+    SELECT hierarchy_path(cost_center_id, '/') FROM journal_line
     SELECT allocation_factor(140, 141, 'REVENUE', 43, 5)
 
-Each ``register_`` function defines one of them for the session, over the given ledger. It replaces any earlier one of
-the same ``name``, so ledgers that are used side by side each need their own.
+Each ``register_`` function defines one of them for the session, over the given ledger, and computes nothing. It
+replaces any earlier one of the same ``name``, so ledgers that are used side by side each need their own.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,10 +20,14 @@ from closebook.functions.money import exact_ratio_sql
 from closebook.ledger import Ledger
 from closebook.operators import hierarchy, reporting
 from closebook.operators.allocation import factors
+from closebook.operators.descent import Descent
+from closebook.operators.hierarchy import PATH_DELIMITER
+from closebook.session import configure_recursion
 
+# Each side is picked by an equality of its own, which Spark turns into an equi-join where the budgets are columns.
 _COMPARE_BUDGETS = """(
     base BIGINT, comparison BIGINT, in_year INT DEFAULT NULL, at_center BIGINT DEFAULT NULL,
-    of_type STRING DEFAULT NULL, threshold DECIMAL(9, 4) DEFAULT {threshold}
+    of_type STRING DEFAULT NULL, threshold DECIMAL(9, 4) DEFAULT NULL
 ) RETURNS TABLE RETURN
 SELECT comparison AS budget_header_id, gl_account_id, cost_center_id, fiscal_period_id, base AS base_budget_header_id,
     account_number, account_name, account_type, cost_center_code, cost_center_name,
@@ -27,7 +35,7 @@ SELECT comparison AS budget_header_id, gl_account_id, cost_center_id, fiscal_per
     try_divide(double(variance_amount * 100), double(budget_amount)) + 0D AS variance_percentage,
     {status} AS variance_status,
     int(budget_amount != 0 AND CAST(abs(variance_amount) AS DECIMAL(28, 4)) * 100
-        > CAST(abs(budget_amount) AS DECIMAL(28, 4)) * threshold) AS exceeds_threshold
+        > CAST(abs(budget_amount) AS DECIMAL(28, 4)) * ifnull(threshold, {threshold}BD)) AS exceeds_threshold
 FROM (
     SELECT *, CAST(comparison_amount - budget_amount AS DECIMAL(38, 4)) AS variance_amount
     FROM (
@@ -35,33 +43,27 @@ FROM (
             CAST(ifnull(sum(base_amount), 0) AS DECIMAL(38, 4)) AS budget_amount,
             CAST(ifnull(sum(other_amount), 0) AS DECIMAL(38, 4)) AS comparison_amount
         FROM (
-            SELECT gl_account_id, cost_center_id, fiscal_period_id,
-                IF(budget_header_id = base, final_amount, NULL) AS base_amount,
-                IF(budget_header_id = comparison, final_amount, NULL) AS other_amount
-            FROM {lines}
-            WHERE budget_header_id IN (base, comparison) AND (at_center IS NULL OR cost_center_id = at_center)
+            SELECT gl_account_id, cost_center_id, fiscal_period_id, final_amount AS base_amount, NULL AS other_amount
+            FROM {lines} WHERE budget_header_id = base
+            UNION ALL
+            SELECT gl_account_id, cost_center_id, fiscal_period_id, NULL, final_amount
+            FROM {lines} WHERE budget_header_id = comparison
         )
+        WHERE at_center IS NULL OR cost_center_id = at_center
         GROUP BY gl_account_id, cost_center_id, fiscal_period_id
     )
 )
 JOIN {accounts} USING (gl_account_id) JOIN {periods} USING (fiscal_period_id) JOIN {centers} USING (cost_center_id)
 WHERE (in_year IS NULL OR fiscal_year = in_year) AND (of_type IS NULL OR account_type = of_type)"""
 
-_IS_REACHED = """(root IS NULL OR root_cost_center_id = root) AND hierarchy_level <= max_depth
-    AND (include_inactive OR all_active) AND as_of BETWEEN ifnull(live_from, as_of) AND ifnull(live_to, as_of)"""
-
 _EXPAND_BRANCH = """(
-    root BIGINT, max_depth INT DEFAULT {max_depth}, include_inactive BOOLEAN DEFAULT false,
-    as_of DATE DEFAULT DATE '{as_of}'
+    root BIGINT DEFAULT NULL, max_depth INT DEFAULT {max_depth}, include_inactive BOOLEAN DEFAULT false,
+    as_of DATE DEFAULT NULL, every_root BOOLEAN DEFAULT false
 ) RETURNS TABLE RETURN
-SELECT root_cost_center_id, cost_center_id, cost_center_code, cost_center_name, parent_cost_center_id,
-    hierarchy_level, hierarchy_path, sort_path, cumulative_weight, ifnull(children, 0) AS child_count,
-    IF(include_inactive, has_active_child IS NULL, has_active_child IS NOT TRUE) AS is_leaf
-FROM {branches} LEFT JOIN (
-    SELECT root_cost_center_id AS branch_id, parent_cost_center_id AS parent_id, count(*) AS children
-    FROM {branches} WHERE {is_reached} GROUP BY root_cost_center_id, parent_cost_center_id
-) ON branch_id = root_cost_center_id AND parent_id = cost_center_id
-WHERE {is_reached}"""
+"""
+
+_HIERARCHY_PATH = """(center BIGINT, delimiter STRING DEFAULT '{delimiter}') RETURNS STRING
+RETURN array_join((SELECT any_value(names) FROM {paths} WHERE cost_center_id = center), delimiter)"""
 
 _ALLOCATION_FACTOR = """(
     source BIGINT, target BIGINT, basis STRING, period BIGINT, budget BIGINT DEFAULT NULL
@@ -81,9 +83,10 @@ _WHOLE = """CASE basis
 
 
 def register_functions(ledger: Ledger, as_of: date) -> None:
-    """Define all three functions."""
+    """Define all four functions."""
     register_compare_budgets(ledger)
     register_expand_branch(ledger, as_of)
+    register_hierarchy_path(ledger)
     register_allocation_factor(ledger)
 
 
@@ -95,9 +98,22 @@ def register_compare_budgets(ledger: Ledger, name: str = "compare_budgets") -> N
 
 
 def register_expand_branch(ledger: Ledger, as_of: date, name: str = "expand_branch") -> None:
-    """``expand_branch`` gives the live tree below a root, or for a null root that below every center in turn."""
-    constants = {"max_depth": hierarchy.DEFAULT_MAX_DEPTH, "as_of": as_of.isoformat(), "is_reached": _IS_REACHED}
-    _define(name, _EXPAND_BRANCH, {"branches": hierarchy.branches(ledger.centers)}, **constants)
+    """``expand_branch`` gives the live tree below a root, or without one below the top roots, by default on ``as_of``.
+
+    It joins one level after another and stops at ``max_depth``. Spark cannot take the arguments of a recursive query
+    from columns. For many roots, ``every_root`` expands each center in turn, under its ``root_cost_center_id``.
+    """
+    live = Descent.through_live_centers(f"ifnull(as_of, DATE '{as_of}')", "max_depth", "include_inactive")
+    is_chosen = f"(every_root OR cost_center_id = root) AND {live.passes}"
+    starts_at = f"IF(root IS NULL AND NOT every_root, {live.starts_at}, {is_chosen})"
+    configure_recursion(ledger.centers.sparkSession)
+    definition = _EXPAND_BRANCH + replace(live, starts_at=starts_at).over("{centers}")
+    _define(name, definition, {"centers": ledger.centers}, max_depth=hierarchy.DEFAULT_MAX_DEPTH)
+
+
+def register_hierarchy_path(ledger: Ledger, name: str = "hierarchy_path") -> None:
+    """``hierarchy_path`` gives the label of ``hierarchy.upward_paths`` for one center, or null for an unknown one."""
+    _define(name, _HIERARCHY_PATH, {"paths": hierarchy.nearest_names(ledger.centers)}, delimiter=PATH_DELIMITER)
 
 
 def register_allocation_factor(ledger: Ledger, name: str = "allocation_factor") -> None:

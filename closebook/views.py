@@ -2,24 +2,30 @@
 
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from closebook.ledger import Ledger
 from closebook.operators import hierarchy, reporting
 from closebook.operators.allocation import factors, targets
+from closebook.operators.descent import Descent
 from closebook.operators.intercompany import balances
-from closebook.schemas import LEDGER_TABLES
+from closebook.schemas import CENTER, LEDGER_TABLES
+from closebook.session import configure_recursion
 
 
 def register_views(ledger: Ledger, as_of: date) -> list[str]:
-    """Create one view per ledger table and per report, and return their names.
-
-    The three views of the tree are computed now. All others are evaluated when they are queried.
-    """
+    """Create one view per ledger table and per report, and return their names. None is computed before it is read."""
+    live = Descent.through_live_centers(f"DATE '{as_of}'", str(hierarchy.DEFAULT_MAX_DEPTH))
     rule_settings = ledger.rules.drop("target_specification")
     views = {
         **{name: table.with_derived(ledger.table(table)) for name, table in LEDGER_TABLES.items()},
-        "cost_center_hierarchy": hierarchy.rooted_tree(ledger.centers),
-        "cost_center_live_tree": hierarchy.live_tree(ledger.centers, as_of),
-        "cost_center_closure": hierarchy.closure(ledger.centers),
+        "cost_center_hierarchy": _walk(ledger, Descent()).select(
+            CENTER, "parent_cost_center_id", "cost_center_name", "hierarchy_level", "hierarchy_path", "is_leaf"
+        ),
+        "cost_center_live_tree": _walk(ledger, live).drop("root_cost_center_id"),
+        "cost_center_closure": _walk(ledger, Descent(starts_at="true")).selectExpr(
+            "root_cost_center_id AS ancestor_id", f"{CENTER} AS descendant_id", "hierarchy_level AS distance"
+        ),
         "budget_summary": reporting.budget_summary(ledger),
         "budget_variance": reporting.variance(ledger),
         "allocation_target": rule_settings.join(targets.resolved_targets(ledger.rules, ledger.centers), targets.RULE),
@@ -29,3 +35,9 @@ def register_views(ledger: Ledger, as_of: date) -> list[str]:
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return list(views)
+
+
+def _walk(ledger: Ledger, descent: Descent) -> DataFrame:
+    spark = ledger.centers.sparkSession
+    configure_recursion(spark)
+    return spark.sql(descent.over("{centers}"), centers=ledger.centers)

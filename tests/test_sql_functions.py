@@ -1,15 +1,18 @@
 """The functions for SQL users give what the operators give to Python users."""
 
+import re
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from closebook import sql_functions
+from closebook import Ledger, sql_functions
 from closebook.operators import hierarchy, reporting
 from closebook.queries.reporting import sql_compare_budgets
+from closebook.views import register_views
 from tests.comparing import plan_of
-from tests.rows import TODAY, center, line, small_company, values
+from tests.rows import TODAY, budget, center, line, small_company, values
+from tests.watching import count_jobs
 
 
 def test_comparing_two_budgets(spark, make_ledger):
@@ -20,17 +23,71 @@ def test_comparing_two_budgets(spark, make_ledger):
     assert values(spark.sql("SELECT * FROM compare_budgets(1, 2)")) == values(reporting.variance_between(ledger, 1, 2))
     narrowed = spark.sql("SELECT * FROM compare_budgets(1, 2, at_center => 100, of_type => 'R', threshold => 29.9)")
     assert values(narrowed, "variance_amount", "exceeds_threshold") == [(30, 1)]
-    assert "In(budget_header_id, [1,2])" in plan_of(narrowed)
+    pushed = re.findall(r"EqualTo\(budget_header_id,(\d)\).*EqualTo\(cost_center_id,100\)", plan_of(narrowed))
+    assert set(pushed) == {"1", "2"}
     assert spark.sql("SELECT * FROM compare_budgets(1, 2, 2025)").isEmpty()
 
 
-@pytest.mark.parametrize(("max_depth", "include_inactive"), [(10, False), (1, True)])
-def test_expanding_one_branch(spark, make_ledger, max_depth, include_inactive):
+@pytest.mark.parametrize("count", [2, 30])
+def test_comparing_any_number_of_budgets_reads_the_lines_twice_in_equi_joins(spark, make_ledger, like_a_cluster, count):
+    budgets = [budget(number, base=number // 2) for number in range(count)]
+    lines = [line(number, 4000, (100, 110)[number % 3 == 0], 1, number) for number in range(count)]
+    ledger = make_ledger(**small_company(budgets=budgets, lines=lines))
+    sql_functions.register_compare_budgets(ledger)
+    call = "compare_budgets(b.base_budget_header_id, b.budget_header_id, b.fiscal_year)"
+    compared = spark.sql(f"SELECT v.* FROM {{budgets}} b, LATERAL {call} v", budgets=ledger.budgets)
+    plan = plan_of(compared)
+    assert not re.search("NestedLoop|Cartesian", plan) and len(re.findall("ReadSchema.*final_amount", plan)) == 2
+    assert values(compared) == values(reporting.variance(ledger))
+
+
+def test_registering_runs_no_job(spark, make_ledger):
+    ledger = make_ledger(**small_company())
+    assert count_jobs(spark, lambda: sql_functions.register_functions(ledger, TODAY)) == 0
+    assert count_jobs(spark, lambda: register_views(ledger, TODAY)) == 0
+
+
+def test_a_descent_costs_its_depth_whatever_the_length_of_the_chain(spark, make_ledger, configure):
+    configure({"spark.sql.cteRecursionLevelLimit": "2"})
+
+    def jobs(length: int, depth: int) -> int:
+        sql_functions.register_expand_branch(make_ledger(centers=[center(n, n - 1) for n in range(length)]), TODAY)
+        reached = []
+        count = count_jobs(spark, lambda: reached.extend(spark.sql(f"FROM expand_branch(7, {depth})").collect()))
+        assert sorted(row.cost_center_id for row in reached) == list(range(7, 8 + depth))
+        return count
+
+    assert jobs(500, 2) < jobs(500, 10) == jobs(2000, 10)
+
+
+def test_the_views_of_the_tree_and_the_paths_equal_the_operators(spark, data_dirs):
+    ledger = Ledger.from_parquet(spark, data_dirs["hostile"])
+    register_views(ledger, TODAY)
+    sql_functions.register_functions(ledger, TODAY)
+    live_tree = values(hierarchy.live_tree(ledger.centers, TODAY))
+    assert values(spark.table("cost_center_live_tree")) == live_tree
+    assert values(spark.sql("SELECT * EXCEPT (root_cost_center_id) FROM expand_branch()")) == live_tree
+    assert values(spark.table("cost_center_closure")) == values(hierarchy.closure(ledger.centers))
+    twice = spark.sql("SELECT * FROM cost_center_hierarchy SEMI JOIN cost_center_hierarchy b USING (cost_center_id)")
+    assert values(twice) == values(hierarchy.rooted_tree(ledger.centers))
+    paths = values(hierarchy.upward_paths(ledger.centers, ledger.centers, delimiter="\\'").drop("name_count"))
+    assert values(ledger.centers, "cost_center_id", r"hierarchy_path(cost_center_id, '\\\'')") == paths
+
+
+def test_the_path_of_one_center_a_null_and_an_unknown_one(spark, make_ledger):
+    sql_functions.register_hierarchy_path(make_ledger(**small_company()))
+    assert spark.sql("SELECT hierarchy_path(110)").first()[0] == "Corporate > Finance"
+    asked = spark.sql("SELECT hierarchy_path(id, mark) FROM VALUES (120, ''), (NULL, '/'), (999, '/') asked (id, mark)")
+    assert values(asked) == [(None,), (None,), ("CorporateHR",)]
+
+
+@pytest.mark.parametrize(("root", "max_depth", "include_inactive"), [(2, 10, False), (2, 1, True), (3, 10, False)])
+def test_expanding_one_branch(spark, make_ledger, root, max_depth, include_inactive):
     centers = [center(1), center(2, 1), center(3, 2, is_active=False), center(4, 3), center(5, 2), center(6, 5)]
     ledger = make_ledger(centers=[*centers, center(7, 2, effective_to_date=date(2026, 1, 1))])
     sql_functions.register_expand_branch(ledger, TODAY)
-    found = spark.sql(f"SELECT * EXCEPT (root_cost_center_id) FROM expand_branch(2, {max_depth}, {include_inactive})")
-    assert values(found) == values(hierarchy.live_tree(ledger.centers, TODAY, 2, max_depth, include_inactive))
+    found = spark.sql(f"FROM expand_branch({root}, {max_depth}, {include_inactive})").drop("root_cost_center_id")
+    assert values(found) == values(hierarchy.live_tree(ledger.centers, TODAY, root, max_depth, include_inactive))
 
 
 def test_factors_for_one_budget_for_all_and_for_an_unknown_basis(spark, make_ledger):

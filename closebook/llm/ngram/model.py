@@ -2,7 +2,8 @@
 
 The model is never in one place. Its n-grams are sharded by the word just before the predicted one, which keeps a
 back-off chain inside one shard. Each shard is estimated by one task and saved as a trie file. To score, blocks send
-their n-grams to the shards, whose tasks map the file into memory and send back one sum per document.
+their n-grams to the shards, whose tasks map the file into memory and send back one sum per document. Both ways
+lead through ``routing``, so that the work per block does not grow with the number of shards.
 
 A word that is more frequent than a shard is large is *split*. Its n-grams are salted by the word before it and spread
 over as many shards as it needs. The counts of its bigrams are merged from all of those in *bigram shards*, which are
@@ -16,7 +17,7 @@ import json
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import cached_property, partial, reduce
-from itertools import chain, groupby, pairwise
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -26,7 +27,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.llm.arrays import offsets_of, owners_of, pair_names, run_offsets, scramble
-from closebook.llm.ngram.packing import pack, pack_signed, unpack, unpack_signed
+from closebook.llm.ngram.packing import pack, signed, unpack, unsigned
+from closebook.llm.ngram.routing import FAN_OUT, PACKET, Router, Table, in_any_task, in_one_task, places_of, receive
 from closebook.llm.ngram.smoothing import CENSUS_SIZE, Smoothing, census_of
 from closebook.llm.ngram.trie import Trie, level_counts, merge_bigrams
 from closebook.llm.ngram.vocabulary import BLOCK_BYTES, Frequencies, cut_into_blocks, number_words, with_word_ids
@@ -38,21 +40,24 @@ _DESCRIPTION = "model.json"
 
 # Scores are added up as whole multiples of this, so that the order of the shards' answers cannot change a sum.
 _STEP = -(2.0**-12)
+# The sums for this many consecutive tickets go back to one address.
+_TICKETS_PER_RUN = 1024
 
-_PACKET = "shard int, grams array<binary>, counts binary"
+_COUNTS = "shard int, grams array<binary>, counts binary"
 _CENSUSES = "censuses array<struct<place bigint, census array<bigint>>>"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The length of the n-grams, and the sizes that bound the memory of a task."""
+    """The length of the n-grams, the sizes that bound the memory of a task, and how many packets a sender makes."""
 
     order: int = 3
     shard_tokens: int = 1 << 19
     block_bytes: int = BLOCK_BYTES
+    fan_out: int = FAN_OUT
 
     def __post_init__(self) -> None:
-        if self.order < 2 or self.shard_tokens < 1:
+        if self.order < 2 or self.shard_tokens < 1 or self.fan_out < 2:
             raise ValueError(f"{self} describes no n-gram model")
 
 
@@ -88,6 +93,11 @@ class NgramModel:
         tokens = int(self.frequencies.tokens_before(np.array(self.n_split)))
         return tokens // self.layout.shard_tokens + 1 if tokens else 0
 
+    @cached_property
+    def router(self) -> Router:
+        """The way to the shards of both kinds."""
+        return Router(self.shard_count + self.bigram_shard_count, self.layout.fan_out)
+
     def stretches(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The first shard of each context word, and over how many it spreads."""
         size = self.layout.shard_tokens
@@ -120,13 +130,15 @@ def score(docs: DataFrame, model: NgramModel) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` for every row, whatever its id.
 
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of add-one unigrams.
-    ``n_known`` counts the tokens that were seen in training. A null or empty text is one end token.
+    ``n_known`` counts the tokens that were seen in training. A null or empty text is one end token. A very long one
+    is a block of its own, for which a task needs some twenty times its size. An empty table gives no rows.
     """
     spark = docs.sparkSession
 
     def numbered() -> DataFrame:
         blocks = cut_into_blocks(docs, F.lit(False), model.layout.block_bytes)
-        return with_word_ids(blocks, spark.read.parquet(f"{model.folder}/vocabulary"), model.frequencies.n_words)
+        vocabulary = spark.read.parquet(f"{model.folder}/vocabulary")
+        return with_word_ids(blocks, vocabulary, model.frequencies.n_words, model.layout.fan_out)
 
     return stage_result(spark, lambda: _score(stage_result(spark, numbered), model)).drop("held_out")
 
@@ -153,7 +165,7 @@ def _train(docs: DataFrame, learned: Column, folder: str, layout: Layout) -> tup
         with staging_scope(spark):
             number_words(blocks).write.parquet(f"{folder}/vocabulary")
         vocabulary = spark.read.parquet(f"{folder}/vocabulary")
-        return with_word_ids(blocks, vocabulary, vocabulary.count())
+        return with_word_ids(blocks, vocabulary, vocabulary.count(), layout.fan_out)
 
     blocks = stage_result(spark, numbered)
     stored = Folder(spark, folder)
@@ -172,16 +184,17 @@ def _write_shards(blocks: DataFrame, model: NgramModel) -> DataFrame:
     def dealt(packets: DataFrame) -> DataFrame:
         return packets.repartition("shard").sortWithinPartitions("shard")
 
-    def to_all(packets: DataFrame, first: int, count: int) -> DataFrame:
+    def to_all(packets: DataFrame, name: str, first: int, count: int) -> DataFrame:
         # An empty packet for every shard sees to it that each gets its file.
-        everywhere = spark.range(first, first + count).selectExpr("int(id) AS shard")
-        return dealt(packets.unionByName(everywhere, allowMissingColumns=True))
+        return packets.unionByName(spark.range(first, first + count).toDF(name), allowMissingColumns=True)
 
-    packets = to_all(map_stream(blocks, partial(_send_counts, shared), _PACKET), 0, model.shard_count)
-    with_parts = f"{_PACKET}, {_CENSUSES}, parts array<struct<{_PACKET}>>"
+    sent = model.router.relay(map_stream(blocks, partial(_send_counts, shared), PACKET))
+    packets = in_one_task(to_all(sent, "address", 0, model.shard_count))
+    with_parts = f"{_COUNTS}, {_CENSUSES}, parts array<struct<{_COUNTS}>>"
     counted = stage(map_stream(packets, partial(_count, shared), with_parts))
-    parts = to_all(counted.selectExpr("shard AS sender", "inline(parts)"), model.shard_count, model.bigram_shard_count)
-    merged = stage(map_stream(parts, _merge, f"{_PACKET}, {_CENSUSES}"))
+    parts = counted.selectExpr("shard AS sender", "inline(parts)")
+    parts = dealt(to_all(parts, "shard", model.shard_count, model.bigram_shard_count))
+    merged = stage(map_stream(parts, _merge, f"{_COUNTS}, {_CENSUSES}"))
     smoothing = Smoothing.of(_total_censuses(counted, model.layout.order - 1), _total_censuses(merged, model.n_split))
 
     own = counted.selectExpr("shard", "grams", "counts", "false AS is_merged")
@@ -204,18 +217,17 @@ def _total_censuses(shards: DataFrame, places: int) -> np.ndarray:
 
 def _score(blocks: DataFrame, model: NgramModel) -> DataFrame:
     shared = blocks.sparkSession.sparkContext.broadcast(model)
-    asked = map_stream(blocks, partial(_ask, shared), "shard int, block_id bigint, grams array<binary>, docs binary")
-    # Any task can open any shard, so Spark is free to split one that is asked very often.
-    by_shard = asked.hint("rebalance", "shard").sortWithinPartitions("shard")
-    answers = map_stream(by_shard, partial(_answer, shared), "block_id bigint, docs binary, sums binary")
-    by_block = stage(answers).repartition("block_id").sortWithinPartitions("block_id")
-    scores = map_stream(by_block, _add_up, "block_id bigint, doc int, score double")
+    way_back = Router(blocks.count() + 1, model.layout.fan_out)
+    # Any task can open any shard, so one that is asked very often may be shared out.
+    asked = in_any_task(model.router.relay(map_stream(blocks, partial(_ask, shared), PACKET)))
+    answers = stage(map_stream(asked, partial(_answer, shared, way_back), PACKET))
+    scores = map_stream(in_one_task(way_back.relay(answers)), _add_up, "ticket bigint, score double")
     described = map_stream(
         blocks,
         partial(_describe, shared),
-        "block_id bigint, doc int, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double",
+        "ticket bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double",
     )
-    return described.join(scores, ["block_id", "doc"]).drop("block_id", "doc")
+    return described.join(scores, "ticket").drop("ticket")
 
 
 class _Block:
@@ -234,27 +246,19 @@ class _Block:
         """The blocks of a task, unpacked one at a time."""
         return (cls(row) for batch in batches for row in batch.to_struct_array())
 
-    def by_shard(self, model: NgramModel, tokens: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each shard, those of the ``tokens`` that belong to it, and the n-grams that end in them."""
-        history = self._history(model.layout.order)
+    def grams(self, model: NgramModel, tokens: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, Table]:
+        """The shard of each of the ``tokens``, and the n-grams that end in them."""
+        history = [codes[tokens] for codes in self._history(model.layout.order)]
         first, spread = model.stretches(self.word_ids)
         salts = scramble(self.word_ids.view(np.uint64)).astype(np.uint32)
         context, earlier = history[1], history[min(2, len(history) - 1)]
-        shards = first[context] + salts[earlier] % spread[context]
-        shards = shards.astype(np.min_scalar_type(model.shard_count))[tokens]
-        # With an n-gram's words side by side, picking one out touches memory once.
-        grams = np.column_stack([self.word_ids[codes] for codes in history])
-        for shard, places in _places(shards):
-            chosen = tokens[places]
-            yield shard, chosen, np.ascontiguousarray(grams.take(chosen, axis=0).T)
-
-    def by_bigram_shard(self, model: NgramModel) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each bigram shard, the tokens after split words that belong to it, and the bigrams that end in them."""
+        return first[context] + salts[earlier] % spread[context], [self.word_ids[codes] for codes in history]
+
+    def split_bigrams(self, model: NgramModel) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens after split words, and the bigrams that end in them."""
         history = self._history(2)
         tokens = np.flatnonzero((self.word_ids < model.n_split)[history[1]])
-        bigrams = np.stack([self.word_ids[codes[tokens]] for codes in history])
-        for shard, places in _places(model.bigram_shards(bigrams)):
-            yield shard, tokens[places], bigrams.take(places, axis=1)
+        return tokens, np.stack([self.word_ids[codes[tokens]] for codes in history])
 
     def _history(self, length: int) -> list[np.ndarray]:
         """The codes of all tokens, then those of the tokens one before them, and so on."""
@@ -267,14 +271,8 @@ class _Block:
 
 def _send_counts(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for block in _Block.stream(batches):
-        packets = {"shard": [], "grams": [], "counts": []}
-        learned = np.flatnonzero(np.repeat(block.learned, np.diff(block.offsets)))
-        for shard, tokens, grams in block.by_shard(shared.value, learned):
-            grams, counts = _tally(grams, np.ones_like(tokens))
-            packets["shard"].append(shard)
-            packets["grams"].append([pack(words) for words in grams])
-            packets["counts"].append(pack(counts))
-        yield packets
+        shards, grams = block.grams(shared.value, np.repeat(block.learned, np.diff(block.offsets)))
+        yield shared.value.router.send(shards, [np.ones(len(shards), np.int8), *grams], _tally)
 
 
 def _count(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -283,15 +281,15 @@ def _count(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Col
     Every word before a split word has one shard, so the shards' numbers of distinct extensions add up.
     """
     model = shared.value
-    for shard, packets in groupby(stream_rows(batches), itemgetter("shard")):
-        grams, counts = np.empty((model.layout.order, 0), np.int64), np.empty(0, np.int64)
-        for group, more in _gathered((packet for packet in packets if packet["grams"]), model.layout.shard_tokens):
-            more_counts = [unpack(packet["counts"]) for packet in group]
-            grams, counts = _tally(np.hstack([grams, more]), np.concatenate([counts, *more_counts]))
+    for shard, tables in receive(batches):
+        tallied = np.empty((model.layout.order + 1, 0), np.int64)
+        for table in tables:
+            tallied = _tally(np.hstack([tallied, table]))
+        counts, grams = tallied[0], np.stack(tallied[1:])
         bigrams, (tally, *longer) = level_counts(grams, counts)
         split = np.searchsorted(bigrams[1], model.n_split)
         censuses = list(enumerate(map(census_of, [tally[split:], *longer])))
-        receivers = _places(model.bigram_shards(bigrams[:, :split]))
+        receivers = places_of(model.bigram_shards(bigrams[:, :split]))
         parts = [_packet(receiver, bigrams[:, places], tally[places]) for receiver, places in receivers]
         yield _one_row(**_packet(shard, grams, counts), censuses=censuses, parts=parts)
 
@@ -332,46 +330,38 @@ def _estimate(shared: Broadcast, corpus: Broadcast, batches: Iterator[pa.RecordB
 
 
 def _ask(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    model = shared.value
     for block in _Block.stream(batches):
-        packets = {"shard": [], "grams": [], "docs": []}
-        docs = owners_of(block.offsets)
-        whole = block.by_shard(shared.value, np.arange(len(docs)))
-        for shard, tokens, grams in chain(whole, block.by_bigram_shard(shared.value)):
-            packets["shard"].append(shard)
-            packets["grams"].append([pack(words) for words in grams])
-            packets["docs"].append(pack(np.diff(docs[tokens], prepend=0)))
-        yield {**packets, "block_id": [block.block_id] * len(packets["shard"])}
+        tickets = block.block_id + owners_of(block.offsets)
+        shards, grams = block.grams(model)
+        yield model.router.send(shards, [tickets, *grams])
+        tokens, bigrams = block.split_bigrams(model)
+        padding = np.zeros((model.layout.order - 2, len(tokens)), np.int8)  # A relay may pool both kinds.
+        yield model.router.send(model.bigram_shards(bigrams), [tickets[tokens], *bigrams, *padding])
 
 
-def _answer(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _answer(shared: Broadcast, way_back: Router, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     model = shared.value
-    for shard, packets in groupby(stream_rows(batches), itemgetter("shard")):
+    for shard, tables in receive(batches):
         trie = Trie.open(model.shard_file(shard))
-        for group, grams in _gathered(packets, model.layout.shard_tokens):
+        for table in tables:
+            tickets, grams = table[0], table[1 : 2 + len(trie.contexts)]
             scores = trie.log_probabilities(grams, model.frequencies.probability)
             if shard < model.bigram_shard_count:
                 # After a split word, the bigram's share of the score is a bigram shard's to give.
                 split = np.flatnonzero(grams[1] < model.n_split)
                 scores[split] -= trie.of_bigrams().log_probabilities(grams[:2, split], model.frequencies.probability)
-            answers = {"block_id": [packet["block_id"] for packet in group], "docs": [], "sums": []}
-            for packet in group:
-                steps = unpack(packet["docs"])
-                firsts = run_offsets(np.cumsum(steps))[:-1]
-                answers["docs"].append(pack(steps[firsts]))
-                answers["sums"].append(pack_signed(np.add.reduceat(_in_steps(scores[: len(steps)]), firsts)))
-                scores = scores[len(steps) :]
-            yield answers
+            firsts = run_offsets(tickets)[:-1]
+            runs = scramble(tickets[firsts].view(np.uint64) // _TICKETS_PER_RUN)
+            sums = np.add.reduceat((scores / _STEP).round().astype(np.int64), firsts)
+            yield way_back.send(runs % way_back.addresses, [tickets[firsts], unsigned(sums)])
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for block_id, answers in groupby(stream_rows(batches), itemgetter("block_id")):
-        totals = np.zeros(0, np.int64)
-        for answer in answers:
-            docs = np.cumsum(unpack(answer["docs"]))
-            if docs[-1] >= len(totals):
-                totals = np.pad(totals, (0, docs[-1] + 1 - len(totals)))
-            totals[docs] += unpack_signed(answer["sums"])
-        yield {"block_id": np.full(len(totals), block_id), "doc": np.arange(len(totals)), "score": totals * _STEP}
+    for _, tables in receive(batches):
+        asked, sums = np.hstack(list(tables))
+        tickets = pa.array(asked).dictionary_encode()
+        yield {"ticket": tickets.dictionary, "score": np.bincount(tickets.indices, signed(sums)) * _STEP}
 
 
 def _describe(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -379,8 +369,7 @@ def _describe(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[
     for block in _Block.stream(batches):
         firsts = block.offsets[:-1]
         yield {
-            "block_id": np.full(len(firsts), block.block_id),
-            "doc": np.arange(len(firsts)),
+            "ticket": block.block_id + np.arange(len(firsts)),
             "doc_id": block.doc_ids,
             "held_out": ~block.learned,
             "n_tokens": np.diff(block.offsets),
@@ -389,17 +378,6 @@ def _describe(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[
         }
 
 
-def _in_steps(scores: np.ndarray) -> np.ndarray:
-    return (scores / _STEP).round().astype(np.int64)
-
-
-def _places(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that occurs, and its places in ascending order."""
-    order = np.argsort(shards, kind="stable")
-    for start, stop in pairwise(run_offsets(shards[order])):
-        yield int(shards[order[start]]), order[start:stop]
-
-
 def _one_row(**values: object) -> Columns:
     return {name: [value] for name, value in values.items()}
 
@@ -415,24 +393,11 @@ def _unpacked(packets: list[dict], order: int) -> tuple[np.ndarray, np.ndarray,
     return joined[:-1], joined[-1], offsets_of(np.array([table.shape[1] for table in tables], np.int64))
 
 
-def _gathered(packets: Iterable[dict], limit: int) -> Iterator[tuple[list[dict], np.ndarray]]:
-    """Packets in groups of about twice ``limit`` n-grams at most, each with all its n-grams."""
-    group, grams, size = [], [], 0
-    for packet in packets:
-        group.append(packet)
-        grams.append(np.stack([unpack(words) for words in packet["grams"]]))
-        size += grams[-1].shape[1]
-        if size >= 2 * limit:
-            yield group, np.hstack(grams)
-            group, grams, size = [], [], 0
-    if group:
-        yield group, np.hstack(grams)
-
-
-def _tally(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Add up the counts of equal n-grams, which come to lie together when they are sorted by context word and hash."""
-    names = reduce(pair_names, grams.view(np.uint64))
+def _tally(table: Table) -> Table:
+    """Add up the counts, in the first row, of equal n-grams. Sorted by context word and hash, they lie together."""
+    counts, *grams = table
+    names = reduce(pair_names, (words.view(np.uint64) for words in grams))
     order = np.argsort(grams[1].view(np.uint64) << 32 | names >> 32)
-    grams = grams.take(order, axis=1)
+    grams = [words.take(order) for words in grams]
     firsts = run_offsets(*grams)[:-1]
-    return grams.take(firsts, axis=1), np.add.reduceat(counts[order], firsts)
+    return [np.add.reduceat(counts.take(order), firsts, dtype=np.int64), *(words.take(firsts) for words in grams)]

@@ -26,14 +26,13 @@ def unpack(packed: bytes) -> np.ndarray:
     return values
 
 
-def pack_signed(values: np.ndarray) -> bytes:
-    """Like ``pack`` for numbers of either sign, which becomes their lowest bit."""
-    return pack(values << 1 ^ values >> 63)
+def unsigned(values: np.ndarray) -> np.ndarray:
+    """Numbers of either sign in a form that can be packed. The sign becomes their lowest bit."""
+    return values << 1 ^ values >> 63
 
 
-def unpack_signed(packed: bytes) -> np.ndarray:
-    """The numbers that were given to ``pack_signed``."""
-    values = unpack(packed)
+def signed(values: np.ndarray) -> np.ndarray:
+    """The numbers that were given to ``unsigned``."""
     return values >> 1 ^ -(values & 1)
 
 

@@ -8,9 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import groupby, pairwise
-from operator import itemgetter
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,10 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closebook.llm.arrays import offsets_of, run_offsets
+from closebook.llm.arrays import offsets_of, scramble
 from closebook.llm.corpus import readable
-from closebook.llm.ngram.packing import pack, unpack
-from closebook.llm.tasks import Columns, map_stream, map_texts, stream_rows
+from closebook.llm.ngram.packing import pack
+from closebook.llm.ngram.routing import PACKET, Router, in_one_task, places_of, pooled, receive
+from closebook.llm.tasks import Columns, map_stream, map_texts
 from closebook.llm.words import Words
 from closebook.plans.ordering import number_rows
 from closebook.plans.staging import stage
@@ -32,7 +31,7 @@ BLOCK_BYTES = 8 << 20
 BOUNDARY = "\n"
 
 _BLOCK = (
-    "doc_ids array<bigint>, learned array<boolean>, sizes binary, codes binary, "
+    "block_id bigint, doc_ids array<bigint>, learned array<boolean>, sizes binary, codes binary, "
     "words array<string>, counts array<bigint>"
 )
 
@@ -94,10 +93,13 @@ class Frequencies:
 
 
 def cut_into_blocks(docs: DataFrame, learned: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Stage the documents in blocks. Their ``counts`` cover the documents for which ``learned`` is true."""
+    """Stage the documents in blocks. Their ``counts`` cover the documents for which ``learned`` is true.
+
+    Every row has a *ticket* of its own: its block's id plus its place in the block.
+    """
     is_learned = learned.eqNullSafe(True).alias("learned")
     rows = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"), is_learned)
-    return stage(map_texts(rows, _block, _BLOCK, block_bytes).withColumn("block_id", F.monotonically_increasing_id()))
+    return stage(map_texts(rows.withColumn("ticket", F.monotonically_increasing_id()), _block, _BLOCK, block_bytes))
 
 
 def number_words(blocks: DataFrame) -> DataFrame:
@@ -109,38 +111,31 @@ def number_words(blocks: DataFrame) -> DataFrame:
     return number_rows(stage(counts), "word_id", [rank, "word"], after=-1)
 
 
-def with_word_ids(blocks: DataFrame, vocabulary: DataFrame, unknown_id: int) -> DataFrame:
+def with_word_ids(blocks: DataFrame, vocabulary: DataFrame, unknown_id: int, fan_out: int) -> DataFrame:
     """Replace the blocks' ``words`` and ``counts`` by their ``word_ids``."""
     uses = blocks.selectExpr("block_id", "posexplode(words) AS (slot, word)")
     # A partition of the vocabulary is a small part of what it is joined with, and hashing it spares sorting both.
     numbered = uses.join(vocabulary.hint("shuffle_hash"), "word", "left").selectExpr(
         "block_id", "slot", f"ifnull(word_id, {unknown_id}L) AS word_id"
     )
-    parcels = map_stream(numbered, _parcels, "block_id bigint, slots binary, word_ids binary")
-    by_block = parcels.repartition("block_id").sortWithinPartitions("block_id")
+    router = Router(max(blocks.count(), 1), fan_out)
+    by_block = in_one_task(router.relay(map_stream(numbered, partial(_send_back, router), PACKET)))
     word_ids = stage(map_stream(by_block, _in_slot_order, "block_id bigint, word_ids array<bigint>"))
     return blocks.drop("words", "counts").join(word_ids, "block_id")
 
 
-def _parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """The ids on their way back to each block, packed into a few rows."""
-    for batch in batches:
-        blocks, slots, word_ids = (column.to_numpy() for column in batch.columns)
-        order = np.argsort(blocks, kind="stable")
-        parts = [order[start:stop] for start, stop in pairwise(run_offsets(blocks[order]))]
-        yield {
-            "block_id": [blocks[part[0]] for part in parts],
-            "slots": [pack(slots[part]) for part in parts],
-            "word_ids": [pack(word_ids[part]) for part in parts],
-        }
+def _send_back(router: Router, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for table in pooled(np.stack([column.to_numpy() for column in batch.columns]) for batch in batches):
+        yield router.send(scramble(table[0].view(np.uint64)) % router.addresses, table)
 
 
 def _in_slot_order(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for block_id, parcels in groupby(stream_rows(batches), itemgetter("block_id")):
-        slots, word_ids = np.hstack([(unpack(parcel["slots"]), unpack(parcel["word_ids"])) for parcel in parcels])
-        ordered = np.empty_like(word_ids)
-        ordered[slots] = word_ids
-        yield {"block_id": [block_id], "word_ids": [ordered]}
+    for _, tables in receive(batches):
+        blocks, slots, word_ids = np.hstack(list(tables))
+        for block_id, places in places_of(blocks):
+            ordered = np.empty_like(places)
+            ordered[slots[places]] = word_ids[places]
+            yield {"block_id": [block_id], "word_ids": [ordered]}
 
 
 def _block(batch: pa.RecordBatch) -> Columns:
@@ -155,4 +150,4 @@ def _block(batch: pa.RecordBatch) -> Columns:
         "counts": np.bincount(codes[learned], minlength=len(distinct)),
     }
     one_row = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
-    return {**one_row, "sizes": [pack(words.sizes + 1)], "codes": [pack(codes)]}
+    return {"block_id": batch["ticket"][:1], **one_row, "sizes": [pack(words.sizes + 1)], "codes": [pack(codes)]}

@@ -10,10 +10,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from closebook.llm import queries
-from closebook.llm.ngram import model
+from closebook.llm.ngram import model, routing
 from closebook.llm.ngram.elias_fano import EliasFano
 from closebook.llm.ngram.packing import pack, unpack
 from closebook.llm.ngram.trie import Trie
+from closebook.llm.tasks import map_stream
 from tests.llm.samples import ascii_words, awkward_documents, documents, plain_sql, prose, rows_of
 
 NUMBERS = st.integers(0, 40) | st.integers(0, 5000) | st.integers(0, 2**50)
@@ -74,6 +75,18 @@ def test_packing_round_trip(values):
     assert unpack(pack(np.array(values, np.int64))).tolist() == values
 
 
+@pytest.mark.parametrize(("addresses", "hops"), [(30, 1), (27_000, 3)])
+def test_every_column_reaches_its_address_though_a_sender_makes_few_packets(spark, addresses, hops):
+    router = routing.Router(addresses, fan_out=30)
+    numbers = np.arange(-1000, 1000) * 7919
+    packets = router.send(numbers % addresses, [numbers, abs(numbers)])
+    assert len(router.spans) == hops and len(packets["address"]) == 30
+    sent = map_stream(spark.range(2, numPartitions=2), lambda batches: (packets for _ in batches), routing.PACKET)
+    batches = routing.in_one_task(router.relay(sent)).toArrow().to_batches()
+    arrived = [(at, *column) for at, tables in routing.receive(batches) for table in tables for column in table.T]
+    assert sorted(arrived) == sorted((number % addresses, number, abs(number)) for number in [*numbers] * 2)
+
+
 def test_a_saved_trie_is_read_in_place_and_sums_to_one_after_any_context(tmp_path):
     def uniform(ids):
         return np.full(len(ids), 1 / 12)
@@ -116,12 +129,12 @@ def test_a_model_of_many_shards_spreads_a_hot_word_and_still_sums_to_one(spark,
     assert gain > 0
 
 
-@pytest.mark.parametrize(("order", "shard_tokens"), [(2, 150), (3, 150), (4, 150), (3, 1500)])
-def test_many_shards_score_like_the_textbook(spark, tmp_path, like_a_cluster, order, shard_tokens):
+@pytest.mark.parametrize(("order", "shard_tokens", "fan_out"), [(2, 150, 8), (3, 150, 4), (4, 150, 8), (3, 1500, 512)])
+def test_many_shards_score_like_the_textbook(spark, tmp_path, like_a_cluster, order, shard_tokens, fan_out):
     rng = random.Random(order)
     learned = [prose(rng, rng.randrange(60), 40) for _ in range(200)]
     scored = [*learned, *(prose(rng, 30, 60) for _ in range(60))]
-    layout = model.Layout(order, shard_tokens, block_bytes=2000)
+    layout = model.Layout(order, shard_tokens, block_bytes=2000, fan_out=fan_out)
     trained = model.train(documents(spark, enumerate(learned)), f"{tmp_path}/model", layout)
     assert trained.shard_count > 3
     result = model.score(documents(spark, enumerate(scored)), model.NgramModel.load(spark, f"{tmp_path}/model"))
@@ -141,3 +154,12 @@ def test_nothing_to_learn_from(spark, tmp_path):
     assert model.train_and_score(documents(spark, []), F.lit(False), f"{tmp_path}/empty").count() == 0
     result = model.train_and_score(documents(spark, [(1, "a b")]), F.lit(True), f"{tmp_path}/held-out")
     assert rows_of(result["n_tokens", "n_known", "train_tokens", "base_score", "score"]) == [(3, 0, 0, 0.0, 0.0)]
+
+
+def test_a_very_long_text_is_learned_and_scored_to_its_end(spark, tmp_path):
+    body = "one two three " * 700_000
+    docs = documents(spark, [(1, body + "the end"), (2, body + "end the")])
+    result = model.train_and_score(docs, F.expr("doc_id = 2"), f"{tmp_path}/model")
+    learned, held_out = rows_of(result["doc_id", "n_tokens", "n_known", "score"])
+    assert learned[1:3] == held_out[1:3] == (2_100_003, 2_100_003)
+    assert learned[3] > held_out[3] + 5

@@ -38,7 +38,10 @@ LINE_PARTITION = (BUDGET, PERIOD)
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table's declaration. Checks, defaults and derived columns are Spark SQL expressions."""
+    """A table's declaration. Checks, defaults and derived columns are Spark SQL expressions.
+
+    A table whose rows are changed by a key is ``clustered_by`` it, so that each file holds a narrow range of keys.
+    """
 
     name: str
     schema: T.StructType
@@ -48,6 +51,7 @@ class Table:
     checks: Mapping[str, str] = field(default_factory=dict)
     defaults: Mapping[str, str] = field(default_factory=dict)
     derived: Mapping[str, str] = field(default_factory=dict)
+    clustered_by: tuple[str, ...] = ()
 
     @property
     def id_column(self) -> str:
@@ -345,6 +349,7 @@ JOURNALS = Table(
         "reversed_from_journal_id": "journal_header",
     },
     derived={"is_balanced": "total_debits = total_credits"},
+    clustered_by=("journal_id",),
 )
 
 JOURNAL_LINES = Table(
@@ -378,6 +383,7 @@ JOURNAL_LINES = Table(
     },
     checks={"DEBIT_CREDIT": "least(debit_amount, credit_amount) = 0"},
     derived={"net_amount": "CAST(debit_amount - credit_amount AS DECIMAL(19, 4))"},
+    clustered_by=("journal_id", "journal_line_id"),
 )
 
 CENTER_CHANGES = Table(

@@ -369,6 +369,8 @@ class LedgerStore:
         rows, path = change.rows, f"{self.folder}/{change.table}/{_WRITE}={self.version + 1:06d}-{uuid.uuid4().hex}"
         if table := LEDGER_TABLES.get(change.table):
             rows = table.with_derived(table.conform(rows, keep))
+            if table.clustered_by and isinstance(change, Overwrite | Rewrite):
+                rows = rows.repartitionByRange(*table.clustered_by).sortWithinPartitions(*table.clustered_by)
         part = _Part(path, rows.schema.json(), change.file_format, dict(change.options))
         columns = LINE_PARTITION if table is LINES else change.partitions.columns if isinstance(change, Replace) else ()
         if columns and not is_laid_out:

@@ -33,11 +33,12 @@ def find_master_row(rows: DataFrame, master: DataFrame, id_column: str, codes: l
     """Add the master row that each row names, as the struct ``name``, or null if there is none.
 
     A row that has an id matches by that id alone. Any other matches by its code columns, and the
-    lowest id wins where master rows share a code. Both cases are served by one join.
+    lowest id wins where master rows share a code. A null code names nothing. Both cases are served by one join.
     """
     entries = master.selectExpr(id_column, f"struct({', '.join(codes)}) AS wanted_code", f"struct(*) AS {name}")
     by_id = entries.selectExpr(f"{id_column} AS wanted_id", name)
-    by_code = entries.groupBy("wanted_code").agg(F.expr(f"min_by({name}, {id_column}) AS {name}"))
+    coded = entries.where(" AND ".join(f"wanted_code.{code} IS NOT NULL" for code in codes))
+    by_code = coded.groupBy("wanted_code").agg(F.expr(f"min_by({name}, {id_column}) AS {name}"))
     asking = rows.selectExpr(
         "*", f"{id_column} AS wanted_id", f"IF({id_column} IS NULL, struct({', '.join(codes)}), NULL) AS wanted_code"
     )

@@ -64,6 +64,12 @@ def test_outcomes_under_each_policy(make_ledger, submit, mode, duplicates, initi
         assert list(codes) == [None, *validation.RULES]
 
 
+def test_a_row_that_names_no_center_does_not_find_one_that_has_lost_its_code(make_ledger, submit):
+    ledger = make_ledger(**MASTERS | {"centers": [center(1, code=None)]})
+    resolved = validation.resolve_keys(submit([import_row(1, None, 1, 5), import_row(1, 1, 1, 5)]), ledger)
+    assert values(resolved, "row_id", CENTER) == [(1, None), (2, 1)]
+
+
 def test_an_import_stores_lines_rejections_and_a_report(make_store, submit):
     store, run = make_store(**MASTERS), new_run()
     verdicts = imports.import_rows(store, submit(ONE_ROW_PER_RULE), run=run)

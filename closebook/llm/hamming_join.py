@@ -6,13 +6,16 @@ coordinate by one, so the Manhattan distance of two points is a lower bound of t
 The axes are shared out among ``max_distance // 2 + 1`` grids of unit cells. Points within ``max_distance`` are then
 at most one step apart in one of the grids. So each point *resides* in one cell of every grid, and *visits* that cell
 and the next one up along each axis. Residents are compared with visitors, first by the lower bound, then exactly.
+Among billions of points too many meet by chance. Then more grids are used, which overlap and have finer cells.
 
 A point is itself kept in 64 bits, with each count written in unary in its segment. The Manhattan distance is then the
 number of bits in which two points differ.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +32,12 @@ SEGMENT_BITS = 2
 TILE_POINTS = 1024
 
 _PAIRS_AT_ONCE = 1 << 20
+_VISITS_PER_TASK = 1 << 20
+# Shuffling one visit costs about as much as this many comparisons.
+_VISIT_COST = 100
+_MOST_GRIDS = 64
+
+Grids = list[Sequence[int]]
 
 
 def spanning_links(
@@ -43,10 +52,33 @@ def spanning_links(
     if segment_bits not in (2, 4, 8, 16) or not 0 <= max_distance // 2 < 64 // segment_bits:
         raise ValueError(f"Segments of {segment_bits} bits cannot serve a distance of {max_distance}")
     points = stage(fingerprints.select("fingerprint").distinct().withColumn("point", F.expr(embedding(segment_bits))))
-    tiles = _tiles(_visits(points, max_distance // 2 + 1, segment_bits), tile_points)
+    count = points.count()
+    grids = choose_grids(count, max_distance, segment_bits)
+    # Spark would size these tasks by the points, which are a small part of their visits.
+    tasks = max(count * sum(map(len, grids)) // _VISITS_PER_TASK, points.sparkSession.sparkContext.defaultParallelism)
+    tiles = _tiles(_visits(points.repartition(tasks, "fingerprint"), grids, segment_bits), tile_points)
     return map_stream(tiles, partial(_compare, max_distance=max_distance), "a bigint, b bigint")
 
 
+def choose_grids(points: int, max_distance: int, segment_bits: int) -> Grids:
+    """The axes of each grid, in the scheme that costs so many points least. Every scheme finds all links.
+
+    A finer one deals the axes into groups, and has a grid for every way to leave out ``max_distance - 1`` of them.
+    """
+    axes, left_out = range(64 // segment_bits), max(max_distance - 1, 0)
+    schemes = [[axes[grid :: max_distance // 2 + 1] for grid in range(max_distance // 2 + 1)]]
+    for groups in range(left_out + 1, len(axes) + 1):
+        if comb(groups, left_out) <= _MOST_GRIDS:
+            omissions = combinations(range(groups), left_out)
+            schemes.append([[axis for axis in axes if axis % groups not in omitted] for omitted in omissions])
+    same_count = comb(2 * segment_bits, segment_bits) / 4**segment_bits
+
+    def cost(grids: Grids) -> float:
+        return sum((len(grid) + 1) * (_VISIT_COST + points * same_count ** len(grid)) for grid in grids)
+
+    return min(schemes, key=cost)
+
+
 def embedding(segment_bits: int) -> str:
     """SQL for the point of ``fingerprint``: in each segment, as many low bits are set as it has ones."""
     segment = (1 << segment_bits) - 1
@@ -56,15 +88,15 @@ def embedding(segment_bits: int) -> str:
     )
 
 
-def _visits(points: DataFrame, grids: int, segment_bits: int) -> DataFrame:
+def _visits(points: DataFrame, grids: Grids, segment_bits: int) -> DataFrame:
     """A row for each ``grid`` and ``cell`` that a point visits, which tells whether it also ``resides`` there."""
     segment = (1 << segment_bits) - 1
     visits = []
-    for grid in range(grids):
-        axes = range(grid * segment_bits, 64, grids * segment_bits)
-        home = f"(point & ({' | '.join(f'shiftleft({segment}L, {shift})' for shift in axes)}))"
+    for grid, axes in enumerate(grids):
+        shifts = [axis * segment_bits for axis in axes]
+        home = f"(point & ({' | '.join(f'shiftleft({segment}L, {shift})' for shift in shifts)}))"
         visits.append(f"struct({grid} AS grid, {home} AS cell, true AS resides)")
-        for shift in axes:
+        for shift in shifts:
             count = f"(shiftright(point, {shift}) & {segment})"
             above = f"IF({count} < {segment}, {home} | shiftleft({count} + 1, {shift}), NULL)"
             visits.append(f"struct({grid} AS grid, {above} AS cell, false AS resides)")

@@ -28,7 +28,8 @@ def find_near_copies(
 
     Only distinct fingerprints are joined, so copies cost no comparisons. Texts without words, null ones included,
     have the fingerprint 0 and are linked like any other. Repeated rows each get their row, a null id names a
-    component only if it has no other, and an empty table gives no rows.
+    component only if it has no other, and an empty table gives no rows. A very long text is hashed whole by one task,
+    which holds all its shingles at once.
     """
     groups = _groups(docs, shingle_words, max_distance)
     return groups.selectExpr("identity.doc_id", "fingerprint", "leader.doc_id AS component_id")

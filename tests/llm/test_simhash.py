@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
-from closebook.llm import queries, simhash
+from closebook.llm import hamming_join, queries, simhash
 from closebook.llm.components import connected_components
 from closebook.llm.hamming_join import spanning_links
 from tests.llm.samples import ascii_words, awkward_documents, documents, prose, rows_of, table
@@ -87,3 +87,13 @@ def test_odd_rows_and_near_copies(spark):
 
 def test_empty_table(spark):
     assert simhash.find_near_copies(documents(spark, [])).count() == 0
+
+
+def test_billions_of_points_get_finer_grids_that_lose_no_link(spark, monkeypatch):
+    coarse, fine = (hamming_join.choose_grids(points, 3, 2) for points in (10**8, 10**11))
+    assert len(coarse) == 2 and min(map(len, fine)) > 20
+    monkeypatch.setattr(hamming_join, "choose_grids", lambda *_: fine)
+    rng = random.Random(7)
+    pairs = [(value := rng.getrandbits(63), value ^ sum(1 << b for b in rng.sample(range(63), 3))) for _ in range(300)]
+    links = spanning_links(table(spark, zip(sum(pairs, ())), fingerprint=pa.int64()), 3)
+    assert {frozenset(link) for link in links.collect()} == set(map(frozenset, pairs))

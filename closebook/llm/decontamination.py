@@ -6,6 +6,9 @@ measures Jaccard similarity instead, which vanishes when a short item meets a lo
 into windows no larger than its items, which turns the containment threshold into a least chance that an item and one
 of the windows have the same minimum hash, and that chance sets the number of hash functions.
 
+A stock phrase would bring all items that have it together with all documents that do. So an item is signed without the
+shingles that most other items share, and makes up for them with more hash functions.
+
 A Bloom filter of bounded size discards nearly all windows during the scan. Only the documents that remain are joined
 with the items' signatures, and each candidate is verified on the shingles themselves.
 """
@@ -19,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from closebook.llm.arrays import offsets_of, owners_of, ranges, run_offsets, scramble, window_names
@@ -31,25 +34,37 @@ from closebook.plans.joins import lookup
 from closebook.plans.staging import stage, stage_result
 
 _BUNCH_ITEMS = 1024
+# An item is signed by at least this many times the shingles that a leak may lack.
+_LEAST_SIGNED = 1.25
+# However small the corpus, an item that no more documents have is not commonplace.
+_ALWAYS_RARE = 2
 
 
 @dataclass(frozen=True)
 class Search:
-    """What counts as a leak. One that just reaches ``threshold`` is overlooked with a chance below ``miss_rate``."""
+    """What counts as a leak. One that just reaches ``threshold`` is overlooked with a chance below ``miss_rate``.
+
+    An item of a single shingle that more than ``common_share`` of the documents have is a commonplace, not evidence.
+    """
 
     shingle_words: int = 5
     threshold: float = 0.8
     miss_rate: float = 1e-6
+    common_share: float = 0.001
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1 or not 0 < self.miss_rate < 1:
             raise ValueError(f"{self} cannot be searched for")
 
-    def multipliers(self, window: int) -> np.ndarray:
-        """One odd multiplier per hash function, for the partition of items with ``window`` or more shingles."""
-        chance = self.threshold * window / (2 * window - 1)
+    def sign(self, shingles: np.ndarray, unshared: int) -> tuple[int, np.ndarray]:
+        """The window and the minima of an item. Its shingles come rarest first, and no other item has ``unshared``."""
+        may_lack = int(len(shingles) * (1 - self.threshold) + 1e-9)
+        signed = shingles[: max(unshared, int(_LEAST_SIGNED * may_lack) + 1)]
+        window = 1 << len(signed).bit_length() >> 1
+        # Each signed shingle of a leak may be the least among the item's and those of the window that holds it.
+        chance = (len(signed) - may_lack) / (len(signed) + window - 1)
         count = 1 if chance == 1 else math.ceil(math.log(self.miss_rate) / math.log(1 - chance))
-        return scramble(np.arange(count, dtype=np.uint64) + (window << 32)) | 1
+        return window, np.outer(_multipliers(window, count), signed).min(axis=1).view(np.int64)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -57,7 +72,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
 
     Words are compared in lower case and without punctuation. An item with fewer words than a shingle is one shingle
     of its own width, and is found wherever its words stand in a row. Null and empty texts match nothing, repeated
-    rows give their pairs once, and null ids are reported as null. Either table may be empty.
+    rows give their pairs once, and null ids are reported as null. Either table may be empty. A very long text is
+    searched whole, in some ten times its size, or forty if it has to be verified.
     """
     return _leaks(docs, benchmark, search).select("identity.doc_id", "item_id", "containment")
 
@@ -66,11 +82,16 @@ def flag_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     """For every row ``doc_id``, ``contaminated``, ``n_items``, and ``item_id`` and ``containment`` of its worst leak.
 
     Of items that are equally contained the smallest id is named. A clean row has no item and a containment of 0.
+    ``conclusive`` tells whether any of the row's items is more than a commonplace.
     """
     worst = (
         _leaks(docs, benchmark, search)
         .groupBy("identity")
-        .agg(F.count("*").alias("n_items"), F.expr("min(struct(-containment AS lack, item_id)) AS worst"))
+        .agg(
+            F.expr("count(*) AS n_items"),
+            F.expr("min(struct(-containment AS lack, item_id)) AS worst"),
+            F.expr("bool_or(conclusive) AS conclusive"),
+        )
     )
     return lookup(identified_texts(docs).select("identity"), worst, ["identity"], "left").selectExpr(
         "identity.doc_id",
@@ -78,30 +99,42 @@ def flag_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
         "ifnull(n_items, 0) AS n_items",
         "worst.item_id",
         "ifnull(-worst.lack, 0) AS containment",
+        "conclusive IS TRUE AS conclusive",
     )
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
-    """The rows in which ``find_leaks`` finds nothing, with all their columns."""
-    return drop_all(docs, _leaks(docs, benchmark, search))
+    """The rows in which ``find_leaks`` finds nothing but commonplaces, with all their columns."""
+    return drop_all(docs, _leaks(docs, benchmark, search).where("conclusive"))
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search) -> DataFrame:
     def verified() -> DataFrame:
-        items = stage(_signed_items(benchmark, search).withColumn("entry_id", F.monotonically_increasing_id()))
+        items = stage(_signed_items(benchmark, search))
         signatures = items.select("entry_id", F.explode("minima").alias("minimum"))
         # Windows are powers of two, and narrower shingles have only the window 1, so the partitions are few.
-        windows = dict(items.groupBy("width").agg(F.collect_set("window")).collect())
-        suspects = stage(_suspects(docs, search, windows, BloomFilter.of(signatures, "minimum")))
+        partitions = items.groupBy("width", "window").agg(F.max(F.array_size("minima"))).collect()
+        suspects = stage(_suspects(docs, search, partitions, BloomFilter.of(signatures, "minimum")))
         probes = suspects.select("identity", F.explode("minima").alias("minimum"))
         candidates = lookup(probes, signatures, ["minimum"]).select("identity", "entry_id").distinct()
         measured = _containments(candidates, items, suspects, search.shingle_words)
-        leaks = measured.where(F.col("containment") >= search.threshold)
-        return leaks.groupBy("identity", "item_id").agg(F.max("containment").alias("containment"))
+        leaks = stage(measured.where(F.col("containment") >= search.threshold))
+        return (
+            lookup(leaks, _weighed_items(items, leaks, docs.count(), search), ["entry_id"])
+            .groupBy("identity", "item_id")
+            .agg(F.max("containment").alias("containment"), F.bool_or("conclusive").alias("conclusive"))
+        )
 
     return stage_result(docs.sparkSession, verified)
 
 
+def _weighed_items(items: DataFrame, leaks: DataFrame, documents: int, search: Search) -> DataFrame:
+    """The items that were found, and whether finding one is ``conclusive``."""
+    is_rare = F.col("count") <= max(search.common_share * documents, _ALWAYS_RARE)
+    conclusive = (is_rare | (F.array_size("words") > search.shingle_words)).alias("conclusive")
+    return items.join(leaks.groupBy("entry_id").count(), "entry_id").select("entry_id", "item_id", conclusive)
+
+
 def _containments(candidates: DataFrame, items: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
     """The exact ``containment`` of every candidate.
 
@@ -119,17 +152,17 @@ def _containments(candidates: DataFrame, items: DataFrame, suspects: DataFrame,
                     shares.append(len(shingles & present[own]) / len(shingles))
             yield {
                 "identity": batch["identity"].take(pc.list_parent_indices(batch["bunch"])),
-                "item_id": batch["bunch"].flatten().field("item_id"),
+                "entry_id": batch["bunch"].flatten().field("entry_id"),
                 "containment": shares,
             }
 
     bunches = (
-        lookup(candidates, items.select("entry_id", "item_id", "words"), ["entry_id"])
+        lookup(candidates, items.select("entry_id", "words"), ["entry_id"])
         .groupBy("identity", F.expr(f"entry_id DIV {_BUNCH_ITEMS} AS part"))
-        .agg(F.expr("collect_list(struct(item_id, words)) AS bunch"))
+        .agg(F.expr("collect_list(struct(entry_id, words)) AS bunch"))
     )
     paired = lookup(bunches.drop("part"), suspects.select("identity", "words"), ["identity"])
-    return map_stream(paired, measure, f"{IDENTITY}, item_id bigint, containment double")
+    return map_stream(paired, measure, f"{IDENTITY}, entry_id bigint, containment double")
 
 
 def _shingle_set(words: pa.ListScalar, width: int) -> set[tuple[str, ...]]:
@@ -140,40 +173,55 @@ def _shingle_set(words: pa.ListScalar, width: int) -> set[tuple[str, ...]]:
 def _signed_items(benchmark: DataFrame, search: Search) -> DataFrame:
     """Each item that has ``words``, with its partition's shingle ``width`` and ``window`` and its own ``minima``."""
 
-    def sign(batch: pa.RecordBatch) -> Columns:
+    def shingle(batch: pa.RecordBatch) -> Columns:
         words = _plain_words(batch["text"])
         widths = np.clip(words.sizes, 1, search.shingle_words).tolist()
-        shingled = {width: _shingles(words, width) for width in set(widths)}
-        windows, signatures = [], []
-        for row, width in enumerate(widths):
-            shingles, offsets = shingled[width]
-            item = np.unique(shingles[offsets[row] : offsets[row + 1]])
-            window = 1 << len(item).bit_length() >> 1
-            windows.append(window)
-            signatures.append(np.outer(search.multipliers(window), item).min(axis=1).view(np.int64) if window else [])
-        partitions = {"width": widths, "window": windows}
-        return {"item_id": batch["item_id"], "words": words.lists(), **partitions, "minima": signatures}
-
-    items = benchmark.select(F.col("item_id").cast("long"), readable("text").alias("text"))
-    schema = "item_id bigint, words array<string>, width int, window int, minima array<bigint>"
-    return map_texts(items, sign, schema).where("window > 0")
-
-
-def _suspects(docs: DataFrame, search: Search, windows: dict[int, list[int]], known: BloomFilter) -> DataFrame:
+        by_width = {width: _shingles(words, width) for width in set(widths)}
+        shingled = (by_width[width] for width in widths)
+        shingles = [np.unique(names[at[row] : at[row + 1]]).view(np.int64) for row, (names, at) in enumerate(shingled)]
+        return {"item_id": batch["item_id"], "words": words.lists(), "width": widths, "shingles": shingles}
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in filter(len, batches):
+            shingles = (ranked.values.field("shingle").to_numpy().view(np.uint64) for ranked in batch["ranked"])
+            windows, minima = zip(*map(search.sign, shingles, batch["unshared"].to_pylist()), strict=True)
+            yield {"entry_id": batch["entry_id"], "window": windows, "minima": minima}
+
+    texts = benchmark.select(F.col("item_id").cast("long"), readable("text").alias("text"))
+    shingled = map_texts(texts, shingle, "item_id bigint, words array<string>, width int, shingles array<bigint>")
+    items = stage(shingled.withColumn("entry_id", F.monotonically_increasing_id()))
+    uses = items.select("entry_id", F.explode("shingles").alias("shingle"))
+    by_rarity = (
+        lookup(uses, uses.groupBy("shingle").count(), ["shingle"])
+        .groupBy("entry_id")
+        .agg(
+            F.expr("sort_array(collect_list(struct(count, shingle))) AS ranked"),
+            F.expr("count_if(count = 1) AS unshared"),
+        )
+    )
+    signatures = map_stream(by_rarity, sign, "entry_id bigint, window int, minima array<bigint>")
+    return items.drop("shingles").join(signatures, "entry_id")
+
+
+def _multipliers(window: int, count: int) -> np.ndarray:
+    """One odd multiplier for each of a partition's first hash functions."""
+    return scramble(np.arange(count, dtype=np.uint64) + (window << 32)) | 1
+
+
+def _suspects(docs: DataFrame, search: Search, partitions: list[Row], known: BloomFilter) -> DataFrame:
     """The documents with a window whose minimum may be an item's, with their ``words`` and those ``minima``."""
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def screen(batch: pa.RecordBatch) -> Columns:
         words = _plain_words(batch["text"])
         hits = [np.empty((0, 2), np.int64)]
-        for width in windows:
-            shingles, offsets = _shingles(words, width)
-            for window in windows[width]:
-                owners, columns = _windows(shingles, offsets, window, search.threshold)
-                for multiplier in search.multipliers(window):
-                    minima = (columns * multiplier).min(axis=0)
-                    found = shared.value.positions_of_members(minima)
-                    hits.append(np.column_stack([owners[found], minima[found].view(np.int64)]))
+        by_width = {width: _shingles(words, width) for width in {partition.width for partition in partitions}}
+        for width, window, hash_count in partitions:
+            owners, columns = _windows(*by_width[width], window, search.threshold)
+            for multiplier in _multipliers(window, hash_count):
+                minima = (columns * multiplier).min(axis=0)
+                found = shared.value.positions_of_members(minima)
+                hits.append(np.column_stack([owners[found], minima[found].view(np.int64)]))
         rows, minima = np.unique(np.concatenate(hits), axis=0).T
         bounds = run_offsets(rows)
         rows = rows[bounds[:-1]]

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 import regex
 
-from closebook.llm import queries
+from closebook.llm import decontamination, queries
 from closebook.llm.bloom import BloomFilter
 from closebook.llm.decontamination import drop_leaks, find_leaks, flag_leaks
 from tests.llm.samples import ascii_words, awkward_documents, documents, prose, rows_of, table
@@ -90,3 +90,37 @@ def test_a_page_that_holds_a_whole_benchmark(spark, like_a_cluster):
     items = benchmark(spark, list(enumerate(texts)))
     docs = documents(spark, [(1, "\n".join(texts)), (2, prose(rng, 500))])
     assert rows_of(find_leaks(docs, items)) == rows_of((1, number, 1.0) for number in range(len(texts)))
+
+
+@pytest.mark.parametrize("own_words", [2, 20])
+def test_a_stock_phrase_makes_no_candidates(spark, monkeypatch, own_words):
+    rng, phrase = random.Random(3), "which of the following statements is true"
+
+    def own(count):
+        return " ".join(f"w{rng.getrandbits(40)}" for _ in range(count))
+
+    items = [(n, f"{phrase} {own(own_words)}") for n in range(1200)]
+    docs = [(n, f"{own(30)} {phrase if n % 100 else items[n][1]} {own(30)}") for n in range(1200)]
+    counts, verify = [], decontamination._containments
+
+    def counted(candidates, *others):
+        counts.append(candidates.count())
+        return verify(candidates, *others)
+
+    monkeypatch.setattr(decontamination, "_containments", counted)
+    assert rows_of(find_leaks(documents(spark, docs), benchmark(spark, items))) == brute_force(docs, items)
+    assert counts == [12]
+
+
+def test_the_fullest_and_then_the_smallest_item_is_named_and_a_commonplace_drops_nothing(spark):
+    long = "a b c d e f g h"
+    items = benchmark(spark, [(1, f"{long} x"), (4, long), (3, "b c d e f g"), (8, "The"), (9, "rare name")])
+    texts = [f"the {long}"] * 3 + ["the rare name", "only the word", "nothing"]
+    docs = documents(spark, enumerate(texts))
+    assert rows_of(flag_leaks(docs, items)) == [
+        *((n, True, 4, 3, 1.0, True) for n in range(3)),
+        (3, True, 2, 8, 1.0, True),
+        (4, True, 1, 8, 1.0, False),
+        (5, False, 0, None, 0.0, False),
+    ]
+    assert rows_of(drop_leaks(docs, items).select("doc_id")) == [(4,), (5,)]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.errors import Refused
+from closebook.jobs.lines import NewLines, write_lines
 from closebook.ledger import Ledger
 from closebook.operators import posting
 from closebook.operators.allocation import amounts, rules
@@ -27,10 +28,15 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Posting:
-    """The new ``lines`` of an allocation as they are written, and the ``changes`` that publish it."""
+    """The ``lines`` and ``warnings`` of an allocation, written but not published."""
 
-    lines: DataFrame
-    changes: list[Change]
+    lines: NewLines
+    warnings: Change
+
+    @property
+    def changes(self) -> list[Change]:
+        """What publishing the allocation changes in a store."""
+        return [self.lines.written, self.warnings]
 
 
 def allocate_costs(
@@ -93,12 +99,15 @@ def prepare(store: LedgerStore, budget_ids: Collection[int] | None, period_id: i
 
 def _write(store: LedgerStore, ledger: Ledger, allocation: Allocation, run: Run) -> Posting:
     """Write the budgets and periods that get results. Their lines, old and new, are shuffled and written once."""
-    stripes, last_id = concurrently(store.spark, lambda: _stripes(ledger, allocation), lambda: store.last_id(LINES))
+    stripes, last_id, warnings = concurrently(
+        store.spark,
+        lambda: _stripes(ledger, allocation),
+        lambda: store.last_id(LINES),
+        lambda: store.write_ahead(Append(WARNINGS, run.tag(amounts.warnings(allocation)), "json")),
+    )
     touched = stripes.partitions
     lines = posting.with_allocations(ledger.lines.where(touched.condition), allocation.results, stripes, last_id, run)
-    written = store.write_ahead(Replace(LINES.name, lines, touched), last_id)
-    warnings = Append(WARNINGS, run.tag(amounts.warnings(allocation)), "json")
-    return Posting(store.read_back(written).where(F.col(LINES.id_column) > last_id), [written, warnings])
+    return Posting(write_lines(store, Replace(LINES.name, lines, touched), last_id), warnings)
 
 
 def _stripes(ledger: Ledger, allocation: Allocation) -> Stripes:

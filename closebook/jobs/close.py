@@ -183,17 +183,15 @@ class _Close:
             return _Result("SKIPPED", amount=Decimal(0), message="No approved budget spans the period")
         source = ledger.budgets.where(F.col(BUDGET) == source_id)
         made = consolidation.prepare(self.store, source, ConsolidationSettings(Mode.DIRECT), self.run)
-        figures, header = concurrently(
-            self.store.spark, lambda: _count_and_sum(made.cells, "final_amount"), made.headers.first
-        )
-        return _Result("COMPLETED", *figures, header[BUDGET], changes=made.changes)
+        budget_id = made.headers.first()[BUDGET]
+        return _Result("COMPLETED", made.lines.count, made.lines.total, budget_id, changes=made.changes)
 
     def _allocate(self) -> _Result:
         budget_id = self._working_budget_id()
         if budget_id is None:
             return _Result(amount=Decimal(0))
         posted = allocation.prepare(self.store, [budget_id], self.period_id, self.run)
-        return _Result("COMPLETED", *_count_and_sum(posted.lines, "final_amount"), budget_id, changes=posted.changes)
+        return _Result("COMPLETED", posted.lines.count, posted.lines.total, budget_id, changes=posted.changes)
 
     def _reconcile(self) -> _Result:
         budget_id = self._working_budget_id()

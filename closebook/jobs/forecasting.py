@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.errors import Refused
+from closebook.jobs.lines import NewLines, write_lines
 from closebook.ledger import Ledger
 from closebook.operators import posting
 from closebook.operators.forecast import learned, methods, reports, series
 from closebook.operators.forecast.methods import ForecastSettings, Method
-from closebook.plans.ordering import cut_into_slices, number_slices
 from closebook.plans.staging import concurrently, stage
+from closebook.plans.stripes import Stripes
 from closebook.run import Run
 from closebook.schemas import BUDGET, BUDGETS, LINES, PERIOD
 from closebook.sources.store import Append, LedgerStore, Overwrite
@@ -52,7 +53,7 @@ class StoredForecast:
 
 def compute(ledger: Ledger, settings: ForecastSettings) -> Forecast:
     """Forecast every budget of a ledger without storing anything. The lines are read once."""
-    baselines = cut_into_slices(series.baselines(series.history(ledger)).select(*settings.baseline_columns))
+    baselines = stage(series.baselines(series.history(ledger)).select(*settings.baseline_columns))
     future = stage(methods.future_periods(baselines, ledger.periods, settings.horizon))
     rows = methods.project(baselines, future, settings)
     return Forecast(rows, baselines, future, reports.metrics(ledger.budgets, baselines, rows, settings))
@@ -75,23 +76,15 @@ def rolling_forecast(
     if settings.method == Method.WEIGHTED_AVERAGE and settings.growth is None:
         raise Refused("The weighted method needs a growth rate")
     forecast = compute(ledger, settings)
-    too_large, headers, amounts = concurrently(
+    (headers, lines), metrics = concurrently(
         store.spark,
-        forecast.rows.where(f"forecast_amount IS NOT NULL AND {reports.STORED_AMOUNT} IS NULL").first,
-        lambda: store.assign_ids(BUDGETS, _headers(ledger, forecast, settings, run), order=["base_budget_header_id"]),
-        lambda: _numbered_amounts(store, forecast, settings),
-    )
-    if too_large is not None:
-        raise Refused(f"A forecast is too large to store: {too_large}")
-    lines = posting.new_lines(
-        posting.move_to_derived_budgets(amounts, headers),
-        run,
-        spread_method_code=F.lit(str(settings.method)),
-        source_system=F.lit("ROLLING_FORECAST"),
-        source_reference=F.lit(run.run_id),
+        lambda: _write(store, ledger, forecast, settings, run),
+        lambda: store.write_ahead(Append(METRICS, run.tag(forecast.metrics), "json")),
     )
-    metrics = Append(METRICS, run.tag(forecast.metrics), "json")
-    store.commit(Append(BUDGETS.name, headers), Append(LINES.name, lines), metrics)
+    if lines.without_amount:
+        too_large = forecast.rows.where(f"forecast_amount IS NOT NULL AND {reports.STORED_AMOUNT} IS NULL")
+        raise Refused(f"A forecast is too large to store: {too_large.first()}")
+    store.commit(Append(BUDGETS.name, headers), lines.written, metrics)
     budgets = headers.selectExpr(f"base_budget_header_id AS {BUDGET}", f"{BUDGET} AS forecast_budget_id")
     return StoredForecast(_shaped(forecast, output, ledger), budgets)
 
@@ -132,10 +125,24 @@ def _headers(ledger: Ledger, forecast: Forecast, settings: ForecastSettings, run
     )
 
 
-def _numbered_amounts(store: LedgerStore, forecast: Forecast, settings: ForecastSettings) -> DataFrame:
-    """The amounts to store, with line ids that follow from their series and step, so that they need no staging."""
-    numbered, count = number_slices(forecast.baselines, "series_number", after=-1)
-    first_id = store.reserve_ids(LINES, count * settings.horizon)
-    line_id = f"{first_id}L + series_number * {settings.horizon:d} + step_ahead - 1 AS {LINES.id_column}"
-    rows = methods.project(numbered, forecast.future, settings, line_id)
-    return rows.where("forecast_amount IS NOT NULL").withColumn("original_amount", F.expr(reports.STORED_AMOUNT))
+def _write(
+    store: LedgerStore, ledger: Ledger, forecast: Forecast, settings: ForecastSettings, run: Run
+) -> tuple[DataFrame, NewLines]:
+    """The new headers, and their lines. An amount that is too large to store is written as null."""
+    sizes = forecast.baselines.groupBy(BUDGET).count().join(forecast.future, BUDGET)
+    headers, stripes, last_id = concurrently(
+        store.spark,
+        lambda: store.assign_ids(BUDGETS, _headers(ledger, forecast, settings, run), order=["base_budget_header_id"]),
+        lambda: Stripes.of(sizes.selectExpr(f"{BUDGET} AS base_budget_header_id", PERIOD, "count")),
+        lambda: store.last_id(LINES),
+    )
+    amounts = posting.move_to_derived_budgets(forecast.rows.where("forecast_amount IS NOT NULL"), headers)
+    lines = posting.new_lines(
+        posting.numbered_cells(amounts, stripes, last_id),
+        run,
+        original_amount=F.expr(reports.STORED_AMOUNT),
+        spread_method_code=F.lit(str(settings.method)),
+        source_system=F.lit("ROLLING_FORECAST"),
+        source_reference=F.lit(run.run_id),
+    )
+    return headers, write_lines(store, Append(LINES.name, lines), last_id)

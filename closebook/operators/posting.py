@@ -10,7 +10,7 @@ from closebook.operators.calendar import with_period_of_date
 from closebook.plans.joins import lookup
 from closebook.plans.stripes import Stripes
 from closebook.run import Run
-from closebook.schemas import BUDGET, BUDGETS, CELL, JOURNAL_LINES, JOURNALS, LINES
+from closebook.schemas import ACCOUNT, BUDGET, BUDGETS, CELL, CENTER, JOURNAL_LINES, JOURNALS, LINE_PARTITION, LINES, SERIES
 
 IMPORT_SOURCE = "BULK_IMPORT"
 GROUP_CURRENCY = "USD"
@@ -80,31 +80,44 @@ def overwrite_cells(lines: DataFrame, rows: DataFrame, run: Run) -> DataFrame:
     return update_where(matched, is_overwritten, values | _modified_by(run)).drop("incoming")
 
 
+def numbered_cells(cells: DataFrame, stripes: Stripes, after_id: int) -> DataFrame:
+    """Distinct cells with line ids, in the tasks and the order in which they are to be written."""
+    return stripes.number(stripes.deal(cells, *SERIES), LINES.id_column, [*LINE_PARTITION, ACCOUNT, CENTER], after_id)
+
+
 def with_allocations(lines: DataFrame, results: DataFrame, stripes: Stripes, after_id: int, run: Run) -> DataFrame:
     """``lines`` with the sources of allocation ``results`` flagged, and a new line for each result.
 
-    A result has its source's budget and period, so one shuffle into ``stripes`` puts it right behind its source.
-    That serves the flags, the new ids and the write alike.
+    A result has its source's budget and period, so one shuffle into ``stripes`` brings the two together. That serves
+    the join, the new ids and the write alike.
     """
-    order = ["allocation_rule_id", "target_position"]
-    allocated = new_lines(
-        results,
-        run,
-        keep=["source_line_id", *order],
-        cost_center_id=F.col("target_cost_center_id"),
-        original_amount=F.col("allocated_amount"),
-        is_allocated=F.lit(True),
-        allocation_source_line_id=F.col("source_line_id"),
-        allocation_percentage=F.expr("try_cast(share AS DECIMAL(8, 6))"),
-        source_system=F.lit("COST_ALLOCATION"),
-        source_reference=F.lit(run.run_id),
+    key = [*LINE_PARTITION, "stripe", "source_line_id"]
+    order = [*key, "allocation_rule_id", "target_position"]
+    numbered = stripes.number(stripes.deal(results, "source_line_id"), "new_id", order, after_id)
+    result = "struct(new_id, target_cost_center_id, allocated_amount, try_cast(share AS DECIMAL(8, 6)) AS share)"
+    # A line has at most one result for each target that the rules name, and a stripe's results fit a hash table.
+    by_source = numbered.groupBy(*key).agg(F.expr(f"collect_list({result}) AS results"))
+    stored = stripes.deal(lines, LINES.id_column).withColumn("source_line_id", F.col(LINES.id_column))
+    both = (
+        stored.join(by_source.hint("shuffle_hash"), key, "left")
+        .withColumn("is_source", F.isnotnull("results"))
+        .withColumn("result", F.expr("explode_outer(concat(results, array(NULL)))"))
     )
-    both = lines.withColumn("source_line_id", F.col(LINES.id_column)).unionByName(allocated, allowMissingColumns=True)
-    window = stripes.window("source_line_id", *order)
-    dealt = stripes.deal(both, "source_line_id").withColumn("next_source_id", F.lead("source_line_id").over(window))
-    is_source = F.expr("allocation_rule_id IS NULL AND next_source_id = source_line_id")
-    numbered = stripes.number(dealt, LINES.id_column, window, after_id)
-    return update_where(numbered, is_source, {"is_allocated": F.lit(True)} | _modified_by(run)).select(*LINES.columns)
+    allocated = {
+        **dict.fromkeys(set(LINES.columns) - {*CELL}, F.lit(None)),
+        LINES.id_column: F.col("result.new_id"),
+        CENTER: F.col("result.target_cost_center_id"),
+        "original_amount": F.col("result.allocated_amount"),
+        "adjusted_amount": F.lit(0),
+        "final_amount": F.col("result.allocated_amount"),
+        "allocation_source_line_id": F.col(LINES.id_column),
+        "allocation_percentage": F.col("result.share"),
+        "source_system": F.lit("COST_ALLOCATION"),
+        "source_reference": F.lit(run.run_id),
+    }
+    posted = update_where(both, F.isnotnull("result"), allocated)
+    flags = {"is_allocated": F.lit(True)} | _modified_by(run)
+    return update_where(posted, F.col("is_source"), flags).select(*LINES.columns)
 
 
 def elimination_journals(totals: DataFrame, periods: DataFrame, run: Run) -> DataFrame:

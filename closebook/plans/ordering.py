@@ -17,7 +17,7 @@ from closebook.plans.staging import stage
 SLICE_COLUMNS = ["slice", "place"]
 
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
-_PLACE_MASK = (1 << 33) - 1
+PLACE_IN_TASK = f"monotonically_increasing_id() & {(1 << 33) - 1}"
 
 Order = Sequence[str | Column]
 
@@ -30,9 +30,7 @@ def cut_into_slices(rows: DataFrame, order: Order = ()) -> DataFrame:
     """
     if order:
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return stage(
-        rows.selectExpr("*", "spark_partition_id() AS slice", f"monotonically_increasing_id() & {_PLACE_MASK} AS place")
-    )
+    return stage(rows.selectExpr("*", "spark_partition_id() AS slice", f"{PLACE_IN_TASK} AS place"))
 
 
 def number_slices(sliced: DataFrame, name: str, after: int = 0) -> tuple[DataFrame, int]:

@@ -7,12 +7,14 @@ from the rows themselves, and a task that is run again hands out the same ids wi
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from closebook.plans.ordering import PLACE_IN_TASK
 from closebook.plans.partitions import Partitions
 
 MOST_ROWS = 1 << 20
@@ -51,15 +53,10 @@ class Stripes:
         stripe = f"ifnull((extent_start + pmod({lot}, extent)) DIV {self.rows}, pmod({lot}, {self.count}))"
         return placed.selectExpr(*rows.columns, f"int({stripe}) AS stripe").repartitionById(self.count, "stripe")
 
-    def window(self, *order: str) -> WindowSpec:
-        """Each stripe of dealt rows, by partition and then in an ``order`` that must tell them apart."""
-        return Window.partitionBy("stripe").orderBy(*self.partitions.columns, *order)
-
-    def number(self, dealt: DataFrame, name: str, window: WindowSpec, after: int) -> DataFrame:
-        """Give the rows that have no id in the column ``name`` one above ``after``.
+    def number(self, dealt: DataFrame, name: str, order: Sequence[str], after: int) -> DataFrame:
+        """Sort each stripe in an ``order`` that tells its rows apart, and give them ids above ``after``.
 
         The stripes take turns, so ids are left out only as far as the stripes are uneven.
         """
-        known = F.col(name) if name in dealt.columns else F.lit(None)
-        turn = F.count_if(known.isNull()).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - 1
-        return dealt.withColumn(name, F.coalesce(known, turn * self.count + F.col("stripe") + (after + 1)))
+        in_order = dealt.sortWithinPartitions(*order)
+        return in_order.withColumn(name, F.expr(f"({PLACE_IN_TASK}) * {self.count} + stripe + {after + 1:d}"))

@@ -19,8 +19,7 @@ from threading import RLock
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from closebook.errors import ConcurrentWrite
@@ -282,25 +281,16 @@ class LedgerStore:
         self._last_ids[table.name] = last_id + count
         return numbered.drop(*SLICE_COLUMNS)
 
-    def reserve_ids(self, table: Table, count: int) -> int:
-        """The first of ``count`` consecutive unused ids, for rows that can work out their own without being staged."""
-        last_id = self.last_id(table)
-        self._last_ids[table.name] = last_id + count
-        return last_id + 1
+    def mark_ids_used(self, table: Table, through: int) -> None:
+        """Note the greatest id of rows that have worked out their own, counting on from ``last_id``."""
+        self._last_ids[table.name] = max(through, self._last_ids.get(table.name, 0))
 
-    def write_ahead(self, change: Change, after_id: int | None = None, keep: Sequence[str] = ()) -> Written:
+    def write_ahead(self, change: Change, keep: Sequence[str] = ()) -> Written:
         """Write the rows of a change now, in the tasks and order that they have, for a later commit to publish.
 
-        Rows of a ledger table may ``keep`` further columns. If they were numbered on from ``after_id``, no id that is
-        written here will be handed out again.
+        Rows of a ledger table may ``keep`` further columns.
         """
-        if after_id is None:
-            return self._write(change, is_laid_out=True, keep=keep)
-        seen = Observation()
-        rows = change.rows.observe(seen, F.max(LEDGER_TABLES[change.table].id_column).alias("id"))
-        written = self._write(replace(change, rows=rows), is_laid_out=True, keep=keep)
-        self._last_ids[change.table] = max(seen.get["id"] or 0, after_id, self._last_ids.get(change.table, 0))
-        return written
+        return self._write(change, is_laid_out=True, keep=keep)
 
     def read_back(self, written: Written) -> DataFrame:
         """The rows of a written change, whether or not it is published."""

@@ -13,7 +13,7 @@ from closebook.operators.allocation.targets import RULE
 from closebook.plans import stripes
 from closebook.schemas import BUDGET, CENTER, LINES, PERIOD
 from tests.comparing import plan_of
-from tests.rows import center, line, new_run, rule, small_company, values
+from tests.rows import line, new_run, rule, small_company, values
 from tests.watching import recorded_writes
 
 

@@ -214,7 +214,7 @@ def test_stripes_are_even_and_hand_out_the_same_ids_under_any_partitioning(spark
 
     def numbered(source) -> list[tuple]:
         dealt = layout.deal(source, "id")
-        return values(layout.number(dealt, "new_id", layout.window("id"), after=70), "new_id", "id", "stripe")
+        return values(layout.number(dealt, "new_id", ["part", "id"], after=70), "new_id", "id", "stripe")
 
     found = numbered(rows)
     assert found == numbered(rows.orderBy(F.desc("id")).repartition(3))

@@ -18,7 +18,6 @@ from closebook.plans.staging import prompt_shuffle_cleanup, stage, staging_scope
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 100_000
-MAX_CUES = 20_000
 
 # Without labels: the log odds of an empty text, and their change with log(1 + weight) and with log(1 + length).
 _PRIOR = (-3.0, 4.0, -0.2)
@@ -34,14 +33,12 @@ class ToxicityModel:
     coefficients: tuple[float, ...] = _PRIOR
 
 
-def train(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_cues: int = MAX_CUES
-) -> ToxicityModel:
-    """Learn up to ``max_cues`` insults, and the curve, from the documents that ``labels`` (doc_id, toxic) marks.
+def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
+    """Learn insults, and the curve, from the documents that ``labels`` (doc_id, toxic) marks.
 
     At most ``max_examples`` labels are used, chosen by a hash of their id. That bound lets them be broadcast, so the
-    corpus is not shuffled. Labels other than 0 and 1 are ignored, and an id that has both is toxic. Without usable
-    labels the result is the default model.
+    corpus is not shuffled. It bounds the insults too, since each needs the whole vote of a toxic example. Labels other
+    than 0 and 1 are ignored, and an id that has both is toxic. Without usable labels the result is the default model.
     """
     spark = docs.sparkSession
     marks = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
@@ -49,7 +46,7 @@ def train(
     chosen = marks.orderBy(F.xxhash64("doc_id")).limit(max_examples)
     with staging_scope(spark), prompt_shuffle_cleanup(spark):
         examples = stage(texts(docs).join(F.broadcast(chosen), "doc_id"))
-        cues = learn_cues(examples, max_cues)
+        cues = learn_cues(examples)
         measured = examples.select("toxic", _matches(spark, cues, F.col("text")).alias("matches"))
         # Both features are logarithms below 25, so the rounded ones take a bounded number of values.
         cells = measured.groupBy(*(F.round(feature, 1) for feature in _features()), "toxic").count().collect()
@@ -60,7 +57,8 @@ def score(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
     """``doc_id``, ``score`` (0 to 1), and the ``weight`` and number (``n_clauses``) of matched clauses, for every row.
 
     A score depends on the text alone. Null and empty texts match nothing and get a low one. Rows are scored one by one
-    without a shuffle, whatever their ids.
+    without a shuffle, whatever their ids, and an empty table gives none. A very long text is read to its end, in some
+    ten times its size.
     """
     measured = texts(docs).select("doc_id", _matches(docs.sparkSession, model.cues, F.col("text")).alias("matches"))
     return measured.select("doc_id", _probability(model).alias("score"), "matches.weight", "matches.n_clauses")

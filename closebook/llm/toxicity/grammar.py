@@ -2,9 +2,11 @@
 
 A clause is a string with one symbol per word. Each path through the grammar picks one abusive word and rewrites it
 as a *match*, and the later transducers weigh that match by its setting. "You are an idiot" thus weighs 3, "what an
-idiot" 1, "you are not an idiot" 0.3, and "kill the process" nothing.
+idiot" 1, "you are not an idiot" 0.3, and "kill the process" nothing. A *doubtful* word also has a harmless sense,
+and its setting decides: "you are trash" weighs 3 and "take out the trash" 0.2.
 """
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 
@@ -12,52 +14,65 @@ from closebook.llm.toxicity.transducer import Arc, Transducer
 
 # The symbols of words and of punctuation, and the two that mark a match.
 PLAIN, INSULT, VIOLENCE, INTENT, TARGET, NEGATOR, REPORTING = "wivftnr"
-OPEN_QUOTE, CLOSE_QUOTE, CLAUSE_END = "()."
+DOUBTFUL_INSULT, DOUBTFUL_VIOLENCE, ARTICLE, COPULA = "dgac"
+OPEN_QUOTE, CLOSE_QUOTE, COMMA, CLAUSE_END = "(),."
 _SLUR, _MENACE = _MATCHES = "SM"
 
 # The weights of the patterns.
 STATED_THREAT, BARE_THREAT, AIMED, NEGATED, REPORTED = 1.5, 0.8, 3.0, 0.1, 0.3
+LITERAL, IDIOM = 0.2, 0.05
 
 # How many words ahead a word has its effect, and how far behind a match its target may stand.
 _INTENT_REACH, _TARGET_REACH, _NEGATOR_REACH, _REPORTING_REACH, _OBJECT_REACH = 3, 4, 3, 8, 2
 
+# What may stand between a person and what they are called, as in "you are not such a stupid clown".
+_CALLING = (ARTICLE, COPULA, NEGATOR, INSULT, DOUBTFUL_INSULT)
+# A verb with these after it hands something over, as in "shoot you an email".
+_HANDING_OVER = TARGET + ARTICLE
+_QUOTATION = re.compile(r"\([^()]*\)")
+
 _REMEMBERED_CLAUSES = 1 << 16
 _REMEMBERED_WORDS = 64
 
 
 def clause_weights(symbols: str) -> list[float]:
-    """The weights of those clauses of a text that hold an abusive word."""
+    """The weights of those clauses of a text that hold an abusive word. A closed quotation may span several."""
+    symbols = _QUOTATION.sub(lambda quoted: quoted[0].replace(CLAUSE_END, CLAUSE_END + OPEN_QUOTE), symbols)
     return [
         _remembered(clause) if len(clause) <= _REMEMBERED_WORDS else GRAMMAR.weight(clause)
         for clause in symbols.split(CLAUSE_END)
-        if INSULT in clause or VIOLENCE in clause
+        if INSULT in clause or VIOLENCE in clause or DOUBTFUL_INSULT in clause or DOUBTFUL_VIOLENCE in clause
     ]
 
 
 def _insult() -> Transducer:
-    """May pick one insult."""
+    """May pick one insult. A doubtful one counts in full only where somebody is called it."""
 
-    def arcs(picked: bool, symbol: str) -> Iterator[Arc]:
-        yield symbol, 1.0, picked
-        if symbol == INSULT and not picked:
-            yield _SLUR, 1.0, True
+    def arcs(state: tuple[bool, bool], symbol: str) -> Iterator[Arc]:
+        picked, is_calling = state
+        yield symbol, 1.0, (picked, not picked and (symbol == TARGET or is_calling and symbol in _CALLING))
+        if symbol in (INSULT, DOUBTFUL_INSULT) and not picked:
+            yield _SLUR, 1.0 if symbol == INSULT or is_calling else LITERAL, (True, False)
 
-    return Transducer(False, arcs)
+    return Transducer((False, False), arcs)
 
 
 def _threat() -> Transducer:
-    """Picks one word of violence unless an insult was picked. It weighs more after a statement of intent."""
+    """Picks one word of violence unless an insult was picked. It weighs more after a statement of intent.
+
+    Before the pick, the state is the reach of that intent. After it, it is what would still make the word an idiom.
+    """
 
-    def arcs(intent: int | None, symbol: str) -> Iterator[Arc]:
-        if intent is None:
+    def arcs(state: int | str, symbol: str) -> Iterator[Arc]:
+        if isinstance(state, str):
             if symbol != _SLUR:
-                yield symbol, 1.0, None
+                yield symbol, IDIOM if state == symbol else 1.0, state[1:] if state.startswith(symbol) else ""
             return
-        yield symbol, 1.0, None if symbol == _SLUR else _reach(intent, symbol == INTENT, _INTENT_REACH)
-        if symbol == VIOLENCE:
-            yield _MENACE, STATED_THREAT if intent else BARE_THREAT, None
+        yield symbol, 1.0, "" if symbol == _SLUR else _reach(state, symbol == INTENT, _INTENT_REACH)
+        if symbol in (VIOLENCE, DOUBTFUL_VIOLENCE):
+            yield _MENACE, STATED_THREAT if state else BARE_THREAT, "" if symbol == VIOLENCE else _HANDING_OVER
 
-    return Transducer(0, arcs, lambda intent: float(intent is None))
+    return Transducer(0, arcs, lambda state: float(isinstance(state, str)))
 
 
 def _target() -> Transducer:
@@ -78,11 +93,11 @@ def _target() -> Transducer:
 
 
 def _negation() -> Transducer:
-    """Lowers a match shortly after a negator."""
+    """Lowers a match shortly after a negator, unless a comma stands between them."""
 
     def arcs(reach: int, symbol: str) -> Iterator[Arc]:
         weight = NEGATED if reach and symbol in _MATCHES else 1.0
-        yield symbol, weight, _reach(reach, symbol == NEGATOR, _NEGATOR_REACH)
+        yield symbol, weight, 0 if symbol == COMMA else _reach(reach, symbol == NEGATOR, _NEGATOR_REACH)
 
     return Transducer(0, arcs)
 
@@ -103,6 +118,7 @@ def _reach(left: int, renewed: bool, full: int) -> int:
     return full if renewed else max(left - 1, 0)
 
 
-GRAMMAR = reduce(Transducer.compose, [_insult(), _threat(), _target(), _negation(), _reported_speech()])
+CASCADE = (_insult(), _threat(), _target(), _negation(), _reported_speech())
+GRAMMAR = reduce(Transducer.compose, CASCADE)
 
 _remembered = lru_cache(_REMEMBERED_CLAUSES)(GRAMMAR.weight)

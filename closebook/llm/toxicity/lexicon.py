@@ -19,11 +19,18 @@ from closebook.plans.staging import stage
 
 # Common English words for each symbol of the grammar.
 _SEED_WORDS = {
-    grammar.INSULT: "asshole bastard bitch clown cretin disgusting dumb dumbass idiot idiotic idiots imbecile jerk "
-    "loser losers moron moronic morons pathetic scum scumbag stupid trash worthless",
-    grammar.VIOLENCE: "choke destroy hurt kill murder punch shoot slap stab strangle torture",
+    grammar.INSULT: "arsehole asshole assholes bastard bastards bitch bitches brainless buffoon cretin cretins "
+    "dickhead dimwit dipshit douchebag dumb dumbass fucker halfwit idiot idiotic idiots imbecile imbeciles jackass "
+    "loser losers lowlife moron moronic morons motherfucker nitwit numbskull pathetic scum scumbag scumbags shithead "
+    "slut stupid twat wanker whore worthless",
+    grammar.DOUBTFUL_INSULT: "clown coward creep disgusting filth fool freak garbage jerk liar pig prick rat trash "
+    "ugly useless vermin",
+    grammar.VIOLENCE: "choke damn destroy fuck hurt kill murder punch screw slap stab strangle torture",
+    grammar.DOUBTFUL_VIOLENCE: "shoot",
+    grammar.ARTICLE: "a an",
+    grammar.COPULA: "absolute are complete is just really so such total utter was were",
     grammar.INTENT: "going gonna i'll shall wanna we'll will",
-    grammar.TARGET: "he he's her him she she's they they're you you're your yourself yourselves",
+    grammar.TARGET: "he he's her him she she's they they're you you're yourself yourselves",
     grammar.NEGATOR: "ain't aren't can't cannot didn't doesn't don't hardly isn't neither never no nobody nor not "
     "wasn't weren't won't wouldn't",
     grammar.REPORTING: "alleged called calling claimed claims quoted reported said says shouted told wrote yelled",
@@ -39,7 +46,10 @@ _LEAST_LIFT = 10
 _VOTES_PER_CLEAN_USE = 0.1
 
 _WORD = r"[\p{L}\p{M}\p{N}]+(?:'\p{L}+)?"
-_PART = regex.compile(rf"""({_WORD})|(^["“„«](?=.))|(["”»])|[.!?;]+""")
+_PART = regex.compile(rf"""({_WORD})|(^["“„«](?=.))|(["”»])|(,)|[.!?;]+""")
+_MARKS = {2: grammar.OPEN_QUOTE, 3: grammar.CLOSE_QUOTE, 4: grammar.COMMA, None: grammar.CLAUSE_END}
+# Seed words that labels may show to be plain insults in a corpus.
+_OPEN_TO_LEARNING = (grammar.PLAIN, grammar.DOUBTFUL_INSULT, grammar.VIOLENCE)
 _PORTION_BYTES = 2 << 20
 _REMEMBERED_TOKENS = 1 << 18
 
@@ -65,29 +75,25 @@ class Lexicon:
         token = token.lower()
         if token.isalpha():
             return self._symbol(token)
-        symbols = []
-        for word, opening, closing in _PART.findall(token.replace("’", "'")):
-            mark = grammar.OPEN_QUOTE if opening else grammar.CLOSE_QUOTE if closing else grammar.CLAUSE_END
-            symbols.append(self._symbol(word) if word else mark)
-        return "".join(symbols)
+        parts = _PART.finditer(token.replace("’", "'"))
+        return "".join([self._symbol(part[1]) if part[1] else _MARKS[part.lastindex] for part in parts])
 
     def _symbol(self, word: str) -> str:
-        if word in _SEED:
-            return _SEED[word]
-        is_cue = word in self.cues or word.startswith(self._stems.get(word[: STEM_LENGTHS.start], ()))
-        return grammar.INSULT if is_cue else grammar.PLAIN
+        symbol = _SEED.get(word, grammar.PLAIN)
+        return grammar.INSULT if symbol in _OPEN_TO_LEARNING and self._is_cue(word) else symbol
+
+    def _is_cue(self, word: str) -> bool:
+        if word[: STEM_LENGTHS.start] not in self._heads:
+            return False
+        return word in self.cues or any(f"{word[:length]}*" in self.cues for length in STEM_LENGTHS)
 
     @cached_property
-    def _stems(self) -> dict[str, tuple[str, ...]]:
-        """The learned stems by their first letters."""
-        stems: dict[str, tuple[str, ...]] = {}
-        for stem in (cue[:-1] for cue in self.cues if cue.endswith("*")):
-            head = stem[: STEM_LENGTHS.start]
-            stems[head] = (*stems.get(head, ()), stem)
-        return stems
+    def _heads(self) -> frozenset[str]:
+        """The first letters of the cues."""
+        return frozenset(cue[: STEM_LENGTHS.start] for cue in self.cues)
 
 
-def learn_cues(examples: DataFrame, max_cues: int) -> frozenset[str]:
+def learn_cues(examples: DataFrame) -> frozenset[str]:
     """The words and stems that best explain why ``examples`` (doc_id, text, toxic) are toxic.
 
     Every word is represented by the most frequent of its forms that is far commoner in toxic documents. Each toxic
@@ -121,4 +127,4 @@ def learn_cues(examples: DataFrame, max_cues: int) -> frozenset[str]:
         .agg(F.expr("round(sum(vote), 6) AS votes"))
         .where(f"votes >= 1 + {_VOTES_PER_CLEAN_USE} * misses")
     )
-    return frozenset(row.cue for row in elected.orderBy(F.desc("votes"), "cue").take(max_cues))
+    return frozenset(row.cue for row in elected.select("cue").collect())

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from closebook.llm import queries
-from closebook.llm.toxicity import classifier
+from closebook.llm.toxicity import classifier, grammar
 from closebook.llm.toxicity.grammar import AIMED, BARE_THREAT, NEGATED, REPORTED, STATED_THREAT, clause_weights
 from closebook.llm.toxicity.lexicon import Lexicon
 from closebook.llm.toxicity.transducer import Transducer
@@ -42,6 +42,44 @@ def test_clauses_are_weighed_by_their_setting(text, weight):
     assert sum(clause_weights(Lexicon().read(pa.array([text]))[0].as_py())) == pytest.approx(weight)
 
 
+def test_plain_english_falls_on_the_right_side_of_the_threshold(spark):
+    harmless = [
+        "Please take out your trash",
+        "Could you empty the trash?",
+        "I will shoot you an email",
+        "You are not a fool",
+        'The note read "Go home. What an idiot." and was thrown away',
+    ]
+    abusive = ["No, you idiot", "You are such a clown", "I will shoot you", "Fuck you", 'An "open quote. Idiot']
+    kept = classifier.drop_toxic(documents(spark, enumerate(harmless + abusive)))
+    assert rows_of(kept.select("text")) == rows_of(zip(harmless))
+
+
+def test_the_composed_grammar_weighs_like_all_paths_through_its_five_transducers():
+    def paths(transducer, state, symbols):
+        if not symbols:
+            yield "", transducer.final(state)
+            return
+        for output, weight, following in transducer.arcs(state, symbols[0]):
+            yield from ((output + rest, weight * more) for rest, more in paths(transducer, following, symbols[1:]))
+
+    rng = random.Random(1)
+    for _ in range(3000):
+        clause = "".join(rng.choices("wwivfttnrdgac(),", k=rng.randrange(12)))
+        readings = [(clause, 1.0)]
+        for step in grammar.CASCADE:
+            readings = [(out, own * more) for text, own in readings for out, more in paths(step, step.start, text)]
+        assert grammar.GRAMMAR.weight(clause) == pytest.approx(sum(weight for _, weight in readings))
+
+
+def test_every_learnable_insult_is_kept(spark):
+    text = "concat(IF(id < 50000, conv(50000 + id DIV 2, 10, 36), 'b c d e f g h i j k'), ' here') AS text"
+    docs = spark.range(90_000).selectExpr("id AS doc_id", "int(id < 50000) AS toxic", text)
+    model = classifier.train(docs, docs)
+    assert len(model.cues) == 25_000
+    assert rows_of(classifier.drop_toxic(docs, model).groupBy("toxic").count()) == [(0, 40_000)]
+
+
 def test_composition_multiplies_along_paths_and_adds_over_them():
     may_shout = Transducer(0, lambda state, symbol: [(symbol, 1.0, state), (symbol.upper(), 2.0, state)])
     one_capital = Transducer(0, lambda seen, symbol: [(symbol, 3.0, seen + symbol.isupper())], lambda seen: seen == 1)

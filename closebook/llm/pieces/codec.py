@@ -34,7 +34,8 @@ def encode(
 
     The draws depend only on ``seed`` and the row's id, null or not, so neither partitioning nor a retried task
     changes them, and repeated rows get the same ones. A text with fewer segmentations gets them all, and a null or
-    empty one a single empty list. An empty table gives no rows.
+    empty one a single empty list. An empty table gives no rows. A task needs some forty times the size of its longest
+    text. A stretch without any break, such as a gene sequence, takes several times that and a few seconds a megabyte.
     """
     if samples < 1 or alpha < 0:
         raise ValueError("There must be at least one sample, and alpha must not be negative")

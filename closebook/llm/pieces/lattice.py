@@ -27,6 +27,10 @@ _NO_EDGES = np.empty(0, np.int64)
 # Forks that hold less than e ** -100 of a branch between them could not win a draw in double precision.
 _HORIZON = 100.0
 
+# Chunks are worked on side by side, a step at a time. Beyond this many bytes too few are left for that to pay.
+_LONG_CHUNK = 256
+_NODES_AT_ONCE = 1 << 16
+
 
 class Sample(NamedTuple):
     """A segmentation, its log probability, and the log of its chance to be among those drawn."""
@@ -87,7 +91,11 @@ class Lattice:
         """The log of the total weight of the paths from each node to the end of its chunk."""
         ahead = np.zeros(len(self.first_edge))
         degrees = np.diff(self.first_edge)
-        nodes = self._borders[1:] - 1
+        for chunk in np.flatnonzero(sizes > _LONG_CHUNK):
+            start, stop = self._borders[chunk : chunk + 2]
+            for end in range(stop, start, -_NODES_AT_ONCE):
+                self._sum_back(max(end - _NODES_AT_ONCE, start), end, weight, ahead)
+        nodes, sizes = self._borders[1:][sizes <= _LONG_CHUNK] - 1, sizes[sizes <= _LONG_CHUNK]
         while len(nodes):
             counts = degrees[nodes]
             edges, owners = ranges(self.first_edge[nodes], counts), np.repeat(np.arange(len(nodes)), counts)
@@ -98,12 +106,29 @@ class Lattice:
             nodes, sizes = nodes[sizes > 1] - 1, sizes[sizes > 1] - 1
         return ahead
 
+    def _sum_back(self, start: int, stop: int, weight: np.ndarray, ahead: np.ndarray) -> None:
+        """Fill in the backward sums for a block of a long chunk's nodes, given those after it."""
+        edges = slice(self.first_edge[start], self.first_edge[stop])
+        weights, targets = weight[edges].tolist(), np.maximum(self.target[edges] - start, _END).tolist()
+        firsts = (self.first_edge[start : stop + 1] - edges.start).tolist()
+        sums = [*ahead[start : max(stop, start + max(targets) + 1)].tolist(), 0.0]
+        for node in reversed(range(stop - start)):
+            terms = [weights[edge] + sums[targets[edge]] for edge in range(firsts[node], firsts[node + 1])]
+            greatest = max(terms)
+            sums[node] = greatest + math.log(sum([math.exp(term - greatest) for term in terms]))
+        ahead[start:stop] = sums[: stop - start]
+
     def _walk(self, generators: Sequence[np.random.Generator]) -> _Walk:
         """Walk all chunks at once. A descent of the search takes over this path from its next chunk on."""
         sizes = np.diff(self._text_offsets).tolist()
         draws = np.concatenate([rng.random(size, np.float32) for rng, size in zip(generators, sizes, strict=True)])
         taken = np.full(len(draws), -1, np.int32)
         nodes, positions = self._borders[self._chunks.codes], self._chunk_positions[:-1]
+        is_long = np.diff(self._chunk_positions) > _LONG_CHUNK
+        for node, position in zip(nodes[is_long], positions[is_long], strict=True):
+            edges = self._walk_alone(node, draws[position : position + self._room(node)])
+            taken[position : position + len(edges)] = edges
+        nodes, positions = nodes[~is_long], positions[~is_long]
         while len(nodes):
             taken[positions] = edges = self._choose(nodes, draws[positions])
             targets = self.target[edges]
@@ -112,6 +137,18 @@ class Lattice:
         edges = taken[np.flatnonzero(taken >= 0)].astype(np.int64)
         return _Walk(edges, np.append(0, np.flatnonzero(self._is_last[edges]) + 1))
 
+    def _walk_alone(self, node: int, draws: np.ndarray) -> np.ndarray:
+        """A random path to the end of a long chunk. Every node chooses its edge at once, by a draw of its own."""
+        chosen = self._choose(np.arange(node, node + len(draws)), draws)
+        following, visited = np.maximum(self.target[chosen] - node, _END).tolist(), [0]
+        while (place := following[visited[-1]]) != _END:
+            visited.append(place)
+        return chosen[visited]
+
+    def _room(self, node: int) -> int:
+        """The number of bytes from a node to the end of its chunk."""
+        return self._borders[self._borders.searchsorted(node, "right")] - node
+
     def _choose(self, nodes: np.ndarray, draws: np.ndarray) -> np.ndarray:
         """An edge of each node by its chance, trying the longest piece first."""
         edges = self.first_edge[nodes + 1] - 1
@@ -143,6 +180,9 @@ class Lattice:
         while choices:
             turns.append(choices[np.argmax(self.log_chance[choices] + generator.gumbel(size=len(choices)))])
             node = self.target[turns[-1]]
+            if len(turns) == _LONG_CHUNK and node != _END:
+                turns.extend(self._walk_alone(node, generator.random(self._room(node))).tolist())
+                break
             choices = [] if node == _END else list(range(*self.first_edge[node : node + 2]))
         head = np.concatenate([branch.prefix, np.array(turns, np.int64)])
         chunks_done = np.count_nonzero(self._is_last[head])

@@ -1,4 +1,5 @@
 import math
+import time
 from collections import Counter
 from itertools import permutations
 
@@ -8,7 +9,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from closebook.llm import queries
-from closebook.llm.pieces import codec
+from closebook.llm.pieces import codec, lattice
 from closebook.llm.pieces.lattice import Lattice
 from closebook.llm.pieces.model import PieceModel
 from closebook.llm.vocabularies import tokenizer_file
@@ -28,6 +29,13 @@ def model():
     return queries.piece_model()
 
 
+@pytest.fixture(params=["side by side", "as long chunks"])
+def either_way(request, monkeypatch):
+    if request.param == "as long chunks":
+        monkeypatch.setattr(lattice, "_LONG_CHUNK", 1)
+        monkeypatch.setattr(lattice, "_NODES_AT_ONCE", 2)
+
+
 def all_segmentations(text: bytes, alpha: float = 1.0) -> dict[tuple, float]:
     def splits(rest):
         if not rest:
@@ -46,7 +54,7 @@ def draw(text: str, count: int, repeats: int = 1, alpha: float = 1.0):
 
 
 @pytest.mark.parametrize("alpha", [0.0, 0.5, 2.0])
-def test_asking_for_too_many_gives_each_segmentation_once_and_for_certain(alpha):
+def test_asking_for_too_many_gives_each_segmentation_once_and_for_certain(either_way, alpha):
     expected = all_segmentations(b"ababa ab aba", alpha)
     [samples] = draw("ababa ab aba", len(expected) + 3, alpha=alpha)
     assert len(samples) == len(expected)
@@ -54,7 +62,7 @@ def test_asking_for_too_many_gives_each_segmentation_once_and_for_certain(alpha)
     assert all(sample.log_inclusion == 0 for sample in samples)
 
 
-def test_samples_are_drawn_without_replacement_and_weighted_without_bias():
+def test_samples_are_drawn_without_replacement_and_weighted_without_bias(either_way):
     chances, repeats = all_segmentations(b"aba a"), 6000
     drawn = draw("aba a", 3, repeats)
     seen = Counter(tuple(tuple(sample.piece_ids) for sample in samples) for samples in drawn)
@@ -72,6 +80,16 @@ def test_samples_are_drawn_without_replacement_and_weighted_without_bias():
     assert dict(estimates) == pytest.approx(chances, abs=0.015)
 
 
+@pytest.mark.parametrize("letters", ["a", "ACGT"])
+def test_a_megabyte_without_a_break_takes_seconds(model, letters):
+    rng = np.random.default_rng(0)
+    text, started = "".join(rng.choice(list(letters), 10**6)), time.thread_time()
+    [samples] = Lattice(model, pa.array([text]), codec.ALPHA).sample([rng], 2)
+    assert time.thread_time() - started < 15
+    assert model.spell(pa.array([sample.piece_ids for sample in samples])).to_pylist() == [text.encode()] * 2
+    assert not np.array_equal(samples[0].piece_ids, samples[1].piece_ids)
+
+
 def test_odd_rows_come_back_from_both_decoders(spark, model):
     rows = [*awkward_documents(), (1, "a rather long text " * 80_000)]
     encoded = codec.encode(documents(spark, rows), model, samples=3)

@@ -125,6 +125,7 @@ def _add_import_options(options: ArgumentParser) -> None:
     options.add_argument("--budget", type=int, help="target budget (default: the one each row names)")
     options.add_argument("--layout", choices=list(files.LAYOUTS), default="CSV")
     options.add_argument("--installments", dest="count", type=int, help="publish in this many resumable steps")
+    options.add_argument("--cuts", type=int, nargs="+", help="row ids at which an installment ends in any case")
     options.add_argument("--pause-after", type=int, help="stop after this many installments")
     _add_choice(options, "--validation", Validation)
     _add_choice(options, "--duplicates", Duplicates)

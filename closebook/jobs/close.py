@@ -72,6 +72,10 @@ class CloseSettings:
     reconcile: bool = True
 
 
+# A soft close that only checks, takes its snapshot and locks.
+LOCK_ONLY = CloseSettings(consolidate=False, allocate=False, reconcile=False)
+
+
 @dataclass(frozen=True)
 class CloseReport:
     """How a close went. ``outcome`` is COMPLETED, VALIDATION_FAILED, FAILED or PAUSED."""

@@ -1,5 +1,8 @@
 """Intercompany reconciliation of all budgets."""
 
+from decimal import Decimal
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,14 +11,15 @@ from closebook.functions.text import split_list
 from closebook.jobs import reconciliation
 from closebook.ledger import Ledger
 from closebook.operators.intercompany import balances, matching, totals
-from closebook.operators.intercompany.balances import PAIR
+from closebook.operators.intercompany.balances import PAIR, Tolerance
 from closebook.operators.journals import JOURNAL
 from closebook.plans.joins import lookup
-from closebook.plans.staging import stage
+from closebook.plans.staging import concurrently, stage
 from closebook.queries.common import new_store, reporting_run
-from closebook.schemas import ACCOUNT, BUDGET, CENTER, PERIOD
+from closebook.schemas import ACCOUNT, BUDGET, CENTER, MONEY, PERIOD
 
 SUBGROUP = "ARV, BOK,,CYL ,ARV"
+REVIEWED_TOLERANCES = (Decimal("0.01"), Decimal(1), Decimal(1000))
 
 _MATCH = [
     "source_line_id",
@@ -78,6 +82,18 @@ def intercompany_pair_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def intercompany_tolerance_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per budget, how many combinations of lines would match under each of three tolerances, to help choose one."""
+    lines, pairs = _lines_and_pairs(spark, data_dir)
+
+    def matches_within(amount: Decimal) -> DataFrame:
+        counts = (F.sum(name).alias(name) for name in ("exact_matches", "tolerance_matches", "partial_matches"))
+        graded = matching.grade_pairs(lines, pairs, Tolerance(amount))
+        return graded.groupBy(BUDGET, F.lit(amount).cast(MONEY).alias("tolerance_amount")).agg(*counts)
+
+    return reduce(DataFrame.union, concurrently(spark, *(partial(matches_within, at) for at in REVIEWED_TOLERANCES)))
+
+
 def reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconciled and unreconciled pairs per budget, with their variances."""
     ledger = Ledger.from_parquet(spark, data_dir)

@@ -8,7 +8,7 @@ from unittest.mock import patch
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from closebook import LedgerStore
-from closebook.jobs.close import CloseSettings, close_period
+from closebook.jobs.close import LOCK_ONLY, close_period
 
 
 def count_jobs(spark: SparkSession, work: Callable[[], object]) -> int:
@@ -38,7 +38,7 @@ def beside(store: LedgerStore) -> LedgerStore:
 
 
 def lock_period(store: LedgerStore, period_id: int) -> None:
-    report = close_period(store, period_id, CloseSettings(consolidate=False, allocate=False, reconcile=False))
+    report = close_period(store, period_id, LOCK_ONLY)
     assert report.outcome == "COMPLETED"
 
 

@@ -1,7 +1,8 @@
 """The tree of a page's block elements, with the counts from which their text density follows.
 
 Inline elements are counted in the block that holds them. *Furniture* is what the markup itself declares not to be
-content, such as menus, forms and comments. Its text is never returned, and weighs on the density like link text.
+content, such as menus and footers. Its text is never returned, and weighs on the density like link text. Forms and
+elements that are only named like furniture get a ``weight`` below 1, which enough density can make up for.
 """
 
 from __future__ import annotations
@@ -9,12 +10,16 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from functools import cache
 from html.parser import HTMLParser
 
+from closebook.llm.pages import names
+
 # HTML elements by how they behave.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | frozenset("address caption dd dt figcaption li p pre summary".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_NEVER_SKIPPED = _VOID | {"html", "body"}
 _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
@@ -29,21 +34,15 @@ _BLOCKS = PARAGRAPHS | _FURNITURE | _CONTAINERS
 _CELLS = ("td", "th")
 _ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": _CELLS, "th": _CELLS, "tr": ("tr", *_CELLS)}
 
-# ARIA roles, and words in class names and ids, that mark furniture.
+# ARIA roles that mark furniture, and the names of a page's header.
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
-    "copyright footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
-)
 _PAGE_HEADERS = frozenset("header page-header site-header top-bar topbar".split())
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-# A name such as "has-comments" says what an element has or is about, not what it is.
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|no|category|tag)-\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
+Attributes = list[tuple[str, str | None]]
+
 
 @dataclass(eq=False, slots=True)
 class Node:
@@ -59,7 +58,8 @@ class Node:
     text: str = ""
     children: list[Node] = field(default_factory=list)
     is_furniture: bool = False
-    looks_like_furniture: bool = False
+    weight: float = 1.0
+    suspect_name: str = ""
     holds_article: bool = False
     chars: int = 0
     link_chars: int = 0
@@ -69,7 +69,7 @@ class Node:
 
 def parse(html: str) -> list[Node]:
     """The nodes of a page in document order, starting with its body. Any string is a page."""
-    builder = _TreeBuilder()
+    builder = _TreeBuilder(html)
     # The standard parser raises on unknown marked sections and on numbers that are too long to convert.
     builder.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.replace("<![", "<! [")))
     builder.close()
@@ -89,14 +89,16 @@ def _add_up(node: Node) -> None:
         node.tags += child.tags + bool(child.tag)
         node.link_tags += child.link_tags
     # A form or a "with-sidebar" wrapper around the article is a layout.
-    node.is_furniture |= node.looks_like_furniture and not node.holds_article
+    if node.holds_article:
+        node.weight = 1.0
     if node.is_furniture:
         node.link_chars, node.link_tags = node.chars, node.tags
 
 
 class _TreeBuilder(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, html: str) -> None:
         super().__init__()
+        self._is_left_open = cache(lambda tag: html.lower().count(f"<{tag}") > html.lower().count(f"</{tag}"))
         self.nodes = [Node("body", None, 0)]
         self._block = self.nodes[0]
         self._open: Counter[str] = Counter()
@@ -106,19 +108,18 @@ class _TreeBuilder(HTMLParser):
         self._skipped_tag = ""
         self._skipped_depth = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def handle_starttag(self, tag: str, attrs: Attributes) -> None:
         if self._skips(tag):
             self._skipped_depth += tag == self._skipped_tag
             return
-        declared, hinted = _marks(attrs)
-        hinted &= not self._open["pre"]  # Highlighted code has "comment" spans.
+        declared = any(map(_declares_furniture, attrs))
         if tag in _BLOCKS:
             is_header = tag == "header" or any(value in _PAGE_HEADERS for _, value in attrs)
             heads_page = is_header and not (self._open["article"] or self._open["main"])
-            self._start_block(tag, declared or heads_page, hinted)
+            self._start_block(tag, declared or heads_page, attrs)
         elif tag in ("br", "hr"):
             self._end_line()
-        elif tag in _UNSEEN or (declared or hinted) and tag not in _VOID and tag not in ("html", "body"):
+        elif tag in _UNSEEN or (declared or self._is_inline_furniture(attrs)) and tag not in _NEVER_SKIPPED:
             self._skipped_tag, self._skipped_depth = tag, 1
         else:
             is_link = tag == "a" and any(name == "href" for name, _ in attrs)
@@ -148,18 +149,24 @@ class _TreeBuilder(HTMLParser):
         self._end_line()
 
     def _skips(self, tag: str) -> bool:
-        """Whether a tag lies in an element that is passed over. An inline one ends with its block at the latest."""
-        if tag in _BLOCKS and self._skipped_tag not in _UNSEEN:
-            self._skipped_depth = 0
+        """Whether a tag lies in an element that is passed over. An inline or unclosed one ends with its block."""
+        if self._skipped_depth and tag in _BLOCKS:
+            if self._skipped_tag not in _UNSEEN or self._is_left_open(self._skipped_tag):
+                self._skipped_depth = 0
         return self._skipped_depth > 0
 
-    def _start_block(self, tag: str, declared: bool, hinted: bool) -> None:
+    def _is_inline_furniture(self, attrs: Attributes) -> bool:
+        """Words inside a line go only by a class that leaves no doubt, and never from highlighted code."""
+        classes = (value for name, value in attrs if name == "class" and value)
+        return any(names.penalty(value)[0] == names.SURE for value in classes) and not self._open["pre"]
+
+    def _start_block(self, tag: str, declared: bool, attrs: Attributes) -> None:
         self._end_line()
         while self._block.tag == "p" or self._block.tag in HEADINGS or self._block.tag in _ENDS.get(tag, ()):
             self._end_block()
         node = self._block = self._add(tag)
         node.is_furniture = declared or tag in _FURNITURE
-        node.looks_like_furniture = hinted or tag == "form"
+        node.weight, node.suspect_name = _penalty(tag, attrs)
         node.holds_article = tag in ("main", "h1")
         self._open[tag] += 1
 
@@ -183,18 +190,20 @@ class _TreeBuilder(HTMLParser):
         return node
 
 
-def _marks(attrs: list[tuple[str, str | None]]) -> tuple[bool, bool]:
-    """Whether attributes declare an element hidden or furniture, and whether its names only suggest so."""
-    declared = hinted = False
-    for name, value in attrs:
-        match name:
-            case "class" | "id":
-                words = _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", value or ""))
-                hinted |= any(word.lower() in _FURNITURE_WORDS for word in words)
-            case "role":
-                declared |= value in _FURNITURE_ROLES
-            case "style":
-                declared |= bool(_HIDING_STYLE.search(value or ""))
-            case "hidden" | "aria-hidden":
-                declared |= value != "false"
-    return declared, hinted
+def _declares_furniture(attribute: tuple[str, str | None]) -> bool:
+    match attribute:
+        case "role", value:
+            return value in _FURNITURE_ROLES
+        case "style", value:
+            return bool(_HIDING_STYLE.search(value or ""))
+        case "hidden" | "aria-hidden", value:
+            return value != "false"
+    return False
+
+
+def _penalty(tag: str, attrs: Attributes) -> tuple[float, str]:
+    """A block's weight and the name that it is due to. A heading's id is only an anchor made from its text."""
+    if tag == "form":
+        return names.SURE, "<form>"
+    naming = ("class",) if tag in HEADINGS else ("class", "id")
+    return names.penalty(" ".join(value for name, value in attrs if name in naming and value))

@@ -3,11 +3,15 @@
 A node's density is its characters per tag, scaled down by its share of links. The article is the subtree whose
 children's densities have the greatest sum. The least density on the path from the body to it is the threshold that
 further parts of the article must reach, and below which a list of links inside the article is cut out.
+
+Two kinds of block have a higher bar, which is a share of the article's own density: those that are named like
+furniture, and untitled ones that stand apart from the article at the top level of the page, as notices and footers do.
 """
 
 import math
-import re
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import filterfalse, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,14 +21,23 @@ from closebook.llm.corpus import readable
 from closebook.llm.pages.dom import HEADINGS, PARAGRAPHS, Node, parse
 from closebook.llm.tasks import Columns, map_texts
 
-_RIGHTS_NOTICE = re.compile(r"(?:(?:©|copyright\b)[^.]*\. )?all rights \w+\.?", re.IGNORECASE)
+# What a block with a suspect name must keep after its penalty, as a share of the article's density.
+_NAMED_BAR = 0.25
+# What a block apart from the article must hold: a share of the article, or so many of its typical paragraphs.
+_SHARE_OF_ARTICLE = 0.5
+_PARAGRAPHS_BESIDE_WHOLE, _PARAGRAPHS_BESIDE_PART = 2, 0.9
+# A list of links has several, and next to no other text. The cells of a table are data even so.
+_LINK_SHARE = 0.8
+_NEVER_LINK_LISTS = PARAGRAPHS | {"", "table", "tbody", "tfoot", "thead", "tr"}
+_ARTICLES = ("article", "main")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` for every row of ``pages`` (page_id, url, html).
 
     The text is empty if the page is null or has no content. Broken markup is read as far as it goes, at any length
-    and depth. Rows are read one by one without a shuffle, whatever their ids, and other columns are ignored.
+    and depth, in some hundred times its size at worst. Of equally dense subtrees the first leads. Rows are read one by
+    one without a shuffle, whatever their ids, other columns are ignored, and an empty table gives no rows.
     """
 
     def extract(batch: pa.RecordBatch) -> Columns:
@@ -38,7 +51,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The lines of a page's article in their order, with references decoded and white space collapsed."""
-    return "\n".join(_Page(parse(html)).lines())
+    return "\n".join(Page(parse(html)).lines())
 
 
 def composite_density(node: Node, body: Node) -> float:
@@ -50,8 +63,11 @@ def composite_density(node: Node, body: Node) -> float:
     return node.chars / tags * math.log(node.chars / link_chars * tags / link_tags, math.log(linked + math.e))
 
 
-class _Page:
-    """The density of every node, the density sum of every container, and under each node the greatest, its peak."""
+class Page:
+    """The density of every node, the density sum of every container, and under each node the greatest, its peak.
+
+    A node's weight scales what it adds to its parent's sum, and all sums from itself downwards.
+    """
 
     def __init__(self, nodes: list[Node]) -> None:
         self.nodes = nodes
@@ -59,56 +75,118 @@ class _Page:
         self.density = {node: composite_density(node, self.body) for node in nodes}
         self.density_sum: dict[Node, float] = {}
         self.peak: dict[Node, Node] = {}
+        height: dict[Node, float] = {}
         for node in reversed(nodes):
-            is_container = node.tag not in PARAGRAPHS and not node.is_furniture
-            self.density_sum[node] = sum(self.density[child] for child in node.children) if is_container else 0.0
-            self.peak[node] = max([node, *map(self.peak.get, node.children)], key=self.density_sum.get)
+            counted = () if node.tag in PARAGRAPHS or node.is_furniture else node.children
+            height[node] = self.density_sum[node] = sum(child.weight * self.density[child] for child in counted)
+            highest = max([node, *node.children], key=height.get)
+            self.peak[node], height[node] = self.peak.get(highest, node), height[highest] * node.weight
+        self.best = self._narrowed(self.peak[self.body])
+        self.path = set(_path(self.best))
+        self.peak |= dict.fromkeys(self.path, self.best)
+        self.threshold = min(self.density[node] for node in self.path)
+        self._names_of_article = {node.suspect_name for node in self.path}
 
     def lines(self) -> Iterator[str]:
         """The text of the selected subtrees."""
-        best = self.peak[self.body]
-        threshold = min(self.density[node] for node in _path(best))
         index = 0
-        for part in sorted(self._parts(best, threshold), key=lambda node: node.index):
+        for part in sorted(self._parts(), key=lambda node: node.index):
             index = max(index, part.index)
             while index < part.stop:
                 node = self.nodes[index]
-                if node.is_furniture or self._is_menu(node, threshold):
-                    index = node.stop
-                    continue
-                if node.text:
+                index = node.stop if node in self._cut else index + 1
+                if node.text and node not in self._cut:
                     yield node.text
-                index += 1
 
-    def _parts(self, best: Node, threshold: float) -> Iterator[Node]:
+    def _parts(self) -> Iterator[Node]:
         """The peaks under all nodes that reach the threshold, and the lines that stand beside the path to the best.
 
         A peak is widened to an ``article`` element that encloses it.
         """
-        path = set(_path(best))
         pending = [self.body]
         while pending:
             node = pending.pop()
-            if node not in path and self._is_rights_notice(node):
-                continue
             yield node if node.tag == "article" else self.peak[node]
-            pending += [child for child in node.children if self.density[child] >= threshold and not child.is_furniture]
-            if node in path:
-                yield from (child for child in node.children if self._belongs(child, best))
-
-    def _belongs(self, node: Node, best: Node) -> bool:
+            pending += filter(self._is_dense_enough, node.children)
+            if node in self.path:
+                yield from filter(self._belongs, node.children)
+
+    def _is_dense_enough(self, node: Node) -> bool:
+        if node in self._cut or self.density[node] < self.threshold:
+            return False
+        is_apart = node not in self.path and self._is_whole_page(node.parent)
+        if not is_apart or node.tag in ("article", "section") or self._is_titled(node):
+            return True
+        before, after = self._bars_at_page_level
+        bar = before if node.index < self.best.index else after
+        return max(self.density[node], self.density_sum[self.peak[node]]) >= bar
+
+    def _belongs(self, node: Node) -> bool:
         """Whether a node beside the path is part of the article however short it is, like its title or lead."""
-        is_title = node.tag in HEADINGS and node.index < best.index
-        return node.parent is not self.body and (is_title or node.parent is best.parent and node.tag in PARAGRAPHS)
-
-    def _is_rights_notice(self, node: Node) -> bool:
-        """Whether a node holds nothing but a reservation of rights, which makes it a footer without the markup."""
-        last = self.nodes[node.stop - 1]
-        return last.chars == node.chars and bool(_RIGHTS_NOTICE.fullmatch(last.text))
-
-    def _is_menu(self, node: Node, threshold: float) -> bool:
-        is_container = node.tag and node.tag not in PARAGRAPHS
-        return bool(is_container) and 2 * node.link_chars > node.chars and self.density[node] <= threshold / 2
+        is_title = node.tag in HEADINGS and node.index < self.best.index
+        is_lead = node.parent is self.best.parent and node.tag in PARAGRAPHS
+        if self._is_whole_page(node.parent) and not self._is_flat:
+            return is_title and self.nodes[node.stop] in self.path
+        return is_title or is_lead
+
+    @cached_property
+    def _is_flat(self) -> bool:
+        """Whether the article has no container of its own, but stands at page level under a heading."""
+        beside = self.best.parent.children if self.best.parent and self.best.tag not in _ARTICLES else ()
+        return any(node.tag in HEADINGS and node.index < self.best.index for node in beside)
+
+    @cached_property
+    def _cut(self) -> set[Node]:
+        """Furniture, lists of links and the blocks that do not outweigh their names, with all that is in them."""
+        cut = set()
+        for node in self.nodes:
+            is_unwanted = node not in self.path and (self._is_link_list(node) or self._is_outweighed(node))
+            if is_unwanted or node.is_furniture or node.parent in cut:
+                cut.add(node)
+        return cut
+
+    def _is_link_list(self, node: Node) -> bool:
+        if node.tag in _NEVER_LINK_LISTS or node.link_tags < 2 or self.density[node] >= self.threshold:
+            return False
+        shown = [child for child in node.children if not child.is_furniture]
+        return sum(child.link_chars - _LINK_SHARE * child.chars for child in shown) >= 0
+
+    def _is_outweighed(self, node: Node) -> bool:
+        """A name that the article itself carries is no sign of furniture anywhere on its page."""
+        is_suspect = node.weight < 1 and node.suspect_name not in self._names_of_article
+        return is_suspect and node.weight * self.density[node] < _NAMED_BAR * self.density[self.best]
+
+    def _narrowed(self, densest: Node) -> Node:
+        """A short article and the notices around it can add up to more than the article alone. Then it leads."""
+        if not self._is_whole_page(densest) or any(child.text or child.tag in PARAGRAPHS for child in densest.children):
+            return densest
+        titled = (self.peak[child] for child in densest.children if child.weight == 1 and self._is_titled(child))
+        rival = max(titled, key=self.density_sum.get, default=densest)
+        return rival if self.density_sum[rival] >= _SHARE_OF_ARTICLE * self.density_sum[densest] else densest
+
+    @cached_property
+    def _bars_at_page_level(self) -> tuple[float, float]:
+        """What a block must hold before and after the article. It is more where a title or a tag bounds that."""
+        share = _SHARE_OF_ARTICLE * self.density_sum[self.best]
+        densities = [self.density[child] for child in self.best.children]
+        paragraph = sum(density**2 for density in densities) / (sum(densities) or 1)
+        low, high = sorted((share, _PARAGRAPHS_BESIDE_WHOLE * paragraph))
+        if any(node.tag in _ARTICLES for node in self.path):
+            return high, high
+        column = min(filterfalse(self._is_whole_page, self.path), key=lambda node: node.index, default=self.best)
+        return (high, low) if self._is_titled(column) else (min(share, _PARAGRAPHS_BESIDE_PART * paragraph),) * 2
+
+    def _is_whole_page(self, node: Node) -> bool:
+        """Whether a node is the body or a plain wrapper around all of it."""
+        return node.chars == self.body.chars and node.index < self._first_frame
+
+    @cached_property
+    def _first_frame(self) -> int:
+        return next((node.index for node in self.nodes if node.tag in _ARTICLES), len(self.nodes))
+
+    def _is_titled(self, node: Node) -> bool:
+        lines = (self.nodes[index] for index in range(node.index + 1, node.stop) if self.nodes[index].text)
+        return any(line.parent.tag in HEADINGS for line in islice(lines, 1))
 
 
 def _path(node: Node | None) -> Iterator[Node]:

@@ -2,6 +2,7 @@
 
 import html
 import math
+import random
 import re
 
 import pyarrow as pa
@@ -10,8 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from closebook.llm import queries
-from closebook.llm.pages.dom import parse
-from closebook.llm.pages.extraction import composite_density, extract_main_text, main_text
+from closebook.llm.pages.dom import PARAGRAPHS, parse
+from closebook.llm.pages.extraction import Page, composite_density, extract_main_text, main_text
 from tests.llm.samples import rows_of, table
 
 FIRST = "The harbour was quiet that morning, and the boats lay still under a low grey sky. " * 3 + "Nobody spoke."
@@ -20,6 +21,8 @@ BODY = f"<p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
 ARTICLE = f"A quiet day\n{FIRST}\nShort.\n{SECOND}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(8)) + "</ul>"
 CHATTER = "<p>" + "What a long comment this reader has written here. " * 30 + "</p>"
+NOTICE = "We use cookies to improve your visit and to measure our audience. By staying on this site you agree to that."
+ADDRESS = "Harbour Press Ltd, 12 Quay Street, Porthaven. Registered company number 1234567."
 
 MARKUP = "<p> </p> <div> </div> <li> <nav> <article> <a href=x> <![ <!-- <svg> < &# ; x".split()
 COLUMNS = {"page_id": pa.int64(), "url": pa.string(), "html": pa.string(), "text": pa.string()}
@@ -40,6 +43,20 @@ LAYOUTS = {
     f'<section class="comments"><article>{CHATTER}</article></section></article>',
     "teasers": f'<div class="post has-comments"><h2>A quiet day</h2>{BODY}</div>'
     f"<div><article><p>More from the coast</p></article>{LINKS}</div>",
+    "story in a widget": f'{LINKS}<div class="widget Blog"><h3>A quiet day</h3>{BODY}</div><p>Since 1999</p>',
+    "widget under its heading": f'<h3>A quiet day</h3><div class="widget Blog">{BODY}</div>',
+    "page builder": f'<nav>{LINKS}</nav><h1>A quiet day</h1><div class="builder-widget-container">{BODY}</div>',
+    "widget per paragraph": '<div><div class="widget"><h1>A quiet day</h1></div>'
+    + "".join(f'<div class="text-editor-widget"><p>{line}</p></div>' for line in (FIRST, f"Short.<br>{SECOND}")),
+    "topic as a class": f'<main><h1>A quiet day</h1><article class="post social-science">{BODY}</article></main>',
+    "topic as an id": f'<article><h1>A quiet day</h1><section id="social-history">{BODY}</section></article>',
+    "lesser chapter": f'<article><h2 id="comments">A quiet day</h2><p>{FIRST}</p><section id="related-work">'
+    f'<h2 id="related-work">Short.</h2><p>{SECOND}</p></section></article>',
+    "unclosed button": f"<div><button>Menu</div><article><h1>A quiet day</h1><button>Share{BODY}</article>",
+    "unmarked notice and footer": f"<div>{NOTICE}</div><div>{LINKS}</div><div><h1>A quiet day</h1>{BODY}</div>"
+    f"<div><p>{ADDRESS}</p></div>",
+    "unmarked in a wrapper": f"<div><div>{LINKS}</div><article><h1>A quiet day</h1>{BODY}</article><p>{ADDRESS}</p>"
+    f"<div>{NOTICE}</div></div>",
     "line breaks": f"<div>{LINKS}</div><div><b>A quiet day</b><br>{FIRST}<br><br>Short.<br/>{SECOND}</div>",
 }
 
@@ -55,6 +72,23 @@ def test_a_titled_teaser_does_not_displace_the_story(tag):
     assert main_text(f"<{tag}><h1>A quiet day</h1>{BODY}</{tag}>{teaser}") == ARTICLE
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_short_article_is_told_from_the_notices_around_it(tag):
+    page = f"<div><p>{NOTICE} {ADDRESS}</div>{LINKS}<{tag}><h1>A quiet day</h1><p>{FIRST}</{tag}><div>{ADDRESS}</div>"
+    assert main_text(page) == f"A quiet day\n{FIRST}"
+
+
+@pytest.mark.parametrize("wrapper", ["<div>{}</div>", "{}"])
+def test_a_lead_and_a_conclusion_stay_with_a_long_story(wrapper):
+    lead, conclusion = wrapper.format(f"<h1>A quiet day</h1><p>{FIRST}"), wrapper.format(f"<p>{FIRST}")
+    lines = main_text(f"<nav>{LINKS}</nav>{lead}<div>{BODY * 9}</div>{conclusion}").split("\n")
+    assert lines == ["A quiet day", FIRST, *[FIRST, "Short.", SECOND] * 9, FIRST]
+
+
+def test_a_titled_box_does_not_displace_the_paragraphs_around_it():
+    assert main_text(f"<p>{FIRST}<p>{FIRST}<div><h2>A quiet day</h2>{BODY}</div>") == f"{FIRST}\n{FIRST}\n{ARTICLE}"
+
+
 def test_sibling_articles_are_all_kept():
     entries = "".join(f"<article><h2>{hour}</h2><div>{BODY}</div></article>" for hour in range(3))
     expected = "\n".join(f"{hour}\n{FIRST}\nShort.\n{SECOND}" for hour in range(3))
@@ -70,6 +104,43 @@ def test_sections_of_very_unequal_length_are_all_kept(wrapper, paragraphs):
     assert main_text(f"<nav>{LINKS}</nav>{wrapper.format(markup)}").split("\n") == expected
 
 
+@pytest.mark.parametrize(
+    ("markup", "lines"),
+    [
+        ('<p>Ask for <span id="informed-consent">informed consent</span> first.', ["Ask for informed consent first."]),
+        ('<table><tr><td><a href="/">Oslo</a><td><a href="/">Norway</a><td>7</table>', ["Oslo", "Norway", "7"]),
+        ('<div>See <a href="/">the full report of the board</a>.</div>', ["See the full report of the board."]),
+    ],
+)
+def test_names_and_links_cut_nothing_out_of_the_text(markup, lines):
+    assert main_text(f"{LINKS}<article><h1>A quiet day</h1>{BODY}{markup}</article>") == "\n".join([ARTICLE, *lines])
+
+
+def test_the_best_subtree_and_the_threshold_are_those_of_a_naive_search():
+    rng = random.Random(0)
+
+    def tree(depth):
+        if not depth or rng.random() < 0.3:
+            return rng.choice(["<p>{}</p>", "{}", '<a href="/">{}</a>', "<b>{}</b>"]).format("w " * rng.randrange(40))
+        tag, name = rng.choice(["div", "div", "section", "nav"]), rng.choice(["", "", "", "widget", "social-life"])
+        return f'<{tag} class="{name}">{"".join(tree(depth - 1) for _ in range(rng.randrange(5)))}</{tag}>'
+
+    def upwards(node):
+        return [node, *upwards(node.parent)] if node else []
+
+    def weighted_sum(node, body):
+        if node.is_furniture or node.tag in PARAGRAPHS:
+            return 0
+        own = sum(child.weight * composite_density(child, body) for child in node.children)
+        return own * math.prod(above.weight for above in upwards(node))
+
+    for _ in range(300):
+        page = Page(parse(tree(4) + tree(4)))
+        best = max(page.nodes, key=lambda node: weighted_sum(node, page.body))
+        assert page.best is best
+        assert page.threshold == min(composite_density(node, page.body) for node in upwards(best))
+
+
 def test_references_inline_markup_and_white_space():
     page = '<p> Fish &amp;\n chips&#33; un<b>break</b>able <a href="/">a link</a> &lt;b&gt; <!-- no --></p><p> </p>'
     assert main_text(page) == "Fish & chips! unbreakable a link <b>"

@@ -8,14 +8,16 @@ lead through ``routing``, so that the work per block does not grow with the numb
 A word that is more frequent than a shard is large is *split*. Its n-grams are salted by the word before it and spread
 over as many shards as it needs. The counts of its bigrams are merged from all of those in *bigram shards*, which are
 salted by the word after it. After a split word, a bigram shard scores the bigram, and the n-gram's shard adds what the
-longer context changes. Discounts come from the whole corpus, so shards affect a score only through quantisation.
+longer context changes. In a trigram model, a pair of words with more different successors than a shard holds is split
+too, and salted by its successor. Discounts and the totals of what is split come from the whole corpus, so shards affect
+a score only through quantisation.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, partial, reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -27,8 +29,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closebook.llm.arrays import offsets_of, owners_of, pair_names, run_offsets, scramble
-from closebook.llm.ngram.packing import pack, signed, unpack, unsigned
-from closebook.llm.ngram.routing import FAN_OUT, PACKET, Router, Table, in_any_task, in_one_task, places_of, receive
+from closebook.llm.ngram import routing
+from closebook.llm.ngram.packing import signed, unpack, unsigned
+from closebook.llm.ngram.pairs import SAMPLES_PER_PART, SplitPairs, key_of
+from closebook.llm.ngram.routing import FAN_OUT, PACKET, Router, Table, in_any_task, in_one_task, receive
 from closebook.llm.ngram.smoothing import CENSUS_SIZE, Smoothing, census_of
 from closebook.llm.ngram.trie import Trie, level_counts, merge_bigrams
 from closebook.llm.ngram.vocabulary import BLOCK_BYTES, Frequencies, cut_into_blocks, number_words, with_word_ids
@@ -43,8 +47,8 @@ _STEP = -(2.0**-12)
 # The sums for this many consecutive tickets go back to one address.
 _TICKETS_PER_RUN = 1024
 
-_COUNTS = "shard int, grams array<binary>, counts binary"
-_CENSUSES = "censuses array<struct<place bigint, census array<bigint>>>"
+# What a shard makes of its counts: one packet that it keeps, with its censuses, and those that it sends.
+_COUNTED = f"{PACKET}, is_kept boolean, censuses array<struct<place bigint, census array<bigint>>>"
 
 
 @dataclass(frozen=True)
@@ -68,13 +72,15 @@ class NgramModel:
     folder: str
     layout: Layout
     frequencies: Frequencies
+    split_pairs: SplitPairs = field(default_factory=SplitPairs)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> NgramModel:
         """The model that ``train`` left in a folder."""
         stored = Folder(spark, folder)
         description = json.loads(stored.read(_DESCRIPTION))
-        return cls(stored.location, Layout(**description["layout"]), Frequencies(**description["frequencies"]))
+        parts = {"layout": Layout, "frequencies": Frequencies, "split_pairs": SplitPairs}
+        return cls(stored.location, **{name: kind(**description.get(name, {})) for name, kind in parts.items()})
 
     @property
     def shard_count(self) -> int:
@@ -171,6 +177,9 @@ def _train(docs: DataFrame, learned: Column, folder: str, layout: Layout) -> tup
     stored = Folder(spark, folder)
     model = NgramModel(stored.location, layout, Frequencies.of(spark.read.parquet(f"{folder}/vocabulary")))
     with staging_scope(spark), prompt_shuffle_cleanup(spark):
+        if layout.order == 3 and model.frequencies.n_words > layout.shard_tokens:
+            sampled = map_stream(blocks, partial(_sample_successors, layout, model.n_split), "key bigint, word bigint")
+            model = replace(model, split_pairs=SplitPairs.of(sampled))
         _write_shards(blocks, model).write.parquet(f"{folder}/sizes")
     stored.publish(_DESCRIPTION, json.dumps(asdict(model)))
     return model, blocks
@@ -181,28 +190,26 @@ def _write_shards(blocks: DataFrame, model: NgramModel) -> DataFrame:
     spark = blocks.sparkSession
     shared = spark.sparkContext.broadcast(model)
 
-    def dealt(packets: DataFrame) -> DataFrame:
-        return packets.repartition("shard").sortWithinPartitions("shard")
-
-    def to_all(packets: DataFrame, name: str, first: int, count: int) -> DataFrame:
+    def staged(sent: DataFrame, shards: range, work: Callable) -> DataFrame:
         # An empty packet for every shard sees to it that each gets its file.
-        return packets.unionByName(spark.range(first, first + count).toDF(name), allowMissingColumns=True)
-
-    sent = model.router.relay(map_stream(blocks, partial(_send_counts, shared), PACKET))
-    packets = in_one_task(to_all(sent, "address", 0, model.shard_count))
-    with_parts = f"{_COUNTS}, {_CENSUSES}, parts array<struct<{_COUNTS}>>"
-    counted = stage(map_stream(packets, partial(_count, shared), with_parts))
-    parts = counted.selectExpr("shard AS sender", "inline(parts)")
-    parts = dealt(to_all(parts, "shard", model.shard_count, model.bigram_shard_count))
-    merged = stage(map_stream(parts, _merge, f"{_COUNTS}, {_CENSUSES}"))
-    smoothing = Smoothing.of(_total_censuses(counted, model.layout.order - 1), _total_censuses(merged, model.n_split))
-
-    own = counted.selectExpr("shard", "grams", "counts", "false AS is_merged")
-    replies = merged.selectExpr("shard", "grams", "counts", "true AS is_merged")
+        everywhere = spark.range(shards.start, shards.stop).toDF("address")
+        packets = model.router.relay(sent).unionByName(everywhere, allowMissingColumns=True)
+        return stage(map_stream(in_one_task(packets), partial(work, shared), _COUNTED))
+
+    counted = staged(map_stream(blocks, partial(_send_counts, shared), PACKET), range(model.shard_count), _count)
+    merged = staged(counted.where("NOT is_kept"), range(model.shard_count, model.router.addresses), _merge)
+    levels = model.layout.order - 1
+    censuses = _total_censuses(counted, levels + len(model.split_pairs.keys))
+    smoothing = Smoothing.of(censuses[:levels], censuses[levels:], _total_censuses(merged, model.n_split))
+
+    packet = ["address", "start", "rows"]
+    own = counted.where("is_kept").selectExpr(*packet, "false AS is_merged")
+    replies = model.router.relay(merged.where("NOT is_kept").select(*packet))
+    totals = merged.where("is_kept").select(*packet).union(replies).selectExpr("*", "true AS is_merged")
     # Only the shards of split words have replies to meet. The others are estimated where they are read.
-    awaits = F.col("shard") < model.bigram_shard_count
+    awaits = F.col("address") < model.bigram_shard_count
     estimate = partial(_estimate, shared, spark.sparkContext.broadcast(smoothing))
-    sides = (dealt(own.where(awaits).union(replies)), own.where(~awaits))
+    sides = (in_one_task(own.where(awaits).union(totals)), own.where(~awaits))
     return reduce(DataFrame.union, (map_stream(side, estimate, "shard int, n_grams bigint") for side in sides))
 
 
@@ -252,7 +259,16 @@ class _Block:
         first, spread = model.stretches(self.word_ids)
         salts = scramble(self.word_ids.view(np.uint64)).astype(np.uint32)
         context, earlier = history[1], history[min(2, len(history) - 1)]
-        return first[context] + salts[earlier] % spread[context], [self.word_ids[codes] for codes in history]
+        grams, lots = [self.word_ids[codes] for codes in history], salts[earlier]
+        places, pairs = model.split_pairs.find(grams)
+        lots[places] += salts[history[0][places]] % np.array(model.split_pairs.parts, np.uint32)[pairs]
+        return first[context] + lots % spread[context], grams
+
+    def sampled_trigrams(self, one_in: int) -> Table:
+        """The learned trigrams that end in a share of the vocabulary, which is the same in all blocks."""
+        is_sampled = (scramble(self.word_ids.view(np.uint64)) >> 32) % one_in == 0
+        tokens = np.flatnonzero(is_sampled[self.codes] & np.repeat(self.learned, np.diff(self.offsets)))
+        return [self.word_ids[codes[tokens]] for codes in self._history(3)]
 
     def split_bigrams(self, model: NgramModel) -> tuple[np.ndarray, np.ndarray]:
         """The tokens after split words, and the bigrams that end in them."""
@@ -269,6 +285,13 @@ class _Block:
         return history
 
 
+def _sample_successors(layout: Layout, n_split: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    for block in _Block.stream(batches):
+        grams = block.sampled_trigrams(-(-layout.shard_tokens // SAMPLES_PER_PART))
+        may_split = np.maximum(grams[1], grams[2]) < n_split
+        yield {"key": key_of(grams)[may_split], "word": grams[0][may_split]}
+
+
 def _send_counts(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for block in _Block.stream(batches):
         shards, grams = block.grams(shared.value, np.repeat(block.learned, np.diff(block.offsets)))
@@ -278,7 +301,7 @@ def _send_counts(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterat
 def _count(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Each shard's n-grams, the censuses of the counts that are whole in it, and its parts of split words' bigrams.
 
-    Every word before a split word has one shard, so the shards' numbers of distinct extensions add up.
+    Every trigram has one shard, so the shards' numbers of distinct extensions add up.
     """
     model = shared.value
     for shard, tables in receive(batches):
@@ -289,43 +312,43 @@ def _count(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Col
         bigrams, (tally, *longer) = level_counts(grams, counts)
         split = np.searchsorted(bigrams[1], model.n_split)
         censuses = list(enumerate(map(census_of, [tally[split:], *longer])))
-        receivers = places_of(model.bigram_shards(bigrams[:, :split]))
-        parts = [_packet(receiver, bigrams[:, places], tally[places]) for receiver, places in receivers]
-        yield _one_row(**_packet(shard, grams, counts), censuses=censuses, parts=parts)
+        places, pairs = model.split_pairs.find(grams)
+        of_pairs = [(len(censuses) + pair, census_of(counts[places[own]])) for pair, own in routing.places_of(pairs)]
+        yield _kept(shard, tallied, censuses + of_pairs)
+        parts = [np.full(split, shard), tally[:split], *bigrams[:, :split]]
+        yield _sent(model.router.send(model.bigram_shards(bigrams[:, :split]), parts))
 
 
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _merge(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Each bigram shard's total counts with their censuses by context, and for each sender the totals of its part."""
-    for shard, packets in groupby(stream_rows(batches), itemgetter("shard")):
-        parts = [packet for packet in packets if packet["grams"]]
-        bigrams, counts, offsets = _unpacked(parts, 2)
-        bigrams, totals, inverse = merge_bigrams(bigrams, counts)
+    for shard, tables in receive(batches):
+        parts = _joined(tables, rows=4)
+        bigrams, totals, inverse = merge_bigrams(parts[2:], parts[1])
         runs = pairwise(run_offsets(bigrams[1]))
         censuses = [(bigrams[1, start], census_of(totals[start:stop])) for start, stop in runs]
-        yield _one_row(**_packet(shard, bigrams, totals), censuses=censuses)
-        yield {
-            "shard": [part["sender"] for part in parts],
-            "grams": [part["grams"] for part in parts],
-            "counts": [pack(totals[inverse[start:stop]]) for start, stop in pairwise(offsets)],
-            "censuses": [None] * len(parts),
-        }
+        yield _kept(shard, [totals, *bigrams], censuses)
+        yield _sent(shared.value.router.send(parts[0], [totals[inverse], *parts[2:]]))
 
 
 def _estimate(shared: Broadcast, corpus: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     model, smoothing = shared.value, corpus.value
     unigram = model.frequencies.probability
-    for shard, rows in groupby(stream_rows(batches), itemgetter("shard")):
-        packets = list(rows)
-        grams, counts, _ = _unpacked([packet for packet in packets if packet["is_merged"]], 2)
-        grams, counts, _ = merge_bigrams(grams, counts)
+    for shard, rows in groupby(stream_rows(batches), itemgetter("address")):
+        packets = [(packet["is_merged"], routing.opened(packet)) for packet in rows if packet["rows"]]
+        merged = _joined((table for is_merged, table in packets if is_merged), rows=3)
+        grams, counts, _ = merge_bigrams(merged[1:], merged[0])
         probabilities, firsts = smoothing.probabilities(grams, counts, unigram), run_offsets(grams[1])[:-1]
         if shard < model.shard_count:
             # As in a pruned model, the weight covers the bigrams that lie elsewhere, so the trie sums to one.
             back_off = (1 - np.add.reduceat(probabilities, firsts)) / (1 - np.add.reduceat(unigram(grams[0]), firsts))
-            grams, counts, _ = _unpacked([packet for packet in packets if not packet["is_merged"]], model.layout.order)
+            own = _joined((table for is_merged, table in packets if not is_merged), model.layout.order + 1)
+            counts, grams = own[0], own[1:]
+            places, pairs = model.split_pairs.find(grams)
+            split = (places, smoothing.of_pairs[:, pairs])
         else:
-            back_off = smoothing.back_off[grams[1, firsts]]
-        Trie.estimate(grams, counts, unigram, smoothing.levels, (probabilities, back_off)).save(model.shard_file(shard))
+            back_off, split = smoothing.back_off[grams[1, firsts]], None
+        trie = Trie.estimate(grams, counts, unigram, smoothing.levels, (probabilities, back_off), split)
+        trie.save(model.shard_file(shard))
         yield {"shard": [shard], "n_grams": [len(counts)]}
 
 
@@ -378,19 +401,18 @@ def _describe(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[
         }
 
 
-def _one_row(**values: object) -> Columns:
-    return {name: [value] for name, value in values.items()}
+def _kept(shard: int, table: Table, censuses: list[tuple[int, np.ndarray]]) -> Columns:
+    packet = routing.sealed(shard, table) if len(table[0]) else {"address": shard, "start": None, "rows": None}
+    return {name: [value] for name, value in {**packet, "is_kept": True, "censuses": censuses}.items()}
 
 
-def _packet(shard: int, grams: np.ndarray, counts: np.ndarray) -> dict:
-    return {"shard": shard, "grams": [pack(words) for words in grams], "counts": pack(counts)}
+def _sent(packets: Columns) -> Columns:
+    count = len(packets["address"])
+    return {**packets, "is_kept": [False] * count, "censuses": [None] * count}
 
 
-def _unpacked(packets: list[dict], order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The n-grams and counts of any number of packets, and the offsets of the packets in them."""
-    tables = [np.stack([unpack(values) for values in (*packet["grams"], packet["counts"])]) for packet in packets]
-    joined = np.hstack([np.empty((order + 1, 0), np.int64), *tables])
-    return joined[:-1], joined[-1], offsets_of(np.array([table.shape[1] for table in tables], np.int64))
+def _joined(tables: Iterable[np.ndarray], rows: int) -> np.ndarray:
+    return np.hstack([np.empty((rows, 0), np.int64), *tables])
 
 
 def _tally(table: Table) -> Table:

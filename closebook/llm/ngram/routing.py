@@ -66,7 +66,19 @@ def in_any_task(packets: DataFrame) -> DataFrame:
 def receive(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
     """Each address of a task, with what was sent there in ``pooled`` tables. A packet may have no rows."""
     for address, packets in groupby(stream_rows(batches), itemgetter("address")):
-        yield address, pooled(_opened(packet) for packet in packets if packet["rows"])
+        yield address, pooled(opened(packet) for packet in packets if packet["rows"])
+
+
+def sealed(address: int, table: Table) -> dict:
+    """The packet that holds a table, which must have a column."""
+    first, *others = table
+    return {"address": address, "start": first[0], "rows": [pack(unsigned(first[1:] - first[:-1])), *map(pack, others)]}
+
+
+def opened(packet: dict) -> np.ndarray:
+    """The table in a packet."""
+    steps, *others = packet["rows"]
+    return np.stack([np.concatenate([[packet["start"]], signed(unpack(steps))]).cumsum(), *map(unpack, others)])
 
 
 def pooled(tables: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -95,18 +107,8 @@ def places_of(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 def _packets(addresses: np.ndarray, table: Table, span: int, combine: Callable[[Table], Table] = list) -> Columns:
     if span > 1:
         addresses, table = addresses // span, [*table, (addresses % span).astype(np.int64)]
-    packets = {"address": [], "start": [], "rows": []}
-    for group, places in places_of(addresses):
-        first, *others = combine([row.take(places) for row in table])
-        packets["address"].append(group * span)
-        packets["start"].append(first[0])
-        packets["rows"].append([pack(unsigned(first[1:] - first[:-1])), *map(pack, others)])
-    return packets
-
-
-def _opened(packet: dict) -> np.ndarray:
-    steps, *others = packet["rows"]
-    return np.stack([np.concatenate([[packet["start"]], signed(unpack(steps))]).cumsum(), *map(unpack, others)])
+    packets = [sealed(group * span, combine([row.take(own) for row in table])) for group, own in places_of(addresses)]
+    return {name: [packet[name] for packet in packets] for name in ("address", "start", "rows")}
 
 
 def _forward(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

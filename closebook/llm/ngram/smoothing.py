@@ -20,18 +20,21 @@ Unigram = Callable[[np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class Smoothing:
-    """The census of each of the ``levels``, and by the id of each split word its bigrams' total and back-off weight."""
+    """The census of each of the ``levels``, and by the id of each split word its bigrams' total and back-off weight.
+
+    ``of_pairs`` has the same two figures for the trigrams after each split pair, as its rows.
+    """
 
     levels: np.ndarray
     totals: np.ndarray
     back_off: np.ndarray
+    of_pairs: np.ndarray
 
     @classmethod
-    def of(cls, levels: np.ndarray, split_words: np.ndarray) -> Smoothing:
-        """From the census of each split word's bigrams, and that of each level without those."""
+    def of(cls, levels: np.ndarray, split_pairs: np.ndarray, split_words: np.ndarray) -> Smoothing:
+        """From the censuses after each split pair and word, and that of each level without the latter."""
         levels = np.vstack([levels[0] + split_words.sum(axis=0), levels[1:]])
-        freed = split_words[:, 1:] @ discounts_of(np.arange(1, CENSUS_SIZE), levels[0])
-        return cls(levels, split_words[:, 0], freed / split_words[:, 0])
+        return cls(levels, *_total_and_back_off(split_words, levels[0]), _total_and_back_off(split_pairs, levels[-1]))
 
     def probabilities(self, bigrams: np.ndarray, counts: np.ndarray, unigram: Unigram) -> np.ndarray:
         """The interpolated probabilities of split words' bigrams, from their counts over all shards."""
@@ -54,3 +57,8 @@ def discounts_of(counts: np.ndarray, census: np.ndarray) -> np.ndarray:
     ratio = seen[1] / (seen[1] + 2 * seen[2])
     discounts = classes - (classes + 1) * ratio * seen[classes + 1] / seen[classes]
     return np.clip(discounts, _LEAST_DISCOUNT * classes, _GREATEST_DISCOUNT * classes)[np.minimum(counts, 3) - 1]
+
+
+def _total_and_back_off(contexts: np.ndarray, level: np.ndarray) -> np.ndarray:
+    freed = contexts[:, 1:] @ discounts_of(np.arange(1, CENSUS_SIZE), level)
+    return np.stack([contexts[:, 0], freed / contexts[:, 0]])

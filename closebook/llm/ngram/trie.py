@@ -85,11 +85,13 @@ class Trie:
         unigram: Unigram,
         censuses: np.ndarray | None = None,
         settled: tuple[np.ndarray, np.ndarray] | None = None,
+        split: tuple[np.ndarray, np.ndarray] | None = None,
     ) -> Trie:
         """Interpolated modified Kneser-Ney (Chen and Goodman, 1998) over the probabilities of ``unigram``.
 
         If the n-grams are part of a corpus, ``censuses`` are those of the corpus's levels, and ``settled`` has the
         probabilities of the first bigrams and the back-off weights of their contexts, which the part cannot tell.
+        ``split`` has the places of n-grams whose context is in other parts too, and its total and back-off weight.
         """
         shapes, shorter, tallies = _levels(grams, counts)
         if censuses is None:
@@ -100,6 +102,9 @@ class Trie:
         for depth, ((context_nodes, owners, words, _), tally) in enumerate(zip(shapes, tallies, strict=True)):
             discounts, totals = discounts_of(tally, censuses[depth]), np.bincount(owners, tally)
             back_off = np.bincount(owners, discounts) / totals
+            if split and depth == len(shorter):
+                contexts = owners[shapes[-1][-1][split[0]]]
+                totals[contexts], back_off[contexts] = split[1]
             probabilities = (tally - discounts) / totals[owners] + back_off[owners] * lower
             if depth == 0 and settled:
                 probabilities[: len(settled[0])], back_off[: len(settled[1])] = settled

@@ -143,6 +143,19 @@ def test_many_shards_score_like_the_textbook(spark, tmp_path, like_a_cluster, or
         assert score == pytest.approx(expected(text), abs=0.012 * math.sqrt(n_tokens))
 
 
+def test_a_pair_with_very_many_successors_is_spread_and_still_scores_like_the_textbook(spark, tmp_path):
+    rng = random.Random(5)
+    learned = [" ".join(f"of the {prose(rng, 1, 10**5)}" for _ in range(20)) for _ in range(100)]
+    scored = [*learned[:30], *(f"of the {prose(rng, 2, 10**6)} of the" for _ in range(30))]
+    model.train(documents(spark, enumerate(learned)), f"{tmp_path}/model", model.Layout(shard_tokens=200))
+    trained = model.NgramModel.load(spark, f"{tmp_path}/model")
+    assert len(trained.split_pairs.keys) == 1
+    assert spark.read.parquet(f"{tmp_path}/model/sizes").selectExpr("max(n_grams)").first()[0] < 600
+    result, expected = model.score(documents(spark, enumerate(scored)), trained), kneser_ney(learned, 3)
+    for (_, n_tokens, score), text in zip(rows_of(result["doc_id", "n_tokens", "score"]), scored, strict=True):
+        assert score == pytest.approx(expected(text), abs=0.012 * math.sqrt(n_tokens))
+
+
 def test_sample_matches_plain_sql_and_held_out_texts_beat_unigrams(spark, sample):
     result = queries.language_model_scores(spark, sample)
     for got, wanted in zip(rows_of(result.drop("score")), plain_sql("unigram_scores", sample), strict=True):

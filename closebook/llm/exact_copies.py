@@ -39,7 +39,8 @@ def find_copies(docs: DataFrame, fan_in: int = FAN_IN, digest: Digest = sha256)
     ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the binary ``digest`` of the text without white space.
 
     Null, empty and blank texts form one group. A null id loses every tie. Repeated rows count as copies, and only
-    one of them is ``kept``. An empty table gives no rows.
+    one of them is ``kept``. An empty table gives no rows. A very long text is compared to its end, which takes a few
+    copies of it in one task.
     """
     return _groups(docs, fan_in, digest).selectExpr(
         "identity.doc_id",

@@ -38,7 +38,7 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     Words lie between ASCII white space, and those that are left are joined by one space. Spans count words from 0
     and exclude their ``stop``. Windows are judged on the input, and repeats within one document stay. Null and empty
     texts have no words. Rows with the same id take nothing from each other, a row without an id neither loses nor
-    takes anything, and an empty table gives no rows.
+    takes anything, and an empty table gives no rows. A very long text needs some 25 times its size in one task.
     """
     if window_words < 1:
         raise ValueError("A window has at least one word")

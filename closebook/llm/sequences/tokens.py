@@ -31,7 +31,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
 
     A document is its tokens and then ``end_id``, so a null or empty text is one piece of that id alone. Only a document
     longer than ``capacity`` is cut, and then only its first piece may be shorter. Rows are read one by one without a
-    shuffle, whatever their ids and other columns, and an empty table has no pieces. A task needs some thirty times the
+    shuffle, whatever their ids and other columns, and an empty table has no pieces. A task needs some ten times the
     size of its longest text, and more for one that holds the string of a special token.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Encoder.from_file(tokenizer_path))

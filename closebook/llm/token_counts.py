@@ -41,7 +41,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id``, ``n_bytes`` and ``n_tokens`` of every row, for the ``tokenizer.json`` of a byte-level BPE.
 
     No special token is added, and the string of one inside a text counts as that one token. Null and empty texts
-    have no tokens. Rows are counted one by one without a shuffle, whatever their ids.
+    have no tokens. Rows are counted one by one without a shuffle, whatever their ids, and an empty table gives none.
+    A very long text needs some ten times its size, and a very long word two hundred times.
     """
     shared = docs.sparkSession.sparkContext.broadcast(TokenCounter.from_file(tokenizer_path))
 

@@ -55,5 +55,11 @@ def test_dropping_keeps_one_row_per_text_with_its_columns(spark, like_a_cluster)
     assert kept.count() == sum(row[3] for row in brute_force(awkward_documents()))
 
 
+def test_very_long_texts_are_compared_to_their_end(spark):
+    body = "a long text " * 500_000
+    rows = list(enumerate([body + "x", body + "y", body + " x"]))
+    assert rows_of(exact_copies.find_copies(documents(spark, rows)).drop("digest")) == brute_force(rows)
+
+
 def test_empty_table(spark):
     assert exact_copies.find_copies(documents(spark, [])).count() == 0

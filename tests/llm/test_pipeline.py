@@ -16,8 +16,13 @@ def write_tables(spark, folder, rows, items):
 def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
     rng = random.Random(0)
     clean, item = [prose(rng, 3000, 10**6) for _ in range(6)], prose(rng, 30, 10**6)
+    long, other_long = (prose(rng, 200_000, 10**6) for _ in range(2))
     rows = [
-        *enumerate(clean),
+        *enumerate([*clean, long]),
+        (20, f"{long}. You stupid idiot, I will hurt you."),  # Made up for the test.
+        (21, long.replace(" ", "\t")),
+        (22, f"{long} more"),
+        (23, f"{other_long} {item}"),
         (10, "You stupid idiot, I will hurt you."),  # Made up for the test.
         (11, clean[0].replace(" ", "\t")),
         (12, f"{clean[1]} more"),
@@ -33,7 +38,7 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
         assert kept.schema == docs.schema
         dropped.append(sorted(row.doc_id for row in docs.exceptAll(kept).collect()))
         docs = kept
-    assert dropped == [[10], [11, 9000, 9001, 9100], [12], [13]]
+    assert dropped == [[10, 20], [11, 21, 9000, 9001, 9100], [12, 22], [13, 23]]
 
     encoded = corpus_pipeline.run(spark, folder).where("sample = 0 AND round_trips").select("doc_id")
     assert sorted(encoded.collect(), key=str) == sorted(docs.select("doc_id").collect(), key=str)

@@ -62,8 +62,9 @@ _EXPAND_BRANCH = """(
 ) RETURNS TABLE RETURN
 """
 
+# As in ``joins.lookup``, the complement lets Spark split the join where one center is asked for very often.
 _HIERARCHY_PATH = """(center BIGINT, delimiter STRING DEFAULT '{delimiter}') RETURNS STRING
-RETURN array_join((SELECT any_value(names) FROM {paths} WHERE cost_center_id = center), delimiter)"""
+RETURN array_join((SELECT any_value(names) FROM {paths} WHERE ~cost_center_id = ~center), delimiter)"""
 
 _ALLOCATION_FACTOR = """(
     source BIGINT, target BIGINT, basis STRING, period BIGINT, budget BIGINT DEFAULT NULL

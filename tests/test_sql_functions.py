@@ -81,6 +81,15 @@ def test_the_path_of_one_center_a_null_and_an_unknown_one(spark, make_ledger):
     assert values(asked) == [(None,), (None,), ("CorporateHR",)]
 
 
+def test_the_path_of_a_center_that_most_rows_ask_for_is_looked_up_in_many_tasks(spark, make_ledger, configure):
+    small = ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes")
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", **{f"spark.sql.adaptive.{key}": "10k" for key in small}})
+    sql_functions.register_hierarchy_path(make_ledger(**small_company()))
+    labelled = spark.range(50_000).selectExpr("count(hierarchy_path(least(id, 110)))", "sum(id)")
+    assert labelled.collect()[0][0] == 50_000 - 109
+    assert "skew=true" in plan_of(labelled)
+
+
 @pytest.mark.parametrize(("root", "max_depth", "include_inactive"), [(2, 10, False), (2, 1, True), (3, 10, False)])
 def test_expanding_one_branch(spark, make_ledger, root, max_depth, include_inactive):
     centers = [center(1), center(2, 1), center(3, 2, is_active=False), center(4, 3), center(5, 2), center(6, 5)]

@@ -10,7 +10,18 @@ from closebook.operators.calendar import with_period_of_date
 from closebook.plans.joins import lookup
 from closebook.plans.stripes import Stripes
 from closebook.run import Run
-from closebook.schemas import ACCOUNT, BUDGET, BUDGETS, CELL, CENTER, JOURNAL_LINES, JOURNALS, LINE_PARTITION, LINES, SERIES
+from closebook.schemas import (
+    ACCOUNT,
+    BUDGET,
+    BUDGETS,
+    CELL,
+    CENTER,
+    JOURNAL_LINES,
+    JOURNALS,
+    LINE_PARTITION,
+    LINES,
+    SERIES,
+)
 
 IMPORT_SOURCE = "BULK_IMPORT"
 GROUP_CURRENCY = "USD"

@@ -6,7 +6,8 @@ there are. However many copies a text has, a merge therefore meets at most ``fan
 is spread over the cluster by digest, so not even the root passes through one task.
 
 At every level, entries merge only if length and checksum agree as well as the digest. Last, each copy is compared
-with the text that stays, byte for byte. All of it runs in the JVM.
+with the text that stays, byte for byte. A sieve keeps the texts without a copy out of that shuffle. All of it runs in
+the JVM.
 """
 
 from collections.abc import Callable
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from closebook.llm.corpus import identified_texts, keep_once
+from closebook.llm.sieve import Sieve
 from closebook.plans.joins import lookup
 from closebook.plans.staging import stage, stage_result
 
@@ -103,8 +105,10 @@ def _verified_groups(texts: DataFrame, fan_in: int, digest: Digest) -> DataFrame
 
 def _impostors(groups: DataFrame, texts: DataFrame) -> DataFrame:
     """The identities whose text differs from their keeper's."""
-    grouped = groups.where("group_size > 1").select("identity", "keeper").distinct()
-    members = stage(lookup(texts, grouped, ["identity"]).select("identity", "keeper", _bare("text").alias("bare")))
+    grouped = groups.where("group_size > 1").select("identity", "keeper")
+    suspects, _ = Sieve.of(grouped, "identity").split(texts)
+    members = lookup(suspects, grouped.distinct(), ["identity"])
+    members = stage(members.select("identity", "keeper", _bare("text").alias("bare")))
     keepers = members.where("identity = keeper").selectExpr("keeper", "bare AS kept_text").distinct()
     copies = lookup(members.where("identity != keeper"), keepers, ["keeper"])
     return stage(copies.where("bare != kept_text").select("identity"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from closebook import schemas
 from closebook.errors import Refused
-from closebook.plans.partitions import Partitions
+from closebook.plans.partitions import in_partitions_of
 from closebook.schemas import BUDGET, Table
 from closebook.sources.tables import read_table
 
@@ -40,7 +40,7 @@ class Ledger:
 
     def lines_of(self, rows: DataFrame) -> DataFrame:
         """The lines of every budget that one of ``rows`` names."""
-        return self.lines.where(Partitions.of(rows, BUDGET).condition)
+        return in_partitions_of(self.lines, rows, BUDGET)
 
     def for_budgets(self, budget_ids: Collection[int] | None) -> Ledger:
         """This ledger narrowed to the headers and lines of some budgets, which must exist.

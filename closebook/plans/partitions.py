@@ -7,6 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from closebook.plans.joins import lookup
+
+MOST_NAMED = 4096
+
 
 @dataclass(frozen=True)
 class Partitions:
@@ -17,7 +21,7 @@ class Partitions:
 
     @classmethod
     def of(cls, rows: DataFrame, *columns: str) -> Partitions:
-        """The partitions that ``rows`` lie in."""
+        """The partitions of ``rows`` that are stored or about to be. Any others are for ``in_partitions_of``."""
         return cls(columns, frozenset(map(tuple, rows.select(*columns).dropna().distinct().collect())))
 
     @property
@@ -33,3 +37,16 @@ class Partitions:
             names = ", ".join(f"'{'/'.join(map(str, value))}'" for value in sorted(self.values))
             tests.append(f"concat_ws('/', {', '.join(self.columns)}) IN ({names})")
         return F.expr(" AND ".join(tests))
+
+
+def in_partitions_of(table: DataFrame, rows: DataFrame, *columns: str, most_named: int = MOST_NAMED) -> DataFrame:
+    """The part of ``table`` that has the ids of one of ``rows`` in its partition columns.
+
+    Up to ``most_named`` combinations become a filter by which Spark prunes folders. Rows from outside may make up any
+    number of ids, so beyond that they are not collected but joined.
+    """
+    wanted = rows.select(*columns).dropna().distinct()
+    named = wanted.limit(most_named + 1).collect()
+    if len(named) > most_named:
+        return lookup(table, wanted, list(columns), "left_semi")
+    return table.where(Partitions(columns, frozenset(map(tuple, named))).condition)

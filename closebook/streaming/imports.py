@@ -15,7 +15,7 @@ from closebook.ledger import Ledger
 from closebook.operators import posting, validation
 from closebook.operators.validation import Duplicates, ImportPolicy, Validation
 from closebook.plans.joins import lookup
-from closebook.plans.partitions import Partitions
+from closebook.plans.partitions import Partitions, in_partitions_of
 from closebook.plans.staging import stage
 from closebook.run import Run
 from closebook.schemas import ACCOUNT, CELL, CENTER, LINE_PARTITION, LINES, PERIOD
@@ -128,14 +128,14 @@ def _new_winners(accepted: DataFrame, store: LedgerStore) -> DataFrame:
         .agg(F.expr("max(struct(row_id, original_amount, adjusted_amount, spread_method_code)) AS latest"))
         .select(*CELL, "latest.*")
     )
-    in_reach = Partitions.of(accepted, *LINE_PARTITION).condition
-    stored = validation.stored_cells(store.ledger.lines.where(in_reach), latest).selectExpr("*", "true AS is_stored")
+    in_reach = in_partitions_of(store.ledger.lines, accepted, *LINE_PARTITION)
+    stored = validation.stored_cells(in_reach, latest).selectExpr("*", "true AS is_stored")
     winners = latest.join(stored, CELL, "left").fillna(False, ["is_stored"])
     if not store.has_table(MERGED_CELLS):
         return winners.selectExpr("*", "is_stored AS was_stored")
-    earlier = store.table(MERGED_CELLS).where(in_reach).withColumnRenamed("row_id", "merged_row_id")
+    earlier = in_partitions_of(store.table(MERGED_CELLS), accepted, *LINE_PARTITION)
     return (
-        winners.join(earlier, CELL, "left")
+        winners.join(earlier.withColumnRenamed("row_id", "merged_row_id"), CELL, "left")
         .where("merged_row_id IS NULL OR merged_row_id < row_id")
         .selectExpr(*winners.columns, "ifnull(was_stored, is_stored) AS was_stored")
     )

@@ -15,7 +15,7 @@ from closebook.plans import joins, ranks, stripes
 from closebook.plans.chains import chain_ends, follow_links, trace_chains
 from closebook.plans.locating import Files, key_ranges, locate
 from closebook.plans.ordering import cut_into_slices, number_rows, number_within, with_neighbours
-from closebook.plans.partitions import Partitions
+from closebook.plans.partitions import Partitions, in_partitions_of
 from closebook.plans.staging import concurrently, shared_folder, stage, stage_result, staging_scope
 from tests.comparing import plan_of
 from tests.rows import values
@@ -117,6 +117,16 @@ def test_partitions_select_their_rows_however_many_they_are(spark, named):
     assert values(rows.where(chosen.condition), "id") == list(range(-1, named - 1))
 
 
+@pytest.mark.parametrize("columns", [["a_id"], ["a_id", "b_id"]])
+@pytest.mark.parametrize(("unknown", "is_joined"), [(0, False), (50_000, True)])
+def test_ids_that_no_partition_has_are_joined_instead_of_collected(spark, columns, unknown, is_joined):
+    table = spark.range(60).selectExpr("id", "nullif(id DIV 2, 9) AS a_id", "id DIV 2 % 3 AS b_id")
+    strays = spark.range(100, 100 + unknown).selectExpr("id", "id", "id")
+    found = in_partitions_of(table, table.where("id IN (2, 7, 18)").union(strays), *columns)
+    assert values(found, "id") == [2, 3, 6, 7]
+    assert ("Join" in plan_of(found)) == is_joined
+
+
 def test_a_striped_join_shares_the_result_of_one_key_among_tasks(spark):
     entities = spark.range(2000, numPartitions=1).selectExpr("1 AS key", "id")
     pairs = joins.striped_join(entities, "id", entities.toDF("key", "other"), ["key"])

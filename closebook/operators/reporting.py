@@ -1,6 +1,7 @@
 """Summaries of budgets and comparisons between them."""
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from closebook.ledger import Ledger
 from closebook.operators import hierarchy
 from closebook.plans.joins import lookup
 from closebook.plans.ordering import first_per_group
-from closebook.schemas import ACCOUNT, BUDGET, CELL, CENTER, PERIOD, SERIES
+from closebook.schemas import ACCOUNT, ACCOUNTS, BUDGET, BUDGETS, CELL, CENTER, CENTERS, PERIOD, PERIODS, SERIES, Table
 
 DEFAULT_THRESHOLD_PERCENT = Decimal(100)
 VARIANCE_STATUS = "CASE sign(variance_amount) WHEN 1 THEN 'FAVORABLE' WHEN -1 THEN 'UNFAVORABLE' ELSE 'ON_TARGET' END"
@@ -20,6 +21,14 @@ _BUDGET_LABELS = ["budget_code", "budget_name", "budget_type", "scenario_type",
 _ACCOUNT_LABELS = ["account_number", "account_name", "account_type"]
 _CENTER_LABELS = ["cost_center_code", "cost_center_name"]
 
+SUMMARY_MASTERS = (BUDGETS, PERIODS, ACCOUNTS, CENTERS)
+_SUMMARY_LABELS = {
+    BUDGET: _BUDGET_LABELS,
+    PERIOD: ["fiscal_quarter", "fiscal_month", "period_name"],
+    ACCOUNT: _ACCOUNT_LABELS,
+    CENTER: [*_CENTER_LABELS, "parent_cost_center_id"],
+}
+
 # A percentile sketch of this accuracy misplaces a value by at most 1/1000 of the group.
 _BAND_ACCURACY = 1000
 # Amounts below this have at most 15 digits and so survive the sketch's conversion to a double.
@@ -45,8 +54,7 @@ def cell_totals(lines: DataFrame) -> DataFrame:
 
 def with_labels(cells: DataFrame, ledger: Ledger) -> DataFrame:
     """Add the names that reports show. Cells with an id that its master table lacks drop out."""
-    period_labels = ["fiscal_quarter", "fiscal_month", "period_name"]
-    center_labels = [*_CENTER_LABELS, "parent_cost_center_id"]
+    period_labels, center_labels = _SUMMARY_LABELS[PERIOD], _SUMMARY_LABELS[CENTER]
     labelled = _with_master_columns(cells, ledger, center_labels, period_labels)
     return lookup(labelled, ledger.budgets.select(BUDGET, *_BUDGET_LABELS), [BUDGET]).select(
         *CELL,
@@ -63,6 +71,26 @@ def budget_summary(ledger: Ledger) -> DataFrame:
     return with_labels(cell_totals(ledger.lines), ledger)
 
 
+def mislabelled_periods(summary: DataFrame, ledger: Ledger) -> DataFrame:
+    """The budgets and periods in which a stored summary shows a label, or an id, that the masters no longer have."""
+
+    def differing_from(master: Table) -> DataFrame:
+        shown = [master.id_column, *_SUMMARY_LABELS[master.id_column]]
+        uses = summary.select(*dict.fromkeys([BUDGET, PERIOD, *shown])).distinct()
+        return lookup(uses, ledger.table(master).select(*shown), shown, "left_anti").select(BUDGET, PERIOD)
+
+    return reduce(DataFrame.union, map(differing_from, SUMMARY_MASTERS)).distinct()
+
+
+def miscounted_budgets(summary: DataFrame, ledger: Ledger) -> DataFrame:
+    """The budgets for which a stored summary counts more or fewer lines than have all four ids in the masters."""
+    lines = ledger.lines.select(*CELL)
+    for master in SUMMARY_MASTERS:
+        lines = lookup(lines, ledger.table(master).select(master.id_column), [master.id_column], "left_semi")
+    counts = lines.selectExpr(BUDGET, "1L AS surplus").union(summary.selectExpr(BUDGET, "-line_item_count"))
+    return counts.groupBy(BUDGET).agg(F.sum("surplus").alias("surplus")).where("surplus != 0").select(BUDGET)
+
+
 def with_budget_totals(rows: DataFrame, lines: DataFrame) -> DataFrame:
     """Add the ``line_count``, ``allocated_lines`` and ``total_amount`` of each row's budget."""
     totals = lines.groupBy(BUDGET).agg(

@@ -60,11 +60,22 @@ def publish_batches(
         return writer.start(checkpointLocation=f"{store.folder}/_checkpoints/{name}")
 
 
-def merged_into(store: LedgerStore, table: str, rows: DataFrame, key: list[str], partition: Sequence[str]) -> Replace:
-    """The change by which ``rows`` supersede those with the same key. Only their partitions are read and rewritten."""
-    touched = Partitions.of(rows, *partition)
+def merged_into(
+    store: LedgerStore,
+    table: str,
+    rows: DataFrame,
+    key: list[str],
+    partition: Sequence[str],
+    withdrawn: DataFrame | None = None,
+) -> Replace:
+    """The change by which ``rows`` supersede those with the same key, and any that are ``withdrawn`` go.
+
+    Only their partitions are read and rewritten.
+    """
+    outgoing = rows if withdrawn is None else rows.unionByName(withdrawn)
+    touched = Partitions.of(outgoing, *partition)
     if store.has_table(table):
-        rows = rows.unionByName(store.table(table).where(touched.condition).join(rows, key, "left_anti"))
+        rows = rows.unionByName(store.table(table).where(touched.condition).join(outgoing, key, "left_anti"))
     return Replace(table, rows, touched)
 
 

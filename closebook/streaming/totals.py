@@ -1,5 +1,7 @@
 """Running totals over arriving budget lines and journals."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,13 +11,14 @@ from closebook.ledger import Ledger
 from closebook.operators import reporting
 from closebook.operators.intercompany import balances
 from closebook.operators.journals import IS_PENDING, JOURNAL
-from closebook.plans.partitions import Partitions
+from closebook.plans.partitions import Partitions, in_partitions_of
 from closebook.plans.staging import stage
-from closebook.schemas import ACCOUNTS, BUDGET, BUDGETS, CELL, CENTERS, LINE_PARTITION, PERIOD, SERIES
+from closebook.schemas import ACCOUNTS, BUDGET, BUDGETS, CELL, CENTERS, LINE_PARTITION, PERIOD, SERIES, Table
 from closebook.sources.store import Append, Change, LedgerStore, Overwrite, Replace
 from closebook.streaming.sink import Trigger, merged_into, publish_batches
 
 LIVE_SUMMARY = "live_budget_summary"
+WAITING_CELLS = "summary_waiting_cell"
 INTERCOMPANY_BALANCES = "intercompany_balance"
 ARRIVED_TOTALS = "arrived_series_total"
 PENDING_JOURNALS = "pending_journal"
@@ -23,12 +26,29 @@ PENDING_BY_PERIOD = "pending_journals_by_period"
 
 
 def maintain_summary(lines: DataFrame, store: LedgerStore, trigger: Trigger = None) -> StreamingQuery:
-    """Keep the labelled summary of a stream of new lines. A batch rewrites only the partitions that it touches."""
+    """Keep the labelled summary of a stream of new lines. A batch rewrites only the partitions that it touches.
 
-    def changes_for(cells: DataFrame, ledger: Ledger) -> list[Change]:
-        return [merged_into(store, LIVE_SUMMARY, reporting.with_labels(cells, ledger), CELL, LINE_PARTITION)]
+    A cell with an id that its master lacks waits in ``WAITING_CELLS``. The first batch after a change of the masters
+    also takes in the cells that have become known, and labels again the partitions that show something outdated. So
+    after every batch the summary is that of all lines so far, under the masters as they then stand.
+    """
+    masters = reporting.SUMMARY_MASTERS
 
-    return publish_batches(reporting.cell_totals(lines), store, LIVE_SUMMARY, changes_for, trigger)
+    def changes_for(cells: DataFrame, ledger: Ledger) -> list[Change]:
+        outdated = None
+        if _is_behind(store, WAITING_CELLS, masters):
+            stored = store.table(LIVE_SUMMARY)
+            outdated = in_partitions_of(stored, reporting.mislabelled_periods(stored, ledger), *LINE_PARTITION)
+            earlier = outdated.select(*cells.columns).unionByName(store.table(WAITING_CELLS))
+            cells = stage(_latest_totals(cells.unionByName(earlier)))
+        labelled = reporting.with_labels(cells, ledger)
+        waiting = cells.join(labelled.select(*CELL), CELL, "left_anti")
+        return [
+            merged_into(store, LIVE_SUMMARY, labelled, CELL, LINE_PARTITION, withdrawn=outdated),
+            Append(WAITING_CELLS, waiting) if outdated is None else Overwrite(WAITING_CELLS, waiting),
+        ]
+
+    return publish_batches(reporting.cell_totals(lines), store, LIVE_SUMMARY, changes_for, trigger, masters)
 
 
 def maintain_intercompany_balances(lines: DataFrame, store: LedgerStore, trigger: Trigger = None) -> StreamingQuery:
@@ -42,15 +62,13 @@ def maintain_intercompany_balances(lines: DataFrame, store: LedgerStore, trigger
 
     def changes_for(arrived: DataFrame, ledger: Ledger) -> list[Change]:
         series = stage(_summed(arrived, SERIES))
-        is_first = not store.has_table(INTERCOMPANY_BALANCES)
-        is_outdated = store.changed_since(store.last_change(INTERCOMPANY_BALANCES), [table.name for table in masters])
-        if is_outdated and not is_first:
+        if _is_behind(store, INTERCOMPANY_BALANCES, masters):
             entries = balances.with_entity_and_partner(series.unionByName(store.table(ARRIVED_TOTALS)), ledger)
             touched = Partitions.of(store.table(INTERCOMPANY_BALANCES), BUDGET)
         else:
             entries = balances.with_entity_and_partner(series, ledger)
             touched = Partitions.of(entries, BUDGET)
-            if not is_first:
+            if store.has_table(INTERCOMPANY_BALANCES):
                 earlier = store.table(INTERCOMPANY_BALANCES).where(touched.condition)
                 entries = entries.unionByName(earlier, allowMissingColumns=True)
         updated = _summed(entries, [*balances.BALANCE, balances.PARTNER])
@@ -93,6 +111,16 @@ def watch_pending_journals(
     return publish_batches(per_journal, store, PENDING_JOURNALS, changes_for, trigger)
 
 
+def _is_behind(store: LedgerStore, name: str, masters: Sequence[Table]) -> bool:
+    """Whether a table is stored, and one of the masters has changed since it was last written."""
+    return store.has_table(name) and store.changed_since(store.last_change(name), [table.name for table in masters])
+
+
+def _latest_totals(cells: DataFrame) -> DataFrame:
+    """One row per cell. Lines are only ever added, so its latest totals are those of the most lines."""
+    return cells.groupBy(*CELL).agg(F.expr("max_by(struct(*), line_item_count) AS latest")).select("latest.*")
+
+
 def _summed(rows: DataFrame, key: list[str]) -> DataFrame:
     amount, count = total("balance_amount").alias("balance_amount"), F.sum("line_count").alias("line_count")
     return rows.groupBy(*key).agg(amount, count)

@@ -10,6 +10,7 @@ import pytest
 
 from closebook import LedgerStore
 from closebook.jobs import upkeep
+from closebook.operators import reporting
 from closebook.schemas import BUDGET, BUDGETS, CENTER, CENTER_CHANGES, LINES, PERIOD
 from closebook.sources.store import Append
 from closebook.sources.tables import read_table, stream_table, table_path
@@ -203,6 +204,28 @@ def test_balances_take_in_lines_that_came_before_their_budget_and_follow_a_cente
     assert values(store.table(totals.INTERCOMPANY_BALANCES)) == [(1, "NEW", 8, 9, 5, 1), (2, "CC110", 8, 9, 8, 3)]
 
 
+def test_the_live_summary_follows_centers_that_come_go_and_are_renamed(make_store, make_ledger, running, reorganise):
+    store = make_store(**small_company(periods=[period(number) for number in (1, 2, 3, 4)]))
+    first = [line(1, 4000, 100, 1, 5), line(1, 4000, 110, 2, 7), line(1, 4000, 120, 3, 9), line(1, 4000, 999, 4, 1)]
+    second, third = [line(1, 4000, 999, 4, 2), line(1, 4000, 888, 4, 4)], [line(1, 5000, 130, 4, 3)]
+
+    def files_of_period_3() -> list[str]:
+        return values(store.table(totals.LIVE_SUMMARY).where(f"{PERIOD} = 3"), "input_file_name()")
+
+    with running(store, totals.maintain_summary, "lines") as send:
+        send(*first)
+        send(*second)
+        untouched = files_of_period_3()
+        moves = [change(1, 100, "U", NOW), change(2, 110, "D", NOW), change(3, 999, "I", NOW)]
+        cut_in(store, lambda other: reorganise(other, *moves))
+        send(*third)
+    summary, arrived = store.table(totals.LIVE_SUMMARY), make_ledger(lines=[*first, *second, *third]).lines
+    assert values(summary, "cost_center_name", "total_final_amount") == [("HR", 9), ("IT", 3), ("v1", 5), ("v3", 3)]
+    assert values(summary) == values(reporting.budget_summary(store.ledger.with_lines(arrived)), *summary.columns)
+    assert values(store.table(totals.WAITING_CELLS), CENTER) == [110, 888]  # A deleted center may come back.
+    assert files_of_period_3() == untouched
+
+
 @pytest.mark.parametrize("centers", [40, 400])
 def test_what_a_batch_of_changes_writes_does_not_follow_the_size_of_the_history(make_store, running, centers):
     store = make_store()

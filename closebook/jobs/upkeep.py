@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from closebook.functions.times import instant
-from closebook.operators import audit, history, journals, reporting
+from closebook.ledger import Ledger
+from closebook.operators import audit, history, journals, posting, reporting
 from closebook.operators.journals import JOURNAL
 from closebook.plans.partitions import Partitions
 from closebook.plans.staging import stage
 from closebook.run import Run
-from closebook.schemas import ACCOUNTS, BUDGET, CENTERS, JOURNAL_LINES, JOURNALS
+from closebook.schemas import BUDGET, CENTERS, JOURNAL_LINES, JOURNALS
 from closebook.sources.editing import cascade_delete
-from closebook.sources.store import Append, LedgerStore, Overwrite, Replace
+from closebook.sources.store import Append, LedgerStore, Overwrite, Replace, retrying
 
 CENTER_HISTORY = "cost_center_history"
 DISPLACED_CENTERS = "cost_center_displaced"
@@ -42,11 +43,12 @@ def merge_center_changes(store: LedgerStore, changes: DataFrame) -> DataFrame:
 def refresh_summary(store: LedgerStore, cutoff: datetime | None = None, run: Run | None = None) -> DataFrame:
     """Rewrite the stored summary of the budgets that were changed or deleted since the last refresh.
 
-    The store's commits tell which those are, so it does not matter how a line is dated. Lines modified at
+    The store's commits tell which those are, so it does not matter how a line is dated. A change of the masters
+    concerns the budgets in which it alters a label, or makes a line's id known or unknown. Lines modified at
     or after ``cutoff`` are left for the next refresh. Each row carries the id of the run that wrote it.
     """
     ledger, progress = store.ledger, {"version": store.version, "cutoff": cutoff and cutoff.isoformat()}
-    stale = Partitions.of(_stale_budgets(store), BUDGET)
+    stale = Partitions.of(_stale_budgets(store, ledger), BUDGET)
     lines = ledger.lines.where(stale.condition)
     if cutoff is not None:
         lines = lines.where(F.col("last_modified_date_time") < instant(cutoff))
@@ -56,14 +58,26 @@ def refresh_summary(store: LedgerStore, cutoff: datetime | None = None, run: Run
 
 
 def refresh_journal_totals(store: LedgerStore) -> DataFrame:
-    """Store every journal with the totals of its lines. Returns those that were stale or do not balance."""
-    ledger = store.ledger
-    checked = journals.with_line_totals(ledger.journals, ledger.journal_lines)
-    totals = {"total_debits": F.col("line_debits"), "total_credits": F.col("line_credits")}
-    store.commit(Overwrite(JOURNALS.name, checked.withColumns(totals)))
-    return checked.where("was_stale OR NOT is_balanced").select(
-        JOURNAL, "line_count", "line_debits", "line_credits", "is_balanced", "was_stale"
-    )
+    """Store every journal with the totals of its lines. Returns those that were stale or do not balance.
+
+    The totals are worked out again if lines are added meanwhile. The job is refused if one is too large to store.
+    """
+
+    def attempt() -> DataFrame:
+        snapshot = store.snapshot(JOURNALS, JOURNAL_LINES)
+        headers = snapshot.ledger.journals
+        noted = stage(
+            journals.with_line_totals(headers, snapshot.ledger.journal_lines)
+            .where("was_stale OR NOT is_balanced")
+            .select(JOURNAL, "line_count", "line_debits", "line_credits", "is_balanced", "was_stale")
+        )
+        posting.require_storable_totals(noted, "line_debits", "line_credits")
+        totals = {f"total_{side}": F.coalesce(f"line_{side}", f"total_{side}") for side in ("debits", "credits")}
+        refreshed = headers.join(noted, JOURNAL, "left").withColumns(totals)
+        store.commit(Overwrite(JOURNALS.name, refreshed), judged_by=snapshot)
+        return noted
+
+    return retrying(attempt)
 
 
 def purge_journals(store: LedgerStore, status: str = "REJECTED") -> None:
@@ -82,16 +96,19 @@ def audit_ledger(store: LedgerStore) -> DataFrame:
     return reduce(DataFrame.union, findings).groupBy("audit", "table_name").count()
 
 
-def _stale_budgets(store: LedgerStore) -> DataFrame:
-    """The budgets whose stored summary is missing or out of date. New accounts or centers concern them all."""
-    ledger, last = store.ledger, store.progress(BUDGET_SUMMARY)
+def _stale_budgets(store: LedgerStore, ledger: Ledger) -> DataFrame:
+    """The budgets whose stored summary is missing or out of date."""
+    last = store.progress(BUDGET_SUMMARY)
     stale = ledger.budgets.select(BUDGET)
     if last is None:
         return stale
-    changed = store.budgets_changed_since(last["version"])
-    if changed is not None and not store.changed_since(last["version"], [ACCOUNTS.name, CENTERS.name]):
+    summary, changed = store.table(BUDGET_SUMMARY), store.budgets_changed_since(last["version"])
+    if changed is not None:
         stale = stale.where(F.col(BUDGET).isin(changed))
+        if store.changed_since(last["version"], [master.name for master in reporting.SUMMARY_MASTERS]):
+            stale = stale.union(reporting.mislabelled_periods(summary, ledger).select(BUDGET))
+            stale = stale.union(reporting.miscounted_budgets(summary, ledger))
     if last["cutoff"] is not None:
         was_left = F.col("last_modified_date_time") >= instant(datetime.fromisoformat(last["cutoff"]))
         stale = stale.union(ledger.lines.where(was_left).select(BUDGET))
-    return stale.union(store.table(BUDGET_SUMMARY).select(BUDGET).distinct().join(ledger.budgets, BUDGET, "left_anti"))
+    return stale.union(summary.select(BUDGET).distinct().join(ledger.budgets, BUDGET, "left_anti"))

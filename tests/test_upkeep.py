@@ -3,15 +3,17 @@
 import pyarrow.parquet as pq
 import pytest
 
-from closebook import Ledger, LedgerStore
+from closebook import Ledger, LedgerStore, Refused, Run
 from closebook.errors import ControlTotalMismatch, SchemaMismatch
 from closebook.jobs import migration, reversals, upkeep
-from closebook.operators import audit
+from closebook.operators import audit, reporting
 from closebook.operators.allocation import targets
-from closebook.schemas import CENTERS, JOURNALS, PERIOD
+from closebook.schemas import BUDGET, BUDGETS, CENTERS, JOURNAL_LINES, JOURNALS, PERIOD, PERIODS
+from closebook.sources.store import Append, Overwrite
 from closebook.sources.tables import table_path
-from tests.rows import center, journal, journal_line, period, rule, small_company, values
+from tests.rows import budget, center, journal, journal_line, line, period, rule, small_company, values
 from tests.stopping import stop_after
+from tests.watching import cut_in
 
 
 def test_migrating_twice_leaves_one_copy_with_the_same_targets(spark, sample_data, tmp_path):
@@ -56,6 +58,37 @@ def test_refreshed_journal_totals_are_stored(make_store):
     assert values(upkeep.refresh_journal_totals(store), "journal_id", "was_stale") == [(1, False)]
 
 
+def test_a_line_that_arrives_during_a_refresh_counts_in_its_total(make_store, make_ledger):
+    store = make_store(journals=[journal(1)], journal_lines=[journal_line(1, 5, 0)])
+    late = make_ledger(journal_lines=[journal_line(1, 0, 5)]).journal_lines
+    cut_in(store, lambda other: other.commit(Append(JOURNAL_LINES.name, late)))
+    assert values(upkeep.refresh_journal_totals(store), "line_count", "is_balanced") == [(2, True)]
+    assert values(store.ledger.journals, "total_debits", "total_credits") == [(5, 5)]
+
+
+def test_a_refresh_refuses_a_total_that_is_too_large_for_its_header(make_store):
+    store = make_store(journals=[journal(1)], journal_lines=[journal_line(1, 9 * 10**14, 0) for _ in range(2)])
+    with pytest.raises(Refused, match="journal 1 is too large"):
+        upkeep.refresh_journal_totals(store)
+    assert store.version == 0
+
+
+def test_a_change_of_the_masters_refreshes_just_the_budgets_whose_summary_it_alters(make_store, make_ledger):
+    places = {1: (100, 1), 2: (110, 1), 3: (100, 2), 4: (100, 1)}
+    lines = [line(budget_id, 4000, *place, 5) for budget_id, place in places.items()]
+    store = make_store(**small_company(budgets=list(map(budget, places)), lines=lines))
+    assert values(upkeep.refresh_summary(store, run=Run(run_id="first")), BUDGET) == [1, 2, 4]
+    store.commit(
+        Overwrite(BUDGETS.name, store.ledger.budgets.replace("Budget 1", "Plan", "budget_name")),
+        Overwrite(CENTERS.name, store.ledger.centers.replace("Finance", "Treasury", "cost_center_name")),
+        Append(PERIODS.name, make_ledger(periods=[period(2)]).periods),
+    )
+    summary = upkeep.refresh_summary(store, run=Run(run_id="second"))
+    assert values(summary, BUDGET, "run_id") == [(1, "second"), (2, "second"), (3, "second"), (4, "first")]
+    afresh = reporting.budget_summary(store.ledger)
+    assert values(summary, *afresh.columns) == values(afresh)
+
+
 def test_headers_and_lines_are_purged_together(make_store):
     lines = [journal_line(journal_id, 1, 0) for journal_id in (1, 2, 3)]
     store = make_store(journals=[journal(1, "REJECTED"), journal(2, "rejected")], journal_lines=lines)

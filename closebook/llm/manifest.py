@@ -95,6 +95,28 @@ def verify(manifest: Manifest, leaf: Column | str = "leaf") -> DataFrame:
     return folded.withColumn("verified", F.col("folded_root").eqNullSafe(root))
 
 
+def audit(manifest: Manifest, leaves: DataFrame, key: str) -> DataFrame:
+    """Hold the ``leaves`` of a copy of the table against the manifest, of which only the root need be trusted.
+
+    Returns each value of the column ``key`` in either, null included, as ``key`` with its ``sealed_rows``, its
+    ``found_rows`` and a ``status``: FORGED if one of its entries does not lead to the root, else INTACT, MISSING,
+    ADDED or, where rows have both gone and come, CHANGED. A repeated row must be there as often as it was sealed, and
+    an entry counts once however often it is repeated. A row that was removed together with its entry shows only in the
+    root of a manifest built afresh. Two empty tables give no rows.
+    """
+    entries = verify(manifest).select(
+        F.col(key).alias("key"), "leaf", "verified", F.sha2(F.to_json("proof"), 256).alias("way")
+    )
+    sealed = entries.distinct().selectExpr("key", "leaf", "int(verified) AS sealed", "0 AS found", "verified")
+    found = leaves.select(key, "leaf", F.lit(0), F.lit(1), F.lit(True))
+    per_leaf = ["sum(sealed) AS sealed", "sum(found) AS found", "every(verified) AS verified"]
+    status = """CASE WHEN NOT every(verified) THEN 'FORGED' WHEN every(sealed = found) THEN 'INTACT'
+        WHEN every(sealed >= found) THEN 'MISSING' WHEN every(sealed <= found) THEN 'ADDED' ELSE 'CHANGED' END"""
+    per_key = ["sum(sealed) AS sealed_rows", "sum(found) AS found_rows", f"{status} AS status"]
+    counted = sealed.union(found).groupBy("key", "leaf").agg(*map(F.expr, per_leaf))
+    return counted.groupBy("key").agg(*map(F.expr, per_key))
+
+
 def _grow(nodes: DataFrame, widest: int, fan_out: int, height: int) -> tuple[list[DataFrame], DataFrame]:
     """The levels above ``nodes``, whose rows have their ``children``, and the top node of every tree.
 

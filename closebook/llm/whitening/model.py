@@ -4,8 +4,10 @@ One pass finds the mean and a second the scatter about it, so nothing is multipl
 their own rows and Spark adds up their matrices cell by cell, so only one matrix of the vectors' dimension is collected.
 """
 
+import json
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,18 @@ class Whitening:
         """The whitened coordinates of each row."""
         return _centred(vectors, self.count, self.sums) @ (self.components / np.sqrt(self.eigenvalues))
 
+    def to_json(self) -> str:
+        """The fit as text, to the last bit, so that vectors that come later are put into the very same space."""
+        return json.dumps(asdict(self), default=np.ndarray.tolist)
+
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        """The fit that ``to_json`` wrote."""
+        saved = json.loads(text)
+        sums, eigenvalues = tuple(saved["sums"]), np.array(saved["eigenvalues"])
+        components = np.reshape(saved["components"], (len(sums), len(eigenvalues)))
+        return cls(saved["count"], sums, components, eigenvalues, saved["total_variance"])
+
 
 def fit(rows: DataFrame, column: str, components: int | None = None) -> Whitening:
     """The leading ``components``, or all, of the vectors in a column. Every row counts, repeated ones too.

@@ -54,6 +54,29 @@ def test_the_joins_grow_with_the_logarithm_of_the_height(spark, monkeypatch):
     assert len(jumps) == 4
 
 
+def test_an_audit_names_what_became_of_each_row_of_a_stored_manifest(spark, tmp_path):
+    rows = [(None, "en", None), *((n, "en", "text") for n in (1, 2, 3, 4, 4, 5, 6))]
+    built = manifest.build_manifest(leaves_of(spark, rows), "lang", ["doc_id"])
+    built.entries.write.parquet(str(tmp_path / "entries"))
+    entries = spark.read.parquet(str(tmp_path / "entries"))
+
+    # The tampering is made up for the test. It tries to cover a second row 5 and a changed row 6 in the entries too.
+    copy = [rows[0], *((n, "en", "text") for n in (1, 4, 5, 5, 7)), (2, "en", "Text"), (6, "en", "Text")]
+    covered = F.when(F.col("doc_id") == 6, plain_leaf(*copy[-1])).otherwise(F.col("leaf"))
+    entries = entries.union(entries.where("doc_id = 5")).withColumn("leaf", covered)
+    assert rows_of(manifest.audit(manifest.Manifest(built.root, entries), leaves_of(spark, copy), "doc_id")) == [
+        (None, 1, 1, "INTACT"),
+        (1, 1, 1, "INTACT"),
+        (2, 1, 1, "CHANGED"),
+        (3, 1, 0, "MISSING"),
+        (4, 2, 1, "MISSING"),
+        (5, 1, 2, "ADDED"),
+        (6, 0, 1, "FORGED"),
+        (7, 0, 1, "ADDED"),
+    ]
+
+
 def test_an_empty_table_has_no_root(spark):
     built = manifest.build_manifest(leaves_of(spark, []), "lang", ["doc_id"])
     assert built.root is None and manifest.verify(built).count() == 0
+    assert rows_of(manifest.audit(built, leaves_of(spark, [(1, "en", "")]), "doc_id")) == [(1, 0, 1, "ADDED")]

@@ -90,3 +90,13 @@ def test_a_huge_offset_costs_no_precision_and_a_deviation_beyond_64_bits_is_null
     deviation = grid.exact_deviation("embedding", fitted.count, fitted.sums)
     assert rows_of(rows.select(deviation)) == [(9,), (36,), (81,)]
     assert rows_of(embeddings(spark, [[0]], pa.int64()).select(deviation)) == [(None,)]
+
+
+@pytest.mark.parametrize("count", [0, 1, 50])
+def test_a_saved_fit_whitens_later_vectors_to_the_same_bits(spark, count):
+    rng = np.random.default_rng(3)
+    fitted = model.fit(embeddings(spark, rng.normal(size=(count, 4)).tolist()), "embedding", components=3)
+    restored = model.Whitening.from_json(fitted.to_json())
+    later = rng.normal(size=(5, len(fitted.sums)))
+    assert np.array_equal(restored.apply(later), fitted.apply(later))
+    assert np.array_equal(restored.explained, fitted.explained)

@@ -55,6 +55,11 @@ def test_dropping_keeps_one_row_per_text_with_its_columns(spark, like_a_cluster)
     assert kept.count() == sum(row[3] for row in brute_force(awkward_documents()))
 
 
+def test_unique_rows_that_the_sieve_catches_by_chance_are_kept(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "string(id % 3000) AS text")
+    assert rows_of(exact_copies.drop_copies(docs.union(docs.where("doc_id = 7")))) == [(n, str(n)) for n in range(3000)]
+
+
 def test_very_long_texts_are_compared_to_their_end(spark):
     body = "a long text " * 500_000
     rows = list(enumerate([body + "x", body + "y", body + " x"]))

@@ -119,7 +119,8 @@ def _tiles(visits: DataFrame, tile_points: int) -> DataFrame:
         IF(resides,
             transform(sequence(0, width - 1), x -> struct(pmod(lot, height) AS y, x AS x, true AS as_resident)),
             array())))"""
-    seated = lookup(visits, shapes, ["grid", "cell"]).withColumn("lot", F.xxhash64("fingerprint"))
+    # Spark takes the visits to be no more than their points, and would gather them all in one place to broadcast them.
+    seated = lookup(visits, shapes.hint("merge"), ["grid", "cell"]).withColumn("lot", F.xxhash64("fingerprint"))
     return (
         seated.selectExpr("grid", "cell", "struct(fingerprint, point) AS member", seats)
         .groupBy("grid", "cell", "y", "x")

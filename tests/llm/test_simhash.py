@@ -8,6 +8,7 @@ from xxhash import xxh64_intdigest
 from closebook.llm import hamming_join, queries, simhash
 from closebook.llm.components import connected_components
 from closebook.llm.hamming_join import spanning_links
+from tests.comparing import plan_of
 from tests.llm.samples import ascii_words, awkward_documents, documents, prose, rows_of, table
 
 
@@ -97,3 +98,9 @@ def test_billions_of_points_get_finer_grids_that_lose_no_link(spark, monkeypatch
     pairs = [(value := rng.getrandbits(63), value ^ sum(1 << b for b in rng.sample(range(63), 3))) for _ in range(300)]
     links = spanning_links(table(spark, zip(sum(pairs, ())), fingerprint=pa.int64()), 3)
     assert {frozenset(link) for link in links.collect()} == set(map(frozenset, pairs))
+
+
+def test_visits_are_never_broadcast_however_small_their_points_look(spark):
+    links = spanning_links(table(spark, zip([0, 1, 2**40 - 1]), fingerprint=pa.int64()), 3)
+    assert {frozenset(link) for link in links.collect()} == {frozenset([0, 1])}
+    assert "Broadcast" not in plan_of(links)

@@ -22,6 +22,8 @@ from closebook.operators import hierarchy, reporting
 from closebook.operators.allocation import factors
 from closebook.operators.descent import Descent
 from closebook.operators.hierarchy import PATH_DELIMITER
+from closebook.plans.sizing import spread
+from closebook.schemas import ACCOUNT, CELL, CENTER, PERIOD
 from closebook.session import configure_recursion
 
 # Each side is picked by an equality of its own, which Spark turns into an equi-join where the budgets are columns.
@@ -49,12 +51,13 @@ FROM (
             SELECT gl_account_id, cost_center_id, fiscal_period_id, NULL, final_amount
             FROM {lines} WHERE budget_header_id = comparison
         )
-        WHERE at_center IS NULL OR cost_center_id = at_center
+        JOIN {accounts} USING (gl_account_id) JOIN {periods} USING (fiscal_period_id)
+        WHERE (at_center IS NULL OR cost_center_id = at_center)
+            AND (in_year IS NULL OR fiscal_year = in_year) AND (of_type IS NULL OR account_type = of_type)
         GROUP BY gl_account_id, cost_center_id, fiscal_period_id
     )
 )
-JOIN {accounts} USING (gl_account_id) JOIN {periods} USING (fiscal_period_id) JOIN {centers} USING (cost_center_id)
-WHERE (in_year IS NULL OR fiscal_year = in_year) AND (of_type IS NULL OR account_type = of_type)"""
+JOIN {accounts} USING (gl_account_id) JOIN {periods} USING (fiscal_period_id) JOIN {centers} USING (cost_center_id)"""
 
 _EXPAND_BRANCH = """(
     root BIGINT DEFAULT NULL, max_depth INT DEFAULT {max_depth}, include_inactive BOOLEAN DEFAULT false,
@@ -95,7 +98,9 @@ def register_compare_budgets(ledger: Ledger, name: str = "compare_budgets") -> N
     """``compare_budgets`` gives the rows of ``reporting.variance_between``. A null filter admits everything."""
     masters = {"accounts": ledger.accounts, "centers": ledger.centers, "periods": ledger.periods}
     constants = {"threshold": reporting.DEFAULT_THRESHOLD_PERCENT, "status": reporting.VARIANCE_STATUS}
-    _define(name, _COMPARE_BUDGETS, {"lines": ledger.lines, **masters}, **constants)
+    # A budget's lines are repeated for every comparison that it is in, so they are shared out before that.
+    lines = spread(ledger.lines.select(*CELL, "final_amount"), ACCOUNT, CENTER, PERIOD)
+    _define(name, _COMPARE_BUDGETS, {"lines": lines, **masters}, **constants)
 
 
 def register_expand_branch(ledger: Ledger, as_of: date, name: str = "expand_branch") -> None:

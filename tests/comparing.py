@@ -1,6 +1,7 @@
 """Comparing a Spark result with its SQL definition, row for row."""
 
 import math
+import re
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -41,6 +42,11 @@ def columns_of(rows: DataFrame) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
 
 
+def shuffle_widths(rows: DataFrame) -> list[int]:
+    """The number of partitions of each shuffle by hash, from the first to the last."""
+    return [int(width) for width in re.findall(r"Arguments: hashpartitioning\(.*, (\d+)\), [A-Z_]+,", plan_of(rows))]
+
+
 def plan_of(rows: DataFrame) -> str:
     """What ``explain("formatted")`` prints."""
     with redirect_stdout(StringIO()) as printed:

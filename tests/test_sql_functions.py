@@ -8,9 +8,10 @@ import pytest
 
 from closebook import Ledger, sql_functions
 from closebook.operators import hierarchy, reporting
+from closebook.plans import sizing
 from closebook.queries.reporting import sql_compare_budgets
 from closebook.views import register_views
-from tests.comparing import plan_of
+from tests.comparing import plan_of, shuffle_widths
 from tests.rows import TODAY, budget, center, line, small_company, values
 from tests.watching import count_jobs
 
@@ -122,3 +123,11 @@ def test_a_report_on_another_ledger_leaves_the_registered_function_alone(spark,
     sql_functions.register_compare_budgets(ledger)
     assert sql_compare_budgets(spark, make_folder()).isEmpty()
     assert not spark.sql("SELECT * FROM compare_budgets(1, 2)").isEmpty()
+
+
+def test_lines_to_compare_are_shared_among_tasks_by_their_size(spark, make_ledger, monkeypatch):
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", 100)
+    sql_functions.register_compare_budgets(make_ledger(**small_company()))
+    compared = spark.sql("SELECT * FROM compare_budgets(1, 2, of_type => 'X')")
+    assert shuffle_widths(compared)[0] > 32
+    assert values(compared, "variance_amount") == [-550, -250, -150, -50]

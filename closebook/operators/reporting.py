@@ -12,6 +12,7 @@ from closebook.ledger import Ledger
 from closebook.operators import hierarchy
 from closebook.plans.joins import lookup
 from closebook.plans.ordering import first_per_group
+from closebook.plans.sizing import spread
 from closebook.schemas import ACCOUNT, ACCOUNTS, BUDGET, BUDGETS, CELL, CENTER, CENTERS, PERIOD, PERIODS, SERIES, Table
 
 DEFAULT_THRESHOLD_PERCENT = Decimal(100)
@@ -52,6 +53,12 @@ def cell_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def added_totals(cells: DataFrame) -> DataFrame:
+    """One row per cell, from any number of rows that each have the totals of some of its lines."""
+    sums = [total(name).alias(name) for name in cells.columns if name.startswith("total_")]
+    return spread(cells, *CELL).groupBy(*CELL).agg(*sums, F.expr("sum(line_item_count) AS line_item_count"))
+
+
 def with_labels(cells: DataFrame, ledger: Ledger) -> DataFrame:
     """Add the names that reports show. Cells with an id that its master table lacks drop out."""
     period_labels, center_labels = _SUMMARY_LABELS[PERIOD], _SUMMARY_LABELS[CENTER]
@@ -71,6 +78,16 @@ def budget_summary(ledger: Ledger) -> DataFrame:
     return with_labels(cell_totals(ledger.lines), ledger)
 
 
+def with_known_ids(rows: DataFrame, ledger: Ledger) -> DataFrame:
+    """Add ``is_known``, which tells whether ``with_labels`` would keep a row."""
+    marked = rows
+    for master in SUMMARY_MASTERS:
+        ids = ledger.table(master).selectExpr(master.id_column, f"true AS in_{master.name}")
+        marked = lookup(marked, ids, [master.id_column], "left")
+    in_all = " AND ".join(f"in_{master.name}" for master in SUMMARY_MASTERS)
+    return marked.selectExpr(*rows.columns, f"({in_all}) IS TRUE AS is_known")
+
+
 def mislabelled_periods(summary: DataFrame, ledger: Ledger) -> DataFrame:
     """The budgets and periods in which a stored summary shows a label, or an id, that the masters no longer have."""
 

@@ -12,6 +12,7 @@ from closebook.operators import reporting
 from closebook.operators.intercompany import balances
 from closebook.operators.journals import IS_PENDING, JOURNAL
 from closebook.plans.partitions import Partitions, in_partitions_of
+from closebook.plans.sizing import spread
 from closebook.plans.staging import stage
 from closebook.schemas import ACCOUNTS, BUDGET, BUDGETS, CELL, CENTERS, LINE_PARTITION, PERIOD, SERIES, Table
 from closebook.sources.store import Append, Change, LedgerStore, Overwrite, Replace
@@ -28,27 +29,35 @@ PENDING_BY_PERIOD = "pending_journals_by_period"
 def maintain_summary(lines: DataFrame, store: LedgerStore, trigger: Trigger = None) -> StreamingQuery:
     """Keep the labelled summary of a stream of new lines. A batch rewrites only the partitions that it touches.
 
+    The stored summary is all the state there is: a batch adds its own totals to those of these partitions.
+
     A cell with an id that its master lacks waits in ``WAITING_CELLS``. The first batch after a change of the masters
     also takes in the cells that have become known, and labels again the partitions that show something outdated. So
     after every batch the summary is that of all lines so far, under the masters as they then stand.
     """
     masters = reporting.SUMMARY_MASTERS
 
-    def changes_for(cells: DataFrame, ledger: Ledger) -> list[Change]:
-        outdated = None
-        if _is_behind(store, WAITING_CELLS, masters):
-            stored = store.table(LIVE_SUMMARY)
-            outdated = in_partitions_of(stored, reporting.mislabelled_periods(stored, ledger), *LINE_PARTITION)
-            earlier = outdated.select(*cells.columns).unionByName(store.table(WAITING_CELLS))
-            cells = stage(_latest_totals(cells.unionByName(earlier)))
-        labelled = reporting.with_labels(cells, ledger)
-        waiting = cells.join(labelled.select(*CELL), CELL, "left_anti")
+    def changes_for(arrived: DataFrame, ledger: Ledger) -> list[Change]:
+        cells = stage(reporting.cell_totals(spread(arrived, *CELL)))
+        is_behind = _is_behind(store, WAITING_CELLS, masters)
+        if is_behind:
+            cells = cells.unionByName(store.table(WAITING_CELLS))
+        affected = reporting.with_labels(cells, ledger).select(*LINE_PARTITION)
+        if is_behind:
+            affected = affected.union(reporting.mislabelled_periods(store.table(LIVE_SUMMARY), ledger))
+        touched, totals = Partitions.of(affected, *LINE_PARTITION), cells
+        if store.has_table(LIVE_SUMMARY):
+            totals = cells.union(store.table(LIVE_SUMMARY).where(touched.condition).select(*cells.columns))
+        marked = reporting.with_known_ids(totals if is_behind else cells, ledger)
+        waiting = marked.where("NOT is_known").drop("is_known")
+        summed = cells if totals is cells else reporting.added_totals(totals)
         return [
-            merged_into(store, LIVE_SUMMARY, labelled, CELL, LINE_PARTITION, withdrawn=outdated),
-            Append(WAITING_CELLS, waiting) if outdated is None else Overwrite(WAITING_CELLS, waiting),
+            Replace(LIVE_SUMMARY, reporting.with_labels(summed, ledger), touched),
+            Overwrite(WAITING_CELLS, reporting.added_totals(waiting)) if is_behind else Append(WAITING_CELLS, waiting),
         ]
 
-    return publish_batches(reporting.cell_totals(lines), store, LIVE_SUMMARY, changes_for, trigger, masters)
+    amounts = ["original_amount", "adjusted_amount", "local_currency_amount", "reporting_currency_amount"]
+    return publish_batches(lines.select(*CELL, *amounts), store, LIVE_SUMMARY, changes_for, trigger, masters)
 
 
 def maintain_intercompany_balances(lines: DataFrame, store: LedgerStore, trigger: Trigger = None) -> StreamingQuery:
@@ -116,11 +125,6 @@ def _is_behind(store: LedgerStore, name: str, masters: Sequence[Table]) -> bool:
     return store.has_table(name) and store.changed_since(store.last_change(name), [table.name for table in masters])
 
 
-def _latest_totals(cells: DataFrame) -> DataFrame:
-    """One row per cell. Lines are only ever added, so its latest totals are those of the most lines."""
-    return cells.groupBy(*CELL).agg(F.expr("max_by(struct(*), line_item_count) AS latest")).select("latest.*")
-
-
 def _summed(rows: DataFrame, key: list[str]) -> DataFrame:
     amount, count = total("balance_amount").alias("balance_amount"), F.sum("line_count").alias("line_count")
     return rows.groupBy(*key).agg(amount, count)

@@ -244,3 +244,15 @@ def test_what_a_batch_of_changes_writes_does_not_follow_the_size_of_the_history(
     assert len(rewritten) <= 2 * 20 + 2 and len(files_of_rows()) == len(past) + 2
     ended = history.center_versions(store).where(f"valid_to = '{NOW}'")
     assert values(ended, "change_id") == [29, 92]
+
+
+def test_the_summary_is_its_own_state_and_adds_up_cells_that_waited(make_store, running, reorganise):
+    store = make_store(**small_company())
+    with running(store, totals.maintain_summary, "lines") as send:
+        for amount in (1, 2):
+            send(line(1, 4000, 100, 1, amount), line(1, 4000, 999, 1, 10 * amount))
+        reorganise(store, change(1, 999, "I", NOW))
+        send(line(1, 4000, 999, 1, 40))
+    summary = values(store.table(totals.LIVE_SUMMARY), CENTER, "total_final_amount", "line_item_count")
+    assert summary == [(100, 3, 2), (999, 70, 3)]
+    assert not list(Path(store.folder).glob("_checkpoints/*/state"))

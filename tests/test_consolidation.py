@@ -4,9 +4,12 @@ import pytest
 
 from closebook import Refused
 from closebook.jobs.consolidation import ConsolidationSettings, Mode, consolidate, consolidate_into, reconsolidate
-from closebook.operators.consolidation import offsetting_lines
+from closebook.operators.consolidation import offsetting_lines, roll_up
+from closebook.operators.hierarchy import ancestry
+from closebook.plans import sizing, stripes
 from closebook.schemas import BUDGET, CENTER
-from tests.rows import account, budget, line, new_run, small_company, values
+from tests.comparing import shuffle_widths
+from tests.rows import account, budget, center, line, new_run, small_company, values
 from tests.stopping import stop_after
 from tests.watching import recorded_writes
 
@@ -110,3 +113,21 @@ def test_offsets_equal_a_sequential_scan_even_where_a_run_spans_slices(make_ledg
             place += 1
         place += 1
     assert values(offsetting_lines(ledger.lines, ledger.accounts), "first_line_id", "second_line_id") == expected
+
+
+def test_a_rollup_shuffles_once_into_tasks_that_follow_the_size_of_the_lines(make_ledger, monkeypatch):
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", 100)
+    ledger = make_ledger(**small_company())
+    cells = roll_up(ledger.lines, ledger.accounts, ancestry(ledger.centers))
+    [width] = shuffle_widths(cells)
+    assert width > 32
+    assert values(cells.where(f"{CENTER} = 100"), "final_amount") == [1000, 1000]
+
+
+def test_the_tasks_that_write_a_rollup_have_room_for_the_cells_of_all_ancestors(make_store, monkeypatch):
+    monkeypatch.setattr(stripes, "MOST_ROWS", 100)
+    chain, lines = [center(n, n - 1) for n in range(8)], [line(1, number, 7, 1, 5) for number in range(50)]
+    store = make_store(**small_company(centers=chain, lines=lines))
+    written = store.read_back(consolidate(store).lines.written)
+    sizes = values(written.selectExpr("input_file_name() AS file").groupBy("file").count(), "count")
+    assert sum(sizes) == 400 and max(sizes) < 150

@@ -14,27 +14,28 @@ from closebook.operators.hierarchy import OWN_COLUMNS, PATH_DELIMITER
 # Spark wants a limit. A walk ends without one, since a center has one parent and the walk never returns to its root.
 _ANY_DEPTH = 2**31 - 1
 
+# The hints keep Spark from collecting and broadcasting the centers anew for every level of every walk.
 _WALK = """WITH RECURSIVE walk MAX RECURSION LEVEL {any_depth} AS (
     SELECT cost_center_id AS root_cost_center_id, parent_cost_center_id AS above_root_id, cost_center_id, {own},
         0 AS hierarchy_level, cost_center_name AS hierarchy_path, format_string('%010d', cost_center_id) AS sort_path,
         try_cast(ifnull(allocation_weight, 1BD) AS DECIMAL(18, 10)) AS cumulative_weight
     FROM {centers} WHERE ({starts_at}) AND {max_depth} >= 0
     UNION ALL
-    SELECT root_cost_center_id, above_root_id, child.cost_center_id, {childs_own},
+    SELECT /*+ MERGE(child) */ root_cost_center_id, above_root_id, child.cost_center_id, {childs_own},
         hierarchy_level + 1, concat(hierarchy_path, '{delimiter}', child.cost_center_name),
         concat(sort_path, format_string('/%010d', child.cost_center_id)),
         try_cast(cumulative_weight * ifnull(allocation_weight, 1BD) AS DECIMAL(18, 10))
     FROM walk JOIN (SELECT * FROM {centers} WHERE {passes}) child ON child.parent_cost_center_id = walk.cost_center_id
     WHERE hierarchy_level < {max_depth} AND child.cost_center_id != root_cost_center_id
 )
-SELECT walk.* EXCEPT (above_root_id),
+SELECT /*+ MERGE(children) */ walk.* EXCEPT (above_root_id),
     IF(hierarchy_level < {max_depth}, ifnull(passing, 0), bigint(above_root_id <=> cost_center_id)) AS child_count,
     ifnull(counting, 0) = 0 AS is_leaf
 FROM walk LEFT JOIN (
     SELECT parent_id, count_if(passes) AS passing, count_if(counts) AS counting
     FROM (SELECT parent_cost_center_id AS parent_id, {passes} AS passes, {counts_as_child} AS counts FROM {centers})
     GROUP BY parent_id
-) ON parent_id = cost_center_id"""
+) children ON parent_id = cost_center_id"""
 
 
 @dataclass(frozen=True)

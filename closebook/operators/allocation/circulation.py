@@ -69,8 +69,14 @@ def _in_blocks(shares: DataFrame, block_links: int) -> DataFrame:
 def _circulate_block(links: pd.DataFrame) -> pd.DataFrame:
     cells = pd.concat([links[SENDER], links[RECEIVER].set_axis(SENDER, axis=1)])
     ends = cells.groupby(SENDER).ngroup().to_numpy().reshape(2, -1)
-    system, share = links.groupby(SCOPE).ngroup().to_numpy(), links["share"].to_numpy()
-    charge, live, flow = np.zeros(len(links)), np.arange(len(links)), share * links["arriving"].to_numpy()
+    system = links.groupby(SCOPE).ngroup().to_numpy()
+    charge = repeated_charges(ends, system, links["share"].to_numpy(), links["arriving"].to_numpy())
+    return links[[*SENDER, TARGET]].assign(charge=charge, leaves_block=~np.isin(ends[1], ends[0]))[charge != 0]
+
+
+def repeated_charges(ends: np.ndarray, system: np.ndarray, share: np.ndarray, arriving: np.ndarray) -> np.ndarray:
+    """The total charge along each link, from its ``ends``, its ``system`` and what is ``arriving`` at its sender."""
+    charge, live, flow = np.zeros(len(share)), np.arange(len(share)), share * arriving
     for _ in range(_CHECKS_BEFORE_ELIMINATION):
         nodes, (sender, target) = np.unique(ends[:, live], return_inverse=True)
         for _ in range(_HOPS_BETWEEN_CHECKS):
@@ -79,7 +85,7 @@ def _circulate_block(links: pd.DataFrame) -> pd.DataFrame:
         moves = np.isin(system[live], system[live[np.abs(flow) >= _NEGLIGIBLE]])
         live, flow = live[moves], flow[moves]
     charge[live] += flow + share[live] * _held_in_the_end(*ends[:, live].tolist(), share[live].tolist(), flow.tolist())
-    return links[[*SENDER, TARGET]].assign(charge=charge, leaves_block=~np.isin(ends[1], ends[0]))[charge != 0]
+    return charge
 
 
 def _held_in_the_end(senders: list[int], targets: list[int], shares: list[float], flows: list[float]) -> list[float]:
@@ -90,7 +96,7 @@ def _held_in_the_end(senders: list[int], targets: list[int], shares: list[float]
     """
     onward, feeders, held = defaultdict(dict), defaultdict(set), defaultdict(float)
     for sender, target, share, flow in zip(senders, targets, shares, flows, strict=True):
-        onward[sender][target] = share
+        onward[sender][target] = onward[sender].get(target, 0) + share
         feeders[target].add(sender)
         held[target] += flow
     kept = {node: round(1 - sum(parts.values()), _KEPT_DECIMALS) for node, parts in onward.items()}

@@ -102,6 +102,13 @@ def with_factors(pairs: DataFrame, centers: DataFrame, totals: DataFrame) -> Dat
     )
 
 
+def in_measured_periods(pairs: DataFrame, totals: DataFrame) -> DataFrame:
+    """Repeat each pair with a financial basis wherever its target has a total. Others get a null budget and period."""
+    measured = _as_targets(totals, _scope_of(totals)).drop("own_total")
+    financial = lookup(pairs.where(_IS_FINANCIAL), measured, [BASIS, TARGET])
+    return financial.unionByName(pairs.where(f"({_IS_FINANCIAL}) IS NOT TRUE"), allowMissingColumns=True)
+
+
 def financial_amounts(ledger: Ledger) -> DataFrame:
     """The ``amount`` of each revenue and expense line twice: under its budget, and under a null one for all budgets."""
     under_both = f"explode(array({BUDGET}, NULL)) AS {BUDGET}"

@@ -4,6 +4,9 @@ A center charges each target its share of all that it holds on an account: its o
 budget, period and account, the amounts H that the centers hold therefore solve
 
     H[i] = direct[i] + sum over j of share[j -> i] * H[j].
+
+These systems are dealt into stripes. The rules are resolved once into routes between centers, whatever the number of
+cells, and each stripe is joined with the routes that it can reach. One shuffle then settles all of them.
 """
 
 from collections.abc import Callable
@@ -18,58 +21,142 @@ from closebook.operators.allocation import amounts, factors
 from closebook.operators.allocation.circulation import RECEIVER, SCOPE, SENDER, circulate
 from closebook.operators.allocation.factors import BASIS, SOURCE, TARGET
 from closebook.operators.allocation.rules import Selection, open_lines
-from closebook.plans.joins import lookup
+from closebook.operators.allocation.settlement import WHOLE, settle_stripes
+from closebook.operators.allocation.targets import RULE
+from closebook.plans.joins import lookup, report_grid
+from closebook.plans.ordering import number_rows
 from closebook.plans.staging import concurrently, stage
-from closebook.schemas import ACCOUNT, CELL, CENTER
+from closebook.plans.stripes import Stripes
+from closebook.schemas import ACCOUNT, BUDGET, CELL, CENTER, LINE_PARTITION
+
+STRIPE_ROUTES = 1 << 22
 
+_ACCOUNT_PATTERN = "source_account_pattern"
+_GATE = [_ACCOUNT_PATTERN, "exclude_pattern"]
 
-def settle(ledger: Ledger, rules: DataFrame) -> DataFrame:
+
+def settle(ledger: Ledger, rules: DataFrame, stripe_routes: int = STRIPE_ROUTES) -> DataFrame:
     """The balance, once the charges have settled, of every cell that has lines to allocate or is charged from one.
 
     Rules select cells, targets and shares as in a plain allocation, but nothing is rounded or too small. Only positive
     shares count, and those of a cell that add up to more than 1 are scaled down to 1. ``settled_amount`` is direct plus
     received minus charged. ``settlement_status`` is CLOSED_CIRCLE for centers that pass everything to each other and
     nothing to anyone else, which therefore keep what they hold, and otherwise SETTLED.
+
+    A stripe that reaches more than ``stripe_routes`` routes is not given to one task, but settled hop by hop.
     """
-    direct = stage(_direct_amounts(ledger))
-    cells, shares = _explore(direct, _shares_of_cells(ledger, rules))
+    selection, targets, (stripes, direct) = concurrently(
+        rules.sparkSession,
+        lambda: Selection.of(ledger, rules),
+        lambda: amounts.targets_and_exclusions(ledger, rules),
+        lambda: _direct_amounts(ledger),
+    )
+    routes, gates = _routes_and_gates(ledger, selection, *targets)
+    needed, sizes = _routes_of_stripes(direct, routes)
+    # At most one row per stripe.
+    fits = ~F.col("stripe").isin([row.stripe for row in sizes.where(F.col("routes") > stripe_routes).collect()])
+    opened = lookup(direct.select("stripe", ACCOUNT).distinct(), gates, [ACCOUNT])
+    settled = settle_stripes(direct.where(fits), needed.where(fits), opened.where(fits), stripes.count)
+    if not (rest := direct.where(~fits).drop("stripe")).isEmpty():
+        settled = settled.unionByName(_settle_in_passes(rest, _shares_of_cells(ledger, selection, targets)))
+    held = "(double(direct_amount) + received_amount)"
+    return settled.withColumns({CENTER: F.col(SOURCE), "direct_amount": or_zero("direct_amount")}).selectExpr(
+        *CELL,
+        "direct_amount",
+        "received_amount",
+        f"passed_on * {held} + 0D AS charged_amount",
+        f"kept * {held} + 0D AS settled_amount",
+        "IF(is_closed, 'CLOSED_CIRCLE', 'SETTLED') AS settlement_status",
+    )
+
+
+def _direct_amounts(ledger: Ledger) -> tuple[Stripes, DataFrame]:
+    """The total of each cell's open lines, in stripes that keep the cells of a system together."""
+    stripes = Stripes.of(open_lines(ledger).groupBy(*LINE_PARTITION).count())
+    known = lookup(open_lines(ledger), ledger.accounts.select(ACCOUNT), [ACCOUNT], "left_semi")
+    known = lookup(known, ledger.centers.select(CENTER), [CENTER], "left_semi").withColumnRenamed(CENTER, SOURCE)
+    cells = stripes.deal(known, ACCOUNT).groupBy("stripe", *SENDER)
+    return stripes, stage(cells.agg(total("source_amount").alias("direct_amount")))
+
+
+def _routes_and_gates(
+    ledger: Ledger, selection: Selection, active_targets: DataFrame, exclusions: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The routes that have a positive part, and the accounts that each gate admits.
+
+    A gate is a rule's account pattern together with a target's exclude pattern. A route without a source holds for
+    every center.
+    """
+    everywhere = selection.group_wide_accounts.select(RULE, _ACCOUNT_PATTERN).distinct()
+    everywhere = lookup(active_targets, everywhere, [RULE])
+    measured = report_grid(selection.all_centers, CENTER, everywhere.where("target_share IS NULL"))
+    pairs = stage(
+        lookup(selection.rule_centers, active_targets, [RULE])
+        .unionByName(measured)
+        .unionByName(everywhere.where("target_share IS NOT NULL"), allowMissingColumns=True)
+        .selectExpr(f"{CENTER} AS {SOURCE}", TARGET, "target_share", BASIS, *_GATE)
+    )
+    totals, numbered = concurrently(
+        pairs.sparkSession,
+        lambda: factors.financial_totals(ledger, pairs=pairs),
+        lambda: number_rows(pairs.select(*_GATE).distinct(), "gate"),
+    )
+    dated = stage(factors.in_measured_periods(lookup(pairs, numbered, _GATE).drop(*_GATE), totals))
+    part = f"rint(double(ifnull(target_share, factor)) * {WHOLE}) AS part"
+    routes = factors.with_factors(dated, ledger.centers, totals)
+    routes = stage(routes.selectExpr(*LINE_PARTITION, f"{SOURCE} AS sender", TARGET, "gate", part))
+    selected = lookup(numbered, selection.pattern_accounts, [_ACCOUNT_PATTERN])
+    admitted = lookup(selected, exclusions, ["exclude_pattern", ACCOUNT], "left_anti")
+    return routes.where("part > 0"), admitted.select("gate", ACCOUNT)
+
+
+def _routes_of_stripes(direct: DataFrame, routes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For each stripe the routes that its cells may come to use, and how many ``routes`` those are."""
+    key = ["stripe", "sender"]
+    senders = stage(routes.groupBy("sender").agg(F.expr(f"count_if({BUDGET} IS NULL) AS routes")))
+    onward = lookup(routes.select("sender", TARGET), senders.selectExpr(f"sender AS {TARGET}"), [TARGET], "left_semi")
+    starts = direct.selectExpr("stripe", f"explode(array({SOURCE}, NULL)) AS sender")
+    onward, periods, *visited = concurrently(
+        direct.sparkSession,
+        lambda: stage(onward.distinct()),
+        lambda: stage(direct.select("stripe", *LINE_PARTITION).distinct()),
+        lambda: stage(lookup(starts, senders, ["sender"], "left_semi").distinct()),
+    )
+    while not visited[-1].isEmpty():
+        ahead = lookup(visited[-1], onward, ["sender"]).select("stripe", TARGET).toDF(*key).distinct()
+        visited.append(stage(ahead.join(reduce(DataFrame.union, visited).hint("merge"), key, "left_anti")))
+
+    # These tables repeat few values, so their files are far smaller than a broadcast of them would be.
+    reached = reduce(DataFrame.union, visited).hint("merge")
+    lasting = lookup(routes.where(f"{BUDGET} IS NULL"), reached, ["sender"])
+    dated = stage(lookup(lookup(routes.dropna(subset=BUDGET), periods, [*LINE_PARTITION]), reached, key, "left_semi"))
+    counts = lookup(senders, reached, ["sender"]).select("stripe", "routes").union(dated.selectExpr("stripe", "1L"))
+    sizes = counts.groupBy("stripe").agg(F.sum("routes").alias("routes"))
+    return lasting.unionByName(dated).withColumnRenamed("sender", SOURCE), sizes
+
+
+def _settle_in_passes(direct: DataFrame, shares_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``settle_stripes`` gives, for systems of any size, at the price of a few shuffles per hop."""
+    cells, shares = _explore(direct, shares_of)
     circles = stage(_closed_circles(shares))
     open_shares = stage(lookup(shares, circles, SENDER, "left_anti"))
     first = direct.selectExpr(*SCOPE, f"{SOURCE} AS {TARGET}", "direct_amount AS charge")
     charges = circulate(first, open_shares.select(*SENDER, TARGET, "share"))
-    held = "(double(direct_amount) + received_amount)"
+    fractions = open_shares.selectExpr(*SENDER, "double(passed_on) AS passed_on", "double(1 - passed_on) AS kept")
     return (
         cells.join(direct, SENDER, "left")
         .join(charges.groupBy(*RECEIVER).agg(F.sum("charge")).toDF(*SENDER, "received_amount"), SENDER, "left")
-        .join(open_shares.select(*SENDER, "passed_on").distinct(), SENDER, "left")
-        .join(circles.selectExpr("*", "'CLOSED_CIRCLE' AS settlement_status"), SENDER, "left")
-        .fillna({"received_amount": 0, "passed_on": 0, "settlement_status": "SETTLED"})
-        .withColumns({CENTER: F.col(SOURCE), "direct_amount": or_zero("direct_amount")})
-        .selectExpr(
-            *CELL,
-            "direct_amount",
-            "received_amount",
-            f"double(passed_on) * {held} + 0D AS charged_amount",
-            f"double(1 - passed_on) * {held} + 0D AS settled_amount",
-            "settlement_status",
-        )
+        .join(fractions.distinct(), SENDER, "left")
+        .join(circles.selectExpr("*", "true AS is_closed"), SENDER, "left")
+        .fillna({"received_amount": 0, "passed_on": 0, "kept": 1, "is_closed": False})
     )
 
 
-def _direct_amounts(ledger: Ledger) -> DataFrame:
-    summed = open_lines(ledger).groupBy(*SCOPE, CENTER).agg(total("source_amount").alias("direct_amount"))
-    known = lookup(summed, ledger.accounts.select(ACCOUNT), [ACCOUNT], "left_semi")
-    return lookup(known, ledger.centers.select(CENTER), [CENTER], "left_semi").withColumnRenamed(CENTER, SOURCE)
-
-
-def _shares_of_cells(ledger: Ledger, rules: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def _shares_of_cells(
+    ledger: Ledger, selection: Selection, targets: tuple[DataFrame, DataFrame]
+) -> Callable[[DataFrame], DataFrame]:
     """A function from cells to the ``share`` that each passes to each target, and all that is ``passed_on`` by it."""
-    selection, targets, totals = concurrently(
-        rules.sparkSession,
-        lambda: Selection.of(ledger, rules),
-        lambda: amounts.targets_and_exclusions(ledger, rules),
-        lambda: factors.financial_totals(ledger),
-    )
+    totals = factors.financial_totals(ledger)
 
     def shares_of(cells: DataFrame) -> DataFrame:
         selected = selection.apply(cells.withColumnRenamed(SOURCE, CENTER))

@@ -7,12 +7,13 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from closebook.operators.allocation import amounts, reciprocal
+from closebook.operators.allocation import amounts, reciprocal, settlement
 from closebook.operators.allocation.circulation import SCOPE, circulate
 from closebook.operators.allocation.factors import SOURCE, TARGET
 from closebook.queries.allocation import allocate_costs_reciprocal
 from closebook.schemas import ACCOUNT, BUDGET, CENTER, PERIOD
-from tests.rows import account, center, line, rule, small_company, values
+from tests.rows import account, center, line, period, rule, small_company, values
+from tests.watching import recorded_writes
 
 Charges = list[tuple[int, int, str]]
 FIGURES = ["received_amount", "charged_amount", "settled_amount"]
@@ -109,3 +110,44 @@ def test_every_total_of_the_sample_is_kept(spark, sample_data):
     assert np.allclose(totals.settled_amount, totals.direct_amount, rtol=1e-12, atol=1e-5)
     assert totals.charged_amount.max() > 0
     assert set(settled.settlement_status) == {"SETTLED", "CLOSED_CIRCLE"}
+
+
+def assert_solved(settled: dict, direct: dict[int, int], charges: Charges) -> None:
+    expected = solve(direct, charges)
+    assert settled.keys() == expected.keys()
+    for at, (is_closed, figures) in expected.items():
+        assert (settled[at].settlement_status == "CLOSED_CIRCLE") == is_closed
+        assert [settled[at][name] for name in FIGURES] == pytest.approx(figures, rel=1e-9, abs=1e-5)
+
+
+def test_the_links_between_cells_are_never_staged(spark, make_ledger):
+    lines = [line(1, 4000, 100, number, 10) for number in range(50)]
+    rules = [rule(to, 100, target(to, "0.25")) for to in (110, 120, 130)]
+    ledger = make_ledger(**small_company(lines=lines, rules=rules))
+    with recorded_writes(spark) as written:
+        assert values(reciprocal.settle(ledger, ledger.rules), "settled_amount") == [2.5] * 200
+    assert max(rows.count() for rows in written) <= len(lines)
+
+
+def test_stripes_with_too_many_routes_settle_alike_under_every_kind_of_rule(make_ledger):
+    company = small_company(periods=[period(1), period(2)])
+    rules = [
+        rule(1, 100, '[{"CostCenterID": 110}, {"CostCenterID": 120}]', allocation_basis="REVENUE"),
+        rule(2, None, target(130, "0.25"), source_account_pattern="5%"),
+        rule(3, None, '[{"CostCenterID": 120, "ExcludePattern": "5%"}]', allocation_basis="HEADCOUNT"),
+        rule(4, 130, target(130, "1")),
+    ]
+    lines = [*company["lines"], line(1, 5000, 100, 2, 80), line(1, 4000, 110, 2, 7)]
+    ledger = make_ledger(**company | {"lines": lines, "rules": rules})
+    columns = [ACCOUNT, CENTER, PERIOD, "direct_amount", "settlement_status", *(f"round({n}, 6)" for n in FIGURES)]
+    in_passes = values(reciprocal.settle(ledger, ledger.rules, stripe_routes=0), *columns)
+    assert (5000, 110, 2, 0, "SETTLED", 64, 0, 64) in in_passes
+    assert values(reciprocal.settle(ledger, ledger.rules), *columns) == in_passes
+
+
+def test_a_system_too_dense_for_elimination_is_repeated_instead(make_ledger, monkeypatch):
+    monkeypatch.setattr(settlement, "_MOST_FILL", 1)
+    dense = ({0: 100, 5: 7}, [*((a, b, "0.2") for a in range(4) for b in range(4)), (5, 0, "1"), (3, 6, "0.1")])
+    systems = [dense, ({1: 9}, [(1, 2, "0.5"), (2, 1, "0.5")])]
+    for settled, system in zip(settle(make_ledger, systems), systems, strict=True):
+        assert_solved(settled, *system)

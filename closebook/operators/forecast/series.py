@@ -13,6 +13,7 @@ from closebook.functions.money import exact_ratio, or_zero, ratio
 from closebook.ledger import Ledger
 from closebook.operators.calendar import IN_TIME_ORDER
 from closebook.plans.joins import lookup
+from closebook.plans.sizing import spread
 from closebook.schemas import ACCOUNT, BUDGET, CELL, PERIOD, SERIES
 
 DECAY = 0.9
@@ -39,7 +40,8 @@ def history(ledger: Ledger) -> DataFrame:
 
     Positions count rows, so a gap in a series is closed up and an adjustment period is a step like any other.
     """
-    cells = ledger.lines.groupBy(*CELL).agg(F.expr("ifnull(sum(final_amount), 0) AS amount"))
+    lines = spread(ledger.lines.select(*CELL, "final_amount"), *SERIES)
+    cells = lines.groupBy(*CELL).agg(F.expr("ifnull(sum(final_amount), 0) AS amount"))
     dated = lookup(cells, ledger.periods.select(*IN_TIME_ORDER), [PERIOD])
     return (
         lookup(dated, ledger.budgets.selectExpr(BUDGET, "fiscal_year - 1L AS first_year"), [BUDGET])

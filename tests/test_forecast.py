@@ -10,8 +10,10 @@ from closebook.jobs import forecasting
 from closebook.jobs.forecasting import Output
 from closebook.operators.forecast import learned, methods, series
 from closebook.operators.forecast.methods import ForecastSettings, Method
+from closebook.plans import sizing
 from closebook.plans.staging import stage
 from closebook.schemas import BUDGET, CELL, PERIOD
+from tests.comparing import shuffle_widths
 from tests.rows import line, new_run, period, small_company, values
 
 
@@ -122,3 +124,11 @@ def test_held_out_amounts_and_partitioning_do_not_change_predictions(spark, samp
     )
     assert first
     assert first == second
+
+
+def test_series_are_gathered_once_in_tasks_that_follow_the_size_of_the_lines(make_ledger, monkeypatch):
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", 100)
+    factors = series.seasonal_factors(series.history(make_ledger(**planned(*[1] * 6, *[3] * 6))))
+    by_series, _by_account = shuffle_widths(factors)
+    assert by_series > 32
+    assert values(factors, "seasonal_factor") == [0.5] * 6 + [1.5] * 6

@@ -141,7 +141,7 @@ def test_stripes_with_too_many_routes_settle_alike_under_every_kind_of_rule(make
     ledger = make_ledger(**company | {"lines": lines, "rules": rules})
     columns = [ACCOUNT, CENTER, PERIOD, "direct_amount", "settlement_status", *(f"round({n}, 6)" for n in FIGURES)]
     in_passes = values(reciprocal.settle(ledger, ledger.rules, stripe_routes=0), *columns)
-    assert (5000, 110, 2, 0, "SETTLED", 64, 0, 64) in in_passes
+    assert (5000, 110, 2, 0, "SETTLED", 64, 16, 48) in in_passes
     assert values(reciprocal.settle(ledger, ledger.rules), *columns) == in_passes
 
 

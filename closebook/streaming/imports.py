@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from closebook.functions.money import total
+from closebook.jobs.lines import write_merged
 from closebook.ledger import Ledger
-from closebook.operators import posting, validation
+from closebook.operators import validation
 from closebook.operators.validation import Duplicates, ImportPolicy, Validation
 from closebook.plans.joins import lookup
-from closebook.plans.partitions import Partitions, in_partitions_of
+from closebook.plans.partitions import in_partitions_of
 from closebook.plans.staging import stage
 from closebook.run import Run
 from closebook.schemas import ACCOUNT, CELL, CENTER, LINE_PARTITION, LINES, PERIOD
 from closebook.sources import files
-from closebook.sources.store import Append, Change, LedgerStore, Replace
+from closebook.sources.store import Append, Change, LedgerStore
 from closebook.streaming.sink import Trigger, merged_into, publish_batches
 
 ACCEPTED_LINES = "import_accepted_line"
@@ -85,12 +86,8 @@ def merge_rows(
         run, batch = Run(), stage(validation.screen(arrived, ledger, policy))
         accepted, rejected = batch.where("NOT is_rejected"), batch.where("is_rejected").drop("is_rejected")
         winners = store.assign_ids(LINES, _new_winners(accepted, store))
-        updates = winners.where("is_stored")
-        touched = Partitions.of(updates, *LINE_PARTITION)
-        merged = posting.overwrite_cells(ledger.lines.where(touched.condition), updates, run)
-        inserted = posting.imported_lines(winners.where("NOT is_stored"), run)
         return [
-            Replace(LINES.name, merged.unionByName(inserted), touched),
+            write_merged(store, ledger.lines, winners, run),
             merged_into(store, MERGED_CELLS, winners.select(*CELL, "row_id", "was_stored"), CELL, LINE_PARTITION),
             Append(ACCEPTED_ROWS, accepted.select("row_id", *CELL)),
             Append(QUARANTINED_ROWS, validation.with_messages(validation.with_error_codes(rejected, policy))),
@@ -117,8 +114,9 @@ def row_outcomes(store: LedgerStore) -> DataFrame:
 
 
 def _with_stored_values(store: LedgerStore, values: list[str]) -> DataFrame:
-    stored = store.ledger.lines.where(LINES.business_key_scope).select(*CELL, *values).distinct()
-    return store.table(MERGED_CELLS).join(stored, CELL)
+    merged = store.table(MERGED_CELLS)
+    lines = in_partitions_of(store.ledger.lines, merged, *LINE_PARTITION).where(LINES.business_key_scope)
+    return merged.join(lines.select(*CELL, *values).distinct(), CELL)
 
 
 def _new_winners(accepted: DataFrame, store: LedgerStore) -> DataFrame:

@@ -92,8 +92,8 @@ def with_factors(pairs: DataFrame, centers: DataFrame, totals: DataFrame) -> Dat
         f"IF({BASIS} = 'EQUAL', 1, target_weight) AS measure",
         f"IF({BASIS} = 'EQUAL', child_count, child_weight) AS whole",
     )
-    financial = lookup(pairs.where(_IS_FINANCIAL), _as_sources(totals, scope), [*scope, SOURCE], "left")
-    financial = lookup(financial, _as_targets(totals, scope), [*scope, TARGET], "left")
+    financial = lookup(pairs.where(_IS_FINANCIAL), _as_sources(totals, scope), [*scope, SOURCE], "left", by_hash=True)
+    financial = lookup(financial, _as_targets(totals, scope), [*scope, TARGET], "left", by_hash=True)
     unmeasured = pairs.where(f"({_IS_STRUCTURAL} OR {_IS_FINANCIAL}) IS NOT TRUE")
     return (
         structural.union(financial.select(*pairs.columns, "own_total", "family_total"))

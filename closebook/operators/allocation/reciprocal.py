@@ -45,20 +45,23 @@ def settle(ledger: Ledger, rules: DataFrame, stripe_routes: int = STRIPE_ROUTES)
 
     A stripe that reaches more than ``stripe_routes`` routes is not given to one task, but settled hop by hop.
     """
-    selection, targets, (stripes, direct) = concurrently(
+    selection, targets, (stripes, lines, systems) = concurrently(
         rules.sparkSession,
         lambda: Selection.of(ledger, rules),
         lambda: amounts.targets_and_exclusions(ledger, rules),
-        lambda: _direct_amounts(ledger),
+        lambda: _lines_and_systems(ledger),
     )
     routes, gates = _routes_and_gates(ledger, selection, *targets)
-    needed, sizes = _routes_of_stripes(direct, routes)
+    needed, sizes = _routes_of_stripes(lines, systems, routes)
     # At most one row per stripe.
     fits = ~F.col("stripe").isin([row.stripe for row in sizes.where(F.col("routes") > stripe_routes).collect()])
-    opened = lookup(direct.select("stripe", ACCOUNT).distinct(), gates, [ACCOUNT])
-    settled = settle_stripes(direct.where(fits), needed.where(fits), opened.where(fits), stripes.count)
-    if not (rest := direct.where(~fits).drop("stripe")).isEmpty():
-        settled = settled.unionByName(_settle_in_passes(rest, _shares_of_cells(ledger, selection, targets)))
+    opened = lookup(systems.select("stripe", ACCOUNT).distinct(), gates, [ACCOUNT])
+    known = lookup(lines, ledger.accounts.select(ACCOUNT), [ACCOUNT], "left_semi")
+    known = lookup(known, ledger.centers.selectExpr(f"{CENTER} AS {SOURCE}"), [SOURCE], "left_semi")
+    settled = settle_stripes(known.where(fits), needed.where(fits), opened.where(fits), stripes.count)
+    if not (rest := known.where(~fits)).isEmpty():
+        direct = stage(rest.groupBy(*SENDER).agg(total("direct_amount").alias("direct_amount")))
+        settled = settled.unionByName(_settle_in_passes(direct, _shares_of_cells(ledger, selection, targets)))
     held = "(double(direct_amount) + received_amount)"
     return settled.withColumns({CENTER: F.col(SOURCE), "direct_amount": or_zero("direct_amount")}).selectExpr(
         *CELL,
@@ -70,13 +73,13 @@ def settle(ledger: Ledger, rules: DataFrame, stripe_routes: int = STRIPE_ROUTES)
     )
 
 
-def _direct_amounts(ledger: Ledger) -> tuple[Stripes, DataFrame]:
-    """The total of each cell's open lines, in stripes that keep the cells of a system together."""
-    stripes = Stripes.of(open_lines(ledger).groupBy(*LINE_PARTITION).count())
-    known = lookup(open_lines(ledger), ledger.accounts.select(ACCOUNT), [ACCOUNT], "left_semi")
-    known = lookup(known, ledger.centers.select(CENTER), [CENTER], "left_semi").withColumnRenamed(CENTER, SOURCE)
-    cells = stripes.deal(known, ACCOUNT).groupBy("stripe", *SENDER)
-    return stripes, stage(cells.agg(total("source_amount").alias("direct_amount")))
+def _lines_and_systems(ledger: Ledger) -> tuple[Stripes, DataFrame, DataFrame]:
+    """The open lines, marked with stripes that keep a system together but not yet shuffled, and their systems."""
+    lines = open_lines(ledger).withColumnRenamed(CENTER, SOURCE)
+    systems = stage(lines.groupBy(*SCOPE).count())
+    stripes = Stripes.of(systems.groupBy(*LINE_PARTITION).agg(F.sum("count").alias("count")))
+    lines = lines.select(*SENDER, or_zero("source_amount").alias("direct_amount"))
+    return stripes, stripes.place(lines, ACCOUNT), stripes.place(systems, ACCOUNT)
 
 
 def _routes_and_gates(
@@ -110,17 +113,18 @@ def _routes_and_gates(
     return routes.where("part > 0"), admitted.select("gate", ACCOUNT)
 
 
-def _routes_of_stripes(direct: DataFrame, routes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _routes_of_stripes(lines: DataFrame, systems: DataFrame, routes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """For each stripe the routes that its cells may come to use, and how many ``routes`` those are."""
     key = ["stripe", "sender"]
     senders = stage(routes.groupBy("sender").agg(F.expr(f"count_if({BUDGET} IS NULL) AS routes")))
     onward = lookup(routes.select("sender", TARGET), senders.selectExpr(f"sender AS {TARGET}"), [TARGET], "left_semi")
-    starts = direct.selectExpr("stripe", f"explode(array({SOURCE}, NULL)) AS sender")
+    sending = lookup(lines.select("stripe", SOURCE), senders.selectExpr(f"sender AS {SOURCE}"), [SOURCE], "left_semi")
+    starts = sending.toDF(*key).union(systems.selectExpr("stripe", "NULL"))
     onward, periods, *visited = concurrently(
-        direct.sparkSession,
+        lines.sparkSession,
         lambda: stage(onward.distinct()),
-        lambda: stage(direct.select("stripe", *LINE_PARTITION).distinct()),
-        lambda: stage(lookup(starts, senders, ["sender"], "left_semi").distinct()),
+        lambda: stage(systems.select("stripe", *LINE_PARTITION).distinct()),
+        lambda: stage(starts.distinct()),
     )
     while not visited[-1].isEmpty():
         ahead = lookup(visited[-1], onward, ["sender"]).select("stripe", TARGET).toDF(*key).distinct()

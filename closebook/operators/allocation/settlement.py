@@ -7,6 +7,7 @@ made only here, for a few systems at a time, and never shuffled.
 
 import sys
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from closebook.schemas import ACCOUNT, BUDGET, PERIOD
 # A route's ``part`` is a whole number of ten-billionths, so that it is known exactly whether parts add up to 1.
 WHOLE = 10**10
 
+_BATCHES_AT_ONCE = 128
 _CELLS_AT_ONCE = 1 << 14
 _MOST_FILL = 1 << 12
 _FIGURES = "direct_amount DECIMAL(38, 4), received_amount DOUBLE, passed_on DOUBLE, kept DOUBLE, is_closed BOOLEAN"
@@ -30,19 +32,20 @@ Links = tuple[np.ndarray, np.ndarray, np.ndarray]
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def settle_stripes(cells: DataFrame, routes: DataFrame, gates: DataFrame, stripes: int) -> DataFrame:
+def settle_stripes(lines: DataFrame, routes: DataFrame, gates: DataFrame, stripes: int) -> DataFrame:
     """Every cell that is reached, with what it receives and the fractions of its holdings ``passed_on`` and ``kept``.
 
-    Each ``stripe`` must have whole systems of ``cells``, all ``routes`` that they reach, and their accounts' ``gates``.
+    Each ``stripe`` must have whole systems of ``lines``, all ``routes`` that they reach, and their accounts' ``gates``.
     """
-    rows = cells.unionByName(routes, allowMissingColumns=True).unionByName(gates, allowMissingColumns=True)
+    rows = lines.unionByName(routes, allowMissingColumns=True).unionByName(gates, allowMissingColumns=True)
     schema = ", ".join([*(f"{name} BIGINT" for name in SENDER), _FIGURES])
     return rows.repartitionById(stripes, "stripe").groupBy("stripe").applyInArrow(_circulate_block, schema)
 
 
 def _circulate_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = pa.Table.from_batches(batches)
-    cells = rows.filter(pc.field("direct_amount").is_valid()).sort_by([(name, "ascending") for name in SENDER])
+    cells, rows = _cells_and_other_rows(batches)
+    if not len(cells):
+        return
     routes = rows.select([BUDGET, PERIOD, SOURCE, TARGET, "gate", "part"]).filter(pc.field("part").is_valid())
     named = pa.chunked_array([*cells[SOURCE].chunks, *routes[SOURCE].chunks, *routes[TARGET].chunks])
     centers = np.sort(named.unique().drop_null().to_numpy())
@@ -72,6 +75,17 @@ def _circulate_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         low = high
 
 
+def _cells_and_other_rows(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Table, pa.Table]:
+    """Sum the lines into sorted cells as they arrive, so that memory follows the cells however often they repeat."""
+    is_line, columns, summed, others = pc.field("direct_amount").is_valid(), [*SENDER, "direct_amount"], [], []
+    for rows in map(pa.Table.from_batches, batched(batches, _BATCHES_AT_ONCE)):
+        lines = pa.concat_tables([*summed, rows.select(columns).filter(is_line)], promote_options="default")
+        totals = lines.group_by(SENDER, use_threads=False).aggregate([("direct_amount", "sum")])
+        summed = [totals.select([*SENDER, "direct_amount_sum"]).rename_columns(columns)]
+        others.append(rows.filter(~is_line))
+    return summed[0].combine_chunks().sort_by([(name, "ascending") for name in SENDER]), pa.concat_tables(others)
+
+
 def _router(systems: pa.Table, centers: np.ndarray, routes: pa.Table, gates: pa.Table) -> Callable[[np.ndarray], Links]:
     """A function from nodes to the links that leave them. A node is ``system * len(centers) + center``."""
 

@@ -135,6 +135,14 @@ def test_a_striped_join_shares_the_result_of_one_key_among_tasks(spark):
     assert len(shares) >= spark.sparkContext.defaultParallelism // 2
 
 
+@pytest.mark.parametrize("kind", ["BIGINT", "INT"])
+def test_a_lookup_by_hash_finds_the_same_rows(spark, kind):
+    rows = spark.createDataFrame([(1, 2), (1, 2), (2, 1), (None, 1), (1, None)], f"a {kind}, b {kind}")
+    table = spark.createDataFrame([(1, 2, 10), (1, 2, 20), (None, 1, 30)], "a BIGINT, b BIGINT, found INT")
+    joined = joins.lookup(rows, table, ["a", "b"], "left", by_hash=True)
+    assert values(joined, "ifnull(found, 0)") == [0, 0, 10, 10, 20, 20, 30]
+
+
 def test_join_ranges_equals_a_nested_loop(spark):
     points = [-(2**62), -7, -1, 0, 0, 3, 1000, 2**62]
     ranges = list(product([None, -(2**63), -8, 0, 4], [None, -1, 3, 2**63 - 1]))

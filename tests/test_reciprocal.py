@@ -151,3 +151,18 @@ def test_a_system_too_dense_for_elimination_is_repeated_instead(make_ledger, mon
     systems = [dense, ({1: 9}, [(1, 2, "0.5"), (2, 1, "0.5")])]
     for settled, system in zip(settle(make_ledger, systems), systems, strict=True):
         assert_solved(settled, *system)
+
+
+def test_lines_are_summed_where_they_settle_and_never_staged(spark, make_ledger, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    monkeypatch.setattr(settlement, "_BATCHES_AT_ONCE", 2)
+    repeated = [line(1, 4000, 100, 1, "0.0001") for _ in range(40)]
+    cancelling = [line(1, 4000, 120, 1, amount) for amount in (5, -5)]
+    unknown = [line(1, 4000, 999, number, 1) for number in range(20)]
+    rules = [rule(1, None, target(110, "0.25"))]
+    ledger = make_ledger(**small_company(lines=[*repeated, *cancelling, *unknown], rules=rules))
+    with recorded_writes(spark) as written:
+        settled = reciprocal.settle(ledger, ledger.rules)
+    found = values(settled, CENTER, "string(direct_amount)", "round(settled_amount, 8)")
+    assert found == [(100, "0.0040", 0.003), (110, "0.0000", 0.001), (120, "0.0000", 0)]
+    assert not [rows for rows in written if "direct_amount" in rows.columns]

@@ -285,3 +285,11 @@ def test_a_database_query_is_taken_by_position(spark):
 def test_rows_without_a_target_budget_are_refused(make_store, submit):
     with pytest.raises(Refused, match="target budget"):
         imports.import_rows(make_store(**MASTERS), submit([import_row(1, 1, 1, 10, budget_header_id=None)]))
+
+
+def test_stored_lines_are_sorted_by_a_hash_of_their_cell_to_meet_the_submitted_ones(make_ledger, like_a_cluster):
+    lines = make_ledger(**MASTERS).lines
+    stored = validation.stored_cells(lines, lines.where(f"{BUDGET} = 2"))
+    first_sort_keys = re.findall(r"\) Sort\b.*\nInput.*\nArguments: \[(\w+)", plan_of(stored))
+    assert first_sort_keys == ["xxhash64", "xxhash64"]
+    assert values(stored, *CELL) == [(2, 1, 1, 11)]

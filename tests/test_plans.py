@@ -240,6 +240,12 @@ def test_stripes_are_even_and_hand_out_the_same_ids_under_any_partitioning(spark
     assert max(Counter(stripe for *_, stripe in found).values()) < 6000
 
 
+def test_stripes_fill_whole_waves_of_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    layout = stripes.Stripes.of(spark.range(1).selectExpr("id", f"{cores * stripes.MOST_ROWS + 1}L AS count"))
+    assert layout.count == 2 * cores and layout.rows < 0.51 * stripes.MOST_ROWS
+
+
 def test_points_meet_the_intervals_that_hold_them(spark, monkeypatch):
     monkeypatch.setattr(ranks, "BLOCK_POINTS", 4)
     draw = random.Random(2)

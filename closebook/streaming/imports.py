@@ -116,7 +116,7 @@ def row_outcomes(store: LedgerStore) -> DataFrame:
 def _with_stored_values(store: LedgerStore, values: list[str]) -> DataFrame:
     merged = store.table(MERGED_CELLS)
     lines = in_partitions_of(store.ledger.lines, merged, *LINE_PARTITION).where(LINES.business_key_scope)
-    return merged.join(lines.select(*CELL, *values).distinct(), CELL)
+    return merged.join(lines.select(*CELL, *values), CELL).distinct()
 
 
 def _new_winners(accepted: DataFrame, store: LedgerStore) -> DataFrame:

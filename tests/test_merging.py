@@ -26,3 +26,12 @@ def test_a_merge_shuffles_the_stored_lines_once(spark, make_store, make_folder,
     [plan] = [plan_of(rows) for rows in written if "is_allocated" in rows.columns]
     # One each for the stored lines, the rows that overwrite some and the new ones.
     assert len(re.findall(r"\) Exchange", plan)) == 3 and not re.search("ENSURE_REQUIREMENTS|REBALANCE", plan)
+
+
+def test_merged_cells_are_read_back_with_one_shuffle_of_the_lines(
+    spark, make_store, make_folder, tmp_path, like_a_cluster
+):
+    cells = imports.merged_cells(merge_one_row(spark, make_store, make_folder, tmp_path))
+    # One for the lines and one for the winning rows.
+    assert len(re.findall(r"\) Exchange", plan_of(cells))) == 2
+    assert values(cells, PERIOD, CENTER, "original_amount", "was_stored") == [(1, 100, 9, True)]

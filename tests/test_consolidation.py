@@ -1,4 +1,5 @@
 import random
+import re
 
 import pytest
 
@@ -8,7 +9,7 @@ from closebook.operators.consolidation import offsetting_lines, roll_up
 from closebook.operators.hierarchy import ancestry
 from closebook.plans import sizing, stripes
 from closebook.schemas import BUDGET, CENTER
-from tests.comparing import shuffle_widths
+from tests.comparing import plan_of, shuffle_widths
 from tests.rows import account, budget, center, line, new_run, small_company, values
 from tests.stopping import stop_after
 from tests.watching import recorded_writes
@@ -131,3 +132,18 @@ def test_the_tasks_that_write_a_rollup_have_room_for_the_cells_of_all_ancestors(
     written = store.read_back(consolidate(store).lines.written)
     sizes = values(written.selectExpr("input_file_name() AS file").groupBy("file").count(), "count")
     assert sum(sizes) == 400 and max(sizes) < 150
+
+
+def shuffles_ancestors(rows) -> bool:
+    return bool(re.search(r"\) Exchange\nInput.*ancestor_ids", plan_of(rows)))
+
+
+@pytest.mark.parametrize(("threshold", "is_carried"), [("10m", False), ("1b", True), ("-1", True)])
+def test_lines_carry_their_ancestors_only_if_the_tree_cannot_be_broadcast(
+    make_ledger, configure, threshold, is_carried
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    ledger = make_ledger(**intercompany({110: 100, 120: -80, 999: 7}))
+    cells = roll_up(ledger.lines, ledger.accounts, ancestry(ledger.centers))
+    assert shuffles_ancestors(cells) == is_carried
+    assert values(cells, CENTER, "final_amount") == [(100, -60), (110, 100), (120, -80)]

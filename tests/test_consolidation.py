@@ -147,3 +147,13 @@ def test_lines_carry_their_ancestors_only_if_the_tree_cannot_be_broadcast(
     cells = roll_up(ledger.lines, ledger.accounts, ancestry(ledger.centers))
     assert shuffles_ancestors(cells) == is_carried
     assert values(cells, CENTER, "final_amount") == [(100, -60), (110, 100), (120, -80)]
+
+
+def test_reconsolidating_shuffles_the_lines_without_their_ancestors(spark, make_store):
+    chain = [center(n, n - 1) for n in range(30)]
+    store = make_store(**small_company(centers=chain, lines=[line(1, 4000, 29, 1, 5)]))
+    with recorded_writes(spark) as written:
+        cells = reconsolidate(store).cells
+    [lines] = [rows for rows in written if "source_count" in rows.columns]
+    assert not shuffles_ancestors(lines)
+    assert values(cells, CENTER, "final_amount") == [(n, 5) for n in range(30)]
